@@ -54,6 +54,11 @@ def trimmed_or_null(value: ColumnOrName) -> Column:
     return F.nullif(trimmed(value), F.lit(""))
 
 
+def words(text: ColumnOrName) -> Column:
+    """List the distinct words and numbers of a whole text, lower-cased; a null text has none."""
+    return F.array_distinct(F.regexp_extract_all(folded(text), F.lit(r"[\p{L}\p{N}]+"), 0))
+
+
 def is_blank(value: ColumnOrName) -> Column:
     """Test for null, empty or only white space."""
     return F.coalesce(trimmed(value), F.lit("")) == ""

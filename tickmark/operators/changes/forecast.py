@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmark.functions.dates import time_literal
-from tickmark.functions.text import folded_columns
+from tickmark.functions.text import folded_columns, words
 from tickmark.operators.changes.exceptions import is_emergency, with_exception_counts
 from tickmark.operators.learning import TEST, TRAIN, with_probability
 from tickmark.period import Moment
@@ -28,6 +28,7 @@ def forecast_exceptions(log: DataFrame, learn_before: Moment) -> DataFrame:
             *folded_columns(*described_by),
             is_emergency().alias("emergency"),
             (F.weekday("request_date") >= 5).alias("weekend"),
+            words("description").alias("words"),
         )
     )
     scored = with_probability(
@@ -35,5 +36,6 @@ def forecast_exceptions(log: DataFrame, learn_before: Moment) -> DataFrame:
         "has_exception",
         "exception_probability",
         categories=[*described_by, "emergency", "weekend"],
+        word_lists=["words"],
     )
     return scored.select("row_id", "split", "has_exception", "exception_probability")

@@ -1,6 +1,8 @@
 """Data-quality profiles. Each takes one pass over a table and drops nothing from it."""
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from tickmark.functions.numbers import parse_amount, parse_number
 from tickmark.functions.text import folded, is_blank, trimmed
 from tickmark.operators.risk.scoring import AXES, CONTROL_FACTORS, is_on_scale
 from tickmark.plans.frames import aggregate_rows
+from tickmark.sources.layouts import require_columns
 
 # The columns in which a missing value makes a finding hard to follow up.
 ACCESS_KEY_COLUMNS = ("user_id", "name", "status", "system")
@@ -68,6 +71,16 @@ def problem_profile(table: DataFrame, problems: Problems) -> DataFrame:
     )
 
 
+def completeness(table: DataFrame, table_name: str, required: Sequence[str]) -> DataFrame:
+    """Count a table's rows, and those with no null in any required column."""
+    is_complete = reduce(operator.and_, map(F.isnotnull, required))
+    return require_columns(table, required, table_name).agg(
+        F.lit(table_name).alias("table_name"),
+        F.count("*").alias("total_rows"),
+        F.count_if(is_complete).alias("complete_rows"),
+    )
+
+
 def null_profile(table: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
     """Count the nulls of each column, and apart from them the values that are only white space."""
     return aggregate_rows(

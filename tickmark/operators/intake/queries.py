@@ -15,6 +15,20 @@ from tickmark.sources.tables import read_table
 from tickmark.storage import fresh_folder
 
 
+def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refuse a data folder whose exports lack required columns, or else size the four of them."""
+    exports = {
+        "access_records": ACCESS,
+        "change_log": CHANGE,
+        "risk_register": RISK,
+        "receivables": LEDGER,
+    }
+    return union_all(
+        profiles.completeness(read_table(spark, data_dir, table), table, layout.required)
+        for table, layout in exports.items()
+    )
+
+
 def input_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls and blanks in the identifying columns of the access and change exports."""
     key_columns = {

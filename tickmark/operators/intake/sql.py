@@ -5,6 +5,17 @@ from tickmark.functions.sql import amount, fold, ledger_date, number, time, trim
 from tickmark.operators.receivables.sql import COLUMNS, cleaned
 from tickmark.sources.layouts import ACCESS, CHANGE, LEDGER, RISK
 
+REQUIRE_COLUMNS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, count(*) AS total_rows,
+        count({" || ".join(layout.required)}) AS complete_rows FROM {table}"""
+    for table, layout in [
+        ("access_records", ACCESS),
+        ("change_log", CHANGE),
+        ("risk_register", RISK),
+        ("receivables", LEDGER),
+    ]
+)
+
 
 def _nulls(table: str, column: str) -> str:
     return f"""

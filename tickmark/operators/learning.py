@@ -2,17 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickmark.plans.staging import materialize_measured
+from tickmark.plans.staging import materialize_measured, staging_path
 
 TRAIN, TEST = "train", "test"
 
-_HASHED_FEATURES = 2**14
+_HASH_SLOTS = 2**14
 _MAX_PASSES = 25
 _HOLD_OUT_EVERY = 5
 
@@ -28,15 +28,16 @@ def with_probability(
     name: str,
     *,
     categories: Sequence[str],
+    word_lists: Sequence[str] = (),
     numbers: Sequence[str] = (),
     caution: float = 10.0,
 ) -> DataFrame:
     """Add the probability of a boolean outcome, learned from rows whose `split` is 'train'.
 
-    The model is a logistic regression. Categories are hashed, which fixes its size and lets it
-    score values it has never seen. `caution` weighs a penalty that does not grow with the data: a
-    rare category is pulled towards no effect, and a common one is left alone. Numbers must not be
-    null and should be of the order of 1.
+    The model is a logistic regression. Categories and words are hashed, which fixes its size and
+    lets it score values it has never seen. `caution` weighs a penalty that does not grow with the
+    data: a rare value is pulled towards no effect, and a common one is left alone. Numbers must not
+    be null and should be of the order of 1.
     """
     is_train = F.col("split") == TRAIN
     examples, train = materialize_measured(
@@ -46,18 +47,20 @@ def with_probability(
         # With only one outcome seen, or none, Laplace's rule of succession is all there is.
         return examples.withColumn(name, F.lit((train["positive"] + 1) / (train["rows"] + 2)))
 
-    hasher = FeatureHasher(
-        inputCols=list(categories),
-        categoricalCols=list(categories),
-        outputCol="_hashed",
-        numFeatures=_HASHED_FEATURES,
-    )
+    values = F.array(*(F.concat_ws("=", F.lit(category), category) for category in categories))
+    hasher = HashingTF(inputCol="_terms", outputCol="_hashed", numFeatures=_HASH_SLOTS, binary=True)
     assembler = VectorAssembler(inputCols=[*numbers, "_hashed"], outputCol="features")
-    encoded = assembler.transform(hasher.transform(examples))
+    described = examples.withColumn("_terms", F.concat(values, *word_lists))
+    encoded = assembler.transform(hasher.transform(described))
     regression = LogisticRegression(
         regParam=caution / train["rows"], standardization=False, maxIter=_MAX_PASSES, tol=1e-4
     )
-    model = regression.fit(encoded.where(is_train).withColumn("label", F.col(outcome).cast("int")))
+    fitted = regression.fit(encoded.where(is_train).withColumn("label", F.col(outcome).cast("int")))
+    # A fresh model's training summary holds the session, which Spark 4.1 cannot send to tasks once
+    # it has observed a frame. A saved model has no summary.
+    saved = staging_path(examples.sparkSession)
+    fitted.save(saved)
+    model = LogisticRegressionModel.load(saved)
     # Rounding hides the last digits, which vary with the order in which tasks finish.
     probability = F.round(vector_to_array(F.col("probability"))[1], 6)
     return model.transform(encoded).select(*examples.columns, probability.alias(name))

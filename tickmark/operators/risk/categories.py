@@ -6,7 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickmark.functions.text import folded
+from tickmark.functions.text import folded, words
 from tickmark.operators.learning import TRAIN, split_by_row_id
 
 # Together these fix the size of the model, which every task holds, at 64 MB or less.
@@ -25,7 +25,7 @@ def suggest_categories(register: DataFrame) -> DataFrame:
         "row_id",
         F.when(category.isNull(), "unlabelled").otherwise(split_by_row_id()).alias("split"),
         category.alias("category"),
-        F.regexp_extract_all(folded("risk_description"), F.lit(r"[\p{L}\p{N}]+"), 0).alias("words"),
+        words("risk_description").alias("words"),
     )
     is_train = F.col("split") == TRAIN
     by_size = rows.where(is_train).groupBy("category").count().orderBy(F.desc("count"), "category")
@@ -35,7 +35,7 @@ def suggest_categories(register: DataFrame) -> DataFrame:
             {"predicted_category": F.lit(None).cast("string"), "confidence": F.lit(0.0)}
         )
 
-    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS, binary=True)
+    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS)
     labeller = StringIndexerModel.from_labels(known, "category", "label", handleInvalid="skip")
     namer = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=known)
     encoded = hasher.transform(rows)

@@ -46,10 +46,15 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
         scratch.remove()
 
 
+def staging_path(spark: SparkSession) -> str:
+    """Name an unused place for an intermediate result."""
+    return f"{_scratch(spark).path}/{uuid.uuid4().hex}"
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and return it as read back from storage, its lineage cut."""
     spark = frame.sparkSession
-    path = f"{_scratch(spark).path}/{uuid.uuid4().hex}"
+    path = staging_path(spark)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
