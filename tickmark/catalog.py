@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,9 +14,15 @@ from tickmark.operators.receivables import queries as receivables
 from tickmark.operators.risk import queries as risk
 from tickmark.streaming import queries as streaming
 
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (intake, access, changes, risk, receivables, engagement, streaming)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def queries_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Gather the public functions that the modules define, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = queries_of(intake, access, changes, risk, receivables, engagement, streaming)

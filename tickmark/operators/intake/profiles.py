@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickmark.functions.dates import time_column
+from tickmark.functions.dates import parse_time, time_column
 from tickmark.functions.numbers import parse_amount, parse_number
 from tickmark.functions.text import folded, is_blank, trimmed
 from tickmark.operators.risk.scoring import AXES, CONTROL_FACTORS, is_on_scale
@@ -28,14 +28,12 @@ def null_problems(columns: Sequence[str]) -> Problems:
     return {(name, "null"): F.isnull(name) for name in columns}
 
 
-def date_problems(
-    table: DataFrame, columns: Sequence[str], read: DateReader = time_column
-) -> Problems:
-    """Test date columns for values that are missing and for values that cannot be read."""
+def date_problems(columns: Sequence[str], parse: Callable[[str], Column] = parse_time) -> Problems:
+    """Test text columns for dates that are missing and for values that cannot be read."""
     problems = {}
     for name in columns:
         problems[name, "missing"] = is_blank(name)
-        problems[name, "unparseable"] = read(table, name).isNull() & ~is_blank(name)
+        problems[name, "unparseable"] = parse(name).isNull() & ~is_blank(name)
     return problems
 
 

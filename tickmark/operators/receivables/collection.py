@@ -1,6 +1,8 @@
 """What became of the debts open at the audit date, and what that says about their worth."""
 
-import numpy as np
+from collections import Counter
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -105,7 +107,9 @@ def allowance(rates: DataFrame) -> DataFrame:
     """Estimate each bucket's final loss, supposing that its roll rates repeat for ever."""
     rates = materialize(rates)
     # Seven buckets by ten states: at most 70 rows, whatever the size of the ledger.
-    loss = translated("aging_bucket", _final_loss_rates(rates.collect()))
+    solved = translated("aging_bucket", _final_loss_rates(rates.collect()))
+    # Rounding must not put the final loss below that of the first quarter.
+    loss = F.greatest(solved, "first_quarter_loss_rate")
     written_off = F.when(F.col("to_state") == WRITTEN_OFF, F.col("roll_rate")).otherwise(0.0)
     return (
         rates.groupBy(F.col("from_bucket").alias("aging_bucket"))
@@ -120,21 +124,21 @@ def allowance(rates: DataFrame) -> DataFrame:
 def _final_loss_rates(rates: list[Row]) -> dict[str, float]:
     """Solve the Markov chain of the buckets for the chance of ending in a write-off.
 
-    Buckets from which no write-off can be reached are set aside. Their loss is 0, and without them
-    the equations have exactly one solution.
+    Buckets are taken out one by one, and what flowed into each is passed on to where it leads. A
+    balance that can only circle among the buckets is never lost. Fractions keep the result exact
+    however slowly a bucket drains.
     """
-    rate = {(row.from_bucket, row.to_state): row.roll_rate for row in rates}
-    doomed = {WRITTEN_OFF}
-    while leading_there := {source for source, target in rate if target in doomed} - doomed:
-        doomed |= leading_there
-    exposed = [bucket for bucket in BUCKETS if bucket in doomed]
-    losses = dict.fromkeys(BUCKETS, 0.0)
-    if exposed:
-        rolls = np.array([[rate.get((one, other), 0.0) for other in exposed] for one in exposed])
-        direct = np.array([rate.get((bucket, WRITTEN_OFF), 0.0) for bucket in exposed])
-        solved = np.linalg.solve(np.eye(len(exposed)) - rolls, direct)
-        losses.update(zip(exposed, np.clip(solved, direct, 1.0).tolist(), strict=True))
-    return losses
+    flows = {bucket: Counter() for bucket in BUCKETS}
+    for row in rates:
+        flows[row.from_bucket][row.to_state] = Fraction(row.opening_balance)
+    for bucket, outflow in flows.items():
+        del outflow[bucket]
+        if not outflow:
+            outflow[OTHER] = Fraction(1)
+        for source in flows.values():
+            if inflow := source.pop(bucket, 0):
+                source.update({to: inflow * part / outflow.total() for to, part in outflow.items()})
+    return {bucket: float(ends[WRITTEN_OFF] / ends.total()) for bucket, ends in flows.items()}
 
 
 def forecast_payment(followed: DataFrame, raw: DataFrame, as_of: Moment) -> DataFrame:

@@ -22,20 +22,19 @@ def segment_customers(items: DataFrame, segments: int = 5, seed: int = 42) -> Da
     customer lies from the mean profile of their segment.
     """
     shares = {name: ratio(part, total("balance")) for name, part in bucket_totals("share").items()}
-    profiles, customers = materialize_counted(
+    profiles = materialize(
         items.where(F.col("balance") > 0)
         .groupBy("customer")
         .agg(*(share.alias(name) for name, share in shares.items()))
     )
-    if not customers:
-        return profiles.withColumns({"segment": F.lit(1), "distance": F.lit(0.0)})
-
     # Rounding makes profiles that differ only by floating-point error one point.
-    points = profiles.withColumn(
-        "features", array_to_vector(F.array(*(F.rint(F.col(name) * 1e12) / 1e12 for name in shares)))
-    )
-    model = _best_fit(materialize(points.groupBy("features").count()), segments, seed)
-    assigned = model.transform(points)
+    point = F.array(*(F.rint(F.col(name) * 1e12) / 1e12 for name in shares))
+    points = profiles.withColumn("features", array_to_vector(point))
+    weighted, distinct_points = materialize_counted(points.groupBy("features").count())
+    if distinct_points > segments:
+        assigned = _best_fit(weighted, segments, seed).transform(points)
+    else:
+        assigned = points.withColumn("prediction", point)
     age = reduce(operator.add, (F.avg(name) * place for place, name in enumerate(shares)))
     centres = (
         assigned.groupBy("prediction")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickmark.functions.text import ColumnOrName, as_column
-from tickmark.plans.skew import hot_key_rows, hot_key_test
+from tickmark.plans.skew import find_hot_keys, hot_key_rows
 from tickmark.plans.staging import materialize
 
 _SLICE = "_slice"
@@ -112,11 +112,11 @@ def in_order(
         return _across_slices(frame, keys, order, measures)
     group = Window.partitionBy(*keys).orderBy(*order)
     windowed = {name: measure.within(group) for name, measure in measures.items()}
-    is_hot = hot_key_test(frame, keys)
-    if is_hot is None:
+    hot = find_hot_keys(frame, keys)
+    if hot is None:
         return frame.withColumns(windowed)
-    hot = _across_slices(frame.where(is_hot), keys, order, measures)
-    return frame.where(~is_hot).withColumns(windowed).unionByName(hot)
+    sliced = _across_slices(frame.where(hot.test), keys, order, measures)
+    return frame.where(~hot.test).withColumns(windowed).unionByName(sliced)
 
 
 def _across_slices(
@@ -138,7 +138,7 @@ def _across_slices(
         )
     )
     piece = Window.partitionBy(_SLICE, *keys).orderBy(_SERIAL)
-    # A piece starts at a cut or at a hot key, and neither outnumbers the shuffle partitions.
+    # A piece starts at a cut or at a hot key, so there are at most three per shuffle partition.
     return sliced.join(F.broadcast(received), "_piece").select(
         *frame.columns,
         *(

@@ -5,7 +5,9 @@ looked-up side is usually an aggregate on the join key, which rules that out, so
 salted explicitly.
 """
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +17,10 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 
 # A key on the threshold is expected this many times in the probe, enough to size it within 10%.
 _PROBE_HITS = 100
+# Salts fall on partitions at random, so each must carry a small part of one to even out.
+_SALTS_PER_PARTITION = 16
 # A stream cannot be probed in advance, so all its keys are spread, each a little.
-_STREAM_TASKS_PER_KEY = 16
+_STREAM_SALTS = 16
 _SALT = "_salt"
 
 
@@ -36,28 +40,30 @@ def _is_broadcast_size(frame: DataFrame) -> bool:
     return int(str(estimate)) <= threshold
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Return a predicate that is true for the hot keys of `rows`, or None if it has none.
+class HotKeys(NamedTuple):
+    """A predicate that is true for a frame's hot keys, and the share of rows under the hottest."""
 
-    The keys are found in a small probe, which decides only how work is spread and never what is
-    computed. At most one key per shuffle partition is fetched: any key beyond those holds less
-    than a partition's fair share anyway.
+    test: Column
+    largest_share: float
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """Find the keys that are over the row threshold and would fill half a shuffle partition.
+
+    There can be at most two of those per partition, which bounds what is fetched. They are found
+    in a small probe, which decides only how work is spread and never what is computed.
     """
     if _is_broadcast_size(rows):
         return None
-    spark = rows.sparkSession
-    threshold = hot_key_rows(spark)
+    threshold = hot_key_rows(rows.sparkSession)
+    most_keys = 2 * _shuffle_partitions(rows.sparkSession)
     fraction = min(1.0, _PROBE_HITS / threshold)
     fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    heaviest = (
-        rows.sample(fraction, seed=0)
-        .groupBy(fingerprint.alias("fingerprint"))
-        .count()
-        .where(F.col("count") > threshold * fraction)
-        .orderBy(F.desc("count"))
-        .take(_shuffle_partitions(spark))
-    )
-    return fingerprint.isin([key.fingerprint for key in heaviest]) if heaviest else None
+    probe = rows.sample(fraction, seed=0).select(fingerprint.alias("key"))
+    counts = dict(probe.rollup("key").count().orderBy(F.desc("count")).take(most_keys + 1))
+    probed = counts.pop(None, 0)
+    hot = [key for key, n in counts.items() if n > max(threshold * fraction, probed / most_keys)]
+    return HotKeys(fingerprint.isin(hot), max(counts.values()) / probed) if hot else None
 
 
 def lookup(
@@ -77,7 +83,7 @@ def lookup(
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join would return the copies that salting makes")
-    ways = None if _is_broadcast_size(table) else _tasks_per_key(rows, keys)
+    ways = None if _is_broadcast_size(table) else _salts_per_key(rows, keys)
     if ways is None:
         return _join(rows, table, keys, how, match_nulls)
     # The salt is a hash, not a random number, so a retried task sends each row to the same place.
@@ -86,13 +92,14 @@ def lookup(
     return _join(dealt, copied, [*keys, _SALT], how, match_nulls).drop(_SALT)
 
 
-def _tasks_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     if rows.isStreaming:
-        return F.lit(_STREAM_TASKS_PER_KEY)
-    is_hot = hot_key_test(rows, keys)
-    if is_hot is None:
+        return F.lit(_STREAM_SALTS)
+    hot = find_hot_keys(rows, keys)
+    if hot is None:
         return None
-    return F.when(is_hot, _shuffle_partitions(rows.sparkSession)).otherwise(1)
+    partitions_filled = hot.largest_share * _shuffle_partitions(rows.sparkSession)
+    return F.when(hot.test, math.ceil(partitions_filled * _SALTS_PER_PARTITION)).otherwise(1)
 
 
 def _join(

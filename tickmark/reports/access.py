@@ -32,7 +32,7 @@ def run_access_review(
     export = open_export(spark, source, ACCESS)
     require_writable(spark, output)
     with staging_scope(spark):
-        records, problems = load_checked(export.rows(), null_problems(ACCESS_KEY_COLUMNS))
+        records, problems = load_checked(export, null_problems(ACCESS_KEY_COLUMNS))
         findings = all_findings(records, as_of, policy)
         tables = {
             "all_users": lambda: listing(records).toDF(*map(heading, records.columns)),

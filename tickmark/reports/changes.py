@@ -35,9 +35,8 @@ def run_change_audit(
     export = open_export(spark, source, CHANGE)
     require_writable(spark, output)
     with staging_scope(spark):
-        rows = export.rows()
-        checks = null_problems(CHANGE_KEY_COLUMNS) | date_problems(rows, DATE_COLUMNS)
-        log, problems = load_checked(rows, checks)
+        checks = null_problems(CHANGE_KEY_COLUMNS) | date_problems(DATE_COLUMNS)
+        log, problems = load_checked(export, checks)
         plan = sample.plan_sample(log, sample_size, seed)
         drawn = sample.draw_sample(log, plan)
         exceptions = find_exceptions(log)

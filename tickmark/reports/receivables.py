@@ -1,8 +1,9 @@
 """The receivables aging, from ledger to workpaper."""
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
+from tickmark.functions.dates import parse_ledger_date
+from tickmark.operators.intake.profiles import balance_problems, date_problems
 from tickmark.operators.receivables.customers import CONCENTRATION_PCT, customer_summary
 from tickmark.operators.receivables.exceptions import all_exceptions
 from tickmark.operators.receivables.ledger import aged_open_items, clean
@@ -33,12 +34,9 @@ def run_aging_report(
     require_writable(spark, output)
     export = open_export(spark, source, LEDGER)
     with staging_scope(spark):
-        checks = {
-            ("due_date", "unusable"): F.isnull("due_date"),
-            ("balance", "zero or unusable"): F.col("balance") == 0,
-        }
+        checks = date_problems(["due_date"], parse_ledger_date) | balance_problems()
         items, problems = load_checked(
-            clean(export.rows()), checks, lambda ledger: aged_open_items(ledger, as_of)
+            export, checks, lambda rows: aged_open_items(clean(rows), as_of)
         )
         tables = {
             "invoice_aging": lambda: items,

@@ -5,11 +5,11 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmark.operators.intake.profiles import Problems
-from tickmark.plans.staging import materialize, run_together
+from tickmark.plans.staging import run_together
 from tickmark.sources.csv_export import CsvExport, Paths
 from tickmark.sources.layouts import Layout
 from tickmark.sources.sinks import WrittenTable, write_table
@@ -38,15 +38,10 @@ def open_export(spark: SparkSession, source: Source, layout: Layout) -> CsvExpor
 
 
 def load_checked(
-    rows: DataFrame, problems: Problems, prepare: Callable[[DataFrame], DataFrame] | None = None
+    export: CsvExport, problems: Problems, prepare: Callable[[DataFrame], DataFrame] | None = None
 ) -> tuple[DataFrame, dict[tuple[str, str], int]]:
-    """Parse an export once into staged Parquet, counting and logging its problems on the way."""
-    observation = Observation()
-    tests = (F.count_if(test).alias(f"_{index}") for index, test in enumerate(problems.values()))
-    observed = rows.observe(observation, *tests)
-    stored = materialize(prepare(observed) if prepare else observed)
-    measured = observation.get
-    counts = {problem: measured[f"_{index}"] for index, problem in enumerate(problems)}
+    """Load an export and warn of the problems that its rows have."""
+    stored, counts = export.load(problems, prepare)
     for (column, problem), count in counts.items():
         if count:
             logger.warning("%s is %s in %d rows", column, problem, count)

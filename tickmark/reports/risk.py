@@ -24,9 +24,8 @@ def run_risk_assessment(
     export = open_export(spark, source, RISK)
     require_writable(spark, output)
     with staging_scope(spark):
-        rows = export.rows()
-        checks = score_problems() | date_problems(rows, ["mitigation_due_date"])
-        register, problems = load_checked(rows, checks)
+        checks = score_problems() | date_problems(["mitigation_due_date"])
+        register, problems = load_checked(export, checks)
         scored = score_risks(register)
         tables = {
             "scored_register": lambda: register_listing(rank_risks(scored)),

@@ -1,9 +1,13 @@
-"""Headed CSV exports, read as text so that identifiers keep their leading zeros."""
+"""Headed CSV exports, read as text so that identifiers keep their leading zeros.
 
-from collections.abc import Sequence
+Spark's reader repairs damaged files silently. A population that has lost or shifted records
+cannot be audited, so such files stop the job instead.
+"""
+
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -21,6 +25,7 @@ Paths = str | Sequence[str]
 
 _IRREGULAR = "_irregular_record"
 _SPLIT = "_file_split"
+_RUNS_ON = "_last_cell_spans_lines"
 
 
 @dataclass(frozen=True)
@@ -50,7 +55,9 @@ class CsvExport:
         self.paths = [paths] if isinstance(paths, str) else list(paths)
         self.layout = layout
         self.options = options
-        self._parts = [self._open(index, path) for index, path in enumerate(self.paths)]
+        parts = [self._open(index, path) for index, path in enumerate(self.paths)]
+        self._has_row_ids = all(ROW_ID in part.columns for part in parts)
+        self._records = union_all(parts)
 
     def rows(self) -> DataFrame:
         """Return the records under standard names, null markers as nulls, with a `row_id`.
@@ -58,22 +65,43 @@ class CsvExport:
         The export's own `row_id` column, which must be unique, is used if every path has one.
         Otherwise records are numbered from 1 by path, file name and position in the file.
         """
-        records = union_all(self._parts)
-        if all(ROW_ID in part.columns for part in self._parts):
-            unusable = F.raise_error(F.lit(f"{ROW_ID} must be a whole number in every record"))
-            own_id = F.coalesce(F.col(ROW_ID).try_cast("bigint"), unusable)
-            return records.withColumn(ROW_ID, own_id).drop(_SPLIT)
-        return _numbered_in_file_order(records.drop(ROW_ID))
+        return self.load({})[0]
+
+    def load(
+        self,
+        tests: Mapping[Hashable, Column],
+        prepare: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> tuple[DataFrame, dict[Hashable, int]]:
+        """Parse the files once into staged Parquet, counting the records that meet each test.
+
+        Returns the `rows`, or what `prepare` makes of them, and the counts.
+        """
+        observation = Observation()
+        counts = (F.count_if(test).alias(f"_{index}") for index, test in enumerate(tests.values()))
+        records = self._records.observe(observation, F.bool_or(_RUNS_ON).alias(_RUNS_ON), *counts)
+        if self._has_row_ids:
+            rows = _with_own_row_ids(records.drop(_RUNS_ON, _SPLIT))
+            stored = materialize(prepare(rows) if prepare else rows)
+        else:
+            rows = _numbered_in_file_order(records.drop(_RUNS_ON, ROW_ID))
+            stored = materialize(prepare(rows)) if prepare else rows
+        measured = observation.get
+        if measured[_RUNS_ON]:
+            self._require_closed_quotes()
+        return stored, {name: measured[f"_{index}"] for index, name in enumerate(tests)}
 
     def fingerprint(self) -> str:
-        """Summarise the names, sizes and times of the files, to notice a changed export."""
+        """Summarise the files and how they are read, so that a changed export is noticed."""
         listing = self.spark.read.format("binaryFile").load(self.paths)
-        entry = F.xxhash64("path", "length", "modificationTime")
+        entry = F.xxhash64("path", "length", "modificationTime", F.lit(repr(self.options)))
         return "{}:{}".format(*listing.agg(F.count("*"), F.bit_xor(entry)).first())
 
     def _reader(self):
         return self.spark.read.options(
-            **CSV_DIALECT, multiLine=self.options.multi_line, encoding=self.options.encoding
+            **CSV_DIALECT,
+            multiLine=self.options.multi_line,
+            encoding=self.options.encoding,
+            unescapedQuoteHandling="RAISE_ERROR",
         )
 
     def _open(self, index: int, path: str) -> DataFrame:
@@ -96,26 +124,48 @@ class CsvExport:
             raise ValueError(f"{path} has blank or repeated headers; name its files one by one")
 
         split = F.struct(F.lit(index), "_metadata.file_path", "_metadata.file_block_start")
-        # A short record is padded with nulls, but a long one may have shifted its values.
-        overlong = F.size(csv_text.fields(csv_text.first_record(_IRREGULAR))) > len(header)
-        refusal = F.concat(F.lit("more fields than headers in a record of "), f"{_SPLIT}.file_path")
+        # Of the records whose width is not the header's, only those that are just short may pass.
+        damaged = ~csv_text.is_well_formed(_IRREGULAR, F.lit(len(header)))
+        complaint = F.lit("a record has broken quoting or more fields than headers in ")
+        refusal = F.raise_error(F.concat(complaint, f"{_SPLIT}.file_path"))
         named = (
             records.withColumn(_SPLIT, split)
             .toDF(*cells, _IRREGULAR, _SPLIT)
-            .where(F.when(overlong, F.raise_error(refusal)).otherwise(True))
+            .where(F.when(damaged, refusal).otherwise(True))
             .select(
                 *(
                     csv_text.null_if_marker(F.col(cells[at]), self.options.null_markers).alias(name)
                     for name, at in positions.items()
                 ),
                 _SPLIT,
+                F.col(cells[-1]).contains("\n").alias(_RUNS_ON),
             )
         )
         return self.layout.with_optional(named)
 
+    def _require_closed_quotes(self) -> None:
+        """Refuse a file in which a quote opened in the last column swallowed all later records.
+
+        Such a record has the right width, so only the odd number of quotes gives the file away.
+        """
+        suspects = self._records.where(_RUNS_ON).select(f"{_SPLIT}.file_path").distinct()
+        unbalanced = (
+            self.spark.read.text(self.paths)
+            .groupBy("_metadata.file_path")
+            .agg(F.sum(F.regexp_count("value", F.lit('"'))).alias("quotes"))
+            .where(F.col("quotes") % 2 == 1)
+        )
+        if damaged := unbalanced.join(suspects, "file_path").first():
+            raise ValueError(f"{damaged.file_path} ends inside a quoted value")
+
+
+def _with_own_row_ids(records: DataFrame) -> DataFrame:
+    refusal = F.raise_error(F.lit(f"{ROW_ID} must be a whole number in every record"))
+    return records.withColumn(ROW_ID, F.coalesce(F.col(ROW_ID).try_cast("bigint"), refusal))
+
 
 def _numbered_in_file_order(records: DataFrame) -> DataFrame:
-    """Number records without sorting them: one task reads a file split, from start to end."""
+    """Stage and number records without sorting them: one task reads a file split, in order."""
     stored = materialize(records.select(F.monotonically_increasing_id().alias(ROW_ID), "*"))
     splits = stored.groupBy(_SPLIT).agg(F.count("*").alias("size"), F.max(ROW_ID).alias("last"))
     shifts = in_order(splits, [], [_SPLIT], end=running_total("size")).select(

@@ -4,7 +4,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tickmark.period import Moment, as_date
 from tickmark.sources.csv_export import CSV_DIALECT
@@ -41,8 +42,14 @@ class WrittenTable:
 
 
 def write_table(frame: DataFrame, location: str, file_format: str = "parquet") -> WrittenTable:
-    """Write a folder of part files in place of any earlier one. An empty CSV keeps its header."""
+    """Write a folder of part files in place of any earlier one.
+
+    In CSV, an empty table keeps its header and a list is written as JSON text.
+    """
     require_format(file_format)
+    if file_format == "csv":
+        lists = [field.name for field in frame.schema if isinstance(field.dataType, ArrayType)]
+        frame = frame.withColumns({name: F.to_json(name) for name in lists})
     writer = frame.write.format(file_format).mode("overwrite")
     writer.options(**_WRITE_OPTIONS.get(file_format, {})).save(location)
     return WrittenTable(frame.sparkSession, location, file_format, frame.schema)
