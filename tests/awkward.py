@@ -123,7 +123,8 @@ class _Maker:
 
     def update(self) -> dict:
         changed = self.moment([-5, 23, 24, 767.99, 768, 1000, 1000, 2231, 2232, 3000])
-        return {"changed_at": changed, "is_deleted": self.random.random() < 0.15} | self.receivables()
+        posting = {"changed_at": changed, "is_deleted": self.random.random() < 0.15}
+        return posting | self.receivables()
 
     def employee(self) -> dict:
         return {

@@ -109,7 +109,8 @@ def test_an_unknown_finding_type_is_refused(records):
 
 
 def test_a_duplicate_is_described_by_its_first_record(records):
-    rows = [{"row_id": n, "user_id": None, "name": name} for n, name in [(9, "C"), (4, None), (7, "B")]]
+    names = {9: "C", 4: None, 7: "B"}
+    rows = [{"row_id": row_id, "user_id": None, "name": name} for row_id, name in names.items()]
     found = duplicate_findings(records(*rows, {"row_id": 1, "user_id": ""}), AS_OF)
     assert tuples(found, "row_id", "name", "access_level", "record_count") == {
         (4, None, "Multiple", 3)

@@ -27,7 +27,10 @@ CASES = [
     ({"approved_by": "N/A", "approval_date": None}, {}),
     ({"implemented_by": " ANA "}, {REQUESTER_IMPLEMENTED: "High"}),
     ({"implemented_by": "bo"}, {APPROVER_IMPLEMENTED: "High"}),
-    ({"requested_by": "", "approved_by": None, "implemented_by": ""}, {MISSING_APPROVAL: "Critical"}),
+    (
+        {"requested_by": "", "approved_by": None, "implemented_by": ""},
+        {MISSING_APPROVAL: "Critical"},
+    ),
     ({"approval_date": "2026-03-03 00:01", "is_emergency": "Yes"}, {BEFORE_APPROVAL: "Critical"}),
     (ONE_DAY, {SAME_DAY: "Medium"}),
     (ONE_DAY | {"is_emergency": "true"}, {SAME_DAY: "Medium"}),

@@ -104,7 +104,8 @@ def test_a_percentile_keeps_every_digit_of_a_huge_balance(spark, amount):
 def test_lead_times(spark, data_dir):
     waits = defaultdict(list)
     columns = f"{fold('system')}, emergency, requested, approved, implemented"
-    for system, emergency, *times in run_sql(f"WITH {TESTS} SELECT {columns} FROM tickets", data_dir)[1]:
+    _, tickets = run_sql(f"WITH {TESTS} SELECT {columns} FROM tickets", data_dir)
+    for system, emergency, *times in tickets:
         for stage, start, end in zip(("approval", "implementation"), times, times[1:]):
             if start and end and end >= start:
                 waits[system, emergency, stage].append((end - start).total_seconds())

@@ -31,7 +31,7 @@ def test_all_missing_columns_are_named_and_case_matters():
 
 
 def test_the_best_ledger_header_wins_and_of_equals_the_later():
-    header = ["Account", " CLIENT ", "Invoice #", "due", "Amount", "amount", "Status", "invoice date"]
+    header = "Account, CLIENT ,Invoice #,due,Amount,amount,Status,invoice date".split(",")
     assert LEDGER.locate(header) == {
         "customer": 1,
         "invoice_number": 2,

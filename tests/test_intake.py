@@ -70,7 +70,8 @@ def test_only_a_newer_accepted_delivery_replaces_a_file(spark, tmp_path):
     for deliveries in (first, second, first + second):
         zone.load(frame(spark, "export_files", deliveries))
     landed = zone.read(LEDGER)
-    assert tuples(landed, "file_id", "record_number") == {(21, 1), (12, 1), (12, 2), (14, 1), (14, 2)}
+    kept = {(21, 1), (12, 1), (12, 2), (14, 1), (14, 2)}
+    assert tuples(landed, "file_id", "record_number") == kept
     assert tuples(landed.where("file_id = 21"), *LEDGER.columns) == {
         ("new", "3", None, date(2026, 7, 1), Decimal(1000), "")
     }

@@ -38,7 +38,9 @@ def items(raw):
 
 
 def test_null_names_get_a_placeholder_and_blank_ones_do_not(raw):
-    rows = raw({"customer": None, "invoice_number": " "}, {"customer": " NULL", "invoice_number": None})
+    rows = raw(
+        {"customer": None, "invoice_number": " "}, {"customer": " NULL", "invoice_number": None}
+    )
     assert tuples(normalize(rows), "customer", "invoice_number") == {
         ("Unknown Customer", ""),
         ("NULL", "Unknown Invoice"),
@@ -53,7 +55,8 @@ def test_only_listed_open_statuses_with_a_balance_are_aged(items):
 
 def test_buckets_change_after_their_last_day(items):
     expected = {-5: "Current", 0: "Current", 1: "1-30", 30: "1-30", 31: "31-60", 60: "31-60"}
-    expected |= {61: "61-90", 90: "61-90", 91: "91-120", 120: "91-120", 121: "120+", None: "Unknown"}
+    expected |= {61: "61-90", 90: "61-90", 91: "91-120", 120: "91-120"}
+    expected |= {121: "120+", None: "Unknown"}
     aged = items(*(invoice(days, 1) for days in expected))
     assert tuples(aged, "days_past_due", "aging_bucket", "is_overdue") == {
         (days, bucket, bucket not in ("Current", "Unknown")) for days, bucket in expected.items()
@@ -97,7 +100,8 @@ def test_five_equal_customers_are_all_concentrated_and_credits_alone_never(items
 def test_a_tie_never_lengthens_the_top_list(items):
     aged = items(*(invoice(5, 1, name) for name in "dcba"))
     top = customers.top_customers(aged, 2)
-    assert tuples(top, "customer", "customer_rank", "overdue_share") == {("a", 1, 0.25), ("b", 2, 0.25)}
+    shown = tuples(top, "customer", "customer_rank", "overdue_share")
+    assert shown == {("a", 1, 0.25), ("b", 2, 0.25)}
     with pytest.raises(ValueError, match="at least 1"):
         customers.top_customers(aged, 0)
 
@@ -132,7 +136,8 @@ def test_rebilling_is_judged_against_the_previous_equal_invoice(raw):
     rows = [{"invoice_date": days_ago(days)} for days in (60, 46, 31)]
     rows += [{"invoice_number": " AR-1"}, {"invoice_number": "ar-1", "balance": "7"}]
     rows += [{"invoice_number": None, "customer": None}] * 2
-    assert tuples(substantive.duplicate_billing(raw(*rows)), "row_id", "issue", "matched_row_id") == {
+    found = substantive.duplicate_billing(raw(*rows))
+    assert tuples(found, "row_id", "issue", "matched_row_id") == {
         (2, "Possible rebilling", 1),
         (4, "Repeated number", 1),
     }
@@ -163,7 +168,8 @@ def test_name_matching_finds_exactly_the_pairs_one_edit_apart(raw):
     pick = random.Random(3)
     short = {"".join(pick.choices("aé😀", k=pick.randint(1, 6))) for _ in range(250)}
     long = "".join(pick.choices("abc", k=5_000))
-    spellings = short | {long, long[1:], long + "x", long[:2_500] + "x" + long[2_501:], "x" + long[2:]}
+    mistyped = {long[1:], long + "x", long[:2_500] + "x" + long[2_501:], "x" + long[2:]}
+    spellings = {*short, long, *mistyped}
     found = names.near_identical_names(raw(*({"customer": name} for name in spellings)))
     expected = {pair for pair in combinations(sorted(spellings), 2) if one_edit_apart(*pair)}
     assert tuples(found, "name_a", "name_b") == expected

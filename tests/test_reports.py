@@ -32,7 +32,10 @@ def read_csv_table(folder: Path) -> list[dict]:
 
 @pytest.fixture
 def sources(tmp_path) -> dict[str, str]:
-    access = [{"name": 'Ana "A",\nJr.', "last_login": days_ago(40)}, {"name": "N/A", "mfa_enabled": ""}]
+    access = [
+        {"name": 'Ana "A",\nJr.', "last_login": days_ago(40)},
+        {"name": "N/A", "mfa_enabled": ""},
+    ]
     changes = [{"approved_by": "N/A"}, {"is_emergency": "Yes", "request_date": "soon"}, {}]
     risks = [{"control_effectiveness": "None"}, {"likelihood": "7"}]
     ledger = [{"balance": "$1,200"}, {"customer": "Birch", "due_date": "tbc"}, {"balance": "n/a"}]
@@ -85,7 +88,8 @@ def test_the_risk_and_aging_reports_count_their_input_problems(spark, sources, o
         ("balance", "unusable"): 1,
     }
     assert tuples(risk.read("summary"), "total_risks", "skipped_rows", "no_controls") == {(1, 1, 1)}
-    assert tuples(aging.read("executive_summary"), "net_balance", "top_customer") == {(1300, "Alder")}
+    [summary] = aging.read("executive_summary").collect()
+    assert (summary.net_balance, summary.top_customer) == (1300, "Alder")
 
 
 def test_bad_options_are_refused_before_the_input_is_looked_at(spark, sources, output):
@@ -129,7 +133,8 @@ def test_a_stopped_engagement_redoes_only_what_is_unfinished_or_changed(
     before = {report: parts(report) for report in ("access", "change", "risk", "receivables")}
     write_export(Path(sources["access"]), "access_records", [{}, {}, {}])
     counts = run()
-    assert {report for report in before if parts(report) == before[report]} == {"change", "receivables"}
+    kept = {report for report in before if parts(report) == before[report]}
+    assert kept == {"change", "receivables"}
     assert len(counts) == 16 and counts["access", "all_users"] == 3
     assert counts == {key: len(read_csv_table(output.joinpath(*key))) for key in counts}
 

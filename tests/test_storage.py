@@ -46,7 +46,8 @@ def test_a_scope_removes_only_what_was_staged_within_it(spark):
 
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_a_written_table_reads_back_exactly(spark, tmp_path, file_format):
-    texts = [None, "", " padded\t", '"quoted", twice ""', "a\nb", "c\r\nd", "e\rf", "g\\", "#h", "é😀"]
+    texts = [None, "", " padded\t", '"quoted", twice ""', "g\\", "#h", "é😀"]
+    texts += ["a\nb", "c\r\nd", "e\rf"]
     rows = {(text, number) for number, text in enumerate(texts)}
     written = write_table(constant_rows(spark, rows, SCHEMA), str(tmp_path / "t"), file_format)
     assert tuples(written.read()) == rows

@@ -1,7 +1,8 @@
 """Dates and times in the forms that exports use.
 
 The shape of a value is checked before it is cast. Spark's cast alone is too lenient (it reads
-`2026` as a date), and it rejects junk by raising and catching an exception per value.
+`2026` as a date), and it rejects junk by raising and catching an exception per value. Values that
+are already in ISO form, as most are, skip all rewriting.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,28 +17,28 @@ SECONDS_PER_DAY = 86_400
 
 _YEAR_FIRST = r"(?!0000)\d{4}-\d\d?-\d\d?"
 _MONTH_FIRST = r"\d\d?/\d\d?/(?!0000)\d{4}"
+_SHORT_YEAR = r"\d\d?/\d\d?/\d\d"
 _CLOCK = r"(?:[ T]\d\d:\d\d(?::\d\d)?)?"
 
 # Two-digit years from 69 to 99 lie in the 1900s, the others in the 2000s.
-_SHORT_YEAR_1900S = r"\d\d?/\d\d?/(?:69|[7-9]\d)"
-_SHORT_YEAR = r"\d\d?/\d\d?/\d\d"
+_CENTURIES = {r"69|[7-9]\d": "19", r"\d\d": "20"}
 
 
 def _has_shape(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A{pattern}\z")
+    return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def _year_moved_first(text: Column, century: str = "") -> Column:
-    return F.regexp_replace(text, r"\A(\d+)/(\d+)/(\d+)", f"{century}$3-$1-$2")
+def _year_moved_first(text: Column) -> Column:
+    return F.regexp_replace(text, r"\A(\d+)/(\d+)/(\d+)", "$3-$1-$2")
 
 
 def parse_time(value: ColumnOrName) -> Column:
     """Read `yyyy-M-d` or `M/d/yyyy` with an optional `HH:mm[:ss]`; anything else is null."""
     raw, text = as_column(value), trimmed(value)
+    is_usable = _has_shape(text, f"(?:{_YEAR_FIRST}|{_MONTH_FIRST}){_CLOCK}")
     return (
         F.when(_has_shape(raw, _YEAR_FIRST + _CLOCK), raw)
-        .when(_has_shape(text, _MONTH_FIRST + _CLOCK), _year_moved_first(text))
-        .when(_has_shape(text, _YEAR_FIRST + _CLOCK), text)
+        .when(is_usable, _year_moved_first(text))
         .try_cast("timestamp_ntz")
     )
 
@@ -45,12 +46,12 @@ def parse_time(value: ColumnOrName) -> Column:
 def parse_ledger_date(value: ColumnOrName) -> Column:
     """Read `yyyy-M-d`, `M/d/yyyy` or `M/d/yy`; anything else, even a trailing time, is null."""
     raw, text = as_column(value), trimmed(value)
+    is_usable = _has_shape(text, f"{_YEAR_FIRST}|{_MONTH_FIRST}|{_SHORT_YEAR}")
+    for years, century in _CENTURIES.items():
+        text = F.regexp_replace(text, rf"/({years})\z", f"/{century}$1")
     return (
         F.when(_has_shape(raw, _YEAR_FIRST), raw)
-        .when(_has_shape(text, _MONTH_FIRST), _year_moved_first(text))
-        .when(_has_shape(text, _SHORT_YEAR_1900S), _year_moved_first(text, "19"))
-        .when(_has_shape(text, _SHORT_YEAR), _year_moved_first(text, "20"))
-        .when(_has_shape(text, _YEAR_FIRST), text)
+        .when(is_usable, _year_moved_first(text))
         .try_cast("date")
     )
 

@@ -3,14 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickmark.functions.text import ColumnOrName, as_column, trimmed
+from tickmark.functions.text import WHITE_SPACE, ColumnOrName, as_column, trimmed
 
 AMOUNT = "decimal(20,4)"
 TOTAL = "decimal(30,4)"
 
-_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_UNSIGNED = r"(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_PADDING = r"\p{IsWhite_Space}*+"
+_NUMBER = rf"\A[+-]?{_UNSIGNED}\z"
 _PLAIN_DECIMAL = r"\A-?\d++\.?\d*+\z"
-_VANISHING_EXPONENT = r"(?s)\A.*[eE]-0*+\d{6,}\z"
+_SIGNED_OR_BRACKETED = rf"\A(?:{_PADDING}[+-]?{_UNSIGNED}{_PADDING}|\({_UNSIGNED}{_PADDING}\))\z"
+_VANISHING_EXPONENT = r"\A.*[eE]-0*+\d{6,}\z"
 
 
 def parse_number(value: ColumnOrName) -> Column:
@@ -22,21 +25,25 @@ def parse_number(value: ColumnOrName) -> Column:
 def parse_amount(value: ColumnOrName) -> Column:
     """Read money as accountants write it: `$1,250.50`, or `(90)` for a credit.
 
-    Junk, and a value too large for the amount type, is null. Most values are plain decimals and
-    skip the rewriting.
+    Junk, and a value too large for the amount type, is null. Most values are plain decimals once
+    their commas and dollar signs are gone, and skip the rest of the work.
     """
     raw = as_column(value).cast("string")
-    bare = F.replace(F.replace(trimmed(raw), F.lit(",")), F.lit("$"))
-    signed = trimmed(F.regexp_replace(bare, r"(?s)\A\((.*)\)\z", "-$1"))
+    bare = _without_separators(raw)
+    signed = F.translate(raw, f"(),${WHITE_SPACE}", "-")
     # Rounding 1e-99999999 exactly would occupy a task for minutes, only to give zero.
     roundable = F.regexp_replace(signed, _VANISHING_EXPONENT, "0")
     return (
-        F.when(raw.rlike(_PLAIN_DECIMAL), raw)
-        .when(signed.rlike(_NUMBER), roundable)
+        F.when(bare.rlike(_PLAIN_DECIMAL), bare)
+        .when(_without_separators(trimmed(raw)).rlike(_SIGNED_OR_BRACKETED), roundable)
         .try_cast(AMOUNT)
     )
 
 
+def _without_separators(text: Column) -> Column:
+    return F.replace(F.replace(text, F.lit(",")), F.lit("$"))
+
+
 def total(amount: ColumnOrName, where: Column | None = None) -> Column:
     """Sum amounts exactly, or only those meeting a condition; 0 if there are none."""
     terms = as_column(amount) if where is None else F.when(where, as_column(amount))

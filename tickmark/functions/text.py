@@ -95,8 +95,13 @@ def first_that_applies(cases: Iterable[tuple[Column, object]], default=None) ->
 
 
 def sentence(template: str, *values: ColumnOrName) -> Column:
-    """Fill the `%s` places of a message, saying so where a value is missing."""
+    """Fill the `%s` places of a message, saying so where a value is missing.
+
+    Concatenating is several times faster than `format_string`, which parses the template per row.
+    """
+    opening, *connectives = template.split("%s")
     missing = F.lit("(not recorded)")
-    return F.format_string(
-        template, *(F.coalesce(as_column(value).cast("string"), missing) for value in values)
-    )
+    parts = [F.lit(opening)] if opening else []
+    for value, connective in zip(values, connectives, strict=True):
+        parts += [F.coalesce(as_column(value).cast("string"), missing), F.lit(connective)]
+    return F.concat(*parts)

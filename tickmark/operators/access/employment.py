@@ -64,7 +64,8 @@ def findings_by_manager(tallies: DataFrame, roster: DataFrame) -> DataFrame:
         .withColumn("staff_with_findings", F.isnotnull("findings").cast("long"))
         .fillna(0)
     )
-    below = totals_below(weighted, ["staff", "staff_with_findings", "findings", "critical_findings"])
+    counts = ["staff", "staff_with_findings", "findings", "critical_findings"]
+    below = totals_below(weighted, counts)
     direct = (
         lines.where(F.col("parent") != F.col("node"))
         .groupBy(F.col("parent").alias("node"))

@@ -126,7 +126,7 @@ def entitlement_controls(policy: AccessPolicy) -> list[Control]:
             detail=sentence(
                 "%s is external staff and holds %s rights on %s.", "name", "access_level", "system"
             ),
-            recommendation="Ask the sponsor to justify the rights and tie them to the contract end.",
+            recommendation="Ask the sponsor why the rights are needed and give them an end date.",
         ),
     ]
 

@@ -92,7 +92,9 @@ class RemediationTracker:
             translated(F.min(gravity), dict(enumerate(SEVERITIES))).alias("severity_now")
         )
         is_found, today = F.isnotnull("severity_now"), F.lit(day)
-        state = F.when(~is_found, "resolved").when(F.isnull("first_seen"), "new").otherwise("repeat")
+        state = (
+            F.when(~is_found, "resolved").when(F.isnull("first_seen"), "new").otherwise("repeat")
+        )
         self._table.commit(
             tracked.join(found, list(self._KEYS), "full")
             .where(is_found | F.isnull("resolved_on"))

@@ -27,7 +27,8 @@ def identity_clusters(records: DataFrame) -> DataFrame:
         .agg(F.min("src").alias("dst"), F.count("*").alias("ids"))
         .where(F.col("ids") > 1)
     )
-    components = connected_components(lookup(addressed, shared, ["email"], "inner", spread_by="src"))
+    links = lookup(addressed, shared, ["email"], "inner", spread_by="src")
+    components = connected_components(links)
     statuses = mailboxes.groupBy("user_id").agg(F.bool_or("is_terminated").alias("is_terminated"))
     members = materialize(components.withColumnRenamed("node", "user_id").join(statuses, "user_id"))
     clusters = members.groupBy("component").agg(

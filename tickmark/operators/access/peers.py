@@ -22,7 +22,9 @@ def with_peer_counts(holdings: DataFrame) -> DataFrame:
 
     Takes distinct rows of `department`, `user_id`, `system` and `access_level`.
     """
-    sizes = holdings.groupBy("department").agg(F.count_distinct("user_id").alias("department_users"))
+    sizes = holdings.groupBy("department").agg(
+        F.count_distinct("user_id").alias("department_users")
+    )
     grants = holdings.groupBy(*_GRANT).agg(F.count("*").alias("holders"))
     sized = lookup(grants, sizes, ["department"], "inner", spread_by="system")
     return lookup(holdings, sized, _GRANT, "inner", spread_by="user_id")
@@ -86,7 +88,7 @@ def _frequent_sets(held: DataFrame, min_users: int) -> DataFrame:
     spark = held.sparkSession
     if basket_count < min_users:
         return constant_rows(spark, [], "systems array<string>, users long")
-    # FP-growth rounds support times baskets up; half a user less keeps that clear of float error.
+    # FP-growth takes the ceiling of support times baskets; half a user less absorbs float error.
     miner = FPGrowth(
         minSupport=(min_users - 0.5) / basket_count,
         numPartitions=spark.sparkContext.defaultParallelism,

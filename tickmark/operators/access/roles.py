@@ -10,7 +10,7 @@ from tickmark.plans.skew import lookup
 
 
 def _inclusions(role_links: DataFrame) -> DataFrame:
-    edges = role_links.select(folded("role_name").alias("src"), folded("included_role").alias("dst"))
+    edges = role_links.select(folded("role_name"), folded("included_role")).toDF("src", "dst")
     return edges.where(none_empty("src", "dst"))
 
 
@@ -24,7 +24,10 @@ def inherited_privilege(
         distances_to(inclusions, privileged)
         .where(~policy.is_privileged("node"))
         .groupBy("node")
-        .agg(F.count("*").alias("privileged_roles"), F.min(F.struct("hops", "target")).alias("best"))
+        .agg(
+            F.count("*").alias("privileged_roles"),
+            F.min(F.struct("hops", "target")).alias("best"),
+        )
     )
     held = records.select("row_id", "user_id", "system", "role")
     return lookup(held.withColumn("node", folded("role")), reach, ["node"], "inner").select(

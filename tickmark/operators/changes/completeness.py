@@ -33,7 +33,9 @@ def check_sequence(log: DataFrame, pattern: str = TICKET_PATTERN) -> DataFrame:
     within_blocks = numbers.select(
         F.lag("number").over(Window.partitionBy("block").orderBy("number")), "number"
     )
-    blocks = numbers.groupBy("block").agg(F.min("number").alias("low"), F.max("number").alias("high"))
+    blocks = numbers.groupBy("block").agg(
+        F.min("number").alias("low"), F.max("number").alias("high")
+    )
     between_blocks = in_order(blocks, [], ["block"], before=previous_row("high")).select(
         "before.high", "low"
     )

@@ -80,7 +80,7 @@ def change_controls(null_is_untested: bool = True) -> list[Control]:
             broken=implemented < approved,
             severity=CRITICAL,
             detail=sentence(
-                "Ticket %s went live at %s; sign-off came at %s.", "change_id", implemented, approved
+                "%s went live at %s; sign-off came at %s.", "change_id", implemented, approved
             ),
             recommendation="Establish how the release got through, and make it wait for sign-off.",
         ),

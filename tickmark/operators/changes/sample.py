@@ -87,7 +87,8 @@ def plan_sample(log: DataFrame, size: SampleSize = None, seed: int = 42) -> Samp
     that range is put in order.
     """
     require_size(size)
-    draws = log.select(F.when(~is_emergency(), draw_order("change_id", seed)).alias("draw"), "row_id")
+    draw = F.when(~is_emergency(), draw_order("change_id", seed))
+    draws = log.select(draw.alias("draw"), "row_id")
     counts = dict(draws.groupBy(F.substring("draw", 1, _RANGE_DIGITS)).count().collect())
     population = sum(counts.values())
     targeted = counts.pop(None, 0)

@@ -111,7 +111,8 @@ SELECT finding_type, sample_size, deviations, p AS sample_rate,
     (p + z * z / (2 * n) + z * sqrt(p * (1 - p) / n + z * z / (4 * n * n))) / (1 + z * z / n)
         AS upper_limit,
     population, failing / nullif(population, 0) AS population_rate
-FROM (SELECT *, nullif(sample_size, 0) AS n, deviations / n AS p, 1.645::DOUBLE AS z FROM counted)"""
+FROM (
+    SELECT *, nullif(sample_size, 0) AS n, deviations / n AS p, 1.645::DOUBLE AS z FROM counted)"""
 
 CHANGE_SUMMARY = f"""
 WITH {_sample(_STANDARD_SIZE)}
@@ -135,7 +136,8 @@ months AS (
     GROUP BY 1, 2)
 SELECT m.*, earlier.flagged_rate AS previous_rate
 FROM months m LEFT JOIN months earlier
-    ON earlier.category = m.category AND earlier.request_month + INTERVAL 1 MONTH = m.request_month"""
+    ON earlier.category = m.category
+    AND earlier.request_month + INTERVAL 1 MONTH = m.request_month"""
 
 CHANGE_SEQUENCE_CHECK = f"""
 WITH numbers AS (

@@ -62,7 +62,8 @@ def monthly_trend(log: DataFrame) -> DataFrame:
     is_flagged = F.col("exceptions") > 0
     months = (
         with_exception_counts(log)
-        .groupBy(F.trunc("request_date", "month").alias("request_month"), *folded_columns("category"))
+        .withColumn("request_month", F.trunc("request_date", "month"))
+        .groupBy("request_month", *folded_columns("category"))
         .agg(
             F.count("*").alias("changes"),
             F.count_if(is_emergency()).alias("emergencies"),
@@ -73,7 +74,8 @@ def monthly_trend(log: DataFrame) -> DataFrame:
     )
     # A category has one row per calendar month, so its window is small however many tickets it has.
     calendar = Window.partitionBy("category").orderBy("request_month")
-    follows_directly = F.add_months(F.lag("request_month").over(calendar), 1) == F.col("request_month")
+    month_before = F.add_months("request_month", -1)
+    follows_directly = F.lag("request_month").over(calendar) == month_before
     return months.withColumn(
         "previous_rate", F.when(follows_directly, F.lag("flagged_rate").over(calendar))
     )

@@ -16,7 +16,8 @@ CLOSED, UNLISTED_STATUS, ZERO_BALANCE = "closed", "unlisted status", "zero balan
 
 def risk_dispositions(register: DataFrame) -> DataFrame:
     """Add to each raw row of the register its `disposition`: tested, or why not."""
-    return register.withColumn("disposition", F.when(is_scorable(), TESTED).otherwise(INVALID_SCORE))
+    disposition = F.when(is_scorable(), TESTED).otherwise(INVALID_SCORE)
+    return register.withColumn("disposition", disposition)
 
 
 def ledger_dispositions(raw: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def control_deviation_rates(spark: SparkSession, data_dir: str, as_of: Moment =
 def audit_population_reconciliation(
     spark: SparkSession, data_dir: str, as_of: Moment = AS_OF, output: str | None = None
 ) -> DataFrame:
-    """Explain the difference between the exports and what was tested, and file the rows left out."""
+    """Explain the gap between the exports and what was tested, and file the rows left out."""
     risk_rows = populations.risk_dispositions(read_table(spark, data_dir, "risk_register"))
     ledger_rows = populations.ledger_dispositions(read_table(spark, data_dir, "receivables"))
     folder = output or fresh_folder(spark, "exclusions")

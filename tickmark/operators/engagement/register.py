@@ -15,7 +15,7 @@ from tickmark.plans.frames import constant_rows, side_by_side, union_all
 
 
 def findings_register(exports: Exports) -> DataFrame:
-    """List the findings of all four areas, each with the user, ticket, risk or customer at issue."""
+    """List the findings of all areas, each with the user, ticket, risk or customer at issue."""
     by_subject = {
         "user_id": access.all_findings(exports.access_records, exports.as_of),
         "change_id": changes.find_exceptions(exports.change_log),
@@ -58,11 +58,12 @@ def deviation_rates(exports: Exports) -> DataFrame:
     records, items, as_of = exports.access_records, exports.open_items, exports.as_of
     accounts = records.groupBy(*access.ACCOUNT).agg(F.count("*").alias("record_count"))
     entitlement_controls = access.entitlement_controls(access.AccessPolicy())
+    aged_risks = risks.with_mitigation_age(exports.scored_risks, as_of)
     populations = [
         ("access", access.with_login_recency(records, as_of), entitlement_controls),
         ("access", accounts, [access.duplicate_control()]),
         ("change", changes.with_typed_dates(exports.change_log), changes.change_controls()),
-        ("risk", risks.with_mitigation_age(exports.scored_risks, as_of), risks.governance_controls()),
+        ("risk", aged_risks, risks.governance_controls()),
         ("receivables", items, receivables.item_controls()),
     ]
     results = [(area, control_results(rows, controls)) for area, rows, controls in populations]

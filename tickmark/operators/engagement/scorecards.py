@@ -49,7 +49,8 @@ def person_exposure(
         .drop("login", "terminated_at")
     )
     held = findings_per_user(account_tallies(records, as_of))
-    people = _summed([held.withColumnRenamed("findings", "access_findings"), under_logins], "user_id")
+    under_user_ids = held.withColumnRenamed("findings", "access_findings")
+    people = _summed([under_user_ids, under_logins], "user_id")
     findings = F.col("access_findings") + F.col("change_findings") + F.col("risk_findings")
     exposed = people.where(findings > 0).join(employees(roster, "full_name"), "user_id")
     counts = ("access_findings", "change_findings", "risk_findings", "critical_findings")

@@ -12,7 +12,8 @@ register(audit_area, row_id, subject, finding_type, severity) AS (
     SELECT 'access', row_id, user_id, finding_type, severity FROM access_findings
     UNION ALL SELECT 'change', row_id, change_id, finding_type, severity FROM change_findings
     UNION ALL SELECT 'risk', row_id, risk_id, finding_type, severity FROM risk_findings
-    UNION ALL SELECT 'receivables', row_id, customer, finding_type, severity FROM ledger_findings)"""
+    UNION ALL SELECT 'receivables', row_id, customer, finding_type, severity
+    FROM ledger_findings)"""
 
 AUDIT_FINDINGS_REGISTER = f"WITH {_REGISTER} SELECT DATE '2026-06-30' AS as_of, * FROM register"
 

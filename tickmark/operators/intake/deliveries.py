@@ -41,18 +41,20 @@ def _missing_columns(layout: Layout) -> Column:
     if not layout.accepted_headers:
         return F.array_except(F.lit(list(layout.required)), "_header")
     absent = (
-        F.when(~F.arrays_overlap("_folded_backwards", F.lit(list(layout.accepted_headers[name]))), name)
-        for name in layout.required
+        F.when(~F.arrays_overlap("_folded_backwards", F.lit(list(accepted))), name)
+        for name, accepted in layout.accepted_headers.items()
+        if name in layout.required
     )
     return F.array_compact(F.array(*absent))
 
 
 def judge(deliveries: DataFrame) -> DataFrame:
-    """Add each delivery's `verdict` and, if it is readable, `missing_columns` and `record_count`."""
+    """Add each delivery's `verdict` and, if readable, `missing_columns` and `record_count`."""
     is_known = F.col("dataset").isin(*(layout.dataset for layout in LAYOUTS))
     is_sound = (F.col("_first_record") != "") & csv_text.is_well_formed("_text", F.size("_header"))
     readable = F.col("_readable")
-    missing = translated("dataset", {layout.dataset: _missing_columns(layout) for layout in LAYOUTS})
+    missing = translated("dataset", {each.dataset: _missing_columns(each) for each in LAYOUTS})
+    record_count = F.size(csv_text.records("_text")) - 1
     verdict = (
         F.when(~is_known, "unknown dataset")
         .when(~readable, "unreadable")
@@ -67,7 +69,7 @@ def judge(deliveries: DataFrame) -> DataFrame:
             *deliveries.columns,
             verdict.alias("verdict"),
             "missing_columns",
-            F.when(readable, F.size(csv_text.records("_text")) - 1).cast("long").alias("record_count"),
+            F.when(readable, record_count).cast("long").alias("record_count"),
         )
     )
 
@@ -91,7 +93,8 @@ def unpack(deliveries: DataFrame, layout: Layout) -> DataFrame:
     """
     identity = ("file_name", *DELIVERY_ORDER)
     positions = F.array(*(_position(layout, name).cast("int") for name in layout.columns))
-    after_header = F.substr("_text", F.instr("_text", F.col("_first_record")) + F.length("_first_record"))
+    header_end = F.instr("_text", F.col("_first_record")) + F.length("_first_record")
+    after_header = F.substr("_text", header_end)
     cells = {
         name: F.try_element_at("_fields", F.col("_positions")[index])
         for index, name in enumerate(layout.columns)
@@ -127,7 +130,8 @@ class Quarantine:
             return F.transform("missing_columns", lambda name: translated(name, lines))
 
         by_dataset = translated("dataset", {layout.dataset: advice(layout) for layout in LAYOUTS})
-        self._table.merge(judged.where(~is_accepted()).withColumn("advice", by_dataset), (), version)
+        refused = judged.where(~is_accepted()).withColumn("advice", by_dataset)
+        self._table.merge(refused, version=version)
 
     def read(self) -> DataFrame:
         """Return all deliveries refused so far."""

@@ -54,7 +54,8 @@ class LandingZone:
     def _land(self, layout: Layout, deliveries: DataFrame, judged: DataFrame) -> None:
         table, in_dataset = self._table(layout), F.col("dataset") == layout.dataset
         accepted = judged.where(in_dataset & is_accepted()).select("file_name", *DELIVERY_ORDER)
-        newer = table.unseen(latest_per_key(accepted, ["file_name"], DELIVERY_ORDER), DELIVERY_ORDER)
+        latest = latest_per_key(accepted, ["file_name"], DELIVERY_ORDER)
+        newer = table.unseen(latest, DELIVERY_ORDER)
         records = unpack(deliveries.where(in_dataset).join(newer, "file_id", "semi"), layout)
         table.commit(clean(records) if layout is LEDGER else records)
 

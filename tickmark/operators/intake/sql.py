@@ -131,7 +131,8 @@ current_files AS (
         PARTITION BY dataset, file_name ORDER BY received_at DESC, file_id DESC) = 1),
 landed AS (
     SELECT dataset, file_id, record_number,
-        list_transform(places, lambda place: if(record[place] IN {NULL_MARKERS}, NULL, record[place]))
+        list_transform(
+            places, lambda place: if(record[place] IN {NULL_MARKERS}, NULL, record[place]))
             AS cells
     FROM (
         SELECT dataset, file_id, places, unnest(records[2:]) AS record,

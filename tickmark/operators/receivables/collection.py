@@ -36,12 +36,13 @@ def follow_debts(raw: DataFrame, updates: DataFrame, as_of: Moment, until: Momen
     """
     later_day = as_date(until)
     changing = ("due_date", "balance", "status")
+    state = F.struct(*changing)
     debts = with_aging(clean_with_key(raw).where(is_owed()), as_of).select(
         "row_id", "invoice_key", "customer", "days_past_due", "aging_bucket", *changing
     )
     posted = numbered_updates(updates).where(posted_by(later_day))
     latest = latest_per_key(
-        posted.select("invoice_key", *POSTING_ORDER, "is_deleted", F.struct(*changing).alias("new")),
+        posted.select("invoice_key", *POSTING_ORDER, "is_deleted", state.alias("new")),
         ["invoice_key"],
         POSTING_ORDER,
     )
@@ -56,7 +57,7 @@ def follow_debts(raw: DataFrame, updates: DataFrame, as_of: Moment, until: Momen
     return (
         lookup(debts, latest, ["invoice_key"])
         .withColumn("opening_balance", F.col("balance"))
-        .withColumns({name: F.coalesce("new", F.struct(*changing))[name] for name in changing})
+        .withColumns({name: F.coalesce("new", state)[name] for name in changing})
         .withColumn("to_state", to_state)
         .select(
             "row_id",

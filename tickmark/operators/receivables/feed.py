@@ -100,8 +100,9 @@ class LedgerTable:
 
 def invoice_history(raw: DataFrame, updates: DataFrame) -> DataFrame:
     """List every state of every numbered invoice with the span of time in which it held."""
+    numbered = clean_with_key(raw).where(F.isnotnull("invoice_key"))
     opening = latest_per_key(
-        clean_with_key(raw).select("invoice_key", "row_id", *INVOICE_STATE).dropna(subset="invoice_key"),
+        numbered.select("invoice_key", "row_id", *INVOICE_STATE),
         ["invoice_key"],
         ["row_id"],
     ).select("invoice_key", *INVOICE_STATE, F.lit(False).alias("is_deleted"))
@@ -137,7 +138,8 @@ def aging_at(raw: DataFrame, updates: DataFrame, days: Sequence[date]) -> DataFr
     states = F.array(
         *(
             F.struct(
-                F.lit(day).alias("as_of"), F.max_by(state, F.when(posted_by(day), order)).alias("state")
+                F.lit(day).alias("as_of"),
+                F.max_by(state, F.when(posted_by(day), order)).alias("state"),
             )
             for day in days
         )
@@ -168,4 +170,5 @@ def aging_at(raw: DataFrame, updates: DataFrame, days: Sequence[date]) -> DataFr
         )
     )
     cells = [(day, bucket) for day in days for bucket in BUCKETS]
-    return zero_filled(constant_rows(raw.sparkSession, cells, "as_of date, aging_bucket string"), totals)
+    grid = constant_rows(raw.sparkSession, cells, "as_of date, aging_bucket string")
+    return zero_filled(grid, totals)

@@ -31,7 +31,7 @@ def near_identical_names(raw: DataFrame) -> DataFrame:
         .distinct()
     )
     for end in ("id", "other"):
-        entries = names.select(F.col("id").alias(end), F.struct("name", "rows").alias(f"{end}_entry"))
+        entries = names.select("id", F.struct("name", "rows")).toDF(end, f"{end}_entry")
         pairs = pairs.join(entries, end)
     first, second = F.least("id_entry", "other_entry"), F.greatest("id_entry", "other_entry")
     # The spots are hashes; the edit distance rules out a chance collision.
@@ -69,7 +69,8 @@ def _contested_pieces(names: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("names"), F.bool_and("is_shorter").alias("all_shorter"))
         .where((F.col("names") > 1) & ~F.col("all_shorter"))
     )
-    return lookup(pieces, materialize(contested.select("around")), ["around"], "semi", spread_by="id")
+    surroundings = materialize(contested.select("around"))
+    return lookup(pieces, surroundings, ["around"], "semi", spread_by="id")
 
 
 def _error_spots(pieces: DataFrame) -> DataFrame:

@@ -36,9 +36,10 @@ def segment_customers(items: DataFrame, segments: int = 5, seed: int = 42) -> Da
     else:
         assigned = points.withColumn("prediction", point)
     age = reduce(operator.add, (F.avg(name) * place for place, name in enumerate(shares)))
+    mean_profile = F.struct(*(F.avg(name).alias(name) for name in shares))
     centres = (
         assigned.groupBy("prediction")
-        .agg(F.struct(*(F.avg(name).alias(name) for name in shares)).alias("centre"), age.alias("age"))
+        .agg(mean_profile.alias("centre"), age.alias("age"))
         .withColumn("segment", F.row_number().over(Window.orderBy("age", "prediction")))
     )
     squares = (F.pow(F.col(name) - F.col(f"centre.{name}"), 2) for name in shares)
@@ -48,7 +49,7 @@ def segment_customers(items: DataFrame, segments: int = 5, seed: int = 42) -> Da
 
 
 def _best_fit(weighted_points: DataFrame, segments: int, seed: int) -> KMeansModel:
-    """Run k-means from several starts; prefer the fit that uses most segments, then the tightest."""
+    """Run k-means from several starts; take the tightest of the fits that use most segments."""
 
     def fit(start: int) -> KMeansModel:
         means = KMeans(k=segments, weightCol="count", initSteps=segments, maxIter=50, seed=start)

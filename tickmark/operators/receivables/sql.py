@@ -89,7 +89,8 @@ AR_OPEN_ITEMS = f"WITH {AGING} SELECT row_id, {COLUMNS} FROM items"
 AR_INVOICE_AGING = f"WITH {AGING} SELECT * EXCLUDE (invoice_key) FROM items"
 AR_LISTING = f"""
 SELECT * EXCLUDE (is_overdue) REPLACE (
-    coalesce(invoice_date::VARCHAR, '') AS invoice_date, coalesce(due_date::VARCHAR, '') AS due_date)
+    coalesce(invoice_date::VARCHAR, '') AS invoice_date,
+    coalesce(due_date::VARCHAR, '') AS due_date)
 FROM ({AR_INVOICE_AGING})"""
 
 AR_CUSTOMER_SUMMARY = f"WITH {AGING} SELECT * FROM customers"
@@ -174,7 +175,8 @@ points AS (
 SELECT row_id, row_number() OVER (ORDER BY row_id) AS sample_number, customer, invoice_number,
     balance, cumulative_balance, count(*) AS hits
 FROM debts JOIN points
-    ON eighty_times > 80 * (cumulative_balance - balance) AND eighty_times <= 80 * cumulative_balance
+    ON eighty_times > 80 * (cumulative_balance - balance)
+    AND eighty_times <= 80 * cumulative_balance
 GROUP BY row_id, customer, invoice_number, balance, cumulative_balance"""
 
 AR_CUSTOMER_NAME_MATCHES = f"""
@@ -197,7 +199,8 @@ updates AS (SELECT DISTINCT * FROM {cleaned("receivable_updates")} WHERE invoice
 
 def _latest(day: str) -> str:
     return f"""(SELECT * FROM updates WHERE changed_at::DATE <= DATE '{day}' QUALIFY
-        row_number() OVER (PARTITION BY invoice_key ORDER BY changed_at DESC, update_id DESC) = 1)"""
+        row_number() OVER (
+            PARTITION BY invoice_key ORDER BY changed_at DESC, update_id DESC) = 1)"""
 
 
 def ledger_on(day: str) -> str:

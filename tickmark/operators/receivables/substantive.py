@@ -47,7 +47,7 @@ def apply_credits(items: DataFrame) -> DataFrame:
 
 
 def duplicate_billing(raw: DataFrame, within_days: int = REBILLING_DAYS) -> DataFrame:
-    """Find invoice numbers posted again, and equal amounts billed to a customer in quick succession.
+    """Find invoice numbers posted again, and equal amounts soon billed again to one customer.
 
     A row is compared with one earlier row only, so a thousand equal invoices give 999 findings and
     not half a million pairs.
@@ -69,7 +69,8 @@ def duplicate_billing(raw: DataFrame, within_days: int = REBILLING_DAYS) -> Data
         ~is_repeat.eqNullSafe(True) & ~F.col("is_anonymous") & F.isnotnull("invoice_date")
     ).select("row_id", "invoice_date", *shown)
     order = ("invoice_date", "row_id")
-    rebilled = in_order(candidates, ["customer", "balance"], order, before=previous_row(*order)).where(
+    compared = in_order(candidates, ["customer", "balance"], order, before=previous_row(*order))
+    rebilled = compared.where(
         F.datediff("invoice_date", "before.invoice_date") <= within_days
     )
 
@@ -95,7 +96,8 @@ def monetary_unit_sample(
     start = Fraction(start).limit_denominator(1_000)
     if not 0 < start <= 1:
         raise ValueError(f"start must be above 0 and at most 1, got {start}")
-    debts = items.where(F.col("balance") > 0).withColumn("block", F.shiftright("row_id", _BLOCK_BITS))
+    block = F.shiftright("row_id", _BLOCK_BITS)
+    debts = items.where(F.col("balance") > 0).withColumn("block", block)
     blocks, ledger = materialize_measured(
         debts.groupBy("block").agg(total("balance").alias("amount")), owed=total("amount")
     )

@@ -9,7 +9,6 @@ from tickmark.operators.receivables.customers import (
     CONCENTRATION_PCT,
     bucket_totals,
     concentration,
-    customer_totals,
     overdue_total,
     positive_total,
 )
@@ -53,17 +52,20 @@ def executive_summary(
         **bucket_totals(),
     }
     controls = item_controls()
-    ledger = items.agg(
+    customers = items.groupBy("customer").agg(
         F.count("*").alias("open_invoices"),
-        *(to_cents(amount).alias(name) for name, amount in amounts.items()),
-        sum_or_zero(breaches(controls, HIGH) + breaches(controls, CRITICAL)).alias("grave_items"),
+        F.sum(breaches(controls, HIGH) + breaches(controls, CRITICAL)).alias("grave_items"),
+        *(amount.alias(name) for name, amount in amounts.items()),
     )
-    first = F.min(F.struct(-F.col("overdue_balance"), -F.col("total_balance"), "customer"))
-    customers = customer_totals(items).agg(
-        F.count("*").alias("customers"), first["customer"].alias("top_customer")
+    first = F.min(F.struct(-F.col("overdue_balance"), -F.col("net_balance"), "customer"))
+    ledger = customers.agg(
+        F.count("*").alias("customers"),
+        first["customer"].alias("top_customer"),
+        *(sum_or_zero(name).alias(name) for name in ("open_invoices", "grave_items")),
+        *(to_cents(total(name)).alias(name) for name in amounts),
     )
     concentrated = concentration(items, threshold_pct).agg(F.count("*").alias("concentrated"))
-    return side_by_side(ledger, customers, concentrated).select(
+    return side_by_side(ledger, concentrated).select(
         F.lit(as_date(as_of)).alias("as_of"),
         "open_invoices",
         "customers",

@@ -87,7 +87,7 @@ def governance_controls() -> list[Control]:
                 "days_overdue",
                 "status",
             ),
-            recommendation="Agree a new deadline with the owner and record why the old one slipped.",
+            recommendation="Agree a new deadline with the owner and record why this one slipped.",
         ),
         Control(
             WEAK_CONTROLS,
@@ -105,7 +105,7 @@ def governance_controls() -> list[Control]:
             STALE,
             broken=(F.col("days_overdue") > OVERDUE_DAYS[CRITICAL]) & (folded("status") == "open"),
             severity=CRITICAL,
-            detail=sentence("%s is untouched %s days after its deadline.", "risk_id", "days_overdue"),
+            detail=sentence("%s is untouched %s days past its date.", "risk_id", "days_overdue"),
             recommendation="Put the risk before the executive team for a decision.",
         ),
     ]

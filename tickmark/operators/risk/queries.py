@@ -47,7 +47,8 @@ def risk_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the order of priority alone, without shuffling the register's long texts."""
-    return scoring.rank_risks(_scored(spark, data_dir).select("row_id", "risk_id", "residual_score"))
+    scores = _scored(spark, data_dir).select("row_id", "risk_id", "residual_score")
+    return scoring.rank_risks(scores)
 
 
 def risk_scored_register(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def _rated(name: str) -> Column:
 
 
 def _rounded_mean(name: str, decimals: int) -> Column:
-    """Average in decimals, so that a mean exactly on a half always rounds the same way."""
+    """Average in decimals, so that a mean exactly on a half is always rounded the same way."""
     return F.bround(F.try_divide(F.sum(F.col(name).cast("decimal(16,10)")), F.count("*")), decimals)
 
 
@@ -130,9 +130,10 @@ def rating_migration(scored: DataFrame) -> DataFrame:
     """Count how residual ratings move from one assessment of a risk to its next."""
     outcome = ("residual_rating", "residual_score")
     assessments = scored.select(trimmed_or_null("risk_id").alias("risk"), "row_id", *outcome)
+    named = assessments.where(F.isnotnull("risk"))
     change = F.col("residual_score") - F.col("earlier.residual_score")
     moves = (
-        in_order(assessments.dropna(subset="risk"), ["risk"], ["row_id"], earlier=previous_row(*outcome))
+        in_order(named, ["risk"], ["row_id"], earlier=previous_row(*outcome))
         .where(F.isnotnull("earlier"))
         .groupBy(
             F.col("earlier.residual_rating").alias("from_rating"),

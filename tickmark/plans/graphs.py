@@ -105,7 +105,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
 
 def with_both_ends(edges: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
-    """Keep edges between listed nodes, adding a node column as `src_<column>` and `dst_<column>`."""
+    """Keep edges between listed nodes, with a node column as `src_<name>` and `dst_<name>`."""
     for end, other_end in (("src", "dst"), ("dst", "src")):
         at_end = nodes.select(F.col("node").alias(end), F.col(column).alias(f"{end}_{column}"))
         edges = lookup(edges, at_end, [end], "inner", spread_by=other_end)

@@ -54,7 +54,7 @@ def run_engagement(
     require_writable(spark, output)
     _withdraw(spark, f"{output}/manifest", _MANIFEST)
     receipts = run_together(
-        spark, [partial(_deliver, run, export, output, as_of, file_format) for run, export in reports]
+        spark, [partial(_deliver, *report, output, as_of, file_format) for report in reports]
     )
     return write_table(union_all(receipts).drop("made_from"), f"{output}/manifest").read()
 

@@ -51,14 +51,16 @@ class KeyedTable:
 
     def read(self, *, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
         """Read the table, as it stood `before` a version and for the keys of a frame if given."""
-        base, *changes = self._layers(before)
-        rows = self._restricted(union_all([base, *changes]), keys_of)
-        if changes:
-            newest = union_all(changes).groupBy(*self.keys).agg(F.max(_VERSION).alias("_newest"))
-            rows = self._lookup(rows, newest, "left").where(
-                F.isnull("_newest") | (F.col(_VERSION) == F.col("_newest"))
-            )
-        return rows.select(*self.schema.names)
+        *older, newest = layers = self._layers(before)
+        rows = self._restricted(newest, keys_of).select(*self.schema.names)
+        if not older:
+            return rows
+        # Only keys that changed after the snapshot are aggregated, and those are usually few.
+        changed = union_all(layers[1:]).groupBy(*self.keys).agg(F.max(_VERSION).alias("_last"))
+        standing = self._lookup(self._restricted(union_all(older), keys_of), changed, "left").where(
+            F.isnull("_last") | (F.col(_VERSION) == F.col("_last"))
+        )
+        return standing.select(*self.schema.names).unionByName(rows)
 
     def unseen(
         self, rows: DataFrame, order: Sequence[str] = (), *, before: int | None = None

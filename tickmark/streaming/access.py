@@ -29,7 +29,11 @@ class AccessSummaryMonitor(UpsertingMonitor):
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, as_of: Moment, policy: AccessPolicy = AccessPolicy()
+        self,
+        spark: SparkSession,
+        location: str,
+        as_of: Moment,
+        policy: AccessPolicy = AccessPolicy(),
     ):
         super().__init__(spark, location)
         self.as_of = as_of

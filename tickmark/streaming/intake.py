@@ -41,12 +41,13 @@ class IntakeMonitor(UpsertingMonitor):
     def _commit(self, batch: DataFrame, number: int) -> None:
         judged = stored_verdicts(batch)
         self.quarantine.add(judged, number)
+        counted = F.struct(*DELIVERY_ORDER, "record_count")
         entries = judged.select(
             *_FILE,
             F.lit(1).alias("deliveries"),
             (~is_accepted()).cast("int").alias("refused"),
             F.struct(*DELIVERY_ORDER, "verdict").alias("latest"),
-            F.when(is_accepted(), F.struct(*DELIVERY_ORDER, "record_count")).alias("latest_accepted"),
+            F.when(is_accepted(), counted).alias("latest_accepted"),
         )
         combined = (
             entries.unionByName(self._register.read(before=number, keys_of=entries))

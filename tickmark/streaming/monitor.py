@@ -103,7 +103,7 @@ class UpsertingMonitor(Monitor):
 
 
 def adjust_totals(totals: KeyedTable, added: DataFrame, removed: DataFrame, version: int) -> None:
-    """Add one set of subtotals to stored totals and take another away; only their keys are written."""
+    """Add some subtotals to stored totals and take others away, writing only their keys."""
     measures = [name for name in totals.schema.names if name not in totals.keys]
     changes = added.unionByName(removed.withColumns({name: -F.col(name) for name in measures}))
     standing = totals.read(before=version, keys_of=changes)

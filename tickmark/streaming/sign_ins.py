@@ -24,7 +24,11 @@ class DormancyMonitor(UpsertingMonitor):
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, as_of: Moment, policy: AccessPolicy = AccessPolicy()
+        self,
+        spark: SparkSession,
+        location: str,
+        as_of: Moment,
+        policy: AccessPolicy = AccessPolicy(),
     ):
         super().__init__(spark, location)
         self.as_of = as_of
@@ -69,7 +73,8 @@ class MfaGapMonitor(UpsertingMonitor):
             stream.where(succeeded())
             .select("event_id", "system", "event_time", "mfa_used")
             .dropDuplicates(["event_id"])
-            .groupBy(F.col("event_time").cast("date").alias("event_date"), *folded_columns("system"))
+            .withColumn("event_date", F.col("event_time").cast("date"))
+            .groupBy("event_date", *folded_columns("system"))
             .agg(
                 F.count("*").alias("sign_ins"),
                 F.count_if(~F.col("mfa_used")).alias("without_mfa"),
@@ -83,7 +88,7 @@ class MfaGapMonitor(UpsertingMonitor):
 
 
 class LeaverSignInMonitor(AppendingMonitor):
-    """Raises one alert per sign-in by someone who had left, by the roster as it was at the start."""
+    """Raises one alert per sign-in by someone who had left, going by the roster at its start."""
 
     table_name = "alerts"
     schema = """event_id bigint, user_id string, system string, event_time timestamp_ntz,
