@@ -140,7 +140,7 @@ class _Maker:
             "user_id": self.key("e", 70),
             "system": self.dirty(["ERP", "Wiki"]),
             "event_time": self.moment([-2200, -2184, -2160, -899, -876, -875.999, -24, -1, 0, 30]),
-            "outcome": self.random.choice(["success"] * 4 + ["failure", "SUCCESS"]),
+            "outcome": self.random.choice(["success", "failure"] * 8 + ["locked", "SUCCESS"]),
             "mfa_used": self.random.choice([True, False, None]),
         }
 
@@ -189,7 +189,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         "receivable_updates": (make.update, 300),
         "export_files": (make.delivery, 150),
         "hr_roster": (make.employee, 250),
-        "login_events": (make.sign_in, 400),
+        "login_events": (make.sign_in, 800),
         "role_links": (make.role_link, 75),
         "sod_rules": (lambda: {side: f"R{make.random.randrange(14)}" for side in _SIDES}, 8),
     }

@@ -6,7 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import AS_OF, MIDNIGHT, column, days_ago, frame, tuples
-from tickmark.operators.access import employment, history, identities, roles, sample, summaries
+from tickmark.operators.access import (
+    employment,
+    history,
+    identities,
+    roles,
+    sample,
+    sign_ins,
+    summaries,
+)
 from tickmark.operators.access.findings import (
     CONTRACTOR,
     DORMANT,
@@ -160,6 +168,22 @@ def test_mailboxes_link_ids_in_chains_but_blank_ones_do_not(records):
     }
 
 
+def test_only_an_unreported_account_can_make_a_false_mfa_claim(spark, records):
+    bare = {"mfa_used": False}
+    events = [bare, bare | {"event_id": 1}, bare | {"outcome": "failure"}, {"mfa_used": None}]
+    events += [bare | {"event_time": MIDNIGHT}, bare | {"user_id": "u2"}]
+    held = records({}, {"mfa_enabled": "No"})
+    found = sign_ins.check_mfa_claims(held, frame(spark, "login_events", events), AS_OF)
+    assert tuples(found, "user_id", "sign_ins_without_mfa") == {("u1", 1)}
+
+
+def test_any_other_outcome_ends_a_run_of_failures(stressed):
+    outcomes = {"f": "failure", "s": "success", "l": "locked"}
+    events = [{"outcome": outcomes[letter]} for letter in "fffl" + "ffffss" + "ffs" + "fffff"]
+    runs = sign_ins.unchecked_failure_runs(frame(stressed, "login_events", events))
+    assert tuples(runs, "failures", "ended_by") == {(4, "success"), (5, None)}
+
+
 def test_the_tracker_follows_findings_over_three_reviews(spark, records, tmp_path):
     first, second, third = date(2025, 12, 31), date(2026, 3, 31), AS_OF
     tracker = history.RemediationTracker(spark, str(tmp_path))

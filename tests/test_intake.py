@@ -54,21 +54,22 @@ def test_unpacking_agrees_with_the_standard_csv_module(spark, awkward_dir):
         assert_same_rows(unpacked.dropna(subset="record_number").collect(), expected)
 
 
-def test_only_a_newer_accepted_delivery_replaces_a_file(spark, tmp_path):
+def test_only_a_newer_accepted_delivery_replaces_a_file(stressed, tmp_path):
     def delivery(file_id, name, *records, header=HEADER):
         text = "\n".join([header, *records])
         return {"file_id": file_id, "file_name": name, "received_at": MIDNIGHT, "csv_text": text}
 
     first = [delivery(n, name, "old,1", "old,2") for n, name in enumerate("abcd", 11)]
+    first[0] = delivery(11, "a", *["old,0"] * 20)
     second = [
         delivery(21, "a", 'new,3,7/1/26,"$1,000",N/A'),
         delivery(22, "b", "refused", header="Client"),
         delivery(23, "c"),
         delivery(1, "d", "earlier,4"),
     ]
-    zone = LandingZone(spark, str(tmp_path), [LEDGER])
+    zone = LandingZone(stressed, str(tmp_path), [LEDGER])
     for deliveries in (first, second, first + second):
-        zone.load(frame(spark, "export_files", deliveries))
+        zone.load(frame(stressed, "export_files", deliveries))
     landed = zone.read(LEDGER)
     kept = {(21, 1), (12, 1), (12, 2), (14, 1), (14, 2)}
     assert tuples(landed, "file_id", "record_number") == kept

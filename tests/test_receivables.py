@@ -18,7 +18,7 @@ from tickmark.operators.receivables.exceptions import (
     all_exceptions,
     item_exceptions,
 )
-from tickmark.operators.receivables.feed import LedgerTable
+from tickmark.operators.receivables.feed import LedgerTable, cutoff_errors
 from tickmark.operators.receivables.ledger import aged_open_items, normalize
 
 
@@ -175,7 +175,18 @@ def test_name_matching_finds_exactly_the_pairs_one_edit_apart(raw):
     assert tuples(found, "name_a", "name_b") == expected
 
 
-def test_late_and_repeated_updates_never_undo_newer_ones(spark, raw, tmp_path):
+def test_cutoff_goes_by_an_invoice_as_first_posted(spark, raw):
+    ledger = raw({"invoice_date": days_ago(0)}, {"invoice_date": days_ago(-1)})
+    dated = [("AR-1", 0), ("AR-7", 0), ("AR-7", 5), ("AR-8", -1), ("AR-8", 5)]
+    updates = [{"invoice_number": key, "invoice_date": days_ago(days)} for key, days in dated]
+    found = cutoff_errors(ledger, frame(spark, "receivable_updates", updates), AS_OF)
+    assert tuples(found, "issue", "invoice_number", "row_id", "update_id") == {
+        ("Booked early", "AR-2", 2, None),
+        ("Booked late", "AR-7", None, 2),
+    }
+
+
+def test_late_and_repeated_updates_never_undo_newer_ones(stressed, raw, tmp_path):
     def update(update_id, number, day, **others):
         posted = {"update_id": update_id, "changed_at": datetime(2026, 7, day)}
         return posted | {"invoice_number": number} | others
@@ -184,9 +195,9 @@ def test_late_and_repeated_updates_never_undo_newer_ones(spark, raw, tmp_path):
     older = [update(7, "AR-1", 8), update(4, "AR-2", 9), update(8, "AR-9", 1), update(9, " ", 1)]
     opening = raw({}, {}, {"invoice_number": " AR-1"}, {"invoice_number": None})
     for delivery in (newer, older, older + newer):
-        table = LedgerTable(spark, str(tmp_path))
+        table = LedgerTable(stressed, str(tmp_path))
         table.open(opening)
-        table.merge(frame(spark, "receivable_updates", delivery))
+        table.merge(frame(stressed, "receivable_updates", delivery))
     assert tuples(table.read(), "origin", "origin_id", "invoice_number", "customer") == {
         ("update", 5, "AR-1", "Unknown Customer"),
         ("update", 8, "AR-9", "Alder"),

@@ -83,6 +83,13 @@ def test_commits_replace_whole_keys_and_old_versions_stay_readable(spark, table,
     assert tuples(table.read()) == states[-1]
 
 
+def test_a_table_may_live_in_a_folder_named_like_a_glob(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "audit [2026] {q2}"), SCHEMA, ["key"])
+    for serial in (1, 2):
+        table.commit(constant_rows(spark, [("a", serial)], SCHEMA))
+    assert (table.next_version(), tuples(table.read())) == (2, {("a", 2)})
+
+
 def test_merge_ignores_rows_that_are_not_newer(spark, table):
     table.merge(constant_rows(spark, [("a", 5), ("b", 5), ("c", 5)], SCHEMA), ["serial"])
     offered = constant_rows(spark, [("a", 4), ("b", 5), ("c", 6), ("d", 1)], SCHEMA)

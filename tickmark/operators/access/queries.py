@@ -164,6 +164,20 @@ def access_last_login_check(spark: SparkSession, data_dir: str, as_of: Moment =
     return sign_ins.check_last_logins(_records(spark, data_dir), events, as_of)
 
 
+def access_mfa_claim_check(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
+    """Verify the exported MFA flags against the sign-in log."""
+    events = read_table(spark, data_dir, "login_events")
+    return sign_ins.check_mfa_claims(_records(spark, data_dir), events, as_of)
+
+
+def access_lockout_check(
+    spark: SparkSession, data_dir: str, allowed_failures: int = 3
+) -> DataFrame:
+    """Test the lockout rule: list the runs of failed sign-ins that exceed the allowed number."""
+    events = read_table(spark, data_dir, "login_events")
+    return sign_ins.unchecked_failure_runs(events, allowed_failures)
+
+
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each system's daily users and its users over the trailing dormancy window."""
     return sign_ins.active_user_estimates(read_table(spark, data_dir, "login_events"))

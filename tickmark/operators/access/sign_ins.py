@@ -1,15 +1,17 @@
-"""The sign-in log as independent evidence of which accounts are in use."""
+"""The sign-in log as independent evidence of how accounts are used and protected."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmark.functions.dates import time_column, time_literal
-from tickmark.functions.text import folded_columns, none_empty
+from tickmark.functions.text import folded_columns, none_empty, says_no
 from tickmark.operators.access.findings import ACCOUNT
 from tickmark.operators.access.policy import AccessPolicy
 from tickmark.operators.access.summaries import user_sketch
 from tickmark.period import Moment
+from tickmark.plans.ordering import in_order, running_total
 from tickmark.plans.skew import lookup
+from tickmark.plans.staging import materialize
 
 
 def succeeded() -> Column:
@@ -53,6 +55,59 @@ def check_last_logins(records: DataFrame, events: DataFrame, as_of: Moment) -> D
     )
 
 
+def check_mfa_claims(records: DataFrame, events: DataFrame, as_of: Moment) -> DataFrame:
+    """List accounts that pass the MFA controls on paper but signed in without a second factor.
+
+    The controls trust the export's flag. An account with any record that fails them is reported
+    there already, and is left out here.
+    """
+    claiming = (
+        records.groupBy(*folded_columns(*ACCOUNT))
+        .agg(F.bool_or(says_no("mfa_enabled")).alias("is_reported"))
+        .where(none_empty(*ACCOUNT) & ~F.col("is_reported"))
+    )
+    is_bare = succeeded() & ~F.col("mfa_used")
+    bare_sign_ins = (
+        events.where(is_bare & (F.col("event_time") < time_literal(as_of)))
+        .groupBy(*folded_columns(*ACCOUNT))
+        .agg(
+            F.count_distinct("event_id").alias("sign_ins_without_mfa"),
+            F.min("event_time").alias("first_without_mfa"),
+            F.max("event_time").alias("last_without_mfa"),
+        )
+    )
+    return bare_sign_ins.join(claiming, list(ACCOUNT), "semi")
+
+
+def unchecked_failure_runs(events: DataFrame, allowed_failures: int = 3) -> DataFrame:
+    """List the runs of failed sign-ins that went on after the account should have been locked.
+
+    A run is an account's failures between two other outcomes. `ended_by` is the outcome that
+    followed, null if none has yet; after a long run, a success suggests a guessed password.
+    """
+    failed = F.col("outcome") == "failure"
+    attempts = materialize(
+        events.select("event_id", *folded_columns(*ACCOUNT), "event_time", "outcome")
+        .where(none_empty(*ACCOUNT))
+        .distinct()
+    )
+    # Counted backwards, the other outcomes give a run the same number as the event that ends it.
+    backwards = [F.desc("event_time"), F.desc("event_id")]
+    failed_at = F.when(failed, F.col("event_time"))
+    return (
+        in_order(attempts, ACCOUNT, backwards, run=running_total((~failed).cast("int")))
+        .groupBy(*ACCOUNT, "run")
+        .agg(
+            F.min(failed_at).alias("first_failure"),
+            F.max(failed_at).alias("last_failure"),
+            F.count_if(failed).alias("failures"),
+            F.max(F.when(~failed, F.col("outcome"))).alias("ended_by"),
+        )
+        .where(F.col("failures") > allowed_failures)
+        .drop("run")
+    )
+
+
 def active_user_estimates(events: DataFrame, policy: AccessPolicy = AccessPolicy()) -> DataFrame:
     """Estimate per system and day the users of that day and of the dormancy window up to it.
 

@@ -168,6 +168,28 @@ SELECT user_id, system, export_date, log_date,
 FROM exported LEFT JOIN logged USING (user_id, system)
 WHERE user_id <> '' AND system <> '' AND system IN (SELECT system FROM logged)"""
 
+ACCESS_MFA_CLAIM_CHECK = f"""
+WITH {REVIEW}
+SELECT user_id, system, count(*) AS sign_ins_without_mfa, min(event_time) AS first_without_mfa,
+    max(event_time) AS last_without_mfa
+FROM (SELECT DISTINCT * REPLACE ({_ACCOUNT}) FROM login_events)
+    JOIN (SELECT {_ACCOUNT} FROM entitlements GROUP BY 1, 2 HAVING NOT bool_or(mfa_off))
+    USING (user_id, system)
+WHERE outcome = 'success' AND NOT mfa_used AND event_time < {AS_OF} AND '' NOT IN (user_id, system)
+GROUP BY 1, 2"""
+
+ACCESS_LOCKOUT_CHECK = f"""
+WITH attempts AS (
+    SELECT *, lead(outcome) OVER account AS following,
+        row_number() OVER account AS place, place - row_number() OVER alike AS run
+    FROM (SELECT DISTINCT * REPLACE ({_ACCOUNT}) FROM login_events)
+    WINDOW account AS (PARTITION BY user_id, system ORDER BY event_time, event_id),
+        alike AS (PARTITION BY user_id, system, outcome ORDER BY event_time, event_id))
+SELECT user_id, system, min(event_time) AS first_failure, max(event_time) AS last_failure,
+    count(*) AS failures, last(following ORDER BY place) AS ended_by
+FROM attempts WHERE outcome = 'failure' AND '' NOT IN (user_id, system)
+GROUP BY user_id, system, run HAVING failures > 3"""
+
 
 def _held(table: str) -> str:
     return f"""(SELECT {_ACCOUNT}, list_sort(list(DISTINCT {fold("role")})) AS roles,

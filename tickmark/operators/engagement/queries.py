@@ -43,6 +43,13 @@ def control_deviation_rates(spark: SparkSession, data_dir: str, as_of: Moment =
     return register.deviation_rates(_exports(spark, data_dir, as_of))
 
 
+def control_area_conclusions(
+    spark: SparkSession, data_dir: str, as_of: Moment = AS_OF
+) -> DataFrame:
+    """Give the workpaper's opening table: per area, how many controls were tested and held."""
+    return register.area_conclusions(control_deviation_rates(spark, data_dir, as_of))
+
+
 def audit_population_reconciliation(
     spark: SparkSession, data_dir: str, as_of: Moment = AS_OF, output: str | None = None
 ) -> DataFrame:

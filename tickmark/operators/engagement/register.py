@@ -1,6 +1,6 @@
 """One register of all findings, and the conclusions drawn per control."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmark.functions.numbers import ratio, sum_or_zero
@@ -71,12 +71,35 @@ def deviation_rates(exports: Exports) -> DataFrame:
         items.agg(F.count_distinct("customer").alias("population")),
         concentration(items).agg(F.count("*").alias("exceptions")),
     ).withColumn("finding_type", F.lit(receivables.CONCENTRATION))
-    conclusion = (
-        F.when(F.col("population") == 0, "Not tested")
-        .when(F.col("exceptions") == 0, "Effective")
-        .otherwise("Exception noted")
-    )
     return union_all(
         result.select(F.lit(area).alias("audit_area"), "*")
         for area, result in [*results, ("receivables", customer_result)]
-    ).withColumns({"deviation_rate": ratio("exceptions", "population"), "conclusion": conclusion})
+    ).withColumns(
+        {
+            "deviation_rate": ratio("exceptions", "population"),
+            "conclusion": _conclusion("population", "exceptions"),
+        }
+    )
+
+
+def area_conclusions(rates: DataFrame) -> DataFrame:
+    """Count per area, and for all together, the controls that were tested, held and failed."""
+    return (
+        rates.rollup("audit_area")
+        .agg(
+            F.count("*").alias("controls"),
+            F.count_if(F.col("population") > 0).alias("tested"),
+            F.count_if(F.col("deviation_rate") == 0).alias("effective"),
+            F.count_if(F.col("exceptions") > 0).alias("with_exceptions"),
+        )
+        .fillna(ALL)
+        .withColumn("conclusion", _conclusion("tested", "with_exceptions"))
+    )
+
+
+def _conclusion(tested: str, failed: str) -> Column:
+    return (
+        F.when(F.col(tested) == 0, "Not tested")
+        .when(F.col(failed) == 0, "Effective")
+        .otherwise("Exception noted")
+    )

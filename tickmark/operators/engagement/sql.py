@@ -56,6 +56,15 @@ FROM (SELECT *, unnest(finding_types) AS finding_type FROM populations)
     LEFT JOIN register USING (audit_area, finding_type)
 GROUP BY 1, 2, 3"""
 
+CONTROL_AREA_CONCLUSIONS = f"""
+SELECT coalesce(audit_area, 'ALL') AS audit_area, count(*) AS controls,
+    count(*) FILTER (r.conclusion <> 'Not tested') AS tested,
+    count(*) FILTER (r.conclusion = 'Effective') AS effective,
+    tested - effective AS with_exceptions,
+    if(tested = 0, 'Not tested', if(tested = effective, 'Effective', 'Exception noted'))
+        AS conclusion
+FROM ({CONTROL_DEVIATION_RATES}) r GROUP BY ROLLUP (r.audit_area)"""
+
 AUDIT_POPULATION_RECONCILIATION = f"""
 WITH {SCORING}, {AGING},
 disposed AS (

@@ -39,9 +39,11 @@ class LandingZone:
         """Land the deliveries of this zone's datasets, in any order and as often as need be.
 
         An accepted delivery replaces all records of an older one with the same file name, and only
-        the files that do so are unpacked and written.
+        new or replacing files are unpacked and written. Refused files, and those of no known
+        dataset, go to the quarantine.
         """
-        ours = deliveries.where(F.col("dataset").isin([each.dataset for each in self.layouts]))
+        elsewhere = [layout.dataset for layout in LAYOUTS if layout not in self.layouts]
+        ours = deliveries.where(~F.col("dataset").isin(elsewhere))
         with staging_scope(self.spark):
             judged = stored_verdicts(ours)
             landings = [partial(self._land, layout, ours, judged) for layout in self.layouts]

@@ -18,6 +18,7 @@ from tickmark.operators.receivables.ledger import (
     clean_with_key,
     is_open,
 )
+from tickmark.period import Moment, as_date
 from tickmark.plans.frames import constant_rows, latest_per_key, union_all, zero_filled
 from tickmark.plans.ordering import in_order, next_row, running_total
 from tickmark.plans.skew import lookup
@@ -131,6 +132,34 @@ def invoice_history(raw: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def cutoff_errors(raw: DataFrame, updates: DataFrame, as_of: Moment) -> DataFrame:
+    """List open items that were booked on the wrong side of the audit date.
+
+    A ledger row dated after that day overstates the balance. An invoice dated on or before it, but
+    absent from the ledger and first posted later, understates it.
+    """
+    day = as_date(as_of)
+    is_dated_later = F.col("invoice_date") > F.lit(day)
+    shown = ("invoice_number", "customer", "invoice_date", "balance")
+    ledger = clean_with_key(raw)
+    early = ledger.where(is_open() & is_dated_later).select(
+        F.lit("Booked early").alias("issue"), *shown, "row_id"
+    )
+    first_state = F.min_by(
+        F.struct(*shown, "status", "is_deleted", *POSTING_ORDER), F.struct(*POSTING_ORDER)
+    )
+    late = (
+        numbered_updates(updates)
+        .groupBy("invoice_key")
+        .agg(first_state.alias("first"))
+        .select("invoice_key", "first.*")
+        .where(is_open() & ~is_dated_later & ~posted_by(day) & ~F.col("is_deleted"))
+        .join(ledger.select("invoice_key").distinct(), "invoice_key", "anti")
+        .select(F.lit("Booked late").alias("issue"), *shown, "update_id", "changed_at")
+    )
+    return union_all([early, late])
+
+
 def aging_at(raw: DataFrame, updates: DataFrame, days: Sequence[date]) -> DataFrame:
     """Rebuild the bucket totals as they stood at the end of each day, all days in one pass."""
     posted = numbered_updates(updates)

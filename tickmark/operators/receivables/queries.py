@@ -180,6 +180,11 @@ def ar_invoice_history(spark: SparkSession, data_dir: str, output: str | None =
     return write_table(history, f"{folder}/invoice_history").read()
 
 
+def ar_cutoff_check(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
+    """List the invoices that were booked in a different period from the one they are dated in."""
+    return feed.cutoff_errors(_raw(spark, data_dir), _updates(spark, data_dir), as_of)
+
+
 def ar_month_end_aging(
     spark: SparkSession, data_dir: str, as_of: Moment = AS_OF, until: Moment = FOLLOW_UP
 ) -> DataFrame:

@@ -226,6 +226,19 @@ SELECT invoice_key AS invoice_number, row_number() OVER history AS version_numbe
 FROM versions
 WINDOW history AS (PARTITION BY invoice_key ORDER BY changed_at NULLS FIRST, update_id)"""
 
+AR_CUTOFF_CHECK = f"""
+WITH {FEED},
+first_postings AS (
+    SELECT * FROM updates ANTI JOIN ledger USING (invoice_key)
+    QUALIFY row_number() OVER (PARTITION BY invoice_key ORDER BY changed_at, update_id) = 1)
+SELECT 'Booked early' AS issue, invoice_number, customer, invoice_date, balance, row_id,
+    NULL AS update_id, NULL AS changed_at
+FROM items WHERE invoice_date > DATE '2026-06-30'
+UNION ALL
+SELECT 'Booked late', invoice_number, customer, invoice_date, balance, NULL, update_id, changed_at
+FROM {aged("first_postings", "2026-06-30")}
+WHERE invoice_date <= DATE '2026-06-30' AND changed_at >= DATE '2026-07-01' AND NOT is_deleted"""
+
 
 def _schedule(day: str) -> str:
     return f"""

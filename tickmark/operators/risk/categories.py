@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 from tickmark.functions.text import folded, words
 from tickmark.operators.learning import TRAIN, split_by_row_id
 
-# Together these fix the size of the model, which every task holds, at 64 MB or less.
-_HASHED_WORDS = 2**14
-_MODEL_CATEGORIES = 512
+# Every task holds the model, one weight per category and hash slot. With very many categories
+# there are fewer slots, so that it never exceeds 64 MB.
+_MODEL_WEIGHTS = 2**23
+_HASH_SLOTS = 2**14
+MAX_CATEGORIES = 2**15
 
 
 def suggest_categories(register: DataFrame) -> DataFrame:
     """Predict a category, with a confidence, for every row of a register.
 
     A naive Bayes model learns from four in five labelled rows, in one pass; the fifth shows how
-    often it is right. Should a register have hundreds of categories, the rarest are not suggested.
+    often it is right.
     """
     category = F.nullif(folded("category"), F.lit(""))
     rows = register.select(
@@ -29,13 +31,16 @@ def suggest_categories(register: DataFrame) -> DataFrame:
     )
     is_train = F.col("split") == TRAIN
     by_size = rows.where(is_train).groupBy("category").count().orderBy(F.desc("count"), "category")
-    known = [row.category for row in by_size.take(_MODEL_CATEGORIES)]
+    known = [row.category for row in by_size.take(MAX_CATEGORIES + 1)]
+    if len(known) > MAX_CATEGORIES:
+        raise ValueError(f"with over {MAX_CATEGORIES} values, category is free text, not a label")
     if not known:
         return rows.drop("words").withColumns(
             {"predicted_category": F.lit(None).cast("string"), "confidence": F.lit(0.0)}
         )
 
-    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS)
+    slots = min(_HASH_SLOTS, _MODEL_WEIGHTS // len(known))
+    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=slots)
     labeller = StringIndexerModel.from_labels(known, "category", "label", handleInvalid="skip")
     namer = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=known)
     encoded = hasher.transform(rows)

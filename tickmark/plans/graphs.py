@@ -7,7 +7,7 @@ pass so that a lost executor costs only the tasks it was running.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickmark.plans.frames import constant_rows, union_all
+from tickmark.plans.frames import as_rows, constant_rows, union_all
 from tickmark.plans.skew import lookup
 from tickmark.plans.staging import materialize, materialize_counted, materialize_measured
 
@@ -56,6 +56,11 @@ def _reversed(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    src, dst = F.col("src"), F.col("dst")
+    return edges.select(F.inline(as_rows([{"src": src, "dst": dst}, {"src": dst, "dst": src}])))
+
+
 def _degrees(edges: DataFrame) -> DataFrame:
     ends = edges.select(F.posexplode(F.array("src", "dst")).alias("end", "node"))
     return ends.groupBy("node").agg(
@@ -77,10 +82,25 @@ def _doubled(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Group nodes linked by edges in either direction. Returns `node` and an opaque `component`."""
-    links = _scrambled(edges)
-    labels = _least_upstream(materialize(_simple(links.union(_reversed(links)))), undirected=True)
-    return labels.select(_unscrambled("node"), F.col("label").alias("component"))
+    """Group nodes linked by edges in either direction. Returns `node` and an opaque `component`.
+
+    Each node is first merged into its least neighbour. That settles pairs and stars, usually most
+    of the graph, so that only the rest takes part in the passes that follow.
+    """
+    links = materialize(_simple(edges))
+    leaders = materialize(
+        _both_ways(links)
+        .groupBy(F.col("src").alias("node"))
+        .agg(F.min(F.least("src", "dst")).alias("leader"))
+    )
+    merged = with_both_ends(links, leaders, "leader").select("src_leader", "dst_leader")
+    remaining = materialize(_simple(_both_ways(_scrambled(merged.toDF("src", "dst")))))
+    labels = _least_upstream(remaining, undirected=True).select(
+        _unscrambled("node").alias("leader"), _unscrambled("label")
+    )
+    return lookup(leaders, labels, ["leader"], spread_by="node").select(
+        "node", F.coalesce("label", "leader").alias("component")
+    )
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -114,7 +134,7 @@ def with_both_ends(edges: DataFrame, nodes: DataFrame, column: str) -> DataFrame
 
 def _scrambled(edges: DataFrame) -> DataFrame:
     """Put a hash before each name, so that no naming scheme can make labels spread slowly."""
-    return edges.select(
+    return edges.where(F.col("src") != F.col("dst")).select(
         *(
             F.concat(F.lpad(F.hex(F.xxhash64(end)), _HASH_DIGITS, "0"), end).alias(end)
             for end in ("src", "dst")

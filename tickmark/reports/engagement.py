@@ -19,7 +19,7 @@ from tickmark.reports.risk import run_risk_assessment
 from tickmark.sources.csv_export import CsvExport
 from tickmark.sources.layouts import ACCESS, CHANGE, LEDGER, RISK
 from tickmark.sources.sinks import require_format, write_table
-from tickmark.storage import is_complete, require_writable
+from tickmark.storage import glob_escaped, is_complete, require_writable
 
 logger = logging.getLogger(__name__)
 
@@ -67,7 +67,7 @@ def _deliver(
     location = f"{output}/receipts/{name}"
     made_from = f"{as_of.isoformat()} {file_format} {export.fingerprint()}"
     if is_complete(spark, location):
-        receipt = spark.read.schema(_RECEIPT).parquet(location)
+        receipt = spark.read.schema(_RECEIPT).parquet(glob_escaped(location))
         if not receipt.where(F.col("made_from") == made_from).isEmpty():
             logger.info("keeping the finished %s report", name)
             return receipt

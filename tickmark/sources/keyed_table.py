@@ -45,8 +45,7 @@ class KeyedTable:
 
     def next_version(self) -> int:
         """Return the number that the next commit gets; 0 for a table without commits."""
-        names = storage.child_names(self.spark, f"{self.location}/commits")
-        last = max((int(name) for name in names if name.isdigit()), default=0)
+        last = int(storage.last_match(self.spark, f"{self.location}/commits", "[0-9]*") or 0)
         return last + 1 if storage.is_complete(self.spark, self._folder("commits", last)) else last
 
     def read(self, *, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
@@ -72,7 +71,7 @@ class KeyedTable:
         stored = union_all(self._layers(before))
         if order:
             stored = stored.where(F.isnotnull(order[0]))
-        stored = self._restricted(stored.select(*self.keys, *order), rows).distinct()
+        stored = self._restricted(stored, rows).select(*self.keys, *order).distinct()
         held = stored.select(F.struct("*").alias("_held"))
         outdated = [F.equal_null(F.col(key), F.col(f"_held.{key}")) for key in self.keys]
         if order:
@@ -122,7 +121,8 @@ class KeyedTable:
         return f"{self.location}/{kind}/{version:010d}"
 
     def _layer(self, kind: str, version: int) -> DataFrame:
-        stored = self.spark.read.schema(self.schema).parquet(self._folder(kind, version))
+        folder = storage.glob_escaped(self._folder(kind, version))
+        stored = self.spark.read.schema(self.schema).parquet(folder)
         return stored.withColumn(_VERSION, F.lit(version))
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from tickmark.period import Moment, as_date
 from tickmark.sources.csv_export import CSV_DIALECT
+from tickmark.storage import glob_escaped
 
 FORMATS = ("csv", "parquet", "json", "orc")
 
@@ -38,7 +39,8 @@ class WrittenTable:
     def read(self) -> DataFrame:
         """Read the table back from storage."""
         reader = self.spark.read.format(self.file_format).schema(self.schema)
-        return reader.options(**_READ_OPTIONS.get(self.file_format, {})).load(self.location)
+        options = _READ_OPTIONS.get(self.file_format, {})
+        return reader.options(**options).load(glob_escaped(self.location))
 
 
 def write_table(frame: DataFrame, location: str, file_format: str = "parquet") -> WrittenTable:
@@ -66,4 +68,5 @@ def write_dated(
     location = f"{table}/as_of={as_date(as_of)}"
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(location)
-    return frame.sparkSession.read.schema(frame.schema).parquet(location).select(*frame.columns)
+    stored = WrittenTable(frame.sparkSession, location, "parquet", frame.schema)
+    return stored.read().select(*frame.columns)

@@ -1,11 +1,10 @@
 """The Parquet tables of an engagement, kept as `<data folder>/<table>.parquet`."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmark.sources.layouts import ACCESS, CHANGE, LEDGER, RISK, ROW_ID, require_columns
+from tickmark.storage import glob_escaped
 
 
 def _text(*names: str) -> dict[str, str]:
@@ -82,10 +81,9 @@ def stream_table(
 ) -> DataFrame:
     """Read a table, one file or a folder that files are added to, as a stream."""
     # The file source accepts a single file only through a glob, hence the braces.
-    literal_dir = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
     return (
         spark.readStream.schema(table_schema(name))
         .option("maxFilesPerTrigger", files_per_batch)
         .option("maxFileAge", "36500d")
-        .parquet(f"{literal_dir}/{{{name}.parquet}}")
+        .parquet(f"{glob_escaped(str(data_dir))}/{{{name}.parquet}}")
     )

@@ -1,5 +1,6 @@
 """Folders on whatever file system the session is configured for."""
 
+import re
 import tempfile
 import uuid
 
@@ -19,12 +20,16 @@ def is_complete(spark: SparkSession, table: str) -> bool:
     return files.exists(marker)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """Name the entries of a folder; one that does not exist has none."""
-    files, location = _locate(spark, folder)
-    if not files.exists(location):
-        return []
-    return [entry.getPath().getName() for entry in files.listStatus(location)]
+def glob_escaped(path: str) -> str:
+    """Protect a path for use in a glob pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """Name the entry of a folder that sorts last among those matching a glob, if there is any."""
+    files, location = _locate(spark, f"{glob_escaped(folder)}/{pattern}")
+    matches = files.globStatus(location)
+    return matches[-1].getPath().getName() if matches else None
 
 
 def require_writable(spark: SparkSession, folder: str) -> None:
