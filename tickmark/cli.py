@@ -32,7 +32,12 @@ def _export(
 
 def _access(spark: SparkSession, options: argparse.Namespace) -> None:
     """Review an entitlement export."""
-    policy = AccessPolicy(options.dormancy_days, options.privileged, options.high_risk_systems)
+    policy = AccessPolicy(
+        dormancy_days=options.dormancy_days,
+        privileged_keywords=options.privileged,
+        high_risk_systems=options.high_risk_systems,
+        null_mfa_is_off=not options.excuse_nulls,
+    )
     export = _export(spark, options.input, ACCESS, options)
     report = reports.run_access_review(
         spark, export, options.output, options.as_of, policy=policy, file_format=options.format
@@ -49,6 +54,7 @@ def _changes(spark: SparkSession, options: argparse.Namespace) -> None:
         options.as_of,
         seed=options.seed,
         sample_size=options.sample_size,
+        null_is_untested=not options.excuse_nulls,
         file_format=options.format,
     )
     sign_off_sheet(report.read("summary")).show(truncate=False)
@@ -149,10 +155,12 @@ def build_parser() -> argparse.ArgumentParser:
     access.add_argument(
         "--high-risk-systems", type=_names, default=policy.high_risk_systems, metavar="NAME,NAME"
     )
+    access.add_argument("--excuse-nulls", action="store_true", help="pass a missing MFA flag")
 
     changes = report("changes", _changes)
     changes.add_argument("--sample-size", type=int, help="default: by the size of the log")
     changes.add_argument("--seed", type=int, default=42)
+    changes.add_argument("--excuse-nulls", action="store_true", help="pass a missing tested flag")
 
     report("risks", _risks)
 

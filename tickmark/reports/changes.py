@@ -22,6 +22,7 @@ def run_change_audit(
     *,
     seed: int = 42,
     sample_size: int | None = None,
+    null_is_untested: bool = True,
     file_format: str = "csv",
 ) -> Report:
     """Draw the sample, test the whole log and write the five tables of the workpaper.
@@ -39,7 +40,7 @@ def run_change_audit(
         log, problems = load_checked(export, checks)
         plan = sample.plan_sample(log, sample_size, seed)
         drawn = sample.draw_sample(log, plan)
-        exceptions = find_exceptions(log)
+        exceptions = find_exceptions(log, null_is_untested=null_is_untested)
         tables = {
             "full_change_log": lambda: listing(log),
             "selected_sample": lambda: sample.workpaper(drawn, exceptions),

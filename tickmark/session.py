@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column operator triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A report or a graph walk generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # The jobs add no classes of their own, and a class loader per session slows code generation.
     "spark.sql.artifact.isolation.enabled": "false",
 }

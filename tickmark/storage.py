@@ -41,6 +41,11 @@ def require_writable(spark: SparkSession, folder: str) -> None:
         raise OSError(f"cannot write to {folder}") from error
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether all of a session's tasks run in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder for intermediate data that every executor can reach.
 
@@ -51,7 +56,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tickmark-"))
     return context.getCheckpointDir()

@@ -13,7 +13,7 @@ from tickmark.operators.access.findings import (
 )
 from tickmark.operators.access.policy import AccessPolicy
 from tickmark.operators.controls import apply_controls
-from tickmark.period import Moment
+from tickmark.period import Moment, as_date
 from tickmark.sources.keyed_table import KeyedTable
 from tickmark.streaming.monitor import UpsertingMonitor, adjust_totals
 
@@ -25,7 +25,8 @@ class AccessSummaryMonitor(UpsertingMonitor):
     """Counts findings per system, type and severity while entitlements stream in.
 
     A stream allows one aggregation, so a single one keeps both the counts of row findings and the
-    number of records of every account. An account becomes one finding with its second record.
+    number of records of every account. An account becomes one finding with its second record. What
+    is dormant depends on the as-of date, so each date has a folder of its own.
     """
 
     def __init__(
@@ -35,7 +36,7 @@ class AccessSummaryMonitor(UpsertingMonitor):
         as_of: Moment,
         policy: AccessPolicy = AccessPolicy(),
     ):
-        super().__init__(spark, location)
+        super().__init__(spark, f"{location}/{as_date(as_of)}")
         self.as_of = as_of
         self.policy = policy
         self._tallies = KeyedTable(

@@ -3,13 +3,15 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickmark.plans.staging import staging_scope
+from tickmark.plans.staging import materialize, staging_scope
 from tickmark.sources.keyed_table import KeyedTable
+from tickmark.storage import is_local
 
 # State grows with the data, so it is kept off the heap unless the session has chosen otherwise.
 _STATE_DEFAULTS = {
@@ -18,19 +20,25 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = Lock()
 
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the defaults just while a query starts, which is when it copies the settings."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
+    defaults = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # Every partition has a store of its own, and Spark never merges them as it does shuffles.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _starting:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 class Monitor(ABC):
@@ -105,7 +113,11 @@ class UpsertingMonitor(Monitor):
 def adjust_totals(totals: KeyedTable, added: DataFrame, removed: DataFrame, version: int) -> None:
     """Add some subtotals to stored totals and take others away, writing only their keys."""
     measures = [name for name in totals.schema.names if name not in totals.keys]
-    changes = added.unionByName(removed.withColumns({name: -F.col(name) for name in measures}))
+
+    def summed(subtotals: DataFrame) -> DataFrame:
+        return subtotals.groupBy(*totals.keys).agg(*(F.sum(name).alias(name) for name in measures))
+
+    withdrawn = removed.withColumns({name: -F.col(name) for name in measures})
+    changes = materialize(summed(added.unionByName(withdrawn)))
     standing = totals.read(before=version, keys_of=changes)
-    summed = (F.sum(name).alias(name) for name in measures)
-    totals.commit(standing.unionByName(changes).groupBy(*totals.keys).agg(*summed), version)
+    totals.commit(summed(standing.unionByName(changes)), version)
