@@ -2,10 +2,12 @@
 
 import random
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.builders import tuples
+from tickmark.plans import graphs
 from tickmark.plans.frames import constant_rows
 from tickmark.plans.graphs import connected_components, distances_to, strong_components
 from tickmark.plans.hierarchy import nearest_above, totals_below
@@ -26,6 +28,7 @@ def rings_in_a_row(count: int) -> list[tuple[str, str]]:
     return rings + [(f"ring{n}-0000", f"ring{n + 1}-0001") for n in range(count - 1)]
 
 
+EDGES = "src string, dst string"
 HUB = [(f"in{n}", "hub") for n in range(40)] + [("hub", f"out{n}") for n in range(40)]
 GRAPHS = {
     "long": chain("path", 300) + chain("circle", 130, closed=True) + chain("even", 8, closed=True),
@@ -63,17 +66,10 @@ def mutually_reachable(edges) -> set[frozenset]:
     return {group for group in found if len(group) > 1}
 
 
-@pytest.fixture(params=GRAPHS)
-def graph(request, spark):
-    edges = GRAPHS[request.param]
-    return edges, constant_rows(spark, edges, "src string, dst string")
-
-
-def test_distances_are_shortest_at_any_length(spark, graph):
-    edges, frame = graph
+def check_distances(edges, frame):
     reach = reach_of_all(edges)
     targets = {node for node in reach if node.endswith(("7", "99"))}
-    found = distances_to(frame, constant_rows(spark, zip(targets), "target string"))
+    found = distances_to(frame, constant_rows(frame.sparkSession, zip(targets), "target string"))
     assert tuples(found) == {
         (node, target, hops)
         for node in reach
@@ -82,17 +78,51 @@ def test_distances_are_shortest_at_any_length(spark, graph):
     }
 
 
-def test_connected_components_ignore_direction(graph):
-    edges, frame = graph
+def check_connected_components(edges, frame):
     both_ways = edges + [(target, source) for source, target in edges]
     assert groups(connected_components(frame)) == mutually_reachable(both_ways)
 
 
-def test_strong_components_follow_direction(graph):
-    edges, frame = graph
+def check_strong_components(edges, frame):
     assert groups(strong_components(frame)) == mutually_reachable(edges)
 
 
+CHECKS = (check_distances, check_connected_components, check_strong_components)
+
+
+@pytest.fixture(scope="module")
+def walks(spark):
+    """Start all checks at once: each is a long series of jobs that keep only one core busy."""
+    with ThreadPoolExecutor() as pool:
+        yield {
+            (check, name): pool.submit(check, edges, constant_rows(spark, edges, EDGES))
+            for check in CHECKS
+            for name, edges in GRAPHS.items()
+        }
+
+
+@pytest.mark.parametrize("graph", GRAPHS)
+@pytest.mark.parametrize("check", CHECKS)
+def test_graph_walk_agrees_with_brute_force(walks, check, graph):
+    walks[check, graph].result()
+
+
+def test_a_hub_neither_multiplies_edges_nor_slows_a_long_chain(spark, monkeypatch):
+    edges = chain("path", 500) + [("path0499", "in0")] + HUB
+    extend, jump_counts = graphs._extended, []
+
+    def recording(jumps):
+        extended = extend(jumps)
+        jump_counts.append(extended[1])
+        return extended
+
+    monkeypatch.setattr(graphs, "_extended", recording)
+    target = constant_rows(spark, [("out0",)], "target string")
+    found = distances_to(constant_rows(spark, edges, EDGES), target)
+    assert ("path0000", "out0", 502) in tuples(found)
+    assert len(jump_counts) <= 11 and max(jump_counts) <= len(edges)
+
+
 PARENTS = dict(
     tangle("n", 150, 400)
     + chain("deep", 200)

@@ -72,10 +72,11 @@ def test_numbering_equals_a_single_window(stressed):
     assert largest_task(numbered) < 0.4 * ROWS
 
 
+@pytest.mark.parametrize("session", ["spark", "stressed"])
 @pytest.mark.parametrize("n", [1, 3, 4, ROWS])
-def test_nth_row_on_either_side_of_the_single_task_limit(stressed, n):
-    rows = skewed_rows(stressed).select("amount", "row_id")
-    assert nth_row(rows, rows.columns, n) == sorted(rows.collect())[n - 1]
+def test_nth_row_on_either_side_of_the_single_task_limit(request, session, n):
+    rows = skewed_rows(request.getfixturevalue(session)).select("amount", "row_id")
+    assert nth_row(rows, rows.columns, n, out_of=ROWS) == sorted(rows.collect())[n - 1]
 
 
 @pytest.mark.parametrize("keys", [[], ["key"]])

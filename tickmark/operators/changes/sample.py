@@ -106,7 +106,8 @@ def _nth_draw(draws: DataFrame, counts: dict[str, int], n: int) -> tuple[str, in
         if n <= counts[digits]:
             break
         n -= counts[digits]
-    return tuple(nth_row(draws.where(F.col("draw").startswith(digits)), ["draw", "row_id"], n))
+    in_range = draws.where(F.col("draw").startswith(digits))
+    return tuple(nth_row(in_range, ["draw", "row_id"], n, out_of=counts[digits]))
 
 
 def targeted_changes(log: DataFrame) -> DataFrame:

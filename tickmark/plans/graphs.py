@@ -4,15 +4,22 @@ Every loop runs until its result stops changing, with no limit on path length, a
 pass so that a lost executor costs only the tasks it was running.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmark.plans.frames import as_rows, constant_rows, union_all
 from tickmark.plans.skew import lookup
-from tickmark.plans.staging import materialize, materialize_counted, materialize_measured
-
-# Longer strides are built only while they number at most this many times the original edges.
-_STRIDE_GROWTH = 4
+from tickmark.plans.staging import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    run_together,
+)
+
+# Jumps that circle a cycle double for ever; beyond this they cannot be part of a shortest path.
+_LONGEST_PATH = 2**31 - 1
 # Trimming is repeated while a pass leaves less than this share of the edges.
 _WORTHWHILE_TRIM = 0.8
 _HASH_DIGITS = 8
@@ -21,31 +28,51 @@ _HASH_DIGITS = 8
 def distances_to(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """Give the fewest edges from each node to each `target` it reaches, a target being 0 away.
 
-    The search runs backwards from the targets, so pairs of other nodes are never formed. It
-    doubles its stride while that is cheap, which covers a long chain in few passes.
-    Returns `node`, `target` and `hops`.
+    Distances spread backwards from the targets, so pairs of other nodes are never formed. Once a
+    node has taken over what a neighbour knows, its edge is extended past that neighbour, which
+    covers a chain of n edges in about log2(n) passes. Returns `node`, `target` and `hops`.
     """
-    strides, edge_count = materialize_counted(_simple(edges))
+    jumps, jump_count = materialize_counted(_simple(edges).withColumn("length", F.lit(1)))
     known = materialize(
         targets.distinct().select(F.col("target").alias("node"), "target", F.lit(0).alias("hops"))
     )
-    stride, horizon, may_grow = 1, 1, True
-    while True:
-        # All distances below the horizon are known; the last `stride` of them lead further.
-        frontier = known.where(F.col("hops") >= horizon - stride).withColumnRenamed("node", "dst")
-        further = lookup(strides, frontier, ["dst"], "inner", spread_by="src").select(
-            F.col("src").alias("node"), "target", (F.col("hops") + stride).alias("hops")
-        )
-        known, progress = materialize_measured(
-            known.unionByName(further).groupBy("node", "target").agg(F.min("hops").alias("hops")),
-            farthest=F.max("hops"),
+    improvements = None
+    while jump_count and improvements != 0:
+        (known, improvements), (jumps, jump_count) = run_together(
+            edges.sparkSession, [partial(_relaxed, known, jumps), partial(_extended, jumps)]
         )
-        horizon += stride
-        if progress["farthest"] != horizon - 1:
-            return known
-        may_grow = may_grow and _two_step_walks(strides) <= _STRIDE_GROWTH * edge_count
-        if may_grow:
-            strides, stride = materialize(_doubled(strides)), 2 * stride
+    return known.withColumn("hops", F.col("hops").cast("int"))
+
+
+def _relaxed(known: DataFrame, jumps: DataFrame) -> tuple[DataFrame, int]:
+    """Pass distances back along the jumps; return them and how many are new or shorter."""
+    at_ends = known.withColumnRenamed("node", "dst")
+    offered = lookup(jumps, at_ends, ["dst"], "inner", spread_by="src")
+    best, progress = materialize_measured(
+        known.selectExpr("node", "target", "hops", "hops AS former")
+        .union(offered.selectExpr("src", "target", "hops + length", "NULL"))
+        .groupBy("node", "target")
+        .agg(F.min("hops").alias("hops"), F.min("former").alias("former")),
+        improvements=F.count_if(~F.equal_null(F.col("hops"), F.col("former"))),
+    )
+    return best.drop("former"), progress["improvements"]
+
+
+def _extended(jumps: DataFrame) -> tuple[DataFrame, int]:
+    """Continue each jump along those that leave its end; return the new jumps and their number.
+
+    Jumps stop at a hub, where continuing would pair all that arrive with all that leave.
+    """
+    hubs = _degrees(jumps).where("double(incoming) * outgoing > 2 * (incoming + outgoing)")
+    stops = hubs.selectExpr("node AS src", "node AS dst", "0 AS length")
+    onward = lookup(jumps, stops.select("src"), ["src"], "anti", spread_by="dst").union(stops)
+    joined = lookup(jumps, onward.toDF("dst", "end", "further"), ["dst"], "inner", spread_by="src")
+    return materialize_counted(
+        joined.where("src != end")
+        .groupBy("src", F.col("end").alias("dst"))
+        .agg(F.expr("min(bigint(length) + further) AS length"))
+        .where(F.col("length") <= _LONGEST_PATH)
+    )
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -69,18 +96,6 @@ def _degrees(edges: DataFrame) -> DataFrame:
     )
 
 
-def _two_step_walks(edges: DataFrame) -> float:
-    """Size the join of the edges with themselves without running it."""
-    through = F.col("incoming").cast("double") * F.col("outgoing")
-    return _degrees(edges).agg(F.sum(through)).first()[0] or 0.0
-
-
-def _doubled(edges: DataFrame) -> DataFrame:
-    first = edges.withColumnRenamed("dst", "via")
-    second = edges.withColumnRenamed("src", "via")
-    return _simple(lookup(first, second, ["via"], "inner", spread_by="src"))
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """Group nodes linked by edges in either direction. Returns `node` and an opaque `component`.
 

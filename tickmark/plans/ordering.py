@@ -45,10 +45,10 @@ def number_rows(frame: DataFrame, order: Sequence[ColumnOrName], name: str) -> D
     return sliced.withColumn(name, number).drop(_SLICE, _SERIAL)
 
 
-def nth_row(frame: DataFrame, order: Sequence[str], n: int) -> Row:
-    """Return the `order` columns of the row that is n-th in ascending order; it must exist."""
+def nth_row(frame: DataFrame, order: Sequence[str], n: int, out_of: int) -> Row:
+    """Return the `order` columns of the n-th row, in ascending order, of `out_of` rows."""
     keys = frame.select(*order)
-    if n <= hot_key_rows(frame.sparkSession):
+    if out_of <= hot_key_rows(frame.sparkSession):
         return keys.orderBy(*order).limit(n).agg(F.max(F.struct(*order))).first()[0]
     return number_rows(keys, order, "_number").where(F.col("_number") == n).select(*order).first()
 

@@ -60,9 +60,10 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     fraction = min(1.0, _PROBE_HITS / threshold)
     fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     probe = rows.sample(fraction, seed=0).select(fingerprint.alias("key"))
-    counts = dict(probe.rollup("key").count().orderBy(F.desc("count")).take(most_keys + 1))
+    large = probe.rollup("key").count().where(F.col("count") > threshold * fraction)
+    counts = dict(large.orderBy(F.desc("count")).take(most_keys + 1))
     probed = counts.pop(None, 0)
-    hot = [key for key, n in counts.items() if n > max(threshold * fraction, probed / most_keys)]
+    hot = [key for key, count in counts.items() if count > probed / most_keys]
     return HotKeys(fingerprint.isin(hot), max(counts.values()) / probed) if hot else None
 
 

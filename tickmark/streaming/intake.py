@@ -49,12 +49,13 @@ class IntakeMonitor(UpsertingMonitor):
             F.struct(*DELIVERY_ORDER, "verdict").alias("latest"),
             F.when(is_accepted(), counted).alias("latest_accepted"),
         )
-        combined = (
-            entries.unionByName(self._register.read(before=number, keys_of=entries))
-            .groupBy(*_FILE)
-            .agg(
-                *(F.sum(name).alias(name) for name in ("deliveries", "refused")),
-                *(F.max(name).alias(name) for name in ("latest", "latest_accepted")),
-            )
-        )
-        self._register.commit(combined, number)
+        arrived = _per_file(entries)
+        standing = self._register.read(before=number, keys_of=arrived)
+        self._register.commit(_per_file(standing.unionByName(arrived)), number)
+
+
+def _per_file(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*_FILE).agg(
+        *(F.sum(name).alias(name) for name in ("deliveries", "refused")),
+        *(F.max(name).alias(name) for name in ("latest", "latest_accepted")),
+    )
