@@ -6,6 +6,7 @@ import pytest
 from tests.builders import arrow_table, column, tuples
 from tickmark.functions.csv_text import BYTE_ORDER_MARK, NULL_MARKERS
 from tickmark.sources.csv_export import CsvExport, CsvOptions
+from tickmark.sources.csv_splitting import in_even_files
 from tickmark.sources.layouts import ACCESS, LEDGER, Layout, MissingColumnsError
 from tickmark.sources.tables import read_table
 
@@ -78,6 +79,22 @@ def test_rows_are_numbered_in_file_order(stressed, files, tmp_path, multi_line):
     assert tuples(rows, "row_id", "id") == {(n, str(n)) for n in range(1, 1501)}
 
 
+@pytest.mark.parametrize(("encoding", "line_end"), [("UTF-8", "\n"), ("ISO-8859-1", "\r\n")])
+def test_an_outsized_file_is_cut_between_records(spark, files, tmp_path, encoding, line_end):
+    notes = ["é", 'a "b"', "two\nlines", 'three "\n\n," lines'] * 150
+    notes[300] = "a note longer than a block\n" * 200
+    records = [f'{n},"{note.replace('"', '""')}",x' for n, note in enumerate(notes, 1)]
+    parts = records[:2], records[2:-2], records[-2:]
+    files(*(line_end.join(["id,note,é", *part]) for part in parts), encoding=encoding)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    _, [pieces], _ = in_even_files(session, str(tmp_path), split_above_bytes=1_000)
+    assert len(session.read.text(pieces).inputFiles()) > 5
+    options = CsvOptions(encoding=encoding, split_above_bytes=1_000)
+    rows = CsvExport(session, str(tmp_path), PAIR, options).rows()
+    assert tuples(rows) == {(n, str(n), note, "x") for n, note in enumerate(notes, 1)}
+
+
 def test_paths_may_differ_in_their_headers(spark, files):
     paths = files("id,note\n1,é\n", "note,id\nü,2\n", encoding="latin-1")
     rows = CsvExport(spark, paths, PAIR, CsvOptions(encoding="ISO-8859-1")).rows()

@@ -16,6 +16,7 @@ from tickmark.plans.frames import union_all
 from tickmark.plans.ordering import in_order, running_total
 from tickmark.plans.skew import lookup
 from tickmark.plans.staging import materialize
+from tickmark.sources.csv_splitting import in_even_files
 from tickmark.sources.layouts import ROW_ID, Layout
 
 # RFC 4180: a quote is escaped by doubling it, and padding belongs to the value.
@@ -32,13 +33,25 @@ _RUNS_ON = "_last_cell_spans_lines"
 class CsvOptions:
     """How exports are read.
 
-    A file that may hold quoted line breaks has to be read by one task from start to end. Deliver a
-    large export as many files, or turn `multi_line` off to let Spark split them.
+    A file that may hold quoted line breaks is read by one task from start to end, so one larger
+    than `split_above_bytes` is first cut into pieces. Turning `multi_line` off saves that work.
     """
 
     multi_line: bool = True
     null_markers: tuple[str, ...] = csv_text.NULL_MARKERS
     encoding: str = "UTF-8"
+    split_above_bytes: int = 2**30
+
+
+@dataclass(frozen=True)
+class _Header:
+    names: list[str]
+    positions: dict[str, int]
+
+    @property
+    def is_checkable(self) -> bool:
+        """Spark compares each file's header with a schema, in which no name can repeat."""
+        return len({name.lower() for name in self.names} - {""}) == len(self.names)
 
 
 class CsvExport:
@@ -55,9 +68,7 @@ class CsvExport:
         self.paths = [paths] if isinstance(paths, str) else list(paths)
         self.layout = layout
         self.options = options
-        parts = [self._open(index, path) for index, path in enumerate(self.paths)]
-        self._has_row_ids = all(ROW_ID in part.columns for part in parts)
-        self._records = union_all(parts)
+        self._headers = {path: self._read_header(path) for path in self.paths}
 
     def rows(self) -> DataFrame:
         """Return the records under standard names, null markers as nulls, with a `row_id`.
@@ -76,10 +87,15 @@ class CsvExport:
 
         Returns the `rows`, or what `prepare` makes of them, and the counts.
         """
+        groups = [(files, path) for path in self.paths for files in self._file_groups(path)]
+        parsed = union_all(
+            self._parse(index, files, self._headers[path])
+            for index, (files, path) in enumerate(groups)
+        )
         observation = Observation()
         counts = (F.count_if(test).alias(f"_{index}") for index, test in enumerate(tests.values()))
-        records = self._records.observe(observation, F.bool_or(_RUNS_ON).alias(_RUNS_ON), *counts)
-        if self._has_row_ids:
+        records = parsed.observe(observation, F.bool_or(_RUNS_ON).alias(_RUNS_ON), *counts)
+        if all(ROW_ID in header.positions for header in self._headers.values()):
             rows = _with_own_row_ids(records.drop(_RUNS_ON, _SPLIT))
             stored = materialize(prepare(rows) if prepare else rows)
         else:
@@ -87,7 +103,7 @@ class CsvExport:
             stored = materialize(prepare(rows)) if prepare else rows
         measured = observation.get
         if measured[_RUNS_ON]:
-            self._require_closed_quotes()
+            _require_closed_quotes(parsed, [file for files, _ in groups for file in files])
         return stored, {name: measured[f"_{index}"] for index, name in enumerate(tests)}
 
     def fingerprint(self) -> str:
@@ -104,28 +120,34 @@ class CsvExport:
             unescapedQuoteHandling="RAISE_ERROR",
         )
 
-    def _open(self, index: int, path: str) -> DataFrame:
-        header = [name or "" for name in self._reader().csv(path).first() or ()]
-        positions = self.layout.locate(
-            [name.removeprefix(csv_text.BYTE_ORDER_MARK) for name in header], path
-        )
-        # Spark checks each file's header against the schema, whose names cannot repeat.
-        checkable = len({name.lower() for name in header} - {""}) == len(header)
-        cells = [f"_{place}" for place in range(len(header))]
-        names = [*(header if checkable else cells), _IRREGULAR]
+    def _read_header(self, path: str) -> _Header:
+        lines = self._reader().csv(path)
+        names = [name or "" for name in lines.first() or ()]
+        unmarked = [name.removeprefix(csv_text.BYTE_ORDER_MARK) for name in names]
+        header = _Header(names, self.layout.locate(unmarked, path))
+        if not header.is_checkable and len(lines.inputFiles()) > 1:
+            raise ValueError(f"{path} has blank or repeated headers; name its files one by one")
+        return header
+
+    def _file_groups(self, path: str) -> list[list[str]]:
+        has_plain_line_ends = not self.options.encoding.upper().startswith(("UTF-16", "UTF-32"))
+        if self.options.multi_line and has_plain_line_ends:
+            return in_even_files(self.spark, path, self.options.split_above_bytes)
+        return [[path]]
+
+    def _parse(self, index: int, files: list[str], header: _Header) -> DataFrame:
+        cells = [f"_{place}" for place in range(len(header.names))]
+        names = [*(header.names if header.is_checkable else cells), _IRREGULAR]
         records = self._reader().csv(
-            path,
+            files,
             schema=StructType([StructField(name, StringType()) for name in names]),
             header=True,
-            enforceSchema=not checkable,
+            enforceSchema=not header.is_checkable,
             columnNameOfCorruptRecord=_IRREGULAR,
         )
-        if not checkable and len(records.inputFiles()) > 1:
-            raise ValueError(f"{path} has blank or repeated headers; name its files one by one")
-
         split = F.struct(F.lit(index), "_metadata.file_path", "_metadata.file_block_start")
         # Of the records whose width is not the header's, only those that are just short may pass.
-        damaged = ~csv_text.is_well_formed(_IRREGULAR, F.lit(len(header)))
+        damaged = ~csv_text.is_well_formed(_IRREGULAR, F.lit(len(cells)))
         complaint = F.lit("a record has broken quoting or more fields than headers in ")
         refusal = F.raise_error(F.concat(complaint, f"{_SPLIT}.file_path"))
         named = (
@@ -135,7 +157,7 @@ class CsvExport:
             .select(
                 *(
                     csv_text.null_if_marker(F.col(cells[at]), self.options.null_markers).alias(name)
-                    for name, at in positions.items()
+                    for name, at in header.positions.items()
                 ),
                 _SPLIT,
                 F.col(cells[-1]).contains("\n").alias(_RUNS_ON),
@@ -143,20 +165,21 @@ class CsvExport:
         )
         return self.layout.with_optional(named)
 
-    def _require_closed_quotes(self) -> None:
-        """Refuse a file in which a quote opened in the last column swallowed all later records.
 
-        Such a record has the right width, so only the odd number of quotes gives the file away.
-        """
-        suspects = self._records.where(_RUNS_ON).select(f"{_SPLIT}.file_path").distinct()
-        unbalanced = (
-            self.spark.read.text(self.paths)
-            .groupBy("_metadata.file_path")
-            .agg(F.sum(F.regexp_count("value", F.lit('"'))).alias("quotes"))
-            .where(F.col("quotes") % 2 == 1)
-        )
-        if damaged := unbalanced.join(suspects, "file_path").first():
-            raise ValueError(f"{damaged.file_path} ends inside a quoted value")
+def _require_closed_quotes(records: DataFrame, files: list[str]) -> None:
+    """Refuse a file in which a quote opened in the last column swallowed all later records.
+
+    Such a record has the right width, so only the odd number of quotes gives the file away.
+    """
+    suspects = records.where(_RUNS_ON).select(f"{_SPLIT}.file_path").distinct()
+    unbalanced = (
+        records.sparkSession.read.text(files)
+        .groupBy("_metadata.file_path")
+        .agg(F.sum(F.regexp_count("value", F.lit('"'))).alias("quotes"))
+        .where(F.col("quotes") % 2 == 1)
+    )
+    if damaged := unbalanced.join(suspects, "file_path").first():
+        raise ValueError(f"{damaged.file_path} ends inside a quoted value")
 
 
 def _with_own_row_ids(records: DataFrame) -> DataFrame:

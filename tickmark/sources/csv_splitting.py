@@ -1,0 +1,75 @@
+"""Cutting outsized CSV files into pieces that can be parsed in parallel.
+
+Spark gives a file that may hold quoted line breaks to one task, since a reader that starts in the
+middle cannot tell whether it is inside a value. Counting the quotes before that point tells.
+"""
+
+from itertools import groupby
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from tickmark.plans.ordering import in_order, running_total
+from tickmark.plans.skew import estimated_bytes, lookup
+from tickmark.plans.staging import materialize, materialize_measured, staging_path
+from tickmark.storage import glob_escaped
+
+# A file holds a job up only if it is a good part of the export, so no more than this many are cut.
+_MOST_FILES_CUT = 20
+
+
+def in_even_files(spark: SparkSession, path: str, split_above_bytes: int) -> list[list[str]]:
+    """List, in file order, groups of paths that hold the records under `path`.
+
+    A file is replaced by its pieces if it is over the limit and over a twentieth of the whole.
+    """
+    listing = spark.read.format("binaryFile").load(path)
+    whole = estimated_bytes(listing)
+    if whole <= split_above_bytes:
+        return [[path]]
+    limit = max(split_above_bytes, whole // _MOST_FILES_CUT)
+    files = listing.select("path", (F.col("length") > limit).alias("is_outsized"))
+    if files.where("is_outsized").isEmpty():
+        return [[path]]
+    groups = []
+    # This is the list of file names that Spark itself holds in order to plan the scan.
+    for is_outsized, run in groupby(sorted(files.collect()), key=lambda file: file.is_outsized):
+        names = [glob_escaped(file.path) for file in run]
+        groups += [[split_at_records(spark, name)] for name in names] if is_outsized else [names]
+    return groups
+
+
+def split_at_records(spark: SparkSession, file: str) -> str:
+    """Stage a file as pieces that each hold the header and whole records; return their glob.
+
+    A piece begins with every block of the file that has an even number of quotes before it. The
+    names of the pieces sort in the order of the file.
+    """
+    block = F.col("_metadata.file_block_start").alias("block")
+    place_if_filled = F.when(~F.col("value").isin("", "\r"), F.struct("block", "serial"))
+    lines, found = materialize_measured(
+        spark.read.text(file, lineSep="\n").select(
+            block, F.monotonically_increasing_id().alias("serial"), "value"
+        ),
+        header=F.min_by(F.col("value").cast("binary"), place_if_filled),
+    )
+    blocks = lines.groupBy("block").agg(F.sum(F.regexp_count("value", F.lit('"'))).alias("quotes"))
+    counted = in_order(blocks, [], ["block"], quotes_so_far=running_total("quotes"))
+    begins_piece = ((F.col("quotes_so_far") - F.col("quotes")) % 2 == 0).cast("int")
+    pieces = materialize(
+        in_order(counted, [], ["block"], piece=running_total(begins_piece)).select("block", "piece")
+    )
+    headers = pieces.select("piece").where(F.col("piece") > 1).distinct()
+    header = F.lit(found["header"]).cast("string")
+    folder = staging_path(spark)
+    (
+        lookup(lines, pieces, ["block"], "inner", spread_by="serial")
+        .unionByName(headers.withColumn("value", header), allowMissingColumns=True)
+        .withColumn("piece", F.lpad(F.col("piece").cast("string"), 10, "0"))
+        .repartition("piece")
+        .sortWithinPartitions("piece", F.asc_nulls_first("block"), "serial")
+        .select("piece", "value")
+        .write.partitionBy("piece")
+        .text(folder, lineSep="\n")
+    )
+    return f"{folder}/piece=*/part-*"

@@ -127,4 +127,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         typed = rows.select(*(F.col(each.name).cast(each.dataType) for each in self.schema))
-        typed.write.mode("overwrite").parquet(self._folder(kind, version))
+        folder = self._folder(kind, version)
+        typed.write.mode("overwrite").parquet(folder)
+        if not storage.is_complete(self.spark, folder):
+            raise OSError(f"{folder} got no _SUCCESS file, without which no commit counts")
