@@ -13,7 +13,7 @@ _PADDING = r"\p{IsWhite_Space}*+"
 _NUMBER = rf"\A[+-]?{_UNSIGNED}\z"
 _PLAIN_DECIMAL = r"\A-?\d++\.?\d*+\z"
 _SIGNED_OR_BRACKETED = rf"\A(?:{_PADDING}[+-]?{_UNSIGNED}{_PADDING}|\({_UNSIGNED}{_PADDING}\))\z"
-_VANISHING_EXPONENT = r"\A.*[eE]-0*+\d{6,}\z"
+_ZERO_WITH_EXPONENT = r"\A(?:.*[eE]-0*+\d{6,}|[+-]?[0.]++[eE].*)\z"
 
 
 def parse_number(value: ColumnOrName) -> Column:
@@ -31,8 +31,8 @@ def parse_amount(value: ColumnOrName) -> Column:
     raw = as_column(value).cast("string")
     bare = _without_separators(raw)
     signed = F.translate(raw, f"(),${WHITE_SPACE}", "-")
-    # Rounding 1e-99999999 exactly would occupy a task for minutes, only to give zero.
-    roundable = F.regexp_replace(signed, _VANISHING_EXPONENT, "0")
+    # The cast would spend minutes rounding 1e-99999999, and would take 0e99 for an overflow.
+    roundable = F.regexp_replace(signed, _ZERO_WITH_EXPONENT, "0")
     return (
         F.when(bare.rlike(_PLAIN_DECIMAL), bare)
         .when(_without_separators(trimmed(raw)).rlike(_SIGNED_OR_BRACKETED), roundable)

@@ -19,8 +19,13 @@ from tickmark.plans.staging import materialize
 from tickmark.sources.csv_splitting import in_even_files
 from tickmark.sources.layouts import ROW_ID, Layout
 
-# RFC 4180: a quote is escaped by doubling it, and padding belongs to the value.
-CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# RFC 4180: the only escape is a doubled quote, and padding belongs to the value.
+CSV_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 Paths = str | Sequence[str]
 
