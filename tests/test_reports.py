@@ -170,6 +170,15 @@ def test_the_command_line_explains_a_refusal(spark, sources, output, capsys):
     assert "lacks required columns: risk_id" in capsys.readouterr().err
 
 
+def test_the_command_line_names_a_damaged_file_and_writes_no_table(spark, sources, output, capsys):
+    # A made-up record whose unquoted comma shifts every later value.
+    with open(sources["receivables"], "a", newline="") as ledger:
+        ledger.write("Alder, Inc.,AR-9,2026-01-01,2026-02-01,5,Open\r\n")
+    assert cli.main(["receivables", "--input", sources["receivables"], "-o", str(output)]) == 2
+    assert "ledger.csv" in capsys.readouterr().err
+    assert not list(output.glob("*/*.csv"))
+
+
 def test_the_command_line_runs_a_named_query(spark, tmp_path, output, capsys):
     assert cli.main(["list"]) == 0
     assert "ar_top_customers" in capsys.readouterr().out

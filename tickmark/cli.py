@@ -7,7 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import SparkSession
 
 from tickmark import reports
@@ -190,7 +190,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tickmark").setLevel(logging.INFO)
     try:
         options.run(build_session(), options)
-    except (AnalysisException, OSError, ValueError) as refusal:
+    except (AnalysisException, OSError, SparkRuntimeException, ValueError) as refusal:
         print(f"tickmark: {refusal}", file=sys.stderr)
         return 2
     return 0
