@@ -75,7 +75,7 @@ def test_rows_are_numbered_in_file_order(stressed, files, tmp_path, multi_line):
     files(*("id,note\n" + "".join(f"{n},x\n" for n in range(k, k + 500)) for k in (1, 501, 1001)))
     session = stressed.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    rows = CsvExport(session, str(tmp_path), PAIR, CsvOptions(multi_line=multi_line)).rows()
+    rows = CsvExport(session, tmp_path, PAIR, CsvOptions(multi_line=multi_line)).rows()
     assert tuples(rows, "row_id", "id") == {(n, str(n)) for n in range(1, 1501)}
 
 
@@ -91,7 +91,7 @@ def test_an_outsized_file_is_cut_between_records(spark, files, tmp_path, encodin
     _, [pieces], _ = in_even_files(session, str(tmp_path), split_above_bytes=1_000)
     assert len(session.read.text(pieces).inputFiles()) > 5
     options = CsvOptions(encoding=encoding, split_above_bytes=1_000)
-    rows = CsvExport(session, str(tmp_path), PAIR, options).rows()
+    rows = CsvExport(session, tmp_path, PAIR, options).rows()
     assert tuples(rows) == {(n, str(n), note, "x") for n, note in enumerate(notes, 1)}
 
 
@@ -115,7 +115,7 @@ def test_paths_may_differ_in_their_headers(spark, files):
 def test_files_that_would_be_misread_stop_the_job(spark, files, tmp_path, texts, complaint):
     files(*texts)
     with pytest.raises(Exception, match=complaint):
-        CsvExport(spark, str(tmp_path), PAIR).rows().collect()
+        CsvExport(spark, tmp_path, PAIR).rows().collect()
 
 
 def test_an_empty_file_lacks_every_column(spark, files):

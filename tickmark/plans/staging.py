@@ -15,7 +15,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tickmark.storage import ScratchFolder, shared_folder
+from tickmark.storage import ScratchFolder, glob_escaped, shared_folder
 
 _scoped_scratch: ContextVar[ScratchFolder | None] = ContextVar("scratch", default=None)
 _lasting_scratch: dict[str, ScratchFolder] = {}
@@ -56,7 +56,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = staging_path(spark)
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(frame.schema).parquet(glob_escaped(path))
 
 
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -6,8 +6,9 @@ cannot be audited, so such files stop the job instead.
 
 from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass
+from os import PathLike
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -27,7 +28,7 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-Paths = str | Sequence[str]
+Paths = str | PathLike | Sequence[str | PathLike]
 
 _IRREGULAR = "_irregular_record"
 _SPLIT = "_file_split"
@@ -70,7 +71,7 @@ class CsvExport:
         self, spark: SparkSession, paths: Paths, layout: Layout, options: CsvOptions = CsvOptions()
     ):
         self.spark = spark
-        self.paths = [paths] if isinstance(paths, str) else list(paths)
+        self.paths = list(map(str, [paths] if isinstance(paths, str | PathLike) else paths))
         self.layout = layout
         self.options = options
         self._headers = {path: self._read_header(path) for path in self.paths}
@@ -117,7 +118,7 @@ class CsvExport:
         entry = F.xxhash64("path", "length", "modificationTime", F.lit(repr(self.options)))
         return "{}:{}".format(*listing.agg(F.count("*"), F.bit_xor(entry)).first())
 
-    def _reader(self):
+    def _reader(self) -> DataFrameReader:
         return self.spark.read.options(
             **CSV_DIALECT,
             multiLine=self.options.multi_line,

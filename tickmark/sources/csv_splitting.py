@@ -72,4 +72,4 @@ def split_at_records(spark: SparkSession, file: str) -> str:
         .write.partitionBy("piece")
         .text(folder, lineSep="\n")
     )
-    return f"{folder}/piece=*/part-*"
+    return f"{glob_escaped(folder)}/piece=*/part-*"
