@@ -1,16 +1,23 @@
 """Continuous testing of change tickets."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from tickmark.operators.changes.exceptions import find_exceptions
-from tickmark.streaming.monitor import AppendingMonitor
+from tickmark.streaming.monitor import Monitor
 
 
-class ChangeExceptionMonitor(AppendingMonitor):
-    """Appends the exceptions of each ticket as it arrives. It keeps no state and never shuffles."""
+class ChangeExceptionMonitor(Monitor):
+    """Appends the exceptions of each ticket as it arrives, through Spark's exactly-once file sink.
 
-    table_name = "exceptions"
-    schema = "row_id bigint, change_id string, finding_type string, severity string"
+    It keeps no state and never shuffles.
+    """
 
-    def _rows(self, stream: DataFrame) -> DataFrame:
-        return find_exceptions(stream).select("row_id", "change_id", "finding_type", "severity")
+    def read(self) -> DataFrame:
+        """Return all exceptions found so far."""
+        schema = "row_id bigint, change_id string, finding_type string, severity string"
+        return self.spark.read.schema(schema).parquet(f"{self.location}/exceptions")
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        found = find_exceptions(stream).select("row_id", "change_id", "finding_type", "severity")
+        return found.writeStream.format("parquet").option("path", f"{self.location}/exceptions")

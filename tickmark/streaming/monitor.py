@@ -1,7 +1,7 @@
 """What all monitors share: starting and resuming, and keeping totals without recounting."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from threading import Lock
 
@@ -69,25 +69,6 @@ class Monitor(ABC):
         return self.read()
 
 
-class AppendingMonitor(Monitor):
-    """A monitor that only adds rows, through Spark's exactly-once file sink."""
-
-    table_name: str
-    schema: str
-
-    @abstractmethod
-    def _rows(self, stream: DataFrame) -> DataFrame:
-        """Derive the rows to append."""
-
-    def read(self) -> DataFrame:
-        """Return all rows appended so far."""
-        return self.spark.read.schema(self.schema).parquet(f"{self.location}/{self.table_name}")
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = self._rows(stream).writeStream.format("parquet")
-        return writer.option("path", f"{self.location}/{self.table_name}")
-
-
 class UpsertingMonitor(Monitor):
     """A monitor that commits each batch to keyed tables under the batch's number.
 
@@ -110,14 +91,33 @@ class UpsertingMonitor(Monitor):
         return self._changes(stream).writeStream.outputMode("update").foreachBatch(commit)
 
 
-def adjust_totals(totals: KeyedTable, added: DataFrame, removed: DataFrame, version: int) -> None:
-    """Add some subtotals to stored totals and take others away, writing only their keys."""
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Pass each distinct row on once, in the batch in which it first arrives.
+
+    `dropDuplicates` would shuffle all copies of a row to one task, whereas an aggregate merges them
+    first. Within a stream, the current time is that of the batch, and a replay keeps it.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
+def accumulate(
+    totals: KeyedTable, entries: DataFrame, version: int, greatest: Collection[str] = ()
+) -> None:
+    """Add entries to stored totals, writing only their keys; some columns keep the `greatest`."""
     measures = [name for name in totals.schema.names if name not in totals.keys]
+    combined = [(F.max if name in greatest else F.sum)(name).alias(name) for name in measures]
+    changes = materialize(entries.groupBy(*totals.keys).agg(*combined))
+    standing = totals.read(before=version, keys_of=changes)
+    totals.commit(standing.unionByName(changes).groupBy(*totals.keys).agg(*combined), version)
 
-    def summed(subtotals: DataFrame) -> DataFrame:
-        return subtotals.groupBy(*totals.keys).agg(*(F.sum(name).alias(name) for name in measures))
 
-    withdrawn = removed.withColumns({name: -F.col(name) for name in measures})
-    changes = materialize(summed(added.unionByName(withdrawn)))
-    standing = totals.read(before=version, keys_of=changes)
-    totals.commit(summed(standing.unionByName(changes)), version)
+def adjust_totals(totals: KeyedTable, added: DataFrame, removed: DataFrame, version: int) -> None:
+    """Add some subtotals to stored totals and take others away."""
+    negated = {name: -F.col(name) for name in removed.columns if name not in totals.keys}
+    accumulate(totals, added.unionByName(removed.withColumns(negated)), version)

@@ -14,7 +14,7 @@ from tickmark.period import Moment
 from tickmark.plans.skew import lookup
 from tickmark.plans.staging import materialize
 from tickmark.sources.keyed_table import KeyedTable
-from tickmark.streaming.monitor import AppendingMonitor, UpsertingMonitor
+from tickmark.streaming.monitor import UpsertingMonitor, accumulate, first_deliveries
 
 
 class DormancyMonitor(UpsertingMonitor):
@@ -44,15 +44,11 @@ class DormancyMonitor(UpsertingMonitor):
         )
 
     def _changes(self, stream: DataFrame) -> DataFrame:
-        return (
-            account_sign_ins(stream)
-            .dropDuplicates(["event_id"])
-            .groupBy(*ACCOUNT)
-            .agg(F.count("*").alias("sign_ins"), F.max("event_time").alias("last_login"))
-        )
+        return first_deliveries(account_sign_ins(stream))
 
     def _commit(self, batch: DataFrame, number: int) -> None:
-        self._accounts.commit(batch, number)
+        entries = batch.withColumns({"sign_ins": F.lit(1), "last_login": F.col("event_time")})
+        accumulate(self._accounts, entries, number, greatest=["last_login"])
 
 
 class MfaGapMonitor(UpsertingMonitor):
@@ -61,61 +57,61 @@ class MfaGapMonitor(UpsertingMonitor):
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         schema = """event_date date, system string, sign_ins bigint, without_mfa bigint,
-            mfa_unknown bigint, gap_rate double"""
+            mfa_unknown bigint"""
         self._days = KeyedTable(spark, f"{location}/days", schema, ("event_date", "system"))
 
     def read(self) -> DataFrame:
         """Return the counts and the share of sign-ins without MFA, per day and system."""
-        return self._days.read()
+        return self._days.read().withColumn("gap_rate", ratio("without_mfa", "sign_ins"))
 
     def _changes(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.where(succeeded())
-            .select("event_id", "system", "event_time", "mfa_used")
-            .dropDuplicates(["event_id"])
-            .withColumn("event_date", F.col("event_time").cast("date"))
-            .groupBy("event_date", *folded_columns("system"))
-            .agg(
-                F.count("*").alias("sign_ins"),
-                F.count_if(~F.col("mfa_used")).alias("without_mfa"),
-                F.count_if(F.isnull("mfa_used")).alias("mfa_unknown"),
-            )
-            .withColumn("gap_rate", ratio("without_mfa", "sign_ins"))
+        day = F.col("event_time").cast("date").alias("event_date")
+        return first_deliveries(
+            stream.where(succeeded()).select("event_id", day, *folded_columns("system"), "mfa_used")
         )
 
     def _commit(self, batch: DataFrame, number: int) -> None:
-        self._days.commit(batch, number)
-
+        counts = {
+            "sign_ins": F.lit(1),
+            "without_mfa": F.when(~F.col("mfa_used"), 1).otherwise(0),
+            "mfa_unknown": F.isnull("mfa_used").cast("int"),
+        }
+        accumulate(self._days, batch.withColumns(counts), number)
 
-class LeaverSignInMonitor(AppendingMonitor):
-    """Raises one alert per sign-in by someone who had left, going by the roster at its start."""
 
-    table_name = "alerts"
-    schema = """event_id bigint, user_id string, system string, event_time timestamp_ntz,
-        terminated_at timestamp_ntz, hours_after bigint, past_deadline boolean"""
+class LeaverSignInMonitor(UpsertingMonitor):
+    """Appends one alert per sign-in by someone who had left, going by the roster at its start."""
 
     def __init__(self, spark: SparkSession, location: str, roster: DataFrame):
         super().__init__(spark, location)
         self.roster = roster
+        schema = """event_id bigint, user_id string, system string, event_time timestamp_ntz,
+            terminated_at timestamp_ntz, hours_after bigint, past_deadline boolean"""
+        self._alerts = KeyedTable(spark, f"{location}/alerts", schema, ["event_id"])
 
-    def _rows(self, stream: DataFrame) -> DataFrame:
+    def read(self) -> DataFrame:
+        """Return all alerts raised so far."""
+        return self._alerts.read()
+
+    def _changes(self, stream: DataFrame) -> DataFrame:
         leavers = materialize(
             employees(self.roster, "terminated_at")
             .where(F.isnotnull("terminated_at"))
             .select(F.col("user_id").alias("employee"), "terminated_at")
         )
         shown = ("event_id", "user_id", "system", "event_time")
-        sign_ins = stream.where(succeeded()).select(*shown, folded("user_id").alias("employee"))
-        hours = F.floor(seconds_between("terminated_at", "event_time") / SECONDS_PER_HOUR)
-        # Repeats are dropped last, so that only the ids of alerts are kept as state.
-        return (
-            lookup(sign_ins, leavers, ["employee"], "inner", spread_by="event_id")
-            .where(F.col("event_time") > F.col("terminated_at"))
-            .dropDuplicates(["event_id"])
-            .select(
-                *shown,
-                "terminated_at",
-                hours.alias("hours_after"),
-                past_removal_deadline(F.col("event_time")).alias("past_deadline"),
-            )
+        # Copies of one event differ in nothing but the input partition that they come from.
+        sign_ins = stream.where(succeeded()).select(
+            *shown, folded("user_id").alias("employee"), F.spark_partition_id().alias("origin")
+        )
+        alerts = lookup(sign_ins, leavers, ["employee"], "inner", spread_by="origin").where(
+            F.col("event_time") > F.col("terminated_at")
         )
+        # Repeats are dropped last, so that only the alerts are kept as state.
+        return first_deliveries(alerts.select(*shown, "terminated_at"))
+
+    def _commit(self, batch: DataFrame, number: int) -> None:
+        hours = F.floor(seconds_between("terminated_at", "event_time") / SECONDS_PER_HOUR)
+        late = past_removal_deadline(F.col("event_time"))
+        alerts = batch.withColumns({"hours_after": hours, "past_deadline": late})
+        self._alerts.commit(alerts, number)
