@@ -28,10 +28,16 @@ def rings_in_a_row(count: int) -> list[tuple[str, str]]:
     return rings + [(f"ring{n}-0000", f"ring{n + 1}-0001") for n in range(count - 1)]
 
 
+def triangles_in_a_row(count: int) -> list[tuple[str, str]]:
+    backwards = [(f"corner{n + 2:04d}", f"corner{n:04d}") for n in range(0, 2 * count, 2)]
+    return chain("corner", 2 * count + 1) + backwards
+
+
 EDGES = "src string, dst string"
 HUB = [(f"in{n}", "hub") for n in range(40)] + [("hub", f"out{n}") for n in range(40)]
 GRAPHS = {
     "long": chain("path", 300) + chain("circle", 130, closed=True) + chain("even", 8, closed=True),
+    "thin": triangles_in_a_row(60) + [("corner0040", "outside")],
     "tangled": tangle("sparse", 120, 130) + tangle("dense", 30, 90) + rings_in_a_row(12) + HUB,
 }
 

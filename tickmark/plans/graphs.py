@@ -4,6 +4,8 @@ Every loop runs until its result stops changing, with no limit on path length, a
 pass so that a lost executor costs only the tasks it was running.
 """
 
+import itertools
+from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -18,10 +20,10 @@ from tickmark.plans.staging import (
     run_together,
 )
 
-# Jumps that circle a cycle double for ever; beyond this they cannot be part of a shortest path.
-_LONGEST_PATH = 2**31 - 1
 # Trimming is repeated while a pass leaves less than this share of the edges.
 _WORTHWHILE_TRIM = 0.8
+# A search still going after this many passes is crawling along a long, thin graph.
+_PASSES_BEFORE_BYPASSES = 12
 _HASH_DIGITS = 8
 
 
@@ -30,17 +32,22 @@ def distances_to(edges: DataFrame, targets: DataFrame) -> DataFrame:
 
     Distances spread backwards from the targets, so pairs of other nodes are never formed. Once a
     node has taken over what a neighbour knows, its edge is extended past that neighbour, which
-    covers a chain of n edges in about log2(n) passes. Returns `node`, `target` and `hops`.
+    covers a plain chain of n edges in about log2(n) passes. Returns `node`, `target` and `hops`.
     """
-    jumps, jump_count = materialize_counted(_simple(edges).withColumn("length", F.lit(1)))
+    jumps = links = materialize(_simple(edges).withColumn("length", F.lit(1).cast("long")))
     known = materialize(
         targets.distinct().select(F.col("target").alias("node"), "target", F.lit(0).alias("hops"))
     )
-    improvements = None
-    while jump_count and improvements != 0:
+    for _ in range(_PASSES_BEFORE_BYPASSES):
         (known, improvements), (jumps, jump_count) = run_together(
             edges.sparkSession, [partial(_relaxed, known, jumps), partial(_extended, jumps)]
         )
+        if not (improvements and jump_count):
+            break
+    else:
+        with_bypasses = _ever_more_bypasses(links)
+        while improvements:
+            known, improvements = _relaxed(known, next(with_bypasses))
     return known.withColumn("hops", F.col("hops").cast("int"))
 
 
@@ -63,18 +70,53 @@ def _extended(jumps: DataFrame) -> tuple[DataFrame, int]:
 
     Jumps stop at a hub, where continuing would pair all that arrive with all that leave.
     """
-    hubs = _degrees(jumps).where("double(incoming) * outgoing > 2 * (incoming + outgoing)")
+    hubs = _degrees(jumps).where(_is_hub(growth=2))
     stops = hubs.selectExpr("node AS src", "node AS dst", "0 AS length")
     onward = lookup(jumps, stops.select("src"), ["src"], "anti", spread_by="dst").union(stops)
-    joined = lookup(jumps, onward.toDF("dst", "end", "further"), ["dst"], "inner", spread_by="src")
-    return materialize_counted(
-        joined.where("src != end")
-        .groupBy("src", F.col("end").alias("dst"))
-        .agg(F.expr("min(bigint(length) + further) AS length"))
-        .where(F.col("length") <= _LONGEST_PATH)
+    return materialize_counted(_continued(jumps, onward, "inner"))
+
+
+def _ever_more_bypasses(edges: DataFrame) -> Iterator[DataFrame]:
+    """Yield the graph with more and longer edges each time, which change no distance.
+
+    Each step takes a share of the nodes out of a working copy and adds the edges that replace them.
+    """
+    edges = thinned = edges.select("src", "dst", F.lit(1).cast("long").alias("length"))
+    for seed in itertools.count():
+        thinned = materialize(_thinned(thinned, seed))
+        edges = materialize(_shortest(edges.union(thinned)))
+        yield edges
+
+
+def _thinned(edges: DataFrame, seed: int) -> DataFrame:
+    """Bypass the nodes that draw a higher lot than all their neighbours; no two are adjacent."""
+    src_wins = F.xxhash64("src", F.lit(seed)) > F.xxhash64("dst", F.lit(seed))
+    losers = edges.select(F.when(src_wins, F.col("dst")).otherwise(F.col("src")).alias("node"))
+    winners = materialize(
+        _degrees(edges)
+        .where(~_is_hub(growth=4))
+        .join(losers.distinct(), "node", "anti")
+        .select(F.col("node").alias("src"))
+    )
+    onward = lookup(edges, winners, ["src"], "semi", spread_by="dst")
+    staying = lookup(edges, winners, ["src"], "anti", spread_by="dst")
+    return _continued(staying, onward, "left")
+
+
+def _continued(edges: DataFrame, onward: DataFrame, how: str) -> DataFrame:
+    """Lengthen edges by the onward ones at their ends; a left join keeps those that have none."""
+    joined = lookup(edges, onward.toDF("dst", "beyond", "further"), ["dst"], how, spread_by="src")
+    return _shortest(
+        joined.selectExpr(
+            "src", "coalesce(beyond, dst) AS dst", "length + coalesce(further, 0) AS length"
+        )
     )
 
 
+def _shortest(edges: DataFrame) -> DataFrame:
+    return edges.where("src != dst").groupBy("src", "dst").agg(F.min("length").alias("length"))
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     return edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
 
@@ -96,6 +138,12 @@ def _degrees(edges: DataFrame) -> DataFrame:
     )
 
 
+def _is_hub(growth: int) -> Column:
+    """Test whether joining a node's incoming and outgoing edges would multiply them too much."""
+    incoming, outgoing = F.col("incoming"), F.col("outgoing")
+    return incoming.cast("double") * outgoing > growth * (incoming + outgoing)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Group nodes linked by edges in either direction. Returns `node` and an opaque `component`.
 
@@ -194,7 +242,8 @@ def _least_upstream(edges: DataFrame, undirected: bool = False) -> DataFrame:
 
     Labels flow along edges, and each node also adopts its label's label, which shortcuts long
     paths. In an undirected graph a better label is reported back to the node of the old one, so
-    that whole groups merge at once.
+    that whole groups merge at once. That is not valid in a directed graph, which is given ever
+    longer bypass edges instead if it turns out to need them.
     """
     labels = materialize(
         _best_offers(
@@ -204,7 +253,8 @@ def _least_upstream(edges: DataFrame, undirected: bool = False) -> DataFrame:
         )
     )
     improved = F.col("label") < F.col("former")
-    while True:
+    with_bypasses = _ever_more_bypasses(edges)
+    for passes in itertools.count(1):
         news = labels.where(improved)
         along_edges = lookup(
             edges, news.withColumnRenamed("node", "src"), ["src"], "inner", spread_by="dst"
@@ -221,6 +271,8 @@ def _least_upstream(edges: DataFrame, undirected: bool = False) -> DataFrame:
         labels, progress = materialize_measured(_best_offers(*offers), changes=F.count_if(improved))
         if not progress["changes"]:
             return labels.select("node", "label")
+        if passes >= _PASSES_BEFORE_BYPASSES and not undirected:
+            edges = next(with_bypasses)
 
 
 def _offers(frame: DataFrame, node: str, label: str, held: bool = False) -> DataFrame:
