@@ -100,6 +100,17 @@ def next_row(*columns: str) -> Measure:
     )
 
 
+def latest_value(value: ColumnOrName) -> Measure:
+    """Give the last value that is not null, up to and including each row."""
+    start, value = Window.unboundedPreceding, as_column(value)
+    return Measure(
+        within=lambda rows: F.last(value, True).over(rows.rowsBetween(start, Window.currentRow)),
+        summary=F.max_by(value, F.when(value.isNotNull(), F.col(_SERIAL))),
+        across=lambda summary, slices: F.last(summary, True).over(slices.rowsBetween(start, -1)),
+        combine=F.coalesce,
+    )
+
+
 def in_order(
     frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **measures: Measure
 ) -> DataFrame:

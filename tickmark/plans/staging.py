@@ -10,6 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,6 +20,9 @@ from tickmark.storage import ScratchFolder, glob_escaped, shared_folder
 
 _scoped_scratch: ContextVar[ScratchFolder | None] = ContextVar("scratch", default=None)
 _lasting_scratch: dict[str, ScratchFolder] = {}
+_staged: WeakKeyDictionary[DataFrame, tuple[ScratchFolder, str]] = WeakKeyDictionary()
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _scratch(spark: SparkSession) -> ScratchFolder:
@@ -54,9 +58,36 @@ def staging_path(spark: SparkSession) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and return it as read back from storage, its lineage cut."""
     spark = frame.sparkSession
-    path = staging_path(spark)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(glob_escaped(path))
+    scratch, name = _scratch(spark), uuid.uuid4().hex
+    frame.write.parquet(f"{scratch.path}/{name}")
+    stored = spark.read.schema(frame.schema).parquet(glob_escaped(f"{scratch.path}/{name}"))
+    _staged[stored] = scratch, name
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Delete the tables behind frames that `materialize` returned and nothing will read again.
+
+    Any other frame is left alone, as is one that was released before.
+    """
+    for frame in frames:
+        if frame in _staged:
+            scratch, name = _staged.pop(frame)
+            scratch.discard(name)
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete the shuffle files of each action in the block as soon as it has ended.
+
+    Otherwise they fill the executors' disks until the next garbage collection happens to run.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

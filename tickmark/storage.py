@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -76,6 +77,17 @@ class ScratchFolder:
         self._files.mkdirs(self._location)
         self._files.deleteOnExit(self._location)
 
+    def write(self, name: str, content: bytes) -> str:
+        """Store a small file in the folder and return its full address."""
+        location = self._files.makeQualified(self._location.suffix(f"/{name}"))
+        with closing(self._files.create(location, False)) as stream:
+            stream.write(content)
+        return location.toUri().toString()
+
+    def discard(self, name: str) -> None:
+        """Delete one table that was written to the folder."""
+        self._files.delete(self._location.suffix(f"/{name}"), True)
+
     def remove(self) -> None:
         """Delete the folder with everything written to it."""
         self._files.delete(self._location, True)
