@@ -10,7 +10,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from tickmark.catalog import QUERIES
-from tickmark.sources.tables import TABLES
 
 FREE_WORDING = ("detail", "recommendation", "sampling_method", "location")
 
@@ -24,11 +23,10 @@ def statement(name: str) -> str | None:
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """Run SQL over the tables of a data folder; return its column names and rows."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(table)
+                connection.read_parquet(str(files)).create_view(path.stem)
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
