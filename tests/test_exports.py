@@ -1,12 +1,16 @@
 """Reading exports from CSV files and Parquet. The damaged files are made up for these tests."""
 
+import csv
+import io
+import random
+
 import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import arrow_table, column, tuples
 from tickmark.functions.csv_text import BYTE_ORDER_MARK, NULL_MARKERS
 from tickmark.sources.csv_export import CsvExport, CsvOptions
-from tickmark.sources.csv_splitting import in_even_files
+from tickmark.sources.csv_records import read_records
 from tickmark.sources.layouts import ACCESS, LEDGER, Layout, MissingColumnsError
 from tickmark.sources.tables import read_table
 
@@ -24,6 +28,12 @@ def files(tmp_path):
     return write
 
 
+def with_blocks_of(spark, size: int):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", str(size))
+    return session
+
+
 def test_all_missing_columns_are_named_and_case_matters():
     header = [name.upper() if name == "role" else name for name in ACCESS.columns[:-1]]
     with pytest.raises(MissingColumnsError, match="role, mfa_enabled") as refusal:
@@ -79,22 +89,58 @@ def test_rows_are_numbered_in_file_order(stressed, files, tmp_path, multi_line):
     assert tuples(rows, "row_id", "id") == {(n, str(n)) for n in range(1, 1501)}
 
 
-@pytest.mark.parametrize(("encoding", "line_end"), [("UTF-8", "\n"), ("ISO-8859-1", "\r\n")])
-def test_an_outsized_file_is_cut_between_records(spark, files, tmp_path, encoding, line_end):
+@pytest.mark.parametrize(
+    ("encoding", "line_end"), [("UTF-8", "\n"), ("ISO-8859-1", "\r\n"), ("UTF-16", "\r\n")]
+)
+def test_a_record_may_span_many_blocks(spark, files, tmp_path, encoding, line_end):
     notes = ["é", 'a "b"', "two\nlines", 'three "\n\n," lines'] * 150
     notes[300] = "a note longer than a block\n" * 200
     records = [f'{n},"{note.replace('"', '""')}",x' for n, note in enumerate(notes, 1)]
     parts = records[:2], records[2:-2], records[-2:]
     files(*(line_end.join(["id,note,é", *part]) for part in parts), encoding=encoding)
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    _, [pieces], _ = in_even_files(session, str(tmp_path), split_above_bytes=1_000)
-    assert len(session.read.text(pieces).inputFiles()) > 5
-    options = CsvOptions(encoding=encoding, split_above_bytes=1_000)
-    rows = CsvExport(session, tmp_path, PAIR, options).rows()
+    rows = CsvExport(with_blocks_of(spark, 700), tmp_path, PAIR, CsvOptions(encoding=encoding)).rows()
     assert tuples(rows) == {(n, str(n), note, "x") for n, note in enumerate(notes, 1)}
 
 
+def test_line_ends_may_be_mixed_and_quoted_ones_are_kept(spark, files):
+    records = [f"{n},x\r\n" for n in range(500)] + [f"{n},x\n" for n in range(500, 1000)]
+    for path in files(*(f"id,note{end}{''.join(records)}" for end in ("\n", "\r\n"))):
+        assert tuples(CsvExport(spark, path, PAIR).rows()) == {(n + 1, str(n), "x") for n in range(1000)}
+    [path] = files('id,note\r\n1,"a\r\nb\n\r\n"\r\n2,"c\r"\n')
+    assert column(CsvExport(spark, path, PAIR).rows(), "note") == ["a\r\nb\n\r\n", "c\r"]
+
+
+def test_a_file_may_have_only_carriage_returns(spark, files):
+    export = CsvExport(spark, files('id,note\r1,"a\rb"\r2,c'), PAIR, CsvOptions(line_end="\r"))
+    assert column(export.rows(), "note") == ["a\rb", "c"]
+
+
+@pytest.mark.parametrize("block_size", [600, 2**27])
+def test_stray_quotes_and_line_breaks_read_alike_at_any_size(spark, files, tmp_path, block_size):
+    chance = random.Random(0)
+
+    def cell() -> str:
+        text = "".join(chance.choices(['"', ",", "\n", "\r\n", "a"], k=chance.randrange(6)))
+        return chance.choice([f'"{text.replace('"', '""')}"', 'swap 5" disk', 'x""', ""])
+
+    def export() -> str:
+        records = (f"{cell()},{cell()}{chance.choice(['\n', '\r\n', '\n\n'])}" for _ in range(70))
+        return "id,note\n" + "".join(records)
+
+    texts = [export() for _ in range(25)]
+    by_name = [text for _, text in sorted(zip(files(*texts), texts))]
+    records = [row for text in by_name for row in list(csv.reader(io.StringIO(text, newline="")))[1:]]
+    session = with_blocks_of(spark, block_size)
+    rows = CsvExport(session, tmp_path, PAIR, CsvOptions(null_markers=())).rows()
+    assert tuples(rows) == {(n, *row) for n, row in enumerate(filter(None, records), 1)}
+
+
+def test_every_large_file_is_read_in_several_blocks(spark, files, tmp_path):
+    files(*["id,note\n" + '1,"two\nlines"\n' * 100] * 25)
+    records = read_records(with_blocks_of(spark, 600), str(tmp_path), 0, "UTF-8", "\n", True)
+    assert len(tuples(records.select("file", "block").distinct())) == 25 * 3
+
+
 def test_paths_may_differ_in_their_headers(spark, files):
     paths = files("id,note\n1,é\n", "note,id\nü,2\n", encoding="latin-1")
     rows = CsvExport(spark, paths, PAIR, CsvOptions(encoding="ISO-8859-1")).rows()
@@ -109,15 +155,21 @@ def test_paths_may_differ_in_their_headers(spark, files):
         (['id,note\n1,a\n2,"cut\n3,d\n'], "quot"),
         (['id,note\n1,a\n"cut\n3,d\n'], "quot"),
         (['id,note\n1,"a" and "b\n'], "quot"),
+        (['id,note\n1,"a\nb" and c\n2,d"\n'], "quot"),
         (["row_id,id,note\nfirst,1,a\n"], "whole number"),
     ],
 )
 def test_files_that_would_be_misread_stop_the_job(spark, files, tmp_path, texts, complaint):
     files(*texts)
-    with pytest.raises(Exception, match=complaint):
+    with pytest.raises(Exception, match=rf"part%20\d\.csv .*{complaint}"):
         CsvExport(spark, tmp_path, PAIR).rows().collect()
 
 
+def test_files_that_each_number_their_rows_from_one_are_refused(spark, files):
+    with pytest.raises(ValueError, match="row_id 1 is repeated in .*part 0.csv"):
+        CsvExport(spark, files("row_id,id,note\n1,a,b\n", "row_id,id,note\n01,c,d\n"), PAIR).rows()
+
+
 def test_an_empty_file_lacks_every_column(spark, files):
     with pytest.raises(MissingColumnsError, match="id, note"):
         CsvExport(spark, files(""), PAIR)

@@ -1,24 +1,23 @@
 """Headed CSV exports, read as text so that identifiers keep their leading zeros.
 
-Spark's reader repairs damaged files silently. A population that has lost or shifted records
+Spark's own reader repairs damaged files silently. A population that has lost or shifted records
 cannot be audited, so such files stop the job instead.
 """
 
 from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from os import PathLike
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tickmark.functions import csv_text
 from tickmark.plans.frames import union_all
-from tickmark.plans.ordering import in_order, running_total
-from tickmark.plans.skew import lookup
-from tickmark.plans.staging import materialize
-from tickmark.sources.csv_splitting import in_even_files
+from tickmark.plans.staging import materialize, run_together
+from tickmark.sources.csv_records import in_file_order, raw_cells, read_records
 from tickmark.sources.layouts import ROW_ID, Layout
+from tickmark.storage import fingerprint
 
 # RFC 4180: the only escape is a doubled quote, and padding belongs to the value.
 CSV_DIALECT = {
@@ -30,23 +29,19 @@ CSV_DIALECT = {
 
 Paths = str | PathLike | Sequence[str | PathLike]
 
-_IRREGULAR = "_irregular_record"
-_SPLIT = "_file_split"
-_RUNS_ON = "_last_cell_spans_lines"
-
 
 @dataclass(frozen=True)
 class CsvOptions:
     """How exports are read.
 
-    A file that may hold quoted line breaks is read by one task from start to end, so one larger
-    than `split_above_bytes` is first cut into pieces. Turning `multi_line` off saves that work.
+    Without `multi_line`, a quoted line break is refused. The usual `line_end` covers both LF and
+    CRLF; name a carriage return for files that have nothing else.
     """
 
     multi_line: bool = True
     null_markers: tuple[str, ...] = csv_text.NULL_MARKERS
     encoding: str = "UTF-8"
-    split_above_bytes: int = 2**30
+    line_end: str = "\n"
 
 
 @dataclass(frozen=True)
@@ -54,11 +49,6 @@ class _Header:
     names: list[str]
     positions: dict[str, int]
 
-    @property
-    def is_checkable(self) -> bool:
-        """Spark compares each file's header with a schema, in which no name can repeat."""
-        return len({name.lower() for name in self.names} - {""}) == len(self.names)
-
 
 class CsvExport:
     """An export whose headers have been checked against a layout; no row has been read yet.
@@ -74,13 +64,13 @@ class CsvExport:
         self.paths = list(map(str, [paths] if isinstance(paths, str | PathLike) else paths))
         self.layout = layout
         self.options = options
-        self._headers = {path: self._read_header(path) for path in self.paths}
+        self._headers = [self._read_header(path) for path in self.paths]
 
     def rows(self) -> DataFrame:
         """Return the records under standard names, null markers as nulls, with a `row_id`.
 
-        The export's own `row_id` column, which must be unique, is used if every path has one.
-        Otherwise records are numbered from 1 by path, file name and position in the file.
+        The export's own `row_id` column is used if every path has one, and refused if a value
+        repeats. Otherwise records are numbered from 1 by path, file name and position in the file.
         """
         return self.load({})[0]
 
@@ -89,119 +79,80 @@ class CsvExport:
         tests: Mapping[Hashable, Column],
         prepare: Callable[[DataFrame], DataFrame] | None = None,
     ) -> tuple[DataFrame, dict[Hashable, int]]:
-        """Parse the files once into staged Parquet, counting the records that meet each test.
+        """Parse the files into staged Parquet, counting the records that meet each test.
 
         Returns the `rows`, or what `prepare` makes of them, and the counts.
         """
-        groups = [(files, path) for path in self.paths for files in self._file_groups(path)]
-        parsed = union_all(
-            self._parse(index, files, self._headers[path])
-            for index, (files, path) in enumerate(groups)
+        sources = range(len(self.paths))
+        records = union_all(run_together(self.spark, [partial(self._body, at) for at in sources]))
+        has_own_ids = all(ROW_ID in header.positions for header in self._headers)
+        if not has_own_ids:
+            records = in_file_order(records, ROW_ID)
+        rows = union_all(
+            self._parsed(records.where(F.col("source") == at), self._headers[at]) for at in sources
         )
         observation = Observation()
         counts = (F.count_if(test).alias(f"_{index}") for index, test in enumerate(tests.values()))
-        records = parsed.observe(observation, F.bool_or(_RUNS_ON).alias(_RUNS_ON), *counts)
-        if all(ROW_ID in header.positions for header in self._headers.values()):
-            rows = _with_own_row_ids(records.drop(_RUNS_ON, _SPLIT))
-            stored = materialize(prepare(rows) if prepare else rows)
-        else:
-            rows = _numbered_in_file_order(records.drop(_RUNS_ON, ROW_ID))
-            stored = materialize(prepare(rows)) if prepare else rows
+        counted = rows.observe(observation, F.count("*"), *counts)
+        jobs = [partial(materialize, prepare(counted) if prepare else counted)]
+        if has_own_ids:
+            jobs.append(partial(self._require_unique_ids, rows))
+        stored, *_ = run_together(self.spark, jobs)
         measured = observation.get
-        if measured[_RUNS_ON]:
-            _require_closed_quotes(parsed, [file for files, _ in groups for file in files])
         return stored, {name: measured[f"_{index}"] for index, name in enumerate(tests)}
 
     def fingerprint(self) -> str:
         """Summarise the files and how they are read, so that a changed export is noticed."""
-        listing = self.spark.read.format("binaryFile").load(self.paths)
-        entry = F.xxhash64("path", "length", "modificationTime", F.lit(repr(self.options)))
-        return "{}:{}".format(*listing.agg(F.count("*"), F.bit_xor(entry)).first())
-
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.options(
-            **CSV_DIALECT,
-            multiLine=self.options.multi_line,
-            encoding=self.options.encoding,
-            unescapedQuoteHandling="RAISE_ERROR",
-        )
+        return f"{fingerprint(self.spark, self.paths)} {self.options}"
 
     def _read_header(self, path: str) -> _Header:
-        lines = self._reader().csv(path)
-        names = [name or "" for name in lines.first() or ()]
-        unmarked = [name.removeprefix(csv_text.BYTE_ORDER_MARK) for name in names]
-        header = _Header(names, self.layout.locate(unmarked, path))
-        if not header.is_checkable and len(lines.inputFiles()) > 1:
-            raise ValueError(f"{path} has blank or repeated headers; name its files one by one")
-        return header
-
-    def _file_groups(self, path: str) -> list[list[str]]:
-        has_plain_line_ends = not self.options.encoding.upper().startswith(("UTF-16", "UTF-32"))
-        if self.options.multi_line and has_plain_line_ends:
-            return in_even_files(self.spark, path, self.options.split_above_bytes)
-        return [[path]]
-
-    def _parse(self, index: int, files: list[str], header: _Header) -> DataFrame:
-        cells = [f"_{place}" for place in range(len(header.names))]
-        names = [*(header.names if header.is_checkable else cells), _IRREGULAR]
-        records = self._reader().csv(
-            files,
-            schema=StructType([StructField(name, StringType()) for name in names]),
-            header=True,
-            enforceSchema=not header.is_checkable,
-            columnNameOfCorruptRecord=_IRREGULAR,
+        reader = self.spark.read.options(**CSV_DIALECT, encoding=self.options.encoding)
+        cells = reader.csv(path, multiLine=True).first() or ()
+        names = [(cell or "").removeprefix(csv_text.BYTE_ORDER_MARK) for cell in cells]
+        names = [name.replace("\r", "") for name in names]
+        return _Header(names, self.layout.locate(names, path))
+
+    def _body(self, source: int) -> DataFrame:
+        """Read the records of one path, checking and dropping the header of each of its files."""
+        path, options = self.paths[source], self.options
+        records = read_records(
+            self.spark, path, source, options.encoding, options.line_end, options.multi_line
         )
-        split = F.struct(F.lit(index), "_metadata.file_path", "_metadata.file_block_start")
-        # Of the records whose width is not the header's, only those that are just short may pass.
-        damaged = ~csv_text.is_well_formed(_IRREGULAR, F.lit(len(cells)))
-        complaint = F.lit("a record has broken quoting or more fields than headers in ")
-        refusal = F.raise_error(F.concat(complaint, f"{_SPLIT}.file_path"))
-        named = (
-            records.withColumn(_SPLIT, split)
-            .toDF(*cells, _IRREGULAR, _SPLIT)
-            .where(F.when(damaged, refusal).otherwise(True))
-            .select(
-                *(
-                    csv_text.null_if_marker(F.col(cells[at]), self.options.null_markers).alias(name)
-                    for name, at in header.positions.items()
-                ),
-                _SPLIT,
-                F.col(cells[-1]).contains("\n").alias(_RUNS_ON),
+        names = F.transform(raw_cells(F.replace("record", F.lit("\r"))), csv_text.unquoted)
+        return records.where(
+            F.when(~F.col("is_header"), True)
+            .when(names == F.lit(self._headers[source].names), False)
+            .otherwise(_refusal("has another header than the files beside it"))
+        )
+
+    def _parsed(self, records: DataFrame, header: _Header) -> DataFrame:
+        damaged = _refusal("has a record with broken quoting or more fields than headers")
+        is_sound = F.array_size("cells") <= len(header.names)
+        raw = (
+            records.withColumn("cells", raw_cells(F.col("record")))
+            .withColumn("cells", F.when(is_sound, F.col("cells")).otherwise(damaged))
+            .withColumns(
+                {f"_{at}": csv_text.unquoted(F.get("cells", at)) for at in header.positions.values()}
             )
         )
+        values = {
+            name: csv_text.null_if_marker(F.col(f"_{at}"), self.options.null_markers)
+            for name, at in header.positions.items()
+        }
+        if ROW_ID in records.columns:
+            values.pop(ROW_ID, None)
+            values = {ROW_ID: F.col(ROW_ID), **values}
+        else:
+            unusable = _refusal(f"has a record whose {ROW_ID} is not a whole number")
+            values[ROW_ID] = F.coalesce(values[ROW_ID].try_cast("bigint"), unusable)
+        named = raw.select(*(value.alias(name) for name, value in values.items()))
         return self.layout.with_optional(named)
 
+    def _require_unique_ids(self, rows: DataFrame) -> None:
+        repeats = rows.groupBy(ROW_ID).count().where(F.col("count") > 1)
+        if (repeated := repeats.agg(F.min(ROW_ID)).first()[0]) is not None:
+            raise ValueError(f"{ROW_ID} {repeated} is repeated in {', '.join(self.paths)}")
 
-def _require_closed_quotes(records: DataFrame, files: list[str]) -> None:
-    """Refuse a file in which a quote opened in the last column swallowed all later records.
 
-    Such a record has the right width, so only the odd number of quotes gives the file away.
-    """
-    suspects = records.where(_RUNS_ON).select(f"{_SPLIT}.file_path").distinct()
-    unbalanced = (
-        records.sparkSession.read.text(files)
-        .groupBy("_metadata.file_path")
-        .agg(F.sum(F.regexp_count("value", F.lit('"'))).alias("quotes"))
-        .where(F.col("quotes") % 2 == 1)
-    )
-    if damaged := unbalanced.join(suspects, "file_path").first():
-        raise ValueError(f"{damaged.file_path} ends inside a quoted value")
-
-
-def _with_own_row_ids(records: DataFrame) -> DataFrame:
-    refusal = F.raise_error(F.lit(f"{ROW_ID} must be a whole number in every record"))
-    return records.withColumn(ROW_ID, F.coalesce(F.col(ROW_ID).try_cast("bigint"), refusal))
-
-
-def _numbered_in_file_order(records: DataFrame) -> DataFrame:
-    """Stage and number records without sorting them: one task reads a file split, in order."""
-    stored = materialize(records.select(F.monotonically_increasing_id().alias(ROW_ID), "*"))
-    splits = stored.groupBy(_SPLIT).agg(F.count("*").alias("size"), F.max(ROW_ID).alias("last"))
-    shifts = in_order(splits, [], [_SPLIT], end=running_total("size")).select(
-        _SPLIT, (F.col("end") - F.col("last")).alias("_shift")
-    )
-    return (
-        lookup(stored, materialize(shifts), [_SPLIT], "inner")
-        .withColumn(ROW_ID, F.col(ROW_ID) + F.col("_shift"))
-        .drop(_SPLIT, "_shift")
-    )
+def _refusal(complaint: str) -> Column:
+    return F.raise_error(F.concat_ws(" ", "file", F.lit(complaint)))

@@ -6,6 +6,7 @@ import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -33,6 +34,13 @@ def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
     return matches[-1].getPath().getName() if matches else None
 
 
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Summarise the names, sizes and times of the files under some paths, without reading them."""
+    listing = spark.read.format("binaryFile").load(paths)
+    entry = F.xxhash64("path", "length", "modificationTime")
+    return "{}:{}".format(*listing.agg(F.count("*"), F.bit_xor(entry)).first())
+
+
 def require_writable(spark: SparkSession, folder: str) -> None:
     """Fail now, not after hours of analysis, if nothing can be written to `folder`."""
     try:
