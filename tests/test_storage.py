@@ -1,5 +1,6 @@
 """Staged results, written tables and keyed tables."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.builders import tuples
 from tickmark import storage
 from tickmark.plans.frames import constant_rows
-from tickmark.plans.staging import materialize, run_together, staging_scope
+from tickmark.plans.staging import materialize, release, run_together, staging_scope
 from tickmark.sources.keyed_table import KeyedTable
 from tickmark.sources.sinks import FORMATS, write_dated, write_table
 
@@ -44,6 +45,14 @@ def test_a_scope_removes_only_what_was_staged_within_it(spark):
     assert outside.count() == 3
 
 
+def test_only_staged_tables_can_be_released(spark, tmp_path):
+    staged = materialize(spark.range(3))
+    written = write_table(staged, str(tmp_path / "t")).read()
+    staged_file, written_file = first_file(staged), first_file(written)
+    release(staged, staged, written)
+    assert written_file.exists() and not staged_file.exists()
+
+
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_a_written_table_reads_back_exactly(spark, tmp_path, file_format):
     texts = [None, "", " padded\t", '"quoted", twice ""', "g\\", "#h", "é😀"]
@@ -79,7 +88,7 @@ def test_commits_replace_whole_keys_and_old_versions_stay_readable(spark, table,
     assert [tuples(table.read(before=version)) for version in range(7)] == states
     assert not any("commits/0000000003" in name for name in table.read().inputFiles())
 
-    (tmp_path / "snapshots" / "0000000004" / "_SUCCESS").unlink()
+    (tmp_path / "snapshots" / "0000000000-0000000003" / "_SUCCESS").unlink()
     assert tuples(table.read()) == states[-1]
 
 
@@ -104,3 +113,16 @@ def test_an_unfinished_commit_is_invisible_and_is_overwritten(spark, table, tmp_
     assert tuples(table.read()) == {("a", 1)}
     table.commit(constant_rows(spark, [("b", 3)], SCHEMA))
     assert tuples(table.read()) == {("a", 1), ("b", 3)}
+
+
+def test_expired_folders_are_not_needed_for_the_kept_versions(spark, table):
+    for serial in range(7):
+        table.commit(constant_rows(spark, [("a", serial), (str(serial), 0)], SCHEMA))
+    states = [tuples(table.read(before=version)) for version in (6, 7)]
+    expired = table.expired_folders(keep_versions=1)
+    assert len(expired) == 7
+    for folder in expired:
+        shutil.rmtree(folder)
+    assert [tuples(table.read(before=version)) for version in (6, 7)] == states
+    table.commit(constant_rows(spark, [("z", 1)], SCHEMA))
+    assert tuples(table.read()) == states[-1] | {("z", 1)}

@@ -4,9 +4,10 @@ import shutil
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import tuples
+from tests.builders import days_ago, tuples, write_file
 from tests.comparison import assert_matches_sql, run_sql, statement
 from tickmark.catalog import QUERIES
 from tickmark.functions.sql import fold
@@ -88,3 +89,40 @@ def test_a_running_monitor_leaves_the_session_settings_alone(spark, awkward_dir,
     assert_matches_sql(monitor.read(), statement("stream_daily_mfa_gaps"), awkward_dir)
     assert list(tmp_path.glob("checkpoint/state/**/*.changelog"))
     assert spark.conf.getAll == settings
+
+
+def test_two_dates_keep_their_own_summaries_in_one_folder(spark, tmp_path):
+    def dormant(as_of: str) -> set:
+        summary = QUERIES["stream_access_summary"](spark, str(tmp_path), as_of, f"{tmp_path}/out")
+        return tuples(summary, "finding_type", "findings")
+
+    for run in (1, 2):
+        records = [{"user_id": f"{run}-{idle}", "last_login": days_ago(idle)} for idle in (1, 90, 91)]
+        write_file(tmp_path / "access_records.parquet" / f"{run}.parquet", "access_records", records)
+        assert dormant("2026-06-30") == {("Dormant Account", run)}
+        assert dormant("2026-12-31") == {("Dormant Account", 3 * run)}
+    assert dormant("2026-06-30") == {("Dormant Account", 2)}
+
+
+def test_a_batch_of_ten_rows_reads_only_their_part_of_the_stored_table(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+
+    def run(number: int, rows: list[dict]) -> set:
+        write_file(tmp_path / "risk_register.parquet" / f"{number}.parquet", "risk_register", rows)
+        cells = QUERIES["stream_risk_heat_map"](session, str(tmp_path), f"{tmp_path}/out")
+        return tuples(cells.where("risks > 0"), "likelihood", "risks")
+
+    assert run(0, [{}] * 8_000) == {(2, 8_000)}
+    moved = [f"K{number:03d}" for number in range(1, 11)]
+    stored = set(tmp_path.glob("out/risks/*/0*/**/*.parquet"))
+    needed = {
+        file
+        for file in tmp_path.glob("out/risks/snapshots/**/*.parquet")
+        if set(moved) & set(pq.ParquetFile(file).read()["risk_id"].to_pylist())
+    }
+    assert len(needed) <= 10 < len(stored) / 3
+    for file in stored - needed:
+        file.write_text("Spoilt on purpose, so that reading it would fail.")
+    later = [{"row_id": 9_000, "risk_id": risk_id, "likelihood": "5"} for risk_id in moved]
+    assert run(1, later) == {(2, 7_990), (5, 10)}

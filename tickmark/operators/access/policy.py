@@ -52,6 +52,15 @@ class AccessPolicy:
         return folded(department).isin([name.lower() for name in _tidy(self.it_departments)])
 
 
+STANDARD_POLICY = AccessPolicy()
+# The stricter policy that the engagement weighs unless it is given another.
+PROPOSED_POLICY = AccessPolicy(
+    dormancy_days=60,
+    privileged_keywords=("admin", "superuser", "privileged", "dba", "Deploy", "Approval"),
+    high_risk_systems=("ERP", "Financial System", "Payroll", "Active Directory"),
+)
+
+
 def _tidy(names: tuple[str, ...]) -> list[str]:
     return [name.strip() for name in names if name.strip()]
 

@@ -87,7 +87,7 @@ class LedgerTable:
         applied, _ = run_together(
             self.spark,
             [
-                lambda: self._rows.merge(changes, ["changed_at", "origin_id"], version),
+                lambda: self._rows.merge(materialize(changes), ["changed_at", "origin_id"], version),
                 lambda: self.quarantine.merge(unnumbered),
             ],
         )

@@ -19,8 +19,6 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 _PROBE_HITS = 100
 # Salts fall on partitions at random, so each must carry a small part of one to even out.
 _SALTS_PER_PARTITION = 16
-# A stream cannot be probed in advance, so all its keys are spread, each a little.
-_STREAM_SALTS = 16
 _SALT = "_salt"
 
 
@@ -96,8 +94,6 @@ def lookup(
 
 
 def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    if rows.isStreaming:
-        return F.lit(_STREAM_SALTS)
     hot = find_hot_keys(rows, keys)
     if hot is None:
         return None

@@ -1,23 +1,26 @@
 """Upserts into plain Parquet, for ledgers and trackers that change between runs.
 
 A commit writes only the changed keys, to `commits/<version>`, and replaces all earlier rows of
-those keys. Every so often the whole table is also written to `snapshots/<version>`, so a reader
-combines one snapshot with a few commits. A commit counts once its write has finished, which makes
-a stopped run harmless. Nothing is deleted: earlier versions remain as the audit trail. A table
-has one writer at a time.
+those keys. It counts once its write has finished, which makes a stopped run harmless.
+
+Eight commits are merged into a snapshot, eight of those into a larger one, and so on. A row is thus
+rewritten a logarithmic number of times, and a reader combines a few layers. A snapshot is split by
+key hash into slots of about one file, and a large commit gets one at once, so that reading some
+keys opens only their slots. A table has one writer at a time.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickmark import storage
 from tickmark.plans.frames import constant_rows, union_all
-from tickmark.plans.skew import lookup
+from tickmark.plans.skew import estimated_bytes, lookup
 
 _VERSION = "_version"
+_SLOTS, _SLOT = "slots", "slot"
 
 
 class KeyedTable:
@@ -34,8 +37,10 @@ class KeyedTable:
         keys: Sequence[str],
         *,
         spread_by: str | None = None,
-        snapshot_every: int = 16,
+        snapshot_every: int = 8,
     ):
+        if snapshot_every < 2:
+            raise ValueError(f"snapshot_every must be 2 or more, got {snapshot_every}")
         self.spark = spark
         self.location = location
         self.schema = StructType.fromDDL(schema)
@@ -46,20 +51,11 @@ class KeyedTable:
     def next_version(self) -> int:
         """Return the number that the next commit gets; 0 for a table without commits."""
         last = int(storage.last_match(self.spark, f"{self.location}/commits", "[0-9]*") or 0)
-        return last + 1 if storage.is_complete(self.spark, self._folder("commits", last)) else last
+        return last + 1 if storage.is_complete(self.spark, self._commit_folder(last)) else last
 
     def read(self, *, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
         """Read the table, as it stood `before` a version and for the keys of a frame if given."""
-        *older, newest = layers = self._layers(before)
-        rows = self._restricted(newest, keys_of).select(*self.schema.names)
-        if not older:
-            return rows
-        # Only keys that changed after the snapshot are aggregated, and those are usually few.
-        changed = union_all(layers[1:]).groupBy(*self.keys).agg(F.max(_VERSION).alias("_last"))
-        standing = self._lookup(self._restricted(union_all(older), keys_of), changed, "left").where(
-            F.isnull("_last") | (F.col(_VERSION) == F.col("_last"))
-        )
-        return standing.select(*self.schema.names).unionByName(rows)
+        return self._combined(self._layers(before, keys_of))
 
     def unseen(
         self, rows: DataFrame, order: Sequence[str] = (), *, before: int | None = None
@@ -68,11 +64,10 @@ class KeyedTable:
 
         A stored row that is null in the first column of the order is older than any other.
         """
-        stored = union_all(self._layers(before))
+        stored = union_all(self._layers(before, rows))
         if order:
             stored = stored.where(F.isnotnull(order[0]))
-        stored = self._restricted(stored, rows).select(*self.keys, *order).distinct()
-        held = stored.select(F.struct("*").alias("_held"))
+        held = stored.select(*self.keys, *order).distinct().select(F.struct("*").alias("_held"))
         outdated = [F.equal_null(F.col(key), F.col(f"_held.{key}")) for key in self.keys]
         if order:
             outdated.append(F.struct(*order) <= F.struct(*(f"_held.{name}" for name in order)))
@@ -85,10 +80,14 @@ class KeyedTable:
         commit instead of adding one.
         """
         version = self.next_version() if version is None else version
-        self._write(rows, "commits", version)
-        if version and version % self._snapshot_every == 0:
-            self._write(self.read(before=version + 1), "snapshots", version)
-        return self._layer("commits", version).drop(_VERSION)
+        typed = rows.select(*(F.col(each.name).cast(each.dataType) for each in self.schema))
+        self._write(typed, self._commit_folder(version))
+        committed = self._layer(self._commit_folder(version))
+        span = self._span_before(version + 1)
+        if len(span) > 1 or self._slots_for([committed]) > 1:
+            earlier = self._folders(range(span.start, version))
+            self._write_snapshot([*map(self._layer, earlier), committed], span)
+        return committed
 
     def merge(
         self, rows: DataFrame, order: Sequence[str] = (), version: int | None = None
@@ -97,37 +96,90 @@ class KeyedTable:
         version = self.next_version() if version is None else version
         return self.commit(self.unseen(rows, order, before=version) if version else rows, version)
 
-    def _layers(self, before: int | None) -> list[DataFrame]:
-        """List the newest usable snapshot and the commits after it.
+    def expired_folders(self, keep_versions: int = 1) -> list[str]:
+        """List what may be archived or deleted if only so many past versions must stay readable.
 
-        A version is never read from its own snapshot, which a replay may be about to rewrite.
+        The table itself deletes nothing, since old versions are audit evidence. A stream needs one
+        past version to replay its last batch.
         """
-        before = self.next_version() if before is None else before
-        if before == 0:
-            return [constant_rows(self.spark, [], self.schema).withColumn(_VERSION, F.lit(0))]
-        start = max(before - 2, 0) // self._snapshot_every * self._snapshot_every
-        while start and not storage.is_complete(self.spark, self._folder("snapshots", start)):
-            start -= self._snapshot_every
-        base = self._layer("snapshots" if start else "commits", start)
-        return [base, *(self._layer("commits", version) for version in range(start + 1, before))]
-
-    def _restricted(self, rows: DataFrame, keys_of: DataFrame | None) -> DataFrame:
-        return rows if keys_of is None else self._lookup(rows, keys_of.select(*self.keys), "semi")
+        end = self.next_version()
+        kept = range(max(end - keep_versions, 0), end + 1)
+        needed = {folder for before in kept for folder in self._folders(range(before))}
+        written = {self._commit_folder(version) for version in range(end - 1)}
+        written |= {self._snapshot_folder(self._span_before(n)) for n in range(1, end)}
+        return [path for path in sorted(written - needed) if storage.is_complete(self.spark, path)]
+
+    def _span_before(self, stop: int) -> range:
+        """Return the versions that a snapshot covers if its last is the one before `stop`."""
+        size = 1
+        while stop % (size * self._snapshot_every) == 0:
+            size *= self._snapshot_every
+        return range(stop - size, stop)
+
+    def _folders(self, versions: range) -> list[str]:
+        """Cover versions, oldest first, with snapshots where they exist and commits elsewhere."""
+        folders, stop = [], versions.stop
+        while stop > versions.start:
+            span = self._span_before(stop)
+            if storage.is_complete(self.spark, self._snapshot_folder(span)):
+                folders.append(self._snapshot_folder(span))
+                stop = span.start
+            else:
+                stop -= 1
+                folders.append(self._commit_folder(stop))
+        return folders[::-1]
+
+    def _layers(self, before: int | None, keys_of: DataFrame | None) -> list[DataFrame]:
+        folders = self._folders(range(self.next_version() if before is None else before))
+        layers = [self._layer(folder, keys_of) for folder in folders]
+        return layers or [constant_rows(self.spark, [], self.schema)]
+
+    def _layer(self, folder: str, keys_of: DataFrame | None = None) -> DataFrame:
+        rows = self.spark.read.schema(self.schema).parquet(storage.glob_escaped(folder))
+        if keys_of is not None:
+            split = storage.last_match(self.spark, folder, f"{_SLOTS}=*") or f"{_SLOTS}=1"
+            if (slots := int(split.partition("=")[2])) > 1:
+                # These are no more than the files that Spark lists in order to plan the scan.
+                touched = keys_of.select(self._slot(slots)).distinct().collect()
+                rows = rows.where(F.col(_SLOT).isin([slot for (slot,) in touched]))
+            rows = self._lookup(rows, keys_of.select(*self.keys), "semi")
+        return rows.select(*self.schema.names)
+
+    def _combined(self, layers: Sequence[DataFrame]) -> DataFrame:
+        """Keep each key's rows from the last layer that has it."""
+        *older, newest = [rows.withColumn(_VERSION, F.lit(at)) for at, rows in enumerate(layers)]
+        if not older:
+            return layers[0]
+        # Only keys that changed after the first layer are aggregated, and those are usually few.
+        changed = union_all([*older[1:], newest]).groupBy(*self.keys)
+        standing = self._lookup(
+            union_all(older), changed.agg(F.max(_VERSION).alias("_last")), "left"
+        ).where(F.isnull("_last") | (F.col(_VERSION) == F.col("_last")))
+        return standing.select(*self.schema.names).unionByName(layers[-1])
 
     def _lookup(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
         return lookup(rows, table, self.keys, how, spread_by=self._spread_by, match_nulls=True)
 
-    def _folder(self, kind: str, version: int) -> str:
-        return f"{self.location}/{kind}/{version:010d}"
+    def _slots_for(self, layers: Sequence[DataFrame]) -> int:
+        return sum(map(estimated_bytes, layers)) // self.spark._jconf.filesMaxPartitionBytes() + 1
 
-    def _layer(self, kind: str, version: int) -> DataFrame:
-        folder = storage.glob_escaped(self._folder(kind, version))
-        stored = self.spark.read.schema(self.schema).parquet(folder)
-        return stored.withColumn(_VERSION, F.lit(version))
+    def _slot(self, slots: int) -> Column:
+        keys = (F.col(key).cast(self.schema[key].dataType) for key in self.keys)
+        return F.pmod(F.xxhash64(*keys), F.lit(slots)).cast("int")
 
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        typed = rows.select(*(F.col(each.name).cast(each.dataType) for each in self.schema))
-        folder = self._folder(kind, version)
-        typed.write.mode("overwrite").parquet(folder)
+    def _write_snapshot(self, layers: Sequence[DataFrame], span: range) -> None:
+        slots = self._slots_for(layers)
+        rows = self._combined(layers).withColumns({_SLOTS: F.lit(slots), _SLOT: self._slot(slots)})
+        self._write(rows.hint("rebalance", _SLOT), self._snapshot_folder(span), _SLOTS, _SLOT)
+
+    def _write(self, rows: DataFrame, folder: str, *partition_by: str) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*partition_by).parquet(folder)
         if not storage.is_complete(self.spark, folder):
             raise OSError(f"{folder} got no _SUCCESS file, without which no commit counts")
+
+    def _commit_folder(self, version: int) -> str:
+        return f"{self.location}/commits/{version:010d}"
+
+    def _snapshot_folder(self, span: range) -> str:
+        return f"{self.location}/snapshots/{span[0]:010d}-{span[-1]:010d}"

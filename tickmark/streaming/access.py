@@ -11,7 +11,7 @@ from tickmark.operators.access.findings import (
     entitlement_controls,
     with_login_recency,
 )
-from tickmark.operators.access.policy import AccessPolicy
+from tickmark.operators.access.policy import STANDARD_POLICY, AccessPolicy
 from tickmark.operators.controls import apply_controls
 from tickmark.period import Moment, as_date
 from tickmark.sources.keyed_table import KeyedTable
@@ -34,15 +34,15 @@ class AccessSummaryMonitor(UpsertingMonitor):
         spark: SparkSession,
         location: str,
         as_of: Moment,
-        policy: AccessPolicy = AccessPolicy(),
+        policy: AccessPolicy = STANDARD_POLICY,
     ):
         super().__init__(spark, f"{location}/{as_date(as_of)}")
         self.as_of = as_of
         self.policy = policy
         self._tallies = KeyedTable(
-            spark, f"{location}/tallies", f"user_id string, {_SUMMARY}", ("user_id", *_GROUP)
+            spark, f"{self.location}/tallies", f"user_id string, {_SUMMARY}", ("user_id", *_GROUP)
         )
-        self._summary = KeyedTable(spark, f"{location}/summary", _SUMMARY, _GROUP)
+        self._summary = KeyedTable(spark, f"{self.location}/summary", _SUMMARY, _GROUP)
 
     def read(self) -> DataFrame:
         """Return the number of findings per system, type and severity."""

@@ -91,18 +91,19 @@ class UpsertingMonitor(Monitor):
         return self._changes(stream).writeStream.outputMode("update").foreachBatch(commit)
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Pass each distinct row on once, in the batch in which it first arrives.
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Pass one of the copies that share a key on, in the batch in which the first arrives.
 
     `dropDuplicates` would shuffle all copies of a row to one task, whereas an aggregate merges them
     first. Within a stream, the current time is that of the batch, and a replay keeps it.
     """
+    is_new = F.min("_batch_time") == F.max("_batch_time")
     return (
         stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .groupBy(key)
+        .agg(F.first(F.struct(*stream.drop(key).columns)).alias("_row"), is_new.alias("_is_new"))
         .where("_is_new")
-        .drop("_is_new")
+        .select(key, "_row.*")
     )
 
 

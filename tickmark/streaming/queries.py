@@ -5,6 +5,7 @@ Called again with the same `output`, each takes up where it stopped and reads on
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickmark.operators.access.policy import STANDARD_POLICY, AccessPolicy
 from tickmark.period import AS_OF, FOLLOW_UP, Moment
 from tickmark.sources.tables import read_table, stream_table
 from tickmark.storage import fresh_folder
@@ -37,10 +38,14 @@ def stream_change_exceptions(
 
 
 def stream_access_summary(
-    spark: SparkSession, data_dir: str, as_of: Moment = AS_OF, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: Moment = AS_OF,
+    output: str | None = None,
+    policy: AccessPolicy = STANDARD_POLICY,
 ) -> DataFrame:
     """Count access findings per system as entitlements arrive, duplicates across batches too."""
-    monitor = AccessSummaryMonitor(spark, _folder(spark, output), as_of)
+    monitor = AccessSummaryMonitor(spark, _folder(spark, output), as_of, policy)
     return monitor.catch_up(stream_table(spark, data_dir, "access_records"))
 
 
@@ -62,10 +67,14 @@ def stream_ar_customer_exposure(
 
 
 def stream_account_dormancy(
-    spark: SparkSession, data_dir: str, as_of: Moment = AS_OF, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: Moment = AS_OF,
+    output: str | None = None,
+    policy: AccessPolicy = STANDARD_POLICY,
 ) -> DataFrame:
     """Keep every account's latest sign-in, so that dormancy needs no export."""
-    monitor = DormancyMonitor(spark, _folder(spark, output), as_of)
+    monitor = DormancyMonitor(spark, _folder(spark, output), as_of, policy)
     return monitor.catch_up(stream_table(spark, data_dir, "login_events"))
 
 

@@ -7,6 +7,7 @@ from tickmark.functions.text import trimmed_or_null
 from tickmark.operators.risk.heat_map import all_cells, cell_columns
 from tickmark.operators.risk.scoring import AXES, is_high_or_critical, residual_total, score_risks
 from tickmark.plans.frames import latest_per_key, zero_filled
+from tickmark.plans.staging import materialize
 from tickmark.sources.keyed_table import KeyedTable
 from tickmark.streaming.monitor import UpsertingMonitor, adjust_totals
 
@@ -35,7 +36,7 @@ class HeatMapMonitor(UpsertingMonitor):
             "residual_rating",
         )
         latest = latest_per_key(assessments.dropna(subset="risk_id"), ["risk_id"], ["row_id"])
-        new = self._risks.merge(latest, ["row_id"], number)
+        new = self._risks.merge(materialize(latest), ["row_id"], number)
         old = self._risks.read(before=number, keys_of=new)
         adjust_totals(self._cells, _cell_totals(new), _cell_totals(old), number)
 

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickmark.functions.dates import SECONDS_PER_HOUR, seconds_between
 from tickmark.functions.numbers import ratio
 from tickmark.functions.text import folded, folded_columns
 from tickmark.operators.access.findings import ACCOUNT, days_since
-from tickmark.operators.access.policy import AccessPolicy
+from tickmark.operators.access.policy import STANDARD_POLICY, AccessPolicy
 from tickmark.operators.access.sign_ins import account_sign_ins, succeeded
 from tickmark.operators.roster import employees, past_removal_deadline
 from tickmark.period import Moment
@@ -28,7 +29,7 @@ class DormancyMonitor(UpsertingMonitor):
         spark: SparkSession,
         location: str,
         as_of: Moment,
-        policy: AccessPolicy = AccessPolicy(),
+        policy: AccessPolicy = STANDARD_POLICY,
     ):
         super().__init__(spark, location)
         self.as_of = as_of
@@ -44,7 +45,7 @@ class DormancyMonitor(UpsertingMonitor):
         )
 
     def _changes(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(account_sign_ins(stream))
+        return first_deliveries(account_sign_ins(stream), "event_id")
 
     def _commit(self, batch: DataFrame, number: int) -> None:
         entries = batch.withColumns({"sign_ins": F.lit(1), "last_login": F.col("event_time")})
@@ -66,9 +67,8 @@ class MfaGapMonitor(UpsertingMonitor):
 
     def _changes(self, stream: DataFrame) -> DataFrame:
         day = F.col("event_time").cast("date").alias("event_date")
-        return first_deliveries(
-            stream.where(succeeded()).select("event_id", day, *folded_columns("system"), "mfa_used")
-        )
+        kept = ("event_id", day, *folded_columns("system"), "mfa_used")
+        return first_deliveries(stream.where(succeeded()).select(*kept), "event_id")
 
     def _commit(self, batch: DataFrame, number: int) -> None:
         counts = {
@@ -80,11 +80,19 @@ class MfaGapMonitor(UpsertingMonitor):
 
 
 class LeaverSignInMonitor(UpsertingMonitor):
-    """Appends one alert per sign-in by someone who had left, going by the roster at its start."""
+    """Appends one alert per sign-in by someone who had left, going by the roster at its start.
+
+    It keeps no state but the alerts. The join happens inside each batch, where a busy account can
+    be spread over as many tasks as its share of the batch calls for.
+    """
 
     def __init__(self, spark: SparkSession, location: str, roster: DataFrame):
         super().__init__(spark, location)
-        self.roster = roster
+        self._leavers = self._known_leavers = (
+            employees(roster, "terminated_at")
+            .where(F.isnotnull("terminated_at"))
+            .select(F.col("user_id").alias("employee"), "terminated_at")
+        )
         schema = """event_id bigint, user_id string, system string, event_time timestamp_ntz,
             terminated_at timestamp_ntz, hours_after bigint, past_deadline boolean"""
         self._alerts = KeyedTable(spark, f"{location}/alerts", schema, ["event_id"])
@@ -93,25 +101,28 @@ class LeaverSignInMonitor(UpsertingMonitor):
         """Return all alerts raised so far."""
         return self._alerts.read()
 
-    def _changes(self, stream: DataFrame) -> DataFrame:
-        leavers = materialize(
-            employees(self.roster, "terminated_at")
-            .where(F.isnotnull("terminated_at"))
-            .select(F.col("user_id").alias("employee"), "terminated_at")
-        )
-        shown = ("event_id", "user_id", "system", "event_time")
-        # Copies of one event differ in nothing but the input partition that they come from.
-        sign_ins = stream.where(succeeded()).select(
-            *shown, folded("user_id").alias("employee"), F.spark_partition_id().alias("origin")
-        )
-        alerts = lookup(sign_ins, leavers, ["employee"], "inner", spread_by="origin").where(
-            F.col("event_time") > F.col("terminated_at")
-        )
-        # Repeats are dropped last, so that only the alerts are kept as state.
-        return first_deliveries(alerts.select(*shown, "terminated_at"))
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Work out the leavers once, then follow the log."""
+        self._known_leavers = materialize(self._leavers)
+        return super().start(stream, every)
 
     def _commit(self, batch: DataFrame, number: int) -> None:
+        sign_ins = batch.where(succeeded()).select(
+            "event_id",
+            "user_id",
+            "system",
+            "event_time",
+            folded("user_id").alias("employee"),
+            # Copies of one event differ in nothing but the input partition that they come from.
+            F.xxhash64("event_id", F.spark_partition_id()).alias("origin"),
+        )
         hours = F.floor(seconds_between("terminated_at", "event_time") / SECONDS_PER_HOUR)
         late = past_removal_deadline(F.col("event_time"))
-        alerts = batch.withColumns({"hours_after": hours, "past_deadline": late})
-        self._alerts.commit(alerts, number)
+        alerts = (
+            lookup(sign_ins, self._known_leavers, ["employee"], "inner", spread_by="origin")
+            .where(F.col("event_time") > F.col("terminated_at"))
+            .drop("origin")
+            .distinct()
+            .withColumns({"hours_after": hours, "past_deadline": late})
+        )
+        self._alerts.merge(materialize(alerts), version=number)
