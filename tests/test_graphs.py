@@ -3,14 +3,19 @@
 import random
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from itertools import pairwise
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
-from tests.builders import tuples
+from tests.builders import frame, tuples
+from tickmark.operators.access.roles import inherited_privilege
 from tickmark.plans import graphs
 from tickmark.plans.frames import constant_rows
 from tickmark.plans.graphs import connected_components, distances_to, strong_components
 from tickmark.plans.hierarchy import nearest_above, totals_below
+from tickmark.plans.staging import staging_path, staging_scope
 
 
 def chain(name: str, length: int, closed: bool = False) -> list[tuple[str, str]]:
@@ -72,10 +77,10 @@ def mutually_reachable(edges) -> set[frozenset]:
     return {group for group in found if len(group) > 1}
 
 
-def check_distances(edges, frame):
+def check_distances(edges, graph):
     reach = reach_of_all(edges)
     targets = {node for node in reach if node.endswith(("7", "99"))}
-    found = distances_to(frame, constant_rows(frame.sparkSession, zip(targets), "target string"))
+    found = distances_to(graph, constant_rows(graph.sparkSession, zip(targets), "target string"))
     assert tuples(found) == {
         (node, target, hops)
         for node in reach
@@ -84,13 +89,13 @@ def check_distances(edges, frame):
     }
 
 
-def check_connected_components(edges, frame):
+def check_connected_components(edges, graph):
     both_ways = edges + [(target, source) for source, target in edges]
-    assert groups(connected_components(frame)) == mutually_reachable(both_ways)
+    assert groups(connected_components(graph)) == mutually_reachable(both_ways)
 
 
-def check_strong_components(edges, frame):
-    assert groups(strong_components(frame)) == mutually_reachable(edges)
+def check_strong_components(edges, graph):
+    assert groups(strong_components(graph)) == mutually_reachable(edges)
 
 
 CHECKS = (check_distances, check_connected_components, check_strong_components)
@@ -129,6 +134,26 @@ def test_a_hub_neither_multiplies_edges_nor_slows_a_long_chain(spark, monkeypatc
     assert len(jump_counts) <= 11 and max(jump_counts) <= len(edges)
 
 
+def test_a_chain_of_privileged_roles_is_searched_from_the_one_role_held(spark, monkeypatch):
+    roles = ["Clerk", *(f"admin {n}" for n in range(1_000))]
+    links = [{"role_name": outer, "included_role": inner} for outer, inner in pairwise(roles)]
+    relax, staged_pairs = graphs._relaxed, []
+
+    def recording(known, jumps):
+        relaxed = relax(known, jumps)
+        staged_pairs.append(relaxed[0].count())
+        return relaxed
+
+    monkeypatch.setattr(graphs, "_relaxed", recording)
+    with staging_scope(spark):
+        held, nested = frame(spark, "access_records", [{}]), frame(spark, "role_links", links)
+        found = inherited_privilege(held, nested)
+        assert tuples(found, "privileged_roles", "nearest_role", "hops") == {(1_000, "admin 0", 1)}
+        scratch = Path(urlparse(staging_path(spark)).path).parent
+        assert len(list(scratch.iterdir())) <= 3
+    assert sum(staged_pairs) <= 4 * len(roles)
+
+
 PARENTS = dict(
     tangle("n", 150, 400)
     + chain("deep", 200)

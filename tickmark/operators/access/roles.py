@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmark.functions.text import folded, folded_columns, none_empty
-from tickmark.operators.access.policy import AccessPolicy
-from tickmark.plans.graphs import distances_to
+from tickmark.operators.access.policy import STANDARD_POLICY, AccessPolicy
+from tickmark.plans.graphs import distances_between, distances_to
 from tickmark.plans.skew import lookup
 
 
@@ -15,14 +15,19 @@ def _inclusions(role_links: DataFrame) -> DataFrame:
 
 
 def inherited_privilege(
-    records: DataFrame, role_links: DataFrame, policy: AccessPolicy = AccessPolicy()
+    records: DataFrame, role_links: DataFrame, policy: AccessPolicy = STANDARD_POLICY
 ) -> DataFrame:
     """List entitlements whose role looks ordinary but includes a privileged one, at any depth."""
     inclusions = _inclusions(role_links)
     privileged = inclusions.where(policy.is_privileged("dst")).select(F.col("dst").alias("target"))
-    reach = (
-        distances_to(inclusions, privileged)
+    ordinary = (
+        records.select(folded("role").alias("node"))
+        .distinct()
         .where(~policy.is_privileged("node"))
+        .join(inclusions.select(F.col("src").alias("node")).distinct(), "node", "semi")
+    )
+    reach = (
+        distances_between(inclusions, ordinary, privileged)
         .groupBy("node")
         .agg(
             F.count("*").alias("privileged_roles"),

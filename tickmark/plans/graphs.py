@@ -1,11 +1,13 @@
 """Reachability and components of graphs given as `src`, `dst` edges between text nodes.
 
 Every loop runs until its result stops changing, with no limit on path length, and stores each
-pass so that a lost executor costs only the tasks it was running.
+pass so that a lost executor costs only the tasks it was running. A pass is deleted as soon as the
+next one is stored.
 """
 
 import itertools
 from collections.abc import Iterator
+from contextlib import closing
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +19,7 @@ from tickmark.plans.staging import (
     materialize,
     materialize_counted,
     materialize_measured,
+    release,
     run_together,
 )
 
@@ -34,26 +37,44 @@ def distances_to(edges: DataFrame, targets: DataFrame) -> DataFrame:
     node has taken over what a neighbour knows, its edge is extended past that neighbour, which
     covers a plain chain of n edges in about log2(n) passes. Returns `node`, `target` and `hops`.
     """
-    jumps = links = materialize(_simple(edges).withColumn("length", F.lit(1).cast("long")))
+    jumps = materialize(_simple(edges).withColumn("length", F.lit(1).cast("long")))
     known = materialize(
         targets.distinct().select(F.col("target").alias("node"), "target", F.lit(0).alias("hops"))
     )
     for _ in range(_PASSES_BEFORE_BYPASSES):
+        spent = known, jumps
         (known, improvements), (jumps, jump_count) = run_together(
             edges.sparkSession, [partial(_relaxed, known, jumps), partial(_extended, jumps)]
         )
+        release(*spent)
         if not (improvements and jump_count):
             break
     else:
-        with_bypasses = _ever_more_bypasses(links)
-        while improvements:
-            known, improvements = _relaxed(known, next(with_bypasses))
-    return known.withColumn("hops", F.col("hops").cast("int"))
+        with closing(_ever_more_bypasses(_simple(edges))) as with_bypasses:
+            while improvements:
+                spent, (known, improvements) = known, _relaxed(known, next(with_bypasses))
+                release(spent)
+    release(jumps)
+    return known.select("node", "target", F.col("hops").cast("int"))
+
+
+def distances_between(edges: DataFrame, sources: DataFrame, targets: DataFrame) -> DataFrame:
+    """Give the fewest `hops` from each `node` of the sources to each `target` that it reaches.
+
+    The search starts from the smaller of the two sets, and so never holds more pairs than that
+    set's size times the number of nodes, however large the other is.
+    """
+    sources, n_sources = materialize_counted(sources.distinct())
+    targets, n_targets = materialize_counted(targets.distinct())
+    if n_targets < n_sources:
+        return lookup(distances_to(edges, targets), sources, ["node"], "semi", spread_by="target")
+    reached = distances_to(_reversed(edges), sources.toDF("target")).toDF("target", "node", "hops")
+    return lookup(reached, targets, ["target"], "semi", spread_by="node")
 
 
 def _relaxed(known: DataFrame, jumps: DataFrame) -> tuple[DataFrame, int]:
     """Pass distances back along the jumps; return them and how many are new or shorter."""
-    at_ends = known.withColumnRenamed("node", "dst")
+    at_ends = known.select(F.col("node").alias("dst"), "target", "hops")
     offered = lookup(jumps, at_ends, ["dst"], "inner", spread_by="src")
     best, progress = materialize_measured(
         known.selectExpr("node", "target", "hops", "hops AS former")
@@ -62,7 +83,7 @@ def _relaxed(known: DataFrame, jumps: DataFrame) -> tuple[DataFrame, int]:
         .agg(F.min("hops").alias("hops"), F.min("former").alias("former")),
         improvements=F.count_if(~F.equal_null(F.col("hops"), F.col("former"))),
     )
-    return best.drop("former"), progress["improvements"]
+    return best, progress["improvements"]
 
 
 def _extended(jumps: DataFrame) -> tuple[DataFrame, int]:
@@ -82,10 +103,15 @@ def _ever_more_bypasses(edges: DataFrame) -> Iterator[DataFrame]:
     Each step takes a share of the nodes out of a working copy and adds the edges that replace them.
     """
     edges = thinned = edges.select("src", "dst", F.lit(1).cast("long").alias("length"))
-    for seed in itertools.count():
-        thinned = materialize(_thinned(thinned, seed))
-        edges = materialize(_shortest(edges.union(thinned)))
-        yield edges
+    try:
+        for seed in itertools.count():
+            spent = thinned, edges
+            thinned = _thinned(thinned, seed)
+            edges = materialize(_shortest(edges.union(thinned)))
+            release(*spent)
+            yield edges
+    finally:
+        release(thinned, edges)
 
 
 def _thinned(edges: DataFrame, seed: int) -> DataFrame:
@@ -100,7 +126,9 @@ def _thinned(edges: DataFrame, seed: int) -> DataFrame:
     )
     onward = lookup(edges, winners, ["src"], "semi", spread_by="dst")
     staying = lookup(edges, winners, ["src"], "anti", spread_by="dst")
-    return _continued(staying, onward, "left")
+    bypassed = materialize(_continued(staying, onward, "left"))
+    release(winners)
+    return bypassed
 
 
 def _continued(edges: DataFrame, onward: DataFrame, how: str) -> DataFrame:
@@ -161,6 +189,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = _least_upstream(remaining, undirected=True).select(
         _unscrambled("node").alias("leader"), _unscrambled("label")
     )
+    release(links, remaining)
     return lookup(leaders, labels, ["leader"], spread_by="node").select(
         "node", F.coalesce("label", "leader").alias("component")
     )
@@ -178,12 +207,13 @@ def strong_components(edges: DataFrame) -> DataFrame:
     while size:
         marks = materialize(_least_both_ways(remaining))
         settled = F.col("upstream") == F.col("downstream")
-        found.append(
-            marks.where(settled).select(_unscrambled("node"), F.col("upstream").alias("component"))
-        )
+        members = marks.where(settled).select(_unscrambled("node"), "upstream")
+        found.append(materialize(members.toDF("node", "component")))
         open_marks = marks.where(~settled).select("node", F.struct("upstream", "downstream"))
         marked = with_both_ends(remaining, open_marks.toDF("node", "mark"), "mark")
+        spent = remaining, marks
         remaining, size = _trimmed(marked.where(F.col("src_mark") == F.col("dst_mark")))
+        release(*spent)
     return union_all(found)
 
 
@@ -214,11 +244,12 @@ def _trimmed(edges: DataFrame) -> tuple[DataFrame, int]:
     edges, size = materialize_counted(edges.select("src", "dst"))
     size_before = float("inf")
     while 0 < size < _WORTHWHILE_TRIM * size_before:
-        size_before = size
+        spent, size_before = edges, size
         passable = _degrees(edges).where((F.col("incoming") > 0) & (F.col("outgoing") > 0))
         edges, size = materialize_counted(
             with_both_ends(edges, passable, "outgoing").select("src", "dst")
         )
+        release(spent)
     return edges, size
 
 
@@ -268,8 +299,11 @@ def _least_upstream(edges: DataFrame, undirected: bool = False) -> DataFrame:
         ]
         if undirected:
             offers.append(_offers(news, "former", "label"))
+        spent = labels
         labels, progress = materialize_measured(_best_offers(*offers), changes=F.count_if(improved))
+        release(spent)
         if not progress["changes"]:
+            with_bypasses.close()
             return labels.select("node", "label")
         if passes >= _PASSES_BEFORE_BYPASSES and not undirected:
             edges = next(with_bypasses)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickmark.plans.frames import union_all
 from tickmark.plans.skew import lookup
-from tickmark.plans.staging import materialize, materialize_measured
+from tickmark.plans.staging import materialize, materialize_measured, release
 
 
 def nearest_above(nodes: DataFrame) -> DataFrame:
@@ -27,14 +27,17 @@ def nearest_above(nodes: DataFrame) -> DataFrame:
         "node", F.col("node").alias("at"), F.lit(0).alias("steps"), F.lit(True).alias("arrived")
     )
     climbing = nodes.where(~F.col("eligible")).select(*first_step, F.lit(False).alias("arrived"))
+    walks = arrived.unionByName(climbing)
     while True:
-        moved, progress = materialize_measured(
-            _continue_from(climbing, arrived.unionByName(climbing)),
-            arrivals=F.count_if("arrived"),
-            walkers=F.count("*"),
+        moved = _continue_from(climbing, walks).withColumn("moved", F.lit(True))
+        spent = walks
+        walks, progress = materialize_measured(
+            union_all([arrived, moved]),
+            arrivals=F.count_if(F.col("moved") & F.col("arrived")),
+            walkers=F.count("moved"),
         )
-        arrived = arrived.unionByName(moved.where("arrived"))
-        climbing = moved.where(~F.col("arrived"))
+        release(spent)
+        arrived, climbing = walks.where("arrived").drop("moved"), walks.where(~F.col("arrived"))
         # Once a pass brings nobody to an eligible node, the rest have none above them.
         if progress["arrivals"] in (0, progress["walkers"]):
             break
@@ -74,11 +77,13 @@ def totals_below(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
     )
     receivers_before = None
     while True:
+        spent = state
         state, progress = materialize_measured(
             _double_reach(state, weights),
             receivers=F.count_if("received"),
             unsettled=F.count_if(F.col("received") & F.col("least_fell")),
         )
+        release(spent)
         # Nodes stop receiving once the reach exceeds their height, except those on a loop.
         if progress["receivers"] in (0, receivers_before) and not progress["unsettled"]:
             break
