@@ -94,6 +94,16 @@ def test_categories_come_from_training_rows_and_descriptions_alone(spark):
     assert column(suggested, "predicted_category")[3:] == ["premises"] * 2 + ["identity"] * 2
 
 
+def test_forty_thousand_categories_are_told_apart(spark):
+    register = spark.range(80_000).selectExpr(
+        "id AS row_id",
+        "concat('kind ', id div 2) AS category",
+        "concat('the risk of ', translate(id div 2, '0123456789', 'bcdfghjklm')) AS risk_description",
+    )
+    held_out = suggest_categories(register).where("split = 'test'")
+    assert held_out.where("predicted_category = category").count() == 16_000
+
+
 @pytest.mark.parametrize(("category", "suggestion"), [("Only", "only"), (None, None)])
 def test_categories_with_one_label_or_none(spark, category, suggestion):
     register = frame(spark, "risk_register", [{"category": category}, {"category": None}])

@@ -57,8 +57,8 @@ def test_each_control_fires_on_exactly_its_cases(scored):
     }
 
 
-def test_every_half_step_score_matches_decimal_arithmetic(scored):
-    steps = [Decimal(halves) / 2 for halves in range(2, 11)]
+def test_every_score_in_tenths_matches_decimal_arithmetic(scored):
+    steps = [Decimal(tenths) / 10 for tenths in range(10, 51)]
     left = {"none": "1", "low": "0.75", "medium": "0.5", "high": "0.25", "full": "0"}
     cases = list(product(steps, steps, left))
     exact = (likelihood * impact * Decimal(left[word]) for likelihood, impact, word in cases)
@@ -97,6 +97,17 @@ def test_the_heat_map_shows_inherent_risk_in_all_25_cells(scored):
     assert column(pages, "risk_ids", order_by="page") == [["K002", "K003"], ["K001"]]
 
 
+def test_the_grid_cuts_fractions_off_and_rates_its_cells(scored):
+    rows = [risk(4.9, 2.9, "full", status="Closed"), risk(4, 2), risk(1, 5), risk(5.1, 1)]
+    assert heat_map.grid(scored(*rows)).orderBy("grid_row").collect() == [
+        (5, 1, "5-Almost Certain", 0, 0, 0, 0, 0, ["Medium", "High", "High", "Critical", "Critical"]),
+        (4, 2, "4-Likely", 0, 2, 0, 0, 0, ["Low", "Medium", "High", "High", "Critical"]),
+        (3, 3, "3-Possible", 0, 0, 0, 0, 0, ["Low", "Medium", "Medium", "High", "High"]),
+        (2, 4, "2-Unlikely", 0, 0, 0, 0, 0, ["Low", "Low", "Medium", "Medium", "High"]),
+        (1, 5, "1-Rare", 0, 0, 0, 0, 1, ["Low", "Low", "Low", "Low", "Medium"]),
+    ]
+
+
 def test_the_summary_counts_stale_risks_twice_and_rounds_half_to_even(spark):
     rows = [risk(1, 1, "none", mitigation_due_date=days_ago(99)), risk(1, 1.5, "low"), risk(9, 1)]
     register = frame(spark, "risk_register", rows)

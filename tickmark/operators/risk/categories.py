@@ -1,52 +1,94 @@
-"""Suggesting a category for a risk from the words of its description."""
+"""Suggesting a category for a risk from the words of its description.
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+The model is naive Bayes, held in a table and applied by a join, so it takes any number of words and
+categories.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmark.functions.text import folded, words
 from tickmark.operators.learning import TRAIN, split_by_row_id
+from tickmark.plans.skew import lookup
+from tickmark.plans.staging import materialize, materialize_measured
 
-# Every task holds the model, one weight per category and hash slot. With very many categories
-# there are fewer slots, so that it never exceeds 64 MB.
-_MODEL_WEIGHTS = 2**23
-_HASH_SLOTS = 2**14
-MAX_CATEGORIES = 2**15
+# A word speaks for the categories that have at least this share of the rows using it. A word that
+# is spread more thinly than that tells nothing, and is joined to no category.
+_TELLING_SHARE = 0.01
 
 
 def suggest_categories(register: DataFrame) -> DataFrame:
     """Predict a category, with a confidence, for every row of a register.
 
-    A naive Bayes model learns from four in five labelled rows, in one pass; the fifth shows how
-    often it is right.
+    The model learns from four in five labelled rows; the fifth shows how often it is right. A
+    description without a telling word gets the commonest category.
     """
     category = F.nullif(folded("category"), F.lit(""))
     rows = register.select(
         "row_id",
         F.when(category.isNull(), "unlabelled").otherwise(split_by_row_id()).alias("split"),
         category.alias("category"),
-        words("risk_description").alias("words"),
+        F.sort_array(F.array_distinct(words("risk_description"))).alias("words"),
     )
-    is_train = F.col("split") == TRAIN
-    by_size = rows.where(is_train).groupBy("category").count().orderBy(F.desc("count"), "category")
-    known = [row.category for row in by_size.take(MAX_CATEGORIES + 1)]
-    if len(known) > MAX_CATEGORIES:
-        raise ValueError(f"with over {MAX_CATEGORIES} values, category is free text, not a label")
-    if not known:
-        return rows.drop("words").withColumns(
-            {"predicted_category": F.lit(None).cast("string"), "confidence": F.lit(0.0)}
-        )
+    train = rows.where(F.col("split") == TRAIN)
+    sizes, seen = materialize_measured(
+        train.groupBy("category").agg(F.count("*").alias("size")),
+        rows=F.sum("size"),
+        most=F.max("size"),
+        commonest=F.min(F.struct(-F.col("size"), "category"))["category"],
+    )
+    n_train = seen["rows"] or 1
+    priors = sizes.select("category", (F.col("size") / n_train).alias("prior"))
+    best = materialize(_best_categories(rows.select("words").distinct(), _votes(train, priors)))
+    commonest = F.lit(seen["commonest"]).cast("string")
+    confidence = F.coalesce("confidence", F.lit((seen["most"] or 0) / n_train))
+    return lookup(rows, best, ["words"]).select(
+        "row_id",
+        "split",
+        "category",
+        F.coalesce("best", commonest).alias("predicted_category"),
+        F.round(confidence, 6).alias("confidence"),
+    )
+
 
-    slots = min(_HASH_SLOTS, _MODEL_WEIGHTS // len(known))
-    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=slots)
-    labeller = StringIndexerModel.from_labels(known, "category", "label", handleInvalid="skip")
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=known)
-    encoded = hasher.transform(rows)
-    # Most hash slots stay empty, and heavier smoothing of them would swamp the small categories.
-    model = NaiveBayes(smoothing=0.05).fit(labeller.transform(encoded.where(is_train)))
-    confidence = F.round(F.array_max(vector_to_array(F.col("probability"))), 6)
-    return namer.transform(model.transform(encoded)).select(
-        "row_id", "split", "category", "predicted_category", confidence.alias("confidence")
+def _votes(train: DataFrame, priors: DataFrame) -> DataFrame:
+    """List for each word the categories it speaks for, and the log of how much likelier it makes them."""
+    uses = materialize(
+        train.select("category", F.explode("words").alias("word")).groupBy("word", "category").count()
+    )
+    totals = materialize(uses.groupBy("word").agg(F.sum("count").alias("total")))
+    telling = lookup(uses, totals, ["word"], spread_by="category").where(
+        F.col("count") >= F.col("total") * _TELLING_SHARE
+    )
+    # As a decimal, a sum of these does not depend on the order of its terms.
+    lift = F.expr("CAST(ln((count + prior) / (total + 1) / prior) AS decimal(8,5)) AS lift")
+    return materialize(
+        lookup(telling, priors, ["category"], spread_by="word")
+        .groupBy("word")
+        .agg(F.collect_list(F.struct("category", "prior", lift)).alias("votes"))
+    )
+
+
+def _best_categories(descriptions: DataFrame, votes: DataFrame) -> DataFrame:
+    """Give each set of `words` that has a telling one its `best` category and a `confidence`."""
+    keyed = materialize(descriptions.withColumn("key", F.unhex(F.md5(F.to_json("words")))))
+    spoken = keyed.select("key", F.explode("words").alias("word"))
+    own = Window.partitionBy("key")
+    # A word that is silent on a category leaves it at most the telling share.
+    silence = F.log(F.least(F.lit(1.0), _TELLING_SHARE / F.col("prior")))
+    score = F.log("prior") + F.sum("lift") + (F.col("telling") - F.count("*")) * silence
+    return (
+        lookup(spoken, votes, ["word"], "inner", spread_by="key")
+        .withColumn("telling", F.count("*").over(own))
+        .select("key", "telling", F.inline("votes"))
+        .groupBy("key", "telling", "category", "prior")
+        .agg(score.alias("score"))
+        .withColumn("behind", F.max("score").over(own) - F.col("score"))
+        .groupBy("key")
+        .agg(
+            F.min(F.struct("behind", "category"))["category"].alias("best"),
+            (1 / F.sum(F.exp(-F.col("behind")))).alias("confidence"),
+        )
+        .join(keyed, "key")
+        .drop("key")
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickmark.functions.dates import time_column, time_literal, whole_days
+from tickmark.functions.dates import iso_date, time_column, time_literal, whole_days
 from tickmark.functions.text import first_that_applies, folded, is_blank, sentence
 from tickmark.operators.controls import (
     CRITICAL,
@@ -49,9 +49,9 @@ def overdue_severity() -> Column:
 
 
 def with_mitigation_age(risks: DataFrame, as_of: Moment) -> DataFrame:
-    """Add `days_overdue`, negative before the due date and 0 without one, and `is_overdue`."""
-    days = whole_days(time_column(risks, "mitigation_due_date"), time_literal(as_of))
-    aged = risks.withColumn("days_overdue", F.zeroifnull(days))
+    """Add `due_at`, `days_overdue` (negative before that time, 0 without one) and `is_overdue`."""
+    dated = risks.withColumn("due_at", time_column(risks, "mitigation_due_date"))
+    aged = dated.withColumn("days_overdue", F.zeroifnull(whole_days("due_at", time_literal(as_of))))
     return aged.withColumn("is_overdue", (F.col("days_overdue") > 0) & is_live())
 
 
@@ -82,8 +82,9 @@ def governance_controls() -> list[Control]:
             broken=F.col("is_overdue"),
             severity=overdue_severity(),
             detail=sentence(
-                "The action on %s is %s days late and stands at %s.",
+                "The action on %s was due on %s, is %s days late and stands at %s.",
                 "risk_id",
+                iso_date("due_at"),
                 "days_overdue",
                 "status",
             ),

@@ -57,8 +57,14 @@ def valid_risks(register: DataFrame) -> DataFrame:
 
 
 def score_risks(register: DataFrame) -> DataFrame:
-    """Score and rate the valid rows. The residual score is rounded half-even, then rated."""
+    """Score and rate the valid rows. The residual score is rounded half-even, then rated.
+
+    Products are taken in decimal, since in binary 1.5 times 3.3 falls just short of 4.95.
+    """
     factor = F.col("control_factor")
+    likelihood, impact = (F.col(axis).try_cast("decimal(17,16)") for axis in AXES)
+    inherent = (likelihood * impact).cast("decimal(34,32)")
+    residual = F.bround(inherent * (1 - factor).cast("decimal(3,2)"), 1)
     return (
         valid_risks(register)
         .withColumn("effectiveness", folded("control_effectiveness"))
@@ -66,11 +72,11 @@ def score_risks(register: DataFrame) -> DataFrame:
             {
                 "likelihood_label": translated("likelihood", LIKELIHOOD_LABELS),
                 "impact_label": translated("impact", IMPACT_LABELS),
-                "inherent_score": F.col("likelihood") * F.col("impact"),
+                "inherent_score": inherent.cast("double"),
                 "control_factor": translated("effectiveness", CONTROL_FACTORS, default=0.0),
             }
         )
-        .withColumn("residual_score", F.rint(F.col("inherent_score") * (1 - factor) * 10) / 10)
+        .withColumn("residual_score", residual.cast("double"))
         .withColumns(
             {
                 "reduction_pct": (factor * 100).cast("int"),

@@ -23,6 +23,11 @@ def _rating(score: str) -> str:
         WHEN {score} BETWEEN 20 AND 25 THEN 'Critical' ELSE 'Unknown' END"""
 
 
+def _in_units(score: str) -> str:
+    """Write a score of one whole digit as a whole number of its sixteenth decimals."""
+    return f"try_cast(rpad(replace({score}::VARCHAR, '.', ''), 17, '0') AS HUGEINT)"
+
+
 SCORING = f"""
 valid_risks AS (
     SELECT * FROM (
@@ -31,11 +36,12 @@ valid_risks AS (
     WHERE likelihood BETWEEN 1 AND 5 AND impact BETWEEN 1 AND 5),
 scores AS (
     SELECT *, {fold("control_effectiveness")} AS effectiveness,
-        likelihood * impact AS inherent_score,
+        {_in_units("likelihood")} * {_in_units("impact")} AS inherent_units,
+        (inherent_units || 'e-32')::DOUBLE AS inherent_score,
         25 * coalesce(list_position(['low', 'medium', 'high', 'full'], effectiveness), 0)
             AS reduction_pct,
         reduction_pct / 100 AS control_factor,
-        round_even(inherent_score * (1 - control_factor) * 10, 0) / 10 AS residual_score,
+        {half_even("inherent_units * (100 - reduction_pct)", str(10**33))} / 10 AS residual_score,
         coalesce({whole_days(time("mitigation_due_date"))}, 0) AS days_overdue,
         {fold("status")} NOT IN ('closed', 'resolved') AS live
     FROM valid_risks),
