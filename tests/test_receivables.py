@@ -1,6 +1,7 @@
 """Aging, customer exposure and the ledger tests, with results worked out by hand."""
 
 import random
+from bisect import bisect
 from datetime import datetime
 from fractions import Fraction
 from itertools import accumulate, combinations
@@ -143,19 +144,27 @@ def test_rebilling_is_judged_against_the_previous_equal_invoice(raw):
     }
 
 
-@pytest.mark.parametrize(("size", "start"), [(40, Fraction(1, 2)), (7, Fraction(1))])
+@pytest.mark.parametrize(
+    ("size", "start"), [(40, Fraction(1, 2)), (7, Fraction(1)), (200_000, Fraction(1, 1009))]
+)
 def test_monetary_units_are_hit_as_in_a_walk_down_the_ledger(items, size, start):
     balances = random.Random(1).choices([1, 5, 25, 2_000], [9, 9, 9, 1], k=200)
     rows = [invoice(1, balance, row_id=1_000 * number) for number, balance in enumerate(balances)]
     points = [(k + start) * sum(balances) / size for k in range(size)]
     hits = {
-        1_000 * number: sum(end - balances[number] < point <= end for point in points)
+        1_000 * number: bisect(points, end) - bisect(points, end - balances[number])
         for number, end in enumerate(accumulate(balances))
     }
     drawn = substantive.monetary_unit_sample(items(*rows), size, start)
     assert tuples(drawn, "row_id", "hits") == {hit for hit in hits.items() if hit[1]}
 
 
+@pytest.mark.parametrize(("start", "hit"), [("1/1009", 1), (Fraction(10**40 + 1, 1009 * 10**40), 2)])
+def test_the_first_point_lies_exactly_where_it_is_asked_for(items, start, hit):
+    drawn = substantive.monetary_unit_sample(items(invoice(1, 1), invoice(1, 1008)), 1, start)
+    assert tuples(drawn, "row_id") == {(hit,)}
+
+
 def one_edit_apart(one: str, other: str) -> bool:
     shorter, longer = sorted((one, other), key=len)
     if len(shorter) == len(longer):

@@ -1,11 +1,12 @@
 """Aged open items summed per customer: ranking and concentration."""
 
+from collections.abc import Mapping
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickmark.functions.numbers import ratio, total
+from tickmark.functions.numbers import ratio, sum_or_zero, total
 from tickmark.operators.controls import CRITICAL, HIGH
 from tickmark.operators.receivables.ledger import BUCKETS, bucket_column_name
 from tickmark.plans.ordering import number_rows
@@ -68,16 +69,26 @@ def customer_summary(items: DataFrame) -> DataFrame:
     return ranked.select("customer", "customer_rank", *summed.columns[1:])
 
 
-def _leaders(items: DataFrame, n: int) -> DataFrame:
-    """Give the first n customers by rank, beside the totals of the whole ledger.
+def _leaders(items: DataFrame, n: int, **sums: Column) -> DataFrame:
+    """Give the totals of the whole ledger, marked `is_ledger`, and of the first n customers.
 
     The rollup yields both in one scan, and the window sees only the n + 1 rows that are kept.
     """
+    sums |= {"owed": positive_total()}
+    added = ("invoice_count", "total_balance", "overdue_balance", *sums)
+    customers = items.groupBy("customer").agg(
+        *_totals(), *(value.alias(name) for name, value in sums.items())
+    )
+    types = dict(customers.dtypes)
     order = [F.desc("is_ledger"), *_exposure_order()]
     kept = Window.orderBy(*order)
     return (
-        items.rollup("customer")
-        .agg(F.grouping("customer").alias("is_ledger"), positive_total().alias("owed"), *_totals())
+        customers.rollup("customer")
+        .agg(
+            (F.grouping("customer") == 1).alias("is_ledger"),
+            F.max("max_days_past_due").alias("max_days_past_due"),
+            *(F.sum(name).cast(types[name]).alias(name) for name in added),
+        )
         .orderBy(*order)
         .limit(n + 1)
         .withColumns(
@@ -87,7 +98,6 @@ def _leaders(items: DataFrame, n: int) -> DataFrame:
                 "positive_exposure": F.first("owed").over(kept),
             }
         )
-        .where(F.col("is_ledger") == 0)
     )
 
 
@@ -100,7 +110,8 @@ def require_top(n: int) -> None:
 def top_customers(items: DataFrame, n: int = 10) -> DataFrame:
     """Give the n customers with the largest overdue balance and their share of all overdue debt."""
     require_top(n)
-    return _leaders(items, n).select(
+    leaders = _leaders(items, n).where(~F.col("is_ledger"))
+    return leaders.select(
         "customer",
         "customer_rank",
         "invoice_count",
@@ -110,31 +121,53 @@ def top_customers(items: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+def _most_concentrated(threshold_pct: float) -> int:
+    """Return how many customers can reach a threshold at most. They lead the ranking."""
+    if not 0 < threshold_pct <= 100:
+        raise ValueError(f"threshold_pct must be above 0 and at most 100, got {threshold_pct}")
+    return int(100 / Decimal(str(threshold_pct)))
+
+
+def _reaches(percent: float) -> Column:
+    overdue = F.col("overdue_balance")
+    return (overdue > 0) & (overdue * 100 >= F.col("positive_exposure") * Decimal(str(percent)))
+
+
 def concentration(
     items: DataFrame,
     threshold_pct: float = CONCENTRATION_PCT,
     critical_pct: float = CRITICAL_CONCENTRATION_PCT,
 ) -> DataFrame:
-    """List the customers whose overdue balance is a large share of all positive balances.
-
-    No more than 100 / `threshold_pct` customers can reach the threshold, and they lead the ranking.
-    """
-    if not 0 < threshold_pct <= 100:
-        raise ValueError(f"threshold_pct must be above 0 and at most 100, got {threshold_pct}")
+    """List the customers whose overdue balance is a large share of all positive balances."""
     overdue, exposure = F.col("overdue_balance"), F.col("positive_exposure")
-
-    def reaches(percent: float) -> Column:
-        return overdue * 100 >= exposure * Decimal(str(percent))
-
     return (
-        _leaders(items, int(100 / Decimal(str(threshold_pct))))
-        .where((overdue > 0) & reaches(threshold_pct))
+        _leaders(items, _most_concentrated(threshold_pct))
+        .where(~F.col("is_ledger") & _reaches(threshold_pct))
         .select(
             "customer",
             overdue,
             exposure,
             ratio(overdue * 100, exposure).alias("exposure_pct"),
             "max_days_past_due",
-            F.when(reaches(critical_pct), CRITICAL).otherwise(HIGH).alias("severity"),
+            F.when(_reaches(critical_pct), CRITICAL).otherwise(HIGH).alias("severity"),
         )
     )
+
+
+def ledger_figures(
+    items: DataFrame, sums: Mapping[str, Column], threshold_pct: float = CONCENTRATION_PCT
+) -> DataFrame:
+    """Give one row from one scan: the named sums or counts of items, and facts about customers.
+
+    Those are `invoice_count`, `customers`, how many are `concentrated`, and the `top_customer`.
+    """
+    is_ledger = F.col("is_ledger")
+    own_names = {name: f"_{name}" for name in sums}
+    extra = {own_names[name]: value for name, value in sums.items()}
+    extra["customers"] = F.lit(1).cast("long")
+    totals = own_names | {"invoice_count": "invoice_count", "customers": "customers"}
+    return _leaders(items, _most_concentrated(threshold_pct), **extra).agg(
+        *(sum_or_zero(F.when(is_ledger, F.col(own))).alias(name) for name, own in totals.items()),
+        F.count_if(~is_ledger & _reaches(threshold_pct)).alias("concentrated"),
+        F.max(F.when(F.col("customer_rank") == 1, F.col("customer"))).alias("top_customer"),
+    )

@@ -85,11 +85,12 @@ def item_exceptions(items: DataFrame, finding_types: Sequence[str] | None = None
 def all_exceptions(items: DataFrame, threshold_pct: float = CONCENTRATION_PCT) -> DataFrame:
     """Give the exceptions of all items, and one without a `row_id` per concentrated customer."""
     detail = sentence(
-        "The overdue debt of %s, %s, makes up %s% of positive AR of %s.",
+        "The overdue debt of %s, %s, makes up %s% of positive AR of %s. Threshold: %s%.",
         "customer",
         money_text("overdue_balance"),
         F.format_number("exposure_pct", 1),
         money_text("positive_exposure"),
+        F.lit(f"{threshold_pct:g}"),
     )
     advice = "Confirm the balance with the customer and reconsider how much credit they get."
     concentrated = concentration(items, threshold_pct).select(

@@ -1,6 +1,8 @@
 """Tests of the balances themselves: unapplied credits, double billing and confirmation."""
 
+from decimal import Decimal
 from fractions import Fraction
+from math import floor
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,14 +10,12 @@ from pyspark.sql import functions as F
 from tickmark.functions.numbers import AMOUNT, TOTAL, total
 from tickmark.functions.text import is_blank
 from tickmark.operators.receivables.ledger import UNKNOWN_CUSTOMER, clean_with_key
-from tickmark.plans.ordering import in_order, previous_row, running_total
+from tickmark.plans.ordering import in_order, number_rows, previous_row, running_total
 from tickmark.plans.skew import lookup
-from tickmark.plans.staging import materialize, materialize_measured
+from tickmark.plans.staging import materialize, materialize_measured, release
 
 REBILLING_DAYS = 14
 
-# The blocks that hold a selection point are broadcast, so their number is limited.
-MAX_SELECTION_POINTS = 100_000
 # A block spans 16,384 consecutive row ids.
 _BLOCK_BITS = 14
 
@@ -63,7 +63,8 @@ def duplicate_billing(raw: DataFrame, within_days: int = REBILLING_DAYS) -> Data
         .agg(F.min("row_id").alias("first_row"), F.count("invoice_key").alias("postings"))
         .where(F.col("postings") > 1)
     )
-    posted = lookup(invoices, first_postings, ["invoice_key"])
+    posted = materialize(lookup(invoices, first_postings, ["invoice_key"]))
+    release(invoices, first_postings)
     is_repeat = F.col("first_row") < F.col("row_id")
     candidates = posted.where(
         ~is_repeat.eqNullSafe(True) & ~F.col("is_anonymous") & F.isnotnull("invoice_date")
@@ -84,16 +85,16 @@ def duplicate_billing(raw: DataFrame, within_days: int = REBILLING_DAYS) -> Data
 
 
 def monetary_unit_sample(
-    items: DataFrame, size: int = 40, start: Fraction = Fraction(1, 2)
+    items: DataFrame, size: int = 40, start: Fraction | float | str = Fraction(1, 2)
 ) -> DataFrame:
     """Select debts in proportion to their balance, by `size` evenly spaced points on their sum.
 
-    `start` is where in its interval each point lies. The running sum is taken over blocks of row
-    ids, and only the blocks in which a point falls are opened, so the ledger is never shuffled.
+    `start` is exactly where in its interval each point lies. The running sum is taken over blocks
+    of row ids, and only the blocks in which a point falls are opened and sorted.
     """
-    if not 1 <= size <= MAX_SELECTION_POINTS:
-        raise ValueError(f"size must be from 1 to {MAX_SELECTION_POINTS}, got {size}")
-    start = Fraction(start).limit_denominator(1_000)
+    if size < 1:
+        raise ValueError(f"size must be at least 1, got {size}")
+    start = Fraction(str(start))
     if not 0 < start <= 1:
         raise ValueError(f"start must be above 0 and at most 1, got {start}")
     block = F.shiftright("row_id", _BLOCK_BITS)
@@ -101,37 +102,30 @@ def monetary_unit_sample(
     blocks, ledger = materialize_measured(
         debts.groupBy("block").agg(total("balance").alias("amount")), owed=total("amount")
     )
-    interval_scale = F.lit(ledger["owed"] or 1)
+    owed = ledger["owed"] or 1
+    # Amounts have four decimals, so cutting the offset to four moves no point across one of them.
+    offset = Decimal(f"{floor(Fraction(owed) * (1 - start) * 10_000)}e-4")
 
     def points_up_to(amount: Column) -> Column:
-        """Count the points at or below an amount, in whole-number arithmetic."""
-        shifted = amount * (size * start.denominator) + interval_scale * (
-            start.denominator - start.numerator
-        )
-        return F.call_function("div", shifted, interval_scale * start.denominator)
+        """Count the points at or below an amount, without rounding."""
+        return F.call_function("div", amount * size + F.lit(offset), F.lit(owed))
 
     end = F.col("end").cast(TOTAL)
     opening = (end - F.col("amount")).cast(TOTAL)
-    hit_blocks = (
+    hit_blocks = materialize(
         in_order(blocks, [], ["block"], end=running_total("amount"))
         .where(points_up_to(end) > points_up_to(opening))
         .select("block", opening.alias("opening"))
     )
     within_block = F.sum("balance").over(Window.partitionBy("block").orderBy("row_id"))
     cumulative = F.col("cumulative_balance")
-    return (
-        debts.join(F.broadcast(hit_blocks), "block")
+    shown = ("customer", "invoice_number", "balance", "cumulative_balance", "hits")
+    selected = materialize(
+        debts.join(hit_blocks, "block")
         .withColumn("cumulative_balance", (F.col("opening") + within_block).cast(TOTAL))
         .withColumn("hits", points_up_to(cumulative) - points_up_to(cumulative - F.col("balance")))
         .where(F.col("hits") > 0)
-        .select(
-            "row_id",
-            # At most `size` rows are left to number.
-            F.row_number().over(Window.orderBy("row_id")).cast("long").alias("sample_number"),
-            "customer",
-            "invoice_number",
-            "balance",
-            "cumulative_balance",
-            "hits",
-        )
+        .select("row_id", *shown)
     )
+    numbered = number_rows(selected, ["row_id"], "sample_number")
+    return numbered.select("row_id", "sample_number", *shown)

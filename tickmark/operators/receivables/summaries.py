@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickmark.functions.numbers import AMOUNT, sum_or_zero, to_cents, total
+from tickmark.functions.numbers import AMOUNT, to_cents, total
 from tickmark.operators.controls import ALL, CRITICAL, HIGH, breaches
 from tickmark.operators.receivables.customers import (
     CONCENTRATION_PCT,
     bucket_totals,
-    concentration,
+    ledger_figures,
     overdue_total,
     positive_total,
 )
 from tickmark.operators.receivables.exceptions import item_controls
 from tickmark.operators.receivables.ledger import BUCKETS
 from tickmark.period import Moment, as_date
-from tickmark.plans.frames import constant_rows, side_by_side, zero_filled
+from tickmark.plans.frames import constant_rows, zero_filled
 from tickmark.plans.staging import materialize_measured
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -52,24 +52,12 @@ def executive_summary(
         **bucket_totals(),
     }
     controls = item_controls()
-    customers = items.groupBy("customer").agg(
-        F.count("*").alias("open_invoices"),
-        F.sum(breaches(controls, HIGH) + breaches(controls, CRITICAL)).alias("grave_items"),
-        *(amount.alias(name) for name, amount in amounts.items()),
-    )
-    first = F.min(F.struct(-F.col("overdue_balance"), -F.col("net_balance"), "customer"))
-    ledger = customers.agg(
-        F.count("*").alias("customers"),
-        first["customer"].alias("top_customer"),
-        *(sum_or_zero(name).alias(name) for name in ("open_invoices", "grave_items")),
-        *(to_cents(total(name)).alias(name) for name in amounts),
-    )
-    concentrated = concentration(items, threshold_pct).agg(F.count("*").alias("concentrated"))
-    return side_by_side(ledger, concentrated).select(
+    grave_items = F.sum(breaches(controls, HIGH) + breaches(controls, CRITICAL))
+    return ledger_figures(items, amounts | {"grave_items": grave_items}, threshold_pct).select(
         F.lit(as_date(as_of)).alias("as_of"),
-        "open_invoices",
+        F.col("invoice_count").alias("open_invoices"),
         "customers",
-        *amounts,
+        *(to_cents(name).alias(name) for name in amounts),
         (F.col("grave_items") + F.col("concentrated")).alias("high_critical_findings"),
         F.coalesce("top_customer", F.lit("")).alias("top_customer"),
     )
