@@ -126,6 +126,15 @@ class _Maker:
         posting = {"changed_at": changed, "is_deleted": self.random.random() < 0.15}
         return posting | self.receivables()
 
+    def receipt(self) -> dict:
+        invoice = self.receivables()
+        return {
+            "banked_at": self.moment([23.99, 24, 500, 500, 2231.99, 2232]),
+            "payer": invoice["customer"],
+            "invoice_number": self.random.choice([self.key("AR-", 90), self.key("??", 5), None]),
+            "amount": invoice["balance"],
+        }
+
     def employee(self) -> dict:
         return {
             "user_id": self.key("e", 60) or "",
@@ -192,20 +201,14 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         "login_events": (make.sign_in, 800),
         "role_links": (make.role_link, 75),
         "sod_rules": (lambda: {side: f"R{make.random.randrange(14)}" for side in _SIDES}, 8),
+        "cash_receipts": (make.receipt, 500),
     }
     for table, (make_row, count) in makers.items():
         id_column = next(iter(TABLES[table]))
         rows = [{id_column: number * 997 - 5_000} | make_row() for number in range(count)]
-        if table in ("receivable_updates", "login_events"):
+        if table in ("receivable_updates", "login_events", "cash_receipts"):
             rows += make.random.choices(rows, k=40) + [rows[0]] * 100
         make.random.shuffle(rows)
         for part in range(3):
             write_file(folder / f"{table}.parquet" / f"{part}.parquet", table, rows[part::3])
     return str(folder)
-
-
-def write_empty_tables(folder: Path) -> str:
-    """Write all tables without any rows to a folder and return its path."""
-    for table in TABLES:
-        write_file(folder / f"{table}.parquet", table, [])
-    return str(folder)

@@ -91,6 +91,13 @@ def _ordinary(table: str, number: int) -> dict:
             "is_deleted": False,
             **invoice,
         },
+        "cash_receipts": {
+            "receipt_id": number,
+            "banked_at": datetime(2026, 8, 1) + timedelta(hours=number),
+            "payer": "Alder",
+            "invoice_number": f"AR-{number}",
+            "amount": "100",
+        },
         "export_files": {
             "file_id": number,
             "file_name": f"unit{number}.csv",
@@ -138,6 +145,13 @@ def write_file(path: Path, table: str, rows: Iterable[Mapping]) -> None:
     pq.write_table(arrow_table(table, rows), path)
 
 
+def write_folder(folder: Path, **tables: Iterable[Mapping]) -> str:
+    """Build a data folder with the given rows, and none in the other tables."""
+    for table in TABLES:
+        write_file(folder / f"{table}.parquet", table, tables.get(table, []))
+    return str(folder)
+
+
 def column(result: DataFrame, name: str, order_by: str = "row_id") -> list:
     """Fetch one column in the order of another."""
     return [row[name] for row in sorted(result.collect(), key=lambda row: row[order_by])]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tickmark.catalog import QUERIES
 
-FREE_WORDING = ("detail", "recommendation", "sampling_method", "location")
+FREE_WORDING = ("detail", "example_detail", "recommendation", "sampling_method", "location")
 
 
 def statement(name: str) -> str | None:

@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.awkward import write_awkward_tables, write_empty_tables
+from tests.awkward import write_awkward_tables
+from tests.builders import write_folder
 from tickmark.plans.skew import HOT_KEY_SETTING
 from tickmark.session import build_session
 
@@ -60,4 +61,4 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Tables without rows."""
-    return write_empty_tables(tmp_path_factory.mktemp("empty"))
+    return write_folder(tmp_path_factory.mktemp("empty"))

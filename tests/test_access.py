@@ -27,9 +27,10 @@ from tickmark.operators.access.findings import (
     all_findings,
     duplicate_findings,
     entitlement_findings,
+    policy_impact,
     with_login_recency,
 )
-from tickmark.operators.access.policy import AccessPolicy
+from tickmark.operators.access.policy import PROPOSED_POLICY, STANDARD_POLICY, AccessPolicy
 
 CASES = [
     ({}, {}),
@@ -204,3 +205,23 @@ def test_the_tracker_follows_findings_over_three_reviews(spark, records, tmp_pat
         ("returns", "repeat", first, third, None),
         ("fresh", "new", third, third, None),
     }
+
+
+def test_a_proposed_policy_adds_clears_and_regrades_findings(spark):
+    rows = [
+        {"last_login": days_ago(60)},
+        {"last_login": days_ago(61)},
+        {"last_login": days_ago(91), "system": "HR System"},
+        {"role": "Process Owner", "mfa_enabled": "No"},
+        {"role": "Redeployer", "access_level": "Admin"},
+    ]
+    records = frame(spark, "access_records", rows)
+    impact = policy_impact(records, AS_OF, STANDARD_POLICY, PROPOSED_POLICY)
+    assert tuples(impact.drop("user_id", "role", "system")) == {
+        (2, DORMANT, "new", None, "Medium"),
+        (3, DORMANT, "regraded", "High", "Medium"),
+        (4, MFA_SENSITIVE, "cleared", "Critical", None),
+        (4, MFA_STANDARD, "new", None, "Medium"),
+        (5, EXCESS_PRIVILEGE, "cleared", "High", None),
+    }
+    assert policy_impact(records, AS_OF, PROPOSED_POLICY, PROPOSED_POLICY).isEmpty()

@@ -5,11 +5,12 @@ import io
 from datetime import date
 from decimal import Decimal
 
-from tests.builders import MIDNIGHT, frame, tuples
+from tests.builders import MIDNIGHT, frame, tuples, write_folder
 from tests.comparison import assert_same_rows
 from tickmark.functions.csv_text import BYTE_ORDER_MARK, NULL_MARKERS
 from tickmark.operators.intake.deliveries import is_accepted, judge, stored_verdicts, unpack
 from tickmark.operators.intake.landing import LandingZone
+from tickmark.operators.intake.queries import export_evidence_reliability
 from tickmark.sources.layouts import LAYOUTS, LEDGER, RISK
 from tickmark.sources.tables import read_table
 
@@ -79,3 +80,28 @@ def test_only_a_newer_accepted_delivery_replaces_a_file(stressed, tmp_path):
     [refused] = zone.quarantine.read().collect()
     assert (refused.file_id, refused.csv_text) == (22, "Client\nrefused")
     assert "document number" in refused.advice[0]
+
+
+def test_files_are_rated_by_what_the_central_export_bears_out(spark, tmp_path):
+    ledger = [{"due_date": "5/1/26"}, {"due_date": "N/A"}]
+    whole, undated = "Alder,AR-1,5/1/26,100,Open", "Alder,AR-2,NULL,100,Open"
+    bodies = {
+        "good": [whole, whole],
+        "gappy": [whole, undated],
+        "padded": [whole, f" {whole}"],
+        "foreign": [whole.upper()],
+        "bare": [],
+    }
+    files = [{"file_name": name, "csv_text": "\n".join([HEADER, *bodies[name]])} for name in bodies]
+    files += [{"file_name": name, "csv_text": None} for name in ("good", "refused")]
+    data = write_folder(tmp_path, export_files=files, receivables=ledger)
+    assert tuples(export_evidence_reliability(spark, data, f"{data}/out").drop("dataset")) == {
+        ("good", 1, 2, 2, 0, "Reliable"),
+        ("gappy", 2, 2, 2, 1, "Partially Reliable"),
+        ("padded", 3, 2, 1, 0, "Partially Reliable"),
+        ("foreign", 4, 1, 0, 0, "Insufficient"),
+        ("bare", 5, 0, 0, 0, "Insufficient"),
+        ("refused", None, 0, 0, 0, "Insufficient"),
+    }
+    untraced = spark.read.parquet(f"{data}/out/untraced_records")
+    assert tuples(untraced, "file_id", "record_number") == {(3, 2), (4, 1)}

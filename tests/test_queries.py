@@ -3,17 +3,18 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.comparison import assert_matches_sql, statement
 from tickmark.catalog import QUERIES
+from tickmark.plans.staging import materialize
 
-FORBIDDEN_OPERATORS = (
-    "CartesianProduct",
-    "BroadcastNestedLoopJoin",
-    "EvalPython",
-    "InPandas",
-    "ExistingRDD",
-)
+FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
+
+
+def require_plain_plan(frame):
+    plan = frame._jdf.queryExecution().sparkPlan().toString()
+    assert [operator for operator in FORBIDDEN_OPERATORS if operator in plan] == []
 
 
 def check(name, session, data_dir):
@@ -22,12 +23,31 @@ def check(name, session, data_dir):
         assert_matches_sql(result, sql, data_dir)
     else:
         result.collect()
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert [operator for operator in FORBIDDEN_OPERATORS if operator in plan] == []
+    require_plain_plan(result)
+    assert "ExistingRDD" not in result._jdf.queryExecution().sparkPlan().toString()
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, stressed, sample_dir, awkward_dir, empty_dir):
+def guarded_writes():
+    """Check the plan of everything that is written, since a result hides its staged steps."""
+    start_writing = DataFrameWriter.__init__
+
+    def guarded(writer, frame):
+        require_plain_plan(frame)
+        start_writing(writer, frame)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", guarded)
+        yield
+
+
+def test_the_guard_sees_a_cross_join_in_a_staged_step(spark, guarded_writes):
+    with pytest.raises(AssertionError):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, stressed, sample_dir, awkward_dir, empty_dir, guarded_writes):
     """Start all selected checks at once: on small tables a query keeps only one core busy."""
     settings = {
         "sample": (spark, sample_dir),
@@ -50,6 +70,12 @@ def test_query_gives_the_rows_of_its_sql_from_built_in_operators(outcomes, name,
     outcomes[name, tables].result()
 
 
+@pytest.mark.parametrize("name", ["ar_summary", "control_deviation_rates"])
+def test_the_ledger_is_scanned_once(spark, sample_dir, name):
+    plan = QUERIES[name](spark, sample_dir)._jdf.queryExecution().sparkPlan().toString()
+    assert sum("FileScan" in line and "balance#" in line for line in plan.splitlines()) == 1
+
+
 def test_only_estimates_and_models_lack_sql():
     assert {name for name in QUERIES if not statement(name)} == {
         "access_anomaly_ranking",

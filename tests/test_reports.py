@@ -139,6 +139,42 @@ def test_a_stopped_engagement_redoes_only_what_is_unfinished_or_changed(
     assert counts == {key: len(read_csv_table(output.joinpath(*key))) for key in counts}
 
 
+def test_an_engagement_redoes_a_report_whose_tables_or_settings_changed(spark, sources, output):
+    def run(**settings) -> dict:
+        listed = reports.run_engagement(spark, **sources, output=str(output), as_of=AS_OF, **settings)
+        return {row[:2]: row[2] for row in tuples(listed, "report", "table_name", "row_count")}
+
+    counts, aging = run(), set(output.glob("receivables/*/*.csv"))
+    other = write_export(output / "other.csv", "access_records", [{}] * 5)
+    reports.run_access_review(spark, other, str(output / "access"), AS_OF)
+    (output / "risk" / "heat_map" / "_SUCCESS").unlink()
+    smaller = {("change", "selected_sample"): 2, ("change", "sample_evidence"): 2}
+    assert run(sample_size=2) == counts | smaller
+    assert len(read_csv_table(output / "access" / "all_users")) == 2
+    assert (output / "risk" / "heat_map" / "_SUCCESS").exists()
+    assert set(output.glob("receivables/*/*.csv")) == aging
+
+
+def test_a_repeated_row_id_is_refused_before_any_table_is_written(spark, tmp_path, output):
+    ledger = tmp_path / "ledger.csv"
+    ledger.write_text("row_id,client,invoice,due,amount,status\n1,a,b,,5,Open\n1,a,c,,5,Paid\n")
+    with pytest.raises(ValueError, match="row_id 1 is repeated"):
+        reports.run_aging_report(spark, ledger, str(output), AS_OF)
+    assert not list(output.glob("*/*.csv"))
+
+
+@pytest.mark.parametrize("command", [["engagement", "--sign-off"], ["final-report"]])
+def test_the_command_line_passes_all_settings_to_a_whole_run(spark, sources, output, command):
+    inputs = [part for name, path in sources.items() for part in (f"--{name}", path)]
+    options = ["--as-of", str(AS_OF), "--dormancy-days", "30", "--sample-size", "2", "--seed", "5"]
+    assert cli.main([*command, *inputs, "-o", str(output), *options]) == 0
+    found = {row["finding_type"] for row in read_csv_table(output / "access" / "findings")}
+    assert "Dormant Account" in found
+    sheet = dict(map(dict.values, read_csv_table(output / "change" / "summary_sign_off")))
+    assert (sheet["Selected"], sheet["Reviewed By"]) == ("2", "")
+    assert "seed 5" in sheet["Sampling Method"]
+
+
 def test_an_engagement_over_header_only_files_gives_empty_tables(spark, sources, output):
     for path in map(Path, sources.values()):
         path.write_text(path.read_text().splitlines()[0])

@@ -12,6 +12,7 @@ from tickmark.operators.engagement import queries as engagement
 from tickmark.operators.intake import queries as intake
 from tickmark.operators.receivables import queries as receivables
 from tickmark.operators.risk import queries as risk
+from tickmark.reports import queries as reports
 from tickmark.streaming import queries as streaming
 
 
@@ -25,4 +26,4 @@ def queries_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-QUERIES = queries_of(intake, access, changes, risk, receivables, engagement, streaming)
+QUERIES = queries_of(intake, access, changes, risk, receivables, engagement, reports, streaming)

@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.errors import AnalysisException, SparkRuntimeException
@@ -12,7 +13,8 @@ from pyspark.sql import SparkSession
 
 from tickmark import reports
 from tickmark.catalog import QUERIES
-from tickmark.operators.access.policy import AccessPolicy
+from tickmark.operators.access.policy import STANDARD_POLICY, AccessPolicy
+from tickmark.operators.engagement.exports import Exports
 from tickmark.operators.receivables.customers import CONCENTRATION_PCT, require_top
 from tickmark.reports.report import sign_off_sheet
 from tickmark.session import build_session
@@ -30,17 +32,28 @@ def _export(
     return CsvExport(spark, paths, layout, reading)
 
 
+def _policy(
+    options: argparse.Namespace, default: AccessPolicy = STANDARD_POLICY, prefix: str = ""
+) -> AccessPolicy:
+    """Change in a policy what the options set."""
+    given = {
+        "dormancy_days": getattr(options, f"{prefix}dormancy_days"),
+        "privileged_keywords": getattr(options, f"{prefix}privileged"),
+        "high_risk_systems": getattr(options, f"{prefix}high_risk_systems"),
+        "null_mfa_is_off": not getattr(options, "excuse_nulls", False),
+    }
+    return replace(default, **{name: value for name, value in given.items() if value is not None})
+
+
 def _access(spark: SparkSession, options: argparse.Namespace) -> None:
     """Review an entitlement export."""
-    policy = AccessPolicy(
-        dormancy_days=options.dormancy_days,
-        privileged_keywords=options.privileged,
-        high_risk_systems=options.high_risk_systems,
-        null_mfa_is_off=not options.excuse_nulls,
-    )
-    export = _export(spark, options.input, ACCESS, options)
     report = reports.run_access_review(
-        spark, export, options.output, options.as_of, policy=policy, file_format=options.format
+        spark,
+        _export(spark, options.input, ACCESS, options),
+        options.output,
+        options.as_of,
+        policy=_policy(options),
+        file_format=options.format,
     )
     report.read("summary").orderBy("finding_type").show(truncate=False)
 
@@ -56,15 +69,20 @@ def _changes(spark: SparkSession, options: argparse.Namespace) -> None:
         sample_size=options.sample_size,
         null_is_untested=not options.excuse_nulls,
         file_format=options.format,
+        sign_off=options.sign_off,
     )
     sign_off_sheet(report.read("summary")).show(truncate=False)
 
 
 def _risks(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score and test a risk register."""
-    export = _export(spark, options.input, RISK, options)
     report = reports.run_risk_assessment(
-        spark, export, options.output, options.as_of, file_format=options.format
+        spark,
+        _export(spark, options.input, RISK, options),
+        options.output,
+        options.as_of,
+        file_format=options.format,
+        sign_off=options.sign_off,
     )
     sign_off_sheet(report.read("summary")).show(truncate=False)
 
@@ -79,27 +97,49 @@ def _receivables(spark: SparkSession, options: argparse.Namespace) -> None:
         options.as_of,
         concentration_pct=options.concentration_pct,
         file_format=options.format,
+        sign_off=options.sign_off,
     )
     sign_off_sheet(report.read("executive_summary")).show(truncate=False)
     ranked = report.read("customer_summary").select("customer_rank", "customer", "overdue_balance")
     ranked.orderBy("customer_rank").show(options.top, truncate=False)
 
 
+def _all_exports(spark: SparkSession, options: argparse.Namespace) -> dict[str, CsvExport]:
+    layouts = {"access": ACCESS, "changes": CHANGE, "risks": RISK, "receivables": LEDGER}
+    return {name: _export(spark, getattr(options, name), layouts[name], options) for name in layouts}
+
+
 def _engagement(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run all four reports, resuming an earlier run into the same folder."""
     manifest = reports.run_engagement(
         spark,
-        access=_export(spark, options.access, ACCESS, options),
-        changes=_export(spark, options.changes, CHANGE, options),
-        risks=_export(spark, options.risks, RISK, options),
-        receivables=_export(spark, options.receivables, LEDGER, options),
+        **_all_exports(spark, options),
         output=options.output,
         as_of=options.as_of,
+        policy=_policy(options),
+        seed=options.seed,
+        sample_size=options.sample_size,
+        null_is_untested=not options.excuse_nulls,
         file_format=options.format,
+        sign_off=options.sign_off,
     )
     manifest.orderBy("report", "table_name").show(truncate=False)
 
 
+def _final_report(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the management report with all its workpapers."""
+    tables = [export.rows() for export in _all_exports(spark, options).values()]
+    report = reports.run_final_report(
+        Exports(*tables, options.as_of, _policy(options)),
+        options.output,
+        seed=options.seed,
+        sample_size=options.sample_size,
+        file_format=options.format,
+    )
+    findings = report.read("findings").select("finding_id", "severity", "exceptions", "finding_type")
+    findings.orderBy("finding_id").show(findings.count(), truncate=False)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query on a folder of Parquet tables and write its result."""
     query = QUERIES[options.name]
@@ -107,6 +147,11 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     arguments = dict(options.set)
     if unknown := arguments.keys() - accepted.keys():
         raise ValueError(f"{options.name} has no parameter {', '.join(sorted(unknown))}")
+    for name, prefix in (("policy", ""), ("proposed", "proposed_")):
+        if name in accepted:
+            arguments[name] = _policy(options, accepted[name].default, prefix)
+        elif _policy(options, prefix=prefix) != STANDARD_POLICY:
+            raise ValueError(f"{options.name} has no parameter {name}")
     if "output" in accepted:
         arguments.setdefault("output", f"{options.output}/tables")
     write_table(query(spark, options.data, **arguments), f"{options.output}/result", options.format)
@@ -140,42 +185,41 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument(flag, nargs="+", required=True, help="CSV files, folders or globs")
         added.add_argument("--as-of", default=date.today(), help="ISO date or time; default today")
         added.add_argument("--encoding", default=CsvOptions.encoding)
-        added.add_argument(
-            "--single-line",
-            action="store_true",
-            help="promise that no value holds a line break, so that large files can be split",
-        )
+        added.add_argument("--single-line", action="store_true", help="refuse quoted line breaks")
         return added
 
-    access, policy = report("access", _access), AccessPolicy()
-    access.add_argument("--dormancy-days", type=int, default=policy.dormancy_days)
-    access.add_argument(
-        "--privileged", type=_names, default=policy.privileged_keywords, metavar="WORD,WORD"
-    )
-    access.add_argument(
-        "--high-risk-systems", type=_names, default=policy.high_risk_systems, metavar="NAME,NAME"
-    )
-    access.add_argument("--excuse-nulls", action="store_true", help="pass a missing MFA flag")
-
-    changes = report("changes", _changes)
-    changes.add_argument("--sample-size", type=int, help="default: by the size of the log")
-    changes.add_argument("--seed", type=int, default=42)
-    changes.add_argument("--excuse-nulls", action="store_true", help="pass a missing tested flag")
-
-    report("risks", _risks)
-
-    receivables = report("receivables", _receivables)
+    def add_policy(added: argparse.ArgumentParser, prefix: str = "") -> None:
+        added.add_argument(f"--{prefix}dormancy-days", type=int, metavar="DAYS")
+        added.add_argument(f"--{prefix}privileged", type=_names, metavar="WORD,WORD")
+        added.add_argument(f"--{prefix}high-risk-systems", type=_names, metavar="NAME,NAME")
+
+    all_inputs = ("--access", "--changes", "--risks", "--receivables")
+    access, changes = report("access", _access), report("changes", _changes)
+    risks, receivables = report("risks", _risks), report("receivables", _receivables)
+    engagement = report("engagement", _engagement, *all_inputs)
+    final = report("final-report", _final_report, *all_inputs)
+    for added in (access, engagement, final):
+        add_policy(added)
+    for added in (changes, engagement, final):
+        added.add_argument("--sample-size", type=int, help="default: by the size of the log")
+        added.add_argument("--seed", type=int, default=42)
+    for added in (access, changes, engagement):
+        added.add_argument(
+            "--excuse-nulls", action="store_true", help="pass a missing MFA or tested flag"
+        )
+    for added in (changes, risks, receivables, engagement):
+        added.add_argument("--sign-off", action="store_true", help="also write sheets to sign")
     receivables.add_argument("--top", type=int, default=10, help="customers to print")
     receivables.add_argument("--concentration-pct", type=float, default=CONCENTRATION_PCT)
 
-    report("engagement", _engagement, "--access", "--changes", "--risks", "--receivables")
-
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the list command")
     query.add_argument("--data", required=True, help="folder holding <table>.parquet")
     query.add_argument(
         "--set", type=_setting, action="append", default=[], metavar="PARAMETER=VALUE"
     )
+    add_policy(query)
+    add_policy(query, "proposed-")
     return parser
 
 

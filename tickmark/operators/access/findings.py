@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickmark.functions.dates import iso_date, time_column, time_literal, whole_days
 from tickmark.functions.text import ColumnOrName, contains_any, folded, says_no, sentence
-from tickmark.operators.access.policy import AccessPolicy, is_marked_terminated
+from tickmark.operators.access.policy import STANDARD_POLICY, AccessPolicy, is_marked_terminated
 from tickmark.operators.controls import (
     CRITICAL,
     FINDING_COLUMNS,
@@ -20,6 +20,7 @@ from tickmark.operators.controls import (
     chosen,
 )
 from tickmark.period import Moment
+from tickmark.plans.frames import as_rows
 from tickmark.sources.layouts import ACCESS
 
 # The labels under which access findings are reported.
@@ -145,7 +146,7 @@ def duplicate_control() -> Control:
 def entitlement_findings(
     records: DataFrame,
     as_of: Moment,
-    policy: AccessPolicy = AccessPolicy(),
+    policy: AccessPolicy = STANDARD_POLICY,
     finding_types: Sequence[str] | None = None,
 ) -> DataFrame:
     """Test each entitlement alone, against all six such controls or the chosen ones."""
@@ -171,19 +172,45 @@ def duplicate_findings(records: DataFrame, as_of: Moment) -> DataFrame:
 
 
 def all_findings(
-    records: DataFrame, as_of: Moment, policy: AccessPolicy = AccessPolicy()
+    records: DataFrame, as_of: Moment, policy: AccessPolicy = STANDARD_POLICY
 ) -> DataFrame:
     """Test all seven controls. A leaver is never also dormant, but gets every other finding."""
     duplicates = duplicate_findings(records, as_of).drop("record_count")
     return entitlement_findings(records, as_of, policy).unionByName(duplicates)
 
 
+def policy_impact(
+    records: DataFrame, as_of: Moment, policy: AccessPolicy, proposed: AccessPolicy
+) -> DataFrame:
+    """List the findings that another policy would add, clear or regrade.
+
+    Both policies are tested in one scan, without a join. Duplicates do not depend on the policy.
+    """
+    outcomes = as_rows(
+        {
+            "finding_type": before.finding_type,
+            "severity_before": F.when(before.broken, before.severity),
+            "severity_after": F.when(after.broken, after.severity),
+        }
+        for before, after in zip(entitlement_controls(policy), entitlement_controls(proposed))
+    )
+    before, after = F.col("severity_before"), F.col("severity_after")
+    effect = F.when(before.isNull(), "new").when(after.isNull(), "cleared").otherwise("regraded")
+    held = ("user_id", "role", "system")
+    return (
+        with_login_recency(records, as_of)
+        .select("row_id", *held, F.inline(outcomes))
+        .where(~F.equal_null(before, after))
+        .select("row_id", "finding_type", *held, effect.alias("effect"), before, after)
+    )
+
+
 def _as_reported(findings: DataFrame, *extra: str) -> DataFrame:
     return findings.withColumn("last_login", iso_date("last_login")).select(*_REPORTED, *extra)
 
 
 def account_tallies(
-    records: DataFrame, as_of: Moment, policy: AccessPolicy = AccessPolicy()
+    records: DataFrame, as_of: Moment, policy: AccessPolicy = STANDARD_POLICY
 ) -> DataFrame:
     """Count the findings of all seven controls per `user_id` and `system`, in one scan.
 

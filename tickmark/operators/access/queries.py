@@ -14,6 +14,7 @@ from tickmark.operators.access import (
     sign_ins,
     summaries,
 )
+from tickmark.operators.access.policy import PROPOSED_POLICY, STANDARD_POLICY, AccessPolicy
 from tickmark.period import AS_OF, PRIOR_REVIEW, Moment
 from tickmark.sources.sinks import write_dated
 from tickmark.sources.tables import read_table
@@ -24,9 +25,10 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "access_records")
 
 
-def _tested(spark: SparkSession, data_dir: str, as_of: Moment, *finding_types: str) -> DataFrame:
-    records = _records(spark, data_dir)
-    return findings.entitlement_findings(records, as_of, finding_types=finding_types)
+def _tested(
+    spark: SparkSession, data_dir: str, as_of: Moment, policy: AccessPolicy, *finding_types: str
+) -> DataFrame:
+    return findings.entitlement_findings(_records(spark, data_dir), as_of, policy, finding_types)
 
 
 def access_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,54 +45,80 @@ def access_login_recency(spark: SparkSession, data_dir: str, as_of: Moment = AS_
 
 def access_terminated(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
     """Document the leaver control: entitlements whose holder is marked as terminated."""
-    return _tested(spark, data_dir, as_of, findings.TERMINATED)
+    return _tested(spark, data_dir, as_of, STANDARD_POLICY, findings.TERMINATED)
 
 
-def access_dormant(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
-    """Document the dormancy control: accounts idle for more than 90 days."""
-    return _tested(spark, data_dir, as_of, findings.DORMANT)
+def access_dormant(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: Moment = AS_OF,
+    policy: AccessPolicy = STANDARD_POLICY,
+) -> DataFrame:
+    """Document the dormancy control: accounts idle for longer than the policy allows."""
+    return _tested(spark, data_dir, as_of, policy, findings.DORMANT)
 
 
-def access_mfa_sensitive(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
+def access_mfa_sensitive(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: Moment = AS_OF,
+    policy: AccessPolicy = STANDARD_POLICY,
+) -> DataFrame:
     """Document the MFA control for privileged roles and high-risk systems."""
-    return _tested(spark, data_dir, as_of, findings.MFA_SENSITIVE)
+    return _tested(spark, data_dir, as_of, policy, findings.MFA_SENSITIVE)
 
 
-def access_mfa_standard(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
+def access_mfa_standard(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: Moment = AS_OF,
+    policy: AccessPolicy = STANDARD_POLICY,
+) -> DataFrame:
     """Document the MFA control for ordinary roles on ordinary systems."""
-    return _tested(spark, data_dir, as_of, findings.MFA_STANDARD)
+    return _tested(spark, data_dir, as_of, policy, findings.MFA_STANDARD)
 
 
-def access_excess_privilege(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
+def access_excess_privilege(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: Moment = AS_OF,
+    policy: AccessPolicy = STANDARD_POLICY,
+) -> DataFrame:
     """Document the least-privilege control: admin rights in ordinary roles outside IT."""
-    return _tested(spark, data_dir, as_of, findings.EXCESS_PRIVILEGE)
+    return _tested(spark, data_dir, as_of, policy, findings.EXCESS_PRIVILEGE)
 
 
 def access_contractor(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
     """Document the contractor control: external staff who can write or administer."""
-    return _tested(spark, data_dir, as_of, findings.CONTRACTOR)
+    return _tested(spark, data_dir, as_of, STANDARD_POLICY, findings.CONTRACTOR)
 
 
 def access_terminated_dormant(
-    spark: SparkSession, data_dir: str, as_of: Moment = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    as_of: Moment = AS_OF,
+    policy: AccessPolicy = STANDARD_POLICY,
 ) -> DataFrame:
     """List the entitlements to remove, because the holder has left or stopped using them."""
-    return _tested(spark, data_dir, as_of, findings.TERMINATED, findings.DORMANT).select(
+    return _tested(spark, data_dir, as_of, policy, findings.TERMINATED, findings.DORMANT).select(
         "row_id", "user_id", "system", "days_since_login", "finding_type", "severity"
     )
 
 
-def access_mfa_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def access_mfa_gaps(
+    spark: SparkSession, data_dir: str, policy: AccessPolicy = STANDARD_POLICY
+) -> DataFrame:
     """List the entitlements that a password alone opens, graded by role and system."""
-    return _tested(spark, data_dir, AS_OF, findings.MFA_SENSITIVE, findings.MFA_STANDARD).select(
-        "row_id", "user_id", "role", "system", "finding_type", "severity"
-    )
+    found = _tested(spark, data_dir, AS_OF, policy, findings.MFA_SENSITIVE, findings.MFA_STANDARD)
+    return found.select("row_id", "user_id", "role", "system", "finding_type", "severity")
 
 
-def access_privilege_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+def access_privilege_findings(
+    spark: SparkSession, data_dir: str, policy: AccessPolicy = STANDARD_POLICY
+) -> DataFrame:
     """List the entitlements that grant more than the holder's place in the company calls for."""
     held = ("row_id", "user_id", "department", "role", "system", "access_level")
-    found = _tested(spark, data_dir, AS_OF, findings.EXCESS_PRIVILEGE, findings.CONTRACTOR)
+    found = _tested(spark, data_dir, AS_OF, policy, findings.EXCESS_PRIVILEGE, findings.CONTRACTOR)
     return found.select(*held, "finding_type", "severity")
 
 
@@ -101,19 +129,46 @@ def access_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(*first, "record_count", "finding_type", "severity")
 
 
-def access_findings(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
+def access_findings(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: Moment = AS_OF,
+    policy: AccessPolicy = STANDARD_POLICY,
+) -> DataFrame:
     """List the findings of all seven access controls, each with an explanation and advice."""
-    return findings.all_findings(_records(spark, data_dir), as_of)
+    return findings.all_findings(_records(spark, data_dir), as_of, policy)
 
 
-def access_summary(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
+def access_policy_impact(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: Moment = AS_OF,
+    policy: AccessPolicy = STANDARD_POLICY,
+    proposed: AccessPolicy = PROPOSED_POLICY,
+) -> DataFrame:
+    """Show which findings a proposed policy would add, clear or regrade, before it is adopted."""
+    return findings.policy_impact(_records(spark, data_dir), as_of, policy, proposed)
+
+
+def access_summary(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: Moment = AS_OF,
+    policy: AccessPolicy = STANDARD_POLICY,
+) -> DataFrame:
     """Count the access findings of each type by severity."""
-    return summaries.findings_summary(access_findings(spark, data_dir, as_of))
+    return summaries.findings_summary(access_findings(spark, data_dir, as_of, policy))
 
 
-def access_totals(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
+def access_totals(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: Moment = AS_OF,
+    policy: AccessPolicy = STANDARD_POLICY,
+) -> DataFrame:
     """Sum the access review up in one row: records, findings, users and systems."""
-    return summaries.review_totals(findings.account_tallies(_records(spark, data_dir), as_of))
+    tallies = findings.account_tallies(_records(spark, data_dir), as_of, policy)
+    return summaries.review_totals(tallies)
 
 
 def access_dormancy_thresholds(
@@ -123,9 +178,14 @@ def access_dormancy_thresholds(
     return summaries.dormancy_by_threshold(_records(spark, data_dir), as_of)
 
 
-def approx_affected_users(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
+def approx_affected_users(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: Moment = AS_OF,
+    policy: AccessPolicy = STANDARD_POLICY,
+) -> DataFrame:
     """Estimate the users with access findings by system and finding type, with subtotals."""
-    return summaries.affected_user_estimates(access_findings(spark, data_dir, as_of))
+    return summaries.affected_user_estimates(access_findings(spark, data_dir, as_of, policy))
 
 
 def access_review_sample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -151,10 +211,13 @@ def access_reviewer_assignment(
 
 
 def access_findings_by_manager(
-    spark: SparkSession, data_dir: str, as_of: Moment = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    as_of: Moment = AS_OF,
+    policy: AccessPolicy = STANDARD_POLICY,
 ) -> DataFrame:
     """Show each manager the access findings of their whole part of the organisation."""
-    tallies = findings.account_tallies(_records(spark, data_dir), as_of)
+    tallies = findings.account_tallies(_records(spark, data_dir), as_of, policy)
     return employment.findings_by_manager(tallies, read_table(spark, data_dir, "hr_roster"))
 
 
@@ -178,9 +241,11 @@ def access_lockout_check(
     return sign_ins.unchecked_failure_runs(events, allowed_failures)
 
 
-def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_users(
+    spark: SparkSession, data_dir: str, policy: AccessPolicy = STANDARD_POLICY
+) -> DataFrame:
     """Estimate each system's daily users and its users over the trailing dormancy window."""
-    return sign_ins.active_user_estimates(read_table(spark, data_dir, "login_events"))
+    return sign_ins.active_user_estimates(read_table(spark, data_dir, "login_events"), policy)
 
 
 def access_quarter_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,19 +260,22 @@ def access_remediation_tracker(
     as_of: Moment = AS_OF,
     prior_review: Moment = PRIOR_REVIEW,
     output: str | None = None,
+    policy: AccessPolicy = STANDARD_POLICY,
 ) -> DataFrame:
     """Track which access findings are new this quarter, found again, or fixed."""
     tracker = history.RemediationTracker(spark, output or fresh_folder(spark, "tracker"))
     for table, review in (("access_records_prior", prior_review), ("access_records", as_of)):
-        found = findings.all_findings(read_table(spark, data_dir, table), review)
+        found = findings.all_findings(read_table(spark, data_dir, table), review, policy)
         tracker.merge_review(found, review)
     return tracker.read()
 
 
-def access_inherited_privilege(spark: SparkSession, data_dir: str) -> DataFrame:
+def access_inherited_privilege(
+    spark: SparkSession, data_dir: str, policy: AccessPolicy = STANDARD_POLICY
+) -> DataFrame:
     """Uncover privileged roles hidden inside ordinary-looking ones."""
     links = read_table(spark, data_dir, "role_links")
-    return roles.inherited_privilege(_records(spark, data_dir), links)
+    return roles.inherited_privilege(_records(spark, data_dir), links, policy)
 
 
 def access_sod_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,8 +300,13 @@ def access_role_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     return peers.common_system_sets(_records(spark, data_dir))
 
 
-def access_anomaly_ranking(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
+def access_anomaly_ranking(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: Moment = AS_OF,
+    policy: AccessPolicy = STANDARD_POLICY,
+) -> DataFrame:
     """Order users by how far their access and sign-ins depart from their department's."""
     events = read_table(spark, data_dir, "login_events")
     roster = read_table(spark, data_dir, "hr_roster")
-    return anomalies.rank_anomalies(_records(spark, data_dir), events, roster, as_of)
+    return anomalies.rank_anomalies(_records(spark, data_dir), events, roster, as_of, policy)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickmark.functions.dates import time_column, time_literal
 from tickmark.functions.text import folded_columns, none_empty, says_no
 from tickmark.operators.access.findings import ACCOUNT
-from tickmark.operators.access.policy import AccessPolicy
+from tickmark.operators.access.policy import STANDARD_POLICY, AccessPolicy
 from tickmark.operators.access.summaries import user_sketch
 from tickmark.period import Moment
 from tickmark.plans.ordering import in_order, running_total
@@ -108,7 +108,7 @@ def unchecked_failure_runs(events: DataFrame, allowed_failures: int = 3) -> Data
     )
 
 
-def active_user_estimates(events: DataFrame, policy: AccessPolicy = AccessPolicy()) -> DataFrame:
+def active_user_estimates(events: DataFrame, policy: AccessPolicy = STANDARD_POLICY) -> DataFrame:
     """Estimate per system and day the users of that day and of the dormancy window up to it.
 
     The window slides over one sketch per day, so its work is bounded by the calendar.

@@ -4,17 +4,19 @@ from tickmark.functions.sql import AS_OF, SEVERITY_COUNTS, fold, shown_date, tim
 from tickmark.operators.sql import ROSTER
 
 _PRIVILEGED = "'admin|superuser|root|privileged|dba|owner'"
+_SYSTEMS = ("ERP", "Financial System", "Payroll", "HR System", "Active Directory")
 
 
-def _review(table: str, as_of: str) -> str:
+def _review(
+    table: str, as_of: str, days: int = 90, privileged: str = _PRIVILEGED, systems: tuple = _SYSTEMS
+) -> str:
     return f"""
 entitlements AS (
     SELECT * REPLACE ({shown_date("last_login")} AS last_login),
         greatest(coalesce({whole_days(time("last_login"), as_of)}, 9999), 0) AS days_since_login,
         {fold("status")} = 'terminated' AS terminated,
-        regexp_matches({fold("role")}, {_PRIVILEGED}) AS privileged,
-        coalesce(system, '')
-            IN ('ERP', 'Financial System', 'Payroll', 'HR System', 'Active Directory') AS high_risk,
+        regexp_matches({fold("role")}, {privileged}) AS privileged,
+        coalesce(system, '') IN {systems} AS high_risk,
         {fold("mfa_enabled")} IN ('no', 'false', '0', '') AS mfa_off,
         {fold("department")} AS unit, {fold("access_level")} AS rights,
         count(*) OVER account AS record_count, row_id = min(row_id) OVER account AS is_first
@@ -22,7 +24,7 @@ entitlements AS (
 access_breaches(row_id, finding_type, severity) AS (
     SELECT row_id, 'Terminated User — Active Access', 'Critical' FROM entitlements WHERE terminated
     UNION ALL SELECT row_id, 'Dormant Account', if(high_risk, 'High', 'Medium')
-    FROM entitlements WHERE NOT terminated AND days_since_login > 90
+    FROM entitlements WHERE NOT terminated AND days_since_login > {days}
     UNION ALL SELECT row_id, 'MFA Not Enabled — Privileged/Sensitive System',
         if(privileged, 'Critical', 'High')
     FROM entitlements WHERE mfa_off AND (privileged OR high_risk)
@@ -41,6 +43,22 @@ access_findings AS (
 
 
 REVIEW = _review("access_records", AS_OF)
+PROPOSED_REVIEW = _review(
+    "access_records",
+    AS_OF,
+    days=60,
+    privileged="'admin|superuser|privileged|dba|deploy|approval'",
+    systems=("ERP", "Financial System", "Payroll", "Active Directory"),
+)
+
+ACCESS_POLICY_IMPACT = f"""
+SELECT row_id, finding_type, user_id, role, system,
+    if(b.severity IS NULL, 'new', if(a.severity IS NULL, 'cleared', 'regraded')) AS effect,
+    b.severity AS severity_before, a.severity AS severity_after
+FROM (WITH {REVIEW} FROM access_breaches) b
+    FULL JOIN (WITH {PROPOSED_REVIEW} FROM access_breaches) a USING (row_id, finding_type)
+    JOIN access_records USING (row_id)
+WHERE b.severity IS DISTINCT FROM a.severity"""
 
 _REPORTED = """row_id, user_id, name, email, department, role, system, access_level, last_login,
     days_since_login, status, mfa_enabled"""

@@ -9,7 +9,7 @@ from tickmark.functions.dates import iso_date, time_column
 from tickmark.functions.numbers import sum_or_zero
 from tickmark.functions.text import folded_columns
 from tickmark.operators.access.findings import with_login_recency
-from tickmark.operators.access.policy import AccessPolicy, is_marked_terminated
+from tickmark.operators.access.policy import STANDARD_POLICY, AccessPolicy, is_marked_terminated
 from tickmark.operators.controls import ALL, SEVERITIES, severity_columns
 from tickmark.period import Moment
 from tickmark.plans.frames import aggregate_rows, constant_rows, union_all
@@ -53,7 +53,7 @@ def findings_per_user(tallies: DataFrame) -> DataFrame:
 def dormancy_by_threshold(
     records: DataFrame,
     as_of: Moment,
-    policy: AccessPolicy = AccessPolicy(),
+    policy: AccessPolicy = STANDARD_POLICY,
     thresholds: Sequence[int] = CANDIDATE_THRESHOLDS,
 ) -> DataFrame:
     """Show what each candidate threshold would flag, on high-risk systems and on the others.

@@ -1,4 +1,7 @@
-"""The change-management analyses, run on the tables of a data folder."""
+"""The change-management analyses, run on the tables of a data folder.
+
+Given the same `size` and `seed`, all queries about the sample describe the same one.
+"""
 
 from datetime import date
 
@@ -23,7 +26,7 @@ def _tested(spark: SparkSession, data_dir: str, finding_type: str) -> DataFrame:
 
 def _plan(log: DataFrame, size: int | None, seed: int) -> sample.SamplePlan:
     """Plan a sample of the given size, by default a tenth of the log, rounded up."""
-    return sample.plan_sample(log, size or (lambda population: (population + 9) // 10), seed)
+    return sample.plan_sample(log, size or sample.a_tenth, seed)
 
 
 def change_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +84,9 @@ def change_severity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return severity_counts(change_exceptions(spark, data_dir))
 
 
-def change_sample_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size the standard sample and split it into targeted and random places."""
-    return summaries.standard_plan_figures(_log(spark, data_dir))
+def change_sample_plan(spark: SparkSession, data_dir: str, size: int | None = None) -> DataFrame:
+    """Split a sample, by default of standard size, into targeted and random places."""
+    return summaries.plan_figures(_log(spark, data_dir), size)
 
 
 def change_targeted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,10 +110,12 @@ def change_sample(
     return sample.sample_evidence(sample.draw_sample(log, _plan(log, size, seed)))
 
 
-def change_evidence(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """List the people and dates to vouch for the sample of standard size."""
+def change_evidence(
+    spark: SparkSession, data_dir: str, size: int | None = None, seed: int = 42
+) -> DataFrame:
+    """List the people and dates to vouch for a sample, by default of standard size."""
     log = _log(spark, data_dir).drop("description")
-    return sample.sample_evidence(sample.draw_sample(log, sample.plan_sample(log, seed=seed)))
+    return sample.sample_evidence(sample.draw_sample(log, sample.plan_sample(log, size, seed)))
 
 
 def change_workpaper(
@@ -131,11 +136,15 @@ def change_sample_evaluation(
 
 
 def change_summary(
-    spark: SparkSession, data_dir: str, as_of: Moment = AS_OF, seed: int = 42
+    spark: SparkSession,
+    data_dir: str,
+    as_of: Moment = AS_OF,
+    size: int | None = None,
+    seed: int = 42,
 ) -> DataFrame:
-    """Sum the change audit up in one row: population, standard sample and exceptions."""
+    """Sum the change audit up in one row: population, sample and exceptions."""
     log = _log(spark, data_dir)
-    plan = sample.plan_sample(log, seed=seed)
+    plan = sample.plan_sample(log, size, seed)
     return summaries.audit_summary(plan, exceptions.find_exceptions(log), as_of)
 
 

@@ -21,6 +21,7 @@ from tickmark.operators.sampling import draw_order, standard_size
 from tickmark.plans.frames import aggregate_rows
 from tickmark.plans.ordering import nth_row, number_rows
 from tickmark.plans.skew import lookup
+from tickmark.plans.staging import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -36,7 +37,7 @@ Z_95 = 1.645
 # Draws are counted by their first three hexadecimal digits, that is, in 4,096 ranges.
 _RANGE_DIGITS = 3
 
-SampleSize = int | Callable[[int], int] | None
+SampleSize = int | Callable[[int, int], int] | None
 
 
 @dataclass(frozen=True)
@@ -79,12 +80,17 @@ def require_size(size: SampleSize) -> None:
         raise ValueError(f"the sample size must not be negative, got {size}")
 
 
+def a_tenth(population: int, targeted: int) -> int:
+    """Size a sample at a tenth of the log, rounded up, the emergencies included."""
+    return (population + 9) // 10
+
+
 def plan_sample(log: DataFrame, size: SampleSize = None, seed: int = 42) -> SamplePlan:
     """Size the sample and find its last random pick.
 
-    `size` is a number, or a function of the population; None or 0 means the standard size. The
-    log is never sorted: counts per range of draws show in which range the sample ends, and only
-    that range is put in order.
+    `size` is a number, or a function of the population and its emergencies; None or 0 means the
+    standard size. The log is never sorted: counts per range of draws show in which range the sample
+    ends, and only that range is put in order.
     """
     require_size(size)
     draw = F.when(~is_emergency(), draw_order("change_id", seed))
@@ -92,7 +98,7 @@ def plan_sample(log: DataFrame, size: SampleSize = None, seed: int = 42) -> Samp
     counts = dict(draws.groupBy(F.substring("draw", 1, _RANGE_DIGITS)).count().collect())
     population = sum(counts.values())
     targeted = counts.pop(None, 0)
-    wanted = size(population) if callable(size) else size or standard_size(population)
+    wanted = size(population, targeted) if callable(size) else size or standard_size(population)
     if wanted > population:
         logger.warning("a sample of %d was asked for, but the log has %d rows", wanted, population)
     planned = min(wanted, population)
@@ -124,7 +130,8 @@ def random_picks(log: DataFrame, plan: SamplePlan) -> DataFrame:
 def draw_sample(log: DataFrame, plan: SamplePlan) -> DataFrame:
     """Select the whole sample, with its `selection_method` and a `sample_number` by ticket id."""
     method = F.when(is_emergency(), TARGETED).otherwise(RANDOM.format(seed=plan.seed))
-    selected = log.where(is_emergency() | plan.is_random_pick())
+    # Numbering reads its input twice, which would mean hashing the whole log twice.
+    selected = materialize(log.where(is_emergency() | plan.is_random_pick()))
     return number_rows(
         selected.withColumn("selection_method", method),
         [F.asc_nulls_last("change_id"), "row_id"],

@@ -11,7 +11,7 @@ from tickmark.operators.changes.exceptions import (
     with_exception_counts,
     with_typed_dates,
 )
-from tickmark.operators.changes.sample import SamplePlan
+from tickmark.operators.changes.sample import SamplePlan, require_size
 from tickmark.operators.controls import severity_columns
 from tickmark.operators.sampling import standard_size_column
 from tickmark.period import Moment, as_date
@@ -21,9 +21,10 @@ from tickmark.plans.frames import as_rows
 _PERCENTILE_ACCURACY = 1_000
 
 
-def standard_plan_figures(log: DataFrame) -> DataFrame:
-    """Size the standard sample without drawing it, showing whether emergencies crowd it out."""
-    planned = standard_size_column(F.count("*"))
+def plan_figures(log: DataFrame, size: int | None = None) -> DataFrame:
+    """Plan a sample, by default of standard size, and show whether emergencies crowd it out."""
+    require_size(size)
+    planned = F.least(F.count("*"), F.lit(size)) if size else standard_size_column(F.count("*"))
     targeted = F.count_if(is_emergency())
     return log.agg(
         F.count("*").alias("population"),

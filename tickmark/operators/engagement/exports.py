@@ -3,24 +3,27 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tickmark.operators.access.policy import STANDARD_POLICY, AccessPolicy
 from tickmark.operators.receivables.ledger import aged_open_items, normalize
 from tickmark.operators.risk.scoring import score_risks
 from tickmark.period import Moment
+from tickmark.sources.tables import read_table
 
 AREAS = ("access", "change", "risk", "receivables")
 
 
 @dataclass(frozen=True)
 class Exports:
-    """The raw exports of one as-of date, and the populations that are tested in them."""
+    """The raw exports of one as-of date, the access policy, and the populations to test."""
 
     access_records: DataFrame
     change_log: DataFrame
     risk_register: DataFrame
     receivables: DataFrame
     as_of: Moment
+    policy: AccessPolicy = STANDARD_POLICY
 
     @cached_property
     def scored_risks(self) -> DataFrame:
@@ -31,3 +34,9 @@ class Exports:
     def open_items(self) -> DataFrame:
         """The open items of the ledger, aged."""
         return aged_open_items(normalize(self.receivables), self.as_of)
+
+
+def read_exports(spark: SparkSession, data_dir: str, as_of: Moment, policy: AccessPolicy) -> Exports:
+    """Read the four exports from the tables of a data folder."""
+    names = ("access_records", "change_log", "risk_register", "receivables")
+    return Exports(*(read_table(spark, data_dir, name) for name in names), as_of, policy)

@@ -5,8 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickmark.operators.access.policy import STANDARD_POLICY, AccessPolicy
 from tickmark.operators.engagement import populations, register, scorecards
-from tickmark.operators.engagement.exports import Exports
+from tickmark.operators.engagement.exports import read_exports
 from tickmark.period import AS_OF, Moment, as_date
 from tickmark.plans.staging import run_together
 from tickmark.sources.sinks import write_dated
@@ -18,36 +19,49 @@ def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def _exports(spark: SparkSession, data_dir: str, as_of: Moment) -> Exports:
-    names = ("access_records", "change_log", "risk_register", "receivables")
-    return Exports(*_tables(spark, data_dir, *names), as_of)
-
-
 def audit_findings_register(
-    spark: SparkSession, data_dir: str, as_of: Moment = AS_OF, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: Moment = AS_OF,
+    output: str | None = None,
+    policy: AccessPolicy = STANDARD_POLICY,
 ) -> DataFrame:
     """File the findings of all four areas under their as-of date, leaving other dates alone."""
-    findings = register.findings_register(_exports(spark, data_dir, as_of))
+    findings = register.findings_register(read_exports(spark, data_dir, as_of, policy))
     table = output or fresh_folder(spark, "findings")
     stored = write_dated(findings, table, as_of, partition_by=["audit_area"])
     return stored.select(F.lit(as_date(as_of)).alias("as_of"), "*")
 
 
-def audit_severity_rollup(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
+def audit_severity_rollup(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: Moment = AS_OF,
+    policy: AccessPolicy = STANDARD_POLICY,
+) -> DataFrame:
     """Count all findings by severity, with subtotals per area and a grand total."""
-    return register.severity_rollup(register.findings_register(_exports(spark, data_dir, as_of)))
+    findings = register.findings_register(read_exports(spark, data_dir, as_of, policy))
+    return register.severity_rollup(findings)
 
 
-def control_deviation_rates(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
+def control_deviation_rates(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: Moment = AS_OF,
+    policy: AccessPolicy = STANDARD_POLICY,
+) -> DataFrame:
     """Conclude on each of the 24 controls from the share of its population that fails it."""
-    return register.deviation_rates(_exports(spark, data_dir, as_of))
+    return register.deviation_rates(read_exports(spark, data_dir, as_of, policy))
 
 
 def control_area_conclusions(
-    spark: SparkSession, data_dir: str, as_of: Moment = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    as_of: Moment = AS_OF,
+    policy: AccessPolicy = STANDARD_POLICY,
 ) -> DataFrame:
     """Give the workpaper's opening table: per area, how many controls were tested and held."""
-    return register.area_conclusions(control_deviation_rates(spark, data_dir, as_of))
+    return register.area_conclusions(control_deviation_rates(spark, data_dir, as_of, policy))
 
 
 def audit_population_reconciliation(
@@ -65,15 +79,23 @@ def audit_population_reconciliation(
     return populations.reconciliation(risk_rows, ledger_rows)
 
 
-def audit_person_exposure(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
+def audit_person_exposure(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: Moment = AS_OF,
+    policy: AccessPolicy = STANDARD_POLICY,
+) -> DataFrame:
     """Rank employees by the access, change and risk findings that lead back to them."""
     names = ("access_records", "change_log", "risk_register", "hr_roster")
-    return scorecards.person_exposure(*_tables(spark, data_dir, *names), as_of)
+    return scorecards.person_exposure(*_tables(spark, data_dir, *names), as_of, policy)
 
 
 def system_control_scorecard(
-    spark: SparkSession, data_dir: str, as_of: Moment = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    as_of: Moment = AS_OF,
+    policy: AccessPolicy = STANDARD_POLICY,
 ) -> DataFrame:
     """Show on which systems the access and change controls fail most often."""
     records, log = _tables(spark, data_dir, "access_records", "change_log")
-    return scorecards.system_scorecard(records, log, as_of)
+    return scorecards.system_scorecard(records, log, as_of, policy)

@@ -9,15 +9,18 @@ from tickmark.operators.changes import exceptions as changes
 from tickmark.operators.controls import ALL, SEVERITIES, control_results, severity_columns
 from tickmark.operators.engagement.exports import AREAS, Exports
 from tickmark.operators.receivables import exceptions as receivables
-from tickmark.operators.receivables.customers import concentration
+from tickmark.operators.receivables.customers import ledger_figures
 from tickmark.operators.risk import exceptions as risks
-from tickmark.plans.frames import constant_rows, side_by_side, union_all
+from tickmark.plans.frames import as_rows, constant_rows, union_all
 
 
-def findings_register(exports: Exports) -> DataFrame:
-    """List the findings of all areas, each with the user, ticket, risk or customer at issue."""
+def findings_register(exports: Exports, *wording: str) -> DataFrame:
+    """List the findings of all areas, each with the user, ticket, risk or customer at issue.
+
+    `wording` may name `detail` and `recommendation`.
+    """
     by_subject = {
-        "user_id": access.all_findings(exports.access_records, exports.as_of),
+        "user_id": access.all_findings(exports.access_records, exports.as_of, exports.policy),
         "change_id": changes.find_exceptions(exports.change_log),
         "risk_id": risks.find_exceptions(exports.scored_risks, exports.as_of),
         "customer": receivables.all_exceptions(exports.open_items),
@@ -29,6 +32,7 @@ def findings_register(exports: Exports) -> DataFrame:
             F.col(subject).cast("string").alias("subject"),
             "finding_type",
             "severity",
+            *wording,
         )
         for area, (subject, found) in zip(AREAS, by_subject.items(), strict=True)
     )
@@ -55,25 +59,20 @@ def deviation_rates(exports: Exports) -> DataFrame:
 
     Both counts come from the same pass over a population, and no finding is built.
     """
-    records, items, as_of = exports.access_records, exports.open_items, exports.as_of
+    records, as_of = exports.access_records, exports.as_of
     accounts = records.groupBy(*access.ACCOUNT).agg(F.count("*").alias("record_count"))
-    entitlement_controls = access.entitlement_controls(access.AccessPolicy())
+    entitlement_controls = access.entitlement_controls(exports.policy)
     aged_risks = risks.with_mitigation_age(exports.scored_risks, as_of)
     populations = [
         ("access", access.with_login_recency(records, as_of), entitlement_controls),
         ("access", accounts, [access.duplicate_control()]),
         ("change", changes.with_typed_dates(exports.change_log), changes.change_controls()),
         ("risk", aged_risks, risks.governance_controls()),
-        ("receivables", items, receivables.item_controls()),
     ]
     results = [(area, control_results(rows, controls)) for area, rows, controls in populations]
-    customer_result = side_by_side(
-        items.agg(F.count_distinct("customer").alias("population")),
-        concentration(items).agg(F.count("*").alias("exceptions")),
-    ).withColumn("finding_type", F.lit(receivables.CONCENTRATION))
     return union_all(
         result.select(F.lit(area).alias("audit_area"), "*")
-        for area, result in [*results, ("receivables", customer_result)]
+        for area, result in [*results, ("receivables", _ledger_results(exports.open_items))]
     ).withColumns(
         {
             "deviation_rate": ratio("exceptions", "population"),
@@ -82,6 +81,19 @@ def deviation_rates(exports: Exports) -> DataFrame:
     )
 
 
+def _ledger_results(items: DataFrame) -> DataFrame:
+    """Count for the controls on items and the one on customers, in one scan of the ledger."""
+    controls = {f"failing_{at}": each for at, each in enumerate(receivables.item_controls())}
+    counts = {name: F.count_if(control.broken) for name, control in controls.items()}
+    results = [(control.finding_type, "invoice_count", name) for name, control in controls.items()]
+    results.append((receivables.CONCENTRATION, "customers", "concentrated"))
+    rows = as_rows(
+        {"finding_type": label, "population": F.col(tested), "exceptions": F.col(failing)}
+        for label, tested, failing in results
+    )
+    return ledger_figures(items, counts).select(F.inline(rows))
+
+
 def area_conclusions(rates: DataFrame) -> DataFrame:
     """Count per area, and for all together, the controls that were tested, held and failed."""
     return (

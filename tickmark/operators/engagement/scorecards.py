@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickmark.functions.numbers import ratio, sum_or_zero
 from tickmark.functions.text import folded, folded_columns
 from tickmark.operators.access.findings import account_tallies
+from tickmark.operators.access.policy import STANDARD_POLICY, AccessPolicy
 from tickmark.operators.access.summaries import findings_per_user
 from tickmark.operators.changes.exceptions import with_exception_counts
 from tickmark.operators.controls import CRITICAL, breaches
@@ -29,7 +30,12 @@ def _summed(parts: list[DataFrame], key: str) -> DataFrame:
 
 
 def person_exposure(
-    records: DataFrame, log: DataFrame, register: DataFrame, roster: DataFrame, as_of: Moment
+    records: DataFrame,
+    log: DataFrame,
+    register: DataFrame,
+    roster: DataFrame,
+    as_of: Moment,
+    policy: AccessPolicy = STANDARD_POLICY,
 ) -> DataFrame:
     """Rank employees by the findings on their access, their implemented changes and their risks."""
     implemented = with_exception_counts(log).select(
@@ -48,7 +54,7 @@ def person_exposure(
         .join(login_owners(roster), "login")
         .drop("login", "terminated_at")
     )
-    held = findings_per_user(account_tallies(records, as_of))
+    held = findings_per_user(account_tallies(records, as_of, policy))
     under_user_ids = held.withColumnRenamed("findings", "access_findings")
     people = _summed([under_user_ids, under_logins], "user_id")
     findings = F.col("access_findings") + F.col("change_findings") + F.col("risk_findings")
@@ -61,9 +67,11 @@ def person_exposure(
     )
 
 
-def system_scorecard(records: DataFrame, log: DataFrame, as_of: Moment) -> DataFrame:
+def system_scorecard(
+    records: DataFrame, log: DataFrame, as_of: Moment, policy: AccessPolicy = STANDARD_POLICY
+) -> DataFrame:
     """Give each system the shares of its entitlements and of its changes that have findings."""
-    held = account_tallies(records, as_of).select(
+    held = account_tallies(records, as_of, policy).select(
         *folded_columns("system"),
         F.col("record_count").alias("entitlements"),
         F.col("flagged_records").alias("flagged_entitlements"),

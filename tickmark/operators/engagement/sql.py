@@ -7,7 +7,10 @@ from tickmark.operators.receivables.sql import AGING
 from tickmark.operators.risk.sql import SCORING
 from tickmark.operators.sql import ROSTER
 
-_REGISTER = f"""{REVIEW}, {TESTS}, {SCORING}, {AGING},
+
+def register(review: str) -> str:
+    """Gather the findings of all areas, those on access from the given review."""
+    return f"""{review}, {TESTS}, {SCORING}, {AGING},
 register(audit_area, row_id, subject, finding_type, severity) AS (
     SELECT 'access', row_id, user_id, finding_type, severity FROM access_findings
     UNION ALL SELECT 'change', row_id, change_id, finding_type, severity FROM change_findings
@@ -15,6 +18,9 @@ register(audit_area, row_id, subject, finding_type, severity) AS (
     UNION ALL SELECT 'receivables', row_id, customer, finding_type, severity
     FROM ledger_findings)"""
 
+
+_REGISTER = register(REVIEW)
+
 AUDIT_FINDINGS_REGISTER = f"WITH {_REGISTER} SELECT DATE '2026-06-30' AS as_of, * FROM register"
 
 AUDIT_SEVERITY_ROLLUP = f"""

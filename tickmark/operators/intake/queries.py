@@ -5,27 +5,30 @@ from pyspark.sql import functions as F
 
 from tickmark.functions.dates import ledger_date_column, time_column
 from tickmark.operators.changes.exceptions import DATE_COLUMNS
-from tickmark.operators.intake import profiles
+from tickmark.operators.intake import evidence, profiles
 from tickmark.operators.intake.deliveries import Quarantine, stored_verdicts
 from tickmark.operators.intake.landing import LandingZone
 from tickmark.operators.receivables.ledger import LEDGER_DATES
 from tickmark.plans.frames import union_all
+from tickmark.plans.staging import materialize, staging_scope
 from tickmark.sources.layouts import ACCESS, CHANGE, LEDGER, RISK
+from tickmark.sources.sinks import write_tables
 from tickmark.sources.tables import read_table
 from tickmark.storage import fresh_folder
 
+_EXPORTS = {
+    "access_records": ACCESS,
+    "change_log": CHANGE,
+    "risk_register": RISK,
+    "receivables": LEDGER,
+}
+
 
 def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refuse a data folder whose exports lack required columns, or else size the four of them."""
-    exports = {
-        "access_records": ACCESS,
-        "change_log": CHANGE,
-        "risk_register": RISK,
-        "receivables": LEDGER,
-    }
     return union_all(
         profiles.completeness(read_table(spark, data_dir, table), table, layout.required)
-        for table, layout in exports.items()
+        for table, layout in _EXPORTS.items()
     )
 
 
@@ -98,3 +101,20 @@ def ar_export_ingest(spark: SparkSession, data_dir: str, output: str | None = No
     zone = LandingZone(spark, output or fresh_folder(spark, "landing"), (LEDGER,))
     zone.load(read_table(spark, data_dir, "export_files"))
     return zone.read(LEDGER).select("file_id", "record_number", *LEDGER.columns)
+
+
+def export_evidence_reliability(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Rate each delivered file by whether the central exports bear it out; file what they do not."""
+    deliveries = read_table(spark, data_dir, "export_files")
+    exports = [(layout, read_table(spark, data_dir, table)) for table, layout in _EXPORTS.items()]
+    with staging_scope(spark):
+        files = materialize(evidence.current_files(deliveries))
+        traced = materialize(evidence.trace_records(deliveries, files, exports))
+        tables = {
+            "evidence_register": lambda: evidence.rate_files(files, traced),
+            "untraced_records": lambda: traced.where(~F.col("is_traced")).drop("is_traced"),
+        }
+        written = write_tables(spark, tables, output or fresh_folder(spark, "evidence"))
+    return written["evidence_register"].read()

@@ -5,15 +5,17 @@ from tickmark.functions.sql import amount, fold, ledger_date, number, time, trim
 from tickmark.operators.receivables.sql import COLUMNS, cleaned
 from tickmark.sources.layouts import ACCESS, CHANGE, LEDGER, RISK
 
+_EXPORTS = {
+    "access_records": ACCESS,
+    "change_log": CHANGE,
+    "risk_register": RISK,
+    "receivables": LEDGER,
+}
+
 REQUIRE_COLUMNS = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, count(*) AS total_rows,
         count({" || ".join(layout.required)}) AS complete_rows FROM {table}"""
-    for table, layout in [
-        ("access_records", ACCESS),
-        ("change_log", CHANGE),
-        ("risk_register", RISK),
-        ("receivables", LEDGER),
-    ]
+    for table, layout in _EXPORTS.items()
 )
 
 
@@ -152,3 +154,28 @@ named AS (
         {", ".join(f"cells[{place}] AS {name}" for place, name in enumerate(LEDGER.columns, 1))}
     FROM landed WHERE dataset = 'receivables')
 SELECT file_id, record_number, {COLUMNS} FROM {cleaned("named")}"""
+
+_HELD = " UNION ".join(
+    f"""SELECT '{layout.dataset}' AS dataset, true AS is_held, to_json(list_transform(
+        [{", ".join(layout.required)}], lambda cell: if(cell IN {NULL_MARKERS}, NULL, cell))) AS key
+    FROM {table}"""
+    for table, layout in _EXPORTS.items()
+)
+
+EXPORT_EVIDENCE_RELIABILITY = f"""
+WITH {_LANDED},
+delivered AS (
+    SELECT dataset, file_id, if(dataset = 'receivables', cells[:2] || cells[4:], cells) AS required,
+        to_json(required) AS key
+    FROM landed),
+counted AS (
+    SELECT file_id, count(*) AS n, count(is_held) AS held,
+        count(*) FILTER (len([cell FOR cell IN required IF {fold("cell")} = '']) > 0) AS lacking
+    FROM delivered LEFT JOIN ({_HELD}) USING (dataset, key) GROUP BY file_id)
+SELECT dataset, file_name, file_id, coalesce(n, 0) AS records, coalesce(held, 0) AS traced,
+    coalesce(lacking, 0) AS incomplete,
+    CASE WHEN traced = 0 THEN 'Insufficient' WHEN held = n AND lacking = 0 THEN 'Reliable'
+        ELSE 'Partially Reliable' END AS rating
+FROM (SELECT DISTINCT dataset, file_name FROM export_files)
+    LEFT JOIN (SELECT dataset, file_name, file_id FROM current_files) USING (dataset, file_name)
+    LEFT JOIN counted USING (file_id)"""

@@ -61,6 +61,7 @@ def follow_debts(raw: DataFrame, updates: DataFrame, as_of: Moment, until: Momen
         .withColumn("to_state", to_state)
         .select(
             "row_id",
+            "invoice_key",
             "customer",
             "days_past_due",
             F.col("aging_bucket").alias("from_bucket"),

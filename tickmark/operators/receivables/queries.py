@@ -1,9 +1,11 @@
 """The receivables analyses, run on the tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickmark.operators.controls import severity_counts
 from tickmark.operators.receivables import (
+    cash,
     collection,
     customers,
     exceptions,
@@ -15,7 +17,8 @@ from tickmark.operators.receivables import (
     summaries,
 )
 from tickmark.period import AS_OF, FOLLOW_UP, Moment, month_ends
-from tickmark.sources.sinks import write_table
+from tickmark.plans.staging import materialize, staging_scope
+from tickmark.sources.sinks import write_table, write_tables
 from tickmark.sources.tables import read_table
 from tickmark.storage import fresh_folder
 
@@ -207,6 +210,34 @@ def ar_subsequent_settlement(
     return collection.settlement(_followed(spark, data_dir, as_of, until))
 
 
+def ar_receipt_vouching(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: Moment = AS_OF,
+    until: Moment = FOLLOW_UP,
+    output: str | None = None,
+) -> DataFrame:
+    """Vouch each debt's later payment to the bank, and file the items and receipts left over."""
+    receipts = read_table(spark, data_dir, "cash_receipts")
+    with staging_scope(spark):
+        followed = materialize(_followed(spark, data_dir, as_of, until))
+        disposed = materialize(cash.dispose_receipts(receipts, followed, as_of, until))
+        tables = {
+            "vouching": lambda: cash.vouch_payments(followed, disposed),
+            "untested_items": lambda: followed.where(F.isnull("invoice_key")).drop("invoice_key"),
+            "uncounted_receipts": lambda: disposed.where(F.col("disposition") != cash.COUNTED),
+            "receipt_reconciliation": lambda: cash.reconcile_receipts(disposed),
+        }
+        written = write_tables(spark, tables, output or fresh_folder(spark, "vouching"))
+    return written["vouching"].read()
+
+
+def ar_unapplied_cash_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest which open invoice each payment without a known invoice number was meant for."""
+    receipts = read_table(spark, data_dir, "cash_receipts")
+    return cash.match_unapplied(receipts, _raw(spark, data_dir), _updates(spark, data_dir))
+
+
 def ar_allowance_estimate(
     spark: SparkSession, data_dir: str, as_of: Moment = AS_OF, until: Moment = FOLLOW_UP
 ) -> DataFrame:

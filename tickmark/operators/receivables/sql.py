@@ -257,7 +257,8 @@ later AS (
     UNION ALL SELECT row_id, false, due_date, balance, status
     FROM items ANTI JOIN {_latest("2026-09-30")} USING (invoice_key)),
 followed AS (
-    SELECT row_id, customer, aging_bucket AS from_bucket, i.balance, l.balance AS later_balance,
+    SELECT row_id, invoice_key, customer, aging_bucket AS from_bucket, i.balance,
+        l.balance AS later_balance,
         CASE WHEN is_deleted THEN 'Other'
             WHEN l.status IN ('paid', 'closed', 'settled') THEN 'Paid'
             WHEN l.status IN ('written off', 'write off') THEN 'Written Off'
@@ -283,3 +284,44 @@ SELECT customer, count(*) AS invoice_count, {total("balance")} AS opening_balanc
     {total("later_balance", "still_open")} AS remaining_balance,
     (paid_balance + reduced_balance)::DOUBLE / opening_balance::DOUBLE AS collected_share
 FROM followed GROUP BY customer"""
+
+_RECEIPTS = f"""
+receipts AS (
+    SELECT DISTINCT receipt_id, {fold("payer")} AS payer, banked_at,
+        coalesce({amount("amount")}, 0) AS amount,
+        nullif({trim("invoice_number")}, '') AS invoice_key
+    FROM cash_receipts)"""
+
+AR_RECEIPT_VOUCHING = f"""
+WITH {FOLLOW_UP}, {_RECEIPTS},
+tested AS (
+    SELECT *, (CASE WHEN to_state = 'Paid' THEN balance
+        WHEN still_open THEN balance - later_balance ELSE 0 END)::DECIMAL(30,4) AS booked_cash
+    FROM followed WHERE invoice_key IS NOT NULL
+    QUALIFY row_id = max(row_id) OVER (PARTITION BY invoice_key))
+SELECT t.invoice_key AS invoice_number, customer, balance AS opening_balance, to_state, booked_cash,
+    count(receipt_id) AS receipts, {total("amount")} AS banked_cash,
+    (booked_cash - banked_cash)::DECIMAL(30,4) AS difference,
+    CASE WHEN difference > 0 THEN 'Not backed by cash' WHEN difference < 0 THEN 'Cash not posted'
+        WHEN banked_cash = 0 THEN 'No movement' ELSE 'Vouched' END AS verdict
+FROM tested t LEFT JOIN receipts r ON r.invoice_key = t.invoice_key
+    AND banked_at >= DATE '2026-07-01' AND banked_at < DATE '2026-10-01'
+GROUP BY 1, 2, 3, 4, 5"""
+
+AR_UNAPPLIED_CASH_MATCHING = f"""
+WITH {FEED}, {_RECEIPTS},
+unapplied AS (
+    SELECT *, row_number() OVER (PARTITION BY payer, amount ORDER BY banked_at, receipt_id) AS turn
+    FROM receipts ANTI JOIN ledger USING (invoice_key) ANTI JOIN updates USING (invoice_key)
+    WHERE amount > 0),
+last_debts AS (
+    SELECT row_id, invoice_key, i.due_date, i.balance AS amount, {fold("r.customer")} AS payer
+    FROM items i JOIN receivables r USING (row_id) WHERE i.balance > 0 AND invoice_key IS NOT NULL
+    QUALIFY row_id = max(row_id) OVER (PARTITION BY invoice_key)),
+candidates AS (
+    SELECT *,
+        row_number() OVER (PARTITION BY payer, amount ORDER BY due_date NULLS LAST, row_id) AS turn
+    FROM last_debts ANTI JOIN receipts USING (invoice_key) WHERE payer <> '')
+SELECT receipt_id, payer, banked_at, amount, row_id AS matched_row_id,
+    c.invoice_key AS matched_invoice
+FROM unapplied LEFT JOIN candidates c USING (payer, amount, turn)"""

@@ -1,29 +1,39 @@
 """The access review, from entitlement export to workpaper."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tickmark.operators.access.findings import all_findings
-from tickmark.operators.access.policy import AccessPolicy
+from tickmark.operators.access.policy import STANDARD_POLICY, AccessPolicy
 from tickmark.operators.access.summaries import findings_summary, listing
 from tickmark.operators.intake.profiles import ACCESS_KEY_COLUMNS, null_problems
 from tickmark.period import Moment, as_time
 from tickmark.plans.staging import staging_scope
-from tickmark.reports.report import Report, Source, heading, load_checked, open_export, write_tables
+from tickmark.reports.report import Report, Source, heading, load_checked, open_export
 from tickmark.sources.layouts import ACCESS
-from tickmark.sources.sinks import require_format
+from tickmark.sources.sinks import Tables, require_format, write_tables
 from tickmark.storage import require_writable
 
 
+def access_tables(records: DataFrame, as_of: Moment, policy: AccessPolicy) -> Tables:
+    """Define `all_users`, `findings` and `summary`."""
+    findings = all_findings(records, as_of, policy)
+    return {
+        "all_users": lambda: listing(records).toDF(*map(heading, records.columns)),
+        "findings": lambda: findings,
+        "summary": lambda: findings_summary(findings),
+    }
+
+
 def run_access_review(
     spark: SparkSession,
     source: Source,
     output: str,
     as_of: Moment,
     *,
-    policy: AccessPolicy = AccessPolicy(),
+    policy: AccessPolicy = STANDARD_POLICY,
     file_format: str = "csv",
 ) -> Report:
-    """Test every entitlement and write `all_users`, `findings` and `summary`.
+    """Test every entitlement and write the `access_tables`.
 
     The policy sets the dormancy days, the privileged keywords and the high-risk systems.
     """
@@ -33,10 +43,5 @@ def run_access_review(
     require_writable(spark, output)
     with staging_scope(spark):
         records, problems = load_checked(export, null_problems(ACCESS_KEY_COLUMNS))
-        findings = all_findings(records, as_of, policy)
-        tables = {
-            "all_users": lambda: listing(records).toDF(*map(heading, records.columns)),
-            "findings": lambda: findings,
-            "summary": lambda: findings_summary(findings),
-        }
+        tables = access_tables(records, as_of, policy)
         return Report(write_tables(spark, tables, output, file_format), problems)

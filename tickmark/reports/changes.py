@@ -1,18 +1,44 @@
 """The change audit, from ticket log to workpaper."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickmark.operators.changes import sample
+from tickmark.operators.changes.attributes import AttributeTest, conclude
 from tickmark.operators.changes.exceptions import DATE_COLUMNS, find_exceptions, listing
 from tickmark.operators.changes.summaries import audit_summary
 from tickmark.operators.intake.profiles import CHANGE_KEY_COLUMNS, date_problems, null_problems
 from tickmark.period import Moment, as_date
 from tickmark.plans.staging import staging_scope
-from tickmark.reports.report import Report, Source, load_checked, open_export, write_tables
+from tickmark.reports.report import Report, Source, load_checked, open_export
 from tickmark.sources.layouts import CHANGE
-from tickmark.sources.sinks import require_format
+from tickmark.sources.sinks import Tables, require_format, write_tables
 from tickmark.storage import require_writable
 
+RATE_COLUMNS = ("tolerable_rate", "expected_rate", "sampling_risk")
+
+
+def change_tables(
+    log: DataFrame, plan: sample.SamplePlan, run_date: Moment, null_is_untested: bool = True
+) -> Tables:
+    """Define `full_change_log`, `selected_sample`, `sample_evidence`, `exceptions` and `summary`."""
+    exceptions = find_exceptions(log, null_is_untested=null_is_untested)
+    return {
+        "full_change_log": lambda: listing(log),
+        "exceptions": lambda: exceptions,
+        **_sample_tables(sample.draw_sample(log, plan), plan, exceptions, run_date),
+    }
+
+
+def _sample_tables(
+    drawn: DataFrame, plan: sample.SamplePlan, exceptions: DataFrame, run_date: Moment
+) -> Tables:
+    return {
+        "selected_sample": lambda: sample.workpaper(drawn, exceptions),
+        "sample_evidence": lambda: sample.sample_evidence(drawn),
+        "summary": lambda: audit_summary(plan, exceptions, run_date),
+    }
+
 
 def run_change_audit(
     spark: SparkSession,
@@ -24,11 +50,12 @@ def run_change_audit(
     sample_size: int | None = None,
     null_is_untested: bool = True,
     file_format: str = "csv",
+    sign_off: bool = False,
 ) -> Report:
-    """Draw the sample, test the whole log and write the five tables of the workpaper.
+    """Draw the sample, test the whole log and write the `change_tables`.
 
-    They are `full_change_log`, `selected_sample`, `sample_evidence`, `exceptions` and `summary`.
-    Without a `sample_size`, the standard size for the population is used.
+    Without a `sample_size`, the standard size for the population is used. With `sign_off`, the
+    summary is also written as a sheet to sign.
     """
     run_date = as_date(run_date)
     sample.require_size(sample_size)
@@ -39,13 +66,40 @@ def run_change_audit(
         checks = null_problems(CHANGE_KEY_COLUMNS) | date_problems(DATE_COLUMNS)
         log, problems = load_checked(export, checks)
         plan = sample.plan_sample(log, sample_size, seed)
+        tables = change_tables(log, plan, run_date, null_is_untested)
+        report = Report(write_tables(spark, tables, output, file_format), problems)
+    return report.with_sign_off("summary") if sign_off else report
+
+
+def run_attribute_test(
+    log: DataFrame,
+    output: str,
+    run_date: Moment,
+    *,
+    test: AttributeTest = AttributeTest(),
+    seed: int = 42,
+    sample_size: int | None = None,
+    file_format: str = "csv",
+) -> Report:
+    """Size, draw and judge a statistical sample, and write a workpaper that shows the method.
+
+    The tables are `plan`, `selected_sample`, `sample_evidence`, `summary` and `summary_sign_off`.
+    A `sample_size`, which includes the emergencies, overrides the size that the rates call for.
+    """
+    spark, run_date = log.sparkSession, as_date(run_date)
+    sample.require_size(sample_size)
+    require_format(file_format)
+    require_writable(spark, output)
+
+    def derived_size(population: int, targeted: int) -> int:
+        return targeted + test.picks_needed(population - targeted)
+
+    rates = {name: F.lit(float(rate)) for name, rate in zip(RATE_COLUMNS, test.rates, strict=True)}
+    with staging_scope(spark):
+        plan = sample.plan_sample(log, sample_size or derived_size, seed)
         drawn = sample.draw_sample(log, plan)
-        exceptions = find_exceptions(log, null_is_untested=null_is_untested)
         tables = {
-            "full_change_log": lambda: listing(log),
-            "selected_sample": lambda: sample.workpaper(drawn, exceptions),
-            "sample_evidence": lambda: sample.sample_evidence(drawn),
-            "exceptions": lambda: exceptions,
-            "summary": lambda: audit_summary(plan, exceptions, run_date),
+            "plan": lambda: conclude(drawn, plan, test).withColumns(rates),
+            **_sample_tables(drawn, plan, find_exceptions(log), run_date),
         }
-        return Report(write_tables(spark, tables, output, file_format), problems)
+        return Report(write_tables(spark, tables, output, file_format)).with_sign_off("summary")

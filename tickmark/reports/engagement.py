@@ -6,8 +6,9 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tickmark.operators.access.policy import STANDARD_POLICY, AccessPolicy
+from tickmark.operators.changes.sample import require_size
 from tickmark.period import Moment, as_time
 from tickmark.plans.frames import constant_rows, union_all
 from tickmark.plans.staging import run_together
@@ -18,13 +19,13 @@ from tickmark.reports.report import Report, Source, open_export
 from tickmark.reports.risk import run_risk_assessment
 from tickmark.sources.csv_export import CsvExport
 from tickmark.sources.layouts import ACCESS, CHANGE, LEDGER, RISK
-from tickmark.sources.sinks import require_format, write_table
-from tickmark.storage import glob_escaped, is_complete, require_writable
+from tickmark.sources.sinks import WrittenTable, require_format, write_table
+from tickmark.storage import fingerprint, glob_escaped, is_complete, require_writable
 
 logger = logging.getLogger(__name__)
 
 _MANIFEST = "report string, table_name string, row_count bigint, location string"
-_RECEIPT = f"{_MANIFEST}, made_from string"
+_RECEIPT = f"{_MANIFEST}, made_from string, files string"
 
 
 def run_engagement(
@@ -36,55 +37,72 @@ def run_engagement(
     receivables: Source,
     output: str,
     as_of: Moment,
+    policy: AccessPolicy = STANDARD_POLICY,
+    seed: int = 42,
+    sample_size: int | None = None,
+    null_is_untested: bool = True,
     file_format: str = "csv",
+    sign_off: bool = False,
 ) -> DataFrame:
     """Write the four reports under `output`, then a manifest of their tables, and return it.
 
     A report that is complete leaves a receipt. A later run keeps it if the receipt is for the same
-    files, date and format, and otherwise writes all its tables anew.
+    files, date and settings and its tables are as it left them, and otherwise writes them all anew.
     """
     as_of = as_time(as_of)
+    require_size(sample_size)
     require_format(file_format)
+    signing = {"sign_off": sign_off}
+    testing = {"seed": seed, "sample_size": sample_size, "null_is_untested": null_is_untested}
     reports = [
-        (run_access_review, open_export(spark, access, ACCESS)),
-        (run_change_audit, open_export(spark, changes, CHANGE)),
-        (run_risk_assessment, open_export(spark, risks, RISK)),
-        (run_aging_report, open_export(spark, receivables, LEDGER)),
+        (run_access_review, open_export(spark, access, ACCESS), {"policy": policy}),
+        (run_change_audit, open_export(spark, changes, CHANGE), testing | signing),
+        (run_risk_assessment, open_export(spark, risks, RISK), signing),
+        (run_aging_report, open_export(spark, receivables, LEDGER), signing),
     ]
     require_writable(spark, output)
     _withdraw(spark, f"{output}/manifest", _MANIFEST)
     receipts = run_together(
         spark, [partial(_deliver, *report, output, as_of, file_format) for report in reports]
     )
-    return write_table(union_all(receipts).drop("made_from"), f"{output}/manifest").read()
+    return write_table(union_all(receipts).drop("made_from", "files"), f"{output}/manifest").read()
 
 
 def _deliver(
-    run: Callable[..., Report], export: CsvExport, output: str, as_of: datetime, file_format: str
+    run: Callable[..., Report],
+    export: CsvExport,
+    settings: dict,
+    output: str,
+    as_of: datetime,
+    file_format: str,
 ) -> DataFrame:
     """Run one report unless it is already there, and return its receipt."""
     spark, name = export.spark, export.layout.dataset
     location = f"{output}/receipts/{name}"
-    made_from = f"{as_of.isoformat()} {file_format} {export.fingerprint()}"
+    made_from = f"{as_of.isoformat()} {file_format} {settings} {export.fingerprint()}"
     if is_complete(spark, location):
         receipt = spark.read.schema(_RECEIPT).parquet(glob_escaped(location))
-        if not receipt.where(F.col("made_from") == made_from).isEmpty():
+        # A receipt has one row per table.
+        entries = receipt.select("table_name", "made_from", "files").collect()
+        if entries and all(
+            source == made_from and files == _files_of(spark, f"{output}/{name}/{table}")
+            for table, source, files in entries
+        ):
             logger.info("keeping the finished %s report", name)
             return receipt
 
+    def entry(table_name: str, table: WrittenTable) -> tuple:
+        files = _files_of(spark, table.location)
+        return name, table_name, table.read().count(), table.location, made_from, files
+
     _withdraw(spark, location, _RECEIPT)
-    report = run(spark, export, f"{output}/{name}", as_of, file_format=file_format)
-    entries = union_all(
-        table.read().agg(
-            F.lit(name).alias("report"),
-            F.lit(table_name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.lit(table.location).alias("location"),
-            F.lit(made_from).alias("made_from"),
-        )
-        for table_name, table in report.tables.items()
-    )
-    return write_table(entries, location).read()
+    report = run(spark, export, f"{output}/{name}", as_of, file_format=file_format, **settings)
+    entries = run_together(spark, [partial(entry, *table) for table in report.tables.items()])
+    return write_table(constant_rows(spark, entries, _RECEIPT), location).read()
+
+
+def _files_of(spark: SparkSession, table: str) -> str | None:
+    return fingerprint(spark, [glob_escaped(table)]) if is_complete(spark, table) else None
 
 
 def _withdraw(spark: SparkSession, location: str, schema: str) -> None:

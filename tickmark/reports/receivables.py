@@ -1,6 +1,6 @@
 """The receivables aging, from ledger to workpaper."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tickmark.functions.dates import parse_ledger_date
 from tickmark.operators.intake.profiles import balance_problems, date_problems
@@ -10,12 +10,24 @@ from tickmark.operators.receivables.ledger import aged_open_items, clean
 from tickmark.operators.receivables.summaries import executive_summary
 from tickmark.period import Moment, as_date
 from tickmark.plans.staging import staging_scope
-from tickmark.reports.report import Report, Source, load_checked, open_export, write_tables
+from tickmark.reports.report import Report, Source, load_checked, open_export
 from tickmark.sources.layouts import LEDGER
-from tickmark.sources.sinks import require_format
+from tickmark.sources.sinks import Tables, require_format, write_tables
 from tickmark.storage import require_writable
 
 
+def aging_tables(
+    items: DataFrame, as_of: Moment, concentration_pct: float = CONCENTRATION_PCT
+) -> Tables:
+    """Define `invoice_aging`, `customer_summary`, `exceptions` and `executive_summary`."""
+    return {
+        "invoice_aging": lambda: items,
+        "customer_summary": lambda: customer_summary(items),
+        "exceptions": lambda: all_exceptions(items, concentration_pct),
+        "executive_summary": lambda: executive_summary(items, as_of, concentration_pct),
+    }
+
+
 def run_aging_report(
     spark: SparkSession,
     source: Source,
@@ -24,10 +36,11 @@ def run_aging_report(
     *,
     concentration_pct: float = CONCENTRATION_PCT,
     file_format: str = "csv",
+    sign_off: bool = False,
 ) -> Report:
-    """Age a ledger that has any of the accepted headers, and write the four tables of the report.
+    """Age a ledger that has any of the accepted headers, and write the `aging_tables`.
 
-    They are `invoice_aging`, `customer_summary`, `exceptions` and `executive_summary`.
+    With `sign_off`, the summary is also written as a sheet to sign.
     """
     as_of = as_date(as_of)
     require_format(file_format)
@@ -38,10 +51,6 @@ def run_aging_report(
         items, problems = load_checked(
             export, checks, lambda rows: aged_open_items(clean(rows), as_of)
         )
-        tables = {
-            "invoice_aging": lambda: items,
-            "customer_summary": lambda: customer_summary(items),
-            "exceptions": lambda: all_exceptions(items, concentration_pct),
-            "executive_summary": lambda: executive_summary(items, as_of, concentration_pct),
-        }
-        return Report(write_tables(spark, tables, output, file_format), problems)
+        tables = aging_tables(items, as_of, concentration_pct)
+        report = Report(write_tables(spark, tables, output, file_format), problems)
+    return report.with_sign_off("executive_summary") if sign_off else report

@@ -19,6 +19,8 @@ logger = logging.getLogger(__name__)
 # CSV paths, or an export that was already opened, for instance with options of its own.
 Source = Paths | CsvExport
 
+SIGNATORIES = ("Prepared By", "Reviewed By")
+
 
 @dataclass(frozen=True)
 class Report:
@@ -31,6 +33,18 @@ class Report:
         """Read one of the tables back."""
         return self.tables[table].read()
 
+    def with_sign_off(self, *summaries: str) -> "Report":
+        """Write each of the one-row tables again as a sheet to sign, named `<table>_sign_off`."""
+
+        def write(summary: WrittenTable) -> WrittenTable:
+            sheet = sign_off_sheet(summary.read())
+            return write_table(sheet, f"{summary.location}_sign_off", summary.file_format)
+
+        originals = [self.tables[name] for name in summaries]
+        written = run_together(originals[0].spark, [partial(write, table) for table in originals])
+        sheets = {f"{name}_sign_off": sheet for name, sheet in zip(summaries, written, strict=True)}
+        return Report({**self.tables, **sheets}, self.input_problems)
+
 
 def open_export(spark: SparkSession, source: Source, layout: Layout) -> CsvExport:
     """Check a source's headers, raising `MissingColumnsError` before anything is written."""
@@ -48,21 +62,6 @@ def load_checked(
     return stored, counts
 
 
-def write_tables(
-    spark: SparkSession,
-    tables: Mapping[str, Callable[[], DataFrame]],
-    output: str,
-    file_format: str,
-) -> dict[str, WrittenTable]:
-    """Build and write named tables side by side, each in place of any earlier one."""
-
-    def write(name: str) -> WrittenTable:
-        return write_table(tables[name](), f"{output}/{name}", file_format)
-
-    written = run_together(spark, [partial(write, name) for name in tables])
-    return dict(zip(tables, written, strict=True))
-
-
 def heading(column: str) -> str:
     """Turn a column name into a heading for readers, `last_login` into `Last Login`."""
     return column.replace("_", " ").title()
@@ -72,6 +71,6 @@ def sign_off_sheet(summary: DataFrame) -> DataFrame:
     """Turn a one-row summary into `item` and `value` lines, ending in blank ones to sign."""
     lines = [
         *(F.col(name).cast("string").alias(heading(name)) for name in summary.columns),
-        *(F.lit("").alias(role) for role in ("Prepared By", "Reviewed By")),
+        *(F.lit("").alias(role) for role in SIGNATORIES),
     ]
     return summary.select(*lines).unpivot([], None, "item", "value")

@@ -1,6 +1,6 @@
 """The risk assessment, from register to workpaper."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tickmark.operators.intake.profiles import date_problems, score_problems
 from tickmark.operators.risk.exceptions import find_exceptions
@@ -9,16 +9,33 @@ from tickmark.operators.risk.scoring import rank_risks, register_listing, score_
 from tickmark.operators.risk.summaries import assessment_summary
 from tickmark.period import Moment, as_time
 from tickmark.plans.staging import staging_scope
-from tickmark.reports.report import Report, Source, load_checked, open_export, write_tables
+from tickmark.reports.report import Report, Source, load_checked, open_export
 from tickmark.sources.layouts import RISK
-from tickmark.sources.sinks import require_format
+from tickmark.sources.sinks import Tables, require_format, write_tables
 from tickmark.storage import require_writable
 
 
+def risk_tables(register: DataFrame, as_of: Moment) -> Tables:
+    """Define `scored_register`, `heat_map`, `exceptions` and `summary`."""
+    scored = score_risks(register)
+    return {
+        "scored_register": lambda: register_listing(rank_risks(scored)),
+        "heat_map": lambda: place_risks(scored),
+        "exceptions": lambda: find_exceptions(scored, as_of),
+        "summary": lambda: assessment_summary(register, scored, as_of),
+    }
+
+
 def run_risk_assessment(
-    spark: SparkSession, source: Source, output: str, as_of: Moment, *, file_format: str = "csv"
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    as_of: Moment,
+    *,
+    file_format: str = "csv",
+    sign_off: bool = False,
 ) -> Report:
-    """Score the register and write `scored_register`, `heat_map`, `exceptions` and `summary`."""
+    """Score the register and write the `risk_tables`; with `sign_off`, also a sheet to sign."""
     as_of = as_time(as_of)
     require_format(file_format)
     export = open_export(spark, source, RISK)
@@ -26,11 +43,6 @@ def run_risk_assessment(
     with staging_scope(spark):
         checks = score_problems() | date_problems(["mitigation_due_date"])
         register, problems = load_checked(export, checks)
-        scored = score_risks(register)
-        tables = {
-            "scored_register": lambda: register_listing(rank_risks(scored)),
-            "heat_map": lambda: place_risks(scored),
-            "exceptions": lambda: find_exceptions(scored, as_of),
-            "summary": lambda: assessment_summary(register, scored, as_of),
-        }
-        return Report(write_tables(spark, tables, output, file_format), problems)
+        tables = risk_tables(register, as_of)
+        report = Report(write_tables(spark, tables, output, file_format), problems)
+    return report.with_sign_off("summary") if sign_off else report

@@ -1,18 +1,23 @@
 """Tables that a run writes whole: report tables and dated evidence."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tickmark.period import Moment, as_date
+from tickmark.plans.staging import run_together
 from tickmark.sources.csv_export import CSV_DIALECT
 from tickmark.storage import glob_escaped
 
 FORMATS = ("csv", "parquet", "json", "orc")
 
+# Named tables, each built only when it is about to be written.
+Tables = Mapping[str, Callable[[], DataFrame]]
+
 _WRITE_OPTIONS = {"csv": {**CSV_DIALECT, "header": True}}
 # Null is written as nothing and empty text as "". Naming a null marker that never occurs stops the
 # reader from folding the second into the first.
@@ -57,6 +62,18 @@ def write_table(frame: DataFrame, location: str, file_format: str = "parquet") -
     return WrittenTable(frame.sparkSession, location, file_format, frame.schema)
 
 
+def write_tables(
+    spark: SparkSession, tables: Tables, output: str, file_format: str = "parquet"
+) -> dict[str, WrittenTable]:
+    """Build and write named tables side by side, each in place of any earlier one."""
+
+    def write(name: str) -> WrittenTable:
+        return write_table(tables[name](), f"{output}/{name}", file_format)
+
+    written = run_together(spark, [partial(write, name) for name in tables])
+    return dict(zip(tables, written, strict=True))
+
+
 def write_dated(
     frame: DataFrame, table: str, as_of: Moment, partition_by: Sequence[str] = ()
 ) -> DataFrame:

@@ -25,6 +25,11 @@ TABLES = {
         "is_deleted": "boolean",
         **_text("customer", "invoice_date", "due_date", "balance", "status"),
     },
+    "cash_receipts": {
+        "receipt_id": "bigint",
+        "banked_at": "timestamp_ntz",
+        **_text("payer", "invoice_number", "amount"),
+    },
     "export_files": {
         "file_id": "bigint",
         **_text("file_name", "dataset"),
