@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.builders import tuples
 from tickmark import storage
 from tickmark.plans.frames import constant_rows
-from tickmark.plans.staging import materialize, release, run_together, staging_scope
+from tickmark.plans.staging import distil, materialize, release, run_together, staging_scope
 from tickmark.sources.keyed_table import KeyedTable
 from tickmark.sources.sinks import FORMATS, write_dated, write_table
 
@@ -45,6 +45,16 @@ def test_a_scope_removes_only_what_was_staged_within_it(spark):
     assert outside.count() == 3
 
 
+def test_distilling_keeps_the_result_alone(spark):
+    steps = []
+
+    def build():
+        steps.append(materialize(spark.range(3)))
+        return steps[0].where("id > 0")
+
+    assert distil(spark, build).count() == 2 and not first_file(steps[0]).exists()
+
+
 def test_only_staged_tables_can_be_released(spark, tmp_path):
     staged = materialize(spark.range(3))
     written = write_table(staged, str(tmp_path / "t")).read()

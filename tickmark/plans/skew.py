@@ -73,13 +73,13 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     *,
-    spread_by: str = "row_id",
+    spread_by: Column | str = "row_id",
     match_nulls: bool = False,
 ) -> DataFrame:
     """Join `rows`, where any key may be hot, to a `table` with few rows per key.
 
     A table small enough is left for Spark to broadcast. Otherwise the join is a shuffle in which
-    the hot keys, and only those, are salted. `spread_by` names a column of `rows` that varies
+    the hot keys, and only those, are salted. `spread_by` is a column of `rows` that varies
     within a key.
     """
     if how not in ("inner", "left", "semi", "anti"):

@@ -57,8 +57,18 @@ def staging_path(spark: SparkSession) -> str:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and return it as read back from storage, its lineage cut."""
-    spark = frame.sparkSession
-    scratch, name = _scratch(spark), uuid.uuid4().hex
+    return _store(frame, _scratch(frame.sparkSession))
+
+
+def distil(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and discard everything that it staged on the way."""
+    outer = _scratch(spark)
+    with staging_scope(spark):
+        return _store(build(), outer)
+
+
+def _store(frame: DataFrame, scratch: ScratchFolder) -> DataFrame:
+    spark, name = frame.sparkSession, uuid.uuid4().hex
     frame.write.parquet(f"{scratch.path}/{name}")
     stored = spark.read.schema(frame.schema).parquet(glob_escaped(f"{scratch.path}/{name}"))
     _staged[stored] = scratch, name
