@@ -5,7 +5,6 @@ import struct
 from functools import cache
 from pathlib import Path
 
-import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from tests.llm.corpus import documents, passes_on_clashing_columns, prose, with_clashing_columns
 from tickmark.llm.pieces import DEFAULT_MODEL, decode, encode, segmentations
 from tickmark.llm.queries import document_pieces
-from tickmark.llm.segmenter import ID_TYPE, Segmenter
+from tickmark.llm.segmenter import Segmenter
 
 # A made-up unigram vocabulary, in which several paths tie.
 SCORES = {"▁": -2.5, "a": -1.5, "b": -2.0, "aa": -3.0, "ab": -2.75, "▁a": -3.25, "bab": -4.5}
@@ -47,10 +46,10 @@ def all_paths(text: str, scores: dict[str, float]) -> dict[tuple[int, ...], floa
 
 
 def spelt_out(segmenter: Segmenter, text: str, n_best: int) -> list[tuple[tuple, float]]:
-    ids, score, alternatives = segmenter.segment(text, n_best)
+    _, (ids, score, alternatives), _ = segmenter.segment(["ab a", text, ""], n_best)
     paths = []
     for score, edits in [(score, []), *alternatives]:
-        path = np.frombuffer(ids, ID_TYPE).tolist()
+        path = ids.tolist()
         for start, stop, other in reversed(edits):
             path[start:stop] = other
         paths.append((tuple(path), score))
@@ -95,6 +94,7 @@ def test_decoding_odd_ids(spark):
 
 def test_no_documents_and_clashing_columns(spark):
     assert encode(documents(spark, [])).collect() == []
+    assert decode(encode(documents(spark, [None]))).first()[2:] == ([], 0.0, [], "")
     docs = with_clashing_columns(documents(spark, ["some text"]), "ids", "score", "rank", "choice")
     assert passes_on_clashing_columns(decode(segmentations(encode(docs))))
 

@@ -1,9 +1,10 @@
 """Small array routines for the code that runs inside tasks."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SPANS = "array<struct<start: long, stop: long>>"
 
@@ -14,6 +15,20 @@ _LOW_HALF = np.uint64(0xFFFFFFFF)
 _WINDOWS_PER_BLOCK = 1 << 15
 
 
+def slices(values: pa.Array, size: int) -> Iterator[slice]:
+    """Cut an array of texts or lists into runs of about so many bytes or items, between values."""
+    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    ends = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(ends // size, prepend=-1)).tolist()
+    return map(slice, cuts, [*cuts[1:], len(values)])
+
+
+def cut_at(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """View bytes as the binary array of the parts between consecutive bounds."""
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
 def concatenated(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """Return the bytes of a binary array without nulls, and where each value starts and ends."""
     texts = texts.cast(pa.large_binary())

@@ -1,4 +1,4 @@
-"""The best paths through the lattice of vocabulary pieces that can spell a text.
+"""The best paths through the lattices of vocabulary pieces that can spell a batch of words.
 
 A forward Viterbi pass gives the best score of every prefix. Those scores are an exact heuristic
 for an A* search from the end, which therefore meets whole paths in order of score (Nagata, "A
@@ -7,77 +7,112 @@ algorithm", 1994). Scores are integers, so that ties are exact.
 """
 
 import heapq
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import count
-
-type Edge = tuple[int, int, bytes]
-"""The characters that a piece spans, its score and its ids, packed as 32-bit integers."""
-
-type Lattice = Sequence[Sequence[Edge]]
-"""For each character, the edges that end with it."""
-
-
-def build_lattice(
-    text: str, pieces: Mapping[str, Edge | tuple[()]], fallback: Callable[[str], Edge]
-) -> Lattice:
-    """Find every piece in a text. `pieces` also holds all their prefixes, as empty tuples."""
-    size, find = len(text), pieces.get
-    lattice = [[find(character) or fallback(character)] for character in text]
-    for start in range(size - 1):
-        for last in range(start + 1, size):
-            edge = find(text[start : last + 1])
-            if edge:
-                lattice[last].append(edge)
-            elif edge is None:
-                break
-    return lattice
-
-
-def viterbi(lattice: Lattice) -> list[int]:
-    """Return the best score of each prefix, from the empty one to the whole text."""
-    best = [0]
-    for edges in lattice:
-        top = None
-        for length, score, _ in edges:
-            score += best[-length]
-            if top is None or score > top:
-                top = score
-        best.append(top)
-    return best
-
-
-def best_path(lattice: Lattice) -> tuple[bytes, int, float]:
-    """Return the best path's ids and score, and by how much it leads the second best."""
-    best = viterbi(lattice)
-    place, path, lead = len(lattice), [], float("inf")
-    while place:
-        taken = None
-        for edge in lattice[place - 1]:
-            loss = best[place] - best[place - edge[0]] - edge[1]
-            if not loss and taken is None:
-                taken = edge
-            elif loss < lead:
-                lead = loss
-        path.append(taken[2])
-        place -= taken[0]
-    return b"".join(reversed(path)), best[-1], lead
-
-
-def ranked_paths(lattice: Lattice) -> Iterator[tuple[int, list[Edge]]]:
-    """Yield all paths, each with what it loses against the best. The first is `best_path`'s."""
-    best, serial = viterbi(lattice), count()
-    # Of equally good hypotheses the newest is continued, so ties do not widen the search.
-    agenda = [(0, 0, len(lattice), None)]
-    while agenda:
-        loss, _, place, rest = heapq.heappop(agenda)
-        if place:
-            for edge in reversed(lattice[place - 1]):
-                start = place - edge[0]
-                further = best[place] - best[start] - edge[1]
-                heapq.heappush(agenda, (loss + further, -next(serial), start, (edge, rest)))
-        else:
-            path = []
-            while rest:
-                edge, rest = rest
-                path.append(edge)
-            yield loss, path
+from collections.abc import Iterator, Mapping
+from functools import cached_property
+from itertools import count, pairwise
+
+import numpy as np
+import pandas as pd
+
+NO_PIECE = -1
+NO_RIVAL = np.iinfo(np.int64).max
+
+_CODE_POINT_BITS = 21
+
+
+class Trie:
+    """The pieces of a vocabulary, with their ids and scores, arranged for walking many at once."""
+
+    def __init__(self, pieces: Mapping[str, tuple[int, int]], fallback_score: int):
+        prefixes = sorted({piece[:size] for piece in pieces for size in range(len(piece) + 1)})
+        node_of = {prefix: node for node, prefix in enumerate(prefixes)}
+        steps = [node_of[text[:-1]] << _CODE_POINT_BITS | ord(text[-1]) for text in prefixes[1:]]
+        self._steps = pd.Index(steps)
+        self.ids, self.scores = np.array(
+            [pieces.get(prefix, (NO_PIECE, fallback_score)) for prefix in prefixes]
+        ).T.copy()
+
+    def step(self, nodes: np.ndarray, characters: np.ndarray) -> np.ndarray:
+        """Follow one character from each node. Node 0 is the root, and also the dead end."""
+        return self._steps.get_indexer(nodes << _CODE_POINT_BITS | characters) + 1
+
+
+class Lattice:
+    """The edges of concatenated words, each with what a path loses by it against the best prefix.
+
+    Every character has an edge of its own, with `NO_PIECE` for an id if the vocabulary lacks it.
+    """
+
+    def __init__(self, characters: np.ndarray, bounds: np.ndarray, trie: Trie):
+        self.bounds = bounds
+        offsets = np.arange(len(characters)) - np.repeat(bounds[:-1], np.diff(bounds))
+        self.lasts, self.lengths, nodes = _edges(characters, offsets, trie)
+        self.ids, scores = trie.ids[nodes], trie.scores[nodes]
+
+        # Viterbi's pass, over the n-th characters of all words at once. The last slot stays 0.
+        stages = offsets[self.lasts]
+        before = np.where(self.lengths > stages, -1, self.lasts - self.lengths)
+        best = np.append(np.full(len(characters), -NO_RIVAL), 0)
+        order = np.argsort(stages.astype(np.min_scalar_type(stages.max(initial=0))), kind="stable")
+        for first, stop in pairwise([0, *np.cumsum(np.bincount(stages)).tolist()]):
+            edges = order[first:stop]
+            np.maximum.at(best, self.lasts[edges], best[before[edges]] + scores[edges])
+        self.losses = best[self.lasts] - best[before] - scores
+        self.word_scores = best[bounds[1:] - 1]
+
+    def best_paths(self) -> tuple[np.ndarray, np.ndarray]:
+        """Return the edges of all words' best paths, and each word's lead over its second best."""
+        size, lossless = self.bounds[-1], np.flatnonzero(self.losses == 0)
+        taken, rivals = np.full(size, NO_RIVAL), np.full(size, NO_RIVAL)
+        np.minimum.at(taken, self.lasts[lossless], lossless)
+        detours = self.losses.copy()
+        detours[taken] = NO_RIVAL
+        np.minimum.at(rivals, self.lasts, detours)
+
+        on_path, firsts, places = np.zeros(size, bool), self.bounds[:-1], self.bounds[1:] - 1
+        while len(places):
+            on_path[places] = True
+            places = places - self.lengths[taken[places]]
+            firsts, places = firsts[places >= firsts], places[places >= firsts]
+        rivals[~on_path] = NO_RIVAL
+        return taken[on_path], np.minimum.reduceat(rivals, self.bounds[:-1])
+
+    def ranked_paths(self, start: int, stop: int) -> Iterator[tuple[int, list[int]]]:
+        """Search backwards between two word borders, and yield each path's loss and edges.
+
+        The loss so far is the exact A* estimate. The first path is the one of `best_paths`.
+        """
+        firsts, incoming = self._incoming
+        # Of equally good hypotheses the newest is continued, so ties do not widen the search.
+        agenda, serial = [(0, 0, stop, None)], count()
+        while agenda:
+            loss, _, place, rest = heapq.heappop(agenda)
+            if place > start:
+                for edge, length, lost in incoming[firsts[place - 1] : firsts[place]].tolist()[::-1]:
+                    heapq.heappush(agenda, (loss + lost, -next(serial), place - length, (edge, rest)))
+            else:
+                path = []
+                while rest:
+                    edge, rest = rest
+                    path.append(edge)
+                yield loss, path
+
+    @cached_property
+    def _incoming(self) -> tuple[list[int], np.ndarray]:
+        order = np.argsort(self.lasts, kind="stable")
+        firsts = np.searchsorted(self.lasts[order], np.arange(self.bounds[-1] + 1))
+        return firsts.tolist(), np.column_stack([order, self.lengths[order], self.losses[order]])
+
+
+def _edges(characters: np.ndarray, offsets: np.ndarray, trie: Trie) -> tuple[np.ndarray, ...]:
+    """Find all pieces within words, shortest first: their last characters, lengths and nodes."""
+    lasts = np.arange(len(characters))
+    nodes = trie.step(np.zeros_like(lasts), characters)
+    goes_on = np.append(offsets[1:] > 0, False)
+    found = [(lasts, np.ones_like(lasts), nodes)]
+    while len(alive := np.flatnonzero((nodes > 0) & goes_on[lasts])):
+        lasts = lasts[alive] + 1
+        nodes = trie.step(nodes[alive], characters[lasts])
+        pieces = np.flatnonzero(trie.ids[nodes] != NO_PIECE)
+        found.append((lasts[pieces], np.full_like(pieces, len(found) + 1), nodes[pieces]))
+    return tuple(map(np.concatenate, zip(*found)))

@@ -11,15 +11,14 @@ rules would give. Nothing is shuffled.
 import os
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmark.llm.rows import packed, text_of, unpacked
-from tickmark.llm.segmenter import ID_TYPE, segmenter_of
-from tickmark.llm.tasks import per_slice, per_value
+from tickmark.llm.segmenter import segmenter_of
+from tickmark.llm.tasks import per_slice
 
 N_BEST = 4
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -44,9 +43,7 @@ def encode(docs: DataFrame, model_path: str | None = None, n_best: int = N_BEST)
     model = _shared_model(docs, model_path)
 
     def segmented(texts: pa.Array) -> list[tuple]:
-        segment = segmenter_of(model.value).segment
-        results = (segment(text, n_best) for text in texts.to_pylist())
-        return [(np.frombuffer(ids, ID_TYPE), *rest) for ids, *rest in results]
+        return segmenter_of(model.value).segment(texts.to_pylist(), n_best)
 
     encoding = per_slice(segmented, _ENCODING, F.make_valid_utf8(text_of()))
     return docs.withColumns({name: encoding[name] for name in ("ids", "score", "alternatives")})
@@ -55,7 +52,7 @@ def encode(docs: DataFrame, model_path: str | None = None, n_best: int = N_BEST)
 def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
     """Add `decoded`, the text that `ids` spell; it is null if they are, or hold a foreign id."""
     model = _shared_model(encoded, model_path)
-    spelt = per_value(lambda ids: segmenter_of(model.value).spell(ids), "string", F.col("ids"))
+    spelt = per_slice(lambda ids: segmenter_of(model.value).spell(ids), "string", F.col("ids"))
     return encoded.withColumn("decoded", spelt)
 
 

@@ -1,18 +1,17 @@
 """A SentencePiece vocabulary as a task uses it, to segment texts and to spell ids out again."""
 
-import heapq
 import math
-import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import groupby, islice, pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from tickmark.llm.lattice import Edge, Lattice, best_path, build_lattice, ranked_paths
-
-ID_TYPE = np.dtype("<i4")
+from tickmark.llm.arrays import concatenated, cut_at, slices
+from tickmark.llm.lattice import NO_PIECE, Lattice, Trie
 
 _SPACE_MARK = "▁"
 # Stands for a space mark that the text itself holds. No valid text has a lone surrogate.
@@ -20,8 +19,8 @@ _LITERAL_MARK = "\ud800"
 _UNKNOWN_SURFACE = " ⁇ "
 _UNITS_PER_NAT = 1 << 20
 _FALLBACK_PENALTY = 10 * _UNITS_PER_NAT
-_REMEMBERED_WORDS = 400_000
-_LONGEST_REMEMBERED = 48
+_CODE_POINT = np.dtype("<u4")
+_BYTES_PER_LATTICE = 1 << 17
 
 
 class Segmenter:
@@ -36,53 +35,53 @@ class Segmenter:
         special = (stored.is_control, stored.is_unknown, stored.is_unused, stored.is_byte)
         plain = [at for at in range(len(names)) if not any(test(at) for test in special)]
         scores = _log_probabilities([stored.get_score(at) for at in plain])
-
-        self._pieces = {names[at][:size]: () for at in plain for size in range(1, len(names[at]))}
-        for at, score in zip(plain, scores):
-            self._pieces[names[at]] = len(names[at]), score, _packed([at])
+        pieces = {names[at]: (at, score) for at, score in zip(plain, scores)}
+        self._trie = Trie(pieces, min(scores) - _FALLBACK_PENALTY)
         self._byte_ids = [at for at in range(len(names)) if stored.is_byte(at)]
-        self._fallback_score = min(scores) - _FALLBACK_PENALTY
-
-        self._surfaces = [b""] * len(names)
-        self._surfaces[stored.unk_id()] = _UNKNOWN_SURFACE.encode()
-        for at in plain:
-            self._surfaces[at] = names[at].replace(_SPACE_MARK, " ").encode()
-        for value, at in enumerate(self._byte_ids):
-            self._surfaces[at] = bytes([value])
         self._prefix = " " if stored.normalize("a").startswith(_SPACE_MARK) else ""
+        # If no piece spans two words, every path passes through their borders.
+        self._splits_words = len(_words(list(pieces), True)[0]) == len(pieces)
+
+        surfaces = {stored.unk_id(): _UNKNOWN_SURFACE.encode()}
+        surfaces |= {at: names[at].replace(_SPACE_MARK, " ").encode() for at in plain}
+        surfaces |= {at: bytes([value]) for value, at in enumerate(self._byte_ids)}
+        self._surfaces = pa.array([surfaces.get(at, b"") for at in range(len(names))])
+
+    def segment(self, texts: list[str], n_best: int) -> list[tuple[np.ndarray, float, list]]:
+        """Give each text its best path's ids and score, and the next ones as scores with edits."""
+        words, text_bounds = _words(list(map(self._normalized, texts)), self._splits_words)
+        encoded = words.dictionary_encode()
+        ids, scores, leads = self._best_paths(encoded.dictionary).take(encoded.indices).flatten()
+        offsets, all_ids = ids.offsets.to_numpy(), ids.values.to_numpy()
+        scores, leads = scores.to_numpy(), leads.to_numpy()
 
-        # No piece spans two of these words, so every path passes through their borders.
-        self._words = re.compile(f"{_SPACE_MARK}*+[^{_SPACE_MARK}\n]+|{_SPACE_MARK}+|\n")
-        if not all(self._words.fullmatch(names[at]) for at in plain):
-            self._words = re.compile(".+", re.DOTALL)
-        self._best = _BestPaths(self._lattice)
-
-    def segment(self, text: str, n_best: int) -> tuple[bytes, float, list[tuple]]:
-        """Return the best path's packed ids and score, and the next ones as scores with edits."""
-        words = self._words.findall(self._normalized(text))
-        if not words:
-            return b"", 0.0, []
-        ids, scores, leads = zip(*map(self._best.__getitem__, words))
         # A path that strays in any other word is no better than n_best that stray only in these.
-        close = sorted(heapq.nsmallest(n_best - 1, range(len(words)), key=leads.__getitem__))
-        starts = [sum(map(len, ids[:at])) // ID_TYPE.itemsize for at in close]
-        lattice = list(chain.from_iterable(self._lattice(words[at]) for at in close))
-        total, alternatives = sum(scores), []
-        for loss, path in islice(ranked_paths(lattice), 1, n_best):
-            edges, edits = iter(path), []
-            for at, start in zip(close, starts):
-                if (other := _spelling(edges, len(words[at]))) != ids[at]:
-                    stop = start + len(ids[at]) // ID_TYPE.itemsize
-                    edits.append((start, stop, np.frombuffer(other, ID_TYPE).tolist()))
-            alternatives.append(((total - loss) / _UNITS_PER_NAT, edits))
-        return b"".join(ids), total / _UNITS_PER_NAT, alternatives
-
-    def spell(self, ids: list[int | None] | None) -> str | None:
+        spans = list(pairwise(text_bounds.tolist()))
+        close = [first + _least(leads[first:stop], n_best - 1) for first, stop in spans]
+        detours = self._detours(words.take(np.concatenate(close)), list(map(len, close)), n_best)
+        results = []
+        for (first, stop), places, others in zip(spans, close, detours):
+            total = int(scores[first:stop].sum())
+            replaced = np.column_stack([offsets[places], offsets[places + 1]]) - offsets[first]
+            alternatives = [
+                ((total - loss) / _UNITS_PER_NAT, [(*replaced[at].tolist(), new) for at, new in edits])
+                for loss, edits in others
+            ]
+            best = all_ids[offsets[first] : offsets[stop]]
+            results.append((best, total / _UNITS_PER_NAT, alternatives))
+        return results
+
+    def spell(self, ids: pa.ListArray) -> list[str | None]:
         """Decode ids. Control ids spell nothing, and a null or foreign id makes the text null."""
-        if ids is None or None in ids or ids and not 0 <= min(ids) <= max(ids) < len(self._model):
-            return None
-        data = b"".join(map(self._surfaces.__getitem__, ids))
-        return data.decode(errors="replace").removeprefix(self._prefix)
+        flat = ids.flatten()
+        known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self._surfaces)))
+        surfaces = self._surfaces.take(pc.if_else(known, flat, None))
+        offsets = np.append(0, np.cumsum(ids.value_lengths().fill_null(0)))
+        parts = pa.ListArray.from_arrays(offsets, surfaces, mask=ids.is_null())
+        return [
+            None if data is None else data.decode(errors="replace").removeprefix(self._prefix)
+            for data in pc.binary_join(parts, b"").to_pylist()
+        ]
 
     def _normalized(self, text: str) -> str:
         first, *others = map(self._model.normalize, text.split(_SPACE_MARK))
@@ -91,37 +90,67 @@ class Segmenter:
         prefix = self._prefix.replace(" ", _SPACE_MARK)
         return prefix + _LITERAL_MARK.join(part.removeprefix(prefix) for part in (first, *others))
 
-    def _lattice(self, word: str) -> Lattice:
-        return build_lattice(word, self._pieces, self._fallback)
-
-    def _fallback(self, character: str) -> Edge:
-        if not self._byte_ids:
-            return 1, self._fallback_score, _packed([self._model.unk_id()])
-        data = character.replace(_LITERAL_MARK, _SPACE_MARK).encode()
-        return 1, self._fallback_score, _packed([self._byte_ids[value] for value in data])
+    def _lattice(self, words: pa.Array) -> tuple[Lattice, np.ndarray]:
+        data, bounds = concatenated(words)
+        characters = np.frombuffer(data, _CODE_POINT)
+        return Lattice(characters, bounds // _CODE_POINT.itemsize, self._trie), characters
+
+    def _best_paths(self, words: pa.Array) -> pa.StructArray:
+        """Give each word the ids and score of its best path, and its lead over the second best."""
+        parts = []
+        for part in list(slices(words, _BYTES_PER_LATTICE)) or [slice(0)]:
+            lattice, characters = self._lattice(words[part])
+            edges, leads = lattice.best_paths()
+            ids, lasts = self._spelt_out(lattice, characters, edges)
+            paths = pa.ListArray.from_arrays(np.searchsorted(lasts, lattice.bounds), ids)
+            columns = [paths, lattice.word_scores, leads]
+            parts.append(pa.StructArray.from_arrays(columns, ["ids", "score", "lead"]))
+        return pa.concat_arrays(parts)
+
+    def _detours(self, words: pa.Array, counts: list[int], n_best: int) -> Iterator[list[tuple]]:
+        """For each run of words, list the next best paths: the loss, and the words' new ids."""
+        lattice, characters = self._lattice(words)
+        word_of = (np.searchsorted(lattice.bounds, lattice.lasts, "right") - 1).item
+
+        def by_word(path: list[int]) -> list[list[int]]:
+            return [list(edges) for _, edges in groupby(path, word_of)]
+
+        def edits(best: list[int], path: list[int]) -> list[tuple[int, list[int]]]:
+            return [
+                (at, self._spelt_out(lattice, characters, new)[0].tolist())
+                for at, (old, new) in enumerate(zip(by_word(best), by_word(path)))
+                if old != new
+            ]
+
+        for start, stop in pairwise(lattice.bounds[np.cumsum([0, *counts])].tolist()):
+            (_, best), *others = islice(lattice.ranked_paths(start, stop), n_best)
+            yield [(loss, edits(best, path)) for loss, path in others]
+
+    def _spelt_out(
+        self, lattice: Lattice, characters: np.ndarray, edges: np.ndarray | list[int]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Turn edges into ids, each with its last character; one without a piece gives its bytes."""
+        ids, lasts = lattice.ids[edges].astype(np.int32), lattice.lasts[edges]
+        lacking = ids == NO_PIECE
+        if lacking.any():
+            spellings = list(map(self._fallback_ids, characters[lasts[lacking]].tolist()))
+            sizes = np.ones_like(lasts)
+            sizes[lacking] = list(map(len, spellings))
+            ids, lasts = np.repeat(ids, sizes), np.repeat(lasts, sizes)
+            ids[ids == NO_PIECE] = np.concatenate(spellings)
+        return ids, lasts
+
+    def _fallback_ids(self, code_point: int) -> list[int]:
+        data = chr(code_point).replace(_LITERAL_MARK, _SPACE_MARK).encode()
+        return [self._byte_ids[value] for value in data] if self._byte_ids else [self._model.unk_id()]
 
 
 @lru_cache(maxsize=1)
 def segmenter_of(model: bytes) -> Segmenter:
-    """Load a model once per worker process, so that later tasks profit from its memory of words."""
+    """Load a model once per worker process."""
     return Segmenter(model)
 
 
-class _BestPaths(dict):
-    """The best path of each word met, forgotten all at once when there are too many."""
-
-    def __init__(self, lattice_of: Callable[[str], Lattice]):
-        self._lattice_of = lattice_of
-
-    def __missing__(self, word: str) -> tuple[bytes, int, float]:
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        path = best_path(self._lattice_of(word))
-        if len(word) <= _LONGEST_REMEMBERED:
-            self[word] = path
-        return path
-
-
 def _log_probabilities(scores: list[float]) -> list[int]:
     if all(score.is_integer() for score in scores):
         harmonic = sum(1 / rank for rank in range(1, len(scores) + 1))
@@ -129,15 +158,22 @@ def _log_probabilities(scores: list[float]) -> list[int]:
     return [round(score * _UNITS_PER_NAT) for score in scores]
 
 
-def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, ID_TYPE).tobytes()
+def _words(texts: list[str], splits: bool) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts before each run of space marks and around line feeds, if it `splits` them at all.
 
-
-def _spelling(edges: Iterator[Edge], characters: int) -> bytes:
-    """Take edges until they span so many characters, and return their ids."""
-    parts = []
-    while characters:
-        length, _, ids = next(edges)
-        characters -= length
-        parts.append(ids)
-    return b"".join(parts)
+    Returns the words, in UTF-32, and where each text's words start and end.
+    """
+    data = "".join(texts).encode("utf-32-le", "surrogatepass")
+    characters, bounds = np.frombuffer(data, _CODE_POINT), np.cumsum([0, *map(len, texts)])
+    is_border = np.zeros(len(characters) + 1, bool)
+    if splits:
+        marks, feeds = characters == ord(_SPACE_MARK), characters == ord("\n")
+        is_border[1:-1] = (marks[1:] & ~marks[:-1]) | feeds[1:] | feeds[:-1]
+    is_border[bounds] = True
+    borders = np.flatnonzero(is_border)
+    return cut_at(data, borders * _CODE_POINT.itemsize), np.searchsorted(borders, bounds)
+
+
+def _least(values: np.ndarray, count: int) -> np.ndarray:
+    """Return, in order, the places of so many least values; of equal ones the first."""
+    return np.sort(np.argsort(values, kind="stable")[:count])

@@ -7,15 +7,14 @@ from itertools import batched
 from pathlib import Path
 from weakref import WeakSet
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
+from tickmark.llm.arrays import slices
 from tickmark.storage import ScratchFolder
 
 # Spark hands a task thousands of texts at once; working copies are made for this much at a time.
@@ -38,14 +37,6 @@ def supply_package(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
-    """Cut an array of texts or lists into runs of a few megabytes, never inside a value."""
-    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    ends = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // _SLICE_SIZE, prepend=-1)).tolist()
-    return map(slice, cuts, [*cuts[1:], len(values)])
-
-
 def per_slice(function: Callable[..., pa.Array | list], returns: str, *columns: Column) -> Column:
     """Compute a column by a function of Arrow arrays, sliced by the size of the first."""
     supply_package(SparkSession.active())
@@ -55,7 +46,7 @@ def per_slice(function: Callable[..., pa.Array | list], returns: str, *columns:
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             arrays = batch if isinstance(batch, tuple) else (batch,)
-            for part in slices(arrays[0]):
+            for part in slices(arrays[0], _SLICE_SIZE):
                 yield pa.array(function(*(array[part] for array in arrays)), arrow_kind)
 
     return F.arrow_udf(apply, kind)(*columns)
@@ -77,7 +68,7 @@ def map_slices(frame: DataFrame, function: Callable[..., Iterable], schema: str)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column(0)):
+            for part in slices(batch.column(0), _SLICE_SIZE):
                 yield pa.record_batch(list(function(*batch[part].columns)), arrow_schema)
 
     return frame.mapInArrow(apply, schema)

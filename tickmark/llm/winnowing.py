@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from tickmark.llm.arrays import MIXER, anchored_runs, concatenated
+from tickmark.llm.arrays import MIXER, anchored_runs, concatenated, cut_at
 
 # Maps A-Z to a-z, and every other ASCII character but the digits and a-z to zero.
 _FOLDING = bytes(code if code > 127 or chr(code).isalnum() else 0 for code in range(256)).lower()
@@ -47,8 +47,7 @@ def words_of(texts: pa.Array) -> Words:
     in_word = folded != 0
     edges = np.flatnonzero(in_word[1:] != in_word[:-1])
     offsets = np.concatenate([[0], np.cumsum(edges[1::2] - edges[::2])])
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(folded[in_word])]
-    words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).dictionary_encode()
+    words = cut_at(folded[in_word], offsets).dictionary_encode()
     hashes = np.fromiter(map(xxh3_64_intdigest, words.dictionary.to_numpy(False)), np.uint64)
     firsts = np.searchsorted(edges[::2], bounds + np.arange(len(bounds)))
     return Words(hashes[words.indices.to_numpy()], firsts)
