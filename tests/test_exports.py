@@ -98,14 +98,16 @@ def test_a_record_may_span_many_blocks(spark, files, tmp_path, encoding, line_en
     records = [f'{n},"{note.replace('"', '""')}",x' for n, note in enumerate(notes, 1)]
     parts = records[:2], records[2:-2], records[-2:]
     files(*(line_end.join(["id,note,é", *part]) for part in parts), encoding=encoding)
-    rows = CsvExport(with_blocks_of(spark, 700), tmp_path, PAIR, CsvOptions(encoding=encoding)).rows()
+    options = CsvOptions(encoding=encoding)
+    rows = CsvExport(with_blocks_of(spark, 700), tmp_path, PAIR, options).rows()
     assert tuples(rows) == {(n, str(n), note, "x") for n, note in enumerate(notes, 1)}
 
 
 def test_line_ends_may_be_mixed_and_quoted_ones_are_kept(spark, files):
     records = [f"{n},x\r\n" for n in range(500)] + [f"{n},x\n" for n in range(500, 1000)]
     for path in files(*(f"id,note{end}{''.join(records)}" for end in ("\n", "\r\n"))):
-        assert tuples(CsvExport(spark, path, PAIR).rows()) == {(n + 1, str(n), "x") for n in range(1000)}
+        rows = CsvExport(spark, path, PAIR).rows()
+        assert tuples(rows) == {(n + 1, str(n), "x") for n in range(1000)}
     [path] = files('id,note\r\n1,"a\r\nb\n\r\n"\r\n2,"c\r"\n')
     assert column(CsvExport(spark, path, PAIR).rows(), "note") == ["a\r\nb\n\r\n", "c\r"]
 
@@ -128,8 +130,8 @@ def test_stray_quotes_and_line_breaks_read_alike_at_any_size(spark, files, tmp_p
         return "id,note\n" + "".join(records)
 
     texts = [export() for _ in range(25)]
-    by_name = [text for _, text in sorted(zip(files(*texts), texts))]
-    records = [row for text in by_name for row in list(csv.reader(io.StringIO(text, newline="")))[1:]]
+    by_name = [io.StringIO(text, newline="") for _, text in sorted(zip(files(*texts), texts))]
+    records = [row for file in by_name for row in list(csv.reader(file))[1:]]
     session = with_blocks_of(spark, block_size)
     rows = CsvExport(session, tmp_path, PAIR, CsvOptions(null_markers=())).rows()
     assert tuples(rows) == {(n, *row) for n, row in enumerate(filter(None, records), 1)}

@@ -39,7 +39,8 @@ def test_impossible_settings_are_refused(spark, empty_dir):
 
 
 def test_one_size_and_seed_make_all_sample_tables_agree(spark, tmp_path):
-    data = write_folder(tmp_path, change_log=[{"is_emergency": "Yes"}] * 3 + [{"tested": "No"}] * 90)
+    tickets = [{"is_emergency": "Yes"}] * 3 + [{"tested": "No"}] * 90
+    data = write_folder(tmp_path, change_log=tickets)
     [plan] = change_attribute_test(spark, data, size=53, output=f"{data}/out").collect()
     assert plan[:5] == (3, 90, 50, 1, 53) and plan[6:8] == (50, "Exception noted")
     assert all(fact in plan.sampling_method for fact in ("5%", "2%", "93", "53", "seed 7"))
@@ -86,7 +87,8 @@ def test_the_management_report_and_its_workpapers_share_one_policy(spark, tmp_pa
     filed = {("F-001", None), ("F-002", 3), ("F-003", 1), ("F-003", 2), ("F-004", 1)}
     assert tuples(written("appendix"), "finding_id", "row_id") == filed
     assert written("access/findings").count() == written("change/selected_sample").count() == 3
-    assert {("dormancy_days", "60"), ("seed", "7"), ("sample_size", "3")} < tuples(written("settings"))
+    settings = tuples(written("settings"))
+    assert {("dormancy_days", "60"), ("seed", "7"), ("sample_size", "3")} < settings
     assert ("access", 7, 7, 5, 2, "Exception noted") in tuples(written("conclusions"))
     sheets = [path.relative_to(tmp_path / "out") for path in tmp_path.glob("out/**/*sign_off")]
     assert len(sheets) == 4 and all(BLANK_LINES <= tuples(written(sheet)) for sheet in sheets)

@@ -137,5 +137,5 @@ def test_unapplied_cash_takes_the_oldest_free_debts_in_turn(spark, tmp_path):
     data = write_folder(
         tmp_path, receivables=ledger, receivable_updates=[on(50)], cash_receipts=receipts
     )
-    matches = tuples(queries.ar_unapplied_cash_matching(spark, data), "receipt_id", "matched_row_id")
-    assert matches == {(2, 3), (5, 2), (6, 1), (1, None), (7, None)}
+    found = queries.ar_unapplied_cash_matching(spark, data).select("receipt_id", "matched_row_id")
+    assert tuples(found) == {(2, 3), (5, 2), (6, 1), (1, None), (7, None)}

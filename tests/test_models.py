@@ -95,10 +95,11 @@ def test_categories_come_from_training_rows_and_descriptions_alone(spark):
 
 
 def test_forty_thousand_categories_are_told_apart(spark):
+    own_word = "translate(id div 2, '0123456789', 'bcdfghjklm')"
     register = spark.range(80_000).selectExpr(
         "id AS row_id",
         "concat('kind ', id div 2) AS category",
-        "concat('the risk of ', translate(id div 2, '0123456789', 'bcdfghjklm')) AS risk_description",
+        f"concat('the risk of ', {own_word}) AS risk_description",
     )
     held_out = suggest_categories(register).where("split = 'test'")
     assert held_out.where("predicted_category = category").count() == 16_000

@@ -159,7 +159,9 @@ def test_monetary_units_are_hit_as_in_a_walk_down_the_ledger(items, size, start)
     assert tuples(drawn, "row_id", "hits") == {hit for hit in hits.items() if hit[1]}
 
 
-@pytest.mark.parametrize(("start", "hit"), [("1/1009", 1), (Fraction(10**40 + 1, 1009 * 10**40), 2)])
+@pytest.mark.parametrize(
+    ("start", "hit"), [("1/1009", 1), (Fraction(1, 1009) + Fraction(1, 10**40), 2)]
+)
 def test_the_first_point_lies_exactly_where_it_is_asked_for(items, start, hit):
     drawn = substantive.monetary_unit_sample(items(invoice(1, 1), invoice(1, 1008)), 1, start)
     assert tuples(drawn, "row_id") == {(hit,)}

@@ -141,7 +141,8 @@ def test_a_stopped_engagement_redoes_only_what_is_unfinished_or_changed(
 
 def test_an_engagement_redoes_a_report_whose_tables_or_settings_changed(spark, sources, output):
     def run(**settings) -> dict:
-        listed = reports.run_engagement(spark, **sources, output=str(output), as_of=AS_OF, **settings)
+        settings |= {"output": str(output), "as_of": AS_OF}
+        listed = reports.run_engagement(spark, **sources, **settings)
         return {row[:2]: row[2] for row in tuples(listed, "report", "table_name", "row_count")}
 
     counts, aging = run(), set(output.glob("receivables/*/*.csv"))

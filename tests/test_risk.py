@@ -100,7 +100,7 @@ def test_the_heat_map_shows_inherent_risk_in_all_25_cells(scored):
 def test_the_grid_cuts_fractions_off_and_rates_its_cells(scored):
     rows = [risk(4.9, 2.9, "full", status="Closed"), risk(4, 2), risk(1, 5), risk(5.1, 1)]
     assert heat_map.grid(scored(*rows)).orderBy("grid_row").collect() == [
-        (5, 1, "5-Almost Certain", 0, 0, 0, 0, 0, ["Medium", "High", "High", "Critical", "Critical"]),
+        (5, 1, "5-Almost Certain", 0, 0, 0, 0, 0, ["Medium", "High", "High", *["Critical"] * 2]),
         (4, 2, "4-Likely", 0, 2, 0, 0, 0, ["Low", "Medium", "High", "High", "Critical"]),
         (3, 3, "3-Possible", 0, 0, 0, 0, 0, ["Low", "Medium", "Medium", "High", "High"]),
         (2, 4, "2-Unlikely", 0, 0, 0, 0, 0, ["Low", "Low", "Medium", "Medium", "High"]),

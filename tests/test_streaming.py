@@ -97,8 +97,8 @@ def test_two_dates_keep_their_own_summaries_in_one_folder(spark, tmp_path):
         return tuples(summary, "finding_type", "findings")
 
     for run in (1, 2):
-        records = [{"user_id": f"{run}-{idle}", "last_login": days_ago(idle)} for idle in (1, 90, 91)]
-        write_file(tmp_path / "access_records.parquet" / f"{run}.parquet", "access_records", records)
+        rows = [{"user_id": f"{run}-{idle}", "last_login": days_ago(idle)} for idle in (1, 90, 91)]
+        write_file(tmp_path / "access_records.parquet" / f"{run}.parquet", "access_records", rows)
         assert dormant("2026-06-30") == {("Dormant Account", run)}
         assert dormant("2026-12-31") == {("Dormant Account", 3 * run)}
     assert dormant("2026-06-30") == {("Dormant Account", 2)}

@@ -106,7 +106,8 @@ def _receivables(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _all_exports(spark: SparkSession, options: argparse.Namespace) -> dict[str, CsvExport]:
     layouts = {"access": ACCESS, "changes": CHANGE, "risks": RISK, "receivables": LEDGER}
-    return {name: _export(spark, getattr(options, name), layouts[name], options) for name in layouts}
+    paths = vars(options)
+    return {name: _export(spark, paths[name], layout, options) for name, layout in layouts.items()}
 
 
 def _engagement(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -136,8 +137,8 @@ def _final_report(spark: SparkSession, options: argparse.Namespace) -> None:
         sample_size=options.sample_size,
         file_format=options.format,
     )
-    findings = report.read("findings").select("finding_id", "severity", "exceptions", "finding_type")
-    findings.orderBy("finding_id").show(findings.count(), truncate=False)
+    shown = report.read("findings").select("finding_id", "severity", "exceptions", "finding_type")
+    shown.orderBy("finding_id").show(shown.count(), truncate=False)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -36,7 +36,9 @@ class Exports:
         return aged_open_items(normalize(self.receivables), self.as_of)
 
 
-def read_exports(spark: SparkSession, data_dir: str, as_of: Moment, policy: AccessPolicy) -> Exports:
+def read_exports(
+    spark: SparkSession, data_dir: str, as_of: Moment, policy: AccessPolicy
+) -> Exports:
     """Read the four exports from the tables of a data folder."""
     names = ("access_records", "change_log", "risk_register", "receivables")
     return Exports(*(read_table(spark, data_dir, name) for name in names), as_of, policy)

@@ -19,7 +19,7 @@ CRITERIA_OF_AREAS = {
 
 
 def numbered_findings(register: DataFrame) -> DataFrame:
-    """Sum a register with details up per type, gravest and commonest first, each with an example."""
+    """Sum a detailed register up per type, gravest and commonest first, each with an example."""
     gravity = F.array_position(F.lit(list(SEVERITIES)), F.col("severity")).alias("gravity")
     order = (gravity, *_nulls_last("row_id"), *_nulls_last("subject"))
     types = register.groupBy("audit_area", "finding_type").agg(
@@ -37,12 +37,14 @@ def numbered_findings(register: DataFrame) -> DataFrame:
         F.format_string("F-%03d", F.row_number().over(ranking)).alias("finding_id"),
         *("audit_area", "finding_type", "example.severity", "exceptions"),
         criteria.alias("criteria"),
-        *(F.col("example")[name].alias(f"example_{name}") for name in ("row_id", "subject", "detail")),
+        F.col("example.row_id").alias("example_row_id"),
+        F.col("example.subject").alias("example_subject"),
+        F.col("example.detail").alias("example_detail"),
     )
 
 
 def appendix(register: DataFrame, findings: DataFrame) -> DataFrame:
-    """File every exception under the id of its finding, of which there is one per control at most."""
+    """File every exception under the id of its finding. There is at most one per control."""
     ids = findings.select("finding_type", "finding_id")
     return register.join(F.broadcast(ids), "finding_type").select("finding_id", *register.columns)
 

@@ -31,16 +31,16 @@ def trace_records(
     delivered, held = [], []
     for layout, export in exports:
         dataset = F.lit(layout.dataset).alias("dataset")
-        current = deliveries.where(F.col("dataset") == layout.dataset).join(files, "file_id", "semi")
-        records = unpack(current, layout).dropna(subset="record_number")
+        own = deliveries.where(F.col("dataset") == layout.dataset)
+        records = unpack(own.join(files, "file_id", "semi"), layout).dropna(subset="record_number")
         cells = F.array(*layout.required).alias("cells")
         delivered.append(records.select(dataset, "file_id", "record_number", cells))
         cells = F.array(*(null_if_marker(F.col(name).cast("string")) for name in layout.required))
         held.append(export.select(dataset, cells.alias("cells")))
     records = materialize(union_all(delivered).withColumn("digest", _digest()))
     known = union_all(held).groupBy(_digest().alias("digest")).agg(F.lit(True).alias("is_traced"))
-    placed = records.withColumn("place", F.struct("file_id", "record_number"))
-    return lookup(placed, known, ["digest"], spread_by="place").drop("digest", "place").fillna(False)
+    place = F.struct("file_id", "record_number")
+    return lookup(records, known, ["digest"], spread_by=place).drop("digest").fillna(False)
 
 
 def rate_files(files: DataFrame, traced: DataFrame) -> DataFrame:

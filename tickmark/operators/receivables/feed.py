@@ -82,12 +82,13 @@ class LedgerTable:
         effect, deletions included.
         """
         latest = latest_per_key(numbered_updates(updates), ["invoice_key"], POSTING_ORDER)
-        changes = latest.withColumns({"origin": F.lit("update"), "origin_id": F.col("update_id")})
+        origin = {"origin": F.lit("update"), "origin_id": F.col("update_id")}
+        changes = materialize(latest.withColumns(origin))
         unnumbered = updates.where(is_blank("invoice_number")).distinct()
         applied, _ = run_together(
             self.spark,
             [
-                lambda: self._rows.merge(materialize(changes), ["changed_at", "origin_id"], version),
+                lambda: self._rows.merge(changes, ["changed_at", "origin_id"], version),
                 lambda: self.quarantine.merge(unnumbered),
             ],
         )

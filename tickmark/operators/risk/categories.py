@@ -52,10 +52,9 @@ def suggest_categories(register: DataFrame) -> DataFrame:
 
 
 def _votes(train: DataFrame, priors: DataFrame) -> DataFrame:
-    """List for each word the categories it speaks for, and the log of how much likelier it makes them."""
-    uses = materialize(
-        train.select("category", F.explode("words").alias("word")).groupBy("word", "category").count()
-    )
+    """List the categories that each word speaks for, with the log of how much it favours them."""
+    used = train.select("category", F.explode("words").alias("word"))
+    uses = materialize(used.groupBy("word", "category").count())
     totals = materialize(uses.groupBy("word").agg(F.sum("count").alias("total")))
     telling = lookup(uses, totals, ["word"], spread_by="category").where(
         F.col("count") >= F.col("total") * _TELLING_SHARE

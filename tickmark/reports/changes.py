@@ -21,7 +21,7 @@ RATE_COLUMNS = ("tolerable_rate", "expected_rate", "sampling_risk")
 def change_tables(
     log: DataFrame, plan: sample.SamplePlan, run_date: Moment, null_is_untested: bool = True
 ) -> Tables:
-    """Define `full_change_log`, `selected_sample`, `sample_evidence`, `exceptions` and `summary`."""
+    """Define `full_change_log`, `exceptions`, `selected_sample`, `sample_evidence`, `summary`."""
     exceptions = find_exceptions(log, null_is_untested=null_is_untested)
     return {
         "full_change_log": lambda: listing(log),

@@ -128,12 +128,11 @@ class CsvExport:
     def _parsed(self, records: DataFrame, header: _Header) -> DataFrame:
         damaged = _refusal("has a record with broken quoting or more fields than headers")
         is_sound = F.array_size("cells") <= len(header.names)
+        cells = {f"_{at}": F.get("cells", at) for at in header.positions.values()}
         raw = (
             records.withColumn("cells", raw_cells(F.col("record")))
             .withColumn("cells", F.when(is_sound, F.col("cells")).otherwise(damaged))
-            .withColumns(
-                {f"_{at}": csv_text.unquoted(F.get("cells", at)) for at in header.positions.values()}
-            )
+            .withColumns({name: csv_text.unquoted(cell) for name, cell in cells.items()})
         )
         values = {
             name: csv_text.null_if_marker(F.col(f"_{at}"), self.options.null_markers)

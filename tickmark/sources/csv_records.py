@@ -112,7 +112,8 @@ def _rejoined(lines: DataFrame, line_end: str) -> DataFrame:
         .agg(F.min(F.struct(*_BLOCK, "serial")).alias("place"), text.alias("line"))
         .select("place.*", "line")
     )
-    return numbered.join(members, "number", "anti").select(joined.columns).union(materialize(joined))
+    single = numbered.join(members, "number", "anti").select(joined.columns)
+    return single.union(materialize(joined))
 
 
 def _lines_of_long_records(lines: DataFrame) -> DataFrame:
