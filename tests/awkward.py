@@ -153,6 +153,20 @@ class _Maker:
             "mfa_used": self.random.choice([True, False, None]),
         }
 
+    def local_sign_in(self) -> dict:
+        return {name: value for name, value in self.sign_in().items() if name != "mfa_used"}
+
+    def lockout_policy(self) -> dict:
+        return {
+            "system": self.dirty(["ERP", "Wiki", "Desk"]),
+            "effective_from": self.moment([-2184, -900, -876, -24, 500]),
+            "max_failures": self.random.choice([None, 0, 1, 2, 5]),
+        }
+
+    def shipment(self) -> dict:
+        left_at = self.random.choice([self.moment([-50, 23.99]), self.moment([24, 900]), None])
+        return {"invoice_number": self.key("AR-", 200), "shipped_at": left_at}
+
     def role_link(self) -> dict:
         roles = [f"r{n}" for n in range(40)]
         inner = self.dirty([*roles, "Root", "Sysadmin", "DBA"])
@@ -202,11 +216,14 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         "role_links": (make.role_link, 75),
         "sod_rules": (lambda: {side: f"R{make.random.randrange(14)}" for side in _SIDES}, 8),
         "cash_receipts": (make.receipt, 500),
+        "local_login_events": (make.local_sign_in, 800),
+        "lockout_policies": (make.lockout_policy, 24),
+        "shipments": (make.shipment, 500),
     }
     for table, (make_row, count) in makers.items():
         id_column = next(iter(TABLES[table]))
         rows = [{id_column: number * 997 - 5_000} | make_row() for number in range(count)]
-        if table in ("receivable_updates", "login_events", "cash_receipts"):
+        if table in ("receivable_updates", "login_events", "local_login_events", "cash_receipts"):
             rows += make.random.choices(rows, k=40) + [rows[0]] * 100
         make.random.shuffle(rows)
         for part in range(3):

@@ -51,6 +51,13 @@ def _ordinary(table: str, number: int) -> dict:
         "balance": "100",
         "status": "Open",
     }
+    attempt = {
+        "event_id": number,
+        "user_id": "u1",
+        "system": "Wiki",
+        "event_time": datetime(2026, 6, 1, 9),
+        "outcome": "success",
+    }
     return {
         "access_records": entitlement,
         "access_records_prior": entitlement,
@@ -112,15 +119,10 @@ def _ordinary(table: str, number: int) -> dict:
             "department": "Billing",
             "hired_at": datetime(2020, 1, 1),
         },
-        "login_events": {
-            "event_id": number,
-            "user_id": "u1",
-            "system": "Wiki",
-            "event_time": datetime(2026, 6, 1, 9),
-            "received_at": MIDNIGHT,
-            "outcome": "success",
-            "mfa_used": True,
-        },
+        "login_events": {**attempt, "received_at": MIDNIGHT, "mfa_used": True},
+        "local_login_events": attempt,
+        "lockout_policies": {"policy_id": number, "system": "Wiki"},
+        "shipments": {"shipment_id": number, "invoice_number": f"AR-{number}"},
         "role_links": {},
         "sod_rules": {"rule_id": number, "severity": "High"},
     }[table]

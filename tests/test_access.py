@@ -185,6 +185,19 @@ def test_any_other_outcome_ends_a_run_of_failures(stressed):
     assert tuples(runs, "failures", "ended_by") == {(4, "success"), (5, None)}
 
 
+def test_a_run_is_held_to_the_limit_in_force_when_it_began(stressed):
+    days = [datetime(2026, 6, day) for day in (1, 2, 3, 4)]
+    outcomes = ["failure"] * 4 + ["locked"]
+    events = [{"event_time": day, "outcome": outcome} for day in days for outcome in outcomes]
+    limits = [(days[1], 9), (days[1], 2), (days[1] + timedelta(seconds=1), 4), (days[3], None)]
+    policies = [{"effective_from": start, "max_failures": limit} for start, limit in limits]
+    breaches = sign_ins.lockout_breaches(
+        frame(stressed, "local_login_events", events), frame(stressed, "lockout_policies", policies)
+    )
+    expected = {(days[0], None), (days[1], 2), (days[3], None)}
+    assert tuples(breaches, "first_failure", "max_failures") == expected
+
+
 def test_the_tracker_follows_findings_over_three_reviews(spark, records, tmp_path):
     first, second, third = date(2025, 12, 31), date(2026, 3, 31), AS_OF
     tracker = history.RemediationTracker(spark, str(tmp_path))

@@ -139,3 +139,19 @@ def test_unapplied_cash_takes_the_oldest_free_debts_in_turn(spark, tmp_path):
     )
     found = queries.ar_unapplied_cash_matching(spark, data).select("receipt_id", "matched_row_id")
     assert tuples(found) == {(2, 3), (5, 2), (6, 1), (1, None), (7, None)}
+
+
+def test_the_whole_audit_day_counts_as_before_the_cut_off(spark, tmp_path):
+    june, july = datetime(2026, 6, 30, 23, 59), datetime(2026, 7, 1)
+    ledger = [{"invoice_date": "2026-06-30"}] * 4 + [{"balance": "-5"}]
+    updates = [on(2, invoice_date="2026-07-02"), on(6, invoice_date="2026-07-01")]
+    notes = [(1, june), (2, july), (3, june), (3, july), (4, None), (5, july), (6, june), (6, june)]
+    shipments = [on(number, shipped_at=left) for number, left in notes]
+    data = write_folder(
+        tmp_path, receivables=ledger, receivable_updates=updates, shipments=shipments
+    )
+    assert tuples(queries.ar_shipment_cutoff(spark, data), "invoice_number", "issue") == {
+        ("AR-2", "Billed before dispatch"),
+        ("AR-3", "Billed before full dispatch"),
+        ("AR-6", "Dispatched but not billed"),
+    }

@@ -241,6 +241,15 @@ def access_lockout_check(
     return sign_ins.unchecked_failure_runs(events, allowed_failures)
 
 
+def access_lockout_policy_check(
+    spark: SparkSession, data_dir: str, default_limit: int = 3
+) -> DataFrame:
+    """Test the systems' own sign-in logs against the lockout limit that each had at the time."""
+    events = read_table(spark, data_dir, "local_login_events")
+    policies = read_table(spark, data_dir, "lockout_policies")
+    return sign_ins.lockout_breaches(events, policies, default_limit)
+
+
 def approx_active_users(
     spark: SparkSession, data_dir: str, policy: AccessPolicy = STANDARD_POLICY
 ) -> DataFrame:

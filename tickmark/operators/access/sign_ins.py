@@ -9,7 +9,8 @@ from tickmark.operators.access.findings import ACCOUNT
 from tickmark.operators.access.policy import STANDARD_POLICY, AccessPolicy
 from tickmark.operators.access.summaries import user_sketch
 from tickmark.period import Moment
-from tickmark.plans.ordering import in_order, running_total
+from tickmark.plans.frames import union_all
+from tickmark.plans.ordering import in_order, latest_value, running_total
 from tickmark.plans.skew import lookup
 from tickmark.plans.staging import materialize
 
@@ -108,6 +109,29 @@ def unchecked_failure_runs(events: DataFrame, allowed_failures: int = 3) -> Data
     )
 
 
+def lockout_breaches(events: DataFrame, policies: DataFrame, default_limit: int = 3) -> DataFrame:
+    """List the runs of failures that exceed the limit their system had when they began.
+
+    Of entries with the same time, the higher `policy_id` holds. Where no limit was on record,
+    `max_failures` is null and `default_limit` applies. Runs and entries are sorted into one
+    timeline per system, so no run is paired with a whole history.
+    """
+    entries = policies.select(
+        *folded_columns("system"),
+        F.col("effective_from").alias("at"),
+        "policy_id",
+        F.struct("max_failures").alias("entry"),
+    )
+    runs = unchecked_failure_runs(events, allowed_failures=0)
+    timeline = materialize(union_all([entries, runs.withColumn("at", F.col("first_failure"))]))
+    order = ["at", F.asc_nulls_last("policy_id"), "user_id"]
+    return (
+        in_order(timeline, ["system"], order, in_force=latest_value("entry"))
+        .select(*runs.columns, "in_force.max_failures")
+        .where(F.col("failures") > F.coalesce("max_failures", F.lit(default_limit)))
+    )
+
+
 def active_user_estimates(events: DataFrame, policy: AccessPolicy = STANDARD_POLICY) -> DataFrame:
     """Estimate per system and day the users of that day and of the dormancy window up to it.
 

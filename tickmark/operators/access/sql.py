@@ -196,17 +196,31 @@ FROM (SELECT DISTINCT * REPLACE ({_ACCOUNT}) FROM login_events)
 WHERE outcome = 'success' AND NOT mfa_used AND event_time < {AS_OF} AND '' NOT IN (user_id, system)
 GROUP BY 1, 2"""
 
-ACCESS_LOCKOUT_CHECK = f"""
+
+def _failure_runs(table: str) -> str:
+    return f"""
 WITH attempts AS (
     SELECT *, lead(outcome) OVER account AS following,
         row_number() OVER account AS place, place - row_number() OVER alike AS run
-    FROM (SELECT DISTINCT * REPLACE ({_ACCOUNT}) FROM login_events)
+    FROM (SELECT DISTINCT * REPLACE ({_ACCOUNT}) FROM {table})
     WINDOW account AS (PARTITION BY user_id, system ORDER BY event_time, event_id),
         alike AS (PARTITION BY user_id, system, outcome ORDER BY event_time, event_id))
 SELECT user_id, system, min(event_time) AS first_failure, max(event_time) AS last_failure,
     count(*) AS failures, last(following ORDER BY place) AS ended_by
 FROM attempts WHERE outcome = 'failure' AND '' NOT IN (user_id, system)
-GROUP BY user_id, system, run HAVING failures > 3"""
+GROUP BY user_id, system, run"""
+
+
+ACCESS_LOCKOUT_CHECK = f"{_failure_runs('login_events')} HAVING failures > 3"
+
+ACCESS_LOCKOUT_POLICY_CHECK = f"""
+SELECT * FROM (
+    SELECT *, (
+        SELECT max_failures FROM lockout_policies p
+        WHERE {fold("p.system")} = r.system AND effective_from <= first_failure
+        ORDER BY effective_from DESC, policy_id DESC LIMIT 1) AS max_failures
+    FROM ({_failure_runs("local_login_events")}) r)
+WHERE failures > coalesce(max_failures, 3)"""
 
 
 def _held(table: str) -> str:

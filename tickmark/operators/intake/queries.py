@@ -106,7 +106,7 @@ def ar_export_ingest(spark: SparkSession, data_dir: str, output: str | None = No
 def export_evidence_reliability(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Rate each delivered file by whether the central exports bear it out; file what they do not."""
+    """Rate each delivered file by whether the central exports bear it out, and file the rest."""
     deliveries = read_table(spark, data_dir, "export_files")
     exports = [(layout, read_table(spark, data_dir, table)) for table, layout in _EXPORTS.items()]
     with staging_scope(spark):

@@ -13,6 +13,7 @@ from tickmark.operators.receivables import (
     ledger,
     names,
     segments,
+    shipping,
     substantive,
     summaries,
 )
@@ -188,6 +189,12 @@ def ar_cutoff_check(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -
     return feed.cutoff_errors(_raw(spark, data_dir), _updates(spark, data_dir), as_of)
 
 
+def ar_shipment_cutoff(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
+    """List the sales that the dispatch notes put in another period than their invoices do."""
+    raw, updates = _raw(spark, data_dir), _updates(spark, data_dir)
+    return shipping.shipment_cutoff(raw, updates, read_table(spark, data_dir, "shipments"), as_of)
+
+
 def ar_month_end_aging(
     spark: SparkSession, data_dir: str, as_of: Moment = AS_OF, until: Moment = FOLLOW_UP
 ) -> DataFrame:

@@ -239,6 +239,21 @@ SELECT 'Booked late', invoice_number, customer, invoice_date, balance, NULL, upd
 FROM {aged("first_postings", "2026-06-30")}
 WHERE invoice_date <= DATE '2026-06-30' AND changed_at >= DATE '2026-07-01' AND NOT is_deleted"""
 
+AR_SHIPMENT_CUTOFF = f"""
+WITH {FEED},
+first_seen AS (
+    SELECT * FROM (SELECT * FROM ledger UNION ALL BY NAME FROM updates WHERE NOT is_deleted)
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY invoice_key ORDER BY row_id NULLS LAST, changed_at, update_id))
+SELECT invoice_key AS invoice_number, customer, invoice_date, balance,
+    min(shipped_at)::DATE AS first_shipped, max(shipped_at)::DATE AS last_shipped,
+    CASE WHEN invoice_date > DATE '2026-06-30' THEN 'Dispatched but not billed'
+        WHEN first_shipped > DATE '2026-06-30' THEN 'Billed before dispatch'
+        ELSE 'Billed before full dispatch' END AS issue
+FROM first_seen JOIN shipments s ON invoice_key = {trim("s.invoice_number")}
+WHERE balance > 0 GROUP BY 1, 2, 3, 4
+HAVING (invoice_date > DATE '2026-06-30') <> (last_shipped > DATE '2026-06-30')"""
+
 
 def _schedule(day: str) -> str:
     return f"""

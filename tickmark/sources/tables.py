@@ -30,6 +30,11 @@ TABLES = {
         "banked_at": "timestamp_ntz",
         **_text("payer", "invoice_number", "amount"),
     },
+    "shipments": {
+        "shipment_id": "bigint",
+        "invoice_number": "string",
+        "shipped_at": "timestamp_ntz",
+    },
     "export_files": {
         "file_id": "bigint",
         **_text("file_name", "dataset"),
@@ -50,6 +55,18 @@ TABLES = {
         "outcome": "string",
         "mfa_used": "boolean",
     },
+    "local_login_events": {
+        "event_id": "bigint",
+        **_text("user_id", "system"),
+        "event_time": "timestamp_ntz",
+        "outcome": "string",
+    },
+    "lockout_policies": {
+        "policy_id": "bigint",
+        "system": "string",
+        "effective_from": "timestamp_ntz",
+        "max_failures": "bigint",
+    },
     "role_links": _text("role_name", "included_role"),
     "sod_rules": {"rule_id": "bigint", **_text("role_a", "role_b", "severity")},
 }
