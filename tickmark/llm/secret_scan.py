@@ -12,13 +12,14 @@ from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmark.llm.arrays import merged, outside
 from tickmark.llm.automata import END, Automaton, infer_automaton, markov_chain
 from tickmark.llm.rows import text_of
 from tickmark.llm.tasks import map_rows, per_value
+from tickmark.plans.skew import lookup
 from tickmark.plans.staging import materialize, release
 
 PLACEHOLDER = "[REDACTED]"
@@ -93,18 +94,7 @@ def learn_formats(
     if credentials is not None:
         labelled = labelled.union(credentials.select("kind", "value"))
     usable = F.col("value").rlike(rf"\A{_TOKEN_CHARACTER}{{1,{max_example_length}}}\z")
-    turn = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
-    drawn = (
-        labelled.where(usable & F.isnotnull("kind"))
-        .distinct()
-        .withColumn("turn", turn)
-        .where(F.col("turn") <= max_examples)
-        .orderBy("turn", "kind")
-        .take(max_examples)
-    )
-    examples = defaultdict(list)
-    for kind, value, _ in drawn:
-        examples[kind].append(value)
+    examples = _drawn_evenly(labelled.where(usable & F.isnotnull("kind")), max_examples)
     # There is at most one row per pair of the alphabet's 67 symbols.
     pairs = dict(survey.dropna(subset="pair").groupBy("pair").agg(F.sum("times")).collect())
     release(survey)
@@ -142,6 +132,18 @@ def redact_secrets(
     return docs.withColumn("text", F.when(F.isnotnull("text"), clean))
 
 
+def _drawn_evenly(labelled: DataFrame, count: int) -> dict[str, list[str]]:
+    """Draw distinct values by hash. Scaled by its kind's size, a hash estimates its rank there."""
+    distinct = materialize(labelled.distinct())
+    sized = lookup(distinct, distinct.groupBy("kind").count(), ["kind"], spread_by="value")
+    rank = F.shiftrightunsigned(F.xxhash64("value"), 1).cast("double") * F.col("count")
+    examples = defaultdict(list)
+    for kind, value, _ in sized.orderBy(rank, "kind", "value").take(count):
+        examples[kind].append(value)
+    release(distinct)
+    return examples
+
+
 def _pattern_spans(text: str) -> list[tuple[str, int, int]]:
     return [
         (kind, *match.span(1))
