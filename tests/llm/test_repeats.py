@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, passes_on_clashing_columns, prose, with_clashing_columns
 from tickmark.llm.queries import read_table, repeated_passages
-from tickmark.llm.repeats import remove_repeats, repeat_groups
+from tickmark.llm.repeat_groups import repeat_groups
+from tickmark.llm.repeats import remove_repeats
 from tickmark.llm.suffix_array import Fragment, maximal_repeats
 
 
@@ -81,6 +82,7 @@ def test_odd_rows(spark):
         *[(4, "too short to repeat")] * 2,
         (5, "a" * 400),
         (6, "b" * 401),
+        (6, f"<{'c' * 1_000_000}>"),
         (7, "é" + "xyz" * 400 + "è"),
         (8, halves[:300]),
         (9, halves[300:]),
@@ -101,16 +103,40 @@ def test_splitting_crowded_buckets_changes_nothing(stressed, length):
     assert_removes_like_brute_force(stressed, rows, length, bucket_limit=2)
 
 
-def test_groups_list_every_occurrence_of_nested_repeats(spark):
-    core = "the quick brown fox jumps over"
-    texts = [f"1{core}2", f"3<{core}>4", f"5<{core}>6", f"7{core}8 and 9{core}0", None]
+def groups_by_text(spark, texts: list[str | None], length: int, **options) -> dict[str, set]:
     groups = defaultdict(set)
-    for row in repeat_groups(documents(spark, texts), len(core)).collect():
+    for row in repeat_groups(documents(spark, texts), length, **options).collect():
         groups[row.repeat_id, texts[row.doc_id][row.start : row.stop]].add((row.doc_id, row.start))
     by_text = {text: places for (_, text), places in groups.items()}
     assert len(by_text) == len({repeat_id for repeat_id, _ in groups}) == len(groups)
-    assert by_text.pop(core) == {(0, 1), (1, 2), (2, 2), (3, 1), (3, 38)}
-    assert by_text and all({doc for doc, _ in places} == {1, 2} for places in by_text.values())
+    return by_text
+
+
+def test_nested_long_repeats_are_listed_whole(spark):
+    core = prose(1, 1_000)
+    texts = [f"1{core}2", f"3<{core}>4", f"5<{core}>6", f"7{core}8 and 9{core}0", None]
+    assert groups_by_text(spark, texts, 400) == {
+        core: {(0, 1), (1, 2), (2, 2), (3, 1), (3, len(core) + 8)},
+        f"<{core}>": {(1, 1), (2, 1)},
+    }
+    assert groups_by_text(spark, [], 400) == {}
+
+
+def test_every_group_is_maximal_and_every_repeated_window_has_its_group(stressed):
+    chance, length = random.Random(0), 9
+    texts = ["".join(chance.choices("ab", k=chance.randrange(60))) for _ in range(25)]
+    texts += ["ab" * 30, texts[0] + texts[1], texts[1]]
+
+    def places(part: str) -> set:
+        return {(n, at) for n, t in enumerate(texts) for at in range(len(t)) if t.startswith(part, at)}
+
+    groups = groups_by_text(stressed, texts, length, bucket_limit=20)
+    for text, found in groups.items():
+        longer = [*(text + letter for letter in "ab"), *(letter + text for letter in "ab")]
+        assert found == places(text) and max(len(places(more)) for more in longer) < len(found)
+    for window in {text[at : at + length] for text in texts for at in range(len(text) - length + 1)}:
+        times = len(places(window))
+        assert times == 1 or any(window in text and len(groups[text]) == times for text in groups)
 
 
 def test_no_documents_and_clashing_columns(spark):

@@ -32,7 +32,13 @@ from tickmark.llm.rows import document_key, one_per_key, packed, text_of, unpack
 from tickmark.llm.suffix_array import Fragment, maximal_repeats
 from tickmark.llm.tasks import map_rows, map_slices, per_value
 from tickmark.plans.skew import lookup
-from tickmark.plans.staging import materialize, materialize_counted, release, shuffles_released
+from tickmark.plans.staging import (
+    distil,
+    materialize,
+    materialize_counted,
+    release,
+    shuffles_released,
+)
 
 MIN_LENGTH = 400
 BUCKET_LIMIT = 256
@@ -47,18 +53,12 @@ class _Search(NamedTuple):
     names_repeats: bool
 
 
-def repeat_groups(
-    docs: DataFrame, min_length: int = MIN_LENGTH, bucket_limit: int = BUCKET_LIMIT
-) -> DataFrame:
-    """List every occurrence of each maximal repeat of `min_length` UTF-8 bytes or more.
+def repeated_stretches(docs: DataFrame, min_length: int, bucket_limit: int) -> DataFrame:
+    """List every place of the repeats that are maximal within their buckets.
 
-    Returns `repeat_id` (a digest of the repeated bytes), `doc_id` and the byte offsets `start` and
-    `stop`. Repeats are maximal within fragments: one that outruns its fragment, which has at most
-    `min_length` + 255 bytes, comes as a chain of overlapping groups. A row that is given twice
-    repeats itself, and its places are listed once. Null and short texts have no rows.
+    Returns the document's key as `id`, a digest of the bytes as `repeat`, `start` and `stop`.
     """
-    found = _search(docs, _Search(min_length, bucket_limit, names_repeats=True)).distinct()
-    return found.select(F.lower(F.hex("repeat")).alias("repeat_id"), "id.doc_id", "start", "stop")
+    return _search(docs, _Search(min_length, bucket_limit, names_repeats=True))
 
 
 def remove_repeats(
@@ -70,11 +70,14 @@ def remove_repeats(
     Adds `removed`, the maximal byte spans cut out, and `kept`, the remaining bytes. These are
     binary, since a cut can fall inside a character. A null text keeps no bytes and loses none.
     """
-    found = _search(docs, _Search(min_length, bucket_limit, names_repeats=False))
-    spans = found.groupBy("id").agg(F.collect_set(F.array("start", "stop")).alias("spans"))
+
+    def spans() -> DataFrame:
+        found = _search(docs, _Search(min_length, bucket_limit, names_repeats=False))
+        return found.groupBy("id").agg(F.collect_set(F.array("start", "stop")).alias("spans"))
+
     with shuffles_released(docs.sparkSession):
-        spans = materialize(spans)
-    marked = packed(docs, id=document_key()).join(spans, "id", "left")
+        repeated = distil(docs.sparkSession, spans)
+    marked = packed(docs, id=document_key()).join(repeated, "id", "left")
     data = text_of("row.text").cast("binary")
     cut = per_value(_cut_out, f"removed {SPANS}, kept binary", data, F.col("spans"))
     return unpacked(marked, removed=cut["removed"], kept=cut["kept"])
@@ -94,8 +97,7 @@ def _search(docs: DataFrame, search: _Search) -> DataFrame:
         F.lit(1).cast("long").alias("copies"),
     )
     width = min(_MOST_WINDOWS_PER_FRAGMENT, ceil(search.min_length * 2 / 3))
-    with shuffles_released(docs.sparkSession):
-        return _occurrences(texts, width, search)
+    return _occurrences(texts, width, search)
 
 
 def _occurrences(texts: DataFrame, width: int, search: _Search) -> DataFrame:
@@ -120,15 +122,23 @@ def _occurrences(texts: DataFrame, width: int, search: _Search) -> DataFrame:
     else:
         found = materialize(_scanned(fragments, search))
     release(fragments, crowded)
-    return lookup(places, found, ["fragment"], "inner", spread_by="id").selectExpr(
-        "id", "repeat", "offset + start AS start", "offset + stop AS stop"
-    )
+    placed = lookup(places, found, ["fragment"], "inner", spread_by="id")
+    period = F.col("size") - search.min_length + 1
+    last = F.col("offset") + (F.col("times") - 1) * period
+    if search.names_repeats:
+        placed = placed.withColumn("offset", F.explode(F.sequence("offset", last, period)))
+        last = F.col("offset")
+    stop = (last + F.col("stop")).alias("stop")
+    return placed.select("id", "repeat", F.expr("offset + start AS start"), stop)
 
 
 def _recurring_places(texts: DataFrame, width: int, min_length: int) -> DataFrame:
-    """Cut texts into fragments, and keep the places of those whose anchor is found again."""
+    """Cut texts into fragments, and keep the places of those whose anchor is found again.
+
+    In periodic text a fragment follows itself many `times`, which takes only one row.
+    """
     schema = (
-        f"id {texts.schema['id'].dataType.simpleString()}, copies long, "
+        f"id {texts.schema['id'].dataType.simpleString()}, copies long, times long, "
         "offset long, size long, lead long, anchor long, fragment binary"
     )
     cuts = materialize(map_slices(texts, partial(_cut, width, min_length), schema))
@@ -147,16 +157,22 @@ def _cut(width: int, min_length: int, texts: pa.Array, ids: pa.Array, copies: pa
     if anchor_size < 8:
         heads = heads & np.uint64(256**anchor_size - 1)
     owners, starts, stops, anchors = anchored_runs(heads, bounds, min_length, width)
-    keys = (xxh3_64_intdigest(data[at : at + anchor_size]) for at in anchors.tolist())
-    stretches = map(slice, starts.tolist(), stops.tolist())
+    fragments = map(data.__getitem__, map(slice, starts.data, stops.data))
+    digests = np.fromiter(map(xxh3_128_digest, fragments), "V16")
+    is_new = np.ones(len(digests), bool)
+    is_new[1:] = (digests[1:] != digests[:-1]) | (owners[1:] != owners[:-1])
+    times = np.diff(np.flatnonzero(is_new), append=len(digests))
+    owners, starts, stops, anchors = (each[is_new] for each in (owners, starts, stops, anchors))
+    keys = (xxh3_64_intdigest(data[at : at + anchor_size]) for at in anchors.data)
     return (
         ids.take(owners),
-        copies.take(owners),
+        copies.to_numpy()[owners] * times,
+        times,
         starts - bounds[owners],
         stops - starts,
         anchors - starts,
         np.fromiter(keys, np.uint64).view(np.int64),
-        [xxh3_128_digest(data[stretch]) for stretch in stretches],
+        digests[is_new].tolist(),
     )
 
 

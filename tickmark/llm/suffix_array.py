@@ -27,7 +27,7 @@ def maximal_repeats(fragments: Sequence[Fragment], min_length: int) -> Iterator[
     suffixes = _suffix_array(fragments, min_length)
     texts = [text for text, _ in suffixes]
     places = [place for _, place in suffixes]
-    shared = list(map(_common_prefix, texts, texts[1:]))
+    shared = list(map(common_prefix, texts, texts[1:]))
     before = [fragments[index].data[offset - 1] if offset else None for index, offset in places]
     for length, first, stop in _left_diverse_intervals(shared, before, min_length):
         yield Repeat(texts[first][:length], places[first:stop])
@@ -42,7 +42,7 @@ def _suffix_array(
     but at a fork can be lengthened, so the other suffixes need not be sorted.
     """
     contexts = sorted(data[:lead][::-1] for data, lead in fragments)
-    forks = set(map(_common_prefix, contexts, contexts[1:]))
+    forks = set(map(common_prefix, contexts, contexts[1:]))
     return sorted(
         (data[lead - fork :], (index, lead - fork))
         for index, (data, lead) in enumerate(fragments)
@@ -74,7 +74,8 @@ def _left_diverse_intervals(
             last_change = stop
 
 
-def _common_prefix(one: bytes, other: bytes) -> int:
+def common_prefix(one: bytes, other: bytes) -> int:
+    """Count the bytes at the start of two strings that are the same."""
     size = min(len(one), len(other))
     differing = int.from_bytes(one[:size]) ^ int.from_bytes(other[:size])
     return size - (differing.bit_length() + 7) // 8
