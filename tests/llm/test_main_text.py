@@ -74,6 +74,43 @@ def test_labelled_regions_teach_a_layout_that_the_priors_get_wrong(spark):
     assert not set(extracted(held_out, Weights())) & set(wanted)
 
 
+def site_page(seed: int, style: str) -> tuple[str, str]:
+    """Make up a page whose parts are told by `elements`, by `classes` or by `nothing`."""
+    chance = random.Random(seed)
+
+    def text(least: int, most: int) -> str:
+        return prose(chance.getrandbits(32), chance.randint(least, most))
+
+    def part(element: str, label: str, content: str) -> str:
+        name = element if style == "elements" else "div"
+        label = f"c{chance.randrange(99)}" if style == "nothing" else label
+        return f'<{name} class="{label}">{content}</{name}>'
+
+    def links() -> str:
+        return "<ul>" + "".join(f"<li><a href=#>{text(1, 5)}</a>" for _ in range(5)) + "</ul>"
+
+    blocks = [text(3, 9), *(text(1, 80) for _ in range(chance.randint(2, 9)))]
+    article = f"<h1>{blocks[0]}</h1>" + "".join(f"<p>{block}</p>" for block in blocks[1:])
+    comments = (f"<div><b>{text(1, 2)}</b><p>{text(5, 60)}</p></div>" for _ in range(seed % 6))
+    parts = [
+        part("header", "site-header", text(2, 3) + part("nav", "menu", links())),
+        part("div", "cookie-notice", f"<p>{text(10, 30)}</p>"),
+        part("article", "story", article),
+        part("section", "comments", "".join(comments)),
+        part("aside", "sidebar", f"<p>{text(5, 30)}</p>{links()}"),
+        part("footer", "footer", text(5, 20)),
+    ]
+    return f"<html><body>{''.join(parts)}</body></html>", "\n".join(blocks)
+
+
+def test_held_out_pages_of_every_style_come_out_exactly(spark):
+    weights = fit_weights(pages(spark, [site_page(seed, "elements")[0] for seed in range(100)]))
+    for style in ("elements", "classes", "nothing"):
+        sources, wanted = zip(*(site_page(seed, style) for seed in range(100, 300)))
+        found = extracted(pages(spark, sources), weights)
+        assert sum(map(str.__eq__, found, wanted)) >= 0.95 * len(wanted)
+
+
 def test_odd_pages(spark):
     long = prose(1, 200_000)
     cases = [
@@ -85,7 +122,7 @@ def test_odd_pages(spark):
         ('<p>cut off<a href="', "cut off"),
         ("</div></p>stray</b> ends<!-- never closed", "stray ends"),
         ("<form><h1>Title</h1><p>all in one form</p></form>", "Title\nall in one form"),
-        ("<p>one</p>" + "<div></div>" * 9 + "<p>two</p>", "one"),
+        ("<p>one</p>" + "<div></div>" * 99 + "<p>two</p>", "one"),
         ("<div>" * 30_000 + f"<p>{long}" + "<a " * 30_000, long),
     ]
     frame = pages(spark, [source for source, _ in cases])

@@ -33,6 +33,15 @@ _CLUTTER_WORDS = frozenset(
     navigation newsletter notice pagination popup promo related replies share sidebar social sponsor
     sponsored subscribe widget""".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+# A class that tells what an element comes with or is about, and not what it is.
+_INCIDENTAL_LABEL = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
+
+# The elements that can hold an article, the share of its density that each passes to the next one
+# around it, and how much likelier one with the headline is to be the core.
+_CONTAINERS = frozenset("article body div form html main section td".split())
+_SHARE_PASSED_UP = 0.4
+_HEADLINE_BONUS = 8
 
 _MARKUP = re.compile(
     rf"""<!--(?:-?>|.*?(?:-->|\Z))
@@ -48,18 +57,24 @@ _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element of the page, with what it inherits from those around it."""
+    """An element of the page, with what it gathers from those inside and around it."""
 
     name: str
     parent: "Element | None" = None
     role: str = ""
     block: str = "body"
     in_link: bool = False
-    in_landmark: bool = False
     in_clutter: bool = False
     is_clutter: bool = False
-    paragraph_words: int = 0
     has_headline: bool = False
+    words: int = 0
+    """All words inside that are not in links."""
+    density: float = 0.0
+    """Those words, each counting less the more containers lie between it and this element."""
+    in_landmark: bool = False
+    """Whether this is, or is within, an element that the markup declares to be the article."""
+    in_core: bool = False
+    """Whether this is, or is within, the container in which the prose is densest."""
 
 
 class Token(NamedTuple):
@@ -71,6 +86,11 @@ class Token(NamedTuple):
     text: str = ""
     words: int = 0
 
+    @property
+    def holder(self) -> Element:
+        """The element that the token stands in, which for a tag is the one around its own."""
+        return (self.element.parent or self.element) if self.tag else self.element
+
 
 def tokenize(html: str) -> list[Token]:
     """Split a page into tokens, leaving out comments, scripts, styles and stray end tags.
@@ -88,13 +108,14 @@ def tokenize(html: str) -> list[Token]:
         elif markup["name"]:
             page.open(markup.start(), markup["name"].lower(), markup["attributes"])
     page.add_text(position, html[position:])
-    page.settle_roles()
+    page.find_clutter()
+    page.find_zones()
     return [token for token in page.tokens if not (token.tag and token.element.in_clutter)]
 
 
 class _Page:
     def __init__(self):
-        self.current = Element("")
+        self.root = self.current = Element("")
         self.elements: list[Element] = []
         self.tokens: list[Token] = []
         self.open_names = Counter()
@@ -102,8 +123,9 @@ class _Page:
     def add_text(self, start: int, source: str) -> None:
         text = unescape(source)
         self.tokens.append(token := Token(start, self.current, "", text, len(text.split())))
-        if self.current.block == "p":
-            self.current.paragraph_words += token.words
+        if not self.current.in_link:
+            self.current.words += token.words
+            self.current.density += token.words
 
     def open(self, start: int, name: str, attributes: str) -> None:
         if name in BLOCKS:
@@ -128,7 +150,7 @@ class _Page:
         if self.open_names[name]:
             self.tokens.append(Token(start, self._leave(name), f"/{name}"))
         elif name in ("p", "br"):
-            self.tokens.append(Token(start, self.current, f"/{name}"))
+            self.open(start, "br", "")
 
     def _leave(self, name: str) -> Element:
         while True:
@@ -137,37 +159,65 @@ class _Page:
             if element.name == name:
                 return element
 
-    def settle_roles(self) -> None:
-        """Pass roles down, sparing a wrapper that holds the headline and most of the prose."""
+    def find_clutter(self) -> None:
+        """Pass the mark down, sparing a wrapper that holds the headline and most of the words."""
         for element in reversed(self.elements):
-            element.parent.paragraph_words += element.paragraph_words
+            element.parent.words += element.words
             element.parent.has_headline |= element.has_headline
+        in_main = set()
         for element in self.elements:
             parent, role = element.parent, element.role
-            most = 2 * element.paragraph_words > self.elements[0].parent.paragraph_words
-            is_wrapper = element.has_headline and most and element.name != "header"
-            is_suspect = role == "suspect" or (role == "header" and not parent.in_landmark)
+            if role == "main" or parent in in_main:
+                in_main.add(element)
+            is_suspect = role == "suspect" or (role == "header" and element not in in_main)
+            is_wrapper = element.has_headline and self._holds_most(element)
             element.in_clutter = parent.is_clutter
             element.is_clutter = (
-                element.in_clutter or role == "clutter" or (is_suspect and not is_wrapper)
+                element.in_clutter
+                or role == "clutter"
+                or (is_suspect and (element.name == "header" or not is_wrapper))
             )
-            element.in_landmark = parent.in_landmark or (role == "main" and not element.is_clutter)
+
+    def find_zones(self) -> None:
+        """Mark the landmark, the narrowest that can be trusted, and the core."""
+        sound = [element for element in self.elements if not element.is_clutter]
+        for element in reversed(sound):
+            share = _SHARE_PASSED_UP if element.name in _CONTAINERS else 1
+            element.parent.density += share * element.density
+        containers = [self.root, *(element for element in sound if element.name in _CONTAINERS)]
+        max(containers, key=_appeal).in_core = True
+
+        declared = [element for element in sound if element.role == "main" and element.words]
+        articles = [element for element in declared if element.name == "article"]
+        headed = [element for element in articles if element.has_headline]
+        for element in headed or list(filter(self._holds_most, articles)) or declared:
+            element.in_landmark = True
+        for element in self.elements:
+            element.in_landmark |= element.parent.in_landmark
+            element.in_core |= element.parent.in_core
+
+    def _holds_most(self, element: Element) -> bool:
+        return 2 * element.words > self.root.words
+
+
+def _appeal(container: Element) -> float:
+    return container.density * (_HEADLINE_BONUS if container.has_headline else 1)
 
 
 def _role(name: str, attributes: str) -> str:
     """Class an element as `main`, `clutter`, `header`, `suspect` (clutter by its name) or none."""
-    values = {key.lower(): value for key, value in _ATTRIBUTE.findall(attributes)}
+    values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    if name in ("html", "body"):
+        return ""
     if hidden or name in _CLUTTER_ELEMENTS:
         return "clutter"
-    if name == "main" or values.get("role", "").strip("\"'") == "main":
+    if "main" in (name, values.get("role")):
         return "main"
-    labels = " ".join(values.get(key, "") for key in ("class", "id", "role")) if values else ""
-    words = {word.lower() for word in _NAME_PART.findall(labels)}
-    if name in ("html", "body"):
-        return ""
+    labels = " ".join(values[key] for key in ("class", "id", "role") if key in values)
+    words = {word.lower() for word in _NAME_PART.findall(_INCIDENTAL_LABEL.sub("", labels))}
     if name == "form" or words & _CLUTTER_WORDS:
         return "suspect"
-    if name == "header" or "header" in words:
+    if name == "header" or ("header" in words and not words & _ARTICLE_WORDS):
         return "header"
     return "main" if name == "article" else ""

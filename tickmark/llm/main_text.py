@@ -19,8 +19,8 @@ from tickmark.llm.html_tokens import BLOCKS, Token, tokenize
 from tickmark.llm.rows import text_of
 from tickmark.llm.tasks import map_rows, per_value
 
-# The blocks in which prose is usually set.
-_PROSE = frozenset("blockquote br h1 h2 h3 h4 h5 h6 p pre".split())
+# How much of each zone is taken to be content until labelled pages say otherwise.
+_PRIOR_SHARES = {"inside": 1.0, "outside": 0.0, "core": 0.95, "rim": 0.05}
 
 # A prior counts as this many labelled tokens, and no share is taken to be nearer to 0 or 1.
 _PRIOR_TOKENS = 10
@@ -28,7 +28,7 @@ _LEAST_SHARE = 0.001
 
 
 class Kind(NamedTuple):
-    """What a token's weight depends on. There are fewer than 2,000 kinds."""
+    """What a token's weight depends on. There are fewer than 3,000 kinds."""
 
     is_word: bool
     name: str
@@ -36,7 +36,7 @@ class Kind(NamedTuple):
     setting: str
     """`clutter`, `link` or `plain`."""
     zone: str
-    """`inside` or `outside` an article or main element, or `unmarked` on a page without one."""
+    """`inside` or `outside` the declared article; on a page without one, `core` or `rim`."""
 
 
 class Weights(dict[Kind, float]):
@@ -113,7 +113,10 @@ def _kind(token: Token, marked: bool) -> Kind:
     elif not marked:
         name = name.replace("article", "div").replace("main", "div")
     setting = "clutter" if element.is_clutter else "link" if element.in_link else "plain"
-    zone = ("inside" if element.in_landmark else "outside") if marked else "unmarked"
+    if marked:
+        zone = "inside" if token.holder.in_landmark else "outside"
+    else:
+        zone = "core" if token.holder.in_core else "rim"
     return Kind(not token.tag, name, setting, zone)
 
 
@@ -123,7 +126,7 @@ def _count_kinds(pages: Iterator[tuple]) -> Iterator[tuple]:
         tokens = tokenize(html)
         marked = _has_landmark(tokens)
         for token in tokens if region or marked else ():
-            inside = region[0] <= token.start < region[1] if region else token.element.in_landmark
+            inside = region[0] <= token.start < region[1] if region else token.holder.in_landmark
             for kind in {_kind(token, marked), _kind(token, False)}:
                 total[kind] += _size(token)
                 content[kind] += _size(token) * inside
@@ -138,15 +141,10 @@ def _weight(kind: Kind, content: int, total: int) -> float:
 
 
 def _prior_share(kind: Kind) -> float:
-    if kind.zone != "unmarked":
-        return 1.0 if kind.zone == "inside" else 0.0
-    if kind.setting == "clutter":
-        return 0.0 if kind.is_word else 0.5
-    if kind.setting == "link":
-        return 0.2 if kind.is_word else 0.5
-    if not kind.name or kind.name.lstrip("/") in _PROSE:
-        return 0.95
-    return 0.6 if kind.is_word else 0.4
+    if kind.is_word and kind.setting == "clutter":
+        return 0.0
+    is_stray_headline = (kind.name.lstrip("/"), kind.setting, kind.zone) == ("h1", "plain", "rim")
+    return _PRIOR_SHARES["core" if is_stray_headline else kind.zone]
 
 
 def _rendered(tokens: Sequence[Token]) -> str:
