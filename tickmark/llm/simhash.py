@@ -20,10 +20,10 @@ from xxhash import xxh64_intdigest
 from tickmark.llm.gray_index import GrayIndex, gray_rank
 from tickmark.llm.rows import document_key, one_per_key, packed, text_of, unpacked
 from tickmark.llm.tasks import map_rows, per_value
-from tickmark.plans.frames import union_all
+from tickmark.plans.frames import constant_rows, union_all
 from tickmark.plans.graphs import connected_components
 from tickmark.plans.skew import lookup
-from tickmark.plans.staging import materialize, materialize_counted
+from tickmark.plans.staging import distil, materialize, materialize_measured
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -103,9 +103,14 @@ def _classes(
         raise ValueError("max_distance must be from 0 to 63, and bucket_limit 2 to that or more")
     fingerprint = simhash(text_of(), shingle_words).alias("fingerprint")
     prints = materialize(docs.select(document_key().alias("key"), fingerprint))
+    leaders = distil(docs.sparkSession, partial(_leaders, prints, max_distance, bucket_limit))
+    return lookup(prints, leaders, ["fingerprint"], spread_by="key")
+
+
+def _leaders(prints: DataFrame, max_distance: int, bucket_limit: int) -> DataFrame:
+    """Give each distinct fingerprint the least key of its class."""
     least_key = F.min_by("key", F.struct(F.isnull("key.doc_id"), "key"))
     distinct = materialize(prints.groupBy("fingerprint").agg(least_key.alias("key")))
-
     buckets = _buckets(distinct.select("fingerprint"), max_distance, bucket_limit)
     links = map_rows(
         buckets.repartition("mask", "bits").sortWithinPartitions("mask", "bits"),
@@ -120,38 +125,36 @@ def _classes(
         )
     )
     leaders = materialize(members.groupBy("component").agg(least_key.alias("leader")))
-    led = materialize(
-        lookup(members, leaders, ["component"], spread_by="key").select("fingerprint", "leader")
-    )
-    return lookup(prints, led, ["fingerprint"], spread_by="key")
+    return lookup(members, leaders, ["component"], spread_by="key").select("fingerprint", "leader")
 
 
 def _buckets(fingerprints: DataFrame, max_distance: int, bucket_limit: int) -> DataFrame:
     """Deal fingerprints into buckets whose members agree in the `bits` under a `mask`."""
     bucket, settled = ["mask", "bits"], []
-    crowd = fingerprints.withColumn("mask", F.lit(0).cast("long"))
+    crowd, masks = fingerprints.withColumn("parent", F.lit(0).cast("long")), [0]
     while True:
-        dealt = crowd.select(
-            "fingerprint", F.explode(_wider_masks(F.col("mask"), max_distance + 1)).alias("mask")
-        ).select("mask", F.expr("fingerprint & mask AS bits"), "fingerprint")
+        # The settings alone bound the number of masks; the usual ones allow 4 ** 7 at most.
+        wider = [(mask, more) for mask in masks for more in _wider_masks(mask, max_distance + 1)]
+        splits = constant_rows(crowd.sparkSession, wider, "parent long, mask long")
+        dealt = crowd.join(splits, "parent").selectExpr(
+            "mask", "fingerprint & mask AS bits", "fingerprint"
+        )
         sizes = dealt.groupBy(*bucket).count()
-        crowded, n_crowded = materialize_counted(sizes.where(F.col("count") > bucket_limit))
-        if not n_crowded:
+        crowded, seen = materialize_measured(
+            sizes.where(F.col("count") > bucket_limit), masks=F.collect_set("mask")
+        )
+        if not (masks := list(seen["masks"])):
             return union_all([*settled, dealt]).select(*bucket, "fingerprint")
         settled.append(lookup(dealt, crowded, bucket, "anti", spread_by="fingerprint"))
         in_crowds = lookup(dealt, crowded, bucket, "semi", spread_by="fingerprint")
-        crowd = materialize(in_crowds.distinct())
+        crowd = materialize(in_crowds.selectExpr("mask AS parent", "fingerprint").distinct())
 
 
-def _wider_masks(mask: Column, blocks: int) -> Column:
+def _wider_masks(mask: int, blocks: int) -> list[int]:
     """Deal the bits outside a mask round-robin into blocks, and give the mask plus each block."""
-
-    def deal(masks: Column, bit: Column) -> Column:
-        turned = F.array_append(F.slice(masks, 2, blocks), masks[0].bitwiseOR(bit))
-        return F.when(mask.bitwiseAND(bit) == 0, turned).otherwise(masks)
-
-    bits = F.expr(f"array({', '.join(f'shiftleft(1L, {place})' for place in range(_BITS))})")
-    return F.aggregate(bits, F.array_repeat(mask, blocks), deal)
+    signed_bits = [*(1 << place for place in range(_BITS - 1)), -1 << _BITS - 1]
+    free = [bit for bit in signed_bits if not mask & bit]
+    return [mask + sum(free[block::blocks]) for block in range(blocks)]
 
 
 def _spanning_links(max_distance: int, rows: Iterator[tuple]) -> Iterator[tuple[int, int]]:
