@@ -18,8 +18,9 @@ _WINDOWS_PER_BLOCK = 1 << 15
 def slices(values: pa.Array, size: int) -> Iterator[slice]:
     """Cut an array of texts or lists into runs of about so many bytes or items, between values."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    ends = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // size, prepend=-1)).tolist()
+    sizes = measure(values).fill_null(0).to_numpy()
+    starts = np.cumsum(sizes, dtype=np.int64) - sizes
+    cuts = np.flatnonzero(np.diff(starts // size, prepend=-1)).tolist()
     return map(slice, cuts, [*cuts[1:], len(values)])
 
 

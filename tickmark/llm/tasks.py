@@ -17,15 +17,27 @@ from pyspark.sql.types import DataType, StructType
 from tickmark.llm.arrays import slices
 from tickmark.storage import ScratchFolder
 
-# Spark hands a task thousands of texts at once; working copies are made for this much at a time.
+# Working copies are made for this much of a batch at a time.
 _SLICE_SIZE = 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROWS_PER_BATCH = 4096
 
 _PACKAGE = Path(__file__).parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def supply_package(spark: SparkSession) -> None:
+def _prepare(spark: SparkSession) -> None:
+    """Ready a session for these tasks.
+
+    A batch is copied several times on its way to Python, outside the heap. Unless the session has
+    chosen a size, batches are therefore limited to a few megabytes.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(_SLICE_SIZE))
+    _supply_package(spark)
+
+
+def _supply_package(spark: SparkSession) -> None:
     """Send this package to the executors, once, so that it need not be installed on them."""
     if spark.sparkContext in _supplied or not _PACKAGE.is_dir():
         return
@@ -39,7 +51,7 @@ def supply_package(spark: SparkSession) -> None:
 
 def per_slice(function: Callable[..., pa.Array | list], returns: str, *columns: Column) -> Column:
     """Compute a column by a function of Arrow arrays, sliced by the size of the first."""
-    supply_package(SparkSession.active())
+    _prepare(SparkSession.active())
     kind = DataType.fromDDL(returns)
     arrow_kind = to_arrow_type(kind)
 
@@ -63,7 +75,7 @@ def per_value(function: Callable, returns: str, *columns: Column) -> Column:
 
 def map_slices(frame: DataFrame, function: Callable[..., Iterable], schema: str) -> DataFrame:
     """Turn a frame's columns, sliced by the size of the first, into columns of any length."""
-    supply_package(frame.sparkSession)
+    _prepare(frame.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +90,7 @@ def map_rows(
     frame: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:
     """Turn each partition's stream of tuples into another."""
-    supply_package(frame.sparkSession)
+    _prepare(frame.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
