@@ -12,16 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmark.llm.json_schema import violations
-from tickmark.llm.rows import let, text_of
+from tickmark.llm.rows import let, one_per_key, text_of
 from tickmark.plans.frames import union_all
 from tickmark.plans.ordering import number_rows
 from tickmark.plans.skew import lookup
-from tickmark.plans.staging import materialize
+from tickmark.plans.staging import distil, materialize, shuffles_released
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 MESSAGES_PER_PART = 256
 
 _CALL = ["conv_id", "id"]
+_DIGEST_BYTES = 16
 
 
 def link_messages(messages: DataFrame, tools: DataFrame) -> DataFrame:
@@ -38,34 +39,20 @@ def link_messages(messages: DataFrame, tools: DataFrame) -> DataFrame:
     `unknown_dependency` (not called by then) or `cyclic_dependency` (such calls go last).
     Also returns `conv_id`, `turn`, `role` and `n_calls`.
     """
-    prepared = materialize(_prepared(messages))
-    calls = prepared.select("conv_id", "place", F.posexplode("calls").alias("rank", "call")).select(
-        "conv_id", "place", F.struct("place", "rank").alias("slot"), "call.*"
-    )
-    is_result = F.equal_null(F.col("role"), F.lit("tool"))
-    links = materialize(_links(calls, prepared.where(is_result)))
-    problems = materialize(_call_problems(calls, links, tools))
-
-    answers = F.equal_null(F.col("answer"), F.col("place"))
-    unlinked = F.when(F.isnull("owner"), "orphan_result").when(~answers, "duplicate_result")
-    results = _linked(prepared.where(is_result), links).withColumns(
-        {"slot": F.when(answers, F.col("owner")), "problems": _about_call(F.array(unlinked))}
-    )
-    others = prepared.where(~is_result).join(problems, "place", "left")
-    placed = union_all([results, others]).select(
+    prepared = _prepared(messages)
+    with shuffles_released(messages.sparkSession):
+        outline = distil(messages.sparkSession, lambda: _outline(prepared, tools))
+    bodies = prepared.select(
+        "place.digest",
         "conv_id",
-        "place.turn",
+        "turn",
         "role",
-        F.coalesce("slot", F.struct("place", F.lit(-1).alias("rank"))).alias("slot"),
         F.size("calls").alias("n_calls"),
-        F.coalesce("problems", F.array()).alias("problems"),
         _canonical_json().alias("json"),
     )
-    numbered = number_rows(materialize(placed), ["conv_id", "slot"], "serial")
-    firsts = materialize(numbered.groupBy("conv_id").agg(F.min("serial").alias("first")))
     return (
-        lookup(numbered, firsts, ["conv_id"], spread_by="serial", match_nulls=True)
-        .withColumn("position", F.col("serial") - F.col("first"))
+        one_per_key(bodies, "digest", F.lit(0))
+        .join(outline, "digest")
         .select("conv_id", "position", "turn", "role", "n_calls", "problems", "json")
     )
 
@@ -96,21 +83,58 @@ def format_conversations(
 
 
 def _prepared(messages: DataFrame) -> DataFrame:
-    """Give distinct messages a `place` that is unique and orders them, and sort their calls."""
+    """Give messages a `place` that orders them and that only copies share, and sort their calls."""
     fields = ("id", "name", "arguments", "depends_on")
     calls = F.transform("tool_calls", lambda call: F.struct(*(call[name] for name in fields)))
-    may_call = ~F.equal_null(F.col("role"), F.lit("tool"))
-    distinct = messages.select(
+    is_result = F.equal_null(F.col("role"), F.lit("tool"))
+    plain = messages.select(
         "conv_id",
         "turn",
         "role",
         text_of().alias("text"),
-        F.coalesce(F.when(may_call, calls.cast(TOOL_CALLS)), F.array()).alias("calls"),
+        F.coalesce(F.when(~is_result, calls.cast(TOOL_CALLS)), F.array()).alias("calls"),
         F.col("tool_call_id").cast("string").alias("id"),
-    ).distinct()
-    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
+    )
+    digest = F.substring(F.unhex(F.sha2(F.to_json(F.struct("*")), 256)), 1, _DIGEST_BYTES)
     place = F.struct(F.isnull("turn").alias("undated"), "turn", digest.alias("digest"))
-    return distinct.withColumns({"place": place, "calls": _in_dependency_order(F.col("calls"))})
+    return plain.withColumns(
+        {"place": place, "is_result": is_result, "calls": _in_dependency_order(F.col("calls"))}
+    )
+
+
+def _outline(prepared: DataFrame, tools: DataFrame) -> DataFrame:
+    """Find the `position` and `problems` that go with each `digest`, without shuffling any text."""
+    bare_calls = F.transform("calls", lambda call: call.dropFields("name", "arguments"))
+    skeleton = materialize(
+        prepared.select("conv_id", "place", "is_result", "id", bare_calls.alias("calls")).distinct()
+    )
+    calls = skeleton.select("conv_id", "place", F.posexplode("calls").alias("rank", "call")).select(
+        "conv_id", "place", F.struct("place", "rank").alias("slot"), "call.*"
+    )
+    links = materialize(_links(calls, skeleton.where("is_result")))
+    answers = F.equal_null(F.col("answer"), F.col("place"))
+    results = materialize(_linked(skeleton.where("is_result"), links))
+    unlinked = F.when(F.isnull("owner"), "orphan_result").when(~answers, "duplicate_result")
+    problems = union_all(
+        [
+            _problems(results, F.array(unlinked)),
+            _link_problems(calls, links),
+            _argument_problems(prepared, tools),
+        ]
+    )
+    listed = problems.groupBy("digest").agg(F.sort_array(F.collect_set("problem")).alias("listed"))
+
+    own_slot = F.struct("place", F.lit(-1).alias("rank"))
+    slots = union_all([results, skeleton.where("NOT is_result")]).select(
+        "conv_id", "place.digest", F.when(answers, F.col("owner")).otherwise(own_slot).alias("slot")
+    )
+    numbered = number_rows(slots, ["conv_id", "slot"], "serial")
+    firsts = materialize(numbered.groupBy("conv_id").agg(F.min("serial").alias("first")))
+    return (
+        lookup(numbered, firsts, ["conv_id"], spread_by="serial", match_nulls=True)
+        .join(listed, "digest", "left")
+        .selectExpr("digest", "serial - first AS position", "ifnull(listed, array()) AS problems")
+    )
 
 
 def _in_dependency_order(calls: Column) -> Column:
@@ -156,35 +180,37 @@ def _linked(rows: DataFrame, links: DataFrame) -> DataFrame:
     return lookup(rows, links, _CALL, spread_by="place", match_nulls=True)
 
 
-def _call_problems(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
-    """List the problems of each message's calls. Of a tool's rival schemas the greatest holds."""
-    schemas = materialize(tools.groupBy("name").agg(F.max(text_of("parameters")).alias("schema")))
-    arguments = F.try_parse_json("arguments")
-    own = F.array(
-        F.when(F.isnull("schema"), "unknown_tool"),
-        F.when(arguments.isNull(), "malformed_arguments"),
-        F.when(F.col("cyclic"), "cyclic_dependency"),
-        F.when(F.col("owner") != F.col("slot"), "duplicate_call").when(
-            F.isnull("answer"), "missing_result"
-        ),
+def _link_problems(calls: DataFrame, links: DataFrame) -> DataFrame:
+    unanswered = F.when(F.col("owner") != F.col("slot"), "duplicate_call").when(
+        F.isnull("answer"), "missing_result"
     )
-    found = F.concat(own, violations(arguments, F.try_parse_json("schema")))
-    checked = lookup(_linked(calls, links), schemas, ["name"], spread_by="place")
-
+    own = F.array(F.when(F.col("cyclic"), "cyclic_dependency"), unanswered)
     needs = calls.select(
         "conv_id", "place", F.col("id").alias("caller"), F.explode("depends_on").alias("id")
     )
     unmet = _linked(needs, links).where("owner IS NULL OR owner.place > place")
-    return (
-        checked.select("place", F.explode(_about_call(found)).alias("problem"))
-        .union(unmet.select("place", F.concat_ws(": ", "caller", F.lit("unknown_dependency"))))
-        .groupBy("place")
-        .agg(F.sort_array(F.collect_set("problem")).alias("problems"))
+    return _problems(_linked(calls, links), own).union(
+        _problems(unmet.withColumn("id", F.col("caller")), F.lit(["unknown_dependency"]))
+    )
+
+
+def _argument_problems(prepared: DataFrame, tools: DataFrame) -> DataFrame:
+    """Check each call against its tool. Of a tool's rival schemas the greatest holds."""
+    declared = materialize(tools.groupBy("name").agg(F.max(text_of("parameters")).alias("text")))
+    schemas = declared.select("name", F.struct(F.try_parse_json("text").alias("schema")).alias("tool"))
+    calls = prepared.select("place", F.inline("calls"))
+    arguments = F.try_parse_json("arguments")
+    unusable = F.array(
+        F.when(F.isnull("tool"), "unknown_tool"), F.when(arguments.isNull(), "malformed_arguments")
     )
+    found = F.concat(unusable, violations(arguments, F.col("tool.schema")))
+    return _problems(lookup(calls, schemas, ["name"], spread_by="place"), found)
 
 
-def _about_call(problems: Column) -> Column:
-    return F.transform(F.array_compact(problems), lambda what: F.concat_ws(": ", "id", what))
+def _problems(rows: DataFrame, found: Column) -> DataFrame:
+    """Give a row for each problem found, with the `digest` of its message and its call's id."""
+    worded = F.transform(F.array_compact(found), lambda what: F.concat_ws(": ", "id", what))
+    return rows.select("place.digest", F.explode(worded).alias("problem"))
 
 
 def _canonical_json() -> Column:

@@ -13,6 +13,16 @@ from tickmark.llm.rows import let
 _OBJECT = "map<string, variant>"
 _NODES = "array<struct<path: string, value: variant, schema: variant>>"
 
+# The type of a JSON value by its first character; any other opens a number.
+_TYPE_BY_OPENER = {
+    "{": "object",
+    "[": "array",
+    '"': "string",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
+}
+
 
 def violations(value: Column, schema: Column) -> Column:
     """List as `<keyword>:<path>` what a variant gets wrong; nothing if either column is null."""
@@ -76,7 +86,7 @@ def _own_violations(node: Column) -> Column:
         whole = F.equal_null(number, F.rint(number)) & (kind == "number")
         allowed = F.transform(_keyword(node, "enum", "array<variant>"), lambda v: F.to_json(v))
         failed = {
-            "not_allowed": F.to_json(node["schema"]) == "false",
+            "not_allowed": ~node["schema"].try_cast("boolean"),
             "type": ~(F.array_contains(types, kind) | F.array_contains(types, "integer") & whole),
             "enum": ~F.array_contains(allowed, F.to_json(value)),
             "minimum": number < _keyword(node, "minimum", "double"),
@@ -95,6 +105,5 @@ def _own_violations(node: Column) -> Column:
 
 
 def _json_type(value: Column) -> Column:
-    openers = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
-    types = F.create_map(*(F.lit(part) for pair in openers.items() for part in pair))
+    types = F.create_map(*(F.lit(part) for pair in _TYPE_BY_OPENER.items() for part in pair))
     return F.coalesce(F.try_element_at(types, F.left(F.to_json(value), F.lit(1))), F.lit("number"))
