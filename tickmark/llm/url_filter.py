@@ -20,7 +20,7 @@ from tickmark.llm.rows import let, packed, unpacked
 from tickmark.plans.frames import union_all
 from tickmark.plans.ordering import in_order, latest_value, next_row
 from tickmark.plans.skew import lookup
-from tickmark.plans.staging import materialize
+from tickmark.plans.staging import distil, materialize
 
 # Of entries with the same time, the one whose action comes last here prevails.
 _ACTIONS = ("remove", "allow", "block")
@@ -54,7 +54,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     order = ["valid_from", "precedence", F.asc_nulls_last("expires_at")]
     keys = ["list_name", "domain", "path"]
     return (
-        in_order(dated.distinct(), keys, order, following=next_row("valid_from"))
+        in_order(materialize(dated.distinct()), keys, order, following=next_row("valid_from"))
         .withColumn("valid_to", F.least("following.valid_from", "expires_at"))
         .where("action != 'remove' AND (valid_to IS NULL OR valid_from < valid_to)")
         .select(*keys, "action", "valid_from", "valid_to")
@@ -69,21 +69,15 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     and `valid_to`, all null if there is none. A capture with a null time, or a URL without a host,
     matches nothing and is not blocked. Repeated rows are each judged alike.
     """
-    intervals = materialize(validity_intervals(entries))
     digest = F.unhex(F.sha2(F.col("url").cast("string"), 256))
     rows = packed(captures, capture=F.struct(digest.alias("url"), "fetched_at"))
     url = F.col("row.url").cast("string")
     visits = rows.where(F.isnotnull("capture.fetched_at")).select(
         "capture", host_of(url).alias("host"), path_of(url).alias("visited")
     )
-    specificity = F.struct(F.length("entry.domain"), F.length("entry.path"), "entry.action", "entry")
-    verdicts = materialize(
-        _in_force(_probes(visits, intervals), intervals)
-        .groupBy("capture")
-        .agg(F.max_by("entry", specificity).alias("entry"))
-    )
+    verdicts = distil(captures.sparkSession, lambda: _deciding_entries(visits, entries))
     return unpacked(
-        lookup(rows, verdicts, ["capture"], spread_by="row"),
+        lookup(rows, verdicts, ["capture"], spread_by=F.col("row").cast("string")),
         host=F.nullif(host_of(url), F.lit("")),
         blocked=F.equal_null(F.col("entry.action"), F.lit("block")),
         list_name=F.col("entry.list_name"),
@@ -104,6 +98,13 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(url, _URL, 2)
 
 
+def _deciding_entries(visits: DataFrame, entries: DataFrame) -> DataFrame:
+    intervals = materialize(validity_intervals(entries))
+    weight = F.struct(F.length("entry.domain"), F.length("entry.path"), "entry.action", "entry")
+    in_force = _in_force(_probes(visits, intervals), intervals)
+    return in_force.groupBy("capture").agg(F.max_by("entry", weight).alias("entry"))
+
+
 def _probes(visits: DataFrame, intervals: DataFrame) -> DataFrame:
     """Pair each capture with the patterns that have ever covered it, as one `rule` per list."""
     rules = materialize(intervals.select("list_name", "domain", "path").distinct())
