@@ -41,4 +41,6 @@ def unpacked(frame: DataFrame, **columns: Column) -> DataFrame:
 def one_per_key(frame: DataFrame, key: str, order: Column) -> DataFrame:
     """Keep each key's first row. Spark cuts a hot key to one row per task before the shuffle."""
     place = F.row_number().over(Window.partitionBy(key).orderBy(order))
-    return frame.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    # With the nullable fields that a stored key has, a join on it can reuse this shuffle.
+    keyed = frame.withColumn(key, F.col(key).cast(dict(frame.dtypes)[key]))
+    return keyed.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
