@@ -31,6 +31,7 @@ _URL = (
 )
 _ADDRESS = r"^(\[.*|[0-9.]+)$"
 _LONGEST_DOMAIN = 253
+_RULE = ("list_name", "domain", "path")
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -51,13 +52,14 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         F.array_position(F.lit(list(_ACTIONS)), action).alias("precedence"),
         "expires_at",
     ).where("domain != '' AND valid_from IS NOT NULL AND precedence > 0")
-    order = ["valid_from", "precedence", F.asc_nulls_last("expires_at")]
-    keys = ["list_name", "domain", "path"]
+    log = materialize(dated.distinct()).withColumn("rule", F.struct(*_RULE))
+    order = ["rule", "valid_from", "precedence", F.asc_nulls_last("expires_at")]
+    replaced_at = F.when(F.col("following.rule") == F.col("rule"), F.col("following.valid_from"))
     return (
-        in_order(materialize(dated.distinct()), keys, order, following=next_row("valid_from"))
-        .withColumn("valid_to", F.least("following.valid_from", "expires_at"))
+        in_order(log, [], order, following=next_row("rule", "valid_from"))
+        .withColumn("valid_to", F.least(replaced_at, "expires_at"))
         .where("action != 'remove' AND (valid_to IS NULL OR valid_from < valid_to)")
-        .select(*keys, "action", "valid_from", "valid_to")
+        .select(*_RULE, "action", "valid_from", "valid_to")
     )
 
 
@@ -107,18 +109,18 @@ def _deciding_entries(visits: DataFrame, entries: DataFrame) -> DataFrame:
 
 def _probes(visits: DataFrame, intervals: DataFrame) -> DataFrame:
     """Pair each capture with the patterns that have ever covered it, as one `rule` per list."""
-    rules = materialize(intervals.select("list_name", "domain", "path").distinct())
+    rules = materialize(intervals.select(*_RULE).distinct())
     depths = materialize(
         rules.groupBy("domain").agg(F.collect_set(F.size(F.split("path", "/"))).alias("depths"))
     )
-    domains = visits.select("capture", "visited", F.explode(_domains(F.col("host"))).alias("domain"))
+    domains = visits.withColumn("domain", F.explode(_domains(F.col("host"))))
     # Only those prefixes of the path are formed that are as deep as a pattern of the domain.
     prefixes = "array_distinct(transform(depths, depth -> substring_index(visited, '/', depth)))"
     paths = lookup(domains, depths, ["domain"], "inner", spread_by="capture").select(
         "capture", "domain", F.explode(F.expr(prefixes)).alias("path")
     )
     probes = lookup(paths, rules, ["domain", "path"], "inner", spread_by="capture")
-    return materialize(probes.select(F.struct(*rules.columns).alias("rule"), "capture").distinct())
+    return materialize(probes.select(F.struct(*_RULE).alias("rule"), "capture").distinct())
 
 
 def _domains(host: Column) -> Column:
@@ -137,7 +139,7 @@ def _domains(host: Column) -> Column:
 def _in_force(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     """Join each probe to the interval of its rule that holds at its time, if there is one."""
     openings = intervals.select(
-        F.struct("list_name", "domain", "path").alias("rule"),
+        F.struct(*_RULE).alias("rule"),
         F.col("valid_from").alias("at"),
         F.struct("*").alias("opened"),
     )
