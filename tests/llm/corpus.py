@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that operators use for their own columns, on the way or in their results.
-CLASHING_NAMES = (
-    "row key id data spans overlap counts stratum capture entry items parts _place _salt a.b".split()
-)
+CLASHING_NAMES = """row key id data spans overlap counts stratum capture entry items parts
+    _place _salt a.b""".split()
 
 
 def prose(seed: int, n_words: int) -> str:

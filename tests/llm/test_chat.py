@@ -21,7 +21,7 @@ SCHEMA = {
 }
 
 
-def call(call_id: str | None, *needs: str, name: str | None = "weather", arguments='{"city":"Rome"}'):
+def call(call_id: str | None, *needs: str, name="weather", arguments='{"city":"Rome"}'):
     return call_id, name, arguments, list(needs)
 
 
@@ -59,7 +59,8 @@ def test_schema_violations(spark):
         ],
         None: [],
     }
-    frame = spark.createDataFrame([(text, json.dumps(SCHEMA)) for text in cases], "a string, b string")
+    pairs = [(text, json.dumps(SCHEMA)) for text in cases]
+    frame = spark.createDataFrame(pairs, "a string, b string")
     found = frame.select(violations(F.parse_json("a"), F.parse_json("b"))).collect()
     assert [row[0] for row in found] == list(cases.values())
 
@@ -83,9 +84,10 @@ def test_the_json_is_canonical(spark):
 
 
 def test_calls_and_their_results_follow_their_dependencies(stressed):
+    diamond = call("d", "b", "c"), call("c", "a"), call("b", "a"), call("a", "old")
     rows = [
         says(0, "assistant", "first", call("old")),
-        says(1, "assistant", "then", call("d", "b", "c"), call("c", "a"), call("b", "a"), call("a", "old")),
+        says(1, "assistant", "then", *diamond),
         says(2, "user", "thanks"),
         *(result(3, call_id) for call_id in ("d", "c", "b", "a", "old")),
     ]
@@ -98,8 +100,9 @@ def test_calls_and_their_results_follow_their_dependencies(stressed):
 
 
 def test_every_problem_is_named_and_no_message_is_lost(spark):
+    unusable = call("a", name="nope"), call("b", arguments="{"), call("c", "z", "g")
     rows = [
-        says(0, "assistant", "", call("a", name="nope"), call("b", arguments="{"), call("c", "z", "g")),
+        says(0, "assistant", "", *unusable),
         says(1, "assistant", "", call("a"), call("d", "e"), call("e", "d"), call("f", name="free")),
         says(2, "assistant", "", call("g", arguments="{}")),
         *(result(3, call_id) for call_id in "abcdegy"),
@@ -124,12 +127,13 @@ def test_every_problem_is_named_and_no_message_is_lost(spark):
 
 
 def test_odd_rows(spark):
+    blank = call(None, name=None, arguments=None)
     rows = [
         *[says(0, "user", "twice")] * 2,
         says(0, "user", "a tie"),
         says(None, None, None),
         says(1, "user", "long " * 200_000),
-        says(0, "assistant", "", call("a"), call(None, name=None, arguments=None), None, conv_id=None),
+        says(0, "assistant", "", call("a"), blank, None, conv_id=None),
         result(1, "a", conv_id=None),
         result(2, None, conv_id=None),
     ]

@@ -5,7 +5,8 @@ import textwrap
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tickmark.llm.known_licences import SCHEMA, TEXTS, known_licences, read_licence_folder
 from tickmark.llm.licences import scan_licences
-from tickmark.llm.queries import document_licences, read_table
+from tickmark.llm.queries import document_licences
+from tickmark.llm.tables import read_table
 
 
 def scanned(spark, texts: list, known=None) -> list:
@@ -16,12 +17,14 @@ def scanned(spark, texts: list, known=None) -> list:
 def test_immaterial_differences_do_not_hide_a_licence(spark):
     mit, bsd = TEXTS["MIT"], TEXTS["BSD-3-Clause"]
     as_comment = textwrap.indent(textwrap.fill(mit, 30), " * ")
+    shouted = mit.upper().replace('"', "”").replace(" AND ", " & ")
+    bulleted = bsd.replace("1.", "*").replace("2.", "(b)")
     cases = {
         f"MIT License\r\n\r\nCopyright (c) 2019-2024 A. Nobody\r\n\r\n{mit}": "MIT",
         f"/*\n * © Nobody Ltd\n{as_comment}\n */": "MIT",
-        mit.upper().replace('"', "”").replace("SUBLICENSE", "sub-licence").replace(" AND ", " & "): "MIT",
+        shouted.replace("SUBLICENSE", "sub-licence"): "MIT",
         f"Copyright <YEAR> <OWNER>\nAll rights reserved.\n\n{bsd}": "BSD-3-Clause",
-        bsd.replace("1.", "*").replace("2.", "(b)").replace("HOLDER OR", "OWNER OR"): "BSD-3-Clause",
+        bulleted.replace("HOLDER OR", "OWNER OR"): "BSD-3-Clause",
         TEXTS["BSD-2-Clause"]: "BSD-2-Clause",
     }
     found = [(row.licences, row.is_licence_text) for row in scanned(spark, list(cases))]
@@ -40,7 +43,8 @@ def test_a_changed_or_added_word_is_another_text(spark):
 
 def test_notices_are_found_in_lines_and_wrapped_paragraphs(spark):
     wrapped = "Licenced under the GNU General\nPublic Licence, version 3"
-    [row] = scanned(spark, [f"{prose(1, 200_000)}\nAll rights reserved\nMore.\n \n{wrapped}\n\nEnd."])
+    text = f"{prose(1, 200_000)}\nAll rights reserved\nMore.\n \n{wrapped}\n\nEnd."
+    [row] = scanned(spark, [text])
     assert row.licences == ["GPL-3.0", "LicenseRef-All-Rights-Reserved"]
     assert (row.categories, row.is_licence_text) == (["copyleft", "restricted"], False)
 

@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import passes_on_clashing_columns, prose, with_clashing_columns
 from tickmark.llm.main_text import Weights, best_region, extract_main_text, fit_weights
-from tickmark.llm.queries import page_articles, read_table
+from tickmark.llm.queries import page_articles
+from tickmark.llm.tables import read_table
 
 CLUTTERED = """<html><head><title>Tab</title><style>p {}</style></head><body class="has-sidebar">
 <header><h1>Site</h1><nav><ul><li><a href="/a?b>c">Home<li><a href=/>News</a></ul></nav></header>
@@ -53,7 +54,8 @@ def test_the_scan_finds_the_greatest_sum(scores):
 @pytest.mark.parametrize("wrapper", ["article", "main", "div"])
 def test_clutter_around_and_inside_the_article_is_left_out(spark, sample_dir, wrapper):
     page = pages(spark, [CLUTTERED % (wrapper, wrapper)])
-    for weights in (Weights(), fit_weights(page), fit_weights(read_table(spark, sample_dir, "pages"))):
+    others = read_table(spark, sample_dir, "pages")
+    for weights in (Weights(), fit_weights(page), fit_weights(others)):
         assert extracted(page, weights) == [ARTICLE]
         assert all((weight > 0) == kind.is_word for kind, weight in weights.items())
 
@@ -118,6 +120,7 @@ def test_odd_pages(spark):
         ("", ""),
         *[("just  text", "just text")] * 2,
         ("<nav>only a menu</nav>", ""),
+        (f"&#{'0' * 5_000}65;&#{'9' * 5_000};", "A\N{REPLACEMENT CHARACTER}"),
         ("<p>cut off<script>var a", "cut off"),
         ('<p>cut off<a href="', "cut off"),
         ("</div></p>stray</b> ends<!-- never closed", "stray ends"),

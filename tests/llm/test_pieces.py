@@ -5,7 +5,6 @@ import struct
 from functools import cache
 from pathlib import Path
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
@@ -74,8 +73,9 @@ def test_a_unigram_model_gives_the_segmentations_of_its_own_library():
 
 
 def test_every_segmentation_of_odd_rows_decodes_to_its_text(spark):
-    texts = ["", " ", "  two  spaces ", "tab\tand\r\nbreak\0", "▁a ▁ b▁", "<s>梦𝒳😀</s>", "a" * 30_000]
-    rows = [*enumerate(texts), (None, "no id"), *[(8, "twice")] * 2, (9, None), (10, prose(1, 40_000))]
+    texts = ["", " ", "  two  spaces ", "tab\tand\r\nbreak\0", "▁a ▁ b▁", "<s>梦𝒳😀</s>"]
+    rows = [*enumerate(texts), (None, "no id"), *[(8, "twice")] * 2, (9, None)]
+    rows += [(10, prose(1, 40_000)), (11, "a" * 30_000)]
     paths = decode(segmentations(encode(documents(spark, rows), n_best=3))).collect()
     assert all(row.decoded == (row.text or "") for row in paths)
     assert sum(row["rank"] == 1 for row in paths) == len(rows)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.corpus import documents, passes_on_clashing_columns, prose, with_clashing_columns
 from tickmark.llm.pieces import decode
-from tickmark.llm.queries import read_table
+from tickmark.llm.tables import read_table
 
 QUESTION = prose(900, 15)
 CLEAN = [(number, prose(number, 40)) for number in range(70)]

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_matches_sql
 from tests.llm.corpus import documents, passes_on_clashing_columns, prose, with_clashing_columns
 from tickmark.llm import quality, sql
-from tickmark.llm.queries import quality_verdicts, read_table
+from tickmark.llm.queries import quality_verdicts
+from tickmark.llm.tables import read_table
 
 
 def holdout(spark, rows: list[tuple]):
@@ -34,7 +35,7 @@ def test_counts_worked_out_by_hand(spark):
         "one two " * 100_000: (200_000, 600_000, 0, 0, 200_000, 0),
     }
     measured = quality.measure(documents(spark, list(cases))).orderBy("doc_id")
-    assert [tuple(row) for row in measured.select(*quality.COUNTS).collect()] == list(cases.values())
+    assert measured.select(*quality.COUNTS).collect() == list(cases.values())
 
 
 def test_the_base_rules_at_their_limits(spark):

@@ -9,10 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, passes_on_clashing_columns, prose, with_clashing_columns
-from tickmark.llm.queries import read_table, repeated_passages
+from tickmark.llm.queries import repeated_passages
 from tickmark.llm.repeat_groups import repeat_groups
 from tickmark.llm.repeats import remove_repeats
 from tickmark.llm.suffix_array import Fragment, maximal_repeats
+from tickmark.llm.tables import read_table
 
 
 def kept_by_brute_force(texts: list[str | None], length: int) -> list[tuple[bytes, int]]:
@@ -55,7 +56,7 @@ def test_the_scan_finds_exactly_the_maximal_repeats_with_all_their_places(sides)
         text: found
         for text, found in places.items()
         if len(found) > 1
-        and not any(text in more and text != more and len(places[more]) == len(found) for more in places)
+        and all(len(places[more]) < len(found) for more in places if text in more and text != more)
     }
     repeats = list(maximal_repeats(fragments, 7))
     assert len(repeats) == len(maximal)
@@ -126,15 +127,16 @@ def test_every_group_is_maximal_and_every_repeated_window_has_its_group(stressed
     chance, length = random.Random(0), 9
     texts = ["".join(chance.choices("ab", k=chance.randrange(60))) for _ in range(25)]
     texts += ["ab" * 30, texts[0] + texts[1], texts[1]]
+    starts = [(doc, at) for doc, text in enumerate(texts) for at in range(len(text) - length + 1)]
 
     def places(part: str) -> set:
-        return {(n, at) for n, t in enumerate(texts) for at in range(len(t)) if t.startswith(part, at)}
+        return {(doc, at) for doc, at in starts if texts[doc].startswith(part, at)}
 
     groups = groups_by_text(stressed, texts, length, bucket_limit=20)
     for text, found in groups.items():
         longer = [*(text + letter for letter in "ab"), *(letter + text for letter in "ab")]
         assert found == places(text) and max(len(places(more)) for more in longer) < len(found)
-    for window in {text[at : at + length] for text in texts for at in range(len(text) - length + 1)}:
+    for window in {texts[doc][at : at + length] for doc, at in starts}:
         times = len(places(window))
         assert times == 1 or any(window in text and len(groups[text]) == times for text in groups)
 

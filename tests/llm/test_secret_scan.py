@@ -10,8 +10,9 @@ import pytest
 
 from tests.llm.corpus import documents, passes_on_clashing_columns, prose, with_clashing_columns
 from tickmark.llm.automata import infer_automaton
-from tickmark.llm.queries import document_secrets, read_table
+from tickmark.llm.queries import document_secrets
 from tickmark.llm.secret_scan import find_secrets, learn_formats, redact_secrets
+from tickmark.llm.tables import read_table
 
 FORMATS = {
     "deploy": ("dpl_", string.ascii_letters + string.digits, 30),
@@ -26,8 +27,9 @@ def made_up(kind: str, seed: int) -> str:
 
 
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *m.span(2)) for m in re.finditer(assign, text, re.A | re.I) if len(m[2]) > 5]
+    names = "(password|passwd|secret|token|api_?key)"
+    assign = re.compile(rf"""{names}["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
+    spans = [("assign", *m.span(2)) for m in assign.finditer(text) if len(m[2]) > 5]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) > 19]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) > 23]
     return sorted(spans, key=lambda span: span[1])
@@ -62,7 +64,7 @@ def test_held_out_credentials_are_found_and_long_words_are_not(spark):
 def test_the_patterns_at_their_limits(spark):
     cases = {
         "😀 PassWord = 'abcdef' token: abcde": [("assign", 14, 20)],
-        "ſecret=abcdefgh toKen=abcdefgh".replace("K", "K"): [],
+        "ſecret=abcdefgh to\N{KELVIN SIGN}en=abcdefgh": [],
         "token=token :abcdefgh": [],
         f"AKIA{'X' * 15} AKIA{'X' * 16}": [("access", 20, 40)],
         f"{'a' * 23} {'a' * 24}": [("hex", 24, 48)],

@@ -9,8 +9,9 @@ from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import documents, passes_on_clashing_columns, prose, with_clashing_columns
 from tickmark.llm.gray_index import GrayIndex, gray_rank
-from tickmark.llm.queries import near_duplicates, read_table
+from tickmark.llm.queries import near_duplicates
 from tickmark.llm.simhash import drop_near_duplicates, near_duplicate_classes
+from tickmark.llm.tables import read_table
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -85,7 +86,8 @@ def test_odd_rows(spark):
 
 def test_exactly_one_row_of_each_class_stays(spark):
     kept = drop_near_duplicates(with_clashing_columns(documents(spark, ODD_ROWS)))
-    assert [row.doc_id for row in kept.orderBy("doc_id").collect()] == [None, 1, 4, 6, 7, 8, 9, 9, 10]
+    ids = [row.doc_id for row in kept.orderBy("doc_id").collect()]
+    assert ids == [None, 1, 4, 6, 7, 8, 9, 9, 10]
     assert passes_on_clashing_columns(kept)
 
 
@@ -96,5 +98,6 @@ def test_no_documents(spark):
 def test_the_query_agrees_with_brute_force(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents").collect()
     prints = {doc.doc_id: plain_fingerprint(doc.text) for doc in docs}
-    expected = [(doc, f"{prints[doc]:016x}", led) for doc, led in classes_by_brute_force(prints).items()]
+    leaders = classes_by_brute_force(prints)
+    expected = [(doc, f"{prints[doc]:016x}", leaders[doc]) for doc in prints]
     assert sorted(map(tuple, near_duplicates(spark, sample_dir).collect())) == sorted(expected)

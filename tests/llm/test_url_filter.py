@@ -85,9 +85,13 @@ def test_a_busy_host_with_a_long_history_agrees_with_a_replay(stressed):
     ]
     visits = [(f"//{chance.choice(patterns)}/z", chance.randrange(65)) for _ in range(400)]
 
+    def precedence(entry: tuple) -> tuple:
+        _, _, action, start, stop = entry
+        return start, actions.index(action), stop is None, stop
+
     def replay(url: str, when: int) -> bool:
         host, _, path = url[2:].partition("/")
-        past = sorted((e for e in log if e[3] <= when), key=lambda e: (e[3], actions.index(e[2]), 99 if e[4] is None else e[4]))
+        past = sorted((entry for entry in log if entry[3] <= when), key=precedence)
         deciding = [
             (len(domain), len(prefix), action)
             for _, pattern, action, _, stop in {entry[:2]: entry for entry in past}.values()
@@ -105,4 +109,5 @@ def test_empty_tables_and_clashing_columns(spark):
     assert verdicts(spark, [], log) == []
     assert verdicts(spark, [("http://bad.example", 1)], []) == [False]
     visits = with_clashing_columns(captures(spark, [("http://bad.example", 1)]), "host", "action")
-    assert passes_on_clashing_columns(judge_captures(visits, with_clashing_columns(entries(spark, log))))
+    listed = with_clashing_columns(entries(spark, log))
+    assert passes_on_clashing_columns(judge_captures(visits, listed))

@@ -67,6 +67,7 @@ def format_conversations(
     """
     if messages_per_part < 1:
         raise ValueError("messages_per_part must be positive")
+    ordered = F.sort_array(F.collect_list(F.struct("position", "problems", "json")))
     listed = F.array_join("messages.json", ",")
     return (
         link_messages(messages, tools)
@@ -74,7 +75,7 @@ def format_conversations(
         .agg(
             F.count("*").alias("n_messages"),
             F.sum("n_calls").alias("n_calls"),
-            F.sort_array(F.collect_list(F.struct("position", "problems", "json"))).alias("messages"),
+            ordered.alias("messages"),
         )
         .withColumn("problems", F.flatten("messages.problems"))
         .withColumn("json", F.concat(F.lit('{"messages":['), listed, F.lit("]}")))
@@ -197,7 +198,7 @@ def _link_problems(calls: DataFrame, links: DataFrame) -> DataFrame:
 def _argument_problems(prepared: DataFrame, tools: DataFrame) -> DataFrame:
     """Check each call against its tool. Of a tool's rival schemas the greatest holds."""
     declared = materialize(tools.groupBy("name").agg(F.max(text_of("parameters")).alias("text")))
-    schemas = declared.select("name", F.struct(F.try_parse_json("text").alias("schema")).alias("tool"))
+    schemas = declared.selectExpr("name", "struct(try_parse_json(text) AS schema) AS tool")
     calls = prepared.select("place", F.inline("calls"))
     arguments = F.try_parse_json("arguments")
     unusable = F.array(

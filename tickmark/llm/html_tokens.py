@@ -52,6 +52,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Eight digits already name no character, and Python refuses to read thousands.
+_DECIMAL_ENTITY = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -121,7 +123,7 @@ class _Page:
         self.open_names = Counter()
 
     def add_text(self, start: int, source: str) -> None:
-        text = unescape(source)
+        text = unescape(_DECIMAL_ENTITY.sub(r"&#\1", source))
         self.tokens.append(token := Token(start, self.current, "", text, len(text.split())))
         if not self.current.in_link:
             self.current.words += token.words

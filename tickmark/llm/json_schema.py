@@ -75,7 +75,7 @@ def _children(node: Column) -> Column:
 
 
 def _own_violations(node: Column) -> Column:
-    value = node["value"]
+    value, path = node["value"], node["path"]
 
     def given(kind: Column) -> Column:
         number = F.when(kind == "number", value.try_cast("double"))
@@ -95,12 +95,12 @@ def _own_violations(node: Column) -> Column:
             "maxLength": length > _keyword(node, "maxLength", "long"),
         }
         found = (F.when(test, F.lit(f"{keyword}:")) for keyword, test in failed.items())
-        return F.transform(F.array_compact(F.array(*found)), lambda k: F.concat(k, node["path"]))
+        return F.transform(F.array_compact(F.array(*found)), lambda start: F.concat(start, path))
 
     missing = F.array_except(
         _keyword(node, "required", "array<string>"), F.map_keys(value.try_cast(_OBJECT))
     )
-    required = F.transform(missing, lambda key: F.format_string("required:%s.%s", node["path"], key))
+    required = F.transform(missing, lambda key: F.format_string("required:%s.%s", path, key))
     return F.concat(let(_json_type(value), given), _or_empty(required))
 
 

@@ -88,8 +88,10 @@ class Lattice:
         while agenda:
             loss, _, place, rest = heapq.heappop(agenda)
             if place > start:
-                for edge, length, lost in incoming[firsts[place - 1] : firsts[place]].tolist()[::-1]:
-                    heapq.heappush(agenda, (loss + lost, -next(serial), place - length, (edge, rest)))
+                choices = incoming[firsts[place - 1] : firsts[place]].tolist()
+                for edge, length, lost in reversed(choices):
+                    hypothesis = loss + lost, -next(serial), place - length, (edge, rest)
+                    heapq.heappush(agenda, hypothesis)
             else:
                 path = []
                 while rest:

@@ -57,7 +57,7 @@ def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
 
 
 def segmentations(encoded: DataFrame) -> DataFrame:
-    """Turn each row of `encode` into one per segmentation, with `rank` from 1, `ids` and `score`."""
+    """Turn a row of `encode` into one per segmentation, with `rank` from 1, `ids` and `score`."""
     unedited = F.struct("score", F.array().alias("edits"))
     rows = packed(encoded, choices=F.array_prepend("alternatives", unedited))
     return unpacked(

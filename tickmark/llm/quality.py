@@ -60,7 +60,8 @@ def measure(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     run of eight words that occurs twice) and `n_echo_words` (equal to the word before). The base
     rules are fixed: under 20 words, or over 30% of them repeated. A null text has no words.
     """
-    counted = packed(docs, counts=_counts(text_of()))
+    # A generator keeps Spark from copying the counting into every later filter that needs a count.
+    counted = packed(docs, counts=F.explode(F.array(_counts(text_of()))))
     names = (*COUNTS, "n_lines")
     measured = unpacked(counted, **{name: F.col("counts")[name].cast("long") for name in names})
     scores = (
@@ -146,7 +147,7 @@ def drop_low_quality(
 ) -> DataFrame:
     """Calibrate on the labelled documents and keep, unchanged, the rows that `judge` keeps."""
     rows = packed(docs, doc_id=F.col("doc_id"), text=F.col("text"), stratum=F.col(stratum))
-    # Storing the rows with their measures costs less than measuring them a second time.
+    # Storing the rows with their measures costs less than shuffling or measuring them again.
     measured = materialize(
         measure(rows).select("row", "doc_id", "stratum", "base_failed", "severity")
     )

@@ -1,8 +1,7 @@
-"""The corpus operators as functions of a session and a folder of `<table>.parquet` tables.
+"""The corpus operators as functions of a session and a data folder.
 
-The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality),
-`benchmark` (item_id, text) and `pages` (page_id, url, html). Where an operator returns texts or
-spans, these queries report counts and digests, by which two runs are easily compared.
+Where an operator returns texts or spans, these queries report counts and digests, by which two
+runs are easily compared.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,14 +11,10 @@ from tickmark.llm import decontamination, licences, main_text, pieces, quality,
 from tickmark.llm.known_licences import known_licences
 from tickmark.llm.rows import text_of
 from tickmark.llm.secret_scan import PATTERN_KINDS, find_secrets, learn_formats
+from tickmark.llm.tables import read_table
 from tickmark.plans.staging import materialize
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of a corpus."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what each document loses when all repeats of 400 bytes or more are cut out."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -61,10 +61,11 @@ def _chained(stretches: DataFrame) -> DataFrame:
     )
     neighbours = in_order(materialize(layouts), alike, order, before=previous_row("stop"))
     is_new = F.expr("int(before IS NULL OR before.stop < start)")
+    length = F.max("stop") - F.min("start")
     chains = (
         in_order(neighbours, alike, order, chain=running_total(is_new))
         .groupBy(*alike, "chain")
-        .agg(F.min_by("repeat", "start").alias("repeat"), F.expr("max(stop) - min(start) AS length"))
+        .agg(F.min_by("repeat", "start").alias("repeat"), length.alias("length"))
         .select("repeat", "length")
     )
     return lookup(places, materialize(chains), ["repeat"], "inner", spread_by="id").selectExpr(

@@ -83,21 +83,21 @@ def learn_formats(
     `max_example_length` characters, drawn by hash and evenly from the kinds. The model of ordinary
     tokens counts character pairs in all documents.
     """
-    survey = materialize(
+    harvest = materialize(
         map_rows(
             docs.select(F.make_valid_utf8(text_of())),
-            lambda rows: _survey(rows, min_length),
+            lambda rows: _harvest(rows, min_length),
             "kind string, value string, pair string, times long",
         )
     )
-    labelled = survey.select("kind", "value")
+    labelled = harvest.select("kind", "value")
     if credentials is not None:
         labelled = labelled.union(credentials.select("kind", "value"))
     usable = F.col("value").rlike(rf"\A{_TOKEN_CHARACTER}{{1,{max_example_length}}}\z")
     examples = _drawn_evenly(labelled.where(usable & F.isnotnull("kind")), max_examples)
     # There is at most one row per pair of the alphabet's 67 symbols.
-    pairs = dict(survey.dropna(subset="pair").groupBy("pair").agg(F.sum("times")).collect())
-    release(survey)
+    pairs = dict(harvest.dropna(subset="pair").groupBy("pair").agg(F.sum("times")).collect())
+    release(harvest)
     automata = {kind: infer_automaton(values, significance) for kind, values in examples.items()}
     return Formats(automata, markov_chain(pairs), min_length)
 
@@ -163,7 +163,7 @@ def _other_tokens(text: str, spans: list[tuple[str, int, int]], least: int) -> I
             yield token
 
 
-def _survey(rows: Iterator[tuple[str]], min_length: int) -> Iterator[tuple]:
+def _harvest(rows: Iterator[tuple[str]], min_length: int) -> Iterator[tuple]:
     """Yield a partition's pattern matches, then its counts of ordinary character pairs."""
     pairs = Counter()
     for (text,) in rows:

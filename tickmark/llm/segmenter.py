@@ -62,9 +62,9 @@ class Segmenter:
         results = []
         for (first, stop), places, others in zip(spans, close, detours):
             total = int(scores[first:stop].sum())
-            replaced = np.column_stack([offsets[places], offsets[places + 1]]) - offsets[first]
+            old = (offsets[places[:, None] + [0, 1]] - offsets[first]).tolist()
             alternatives = [
-                ((total - loss) / _UNITS_PER_NAT, [(*replaced[at].tolist(), new) for at, new in edits])
+                ((total - loss) / _UNITS_PER_NAT, [(*old[at], new) for at, new in edits])
                 for loss, edits in others
             ]
             best = all_ids[offsets[first] : offsets[stop]]
@@ -129,7 +129,7 @@ class Segmenter:
     def _spelt_out(
         self, lattice: Lattice, characters: np.ndarray, edges: np.ndarray | list[int]
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Turn edges into ids, each with its last character; one without a piece gives its bytes."""
+        """Turn edges into ids and their last characters; one without a piece gives its bytes."""
         ids, lasts = lattice.ids[edges].astype(np.int32), lattice.lasts[edges]
         lacking = ids == NO_PIECE
         if lacking.any():
@@ -141,8 +141,10 @@ class Segmenter:
         return ids, lasts
 
     def _fallback_ids(self, code_point: int) -> list[int]:
+        if not self._byte_ids:
+            return [self._model.unk_id()]
         data = chr(code_point).replace(_LITERAL_MARK, _SPACE_MARK).encode()
-        return [self._byte_ids[value] for value in data] if self._byte_ids else [self._model.unk_id()]
+        return [self._byte_ids[value] for value in data]
 
 
 @lru_cache(maxsize=1)

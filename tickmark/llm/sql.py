@@ -23,7 +23,8 @@ WITH texts AS (
          FOR i IN range(1, len(words) - size + 2)], recursive := true)
     FROM sized
 ), hit_words AS (
-    SELECT d.id AS doc_id, i.id::VARCHAR AS item_id, unnest(range(d.first, d.first + d.size)) AS word
+    SELECT d.id AS doc_id, i.id::VARCHAR AS item_id,
+        unnest(range(d.first, d.first + d.size)) AS word
     FROM windows d JOIN windows i USING (quote) WHERE d.side = 'doc' AND i.side = 'item'
 ), hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,

@@ -6,6 +6,7 @@ operators state, and no rows in give no rows out.
 """
 
 from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,10 @@ from pyspark.sql import functions as F
 from tickmark.llm.decontamination import drop_contaminated
 from tickmark.llm.pieces import encode
 from tickmark.llm.quality import drop_low_quality
-from tickmark.llm.queries import read_table
 from tickmark.llm.secret_scan import learn_formats, redact_secrets
 from tickmark.llm.simhash import drop_near_duplicates
-from tickmark.plans.staging import materialize, release
+from tickmark.llm.tables import read_table
+from tickmark.plans.staging import distil, release
 
 type Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -51,6 +52,6 @@ def run_stages(spark: SparkSession, stages: Iterable[Stage], data_dir: str) -> D
     """Apply stages to `documents`. Each result is written as Parquet, and read back by the next."""
     docs = read_table(spark, data_dir, "documents")
     for stage in stages:
-        previous, docs = docs, materialize(stage(spark, docs, data_dir))
+        previous, docs = docs, distil(spark, partial(stage, spark, docs, data_dir))
         release(previous)
     return docs

@@ -39,7 +39,7 @@ class Fingerprints(NamedTuple):
 
 
 def words_of(texts: pa.Array) -> Words:
-    """Split UTF-8 texts into runs of digits, letters and non-ASCII characters, ignoring A-Z case."""
+    """Split texts into runs of digits, letters and non-ASCII characters, with A-Z lower-cased."""
     data, bounds = concatenated(texts)
     folded = np.frombuffer(data.translate(_FOLDING), np.uint8)
     # A zero between texts keeps the last word of one from running into the first of the next.
@@ -118,7 +118,9 @@ class ItemIndex:
         return lengths
 
 
-def _joined(ours: Fingerprints, theirs: Fingerprints) -> Iterator[tuple[Fingerprints, Fingerprints]]:
+def _joined(
+    ours: Fingerprints, theirs: Fingerprints
+) -> Iterator[tuple[Fingerprints, Fingerprints]]:
     """Pair equal fingerprints, a bounded number at a time. `theirs` must be sorted."""
     firsts = np.searchsorted(theirs.values, ours.values)
     hit = theirs.values.take(firsts, mode="clip") == ours.values
