@@ -1,8 +1,14 @@
-"""The corpus pipeline: filter, deduplicate, decontaminate, redact and tokenize documents."""
+"""The corpus pipeline: filter, deduplicate, decontaminate, redact and tokenize documents.
+
+Run it as `spark-submit corpus_pipeline.py <data folder> <new output folder>`.
+"""
+
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickmark.llm import stages
+from tickmark.session import build_session
 
 STAGES = [
     ("quality_rules", stages.keep_good_quality),
@@ -16,3 +22,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the `documents` of a data folder through all stages, and return their token ids."""
     return stages.run_stages(spark, (stage for _, stage in STAGES), sf_dir)
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit(__doc__)
+    run(build_session(), sys.argv[1]).write.parquet(sys.argv[2])
