@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickmark.functions.csv_text import BYTE_ORDER_MARK
+from tickmark.plans.frames import as_rows, union_all
 from tickmark.plans.ordering import in_order, latest_value, running_total
 from tickmark.plans.skew import lookup
-from tickmark.plans.staging import materialize, materialize_measured
+from tickmark.plans.staging import materialize, materialize_measured, run_together
 
 _INSIDE = '(?:[^"]++|"")*+'
 _CELL = f'(?:"{_INSIDE}"|(?!")[^,]*+)'
@@ -41,13 +42,15 @@ def read_records(
         ),
         any_opens=F.bool_or("opens"),
     )
-    if multi_line and seen["any_opens"]:
-        lines = _rejoined(lines, line_end)
-    filled = lines.where(~line.isin("", "\r"))
-    place = F.struct("block", "serial")
-    headers = materialize(filled.groupBy("file").agg(F.min(place).alias("header")))
+    is_filled, place = ~line.isin("", "\r"), F.struct("block", "serial")
+    firsts = lines.where(is_filled).groupBy("file").agg(F.min(place).alias("header"))
+    rejoins = multi_line and seen["any_opens"]
+    headers, whole = run_together(
+        spark,
+        [lambda: materialize(firsts), lambda: _rejoined(lines, line_end) if rejoins else lines],
+    )
     record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return lookup(filled, headers, ["file"], "inner", spread_by="serial").select(
+    return lookup(whole.where(is_filled), headers, ["file"], "inner", spread_by="serial").select(
         *_BLOCK, "serial", record.alias("record"), (place == F.col("header")).alias("is_header")
     )
 
@@ -62,7 +65,11 @@ def raw_cells(record: Column) -> Column:
 
 def in_file_order(records: DataFrame, name: str) -> DataFrame:
     """Number records from 1. Only blocks in which some lines are no records have to be sorted."""
-    placed = _with_block_totals(records)
+    blocks = records.groupBy(*_BLOCK).agg(
+        F.count("*").alias("size"), F.min("serial").alias("first"), F.max("serial").alias("last")
+    )
+    totals = materialize(in_order(blocks, [], _BLOCK, end=running_total("size")))
+    placed = lookup(records, totals, _BLOCK, "inner", spread_by="serial")
     is_unbroken = F.col("size") == F.col("last") - F.col("first") + 1
     rank = F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("serial"))
     return (
@@ -92,46 +99,54 @@ def _lines(spark: SparkSession, path: str, encoding: str, line_end: str) -> Data
     )
 
 
-def _with_block_totals(rows: DataFrame) -> DataFrame:
-    """Add the `size`, `first` and `last` serial of each row's block, and the rows to its `end`."""
-    blocks = rows.groupBy(*_BLOCK).agg(
-        F.count("*").alias("size"), F.min("serial").alias("first"), F.max("serial").alias("last")
-    )
-    totals = materialize(in_order(blocks, [], _BLOCK, end=running_total("size")))
-    return lookup(rows, totals, _BLOCK, "inner", spread_by="serial")
-
-
 def _rejoined(lines: DataFrame, line_end: str) -> DataFrame:
     """Put the lines of each record that has several together, in the place of the first."""
-    numbered = _with_block_totals(lines).withColumn("number", F.expr("end - last + serial"))
-    members = _lines_of_long_records(numbered)
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("number", "line")))["line"], line_end)
+    members = _lines_of_long_records(_switches(lines))
+    parts = F.sort_array(F.collect_list(F.struct("block", "serial", "line")))
     joined = (
-        numbered.join(members, "number")
-        .groupBy("start")
-        .agg(F.min(F.struct(*_BLOCK, "serial")).alias("place"), text.alias("line"))
-        .select("place.*", "line")
+        lines.join(members, "serial")
+        .groupBy("source", "file", "record")
+        .agg(
+            parts[0]["block"].alias("block"),
+            parts[0]["serial"].alias("serial"),
+            F.array_join(parts["line"], line_end).alias("line"),
+        )
+        .drop("record")
     )
-    single = numbered.join(members, "number", "anti").select(joined.columns)
-    return single.union(materialize(joined))
+    return lines.join(members, "serial", "anti").select(joined.columns).union(materialize(joined))
 
 
-def _lines_of_long_records(lines: DataFrame) -> DataFrame:
-    """Give the `number` of every line of a record that has several, and that of its `start`."""
-    closes = F.col("line").contains('"') & F.col("line").rlike(_CLOSES)
-    switches = materialize(
-        lines.select("file", "number", "opens", closes.alias("closes")).where("opens OR closes")
-    )
+def _switches(lines: DataFrame) -> DataFrame:
+    """List the lines that may open or close a value, and a mark on either `side` of every block."""
+    closes = (F.col("line").contains('"') & F.col("line").rlike(_CLOSES)).alias("closes")
+    switches = lines.select("file", "block", "serial", F.lit(0).alias("side"), "opens", closes)
+    ends = [{"serial": F.min("serial"), "side": -1}, {"serial": F.max("serial"), "side": 1}]
+    blocks = lines.groupBy("file", "block").agg(as_rows(ends).alias("ends"))
+    marks = blocks.select("file", "block", F.inline("ends"))
+    return materialize(union_all([switches.where("opens OR closes"), marks]))
+
+
+def _lines_of_long_records(switches: DataFrame) -> DataFrame:
+    """Give the `serial` of each line that shares its `record`, a number within the file."""
     # A line that would both open and close flips the state; any other sets it, whatever it was.
-    is_outside = "(ifnull(setting, 0) + flips) % 2 = 0"
+    is_outside = F.expr("(ifnull(setting, 0) + flips) % 2 = 0")
     for name, measure in {
-        "flips": running_total(F.expr("int(opens AND closes)")),
-        "setting": latest_value(F.expr("if(opens AND closes, NULL, int(opens) + flips)")),
-        "ended": running_total(F.expr(f"int({is_outside})")),
+        "flips": running_total(F.expr("if(opens AND closes, 1, 0)")),
+        "setting": latest_value(F.expr("if(opens != closes, int(opens) + flips, NULL)")),
+        "ended": running_total(is_outside.cast("int")),
     }.items():
-        switches = in_order(switches, ["file"], ["number"], **{name: measure})
-    spans = switches.groupBy("file", F.expr(f"ended - int({is_outside})")).agg(
-        F.min("number").alias("start"), F.expr(f"max(number) FILTER (WHERE {is_outside}) AS stop")
+        switches = in_order(switches, ["file"], ["block", "serial", "side"], **{name: measure})
+    record = (F.col("ended") - is_outside.cast("int")).alias("record")
+    parts = switches.groupBy("file", record, "block").agg(
+        F.min("serial").alias("first"),
+        F.max("serial").alias("last"),
+        F.bool_or(is_outside).alias("ends"),
+        F.bool_or(~is_outside).alias("runs_on"),
+    )
+    refusal = F.raise_error(F.expr("file || ' ends inside a quoted value'"))
+    serials = F.when(F.col("is_closed"), F.sequence("first", "last")).otherwise(refusal)
+    return materialize(
+        parts.where("runs_on")
+        .withColumn("is_closed", F.bool_or("ends").over(Window.partitionBy("file", "record")))
+        .select("record", F.explode(serials).alias("serial"))
     )
-    stop = F.coalesce("stop", F.raise_error(F.expr("file || ' ends inside a quoted value'")))
-    return materialize(spans.select("start", F.explode(F.sequence("start", stop)).alias("number")))
