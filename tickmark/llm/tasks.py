@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -24,6 +25,7 @@ _ROWS_PER_BATCH = 4096
 
 _PACKAGE = Path(__file__).parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = Lock()
 
 
 def _prepare(spark: SparkSession) -> None:
@@ -34,7 +36,8 @@ def _prepare(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(_SLICE_SIZE))
-    _supply_package(spark)
+    with _supplying:
+        _supply_package(spark)
 
 
 def _supply_package(spark: SparkSession) -> None:
