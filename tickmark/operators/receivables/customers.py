@@ -1,12 +1,12 @@
 """Aged open items summed per customer: ranking and concentration."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickmark.functions.numbers import ratio, sum_or_zero, total
+from tickmark.functions.numbers import TOTAL, ratio, sum_or_zero, total
 from tickmark.operators.controls import CRITICAL, HIGH
 from tickmark.operators.receivables.ledger import BUCKETS, bucket_column_name
 from tickmark.plans.ordering import number_rows
@@ -69,26 +69,18 @@ def customer_summary(items: DataFrame) -> DataFrame:
     return ranked.select("customer", "customer_rank", *summed.columns[1:])
 
 
-def _leaders(items: DataFrame, n: int, **sums: Column) -> DataFrame:
+def _leaders(rows: DataFrame, n: int, totals: Sequence[Column] = ()) -> DataFrame:
     """Give the totals of the whole ledger, marked `is_ledger`, and of the first n customers.
 
-    The rollup yields both in one scan, and the window sees only the n + 1 rows that are kept.
+    The rollup yields both in one scan, and the window sees only the n + 1 rows that are kept. The
+    rows are items, unless `totals` says how to sum others.
     """
-    sums |= {"owed": positive_total()}
-    added = ("invoice_count", "total_balance", "overdue_balance", *sums)
-    customers = items.groupBy("customer").agg(
-        *_totals(), *(value.alias(name) for name, value in sums.items())
-    )
-    types = dict(customers.dtypes)
+    totals = totals or [positive_total().alias("owed"), *_totals()]
     order = [F.desc("is_ledger"), *_exposure_order()]
     kept = Window.orderBy(*order)
     return (
-        customers.rollup("customer")
-        .agg(
-            (F.grouping("customer") == 1).alias("is_ledger"),
-            F.max("max_days_past_due").alias("max_days_past_due"),
-            *(F.sum(name).cast(types[name]).alias(name) for name in added),
-        )
+        rows.rollup("customer")
+        .agg((F.grouping("customer") == 1).alias("is_ledger"), *totals)
         .orderBy(*order)
         .limit(n + 1)
         .withColumns(
@@ -163,10 +155,18 @@ def ledger_figures(
     """
     is_ledger = F.col("is_ledger")
     own_names = {name: f"_{name}" for name in sums}
-    extra = {own_names[name]: value for name, value in sums.items()}
-    extra["customers"] = F.lit(1).cast("long")
+    customers = items.groupBy("customer").agg(
+        *_totals(),
+        positive_total().alias("owed"),
+        F.lit(1).alias("customers"),
+        *(value.alias(own_names[name]) for name, value in sums.items()),
+    )
+    summed = [
+        (total(name) if kind == TOTAL else F.sum(name)).alias(name)
+        for name, kind in customers.drop("customer", "max_days_past_due").dtypes
+    ]
     totals = own_names | {"invoice_count": "invoice_count", "customers": "customers"}
-    return _leaders(items, _most_concentrated(threshold_pct), **extra).agg(
+    return _leaders(customers, _most_concentrated(threshold_pct), summed).agg(
         *(sum_or_zero(F.when(is_ledger, F.col(own))).alias(name) for name, own in totals.items()),
         F.count_if(~is_ledger & _reaches(threshold_pct)).alias("concentrated"),
         F.max(F.when(F.col("customer_rank") == 1, F.col("customer"))).alias("top_customer"),
