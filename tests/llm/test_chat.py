@@ -156,5 +156,24 @@ def test_a_long_conversation_continues_in_further_parts(stressed):
     assert spoken == [str(turn) for turn in range(25)]
 
 
+def test_hot_and_ordinary_conversations_come_out_as_they_do_unsplit(spark, stressed):
+    rows = [says(0, "user", "copied", conv_id=2)] * 30 + [says(0, "user", "alone", conv_id=3)]
+    for turn in range(15):
+        asked = says(turn, "assistant", "", call(f"c{turn}", f"c{turn - 1}"), conv_id=None)
+        rows += [asked, result(99 - turn, f"c{turn}", conv_id=None)]
+    whole, split = (
+        format_conversations(*inputs(session, rows), 7).orderBy("conv_id", "part").collect()
+        for session in (spark, stressed)
+    )
+    assert split == whole
+    assert [row.n_messages for row in split] == [7, 7, 7, 7, 2, 1, 1]
+    assert [problem for row in split for problem in row.problems] == ["c0: unknown_dependency"]
+
+
+def test_texts_are_shuffled_once(spark):
+    formatted = format_conversations(*inputs(spark, [says(0, "user", "hello")]))
+    assert formatted._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_no_messages(spark):
     assert format_conversations(*inputs(spark, [])).collect() == []

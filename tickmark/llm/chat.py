@@ -5,23 +5,25 @@ array of `id`, `name`, `arguments` (JSON text) and `depends_on` (ids of calls wh
 needs). A message of role `tool` is the result of the call that its `tool_call_id` names, wherever
 in the conversation it was logged. Tools have a `name` and `parameters`, a JSON Schema as text.
 
-Only built-in expressions are used, and no step holds a whole conversation in one task.
+Only built-in expressions are used. Messages are linked and ordered without their texts, which are
+then shuffled once, by conversation. A conversation that would crowd a task is spread over many.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmark.llm.json_schema import violations
-from tickmark.llm.rows import let, one_per_key, text_of
+from tickmark.llm.rows import let, text_of
 from tickmark.plans.frames import union_all
-from tickmark.plans.ordering import number_rows
-from tickmark.plans.skew import lookup
+from tickmark.plans.ordering import in_order, running_total
+from tickmark.plans.skew import find_hot_keys, lookup
 from tickmark.plans.staging import distil, materialize, shuffles_released
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 MESSAGES_PER_PART = 256
 
 _CALL = ["conv_id", "id"]
+_MESSAGE = ["conv_id", "digest"]
 _DIGEST_BYTES = 16
 
 
@@ -39,22 +41,7 @@ def link_messages(messages: DataFrame, tools: DataFrame) -> DataFrame:
     `unknown_dependency` (not called by then) or `cyclic_dependency` (such calls go last).
     Also returns `conv_id`, `turn`, `role` and `n_calls`.
     """
-    prepared = _prepared(messages)
-    with shuffles_released(messages.sparkSession):
-        outline = distil(messages.sparkSession, lambda: _outline(prepared, tools))
-    bodies = prepared.select(
-        "place.digest",
-        "conv_id",
-        "turn",
-        "role",
-        F.size("calls").alias("n_calls"),
-        _canonical_json().alias("json"),
-    )
-    return (
-        one_per_key(bodies, "digest", F.lit(0))
-        .join(outline, "digest")
-        .select("conv_id", "position", "turn", "role", "n_calls", "problems", "json")
-    )
+    return _assembled(_facts(messages, tools))
 
 
 def format_conversations(
@@ -67,11 +54,37 @@ def format_conversations(
     """
     if messages_per_part < 1:
         raise ValueError("messages_per_part must be positive")
+    facts, hot = _facts(messages, tools), find_hot_keys(messages, ["conv_id"])
+    is_hot = hot.test if hot else F.lit(False)
+    # One shuffle serves both groupings, but a hot conversation goes by message and then by part.
+    routes = facts.where(~is_hot).repartition("conv_id"), facts.where(is_hot)
+    return union_all(_in_parts(_assembled(rows), messages_per_part) for rows in routes)
+
+
+def _facts(messages: DataFrame, tools: DataFrame) -> DataFrame:
+    """Give each message rows under its `digest`: its body, its position and any problems."""
+    prepared = _prepared(messages)
+    with shuffles_released(messages.sparkSession):
+        outline = distil(messages.sparkSession, lambda: _outline(prepared, tools))
+    body = F.struct(
+        "turn", "role", F.size("calls").alias("n_calls"), _canonical_json().alias("json")
+    )
+    return union_all([prepared.select("conv_id", "place.digest", body.alias("body")), outline])
+
+
+def _assembled(facts: DataFrame) -> DataFrame:
+    """Merge the rows about a message into one. Any copy's body will do, as they are equal."""
+    known = (F.any_value(name, True).alias(name) for name in ("body", "position", "problems"))
+    problems = F.ifnull("problems", F.array()).alias("problems")
+    columns = ("position", "body.turn", "body.role", "body.n_calls", problems, "body.json")
+    return facts.groupBy(*_MESSAGE).agg(*known).select("conv_id", *columns)
+
+
+def _in_parts(linked: DataFrame, messages_per_part: int) -> DataFrame:
     ordered = F.sort_array(F.collect_list(F.struct("position", "problems", "json")))
     listed = F.array_join("messages.json", ",")
     return (
-        link_messages(messages, tools)
-        .groupBy("conv_id", F.expr(f"position div {messages_per_part:d}").alias("part"))
+        linked.groupBy("conv_id", F.expr(f"position div {messages_per_part:d}").alias("part"))
         .agg(
             F.count("*").alias("n_messages"),
             F.sum("n_calls").alias("n_calls"),
@@ -104,7 +117,7 @@ def _prepared(messages: DataFrame) -> DataFrame:
 
 
 def _outline(prepared: DataFrame, tools: DataFrame) -> DataFrame:
-    """Find the `position` and `problems` that go with each `digest`, without shuffling any text."""
+    """Give each message a row with its `position`, and one with any `problems`, moving no text."""
     bare_calls = F.transform("calls", lambda call: call.dropFields("name", "arguments"))
     skeleton = materialize(
         prepared.select("conv_id", "place", "is_result", "id", bare_calls.alias("calls")).distinct()
@@ -123,19 +136,15 @@ def _outline(prepared: DataFrame, tools: DataFrame) -> DataFrame:
             _argument_problems(prepared, tools),
         ]
     )
-    listed = problems.groupBy("digest").agg(F.sort_array(F.collect_set("problem")).alias("listed"))
+    listed = F.sort_array(F.collect_set("problem")).alias("problems")
 
     own_slot = F.struct("place", F.lit(-1).alias("rank"))
     slots = union_all([results, skeleton.where("NOT is_result")]).select(
         "conv_id", "place.digest", F.when(answers, F.col("owner")).otherwise(own_slot).alias("slot")
     )
-    numbered = number_rows(slots, ["conv_id", "slot"], "serial")
-    firsts = materialize(numbered.groupBy("conv_id").agg(F.min("serial").alias("first")))
-    return (
-        lookup(numbered, firsts, ["conv_id"], spread_by="serial", match_nulls=True)
-        .join(listed, "digest", "left")
-        .selectExpr("digest", "serial - first AS position", "ifnull(listed, array()) AS problems")
-    )
+    numbered = in_order(slots, ["conv_id"], ["slot"], serial=running_total(F.lit(1)))
+    positions = numbered.selectExpr(*_MESSAGE, "serial - 1 AS position")
+    return union_all([positions, problems.groupBy(*_MESSAGE).agg(listed)])
 
 
 def _in_dependency_order(calls: Column) -> Column:
@@ -199,7 +208,7 @@ def _argument_problems(prepared: DataFrame, tools: DataFrame) -> DataFrame:
     """Check each call against its tool. Of a tool's rival schemas the greatest holds."""
     declared = materialize(tools.groupBy("name").agg(F.max(text_of("parameters")).alias("text")))
     schemas = declared.selectExpr("name", "struct(try_parse_json(text) AS schema) AS tool")
-    calls = prepared.select("place", F.inline("calls"))
+    calls = prepared.select("conv_id", "place", F.inline("calls"))
     arguments = F.try_parse_json("arguments")
     unusable = F.array(
         F.when(F.isnull("tool"), "unknown_tool"), F.when(arguments.isNull(), "malformed_arguments")
@@ -211,7 +220,7 @@ def _argument_problems(prepared: DataFrame, tools: DataFrame) -> DataFrame:
 def _problems(rows: DataFrame, found: Column) -> DataFrame:
     """Give a row for each problem found, with the `digest` of its message and its call's id."""
     worded = F.transform(F.array_compact(found), lambda what: F.concat_ws(": ", "id", what))
-    return rows.select("place.digest", F.explode(worded).alias("problem"))
+    return rows.select("conv_id", "place.digest", F.explode(worded).alias("problem"))
 
 
 def _canonical_json() -> Column:
