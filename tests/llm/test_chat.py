@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import with_clashing_columns
 from tickmark.llm.chat import TOOL_CALLS, format_conversations, link_messages
-from tickmark.llm.json_schema import violations
+from tickmark.llm.json_schema import schema_rules, violations
 
 SCHEMA = {
     "type": "object",
@@ -42,6 +42,13 @@ def inputs(spark, rows: list[tuple]) -> tuple:
     )
 
 
+def checked(spark, pairs: list[tuple]) -> list[list[str]]:
+    frame = spark.createDataFrame(pairs, "value string, schema string").coalesce(1)
+    rules = frame.select("value", schema_rules(F.parse_json("schema")).alias("rules"))
+    found = rules.select(violations(F.parse_json("value"), F.col("rules")))
+    return [row[0] for row in found.collect()]
+
+
 def test_schema_violations(spark):
     cases = {
         '{"city": "Rome", "days": 7.0, "unit": 0, "stops": [{"at": 1.5}]}': [],
@@ -59,10 +66,23 @@ def test_schema_violations(spark):
         ],
         None: [],
     }
-    pairs = [(text, json.dumps(SCHEMA)) for text in cases]
-    frame = spark.createDataFrame(pairs, "a string, b string")
-    found = frame.select(violations(F.parse_json("a"), F.parse_json("b"))).collect()
-    assert [row[0] for row in found] == list(cases.values())
+    assert checked(spark, [(text, json.dumps(SCHEMA)) for text in cases]) == list(cases.values())
+
+
+def test_odd_schemas(spark):
+    lookalikes = {"a": {"properties": {"b": False}}, "a/1/b": True, "*": False, "[]": False}
+    cases = {
+        ("1", None): [],
+        ("1", "true"): [],
+        ("1", "false"): ["not_allowed:$"],
+        ("true", '{"type": "boolean"}'): [],
+        ("[[[1]]]", '{"items": {"items": {"items": false}}}'): ["not_allowed:$[0][0][0]"],
+        ('{"k": "x"}', '{"additionalProperties": {"type": "number"}}'): ["type:$.k"],
+        ('{"a": {"b": 1}, "a/1/b": 1, "z": 1}', json.dumps({"properties": lookalikes})): [
+            "not_allowed:$.a.b"
+        ],
+    }
+    assert checked(spark, list(cases)) == list(cases.values())
 
 
 def test_the_json_is_canonical(spark):

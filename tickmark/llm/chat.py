@@ -12,7 +12,7 @@ then shuffled once, by conversation. A conversation that would crowd a task is s
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickmark.llm.json_schema import violations
+from tickmark.llm.json_schema import schema_rules, violations
 from tickmark.llm.rows import let, text_of
 from tickmark.plans.frames import union_all
 from tickmark.plans.ordering import in_order, running_total
@@ -112,7 +112,12 @@ def _prepared(messages: DataFrame) -> DataFrame:
     digest = F.substring(F.unhex(F.sha2(F.to_json(F.struct("*")), 256)), 1, _DIGEST_BYTES)
     place = F.struct(F.isnull("turn").alias("undated"), "turn", digest.alias("digest"))
     return plain.withColumns(
-        {"place": place, "is_result": is_result, "calls": _in_dependency_order(F.col("calls"))}
+        {
+            "place": place,
+            "is_result": is_result,
+            "logged_calls": F.col("calls"),
+            "calls": _in_dependency_order(F.col("calls")),
+        }
     )
 
 
@@ -206,14 +211,17 @@ def _link_problems(calls: DataFrame, links: DataFrame) -> DataFrame:
 
 def _argument_problems(prepared: DataFrame, tools: DataFrame) -> DataFrame:
     """Check each call against its tool. Of a tool's rival schemas the greatest holds."""
-    declared = materialize(tools.groupBy("name").agg(F.max(text_of("parameters")).alias("text")))
-    schemas = declared.selectExpr("name", "struct(try_parse_json(text) AS schema) AS tool")
-    calls = prepared.select("conv_id", "place", F.inline("calls"))
-    arguments = F.try_parse_json("arguments")
-    unusable = F.array(
-        F.when(F.isnull("tool"), "unknown_tool"), F.when(arguments.isNull(), "malformed_arguments")
-    )
-    found = F.concat(unusable, violations(arguments, F.col("tool.schema")))
+    declared = tools.groupBy("name").agg(F.max(text_of("parameters")).alias("text"))
+    rules = schema_rules(F.try_parse_json("text")).alias("rules")
+    schemas = materialize(declared.select("name", rules))
+
+    def faults(arguments: Column) -> Column:
+        unknown = F.when(F.isnull("rules"), "unknown_tool")
+        malformed = F.when(arguments.isNull(), "malformed_arguments")
+        return F.concat(F.array(unknown, malformed), violations(arguments, F.col("rules")))
+
+    calls = prepared.select("conv_id", "place", F.inline("logged_calls"))
+    found = let(F.try_parse_json("arguments"), faults)
     return _problems(lookup(calls, schemas, ["name"], spread_by="place"), found)
 
 

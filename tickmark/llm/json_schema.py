@@ -2,108 +2,154 @@
 
 The keywords are those that tool definitions use: `type`, `enum`, `minimum`, `maximum`, `minLength`,
 `maxLength`, `required`, `properties`, `additionalProperties` and `items`, nested to any depth.
-Others are ignored.
+Others are ignored. A schema is read once, into typed rules, however many values it then judges.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickmark.llm.rows import let
 
 _OBJECT = "map<string, variant>"
-_NODES = "array<struct<path: string, value: variant, schema: variant>>"
+_NODES = "array<struct<address: string, value: variant, path: string>>"
+
+# The address of a schema, and the steps from it to those of its items and its undeclared members.
+_ROOT, _ITEMS, _OTHERS = "#", "/[]", "/*"
+
+# The JSON type of a variant by the start of its Spark type's name; any other is a number.
+_JSON_TYPES = {"OB": "object", "AR": "array", "ST": "string", "BO": "boolean", "VO": "null"}
+
+
+def schema_rules(schema: Column) -> Column:
+    """Turn a variant into a map from the address of each schema within it to what that demands."""
+    # Each level of nesting takes at least one more object.
+    depth = F.zeroifnull(F.regexp_count(F.to_json(schema), F.lit(r"\{")))
+    nodes = _tree(schema, depth + 1, _inner_schemas)
+    return F.map_from_entries(
+        F.transform(nodes, lambda node: F.struct(node["address"], _rule(node["value"])))
+    )
+
+
+def violations(value: Column, rules: Column) -> Column:
+    """List as `<keyword>:<path>` how a variant breaks `schema_rules`; nothing if either is null."""
+    checked = F.when(F.map_contains_key(rules, _ROOT), value)
+    depth = F.zeroifnull(F.array_size(F.map_keys(rules)))
+    nodes = _tree(checked, depth, lambda node: _inner_values(node, rules))
+
+    def judged(node: Column) -> Column:
+        return let(rules[node["address"]], lambda rule: _own_violations(node, rule))
 
-# The type of a JSON value by its first character; any other opens a number.
-_TYPE_BY_OPENER = {
-    "{": "object",
-    "[": "array",
-    '"': "string",
-    "t": "boolean",
-    "f": "boolean",
-    "n": "null",
-}
+    return F.flatten(F.transform(nodes, judged))
 
 
-def violations(value: Column, schema: Column) -> Column:
-    """List as `<keyword>:<path>` what a variant gets wrong; nothing if either column is null."""
+def _tree(root: Column, depth: Column, children: Callable[[Column], Column]) -> Column:
+    """List a variant and the nodes below it, level by level, for at most `depth` levels."""
 
     def descend(state: Column, _: Column) -> Column:
-        nodes = state["nodes"]
-        return _state(
-            F.flatten(F.transform(nodes, _children)),
-            F.concat(state["found"], F.flatten(F.transform(nodes, _own_violations))),
-        )
+        level = state["level"]
+        lower = F.flatten(F.transform(level, children)).alias("level")
+        deeper = F.struct(lower, F.concat(state["above"], level).alias("above"))
+        return F.when(F.size(level) == 0, state).otherwise(deeper)
 
-    root = F.filter(F.array(_node(F.lit("$"), value, schema)), _is_checkable)
-    # Each level of nesting takes at least one more object in the schema.
-    levels = F.sequence(F.lit(0), F.zeroifnull(F.regexp_count(F.to_json(schema), F.lit(r"\{"))))
-    return F.aggregate(levels, _state(root, F.array()), descend, lambda state: state["found"])
+    top = _present(F.array(_node(F.lit(_ROOT), root, F.lit("$"))))
+    start = F.struct(top, F.array()).cast(f"struct<level: {_NODES}, above: {_NODES}>")
+    return F.aggregate(F.array_repeat(F.lit(0), depth), start, descend, lambda end: end["above"])
 
 
-def _state(nodes: Column, found: Column) -> Column:
-    return F.struct(nodes, found).cast(f"struct<nodes: {_NODES}, found: array<string>>")
+def _node(address: Column, value: Column, path: Column | str = "") -> Column:
+    return F.struct(address.alias("address"), value.alias("value"), F.lit(path).alias("path"))
 
 
-def _node(path: Column, value: Column, schema: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"))
+def _present(*nodes: Column) -> Column:
+    listed = F.concat(*(F.coalesce(some, F.array()) for some in nodes))
+    return F.filter(listed, lambda node: node["value"].isNotNull())
 
 
-def _is_checkable(node: Column) -> Column:
-    return node["value"].isNotNull() & node["schema"].isNotNull()
+def _step(node: Column, step: str) -> Column:
+    return F.concat(node["address"], F.lit(step))
 
 
-def _keyword(node: Column, name: str, kind: str = "variant") -> Column:
-    return F.try_variant_get(node["schema"], f"$.{name}", kind)
+def _member_address(node: Column, key: Column) -> Column:
+    """Address a declared member. The length keeps a key with a slash from passing for two steps."""
+    return F.concat_ws("/", node["address"], F.length(key), key)
 
 
-def _or_empty(array: Column) -> Column:
-    return F.coalesce(array, F.array())
+def _keyword(schema: Column, name: str, kind: str = "variant") -> Column:
+    return F.try_variant_get(schema, f"$.{name}", kind)
 
 
-def _children(node: Column) -> Column:
+def _inner_schemas(node: Column) -> Column:
+    schema = node["value"]
+    declared = F.transform(
+        F.map_entries(_keyword(schema, "properties", _OBJECT)),
+        lambda entry: _node(_member_address(node, entry["key"]), entry["value"]),
+    )
+    others = _node(_step(node, _OTHERS), _keyword(schema, "additionalProperties"))
+    items = _node(_step(node, _ITEMS), _keyword(schema, "items"))
+    return _present(declared, F.array(others, items))
+
+
+def _rule(schema: Column) -> Column:
+    one_type = _keyword(schema, "type", "string")
+    types = F.coalesce(
+        _keyword(schema, "type", "array<string>"), F.when(one_type.isNotNull(), F.array(one_type))
+    )
+    choices = F.transform(_keyword(schema, "enum", "array<variant>"), lambda v: F.to_json(v))
+    return F.struct(
+        schema.try_cast("boolean").alias("allowed"),
+        types.alias("types"),
+        choices.alias("enum"),
+        _keyword(schema, "required", "array<string>").alias("required"),
+        *(_keyword(schema, name, "double").alias(name) for name in ("minimum", "maximum")),
+        *(_keyword(schema, name, "long").alias(name) for name in ("minLength", "maxLength")),
+    )
+
+
+def _inner_values(node: Column, rules: Column) -> Column:
+    """List those members or items of a value that have a rule."""
+
     def member(entry: Column) -> Column:
-        declared = F.try_element_at(_keyword(node, "properties", _OBJECT), entry["key"])
-        schema = F.coalesce(declared, _keyword(node, "additionalProperties"))
-        return _node(F.concat_ws(".", node["path"], entry["key"]), entry["value"], schema)
+        own = _member_address(node, entry["key"])
+        address = F.when(F.isnotnull(rules[own]), own).otherwise(_step(node, _OTHERS))
+        return _node(address, entry["value"], F.concat_ws(".", node["path"], entry["key"]))
 
     def item(value: Column, at: Column) -> Column:
-        return _node(F.format_string("%s[%d]", node["path"], at), value, _keyword(node, "items"))
+        return _node(_step(node, _ITEMS), value, F.concat(node["path"], F.lit("["), at, F.lit("]")))
 
     members = F.transform(F.map_entries(node["value"].try_cast(_OBJECT)), member)
     items = F.transform(node["value"].try_cast("array<variant>"), item)
-    return F.filter(F.concat(_or_empty(members), _or_empty(items)), _is_checkable)
+    inner = F.coalesce(members, items, F.array())
+    return F.filter(inner, lambda child: F.isnotnull(rules[child["address"]]))
 
 
-def _own_violations(node: Column) -> Column:
+def _own_violations(node: Column, rule: Column) -> Column:
     value, path = node["value"], node["path"]
 
     def given(kind: Column) -> Column:
         number = F.when(kind == "number", value.try_cast("double"))
         length = F.when(kind == "string", F.length(value.try_cast("string")))
-        types = F.coalesce(
-            _keyword(node, "type", "array<string>"), F.array(_keyword(node, "type", "string"))
-        )
-        whole = F.equal_null(number, F.rint(number)) & (kind == "number")
-        allowed = F.transform(_keyword(node, "enum", "array<variant>"), lambda v: F.to_json(v))
+        whole = (kind == "number") & F.equal_null(number, F.rint(number))
+        types = rule["types"]
+        # With the rule on the left, a value is converted only for the keywords that are given.
         failed = {
-            "not_allowed": ~node["schema"].try_cast("boolean"),
+            "not_allowed": ~rule["allowed"],
             "type": ~(F.array_contains(types, kind) | F.array_contains(types, "integer") & whole),
-            "enum": ~F.array_contains(allowed, F.to_json(value)),
-            "minimum": number < _keyword(node, "minimum", "double"),
-            "maximum": number > _keyword(node, "maximum", "double"),
-            "minLength": length < _keyword(node, "minLength", "long"),
-            "maxLength": length > _keyword(node, "maxLength", "long"),
+            "enum": ~F.array_contains(rule["enum"], F.to_json(value)),
+            "minimum": rule["minimum"] > number,
+            "maximum": rule["maximum"] < number,
+            "minLength": rule["minLength"] > length,
+            "maxLength": rule["maxLength"] < length,
         }
-        found = (F.when(test, F.lit(f"{keyword}:")) for keyword, test in failed.items())
-        return F.transform(F.array_compact(F.array(*found)), lambda start: F.concat(start, path))
+        found = (F.when(test, F.concat(F.lit(f"{name}:"), path)) for name, test in failed.items())
+        return F.array_compact(F.array(*found))
 
-    missing = F.array_except(
-        _keyword(node, "required", "array<string>"), F.map_keys(value.try_cast(_OBJECT))
-    )
+    missing = F.array_except(rule["required"], F.map_keys(value.try_cast(_OBJECT)))
     required = F.transform(missing, lambda key: F.format_string("required:%s.%s", path, key))
-    return F.concat(let(_json_type(value), given), _or_empty(required))
+    return F.concat(let(_json_type(value), given), F.coalesce(required, F.array()))
 
 
 def _json_type(value: Column) -> Column:
-    types = F.create_map(*(F.lit(part) for pair in _TYPE_BY_OPENER.items() for part in pair))
-    return F.coalesce(F.try_element_at(types, F.left(F.to_json(value), F.lit(1))), F.lit("number"))
+    types = F.create_map(*(F.lit(part) for pair in _JSON_TYPES.items() for part in pair))
+    return F.coalesce(types[F.left(F.schema_of_variant(value), F.lit(2))], F.lit("number"))
