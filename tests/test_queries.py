@@ -76,6 +76,11 @@ def test_the_ledger_is_scanned_once(spark, sample_dir, name):
     assert sum("FileScan" in line and "balance#" in line for line in plan.splitlines()) == 1
 
 
+def test_the_severity_rollup_scans_each_export_once(spark, sample_dir):
+    rollup = QUERIES["audit_severity_rollup"](spark, sample_dir)
+    assert rollup._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 4
+
+
 def test_only_estimates_and_models_lack_sql():
     assert {name for name in QUERIES if not statement(name)} == {
         "access_anomaly_ranking",

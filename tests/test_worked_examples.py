@@ -197,6 +197,15 @@ def test_every_area_has_a_subtotal(run):
     }
 
 
+def test_the_severity_rollup_grades_concentration_from_20_and_35_percent(run):
+    debts = {"Alder": "35", "Birch": "25.01", "Cedar": "20", "Dogwood": "19.99"}
+    ledger = [{"customer": name, "balance": owed} for name, owed in debts.items()]
+    rows = run("audit_severity_rollup", receivables=ledger)
+    assert {row for row in rows if row[1] != "ALL"} == {
+        ("receivables", "Concentration Risk — High Overdue Exposure", 1, 2, 0, 0, 3)
+    }
+
+
 def test_a_duplicate_flags_only_its_first_record_on_the_scorecard(run):
     cards = {("wiki", 4, 2, 1, 1, 1, 0.5, 1.0), ("", 0, 0, 1, 0, 0, None, 0.0)}
     assert run("system_control_scorecard", **FINDINGS) == cards

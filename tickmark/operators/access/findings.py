@@ -1,6 +1,7 @@
 """The seven access controls, tested on every entitlement."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -179,6 +180,28 @@ def all_findings(
     return entitlement_findings(records, as_of, policy).unionByName(duplicates)
 
 
+def finding_counts(
+    records: DataFrame, as_of: Moment, policy: AccessPolicy = STANDARD_POLICY
+) -> DataFrame:
+    """Count `findings` per system, type and severity, in one scan and a single aggregation.
+
+    That aggregation also counts the records of every account. One with several gets a row of its
+    own, which alone has a `user_id`, for its one duplicate finding.
+    """
+    every_record = replace(duplicate_control(), broken=F.lit(True), detail=F.lit(""))
+    controls = [*entitlement_controls(policy), every_record]
+    is_account = F.col("finding_type") == DUPLICATE
+    holder = F.when(is_account, F.col("user_id")).alias("user_id")
+    return (
+        apply_controls(with_login_recency(records, as_of), controls)
+        .groupBy(holder, "system", "finding_type", "severity")
+        .count()
+        .where(~is_account | (F.col("count") > 1))
+        .withColumn("findings", F.when(is_account, 1).otherwise(F.col("count")))
+        .drop("count")
+    )
+
+
 def policy_impact(
     records: DataFrame, as_of: Moment, policy: AccessPolicy, proposed: AccessPolicy
 ) -> DataFrame:

@@ -40,8 +40,8 @@ def audit_severity_rollup(
     policy: AccessPolicy = STANDARD_POLICY,
 ) -> DataFrame:
     """Count all findings by severity, with subtotals per area and a grand total."""
-    findings = register.findings_register(read_exports(spark, data_dir, as_of, policy))
-    return register.severity_rollup(findings)
+    counts = register.finding_counts(read_exports(spark, data_dir, as_of, policy))
+    return register.severity_rollup(counts)
 
 
 def control_deviation_rates(

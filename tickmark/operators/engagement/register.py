@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickmark.functions.numbers import ratio, sum_or_zero
 from tickmark.operators.access import findings as access
 from tickmark.operators.changes import exceptions as changes
-from tickmark.operators.controls import ALL, SEVERITIES, control_results, severity_columns
+from tickmark.operators.controls import ALL, CRITICAL, HIGH, SEVERITIES, control_results
 from tickmark.operators.engagement.exports import AREAS, Exports
 from tickmark.operators.receivables import exceptions as receivables
 from tickmark.operators.receivables.customers import ledger_figures
@@ -38,16 +38,48 @@ def findings_register(exports: Exports, *wording: str) -> DataFrame:
     )
 
 
-def severity_rollup(register: DataFrame) -> DataFrame:
-    """Count findings by severity per type, per area and overall. Every area gets its subtotal."""
-    keys = ("audit_area", "finding_type")
-    types = register.groupBy(*keys).agg(*severity_columns(), F.count("*").alias("total"))
-    areas = constant_rows(register.sparkSession, [(area,) for area in AREAS], "audit_area string")
-    counts = (*map(str.lower, SEVERITIES), "total")
+def finding_counts(exports: Exports) -> DataFrame:
+    """Give subtotals of `findings` by area, type and severity, from one scan of each export."""
+
+    def counted(findings: DataFrame) -> DataFrame:
+        return findings.groupBy("finding_type", "severity").agg(F.count("*").alias("findings"))
+
+    counts = [
+        access.finding_counts(exports.access_records, exports.as_of, exports.policy),
+        counted(changes.find_exceptions(exports.change_log)),
+        counted(risks.find_exceptions(exports.scored_risks, exports.as_of)),
+        _ledger_counts(exports.open_items),
+    ]
+    return union_all(
+        own.select(F.lit(area).alias("audit_area"), "finding_type", "severity", "findings")
+        for area, own in zip(AREAS, counts, strict=True)
+    )
+
+
+def _ledger_counts(items: DataFrame) -> DataFrame:
+    controls = {f"failing_{at}": each for at, each in enumerate(receivables.item_controls())}
+    sums = {name: F.count_if(control.broken) for name, control in controls.items()}
+    critical = F.col("critically_concentrated")
+    counts = [
+        *((each.finding_type, each.severity, F.col(name)) for name, each in controls.items()),
+        (receivables.CONCENTRATION, CRITICAL, critical),
+        (receivables.CONCENTRATION, HIGH, F.col("concentrated") - critical),
+    ]
+    rows = as_rows(dict(zip(("finding_type", "severity", "findings"), row)) for row in counts)
+    return ledger_figures(items, sums).select(F.inline(rows))
+
+
+def severity_rollup(counts: DataFrame) -> DataFrame:
+    """Sum `finding_counts` by severity per type, per area and overall. No area lacks its row."""
+    areas = constant_rows(counts.sparkSession, [(area,) for area in AREAS], "audit_area string")
+    by_severity = (
+        sum_or_zero(F.when(F.col("severity") == level, F.col("findings"))).alias(level.lower())
+        for level in SEVERITIES
+    )
     return (
-        union_all([types, areas])
-        .rollup(*keys)
-        .agg(F.grouping_id().alias("level"), *(sum_or_zero(name).alias(name) for name in counts))
+        union_all([counts, areas])
+        .rollup("audit_area", "finding_type")
+        .agg(F.grouping_id().alias("level"), *by_severity, sum_or_zero("findings").alias("total"))
         .where((F.col("level") > 0) | (F.col("total") > 0))
         .drop("level")
         .fillna(ALL)

@@ -151,9 +151,12 @@ def ledger_figures(
 ) -> DataFrame:
     """Give one row from one scan: the named sums or counts of items, and facts about customers.
 
-    Those are `invoice_count`, `customers`, how many are `concentrated`, and the `top_customer`.
+    Those are `invoice_count`, `customers`, how many are `concentrated`, how many of these are
+    `critically_concentrated`, and the `top_customer`.
     """
     is_ledger = F.col("is_ledger")
+    is_concentrated = ~is_ledger & _reaches(threshold_pct)
+    is_critical = is_concentrated & _reaches(CRITICAL_CONCENTRATION_PCT)
     own_names = {name: f"_{name}" for name in sums}
     customers = items.groupBy("customer").agg(
         *_totals(),
@@ -168,6 +171,7 @@ def ledger_figures(
     totals = own_names | {"invoice_count": "invoice_count", "customers": "customers"}
     return _leaders(customers, _most_concentrated(threshold_pct), summed).agg(
         *(sum_or_zero(F.when(is_ledger, F.col(own))).alias(name) for name, own in totals.items()),
-        F.count_if(~is_ledger & _reaches(threshold_pct)).alias("concentrated"),
+        F.count_if(is_concentrated).alias("concentrated"),
+        F.count_if(is_critical).alias("critically_concentrated"),
         F.max(F.when(F.col("customer_rank") == 1, F.col("customer"))).alias("top_customer"),
     )

@@ -1,18 +1,9 @@
 """Live counts of access findings."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickmark.operators.access.findings import (
-    DUPLICATE,
-    duplicate_control,
-    entitlement_controls,
-    with_login_recency,
-)
+from tickmark.operators.access.findings import finding_counts
 from tickmark.operators.access.policy import STANDARD_POLICY, AccessPolicy
-from tickmark.operators.controls import apply_controls
 from tickmark.period import Moment, as_date
 from tickmark.sources.keyed_table import KeyedTable
 from tickmark.streaming.monitor import UpsertingMonitor, adjust_totals
@@ -49,16 +40,7 @@ class AccessSummaryMonitor(UpsertingMonitor):
         return self._summary.read()
 
     def _changes(self, stream: DataFrame) -> DataFrame:
-        every_record = replace(duplicate_control(), broken=F.lit(True), detail=F.lit(""))
-        controls = [*entitlement_controls(self.policy), every_record]
-        is_account = F.col("finding_type") == DUPLICATE
-        return (
-            apply_controls(with_login_recency(stream, self.as_of), controls)
-            .groupBy(F.when(is_account, F.col("user_id")).alias("user_id"), *_GROUP)
-            .count()
-            .where(~is_account | (F.col("count") > 1))
-            .withColumn("findings", F.when(is_account, 1).otherwise(F.col("count")))
-        )
+        return finding_counts(stream, self.as_of, self.policy)
 
     def _commit(self, batch: DataFrame, number: int) -> None:
         new = self._tallies.commit(batch, number)
