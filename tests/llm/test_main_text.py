@@ -60,6 +60,26 @@ def test_clutter_around_and_inside_the_article_is_left_out(spark, sample_dir, wr
         assert all((weight > 0) == kind.is_word for kind, weight in weights.items())
 
 
+def test_clutter_ends_where_a_browser_would_end_it(spark):
+    cases = {
+        '<p class="notice">We use<br>cookies</p>': [],
+        '<p>kept <span class="ad">buy<br>now</span> too</p>': ["kept too"],
+        "<p>kept <button><div>press</div></button> too</p>": ["kept too"],
+        "<p>kept <svg><foreignObject><div>chart</div></foreignObject></svg> too</p>": ["kept too"],
+        '<p>kept <svg width="5"/> too <svg hidden/> here</p>': ["kept too here"],
+        "<p><a class=ad href=http://shop.example/>buy now</a></p>": [],
+        '<div style="DISPLAY:\tnone">secret</div><p style="visibility: hidden">too</p>': [],
+        "<video src=clip>This browser plays no video</video>": [],
+        "<datalist><option>choice</datalist>": [],
+        "<template><template>inner</template><p>outer</template>": [],
+        "<script>run()</script ignored><p>kept</p>": ["kept"],
+    }
+    page = "<article><h1>Title</h1><p>It starts.</p>%s<p>It ends.</p></article>"
+    frame = pages(spark, [page % markup for markup in cases])
+    wanted = ["\n".join(["Title", "It starts.", *kept, "It ends."]) for kept in cases.values()]
+    assert extracted(frame, Weights()) == extracted(frame, fit_weights(frame)) == wanted
+
+
 def test_labelled_regions_teach_a_layout_that_the_priors_get_wrong(spark):
     def page(seed: int) -> tuple[str, int, int, str]:
         cells = [prose(seed * 9 + n, random.Random(seed + n).randint(5, 30)) for n in range(4)]

@@ -13,7 +13,9 @@ BLOCKS = frozenset(
     p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSHOWN = "script|style|title|textarea|noscript|template|iframe"
+_UNSHOWN = "script|style|title|textarea|noscript|iframe"
+# The elements whose content is no part of the text around them. A block in one ends none outside.
+_EMBEDDED = frozenset("audio button canvas datalist object select svg template video".split())
 
 # The elements that a start tag closes when they were left open.
 _IMPLIED_ENDS = {
@@ -26,7 +28,7 @@ _IMPLIED_ENDS = {
 }
 
 # The elements, and the words in a class, id or role, that mark something other than the article.
-_CLUTTER_ELEMENTS = frozenset("aside button dialog footer label menu nav select svg".split())
+_CLUTTER_ELEMENTS = _EMBEDDED | frozenset("aside dialog footer label menu nav".split())
 _CLUTTER_WORDS = frozenset(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar
@@ -45,7 +47,8 @@ _HEADLINE_BONUS = 8
 
 _MARKUP = re.compile(
     rf"""<!--(?:-?>|.*?(?:-->|\Z))
-    | <(?P<unshown>{_UNSHOWN})(?=[\s/>]) (?:[^<>]*+(?<=/)> | .*?(?:</(?P=unshown)\s*>|\Z))
+    | <(?P<unshown>{_UNSHOWN})(?=[\s/>])
+      (?:[^<>]*+(?<=/)> | .*?(?:</(?P=unshown)(?=[\s/>])[^>]*+>?|\Z))
     | <(?P<end>/?)(?P<name>[a-z][^\s/>]*+)
       (?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)
     | <[!?/][^>]*+(?:>|\Z)""",
@@ -54,6 +57,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 # Eight digits already name no character, and Python refuses to read thousands.
 _DECIMAL_ENTITY = re.compile("&#0*([0-9]{1,8})[0-9]*")
+_HIDING_STYLE = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden", re.IGNORECASE)
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -130,7 +134,7 @@ class _Page:
             self.current.density += token.words
 
     def open(self, start: int, name: str, attributes: str) -> None:
-        if name in BLOCKS:
+        if name in BLOCKS and name != "br":
             while self.current.block == "p" or self.current.block in _IMPLIED_ENDS.get(name, ()):
                 self._leave(self.current.block)
         parent = self.current
@@ -138,13 +142,13 @@ class _Page:
             name,
             parent,
             _role(name, attributes),
-            block=name if name in BLOCKS else parent.block,
+            block=name if name in BLOCKS or name in _EMBEDDED else parent.block,
             in_link=parent.in_link or name == "a",
             has_headline=name in ("h1", "main"),
         )
         self.elements.append(element)
         self.tokens.append(Token(start, element, name))
-        if name not in _VOID and (name in BLOCKS or not attributes.endswith("/")):
+        if name not in _VOID and (name in BLOCKS or not _closes_itself(attributes)):
             self.current = element
             self.open_names[name] += 1
 
@@ -206,10 +210,17 @@ def _appeal(container: Element) -> float:
     return container.density * (_HEADLINE_BONUS if container.has_headline else 1)
 
 
+def _closes_itself(attributes: str) -> bool:
+    """Tell whether a tag ends in a slash that does not belong to an unquoted value."""
+    if not attributes.endswith("/"):
+        return False
+    return not any(value.endswith("/") for _, value in _ATTRIBUTE.findall(attributes)[-1:])
+
+
 def _role(name: str, attributes: str) -> str:
     """Class an element as `main`, `clutter`, `header`, `suspect` (clutter by its name) or none."""
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
     if name in ("html", "body"):
         return ""
     if hidden or name in _CLUTTER_ELEMENTS:
