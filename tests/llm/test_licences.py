@@ -19,7 +19,11 @@ def test_immaterial_differences_do_not_hide_a_licence(spark):
     as_comment = textwrap.indent(textwrap.fill(mit, 30), " * ")
     shouted = mit.upper().replace('"', "”").replace(" AND ", " & ")
     bulleted = bsd.replace("1.", "*").replace("2.", "(b)")
+    holder = "Copyright (c) 2020, A. Nobody\nAll rights reserved.\n\n"
     cases = {
+        f"BSD 3-Clause License\n\n{holder}{bsd}": "BSD-3-Clause",
+        f"{holder}{holder}{bsd}": "BSD-3-Clause",
+        f"The MIT License\n\n{holder}{mit}": "MIT",
         f"MIT License\r\n\r\nCopyright (c) 2019-2024 A. Nobody\r\n\r\n{mit}": "MIT",
         f"/*\n * © Nobody Ltd\n{as_comment}\n */": "MIT",
         shouted.replace("SUBLICENSE", "sub-licence"): "MIT",
@@ -41,6 +45,13 @@ def test_a_changed_or_added_word_is_another_text(spark):
     assert [row.licences for row in scanned(spark, texts)] == [[]] * 4
 
 
+def test_a_copyright_notice_does_not_make_an_unknown_licence_a_restriction(spark):
+    variant = TEXTS["BSD-3-Clause"].replace("the copyright holder", "Nobody Ltd")
+    notices = [f"Copyright 2020 Nobody Ltd.{gap}All rights reserved." for gap in (" ", "\r\n\n# ")]
+    found = scanned(spark, [f"{notice}\n\n{variant}" for notice in notices] + ["©\n" * 200_000])
+    assert [row.licences for row in found] == [[]] * 3
+
+
 def test_notices_are_found_in_lines_and_wrapped_paragraphs(spark):
     wrapped = "Licenced under the GNU General\nPublic Licence, version 3"
     text = f"{prose(1, 200_000)}\nAll rights reserved\nMore.\n \n{wrapped}\n\nEnd."

@@ -81,7 +81,8 @@ _VERSIONED = (
     ("CC-BY-ND", "Creative Commons Attribution-NoDerivatives", ("4.0",), "restricted"),
 )
 
-# The usual openings of a notice.
+# The usual titles of a licence file, and the usual openings of a notice.
+_TITLES = ("", "{0} License", "The {0} License", "{0} License ({0})", "The {0} License ({0})")
 _OPENINGS = ("Distributed under", "Licensed under", "Released under", "This work is licensed under")
 
 
@@ -102,8 +103,8 @@ def read_licence_folder(spark: SparkSession, folder: str, category: str | None =
 def _rows() -> Iterator[tuple[str, str, str]]:
     yield "LicenseRef-All-Rights-Reserved", "restricted", "All rights reserved."
     for licence, text in TEXTS.items():
-        for title in ("", f"{licence} License", f"The {licence} License ({licence})"):
-            yield licence, "permissive", f"{title}\n{text}"
+        for title in _TITLES:
+            yield licence, "permissive", f"{title.format(licence)}\n{text}"
     for licence, category, names in _names():
         yield licence, category, f"SPDX-License-Identifier: {licence}"
         for opening in _OPENINGS:

@@ -49,8 +49,9 @@ _SIGN = r"(?:\(c\)|©)"
 _YEAR = r"(?:\d{4}|[<\[{](?:year|yyyy))"
 # A wrapped line of a licence may also start with the word, but then has no sign or year after it.
 _COPYRIGHT_LINE = rf"(?:copyright[ :]*+(?:{_SIGN}|{_YEAR})|\(c\) *+{_YEAR}|©)[^\n]*+"
+_COPYRIGHT_NOTICE = _COPYRIGHT_LINE + r"(?:[^\p{L}\p{N}(©]*+all rights reserved)?"
 _LIST_MARKER = r"\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?= ++\S)"
-_LINE_OPENING = rf"\n{_MARGIN}(?:{_COPYRIGHT_LINE}|{_LIST_MARKER})"
+_LINE_OPENING = rf"\n{_MARGIN}(?:{_COPYRIGHT_NOTICE}|{_LIST_MARKER})"
 _RESERVATION = "allrightsreserved"
 
 
@@ -116,10 +117,13 @@ def _canonical_lines(text: Column) -> Column:
 
 
 def _digest(lines: Column) -> Column:
-    """Digest lines as one string. A reservation of rights at its head is part of the copyright."""
-    joined = F.replace(lines, F.lit("\n"))
-    body = F.regexp_replace(joined, f"^{_RESERVATION}(?=.)", "")
-    return let(body, lambda text: F.when(text != "", F.unhex(F.sha2(text, 256))))
+    """Digest lines as one string. A reservation of rights counts only if nothing else is said."""
+
+    def of_text(text: Column) -> Column:
+        body = F.coalesce(F.nullif(F.replace(text, F.lit(_RESERVATION)), F.lit("")), text)
+        return F.when(text != "", F.unhex(F.sha2(body, 256)))
+
+    return let(F.replace(lines, F.lit("\n")), of_text)
 
 
 def _digests_of_whole_and_parts(lines: Column) -> Column:
