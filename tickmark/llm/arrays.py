@@ -77,6 +77,26 @@ def anchored_runs(
     return owners[inside], starts[inside], stops[inside], anchors
 
 
+def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Concatenate the runs of `counts` consecutive numbers that begin at `starts`."""
+    return np.arange(counts.sum()) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sort numbers and drop the repeats."""
+    values = np.sort(values)
+    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
+
+
+def unite(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> None:
+    """Merge the sets of paired places, leaving every place pointed at the least of its set."""
+    while (apart := roots[ones] != roots[others]).any():
+        ones, others = roots[ones[apart]], roots[others[apart]]
+        np.minimum.at(roots, np.maximum(ones, others), np.minimum(ones, others))
+        while (roots != roots[roots]).any():
+            roots[:] = roots[roots]
+
+
 def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     """Unite half-open spans that overlap or touch, and put them in order."""
     runs = []
@@ -88,7 +108,7 @@ def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return runs
 
 
-def outside[Text: (str, bytes)](text: Text, spans: list[tuple[int, int]]) -> list[Text]:
+def outside[Text: (str, bytes, list)](text: Text, spans: list[tuple[int, int]]) -> list[Text]:
     """Return the parts of a text before, between and after merged spans."""
     edges = [0, *(edge for span in spans for edge in span), len(text)]
     return [text[start:stop] for start, stop in zip(edges[::2], edges[1::2])]

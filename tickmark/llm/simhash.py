@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from tickmark.llm.arrays import unite
 from tickmark.llm.gray_index import GrayIndex, gray_rank
 from tickmark.llm.rows import document_key, one_per_key, packed, text_of, unpacked
 from tickmark.llm.tasks import map_rows, per_value
@@ -179,15 +180,6 @@ def _forest(fingerprints: list[int], sizes: list[int], max_distance: int) -> Ite
     index, places = GrayIndex(codes), np.arange(len(codes))
     roots, block = places.copy(), max(1, _PATHS_PER_SEARCH // max(sizes))
     for begin in range(0, len(codes), block):
-        _unite(roots, *index.later_neighbours(places[begin : begin + block], stops, max_distance))
+        unite(roots, *index.later_neighbours(places[begin : begin + block], stops, max_distance))
     signed, moved = codes.view(np.int64), roots != places
     return zip(signed[moved].tolist(), signed[roots[moved]].tolist())
-
-
-def _unite(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> None:
-    """Merge the sets of paired places, leaving every place pointed at the least of its set."""
-    while (apart := roots[ones] != roots[others]).any():
-        ones, others = roots[ones[apart]], roots[others[apart]]
-        np.minimum.at(roots, np.maximum(ones, others), np.minimum(ones, others))
-        while (roots != roots[roots]).any():
-            roots[:] = roots[roots]

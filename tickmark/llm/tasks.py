@@ -1,67 +1,31 @@
 """Running Python inside Spark tasks, over Arrow batches and with bounded memory."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched
-from pathlib import Path
-from threading import Lock
-from weakref import WeakSet
 
+import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from tickmark.llm.arrays import slices
-from tickmark.storage import ScratchFolder
+from tickmark.plans.workers import BATCH_BYTES, prepare_workers
 
-# Working copies are made for this much of a batch at a time.
-_SLICE_SIZE = 2 << 20
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROWS_PER_BATCH = 4096
 
-_PACKAGE = Path(__file__).parents[1]
-_supplied: WeakSet[SparkContext] = WeakSet()
-_supplying = Lock()
-
-
-def _prepare(spark: SparkSession) -> None:
-    """Ready a session for these tasks.
-
-    A batch is copied several times on its way to Python, outside the heap. Unless the session has
-    chosen a size, batches are therefore limited to a few megabytes.
-    """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, str(_SLICE_SIZE))
-    with _supplying:
-        _supply_package(spark)
-
-
-def _supply_package(spark: SparkSession) -> None:
-    """Send this package to the executors, once, so that it need not be installed on them."""
-    if spark.sparkContext in _supplied or not _PACKAGE.is_dir():
-        return
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as files:
-        for source in sorted(_PACKAGE.rglob("*.py")):
-            files.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    spark.sparkContext.addPyFile(ScratchFolder(spark).write("tickmark.zip", archive.getvalue()))
-    _supplied.add(spark.sparkContext)
-
 
 def per_slice(function: Callable[..., pa.Array | list], returns: str, *columns: Column) -> Column:
     """Compute a column by a function of Arrow arrays, sliced by the size of the first."""
-    _prepare(SparkSession.active())
+    prepare_workers(SparkSession.active())
     kind = DataType.fromDDL(returns)
     arrow_kind = to_arrow_type(kind)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             arrays = batch if isinstance(batch, tuple) else (batch,)
-            for part in slices(arrays[0], _SLICE_SIZE):
+            for part in slices(arrays[0], BATCH_BYTES):
                 yield pa.array(function(*(array[part] for array in arrays)), arrow_kind)
 
     return F.arrow_udf(apply, kind)(*columns)
@@ -78,12 +42,12 @@ def per_value(function: Callable, returns: str, *columns: Column) -> Column:
 
 def map_slices(frame: DataFrame, function: Callable[..., Iterable], schema: str) -> DataFrame:
     """Turn a frame's columns, sliced by the size of the first, into columns of any length."""
-    _prepare(frame.sparkSession)
+    prepare_workers(frame.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column(0), _SLICE_SIZE):
+            for part in slices(batch.column(0), BATCH_BYTES):
                 yield pa.record_batch(list(function(*batch[part].columns)), arrow_schema)
 
     return frame.mapInArrow(apply, schema)
@@ -93,7 +57,7 @@ def map_rows(
     frame: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:
     """Turn each partition's stream of tuples into another."""
-    _prepare(frame.sparkSession)
+    prepare_workers(frame.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,3 +66,35 @@ def map_rows(
             yield pa.record_batch(list(zip(*results)), arrow_schema)
 
     return frame.mapInArrow(stream, schema)
+
+
+def map_groups(
+    frame: DataFrame, key: str, function: Callable[[pa.Table], Iterable], schema: str
+) -> DataFrame:
+    """Shuffle by an integer key, and turn tables of whole groups into columns of any length.
+
+    Small groups come many to a table, in key order. The caller must bound the size of a group.
+    """
+    prepare_workers(frame.sparkSession)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for groups in _whole_groups(batches, key):
+            yield pa.record_batch(list(function(groups)), arrow_schema)
+
+    return frame.repartition(key).sortWithinPartitions(key).mapInArrow(apply, schema)
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    held = []
+    for batch in filter(len, batches):
+        keys = batch[key].to_numpy()
+        if last_start := int(np.searchsorted(keys, keys[-1])):
+            yield pa.Table.from_batches([*held, batch[:last_start]])
+            held = []
+        elif held and held[-1][key][-1] != batch[key][0]:
+            yield pa.Table.from_batches(held)
+            held = []
+        held.append(batch[last_start:])
+    if held:
+        yield pa.Table.from_batches(held)
