@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickmark.llm import decontamination, licences, main_text, pieces, quality, repeats, simhash
 from tickmark.llm.known_licences import known_licences
+from tickmark.llm.minhash import MinHashSettings, similar_classes
 from tickmark.llm.rows import text_of
 from tickmark.llm.secret_scan import PATTERN_KINDS, find_secrets, learn_formats
 from tickmark.llm.tables import read_table
@@ -103,6 +104,12 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class together the documents that share four fifths of their word pairs, and keep one."""
+    docs = read_table(spark, data_dir, "documents")
+    return similar_classes(docs, MinHashSettings(shingle_words=2))
+
+
 def _count(array: Column | str) -> Column:
     return F.size(array).cast("long")
 
