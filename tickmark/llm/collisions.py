@@ -6,13 +6,16 @@ compared with the others, the probes, which also meet each other if the tile `is
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from tickmark.llm.arrays import concatenated, distinct, ranges, unite
+from tickmark.llm.arrays import distinct, ranges, unite
 
 # Equal values agree in this many low bits, and unequal ones seldom do. Counting on those bits can
 # therefore only admit a few more candidates, and lets a posting carry its whole signature.
@@ -28,10 +31,22 @@ class Match(NamedTuple):
     collisions: int
 
 
-def sketch(signature: np.ndarray) -> bytes:
-    """Pack the low bits of a signature's values, one plane of bits after the other."""
+def sketch(signature: np.ndarray) -> np.ndarray:
+    """Pack the low bits of a signature's values into 64-bit words, one plane after the other."""
     planes = signature.astype(np.uint8) >> np.arange(_SKETCH_BITS, dtype=np.uint8)[:, None]
-    return np.packbits(planes & 1).tobytes()
+    return np.packbits(planes & 1).view(np.int64)
+
+
+def count_collisions(one: Column, other: Column) -> Column:
+    """Count the coordinates in which two sketches agree."""
+    width = (F.size(one) / _SKETCH_BITS).cast("int")
+
+    def added(count: Column, word: Column) -> Column:
+        places = (word + plane * width for plane in range(_SKETCH_BITS))
+        differing = reduce(lambda a, b: a.bitwiseOR(b), (one[i].bitwiseXOR(other[i]) for i in places))
+        return count + F.bit_count(F.bitwise_not(differing))
+
+    return F.aggregate(F.sequence(F.lit(0), width - 1), F.lit(0), added)
 
 
 def wanted_blocks(match: Match, postings: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -56,8 +71,8 @@ def confirmed_links(match: Match, tiles: pa.Table) -> tuple[np.ndarray, np.ndarr
 
 def _candidates(match: Match, rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield, a step at a time, the pairs of rows of different clans with enough collisions."""
-    data, _ = concatenated(rows["sketch"].combine_chunks())
-    planes = np.frombuffer(data, np.uint64).reshape(len(rows), _SKETCH_BITS, -1).T.copy()
+    words = rows["sketch"].combine_chunks().flatten().to_numpy()
+    planes = words.view(np.uint64).reshape(len(rows), _SKETCH_BITS, -1).T.copy()
     clans = rows["clan"].to_numpy()
     for ones, others in _merged_with_skips(match.similarity, rows):
         strangers = clans[ones] != clans[others]

@@ -5,11 +5,13 @@
    least a threshold number of these lists, and so in one of the shortest few of either, its
    *prefix*. Only prefix postings are merged; the long lists are skipped, and the count is completed
    from the signatures (Sarawagi and Kirpal, "Efficient set joins on similarity predicates", 2004).
-3. Each set is first compared with the most typical set of its lists. Those that match it form its
-   *clan*, and the merge skips all pairs within a clan, so a crowd of near copies takes linear time.
-   It also skips the sets whose size rules them out. A long list is cut into bounded tiles.
-4. Pairs that reach the threshold are confirmed on their full sets. These travel in *blocks* of
-   similar sets, not pair by pair, and only a spanning forest of the links leaves a task.
+3. Sets that reach the threshold with the same centre, the most typical set of their lists, form a
+   *clan*. The merge skips all pairs within a clan, which would turn up in list after list, and the
+   sets whose size rules them out. A long list is cut into bounded tiles.
+4. Pairs that reach the threshold, across clans or within one, are confirmed on their full sets.
+   These travel in *blocks*, not pair by pair, and only a spanning forest of the links leaves a task.
+   In a large clan, the sets that are confirmed with the centre need not meet each other, so a crowd
+   of near copies takes linear time. Only those that fall short of it meet all the rest.
 """
 
 from dataclasses import dataclass
@@ -24,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tickmark.llm.collisions import Match, confirmed_links, sketch, wanted_blocks
+from tickmark.llm.collisions import Match, confirmed_links, count_collisions, sketch, wanted_blocks
 from tickmark.llm.rows import document_key, one_per_key, text_of
 from tickmark.llm.shingles import shingle_sets, signature
 from tickmark.llm.tasks import map_groups, per_slice
@@ -87,10 +89,10 @@ def _classes(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
     texts = docs.select(document_key().alias("key"), text_of().cast("binary").alias("data"))
     rows, sets = _distinct_sets(texts, settings)
     postings = distil(spark, partial(_prefix_postings, sets, settings))
-    full = materialize(_full_sets(texts, sets, postings, settings))
-    placed = distil(spark, partial(_in_clans_and_blocks, full, settings))
-    wanted = materialize(_wanted_blocks(postings, placed, settings))
-    links = _confirmed_links(wanted, placed, full, settings).union(placed.select("id", "clan"))
+    placed = distil(spark, partial(_in_clans_and_blocks, sets, postings, settings))
+    wanted = distil(spark, partial(_wanted_blocks, postings, placed, settings))
+    full = distil(spark, partial(_full_sets, texts, placed, wanted, settings))
+    links = _confirmed_links(full, wanted, settings)
 
     components = connected_components(links.selectExpr("string(src) src", "string(dst) dst"))
     linked = components.selectExpr("bigint(node) AS id", "component")
@@ -110,7 +112,7 @@ def _classes(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
 
 def _distinct_sets(texts: DataFrame, settings: MinHashSettings) -> tuple[DataFrame, DataFrame]:
     """Return each row's set `digest`, and the distinct sets that are not empty, each with an `id`."""
-    schema = "digest binary, size long, signature array<long>, sketch binary"
+    schema = "digest binary, size long, signature array<long>, sketch array<long>"
     summary = per_slice(partial(_summaries, settings), schema, F.col("data"))
     summaries = materialize(texts.select("key", summary.alias("set")).select("key", "set.*"))
     first = F.min_by(
@@ -169,56 +171,91 @@ def _prefix_postings(sets: DataFrame, settings: MinHashSettings) -> DataFrame:
     return lookup(prefixes, centres, ["list"], "inner", spread_by="id").select("id", "list", "centre")
 
 
+def _in_clans_and_blocks(
+    sets: DataFrame, postings: DataFrame, settings: MinHashSettings
+) -> DataFrame:
+    """Give each posted set a `clan`, its commonest centre or else itself, and a `block` of that."""
+    centres = postings.groupBy("id").agg(F.mode("centre", deterministic=True).alias("centre"))
+    posted = materialize(sets.select("id", "key", "size", "sketch").join(centres, "id"))
+    theirs = posted.selectExpr("id AS centre", "sketch AS theirs")
+    is_kin = count_collisions(F.col("sketch"), F.col("theirs")) >= settings.match.collisions
+    members = materialize(
+        lookup(posted, theirs, ["centre"], "inner", spread_by="id")
+        .withColumn("clan", F.when(is_kin, F.col("centre")).otherwise(F.col("id")))
+        .drop("centre", "theirs")
+    )
+    sizes = F.count("*").alias("members"), F.ceil(F.sum(_load(settings))).alias("blocks")
+    clans = materialize(members.groupBy("clan").agg(*sizes))
+    return lookup(members, clans, ["clan"], "inner", spread_by="id").withColumn(
+        "block", F.xxhash64("clan", _share_out(F.col("blocks")))
+    )
+
+
+def _wanted_blocks(postings: DataFrame, placed: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """Merge the lists, and name for each `id` the other clans' blocks that it has to be `met` by."""
+    entries = postings.join(placed.select("id", "clan"), "id")
+    lists = entries.selectExpr("id", "list AS group", "clan != centre AS is_stray")
+    tiles = _tiled(lists.withColumn("load", F.lit(1 / settings.tile_rows))).join(
+        placed.select("id", "size", "sketch", "clan", "block"), "id"
+    )
+    wanted = map_groups(tiles, "tile", partial(wanted_blocks, settings.match), "id long, met long")
+    return wanted.distinct()
+
+
 def _full_sets(
-    texts: DataFrame, sets: DataFrame, postings: DataFrame, settings: MinHashSettings
+    texts: DataFrame, placed: DataFrame, wanted: DataFrame, settings: MinHashSettings
 ) -> DataFrame:
-    """Give the sets that are posted their `shingles`, and their commonest centre as a `home`."""
-    homes = postings.groupBy("id").agg(F.mode("centre", deterministic=True).alias("home"))
-    posted = materialize(sets.select("id", "key", "size", "sketch").join(homes, "id"))
+    """Give the sets that have a candidate their `shingles`."""
+    kin = placed.where(F.col("members") > 1).select(F.explode(F.array("id", "clan")))
+    needed = materialize(placed.join(wanted.select("id").union(kin).distinct(), "id"))
 
     def hashes(batch: pa.Array) -> list[np.ndarray]:
         return [each.view(np.int64) for each in shingle_sets(batch, settings.shingle_words)]
 
-    shingles = per_slice(hashes, "array<long>", F.col("data")).alias("shingles")
-    fetched = one_per_key(texts, "key", F.lit(0)).join(posted, "key")
-    return fetched.select("id", "home", "size", "sketch", shingles)
-
-
-def _in_clans_and_blocks(full: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Give each set a `clan`, its home if it matches that and else itself, and a `block`."""
-    share = settings.match.similarity
-    homes = full.selectExpr("id AS home", "size AS home_size", "shingles AS home_shingles")
-    common = F.size(F.array_intersect("shingles", "home_shingles")).cast("long")
-    both = F.col("size") + F.col("home_size")
-    is_at_home = common * (share.denominator + share.numerator) >= both * share.numerator
-    judged = materialize(
-        lookup(full, homes, ["home"], "inner", spread_by="id").select(
-            "id", "home", "size", "sketch", is_at_home.alias("is_at_home")
-        )
+    shingles = per_slice(hashes, "array<long>", F.col("data"))
+    fetched = one_per_key(texts, "key", F.lit(0)).join(needed, "key")
+    return fetched.withColumn("shingles", shingles).drop("key", "data")
+
+
+def _confirmed_links(full: DataFrame, wanted: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """Bring together the full sets of each clan, and those that two blocks want of each other."""
+    share, crowded = settings.match.similarity, full.where(F.col("blocks") > 1)
+    centres = full.join(materialize(crowded.selectExpr("clan AS id").distinct()), "id", "semi")
+    theirs = materialize(centres.selectExpr("id AS clan", "shingles AS theirs"))
+    common = F.size(F.array_intersect("shingles", "theirs")).cast("long")
+    both = F.col("size") + F.size("theirs")
+    settled = materialize(
+        lookup(crowded, theirs, ["clan"], "inner", spread_by="id")
+        .where(common * (share.denominator + share.numerator) >= both * share.numerator)
+        .selectExpr("id", "clan AS centre")
     )
-    kin = ["home", "is_at_home"]
-    needed = F.greatest(F.sum("size") / _BLOCK_SHINGLES, F.count("*") / settings.tile_rows)
-    blocks = materialize(judged.groupBy(*kin).agg(F.ceil(needed).alias("blocks")))
-    return lookup(judged, blocks, kin, "inner", spread_by="id").select(
-        *("id", "size", "sketch"),
-        F.expr("if(is_at_home, home, id) AS clan"),
-        F.xxhash64(*kin, _share_out(F.col("blocks"))).alias("block"),
+    clans = full.where(F.col("members") > 1).join(settled, "id", "left")
+    grouped = F.col("clan").alias("group"), F.isnull("centre").alias("is_stray")
+    within = _tiled(clans.select("id", *grouped, _load(settings).alias("load")))
+    across = wanted.join(full, "id").selectExpr(
+        "id",
+        "xxhash64(least(block, met), greatest(block, met)) AS tile",
+        "block > met AS is_target",
+        "false AS is_inner",
     )
+    described = full.selectExpr("id", "id AS clan", "size", "sketch", "shingles")
+    tiles = within.unionByName(across).join(described, "id")
+    links = map_groups(tiles, "tile", partial(confirmed_links, settings.match), "src long, dst long")
+    return links.union(settled)
 
 
-def _wanted_blocks(postings: DataFrame, placed: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Merge the lists, and name for each `id` the blocks in which it has a candidate.
+def _tiled(members: DataFrame) -> DataFrame:
+    """Deal each `group` into tiles, so that every `id` that `is_stray` meets all others once.
 
-    A list is cut into chunks, those outside its centre's clan first. Each of these probes all later
-    chunks, one to a tile, and itself in the first such tile. The clan's own chunks probe nothing.
+    A group is cut into chunks with a `load` of about 1, the strays' first. Each of those probes all
+    later chunks, one to a tile, and itself in the first such tile. The other chunks probe nothing.
     """
-    entries = postings.join(placed.select("id", "clan"), "id")
-    entries = materialize(entries.selectExpr("id", "list", "clan != centre AS is_stray"))
+    members = materialize(members)
     chunks = materialize(
-        entries.groupBy("list")
+        members.groupBy("group")
         .agg(
-            F.ceil(F.count_if("is_stray") / settings.tile_rows).alias("stray"),
-            F.ceil(F.count_if(~F.col("is_stray")) / settings.tile_rows).alias("settled"),
+            F.expr("ceil(sum(if(is_stray, load, 0))) AS stray"),
+            F.expr("ceil(sum(if(is_stray, 0, load))) AS settled"),
         )
         .where(F.col("stray") > 0)
     )
@@ -226,38 +263,23 @@ def _wanted_blocks(postings: DataFrame, placed: DataFrame, settings: MinHashSett
         F.col("stray") + _share_out(F.col("settled"))
     )
     last_met = F.expr("if(is_stray, greatest(stray + settled - 1, chunk + 1), stray - 1)")
-    tiles = (
-        lookup(entries, chunks, ["list"], "inner", spread_by="id")
-        .join(placed, "id")
+    return (
+        lookup(members, chunks, ["group"], "inner", spread_by="id")
         .withColumn("chunk", chunk)
-        .withColumn("met", F.explode(F.sequence(F.lit(0), last_met)))
-        .where(F.col("met") != F.col("chunk"))
+        .withColumn("met", F.explode(F.array_remove(F.sequence(F.lit(0), last_met), F.col("chunk"))))
         .selectExpr(
-            *placed.columns,
-            "xxhash64(list, least(chunk, met), greatest(chunk, met)) AS tile",
+            "id",
+            "xxhash64(group, least(chunk, met), greatest(chunk, met)) AS tile",
             "chunk > met AS is_target",
             "chunk + 1 = met AS is_inner",
         )
     )
-    wanted = map_groups(tiles, "tile", partial(wanted_blocks, settings.match), "id long, met long")
-    return wanted.distinct()
 
 
-def _confirmed_links(
-    wanted: DataFrame, placed: DataFrame, full: DataFrame, settings: MinHashSettings
-) -> DataFrame:
-    """Bring together the full sets that two blocks want of each other, and link those that match."""
-    tiles = (
-        wanted.join(placed, "id")
-        .join(full.select("id", "shingles"), "id")
-        .selectExpr(
-            *("id", "size", "sketch", "clan", "shingles"),
-            "xxhash64(least(block, met), greatest(block, met)) AS tile",
-            "block > met AS is_target",
-            "block = met AS is_inner",
-        )
-    )
-    return map_groups(tiles, "tile", partial(confirmed_links, settings.match), "src long, dst long")
+def _load(settings: MinHashSettings) -> Column:
+    """Give the share of a block that a full set takes."""
+    share = F.least(F.col("size") / _BLOCK_SHINGLES, F.lit(1))
+    return F.greatest(share, F.lit(1 / settings.tile_rows))
 
 
 def _share_out(ways: Column) -> Column:
