@@ -10,7 +10,7 @@ import pytest
 from tests.builders import arrow_table, column, tuples
 from tickmark.functions.csv_text import BYTE_ORDER_MARK, NULL_MARKERS
 from tickmark.sources.csv_export import CsvExport, CsvOptions
-from tickmark.sources.csv_records import read_records
+from tickmark.sources.csv_records import CsvFiles, DamagedFileError
 from tickmark.sources.layouts import ACCESS, LEDGER, Layout, MissingColumnsError
 from tickmark.sources.tables import read_table
 
@@ -139,8 +139,66 @@ def test_stray_quotes_and_line_breaks_read_alike_at_any_size(spark, files, tmp_p
 
 def test_every_large_file_is_read_in_several_blocks(spark, files, tmp_path):
     files(*["id,note\n" + '1,"two\nlines"\n' * 100] * 25)
-    records = read_records(with_blocks_of(spark, 600), str(tmp_path), 0, "UTF-8", "\n", True)
-    assert len(tuples(records.select("file", "block").distinct())) == 25 * 3
+    records = CsvFiles(with_blocks_of(spark, 600), str(tmp_path), "UTF-8", "\n", True).records()
+    assert len(tuples(records.rows.select("file", "block").distinct())) == 25 * 3
+    assert records.count == 25 * 100
+
+
+def test_only_records_that_cross_a_block_are_moved(spark, files):
+    [path] = files("id,note\n" + f'1,"{"line\n" * 20}"\n' * 100)
+    rows = CsvFiles(with_blocks_of(spark, 4_000), path, "UTF-8", "\n", True).records().rows
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+    split = tuples(rows.where("piece IS NOT NULL"), "number", "block")
+    assert split == {(39, 0), (39, 4_000), (77, 4_000), (77, 8_000)}
+
+
+def test_a_header_and_a_record_with_its_own_id_may_cross_blocks(spark, files):
+    [path] = files('\n\r\nrow_id,"a\nb",id,note\n7,,1,"' + "x\n" * 40 + '"\n9,,2,y\n')
+    for size in (20, 2**20):
+        rows = CsvExport(with_blocks_of(spark, size), path, PAIR).rows()
+        assert tuples(rows, "row_id", "id", "note") == {(7, "1", "x\n" * 40), (9, "2", "y")}
+
+
+@pytest.mark.parametrize("block_size", [100, 2**27])
+def test_a_file_in_another_encoding_is_refused_by_name_and_line(spark, files, tmp_path, block_size):
+    plain = "id,note\n" + "1,plain\n" * 40
+    files(plain, f"{plain}2,jürg\n3,jörg\n", encoding="latin-1")
+    session = with_blocks_of(spark, block_size)
+    with pytest.raises(DamagedFileError, match=r"part%201\.csv is not UTF-8 .*line 42; .*encoding"):
+        CsvExport(session, tmp_path, PAIR).rows()
+    rows = CsvExport(session, tmp_path, PAIR, CsvOptions(encoding="latin-1")).rows()
+    assert column(rows, "note")[-2:] == ["jürg", "jörg"]
+
+
+@pytest.mark.parametrize(
+    ("encoding", "note"),
+    [
+        ("windows-1252", "€5 “net”"),
+        ("Shift_JIS", "監査表"),
+        ("UTF-32", "é\N{GRINNING FACE}"),
+        ("UTF-16BE", "é"),
+        ("cp500", "é"),
+        ("utf-8-sig", "\N{REPLACEMENT CHARACTER}"),
+    ],
+)
+def test_any_encoding_is_read_exactly(spark, files, encoding, note):
+    paths = files(f'"id",note\n1,"{note}\n"\n', encoding=encoding)
+    rows = CsvExport(spark, paths, PAIR, CsvOptions(encoding=encoding)).rows()
+    assert tuples(rows) == {(1, "1", f"{note}\n")}
+
+
+def test_a_wrong_or_unknown_encoding_may_show_before_any_row_is_read(spark, files):
+    paths = files("id,note\n", encoding="UTF-16")
+    with pytest.raises(DamagedFileError, match=r"part%200\.csv is not UTF-8 text in its header"):
+        CsvExport(spark, paths, PAIR)
+    with pytest.raises(ValueError, match="unknown encoding"):
+        CsvExport(spark, paths, PAIR, CsvOptions(encoding="none such"))
+
+
+def test_a_quoted_line_break_is_refused_if_records_are_single_lines(spark, files):
+    export = CsvExport(spark, files('id,note\n1,"a\nb"\n'), PAIR, CsvOptions(multi_line=False))
+    with pytest.raises(Exception, match="broken quoting"):
+        export.rows()
 
 
 def test_paths_may_differ_in_their_headers(spark, files):

@@ -8,7 +8,8 @@ import pytest
 from tests.builders import AS_OF, arrow_table, days_ago, tuples, write_file
 from tickmark import cli, reports
 from tickmark.reports import engagement
-from tickmark.sources.layouts import MissingColumnsError
+from tickmark.sources.csv_export import CsvExport, CsvOptions
+from tickmark.sources.layouts import CHANGE, MissingColumnsError
 
 LEDGER_HEADER = ["Client", "Invoice #", "Document Date", "Due", "Open Amount", "Payment Status"]
 
@@ -77,6 +78,21 @@ def test_the_change_audit_reads_null_markers_as_missing(spark, sources, output):
     assert report.input_problems["request_date", "unparseable"] == 1
 
 
+def test_names_in_another_encoding_are_refused_and_not_mistaken_for_each_other(
+    spark, tmp_path, output
+):
+    log = tmp_path / "latin.csv"
+    write_export(log, "change_log", [{"requested_by": "jürg", "implemented_by": "jörg"}])
+    log.write_bytes(log.read_bytes().decode().encode("latin-1"))
+    with pytest.raises(ValueError, match="latin.csv is not UTF-8 text in line 2"):
+        reports.run_change_audit(spark, str(log), str(output), AS_OF)
+    assert not list(output.glob("*/*"))
+    export = CsvExport(spark, log, CHANGE, CsvOptions(encoding="windows-1252"))
+    report = reports.run_change_audit(spark, export, str(output), AS_OF)
+    assert tuples(report.read("exceptions")) == set()
+    assert tuples(report.read("full_change_log"), "requested_by") == {("jürg",)}
+
+
 def test_the_risk_and_aging_reports_count_their_input_problems(spark, sources, output):
     risk = reports.run_risk_assessment(spark, sources["risks"], str(output / "risk"), AS_OF)
     aging = reports.run_aging_report(spark, sources["receivables"], str(output / "aging"), AS_OF)

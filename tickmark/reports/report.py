@@ -1,15 +1,15 @@
 """The steps that all reports share: read the export once, note its flaws, write the tables."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickmark.operators.intake.profiles import Problems
-from tickmark.plans.staging import run_together
+from tickmark.plans.staging import materialize, run_together
 from tickmark.sources.csv_export import CsvExport, Paths
 from tickmark.sources.layouts import Layout
 from tickmark.sources.sinks import WrittenTable, write_table
@@ -54,12 +54,22 @@ def open_export(spark: SparkSession, source: Source, layout: Layout) -> CsvExpor
 def load_checked(
     export: CsvExport, problems: Problems, prepare: Callable[[DataFrame], DataFrame] | None = None
 ) -> tuple[DataFrame, dict[tuple[str, str], int]]:
-    """Load an export and warn of the problems that its rows have."""
-    stored, counts = export.load(problems, prepare)
+    """Load an export, or what `prepare` makes of its rows, and warn of their problems."""
+    tallies = {f"_{index}": F.count_if(test) for index, test in enumerate(problems.values())}
+
+    def counted(rows: DataFrame) -> tuple[DataFrame, Iterable[int]]:
+        if prepare is None:
+            return rows, rows.agg(*tallies.values()).first()
+        seen = Observation()
+        watched = rows.observe(seen, *(tally.alias(name) for name, tally in tallies.items()))
+        return materialize(prepare(watched)), map(seen.get.get, tallies)
+
+    _, (loaded, totals) = export.load(counted)
+    counts = dict(zip(problems, totals, strict=True))
     for (column, problem), count in counts.items():
         if count:
             logger.warning("%s is %s in %d rows", column, problem, count)
-    return stored, counts
+    return loaded, counts
 
 
 def heading(column: str) -> str:

@@ -1,21 +1,22 @@
 """Headed CSV exports, read as text so that identifiers keep their leading zeros.
 
-Spark's own reader repairs damaged files silently. A population that has lost or shifted records
-cannot be audited, so such files stop the job instead.
+Spark's own reader repairs damaged files silently. A population that has lost or shifted records,
+or whose names were altered in decoding, cannot be audited, so such files stop the job instead.
 """
 
-from collections.abc import Callable, Hashable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from os import PathLike
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmark.functions import csv_text
 from tickmark.plans.frames import union_all
 from tickmark.plans.staging import materialize, run_together
-from tickmark.sources.csv_records import in_file_order, raw_cells, read_records
+from tickmark.sources.csv_records import CsvFiles, Records, rejoined
 from tickmark.sources.layouts import ROW_ID, Layout
 from tickmark.storage import fingerprint
 
@@ -29,13 +30,16 @@ CSV_DIALECT = {
 
 Paths = str | PathLike | Sequence[str | PathLike]
 
+_PIECE = "_piece_of_a_record"
+
 
 @dataclass(frozen=True)
 class CsvOptions:
     """How exports are read.
 
     Without `multi_line`, a quoted line break is refused. The usual `line_end` covers both LF and
-    CRLF; name a carriage return for files that have nothing else.
+    CRLF; name a carriage return for files that have nothing else. The `encoding` may be any that
+    Python knows, and a file with bytes that it does not allow is refused.
     """
 
     multi_line: bool = True
@@ -64,7 +68,10 @@ class CsvExport:
         self.paths = list(map(str, [paths] if isinstance(paths, str | PathLike) else paths))
         self.layout = layout
         self.options = options
-        self._headers = [self._read_header(path) for path in self.paths]
+        reading = options.encoding, options.line_end, options.multi_line
+        self._files = [CsvFiles(spark, path, *reading) for path in self.paths]
+        self._headers = list(map(self._read_header, self._files, self.paths))
+        self._has_own_ids = all(ROW_ID in header.positions for header in self._headers)
 
     def rows(self) -> DataFrame:
         """Return the records under standard names, null markers as nulls, with a `row_id`.
@@ -72,80 +79,65 @@ class CsvExport:
         The export's own `row_id` column is used if every path has one, and refused if a value
         repeats. Otherwise records are numbered from 1 by path, file name and position in the file.
         """
-        return self.load({})[0]
+        return self.load()[0]
 
-    def load(
-        self,
-        tests: Mapping[Hashable, Column],
-        prepare: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> tuple[DataFrame, dict[Hashable, int]]:
-        """Parse the files into staged Parquet, counting the records that meet each test.
+    def load(self, *uses: Callable[[DataFrame], object]) -> list:
+        """Parse the files once, into staged Parquet, and return the `rows` and what each use gives.
 
-        Returns the `rows`, or what `prepare` makes of them, and the counts.
+        The uses run on the stored rows, side by side with each other and with the check of the ids.
         """
-        sources = range(len(self.paths))
-        records = union_all(run_together(self.spark, [partial(self._body, at) for at in sources]))
-        has_own_ids = all(ROW_ID in header.positions for header in self._headers)
-        if not has_own_ids:
-            records = in_file_order(records, ROW_ID)
-        rows = union_all(
-            self._parsed(records.where(F.col("source") == at), self._headers[at]) for at in sources
-        )
-        observation = Observation()
-        counts = (F.count_if(test).alias(f"_{index}") for index, test in enumerate(tests.values()))
-        counted = rows.observe(observation, F.count("*"), *counts)
-        jobs = [partial(materialize, prepare(counted) if prepare else counted)]
-        if has_own_ids:
-            jobs.append(partial(self._require_unique_ids, rows))
-        stored, *_ = run_together(self.spark, jobs)
-        measured = observation.get
-        return stored, {name: measured[f"_{index}"] for index, name in enumerate(tests)}
+        rows = self._stored()
+        checks = [self._require_unique_ids] if self._has_own_ids else []
+        results = run_together(self.spark, [partial(use, rows) for use in (*uses, *checks)])
+        return [rows, *results[: len(uses)]]
 
     def fingerprint(self) -> str:
         """Summarise the files and how they are read, so that a changed export is noticed."""
         return f"{fingerprint(self.spark, self.paths)} {self.options}"
 
-    def _read_header(self, path: str) -> _Header:
-        reader = self.spark.read.options(**CSV_DIALECT, encoding=self.options.encoding)
-        cells = reader.csv(path, multiLine=True).first() or ()
-        names = [(cell or "").removeprefix(csv_text.BYTE_ORDER_MARK) for cell in cells]
-        names = [name.replace("\r", "") for name in names]
+    def _read_header(self, files: CsvFiles, path: str) -> _Header:
+        names = [name.replace("\r", "") for name in files.header()]
         return _Header(names, self.layout.locate(names, path))
 
-    def _body(self, source: int) -> DataFrame:
-        """Read the records of one path, checking and dropping the header of each of its files."""
-        path, options = self.paths[source], self.options
-        records = read_records(
-            self.spark, path, source, options.encoding, options.line_end, options.multi_line
-        )
-        names = F.transform(raw_cells(F.replace("record", F.lit("\r"))), csv_text.unquoted)
-        return records.where(
-            F.when(~F.col("is_header"), True)
-            .when(names == F.lit(self._headers[source].names), False)
-            .otherwise(_refusal("has another header than the files beside it"))
-        )
-
-    def _parsed(self, records: DataFrame, header: _Header) -> DataFrame:
-        damaged = _refusal("has a record with broken quoting or more fields than headers")
-        is_sound = F.array_size("cells") <= len(header.names)
-        cells = {f"_{at}": F.get("cells", at) for at in header.positions.values()}
-        raw = (
-            records.withColumn("cells", raw_cells(F.col("record")))
-            .withColumn("cells", F.when(is_sound, F.col("cells")).otherwise(damaged))
-            .withColumns({name: csv_text.unquoted(cell) for name, cell in cells.items()})
-        )
+    def _stored(self) -> DataFrame:
+        found = run_together(self.spark, [files.records for files in self._files])
+        earlier = accumulate((records.count for records in found), initial=0)
+        jobs = [partial(self._stored_path, *path) for path in zip(self._headers, found, earlier)]
+        return union_all(run_together(self.spark, jobs))
+
+    def _stored_path(self, header: _Header, records: Records, earlier: int) -> DataFrame:
+        """Store the rows of one path. Pieces of records are stored with them, and parsed after."""
+        if not records.any_split:
+            return materialize(self._parsed(records.rows, header, earlier))
+        piece = f"nvl2(piece, struct(file, block, number, is_header, piece), NULL) AS {_PIECE}"
+        stored = materialize(self._parsed(records.rows, header, earlier, piece))
+        pieces = stored.where(f"{_PIECE}.number >= 0").select(f"{_PIECE}.*")
+        rest = materialize(self._parsed(rejoined(pieces, self.options.line_end), header, earlier))
+        return stored.where(f"{_PIECE}.number IS NULL").drop(_PIECE).union(rest)
+
+    def _parsed(self, records: DataFrame, header: _Header, earlier: int, *more: str) -> DataFrame:
+        """Check the records, drop the headers and name the values. A piece has only nulls."""
+        names = f"array({', '.join(map(_literal, header.names))})"
+        is_body = f"""CASE WHEN piece IS NOT NULL THEN true
+            WHEN NOT is_header AND array_size(cells) <= {len(header.names)} THEN true
+            WHEN NOT is_header
+                THEN {_refusal("has a record with broken quoting or more fields than headers")}
+            WHEN transform(cells, name -> replace(name, chr(13))) = {names} THEN false
+            ELSE {_refusal("has another header than the files beside it")} END"""
+        markers = ", ".join(map(_literal, self.options.null_markers)) or "NULL"
         values = {
-            name: csv_text.null_if_marker(F.col(f"_{at}"), self.options.null_markers)
+            name: f"if(get(cells, {at}) IN ({markers}), NULL, get(cells, {at}))"
             for name, at in header.positions.items()
         }
-        if ROW_ID in records.columns:
-            values.pop(ROW_ID, None)
-            values = {ROW_ID: F.col(ROW_ID), **values}
-        else:
+        if self._has_own_ids:
             unusable = _refusal(f"has a record whose {ROW_ID} is not a whole number")
-            values[ROW_ID] = F.coalesce(values[ROW_ID].try_cast("bigint"), unusable)
-        named = raw.select(*(value.alias(name) for name, value in values.items()))
-        return self.layout.with_optional(named)
+            number = f"try_cast({values[ROW_ID]} AS bigint)"
+            values[ROW_ID] = f"coalesce({number}, if(piece IS NULL, {unusable}, NULL))"
+        else:
+            values.pop(ROW_ID, None)
+            values = {ROW_ID: f"number + {earlier}", **values}
+        named = (f"{value} AS `{name.replace('`', '``')}`" for name, value in values.items())
+        return self.layout.with_optional(records.where(is_body).selectExpr(*named, *more))
 
     def _require_unique_ids(self, rows: DataFrame) -> None:
         repeats = rows.groupBy(ROW_ID).count().where(F.col("count") > 1)
@@ -153,5 +145,9 @@ class CsvExport:
             raise ValueError(f"{ROW_ID} {repeated} is repeated in {', '.join(self.paths)}")
 
 
-def _refusal(complaint: str) -> Column:
-    return F.raise_error(F.concat_ws(" ", "file", F.lit(complaint)))
+def _literal(text: str) -> str:
+    return f"string(x'{text.encode().hex()}')"
+
+
+def _refusal(complaint: str) -> str:
+    return f"raise_error(file || ' {complaint}')"

@@ -1,152 +1,136 @@
-"""The records of CSV files of any size and number, read block by block in one job.
+"""The records of CSV files of any size and number, read block by block.
 
-Files are read as plain lines, which Spark splits freely. The few lines that open or close a quoted
-value are put in order, which shows exactly which lines belong together; only those are regrouped.
+Files are read as plain lines, which Spark splits freely, and are read twice (Ge et al.,
+"Speculative distributed CSV data parsing for big data analytics", 2019, call this two-pass). The
+first pass gives one summary per block, from which follow the state and the record number at which
+each block starts. In the second, every task regroups, numbers and splits its own lines. Nothing is
+copied, and only the records that cross from one block into the next are shuffled.
 
 One rule holds at every size. LF and CRLF both end a record, also within one file. A quote opens a
 value only at the start of a cell and is ordinary text anywhere else in an unquoted one. Inside a
 quoted value a quote is doubled, and everything else, line ends too, stays as it is.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+import codecs
+from itertools import groupby
+from operator import attrgetter
+from typing import NamedTuple
 
-from tickmark.functions.csv_text import BYTE_ORDER_MARK
-from tickmark.plans.frames import as_rows, union_all
-from tickmark.plans.ordering import in_order, latest_value, running_total
-from tickmark.plans.skew import lookup
-from tickmark.plans.staging import materialize, materialize_measured, run_together
-
-_INSIDE = '(?:[^"]++|"")*+'
-_CELL = f'(?:"{_INSIDE}"|(?!")[^,]*+)'
-# A line that ends inside a value if it starts outside one, and the other way round.
-_OPENS = rf'\A(?:{_CELL},)*+"{_INSIDE}\z'
-_CLOSES = rf'\A{_INSIDE}"(?:,{_CELL})*+\r?\z'
-
-_BLOCK = ["source", "file", "block"]
-
-
-def read_records(
-    spark: SparkSession, path: str, source: int, encoding: str, line_end: str, multi_line: bool
-) -> DataFrame:
-    """Return each `record` under a path, with its `file` and whether it `is_header` there.
-
-    `source`, `file`, `block` and `serial` together give the order. Empty lines are no records.
-    """
-    line = F.col("line")
-    lines, seen = materialize_measured(
-        _lines(spark, path, encoding, line_end).select(
-            "*",
-            F.lit(source).alias("source"),
-            (line.contains('"') & line.rlike(_OPENS)).alias("opens"),
-        ),
-        any_opens=F.bool_or("opens"),
-    )
-    is_filled, place = ~line.isin("", "\r"), F.struct("block", "serial")
-    firsts = lines.where(is_filled).groupBy("file").agg(F.min(place).alias("header"))
-    rejoins = multi_line and seen["any_opens"]
-    headers, whole = run_together(
-        spark,
-        [lambda: materialize(firsts), lambda: _rejoined(lines, line_end) if rejoins else lines],
-    )
-    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return lookup(whole.where(is_filled), headers, ["file"], "inner", spread_by="serial").select(
-        *_BLOCK, "serial", record.alias("record"), (place == F.col("header")).alias("is_header")
-    )
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickmark.plans.workers import prepare_workers
+from tickmark.sources import csv_blocks
+from tickmark.sources.csv_blocks import Dialect, Start, UndecodableLine
+
+_HEADER_LINES_GROWTH = 8
+
+
+class DamagedFileError(ValueError):
+    """A file cannot be read without losing or altering some of it."""
+
+
+class Records(NamedTuple):
+    """The records under a path."""
+
+    rows: DataFrame
+    """`file`, `block`, `number`, `is_header` and `cells`, which are null if the quoting is broken.
+    A record that crosses blocks instead has a `piece` in each, and has yet to be `rejoined`. A
+    header has the number of the record before it."""
+    count: int
+    """How many there are, headers aside."""
+    any_split: bool
+    """Whether any is in pieces."""
+
+
+class CsvFiles:
+    """A file, or a folder or glob of files, in any encoding that Python knows."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, encoding: str, line_end: str, multi_line: bool
+    ):
+        self.spark = spark
+        self.encoding = encoding
+        self.dialect = Dialect(_codec(spark, path, encoding), line_end, multi_line)
+        self._lines = _lines(spark, path, line_end.encode(self.dialect.codec))
+
+    def header(self) -> list[str]:
+        """Return the cells of one file's first record, or none if that is missing or broken."""
+        opening, wanted = self._lines.where(F.col("block") == 0), 1
+        while True:
+            rows = opening.take(wanted)
+            try:
+                record = csv_blocks.first_record(self.dialect, [row.line for row in rows])
+            except UndecodableLine:
+                raise self._undecodable(rows[0].file, "its header") from None
+            if record is not None or len(rows) < wanted:
+                return record or []
+            wanted *= _HEADER_LINES_GROWTH
+
+    def records(self) -> Records:
+        """Number the records from 1, by file name and position. Empty lines are no records.
+
+        This reads the files once, and refuses any that is not text in the encoding or that ends
+        inside a quoted value. One row per block is fetched and broadcast, which is less than Spark
+        itself holds in order to schedule the scan.
+        """
+        prepare_workers(self.spark)
+        dialect, starts, count = self.dialect, {}, 0
+        summaries = self._lines.mapInArrow(
+            lambda lines: csv_blocks.summaries(dialect, lines), csv_blocks.SUMMARY
+        )
+        for file, blocks in groupby(sorted(summaries.collect()), attrgetter("file")):
+            start, n_lines = Start(False, count, count - 1), 0
+            for summary in blocks:
+                n_lines += summary.n_lines
+                if not summary.is_decodable:
+                    raise self._undecodable(file, f"line {n_lines + 1}")
+                starts[file, summary.block], case = start, start.is_inside
+                latest = start.latest + summary.n_records[case]
+                start = Start(summary.ends_inside[case], start.header, latest)
+            if start.is_inside:
+                raise DamagedFileError(f"{file} ends inside a quoted value")
+            count = max(count, start.latest)
+        known = self.spark.sparkContext.broadcast(starts)
+        rows = self._lines.mapInArrow(
+            lambda lines: csv_blocks.records(dialect, known.value, lines), csv_blocks.RECORDS
+        )
+        return Records(rows, count, any(start.is_inside for start in starts.values()))
 
-def raw_cells(record: Column) -> Column:
-    """Split a record into its cells, still quoted; null if its quoting is broken."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_CELL}),"), 1)
-    return F.when(~record.contains('"'), F.split(record, ",")).when(
-        record.rlike(rf"\A{_CELL}(?:,{_CELL})*+\z"), quoted
-    )
+    def _undecodable(self, file: str, place: str) -> DamagedFileError:
+        return DamagedFileError(
+            f"{file} is not {self.encoding} text in {place}; "
+            "set the encoding that it was written in, for example windows-1252"
+        )
 
 
-def in_file_order(records: DataFrame, name: str) -> DataFrame:
-    """Number records from 1. Only blocks in which some lines are no records have to be sorted."""
-    blocks = records.groupBy(*_BLOCK).agg(
-        F.count("*").alias("size"), F.min("serial").alias("first"), F.max("serial").alias("last")
-    )
-    totals = materialize(in_order(blocks, [], _BLOCK, end=running_total("size")))
-    placed = lookup(records, totals, _BLOCK, "inner", spread_by="serial")
-    is_unbroken = F.col("size") == F.col("last") - F.col("first") + 1
-    rank = F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("serial"))
+def rejoined(pieces: DataFrame, line_end: str) -> DataFrame:
+    """Put the pieces of records together, and give them their cells."""
+    parts = F.sort_array(F.collect_list(F.struct("block", "piece")))["piece"]
     return (
-        placed.where(is_unbroken)
-        .withColumn(name, F.expr("end - last + serial"))
-        .union(placed.where(~is_unbroken).withColumn(name, F.col("end") - F.col("size") + rank))
-        .select(*records.columns, name)
+        pieces.groupBy("file", "number", "is_header")
+        .agg(F.min("block").alias("block"), F.array_join(parts, line_end).alias("piece"))
+        .select("file", "block", "number", "is_header", "piece")
+        .mapInArrow(csv_blocks.with_cells, csv_blocks.RECORDS)
+        .withColumn("piece", F.lit(None))
     )
 
 
-def _lines(spark: SparkSession, path: str, encoding: str, line_end: str) -> DataFrame:
-    line, data = F.col("value"), F.col("value").cast("binary")
-    if encoding.upper() == "UTF-16":
-        opening = spark.read.text(path).select(F.hex(F.substring(data, 1, 2))).first()
-        encoding = "UTF-16LE" if opening and opening[0] == "FFFE" else "UTF-16BE"
-    if encoding.upper() != "UTF-8":
-        line = F.ltrim(F.decode(data, encoding), F.lit(BYTE_ORDER_MARK))
-    return (
-        spark.read.option("encoding", encoding)
-        .text(path, lineSep=line_end)
-        .select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.make_valid_utf8(line).alias("line"),
-        )
+def _lines(spark: SparkSession, path: str, line_end: bytes) -> DataFrame:
+    # Latin-1 has one character for each byte, and so passes any line end on as it is.
+    reader = spark.read.option("encoding", "ISO-8859-1")
+    return reader.text(path, lineSep=line_end.decode("latin-1")).selectExpr(
+        "_metadata.file_path AS file", "_metadata.file_block_start AS block", "binary(value) AS line"
     )
 
 
-def _rejoined(lines: DataFrame, line_end: str) -> DataFrame:
-    """Put the lines of each record that has several together, in the place of the first."""
-    members = _lines_of_long_records(_switches(lines))
-    parts = F.sort_array(F.collect_list(F.struct("block", "serial", "line")))
-    joined = (
-        lines.join(members, "serial")
-        .groupBy("source", "file", "record")
-        .agg(
-            parts[0]["block"].alias("block"),
-            parts[0]["serial"].alias("serial"),
-            F.array_join(parts["line"], line_end).alias("line"),
-        )
-        .drop("record")
-    )
-    return lines.join(members, "serial", "anti").select(joined.columns).union(materialize(joined))
-
-
-def _switches(lines: DataFrame) -> DataFrame:
-    """List the lines that may open or close a value, and a mark on either `side` of every block."""
-    closes = (F.col("line").contains('"') & F.col("line").rlike(_CLOSES)).alias("closes")
-    switches = lines.select("file", "block", "serial", F.lit(0).alias("side"), "opens", closes)
-    ends = [{"serial": F.min("serial"), "side": -1}, {"serial": F.max("serial"), "side": 1}]
-    blocks = lines.groupBy("file", "block").agg(as_rows(ends).alias("ends"))
-    marks = blocks.select("file", "block", F.inline("ends"))
-    return materialize(union_all([switches.where("opens OR closes"), marks]))
-
-
-def _lines_of_long_records(switches: DataFrame) -> DataFrame:
-    """Give the `serial` of each line that shares its `record`, a number within the file."""
-    # A line that would both open and close flips the state; any other sets it, whatever it was.
-    is_outside = F.expr("(ifnull(setting, 0) + flips) % 2 = 0")
-    for name, measure in {
-        "flips": running_total(F.expr("if(opens AND closes, 1, 0)")),
-        "setting": latest_value(F.expr("if(opens != closes, int(opens) + flips, NULL)")),
-        "ended": running_total(is_outside.cast("int")),
-    }.items():
-        switches = in_order(switches, ["file"], ["block", "serial", "side"], **{name: measure})
-    record = (F.col("ended") - is_outside.cast("int")).alias("record")
-    parts = switches.groupBy("file", record, "block").agg(
-        F.min("serial").alias("first"),
-        F.max("serial").alias("last"),
-        F.bool_or(is_outside).alias("ends"),
-        F.bool_or(~is_outside).alias("runs_on"),
-    )
-    refusal = F.raise_error(F.expr("file || ' ends inside a quoted value'"))
-    serials = F.when(F.col("is_closed"), F.sequence("first", "last")).otherwise(refusal)
-    return materialize(
-        parts.where("runs_on")
-        .withColumn("is_closed", F.bool_or("ends").over(Window.partitionBy("file", "record")))
-        .select("record", F.explode(serials).alias("serial"))
-    )
+def _codec(spark: SparkSession, path: str, encoding: str) -> str:
+    """Name a codec that can decode each line by itself, which needs a known byte order."""
+    try:
+        codec = codecs.lookup(encoding).name.removesuffix("-sig")
+    except LookupError as error:
+        raise ValueError(*error.args) from None
+    if codec not in ("utf-16", "utf-32"):
+        return codec
+    first = _lines(spark, path, b"\n").where(F.col("block") == 0).first()
+    return f"{codec}-{'le' if first and first.line.startswith(codecs.BOM_LE) else 'be'}"
