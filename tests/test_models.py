@@ -2,6 +2,11 @@
 
 from datetime import datetime, timedelta
 
+import math
+import random
+from collections import Counter
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -105,6 +110,47 @@ def test_forty_thousand_categories_are_told_apart(spark):
     assert held_out.where("predicted_category = category").count() == 16_000
 
 
+def test_a_grid_of_categories_is_told_apart_by_words_that_each_fit_over_a_hundred(spark):
+    spelled = "translate(id div 2 {} 110, '0123456789', 'bcdfghjklm')".format
+    row, place = spelled("div"), spelled("%")
+    register = spark.range(2 * 110 * 110).selectExpr(
+        "id AS row_id",
+        "concat('kind ', id div 2) AS category",
+        f"concat('row', {row}, ' place', {place}) AS risk_description",
+    )
+    held_out = suggest_categories(register).where("split = 'test'")
+    assert held_out.where("predicted_category = category").count() == 4_840
+
+
+@pytest.mark.parametrize(("session", "head_size"), [("spark", 100), ("stressed", 2)])
+def test_pruning_picks_the_category_that_scoring_all_of_them_does(request, session, head_size):
+    chance = random.Random(0)
+    vocabulary = ["".join(letters) for letters in product("bcdfg", repeat=3)]
+    weights = [1 / rank for rank in range(1, len(vocabulary) + 1)]
+    risks = [
+        (f"kind {int(60 * chance.random() ** 2)}", set(chance.choices(vocabulary, weights, k=5)))
+        for _ in range(600)
+    ]
+    train = [risk for row_id, risk in enumerate(risks, start=1) if row_id % 5]
+    sizes = Counter(category for category, _ in train)
+    uses = Counter((word, category) for category, used in train for word in used)
+
+    def likelihood(category: str, used: set[str]) -> float:
+        prior = sizes[category] / len(train)
+        return prior * math.prod(1 + uses[word, category] / prior for word in used)
+
+    rows = [{"category": category, "risk_description": " ".join(used)} for category, used in risks]
+    register = frame(request.getfixturevalue(session), "risk_register", rows)
+    suggested = suggest_categories(register, head_size).orderBy("row_id").collect()
+    exact = 0
+    for row, (_, used) in zip(suggested, risks, strict=True):
+        every = [likelihood(category, used) for category in sizes]
+        assert likelihood(row.predicted_category, used) == pytest.approx(max(every), rel=1e-5)
+        assert 0 < row.confidence <= max(every) / sum(every) + 1e-5
+        exact += row.confidence == pytest.approx(max(every) / sum(every), abs=1e-5)
+    assert (exact == len(risks)) == (head_size >= len(sizes))
+
+
 @pytest.mark.parametrize(("category", "suggestion"), [("Only", "only"), (None, None)])
 def test_categories_with_one_label_or_none(spark, category, suggestion):
     register = frame(spark, "risk_register", [{"category": category}, {"category": None}])

@@ -1,34 +1,35 @@
 """Suggesting a category for a risk from the words of its description.
 
-The model is naive Bayes, held in a table and applied by a join, so it takes any number of words and
-categories.
+The model is naive Bayes. It keeps the count of every word in every category, in a table, and the
+best category is found exactly, so it takes any number of words and categories.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmark.functions.text import folded, words
 from tickmark.operators.learning import TRAIN, split_by_row_id
+from tickmark.plans.best_match import HEAD_SIZE, SCORE, best_labels
 from tickmark.plans.skew import lookup
 from tickmark.plans.staging import materialize, materialize_measured
 
-# A word speaks for the categories that have at least this share of the rows using it. A word that
-# is spread more thinly than that tells nothing, and is joined to no category.
-_TELLING_SHARE = 0.01
 
-
-def suggest_categories(register: DataFrame) -> DataFrame:
+def suggest_categories(register: DataFrame, head_size: int = HEAD_SIZE) -> DataFrame:
     """Predict a category, with a confidence, for every row of a register.
 
     The model learns from four in five labelled rows; the fifth shows how often it is right. A
-    description without a telling word gets the commonest category.
+    description without a known word gets the commonest category. The confidence is the model's
+    probability, or a lower bound on it if a word is used in more than `head_size` categories. That
+    number changes no prediction.
     """
     category = F.nullif(folded("category"), F.lit(""))
-    rows = register.select(
-        "row_id",
-        F.when(category.isNull(), "unlabelled").otherwise(split_by_row_id()).alias("split"),
-        category.alias("category"),
-        F.sort_array(F.array_distinct(words("risk_description"))).alias("words"),
+    rows = materialize(
+        register.select(
+            "row_id",
+            F.when(category.isNull(), "unlabelled").otherwise(split_by_row_id()).alias("split"),
+            category.alias("category"),
+            F.sort_array(F.array_distinct(words("risk_description"))).alias("words"),
+        ).withColumn("key", F.unhex(F.md5(F.to_json("words"))))
     )
     train = rows.where(F.col("split") == TRAIN)
     sizes, seen = materialize_measured(
@@ -39,55 +40,29 @@ def suggest_categories(register: DataFrame) -> DataFrame:
     )
     n_train = seen["rows"] or 1
     priors = sizes.select("category", (F.col("size") / n_train).alias("prior"))
-    best = materialize(_best_categories(rows.select("words").distinct(), _votes(train, priors)))
+    terms = rows.select("key", "words").distinct().select("key", F.explode("words").alias("term"))
+    best = materialize(best_labels(terms, _gains(train, priors), head_size))
     commonest = F.lit(seen["commonest"]).cast("string")
     confidence = F.coalesce("confidence", F.lit((seen["most"] or 0) / n_train))
-    return lookup(rows, best, ["words"]).select(
+    return lookup(rows, best, ["key"]).select(
         "row_id",
         "split",
         "category",
-        F.coalesce("best", commonest).alias("predicted_category"),
+        F.coalesce("label", commonest).alias("predicted_category"),
         F.round(confidence, 6).alias("confidence"),
     )
 
 
-def _votes(train: DataFrame, priors: DataFrame) -> DataFrame:
-    """List the categories that each word speaks for, with the log of how much it favours them."""
-    used = train.select("category", F.explode("words").alias("word"))
-    uses = materialize(used.groupBy("word", "category").count())
-    totals = materialize(uses.groupBy("word").agg(F.sum("count").alias("total")))
-    telling = lookup(uses, totals, ["word"], spread_by="category").where(
-        F.col("count") >= F.col("total") * _TELLING_SHARE
-    )
-    # As a decimal, a sum of these does not depend on the order of its terms.
-    lift = F.expr("CAST(ln((count + prior) / (total + 1) / prior) AS decimal(8,5)) AS lift")
-    return materialize(
-        lookup(telling, priors, ["category"], spread_by="word")
-        .groupBy("word")
-        .agg(F.collect_list(F.struct("category", "prior", lift)).alias("votes"))
-    )
-
+def _gains(train: DataFrame, priors: DataFrame) -> DataFrame:
+    """Give the log of how much more a word favours a category than one that never used it.
 
-def _best_categories(descriptions: DataFrame, votes: DataFrame) -> DataFrame:
-    """Give each set of `words` that has a telling one its `best` category and a `confidence`."""
-    keyed = materialize(descriptions.withColumn("key", F.unhex(F.md5(F.to_json("words")))))
-    spoken = keyed.select("key", F.explode("words").alias("word"))
-    own = Window.partitionBy("key")
-    # A word that is silent on a category leaves it at most the telling share.
-    silence = F.log(F.least(F.lit(1.0), _TELLING_SHARE / F.col("prior")))
-    score = F.log("prior") + F.sum("lift") + (F.col("telling") - F.count("*")) * silence
-    return (
-        lookup(spoken, votes, ["word"], "inner", spread_by="key")
-        .withColumn("telling", F.count("*").over(own))
-        .select("key", "telling", F.inline("votes"))
-        .groupBy("key", "telling", "category", "prior")
-        .agg(score.alias("score"))
-        .withColumn("behind", F.max("score").over(own) - F.col("score"))
-        .groupBy("key")
-        .agg(
-            F.min(F.struct("behind", "category"))["category"].alias("best"),
-            (1 / F.sum(F.exp(-F.col("behind")))).alias("confidence"),
-        )
-        .join(keyed, "key")
-        .drop("key")
+    Each word is smoothed by one more use, shared out among the categories by their priors.
+    """
+    used = train.select("category", F.explode("words").alias("term"))
+    uses = materialize(used.groupBy("term", "category").count())
+    return lookup(uses, priors, ["category"], spread_by="term").selectExpr(
+        "term",
+        "category AS label",
+        f"CAST(ln(prior) AS {SCORE}) AS log_prior",
+        f"CAST(log1p(count / prior) AS {SCORE}) AS gain",
     )
