@@ -4,10 +4,10 @@ import shutil
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import days_ago, tuples, write_file
+from tests.builders import days_ago, frame, tuples, write_file, write_folder
 from tests.comparison import assert_matches_sql, run_sql, statement
 from tickmark.catalog import QUERIES
 from tickmark.functions.sql import fold
@@ -16,6 +16,7 @@ from tickmark.operators.receivables.feed import LedgerTable
 from tickmark.period import FOLLOW_UP
 from tickmark.sources.tables import stream_table
 from tickmark.streaming.intake import IntakeMonitor
+from tickmark.streaming.monitor import Monitor
 from tickmark.streaming.sign_ins import MfaGapMonitor
 
 STREAMED_TABLES = {
@@ -104,25 +105,52 @@ def test_two_dates_keep_their_own_summaries_in_one_folder(spark, tmp_path):
     assert dormant("2026-06-30") == {("Dormant Account", 2)}
 
 
-def test_a_batch_of_ten_rows_reads_only_their_part_of_the_stored_table(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-
-    def run(number: int, rows: list[dict]) -> set:
-        write_file(tmp_path / "risk_register.parquet" / f"{number}.parquet", "risk_register", rows)
-        cells = QUERIES["stream_risk_heat_map"](session, str(tmp_path), f"{tmp_path}/out")
-        return tuples(cells.where("risks > 0"), "likelihood", "risks")
-
-    assert run(0, [{}] * 8_000) == {(2, 8_000)}
-    moved = [f"K{number:03d}" for number in range(1, 11)]
-    stored = set(tmp_path.glob("out/risks/*/0*/**/*.parquet"))
-    needed = {
-        file
-        for file in tmp_path.glob("out/risks/snapshots/**/*.parquet")
-        if set(moved) & set(pq.ParquetFile(file).read()["risk_id"].to_pylist())
-    }
-    assert len(needed) <= 10 < len(stored) / 3
-    for file in stored - needed:
-        file.write_text("Spoilt on purpose, so that reading it would fail.")
-    later = [{"row_id": 9_000, "risk_id": risk_id, "likelihood": "5"} for risk_id in moved]
-    assert run(1, later) == {(2, 7_990), (5, 10)}
+# For each monitor with keys of its own, the columns that give an ordinary row the key `id`.
+KEYED = {
+    "stream_access_summary": {"user_id": "string(id)"},
+    "stream_account_dormancy": {"user_id": "string(id)", "event_id": "serial"},
+    "stream_ar_customer_exposure": {
+        "invoice_number": "string(id)",
+        "customer": "string(id + run)",
+        "update_id": "serial",
+    },
+    "stream_export_intake": {"file_name": "string(id)", "file_id": "serial"},
+    "stream_risk_heat_map": {"risk_id": "string(id)", "row_id": "serial"},
+}
+
+
+@pytest.mark.parametrize("name", KEYED)
+def test_a_batch_reads_no_more_when_ten_times_the_keys_are_stored(spark, tmp_path, monkeypatch, name):
+    table, started, start = STREAMED_TABLES[name], [], Monitor.start
+    write_file(tmp_path / "receivables.parquet", "receivables", [])
+
+    def watched(*arguments):
+        started.append(start(*arguments))
+        return started[-1]
+
+    def bytes_read(run: int, first: int, stop: int) -> int:
+        ids = spark.range(first, stop).selectExpr("id", f"{run} AS run", f"4 * id + {run} AS serial")
+        rows = ids.crossJoin(frame(spark, table, [{}]))
+        keyed = rows.withColumns({column: F.expr(value) for column, value in KEYED[name].items()})
+        keyed.drop(*ids.columns).write.mode("append").parquet(f"{tmp_path}/{table}.parquet")
+        for stored in tmp_path.glob("out/**/commits/*/*.parquet"):
+            stored.write_text("Spoilt on purpose, so that reading it would fail.")
+        QUERIES[name](spark, str(tmp_path), output=f"{tmp_path}/out")
+        states = started[-1].lastProgress.stateOperators
+        return sum(state.customMetrics["rocksdbTotalBytesRead"] for state in states)
+
+    monkeypatch.setattr(Monitor, "start", watched)
+    bytes_read(0, 0, 10_000)
+    among_few = bytes_read(1, 0, 10_000)
+    bytes_read(2, 10_000, 100_000)
+    among_many = bytes_read(3, 10_000, 20_000)
+    assert 0 < among_many <= 1.1 * among_few
+
+
+def test_one_update_replaces_a_number_that_thousands_of_customers_share(spark, tmp_path):
+    shared = [{"invoice_number": "TBC", "customer": f"C{n}", "balance": "5"} for n in range(2_500)]
+    kept = {"invoice_number": None, "customer": "C7", "balance": "-2"}
+    update = {"invoice_number": "TBC", "customer": "C7", "balance": "9", "status": "Open"}
+    data = write_folder(tmp_path, receivables=[*shared, kept], receivable_updates=[update])
+    exposure = QUERIES["stream_ar_customer_exposure"](spark, data)
+    assert tuples(exposure.drop("overdue_balance")) == {("C7", 2, 7, 9)}

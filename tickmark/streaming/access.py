@@ -1,12 +1,13 @@
 """Live counts of access findings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickmark.operators.access.findings import finding_counts
 from tickmark.operators.access.policy import STANDARD_POLICY, AccessPolicy
 from tickmark.period import Moment, as_date
 from tickmark.sources.keyed_table import KeyedTable
-from tickmark.streaming.monitor import UpsertingMonitor, adjust_totals
+from tickmark.streaming.monitor import UpsertingMonitor, signed_changes, signed_total
 
 _GROUP = ("system", "finding_type", "severity")
 _SUMMARY = "system string, finding_type string, severity string, findings bigint"
@@ -15,9 +16,9 @@ _SUMMARY = "system string, finding_type string, severity string, findings bigint
 class AccessSummaryMonitor(UpsertingMonitor):
     """Counts findings per system, type and severity while entitlements stream in.
 
-    A stream allows one aggregation, so a single one keeps both the counts of row findings and the
-    number of records of every account. An account becomes one finding with its second record. What
-    is dormant depends on the as-of date, so each date has a folder of its own.
+    One aggregation keeps both the counts of row findings and the number of records of every
+    account, which becomes one finding with its second record. What is dormant depends on the as-of
+    date, so each date has a folder of its own.
     """
 
     def __init__(
@@ -30,9 +31,6 @@ class AccessSummaryMonitor(UpsertingMonitor):
         super().__init__(spark, f"{location}/{as_date(as_of)}")
         self.as_of = as_of
         self.policy = policy
-        self._tallies = KeyedTable(
-            spark, f"{self.location}/tallies", f"user_id string, {_SUMMARY}", ("user_id", *_GROUP)
-        )
         self._summary = KeyedTable(spark, f"{self.location}/summary", _SUMMARY, _GROUP)
 
     def read(self) -> DataFrame:
@@ -40,9 +38,9 @@ class AccessSummaryMonitor(UpsertingMonitor):
         return self._summary.read()
 
     def _changes(self, stream: DataFrame) -> DataFrame:
-        return finding_counts(stream, self.as_of, self.policy)
+        counts = finding_counts(stream, self.as_of, self.policy)
+        findings = signed_total(F.col("findings")).alias("findings")
+        return signed_changes(counts, ("user_id", *_GROUP)).groupBy(*_GROUP).agg(findings)
 
     def _commit(self, batch: DataFrame, number: int) -> None:
-        new = self._tallies.commit(batch, number)
-        old = self._tallies.read(before=number, keys_of=new)
-        adjust_totals(self._summary, new.drop("user_id"), old.drop("user_id"), number)
+        self._summary.commit(batch, number)

@@ -3,12 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmark.operators.intake.deliveries import (
-    DELIVERY_ORDER,
-    Quarantine,
-    is_accepted,
-    stored_verdicts,
-)
+from tickmark.operators.intake.deliveries import DELIVERY_ORDER, Quarantine, is_accepted, judge
+from tickmark.plans.staging import materialize
 from tickmark.sources.keyed_table import KeyedTable
 from tickmark.streaming.monitor import UpsertingMonitor
 
@@ -38,24 +34,23 @@ class IntakeMonitor(UpsertingMonitor):
             "latest_accepted.record_count",
         )
 
-    def _commit(self, batch: DataFrame, number: int) -> None:
-        judged = stored_verdicts(batch)
-        self.quarantine.add(judged, number)
-        counted = F.struct(*DELIVERY_ORDER, "record_count")
-        entries = judged.select(
-            *_FILE,
-            F.lit(1).alias("deliveries"),
-            (~is_accepted()).cast("int").alias("refused"),
-            F.struct(*DELIVERY_ORDER, "verdict").alias("latest"),
-            F.when(is_accepted(), counted).alias("latest_accepted"),
+    def _changes(self, stream: DataFrame) -> DataFrame:
+        """Give the changed lines of the register, and beside them a row for each `refusal`."""
+        judged, counted = judge(stream), F.struct(*DELIVERY_ORDER, "record_count")
+        copies = F.when(is_accepted(), F.lit([False])).otherwise(F.lit([False, True]))
+        return (
+            judged.withColumn("is_refusal", F.explode(copies))
+            .groupBy(*_FILE, F.expr("if(is_refusal, struct(file_id), NULL) AS refused_file"))
+            .agg(
+                F.count("*").alias("deliveries"),
+                F.count_if(~is_accepted()).alias("refused"),
+                F.max(F.struct(*DELIVERY_ORDER, "verdict")).alias("latest"),
+                F.max(F.when(is_accepted(), counted)).alias("latest_accepted"),
+                F.first(F.when(F.col("is_refusal"), F.struct(*judged.columns))).alias("refusal"),
+            )
         )
-        arrived = _per_file(entries)
-        standing = self._register.read(before=number, keys_of=arrived)
-        self._register.commit(_per_file(standing.unionByName(arrived)), number)
 
-
-def _per_file(entries: DataFrame) -> DataFrame:
-    return entries.groupBy(*_FILE).agg(
-        *(F.sum(name).alias(name) for name in ("deliveries", "refused")),
-        *(F.max(name).alias(name) for name in ("latest", "latest_accepted")),
-    )
+    def _commit(self, batch: DataFrame, number: int) -> None:
+        changed = materialize(batch)
+        self.quarantine.add(changed.where("refusal IS NOT NULL").select("refusal.*"), number)
+        self._register.commit(changed.where("refusal IS NULL"), number)

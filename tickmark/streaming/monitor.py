@@ -1,16 +1,15 @@
 """What all monitors share: starting and resuming, and keeping totals without recounting."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickmark.plans.staging import materialize, staging_scope
-from tickmark.sources.keyed_table import KeyedTable
+from tickmark.plans.staging import staging_scope
 from tickmark.storage import is_local
 
 # State grows with the data, so it is kept off the heap unless the session has chosen otherwise.
@@ -19,6 +18,8 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Spark fears that chained aggregates lose late rows to a watermark, but no monitor sets one.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 _starting = Lock()
 
@@ -72,7 +73,8 @@ class Monitor(ABC):
 class UpsertingMonitor(Monitor):
     """A monitor that commits each batch to keyed tables under the batch's number.
 
-    A batch reads only earlier versions, so its replay after a failure writes the same rows again.
+    What it knows of each key is in Spark's state store, so a batch looks up and writes only its own
+    keys. Its replay after a failure writes the same rows again.
     """
 
     def _changes(self, stream: DataFrame) -> DataFrame:
@@ -107,18 +109,25 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     )
 
 
-def accumulate(
-    totals: KeyedTable, entries: DataFrame, version: int, greatest: Collection[str] = ()
-) -> None:
-    """Add entries to stored totals, writing only their keys; some columns keep the `greatest`."""
-    measures = [name for name in totals.schema.names if name not in totals.keys]
-    combined = [(F.max if name in greatest else F.sum)(name).alias(name) for name in measures]
-    changes = materialize(entries.groupBy(*totals.keys).agg(*combined))
-    standing = totals.read(before=version, keys_of=changes)
-    totals.commit(standing.unionByName(changes).groupBy(*totals.keys).agg(*combined), version)
+def signed_changes(changed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each row of a streaming aggregate a `sign` of 1, and the row that it replaces one of -1.
+
+    Totals over the signed rows then follow the aggregate without reading anything stored. A key's
+    other columns, taken in order, must never decrease. An aggregate tells only its new value, so the
+    state keeps the last two in slots that take turns.
+    """
+    row = F.struct(*changed.drop(*keys).columns)
+    numbered = changed.groupBy(*keys).agg(F.count("*").alias("turn"), F.max(row).alias("row"))
+    slots = (F.max(F.when(F.col("turn") % 2 == slot, F.col("row"))) for slot in (0, 1))
+    newest_first = F.sort_array(F.array_compact(F.array(*slots)), asc=False)
+    return (
+        numbered.groupBy(*keys)
+        .agg(newest_first.alias("rows"))
+        .select(*keys, F.posexplode("rows").alias("age", "row"))
+        .select(*keys, "row.*", (1 - 2 * F.col("age")).alias("sign"))
+    )
 
 
-def adjust_totals(totals: KeyedTable, added: DataFrame, removed: DataFrame, version: int) -> None:
-    """Add some subtotals to stored totals and take others away."""
-    negated = {name: -F.col(name) for name in removed.columns if name not in totals.keys}
-    accumulate(totals, added.unionByName(removed.withColumns(negated)), version)
+def signed_total(value: Column) -> Column:
+    """Sum a value over `signed_changes`."""
+    return F.sum(F.when(F.col("sign") > 0, value).otherwise(-value))

@@ -1,30 +1,41 @@
 """Live customer balances from the ledger's change feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from tickmark.functions.numbers import TOTAL, total
-from tickmark.operators.receivables.customers import overdue_total, positive_total
-from tickmark.operators.receivables.feed import LedgerTable
-from tickmark.operators.receivables.ledger import aged_open_items, is_open
+from tickmark.functions.numbers import TOTAL
+from tickmark.functions.text import is_blank
+from tickmark.operators.receivables.feed import POSTING_ORDER, LedgerTable, numbered_updates
+from tickmark.operators.receivables.ledger import clean_with_key, is_open, with_aging
 from tickmark.period import Moment, as_date
+from tickmark.plans.frames import union_all
+from tickmark.plans.ordering import in_order, running_total
+from tickmark.plans.staging import materialize, staging_scope
 from tickmark.sources.keyed_table import KeyedTable
-from tickmark.streaming.monitor import UpsertingMonitor, adjust_totals
+from tickmark.sources.sinks import write_table
+from tickmark.storage import glob_escaped, is_complete
+from tickmark.streaming.monitor import UpsertingMonitor, signed_changes, signed_total
+
+CUSTOMERS_PER_PAGE = 1_000
+
+_PAGE = ("invoice_key", "page")
+_MEASURES = ("invoice_count", "total_balance", "positive_balance", "overdue_balance")
 
 
 class ExposureMonitor(UpsertingMonitor):
     """Keeps each customer's open and overdue balance, starting from an opening ledger.
 
     An update takes the invoice's old state off its old customer and adds the new state to the new
-    one. What is overdue depends on the as-of date, so each date has a folder of its own.
+    one. The opening ledger enters as the oldest state of its invoices. There one number can stand
+    under any number of customers, so it is kept in pages. What is overdue depends on the as-of
+    date, so each date has a folder of its own.
     """
 
     def __init__(self, spark: SparkSession, location: str, opening: DataFrame, as_of: Moment):
         self.as_of = as_date(as_of)
         super().__init__(spark, f"{location}/{self.as_of}")
         self.opening = opening
-        self.ledger = LedgerTable(spark, self.location)
+        self.quarantine = LedgerTable(spark, self.location).quarantine
         schema = f"""customer string, invoice_count bigint, total_balance {TOTAL},
             positive_balance {TOTAL}, overdue_balance {TOTAL}"""
         self._exposure = KeyedTable(spark, f"{self.location}/exposure", schema, ["customer"])
@@ -33,29 +44,60 @@ class ExposureMonitor(UpsertingMonitor):
         """Return the balances of every customer who has an open item."""
         return self._exposure.read().where(F.col("invoice_count") > 0)
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Write the opening state as version 0, unless an earlier run did, then follow the feed."""
-        # Closed rows add nothing to a balance, and an update needs no row to replace.
-        self.ledger.open(self.opening, keep=is_open())
-        if not self._exposure.next_version():
-            self._exposure.commit(self._balances(self.ledger.read()))
-        return super().start(stream, every)
+    def _changes(self, stream: DataFrame) -> DataFrame:
+        """Give the changed balances, and beside them a row for each `unnumbered` update."""
+        opening, last_pages = self._opening_pages()
+        items = F.when(is_open() & (F.col("page") == 0), F.array(self._item()))
+        updates = (
+            self._measured(numbered_updates(stream))
+            .join(last_pages, "invoice_key", "left")
+            .withColumn("page", F.explode(F.sequence(F.lit(0), F.zeroifnull("last_page"))))
+            .select(*_PAGE, F.struct(*POSTING_ORDER).alias("posted"), items.alias("items"))
+        )
+        states = union_all([opening, updates]).groupBy(*_PAGE)
+        balances = (
+            signed_changes(states.agg(F.max(F.struct("posted", "items")).alias("latest")), _PAGE)
+            .select("sign", F.inline("latest.items"))
+            .groupBy("customer")
+            .agg(*(signed_total(F.col(name)).alias(name) for name in _MEASURES))
+        )
+        unnumbered = stream.where(is_blank("invoice_number"))
+        return union_all([balances, unnumbered.select(F.struct("*").alias("unnumbered"))])
 
     def _commit(self, batch: DataFrame, number: int) -> None:
-        version = number + 1
-        applied = self.ledger.merge(batch, version)
-        new = applied.where(~F.col("is_deleted"))
-        old = self.ledger.read(before=version, keys_of=applied)
-        adjust_totals(self._exposure, self._balances(new), self._balances(old), version)
+        changed = materialize(batch)
+        unnumbered = changed.where("unnumbered IS NOT NULL").select("unnumbered.*")
+        self.quarantine.commit(unnumbered.distinct(), number)
+        self._exposure.commit(changed.where("unnumbered IS NULL"), number)
 
-    def _balances(self, invoices: DataFrame) -> DataFrame:
+    def _opening_pages(self) -> tuple[DataFrame, DataFrame]:
+        """Store the opening ledger once. Give its pages as a stream, and any invoice's last page."""
+        pages, last_pages = f"{self.location}/opening", f"{self.location}/last_pages"
+        if not is_complete(self.spark, last_pages):
+            with staging_scope(self.spark):
+                further = write_table(self._paged(), pages).read().where(F.col("page") > 0)
+            write_table(further.groupBy("invoice_key").agg(F.expr("max(page) last_page")), last_pages)
+        schema = self.spark.read.parquet(glob_escaped(pages)).schema
+        stream = self.spark.readStream.schema(schema).parquet(glob_escaped(pages))
+        return stream, self.spark.read.parquet(glob_escaped(last_pages))
+
+    def _paged(self) -> DataFrame:
+        subtotals = materialize(
+            self._measured(clean_with_key(self.opening).where(is_open()))
+            .groupBy("invoice_key", "customer")
+            .agg(*(F.sum(name).alias(name) for name in _MEASURES))
+        )
         return (
-            aged_open_items(invoices, self.as_of)
-            .groupBy("customer")
-            .agg(
-                F.count("*").alias("invoice_count"),
-                total("balance").alias("total_balance"),
-                positive_total().alias("positive_balance"),
-                overdue_total().alias("overdue_balance"),
-            )
+            in_order(subtotals, ["invoice_key"], ["customer"], place=running_total(F.lit(1)))
+            .groupBy("invoice_key", F.expr(f"(place - 1) div {CUSTOMERS_PER_PAGE} AS page"))
+            .agg(F.collect_list(self._item()).alias("items"))
         )
+
+    def _measured(self, invoices: DataFrame) -> DataFrame:
+        owed = F.greatest("balance", F.lit(0))
+        overdue = F.when(F.col("is_overdue"), owed).otherwise(0)
+        values = F.lit(1), F.col("balance"), owed, overdue
+        return with_aging(invoices, self.as_of).withColumns(dict(zip(_MEASURES, values)))
+
+    def _item(self) -> Column:
+        return F.struct("customer", *_MEASURES).cast(self._exposure.schema)

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from tickmark.functions.text import trimmed_or_null
 from tickmark.operators.risk.heat_map import all_cells, cell_columns
-from tickmark.operators.risk.scoring import AXES, is_high_or_critical, residual_total, score_risks
-from tickmark.plans.frames import latest_per_key, zero_filled
-from tickmark.plans.staging import materialize
+from tickmark.operators.risk.scoring import AXES, is_high_or_critical, score_risks
+from tickmark.plans.frames import zero_filled
 from tickmark.sources.keyed_table import KeyedTable
-from tickmark.streaming.monitor import UpsertingMonitor, adjust_totals
+from tickmark.streaming.monitor import UpsertingMonitor, signed_changes, signed_total
 
 
 class HeatMapMonitor(UpsertingMonitor):
@@ -17,33 +16,30 @@ class HeatMapMonitor(UpsertingMonitor):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        cell = "likelihood int, impact int"
-        assessment = "risk_id string, row_id bigint, residual_score double, residual_rating string"
-        totals = "risks bigint, high_or_critical bigint, residual_total decimal(20,1)"
-        self._risks = KeyedTable(spark, f"{location}/risks", f"{cell}, {assessment}", ["risk_id"])
-        self._cells = KeyedTable(spark, f"{location}/heat_map", f"{cell}, {totals}", AXES)
+        schema = """likelihood int, impact int, risks bigint, high_or_critical bigint,
+            residual_total decimal(20,1)"""
+        self._cells = KeyedTable(spark, f"{location}/heat_map", schema, AXES)
 
     def read(self) -> DataFrame:
         """Return the number and residual size of the risks in each of the 25 cells."""
         return zero_filled(all_cells(self.spark), self._cells.read())
 
-    def _commit(self, batch: DataFrame, number: int) -> None:
-        assessments = score_risks(batch).select(
-            *cell_columns(),
-            trimmed_or_null("risk_id").alias("risk_id"),
-            "row_id",
-            "residual_score",
-            "residual_rating",
+    def _changes(self, stream: DataFrame) -> DataFrame:
+        measures = {
+            "risks": F.lit(1),
+            "high_or_critical": is_high_or_critical().cast("int"),
+            "residual_total": F.col("residual_score").cast("decimal(3,1)"),
+        }
+        named = (measure.alias(name) for name, measure in measures.items())
+        latest = (
+            score_risks(stream)
+            .groupBy(trimmed_or_null("risk_id").alias("risk_id"))
+            .agg(F.max(F.struct("row_id", *cell_columns(), *named)).alias("latest"))
+            .dropna(subset="risk_id")
         )
-        latest = latest_per_key(assessments.dropna(subset="risk_id"), ["risk_id"], ["row_id"])
-        new = self._risks.merge(materialize(latest), ["row_id"], number)
-        old = self._risks.read(before=number, keys_of=new)
-        adjust_totals(self._cells, _cell_totals(new), _cell_totals(old), number)
-
-
-def _cell_totals(risks: DataFrame) -> DataFrame:
-    return risks.groupBy(*AXES).agg(
-        F.count("*").alias("risks"),
-        F.count_if(is_high_or_critical()).alias("high_or_critical"),
-        residual_total().alias("residual_total"),
-    )
+        totals = (signed_total(F.col(name)).alias(name) for name in measures)
+        changes = signed_changes(latest, ["risk_id"]).select("latest.*", "sign")
+        return changes.groupBy(*AXES).agg(*totals)
+
+    def _commit(self, batch: DataFrame, number: int) -> None:
+        self._cells.commit(batch, number)

@@ -15,7 +15,7 @@ from tickmark.period import Moment
 from tickmark.plans.skew import lookup
 from tickmark.plans.staging import materialize
 from tickmark.sources.keyed_table import KeyedTable
-from tickmark.streaming.monitor import UpsertingMonitor, accumulate, first_deliveries
+from tickmark.streaming.monitor import UpsertingMonitor, first_deliveries
 
 
 class DormancyMonitor(UpsertingMonitor):
@@ -45,11 +45,14 @@ class DormancyMonitor(UpsertingMonitor):
         )
 
     def _changes(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(account_sign_ins(stream), "event_id")
+        return (
+            first_deliveries(account_sign_ins(stream), "event_id")
+            .groupBy(*ACCOUNT)
+            .agg(F.count("*").alias("sign_ins"), F.max("event_time").alias("last_login"))
+        )
 
     def _commit(self, batch: DataFrame, number: int) -> None:
-        entries = batch.withColumns({"sign_ins": F.lit(1), "last_login": F.col("event_time")})
-        accumulate(self._accounts, entries, number, greatest=["last_login"])
+        self._accounts.commit(batch, number)
 
 
 class MfaGapMonitor(UpsertingMonitor):
@@ -68,15 +71,18 @@ class MfaGapMonitor(UpsertingMonitor):
     def _changes(self, stream: DataFrame) -> DataFrame:
         day = F.col("event_time").cast("date").alias("event_date")
         kept = ("event_id", day, *folded_columns("system"), "mfa_used")
-        return first_deliveries(stream.where(succeeded()).select(*kept), "event_id")
+        return (
+            first_deliveries(stream.where(succeeded()).select(*kept), "event_id")
+            .groupBy(*self._days.keys)
+            .agg(
+                F.count("*").alias("sign_ins"),
+                F.count_if(~F.col("mfa_used")).alias("without_mfa"),
+                F.count_if(F.isnull("mfa_used")).alias("mfa_unknown"),
+            )
+        )
 
     def _commit(self, batch: DataFrame, number: int) -> None:
-        counts = {
-            "sign_ins": F.lit(1),
-            "without_mfa": F.when(~F.col("mfa_used"), 1).otherwise(0),
-            "mfa_unknown": F.isnull("mfa_used").cast("int"),
-        }
-        accumulate(self._days, batch.withColumns(counts), number)
+        self._days.commit(batch, number)
 
 
 class LeaverSignInMonitor(UpsertingMonitor):
