@@ -1,6 +1,7 @@
 """Repeated passages, against searches that try every position."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from hashlib import sha256
 
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, passes_on_clashing_columns, prose, with_clashing_columns
 from tickmark.llm.queries import repeated_passages
-from tickmark.llm.repeat_groups import repeat_groups
+from tickmark.llm.repeat_groups import repeat_groups, shared_passages
 from tickmark.llm.repeats import remove_repeats
 from tickmark.llm.suffix_array import Fragment, maximal_repeats
 from tickmark.llm.tables import read_table
@@ -141,7 +142,54 @@ def test_every_group_is_maximal_and_every_repeated_window_has_its_group(stressed
         assert times == 1 or any(window in text and len(groups[text]) == times for text in groups)
 
 
+def passages_by_brute_force(texts: dict[int, str | None], size: int) -> set[tuple]:
+    """Widen every window of words that two documents have, for as long as all its places agree."""
+    found = {key: list(re.finditer(rb"\S+", (text or "").encode())) for key, text in texts.items()}
+    # A word of its own at either end of each text stops the widening.
+    words = {key: [*(word[0] for word in own), key] for key, own in found.items()}
+    windows, groups = defaultdict(list), defaultdict(list)
+    for key, own in words.items():
+        for at in range(len(own) - size):
+            windows[hash(tuple(own[at : at + size]))].append((key, at))
+    for places in windows.values():
+        layout = tuple((key, at - places[0][1]) for key, at in places)
+        start, stop = places[0][1], places[0][1] + size
+        if places[0][0] == places[-1][0] or any(a <= start < b for a, b in groups[layout]):
+            continue
+        while len({words[key][start + shift - 1] for key, shift in layout}) == 1:
+            start -= 1
+        while len({words[key][stop + shift] for key, shift in layout}) == 1:
+            stop += 1
+        groups[layout].append((start, stop))
+    passages = set()
+    for layout, spans in groups.items():
+        for a, b in spans:
+            at = [(key, found[key][a + d].start(), found[key][b + d - 1].end()) for key, d in layout]
+            passages |= {(*place, b - a, len(dict(layout)), min(at)) for place in at}
+    return passages
+
+
+def described(passages: dict[int, list]) -> set[tuple]:
+    """List passages by document, with the first place of each group in place of its id."""
+    rows = sorted((key, *each) for key, own in passages.items() for each in own)
+    firsts = {row[4]: row[:3] for row in reversed(rows)}
+    assert len(set(rows)) == len(rows)
+    return {(*row[:4], row[5], firsts[row[4]]) for row in rows}
+
+
+def test_shared_passages_of_odd_and_crowded_documents(stressed):
+    chance, base, own = random.Random(0), prose(0, 40).split(), prose(1, 20)
+    texts = [None, "", f"{own} and {own}", "  é\t" + "\n".join(base), "la " * 40, "la " * 15]
+    texts += [" ".join([*base[:at], "x", *base[at + 1 :]]) for at in chance.sample(range(40), 25)]
+    texts += [" ".join(chance.choices(["a", "b"], [3, 1], k=40)) for _ in range(15)]
+    docs = documents(stressed, [*enumerate(texts), (2, texts[2]), (3, texts[3])])
+    found = shared_passages(with_clashing_columns(docs), 10, bucket_limit=8).collect()
+    expected = passages_by_brute_force(dict(enumerate(texts)), 10)
+    assert described({row.key.doc_id: row.passages for row in found}) == expected
+
+
 def test_no_documents_and_clashing_columns(spark):
+    assert shared_passages(documents(spark, [])).collect() == []
     assert remove_repeats(documents(spark, [])).collect() == []
     docs = with_clashing_columns(documents(spark, [prose(1, 100)] * 2), "kept")
     assert passes_on_clashing_columns(remove_repeats(docs))
@@ -154,4 +202,12 @@ def test_the_query_agrees_with_brute_force(spark, sample_dir):
         for doc, (kept, runs) in zip(docs, kept_by_brute_force([doc.text for doc in docs], 400))
         for size in [len(doc.text.encode())]
     ]
-    assert sorted(map(tuple, repeated_passages(spark, sample_dir).collect())) == sorted(expected)
+    found = sorted(repeated_passages(spark, sample_dir).collect())
+    assert [row[:5] for row in found] == sorted(expected)
+
+    shared = passages_by_brute_force({doc.doc_id: doc.text for doc in docs}, 50)
+    assert described({row.doc_id: row.passages for row in found}) == shared
+    for row in found:
+        own = [each for each in shared if each[0] == row.doc_id]
+        covered = {at for _, start, stop, *_ in own for at in range(start, stop)}
+        assert row[5:8] == (bool(own), len(covered), len({each[-1] for each in own}))

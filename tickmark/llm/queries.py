@@ -10,23 +10,43 @@ from pyspark.sql import functions as F
 from tickmark.llm import decontamination, licences, main_text, pieces, quality, repeats, simhash
 from tickmark.llm.known_licences import known_licences
 from tickmark.llm.minhash import MinHashSettings, similar_classes
-from tickmark.llm.rows import text_of
+from tickmark.llm.repeat_groups import shared_passages
+from tickmark.llm.rows import document_key, text_of
 from tickmark.llm.secret_scan import PATTERN_KINDS, find_secrets, learn_formats
 from tickmark.llm.tables import read_table
 from tickmark.plans.staging import materialize
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure what each document loses when all repeats of 400 bytes or more are cut out."""
+    """Measure what each document loses when all repeats of 400 bytes or more are cut out.
+
+    Fifty words are often shorter than that, so the maximal `passages` of fifty words or more that
+    it shares with other documents are listed too, with their groups and the bytes that they cover.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    removed = _total_length("removed")
-    return repeats.remove_repeats(docs).select(
+    shared, removed = shared_passages(docs), _total_length("removed")
+    losses = repeats.remove_repeats(docs).select(
+        document_key().alias("key"),
         "doc_id",
         (F.length("kept") + removed).alias("n_bytes"),
         removed.alias("n_removed"),
         _count("removed").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    covered = """aggregate(passages, struct(0L AS bytes, 0L AS reach), (seen, next) -> struct(
+        seen.bytes + greatest(next.stop - greatest(next.start, seen.reach), 0) AS bytes,
+        greatest(next.stop, seen.reach) AS reach)).bytes"""
+    return (
+        losses.join(shared, "key", "left")
+        .withColumn("passages", F.ifnull("passages", F.array()))
+        .select(
+            *losses.drop("key").columns,
+            (F.size("passages") > 0).alias("shares_passage"),
+            F.expr(covered).alias("n_shared"),
+            _count(F.array_distinct("passages.repeat_id")).alias("n_groups"),
+            "passages",
+        )
+    )
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

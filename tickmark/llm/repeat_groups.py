@@ -8,43 +8,116 @@ long as all its occurrences agree, which carries it across any commoner repeat i
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickmark.llm.repeats import BUCKET_LIMIT, MIN_LENGTH, repeated_stretches
+from tickmark.llm.arrays import SPANS
+from tickmark.llm.repeats import BUCKET_LIMIT, BYTES, MIN_LENGTH, WORDS, Unit, repeated_stretches
 from tickmark.llm.rows import document_key, one_per_key, text_of
 from tickmark.llm.suffix_array import common_prefix
 from tickmark.llm.tasks import map_rows, per_value
 from tickmark.plans.frames import union_all
 from tickmark.plans.ordering import in_order, previous_row, running_total
 from tickmark.plans.skew import lookup
-from tickmark.plans.staging import distil, materialize, materialize_measured
+from tickmark.plans.staging import distil, materialize, materialize_measured, shuffles_released
 
-_FIRST_REACH = 64
-_REACH_GROWTH = 16
+PASSAGE_WORDS = 50
+
+_FIRST_REACH = 16
+_REACH_GROWTH = 64
+_WHITE_SPACE = list(b" \t\n\v\f\r")
 
 
 def repeat_groups(
-    docs: DataFrame, min_length: int = MIN_LENGTH, bucket_limit: int = BUCKET_LIMIT
+    docs: DataFrame,
+    min_length: int = MIN_LENGTH,
+    bucket_limit: int = BUCKET_LIMIT,
+    unit: Unit = BYTES,
 ) -> DataFrame:
-    """List maximal repeats of `min_length` UTF-8 bytes or more, each with all its occurrences.
+    """List maximal repeats of `min_length` units or more, each with all its occurrences.
+
+    The unit is the UTF-8 byte, or with `WORDS` the word between ASCII white space. Returns
+    `repeat_id`, `doc_id`, and `start` and `stop` in units. For every repeated window of
+    `min_length` units, the longest repeat around it with the same occurrences is listed, so the
+    groups cover just what `remove_repeats` cuts out. A maximal repeat is left out exactly if each of
+    its windows also stands somewhere without it; it is then made of overlapping listed ones.
 
-    Returns `repeat_id`, `doc_id` and the byte offsets `start` and `stop`. For every repeated string
-    of `min_length` bytes, the longest repeat around it with the same occurrences is listed, so the
-    groups cover just what `remove_repeats` cuts out. A repeat all of whose strings of that length
-    also stand elsewhere may be left out. A row that is given twice repeats itself, and its places
-    are listed once. Null and short texts have no rows.
+    A row that is given twice repeats itself, and its places are listed once. Null, empty and short
+    texts have no rows, very long ones are searched whole, and other columns are ignored.
     """
 
     def groups() -> DataFrame:
-        stretches = materialize(repeated_stretches(docs, min_length, bucket_limit).distinct())
-        texts = docs.select(document_key().alias("id"), text_of().cast("binary").alias("data"))
-        touched = one_per_key(texts, "id", F.lit(0)).join(stretches, "id", "semi")
-        whole = _lengthened(materialize(_chained(stretches)), materialize(touched))
-        name = F.md5(F.to_json(F.expr("struct(origin, start - shift, stop - start)")))
-        return whole.select(name.alias("repeat_id"), "id", "start", "stop").distinct()
+        places, _ = _groups(docs, min_length, bucket_limit, unit)
+        return places.select("repeat_id", "id.doc_id", "start", "stop")
+
+    with shuffles_released(docs.sparkSession):
+        return distil(docs.sparkSession, groups)
+
+
+def shared_passages(
+    docs: DataFrame, min_words: int = PASSAGE_WORDS, bucket_limit: int = BUCKET_LIMIT
+) -> DataFrame:
+    """List, for each document that has any, the word `repeat_groups` it shares with other ones.
+
+    Returns `key`, the `document_key`, and `passages` in text order: the UTF-8 byte offsets `start`
+    and `stop`, `n_words`, `repeat_id` and `n_docs`, the documents that hold the passage. Repeated
+    rows are one document here, and so share nothing with each other.
+    """
+
+    def passages() -> DataFrame:
+        places, texts = _groups(docs, min_words, bucket_limit, WORDS)
+        holders = places.groupBy("repeat_id").agg(F.count_distinct("id").alias("n_docs"))
+        shared = materialize(holders.where(F.col("n_docs") > 1))
+        listed = F.sort_array(F.collect_list(F.struct("start", "stop", "repeat_id", "n_docs")))
+        in_words = F.col("in_words")
+        in_bytes = per_value(_byte_spans, SPANS, F.col("data"), in_words["start"], in_words["stop"])
+        return (
+            lookup(places, shared, ["repeat_id"], "inner", spread_by="id")
+            .groupBy("id")
+            .agg(listed.alias("in_words"))
+            .join(texts, "id")
+            .withColumn("in_bytes", in_bytes)
+            .selectExpr(
+                "id AS key",
+                """zip_with(in_bytes, in_words, (b, w) -> struct(
+                    b.start AS start, b.stop AS stop, w.stop - w.start AS n_words,
+                    w.repeat_id AS repeat_id, w.n_docs AS n_docs)) AS passages""",
+            )
+        )
+
+    with shuffles_released(docs.sparkSession):
+        return distil(docs.sparkSession, passages)
+
+
+def _groups(
+    docs: DataFrame, min_length: int, bucket_limit: int, unit: Unit
+) -> tuple[DataFrame, DataFrame]:
+    """Return the places of all groups, and the texts of the documents in which they lie."""
+
+    def chains() -> DataFrame:
+        stretches = partial(repeated_stretches, docs, min_length, bucket_limit, unit)
+        return _chained(distil(docs.sparkSession, lambda: stretches().distinct()))
+
+    chained = distil(docs.sparkSession, chains)
+    texts = docs.select(document_key().alias("id"), text_of().cast("binary").alias("data"))
+    holders = chained.select("id").distinct()
+    touched = materialize(one_per_key(texts, "id", F.lit(0)).join(holders, "id", "semi"))
+
+    def whole() -> DataFrame:
+        return _lengthened(chained, touched, unit).selectExpr(
+            "md5(to_json(struct(origin, start - shift, stop - start))) AS repeat_id",
+            "id",
+            *(f"{end} div {unit.step} AS {end}" for end in ("start", "stop")),
+        )
+
+    return distil(docs.sparkSession, lambda: whole().distinct()), touched
+
 
-    return distil(docs.sparkSession, groups).select("repeat_id", "id.doc_id", "start", "stop")
+def _byte_spans(text: bytes, starts: list[int], stops: list[int]) -> list[tuple[int, int]]:
+    in_word = np.isin(np.frombuffer(text, np.uint8), _WHITE_SPACE, invert=True)
+    words = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2)
+    return list(zip(words[starts, 0].tolist(), words[np.array(stops) - 1, 1].tolist()))
 
 
 def _chained(stretches: DataFrame) -> DataFrame:
@@ -73,16 +146,17 @@ def _chained(stretches: DataFrame) -> DataFrame:
     )
 
 
-def _lengthened(places: DataFrame, texts: DataFrame) -> DataFrame:
+def _lengthened(places: DataFrame, texts: DataFrame, unit: Unit) -> DataFrame:
     """Extend repeats by what all their places agree on, which the least and greatest flank show."""
     finished, reach, growing = [], _FIRST_REACH, True
+    agreed, schema = partial(common_prefix, unit.step), "repeat binary, back binary, on binary"
     while growing:
         wanted = places.groupBy("id").agg(F.collect_list(F.struct("repeat", "start", "stop")))
         sources = texts.join(wanted, "id").drop("id")
-        flanks = map_rows(sources, partial(_flanks, reach), "repeat binary, back binary, on binary")
+        flanks = map_rows(sources, partial(_flanks, reach, unit), schema)
         gains = flanks.groupBy("repeat").agg(
-            per_value(common_prefix, "long", F.min("back"), F.max("back")).alias("back"),
-            per_value(common_prefix, "long", F.min("on"), F.max("on")).alias("on"),
+            per_value(agreed, "long", F.min("back"), F.max("back")).alias("back"),
+            per_value(agreed, "long", F.min("on"), F.max("on")).alias("on"),
         )
         goes_on = F.greatest("back", "on") == reach
         grown, seen = materialize_measured(
@@ -97,7 +171,8 @@ def _lengthened(places: DataFrame, texts: DataFrame) -> DataFrame:
     return union_all(finished)
 
 
-def _flanks(reach: int, sources: Iterator[tuple]) -> Iterator[tuple]:
-    for data, places in sources:
+def _flanks(reach: int, unit: Unit, sources: Iterator[tuple]) -> Iterator[tuple]:
+    for text, places in sources:
+        data = unit.encode(text)
         for repeat, start, stop in map(dict.values, places):
             yield repeat, data[max(start - reach, 0) : start][::-1], data[stop : stop + reach]

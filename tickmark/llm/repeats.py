@@ -14,7 +14,7 @@ A bucket of more than `bucket_limit` distinct fragments is cut again with longer
 end with whole windows, which leaves one fragment per bucket. That changes no removed byte.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import groupby
 from math import ceil
@@ -25,11 +25,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_64_digest, xxh3_64_intdigest, xxh3_128_digest
 
 from tickmark.llm.arrays import SPANS, anchored_runs, concatenated, merged, outside
 from tickmark.llm.rows import document_key, one_per_key, packed, text_of, unpacked
-from tickmark.llm.suffix_array import Fragment, maximal_repeats
+from tickmark.llm.suffix_array import Fragment, defining_repeats, maximal_repeats
 from tickmark.llm.tasks import map_rows, map_slices, per_value
 from tickmark.plans.skew import lookup
 from tickmark.plans.staging import (
@@ -47,18 +47,41 @@ _MOST_WINDOWS_PER_FRAGMENT = 256
 _NARROWING = 16
 
 
+class Unit(NamedTuple):
+    """What repeats are made of: how a text is written as symbols, and the bytes that each takes."""
+
+    encode: Callable[[bytes], bytes]
+    step: int
+
+
+def _word_hashes(text: bytes) -> bytes:
+    return b"".join(map(xxh3_64_digest, text.split()))
+
+
+BYTES = Unit(bytes, 1)
+WORDS = Unit(_word_hashes, 8)
+
+
 class _Search(NamedTuple):
     min_length: int
     bucket_limit: int
+    unit: Unit
     names_repeats: bool
 
+    @property
+    def window_bytes(self) -> int:
+        return self.min_length * self.unit.step
 
-def repeated_stretches(docs: DataFrame, min_length: int, bucket_limit: int) -> DataFrame:
-    """List every place of the repeats that are maximal within their buckets.
 
-    Returns the document's key as `id`, a digest of the bytes as `repeat`, `start` and `stop`.
+def repeated_stretches(
+    docs: DataFrame, min_length: int, bucket_limit: int, unit: Unit
+) -> DataFrame:
+    """List every place of the `defining_repeats` of all buckets.
+
+    Returns the document's key as `id`, a digest of the symbols as `repeat`, and `start` and `stop`
+    in the encoded text.
     """
-    return _search(docs, _Search(min_length, bucket_limit, names_repeats=True))
+    return _search(docs, _Search(min_length, bucket_limit, unit, names_repeats=True))
 
 
 def remove_repeats(
@@ -68,11 +91,13 @@ def remove_repeats(
 
     All occurrences go, also within one document, and a row that is given twice repeats itself.
     Adds `removed`, the maximal byte spans cut out, and `kept`, the remaining bytes. These are
-    binary, since a cut can fall inside a character. A null text keeps no bytes and loses none.
+    binary, since a cut can fall inside a character. Input columns of those names are replaced.
+    A null or empty text keeps no bytes and loses none, a very long one is searched whole, and no
+    rows give no rows.
     """
 
     def spans() -> DataFrame:
-        found = _search(docs, _Search(min_length, bucket_limit, names_repeats=False))
+        found = _search(docs, _Search(min_length, bucket_limit, BYTES, names_repeats=False))
         return found.groupBy("id").agg(F.collect_set(F.array("start", "stop")).alias("spans"))
 
     with shuffles_released(docs.sparkSession):
@@ -102,8 +127,8 @@ def _search(docs: DataFrame, search: _Search) -> DataFrame:
 
 def _occurrences(texts: DataFrame, width: int, search: _Search) -> DataFrame:
     """Find repeats in `data`, `id`, `copies` rows. Returns `id`, `repeat`, `start` and `stop`."""
-    places = _recurring_places(texts, width, search.min_length)
-    fragments = _distinct_fragments(texts, places)
+    places = _recurring_places(texts, width, search)
+    fragments = _distinct_fragments(texts, places, search.unit)
     sizes = fragments.groupBy("anchor").count()
     crowded, n_crowded = materialize_counted(sizes.where(F.col("count") > search.bucket_limit))
     if n_crowded and width > 1:
@@ -112,9 +137,10 @@ def _occurrences(texts: DataFrame, width: int, search: _Search) -> DataFrame:
             for how in ("anti", "semi")
         )
         as_texts = hot.select("data", F.col("fragment").alias("id"), "copies")
+        encoded = search._replace(unit=Unit(bytes, search.unit.step))
         # All windows of a fragment overlap in its anchor, so their union is a single span.
         finer = (
-            _occurrences(as_texts, ceil(width / _NARROWING), search)
+            _occurrences(as_texts, ceil(width / _NARROWING), encoded)
             .groupBy("id", "repeat")
             .agg(F.min("start"), F.max("stop"))
         )
@@ -123,7 +149,7 @@ def _occurrences(texts: DataFrame, width: int, search: _Search) -> DataFrame:
         found = materialize(_scanned(fragments, search))
     release(fragments, crowded)
     placed = lookup(places, found, ["fragment"], "inner", spread_by="id")
-    period = F.col("size") - search.min_length + 1
+    period = F.col("size") - search.window_bytes + search.unit.step
     last = F.col("offset") + (F.col("times") - 1) * period
     if search.names_repeats:
         placed = placed.withColumn("offset", F.explode(F.sequence("offset", last, period)))
@@ -132,7 +158,7 @@ def _occurrences(texts: DataFrame, width: int, search: _Search) -> DataFrame:
     return placed.select("id", "repeat", F.expr("offset + start AS start"), stop)
 
 
-def _recurring_places(texts: DataFrame, width: int, min_length: int) -> DataFrame:
+def _recurring_places(texts: DataFrame, width: int, search: _Search) -> DataFrame:
     """Cut texts into fragments, and keep the places of those whose anchor is found again.
 
     In periodic text a fragment follows itself many `times`, which takes only one row.
@@ -141,7 +167,7 @@ def _recurring_places(texts: DataFrame, width: int, min_length: int) -> DataFram
         f"id {texts.schema['id'].dataType.simpleString()}, copies long, times long, "
         "offset long, size long, lead long, anchor long, fragment binary"
     )
-    cuts = materialize(map_slices(texts, partial(_cut, width, min_length), schema))
+    cuts = materialize(map_slices(texts, partial(_cut, width, search), schema))
     totals = cuts.groupBy("anchor").agg(F.sum("copies").alias("copies"))
     recurring = materialize(totals.where(F.col("copies") > 1).select("anchor"))
     places = materialize(lookup(cuts, recurring, ["anchor"], "semi", spread_by="id"))
@@ -149,14 +175,16 @@ def _recurring_places(texts: DataFrame, width: int, min_length: int) -> DataFram
     return places
 
 
-def _cut(width: int, min_length: int, texts: pa.Array, ids: pa.Array, copies: pa.Array) -> tuple:
-    data, bounds = concatenated(texts)
-    anchor_size = min_length - width + 1
+def _cut(width: int, search: _Search, texts: pa.Array, ids: pa.Array, copies: pa.Array) -> tuple:
+    encode, step = search.unit
+    data, bounds = concatenated(pa.array(map(encode, texts.to_pylist()), pa.large_binary()))
+    anchor_size = (search.min_length - width + 1) * step
     # An anchor is chosen by its first eight bytes, which can be read as one number.
-    heads = np.ndarray(len(data), "<u8", data + bytes(8), strides=1)
+    heads = np.ndarray(len(data) // step, "<u8", data + bytes(8), strides=step)
     if anchor_size < 8:
         heads = heads & np.uint64(256**anchor_size - 1)
-    owners, starts, stops, anchors = anchored_runs(heads, bounds, min_length, width)
+    owners, *runs = anchored_runs(heads, bounds // step, search.min_length, width)
+    starts, stops, anchors = (symbols * step for symbols in runs)
     fragments = map(data.__getitem__, map(slice, starts.data, stops.data))
     digests = np.fromiter(map(xxh3_128_digest, fragments), "V16")
     is_new = np.ones(len(digests), bool)
@@ -176,7 +204,7 @@ def _cut(width: int, min_length: int, texts: pa.Array, ids: pa.Array, copies: pa
     )
 
 
-def _distinct_fragments(texts: DataFrame, places: DataFrame) -> DataFrame:
+def _distinct_fragments(texts: DataFrame, places: DataFrame, unit: Unit) -> DataFrame:
     """Fetch the bytes of each distinct fragment from the first text that holds it."""
     wanted = (
         places.groupBy("anchor", "fragment", "lead", "size")
@@ -190,11 +218,12 @@ def _distinct_fragments(texts: DataFrame, places: DataFrame) -> DataFrame:
     )
     sources = one_per_key(texts, "id", F.col("copies")).join(wanted, "id").select("data", "wanted")
     schema = "anchor long, fragment binary, copies long, lead long, data binary"
-    return materialize(map_rows(sources, _fetch, schema))
+    return materialize(map_rows(sources, partial(_fetch, unit), schema))
 
 
-def _fetch(sources: Iterator[tuple]) -> Iterator[tuple]:
-    for data, wanted in sources:
+def _fetch(unit: Unit, sources: Iterator[tuple]) -> Iterator[tuple]:
+    for text, wanted in sources:
+        data = unit.encode(text)
         for offset, size, *description in map(dict.values, wanted):
             yield *description, data[offset : offset + size]
 
@@ -210,6 +239,7 @@ def _scanned(fragments: DataFrame, search: _Search) -> DataFrame:
 
 def _scan(search: _Search, rows: Iterator[tuple]) -> Iterator[tuple]:
     """Yield each fragment's repeats by name, or else the one span that they cover together."""
+    find = defining_repeats if search.names_repeats else maximal_repeats
     for _, bucket in groupby(rows, itemgetter(0)):
         digests, fragments = [], []
         for _, digest, copies, data, lead in bucket:
@@ -217,7 +247,7 @@ def _scan(search: _Search, rows: Iterator[tuple]) -> Iterator[tuple]:
             digests += [digest] * min(copies, 2)
             fragments += [Fragment(data, lead)] * min(copies, 2)
         spans = {}
-        for text, places in maximal_repeats(fragments, search.min_length):
+        for text, places in find(fragments, search.window_bytes, search.unit.step):
             name = xxh3_128_digest(text) if search.names_repeats else None
             for index, start in places:
                 key, stop = (digests[index], name), start + len(text)

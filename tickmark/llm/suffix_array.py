@@ -4,7 +4,9 @@ The bottom-up scan follows Abouelhoda, Kurtz and Ohlebusch, "Replacing suffix tr
 suffix arrays" (2004).
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 
@@ -22,19 +24,41 @@ class Repeat(NamedTuple):
     places: list[tuple[int, int]]
 
 
-def maximal_repeats(fragments: Sequence[Fragment], min_length: int) -> Iterator[Repeat]:
-    """Yield the maximal repeats of `min_length` bytes, so long that each must cover the anchor."""
-    suffixes = _suffix_array(fragments, min_length)
+def maximal_repeats(
+    fragments: Sequence[Fragment], min_length: int, step: int = 1
+) -> Iterator[Repeat]:
+    """Yield the maximal repeats of `min_length` bytes, so long that each must cover the anchor.
+
+    The texts are made of symbols of `step` bytes each, which are never cut.
+    """
+    suffixes = _suffix_array(fragments, min_length, step)
     texts = [text for text, _ in suffixes]
     places = [place for _, place in suffixes]
-    shared = list(map(common_prefix, texts, texts[1:]))
-    before = [fragments[index].data[offset - 1] if offset else None for index, offset in places]
+    shared = list(map(partial(common_prefix, step), texts, texts[1:]))
+    before = [fragments[index].data[at - step : at] if at else None for index, at in places]
     for length, first, stop in _left_diverse_intervals(shared, before, min_length):
         yield Repeat(texts[first][:length], places[first:stop])
 
 
+def defining_repeats(fragments: Sequence[Fragment], min_length: int, step: int) -> list[Repeat]:
+    """List the maximal repeats that hold a window, `min_length` bytes, found nowhere without them.
+
+    There is one for each repeated window at most, where a crowd of near copies can have a maximal
+    repeat for every two of its edits.
+    """
+
+    def windows(text: bytes) -> Iterator[bytes]:
+        return (text[at : at + min_length] for at in range(0, len(text) - min_length + 1, step))
+
+    repeats = list(maximal_repeats(fragments, min_length, step))
+    if len(repeats) < 2:
+        return repeats
+    times = Counter(window for data, _ in fragments for window in windows(data))
+    return [each for each in repeats if len(each.places) in map(times.get, windows(each.text))]
+
+
 def _suffix_array(
-    fragments: Sequence[Fragment], min_length: int
+    fragments: Sequence[Fragment], min_length: int, step: int
 ) -> list[tuple[bytes, tuple[int, int]]]:
     """Sort the suffixes at which a maximal repeat could begin.
 
@@ -42,7 +66,7 @@ def _suffix_array(
     but at a fork can be lengthened, so the other suffixes need not be sorted.
     """
     contexts = sorted(data[:lead][::-1] for data, lead in fragments)
-    forks = set(map(common_prefix, contexts, contexts[1:]))
+    forks = set(map(partial(common_prefix, step), contexts, contexts[1:]))
     return sorted(
         (data[lead - fork :], (index, lead - fork))
         for index, (data, lead) in enumerate(fragments)
@@ -52,13 +76,13 @@ def _suffix_array(
 
 
 def _left_diverse_intervals(
-    shared: Sequence[int], before: Sequence[int | None], min_length: int
+    shared: Sequence[int], before: Sequence[bytes | None], min_length: int
 ) -> Iterator[tuple[int, int, int]]:
     """Walk the tree of common-prefix intervals with a stack, children before their parent.
 
-    `shared[i]` is the common prefix of suffixes i and i + 1, and `before[i]` the byte ahead of
-    suffix i. Every interval is right-maximal. It is yielded, as (length, first, stop), if the bytes
-    ahead of its suffixes are not all the same.
+    `shared[i]` is the common prefix of suffixes i and i + 1, and `before[i]` the symbol ahead of
+    suffix i. Every interval is right-maximal. It is yielded, as (length, first, stop), if the
+    symbols ahead of its suffixes are not all the same.
     """
     open_intervals = [(min_length - 1, 0)]
     last_change = 0
@@ -74,8 +98,8 @@ def _left_diverse_intervals(
             last_change = stop
 
 
-def common_prefix(one: bytes, other: bytes) -> int:
-    """Count the bytes at the start of two strings that are the same."""
+def common_prefix(step: int, one: bytes, other: bytes) -> int:
+    """Count the bytes of the whole symbols with which two strings both start."""
     size = min(len(one), len(other))
     differing = int.from_bytes(one[:size]) ^ int.from_bytes(other[:size])
-    return size - (differing.bit_length() + 7) // 8
+    return (size - (differing.bit_length() + 7) // 8) // step * step
