@@ -9,7 +9,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import passes_on_clashing_columns, prose, with_clashing_columns
-from tickmark.llm.main_text import Weights, best_region, extract_main_text, fit_weights
+from tickmark.llm.arrays import SPANS
+from tickmark.llm.html_tokens import TEXT, Page
+from tickmark.llm.main_text import (
+    Weights,
+    best_region,
+    extract_main_text,
+    fit_weights,
+    token_scores,
+)
+from tickmark.llm.page_layouts import labelled_pages
 from tickmark.llm.queries import page_articles
 from tickmark.llm.tables import read_table
 
@@ -35,6 +44,50 @@ One item
 Another item
 End."""
 
+STORY = [
+    "The river rose for three days, and on the fourth the old bridge gave way.",
+    "Nobody was hurt, though the mill lost a week of grain to the water.",
+    "The council will meet on Monday to decide how the crossing is rebuilt.",
+]
+ONE, TWO, THREE = (f"<p>{paragraph}</p>" for paragraph in STORY)
+MENU = '<nav><a href="/">Home</a> <a href="/news">News</a></nav>'
+REMARKS = "<div><b>Ann</b><p>I crossed it only last week, and it seemed sound to me.</p></div>" * 2
+
+# Pages on which a name alone would mislead, and their articles.
+MISLEADING = {
+    f"""<header><h1>The Gazette</h1>{MENU}</header><div class="content-sidebar-wrap">
+    <article>{ONE}{TWO}{THREE}</article><aside>Read on</aside></div>""": STORY,
+    f"""<header><h1>The Gazette</h1></header><div class="content-sidebar-wrap">
+    {ONE}{TWO}{THREE}</div><footer>Contact us</footer>""": STORY,
+    f'{MENU}<h1>Flood</h1><article class="post comments-open">{ONE}{TWO}{THREE}</article>': [
+        "Flood",
+        *STORY,
+    ],
+    f'<article><h1>Flood</h1>{ONE}<section id="social-history">{TWO}</section>{THREE}</article>': [
+        "Flood",
+        *STORY,
+    ],
+    f"""{MENU}<article>{ONE}{TWO}<section id="social-history"><h2>Social history</h2>{THREE}
+    </section></article>""": [*STORY[:2], "Social history", STORY[2]],
+    f'<article>{ONE}<h2 id="related-work">Related work</h2>{TWO}{THREE}</article>': [
+        STORY[0],
+        "Related work",
+        *STORY[1:],
+    ],
+    f"""<article>{ONE}<pre><code>x = 1 <span class="hljs-comment"># the level</span></code></pre>
+    {TWO}</article>""": [STORY[0], "x = 1 # the level", STORY[1]],
+    f'<article><h1>Flood</h1>{ONE}{TWO}<section id="responses">{REMARKS}</section></article>': [
+        "Flood",
+        *STORY[:2],
+    ],
+    f'<article>{ONE}{TWO}<section id="responses"><h2>Responses</h2>{THREE}</section>': STORY[:2],
+}
+
+
+@pytest.fixture(scope="module")
+def weights(spark) -> Weights:
+    return fit_weights(labelled_pages(spark))
+
 
 def pages(spark, sources: list[str | None]):
     return spark.createDataFrame([(source,) for source in sources], "html string").coalesce(2)
@@ -52,15 +105,21 @@ def test_the_scan_finds_the_greatest_sum(scores):
 
 
 @pytest.mark.parametrize("wrapper", ["article", "main", "div"])
-def test_clutter_around_and_inside_the_article_is_left_out(spark, sample_dir, wrapper):
-    page = pages(spark, [CLUTTERED % (wrapper, wrapper)])
-    others = read_table(spark, sample_dir, "pages")
-    for weights in (Weights(), fit_weights(page), fit_weights(others)):
-        assert extracted(page, weights) == [ARTICLE]
-        assert all((weight > 0) == kind.is_word for kind, weight in weights.items())
+def test_clutter_around_and_inside_the_article_is_left_out(spark, weights, wrapper):
+    assert extracted(pages(spark, [CLUTTERED % (wrapper, wrapper)]), weights) == [ARTICLE]
+
+
+def test_words_score_above_zero_and_tags_below(weights):
+    scores, _ = token_scores(Page(CLUTTERED % ("div", "div")), weights)
+    assert all((score > 0) == bool(element.text.split()) for element, score in scores.items())
+    assert all((score < 0) == (element.name != TEXT) for element, score in scores.items())
+
+
+def test_a_name_is_weighed_against_what_the_element_holds(spark, weights):
+    assert extracted(pages(spark, MISLEADING), weights) == list(map("\n".join, MISLEADING.values()))
 
 
-def test_clutter_ends_where_a_browser_would_end_it(spark):
+def test_clutter_ends_where_a_browser_would_end_it(spark, weights):
     cases = {
         '<p class="notice">We use<br>cookies</p>': [],
         '<p>kept <span class="ad">buy<br>now</span> too</p>': ["kept too"],
@@ -77,23 +136,25 @@ def test_clutter_ends_where_a_browser_would_end_it(spark):
     page = "<article><h1>Title</h1><p>It starts.</p>%s<p>It ends.</p></article>"
     frame = pages(spark, [page % markup for markup in cases])
     wanted = ["\n".join(["Title", "It starts.", *kept, "It ends."]) for kept in cases.values()]
-    assert extracted(frame, Weights()) == extracted(frame, fit_weights(frame)) == wanted
+    assert extracted(frame, weights) == wanted
 
 
-def test_labelled_regions_teach_a_layout_that_the_priors_get_wrong(spark):
-    def page(seed: int) -> tuple[str, int, int, str]:
+def test_own_labels_teach_a_layout_that_the_common_ones_do_not(spark, weights):
+    def page(seed: int) -> tuple[str, list, str]:
         cells = [prose(seed * 9 + n, random.Random(seed + n).randint(5, 30)) for n in range(4)]
         top = f"<p>{prose(-seed, 25)}</p><table><tr>"
         content = "".join(f"<td>{cell}</td>" for cell in cells)
         source = f"{top}{content}</tr></table><p>{prose(seed + 500, 25)}</p>"
-        return source, len(top), len(top + content), "\n".join(cells)
+        return source, [(len(top), len(top + content))], "\n".join(cells)
 
-    schema = "html string, first long, last long, wanted string"
-    labelled = spark.createDataFrame([*map(page, range(40)), ("<p>x", None, 1, "")], schema)
+    schema = f"html string, content {SPANS}, wanted string"
+    odd = [("<p>x", None, ""), (None, [None, (0, 9)], "")]
+    labelled = spark.createDataFrame([*map(page, range(40)), *odd], schema)
     held_out = spark.createDataFrame(list(map(page, range(40, 70))), schema)
     wanted = [row.wanted for row in held_out.collect()]
-    assert extracted(held_out, fit_weights(labelled, ("first", "last"))) == wanted
+    assert extracted(held_out, fit_weights(labelled)) == wanted
     assert not set(extracted(held_out, Weights())) & set(wanted)
+    assert extracted(held_out, weights) != wanted
 
 
 def site_page(seed: int, style: str) -> tuple[str, str]:
@@ -125,15 +186,16 @@ def site_page(seed: int, style: str) -> tuple[str, str]:
     return f"<html><body>{''.join(parts)}</body></html>", "\n".join(blocks)
 
 
-def test_held_out_pages_of_every_style_come_out_exactly(spark):
-    weights = fit_weights(pages(spark, [site_page(seed, "elements")[0] for seed in range(100)]))
+def test_held_out_pages_of_every_style_come_out_exactly_only_with_training(spark, weights):
     for style in ("elements", "classes", "nothing"):
         sources, wanted = zip(*(site_page(seed, style) for seed in range(100, 300)))
         found = extracted(pages(spark, sources), weights)
         assert sum(map(str.__eq__, found, wanted)) >= 0.95 * len(wanted)
+        untrained = extracted(pages(spark, sources), Weights())
+        assert sum(map(str.__eq__, untrained, wanted)) <= 0.2 * len(wanted)
 
 
-def test_odd_pages(spark):
+def test_odd_pages(spark, weights):
     long = prose(1, 200_000)
     cases = [
         (None, ""),
@@ -145,17 +207,18 @@ def test_odd_pages(spark):
         ('<p>cut off<a href="', "cut off"),
         ("</div></p>stray</b> ends<!-- never closed", "stray ends"),
         ("<form><h1>Title</h1><p>all in one form</p></form>", "Title\nall in one form"),
-        ("<p>one</p>" + "<div></div>" * 99 + "<p>two</p>", "one"),
+        ("<p>one</p>" + "<div></div>" * 99 + "<p>two</p>", "one\ntwo"),
         ("<div>" * 30_000 + f"<p>{long}" + "<a " * 30_000, long),
     ]
     frame = pages(spark, [source for source, _ in cases])
-    assert extracted(frame, fit_weights(frame)) == [text for _, text in cases]
+    assert extracted(frame, weights) == [text for _, text in cases]
 
 
-def test_no_pages_and_clashing_columns(spark):
-    assert extracted(pages(spark, []), fit_weights(pages(spark, []))) == []
+def test_no_pages_and_clashing_columns(spark, weights):
+    assert fit_weights(labelled_pages(spark, 0)) == Weights()
+    assert extracted(pages(spark, []), weights) == []
     frame = with_clashing_columns(pages(spark, ["<main>a</main>"]), "text", "start")
-    assert passes_on_clashing_columns(extract_main_text(frame, fit_weights(frame)))
+    assert passes_on_clashing_columns(extract_main_text(frame, weights))
 
 
 def article_of(source: str) -> str:
@@ -170,8 +233,7 @@ def test_the_query_returns_every_article_exactly(spark, sample_dir):
     assert found == {key: (text := article_of(page), len(text)) for key, page in sources.items()}
 
 
-def test_held_out_pages_need_no_article_element(spark, sample_dir):
+def test_held_out_pages_need_no_article_element(spark, sample_dir, weights):
     sources = [row.html for row in read_table(spark, sample_dir, "pages").collect()]
-    unmarked = [source.replace("article>", "div>") for source in sources[1::2]]
-    found = extracted(pages(spark, unmarked), fit_weights(pages(spark, sources[::2])))
-    assert found == [article_of(source) for source in sources[1::2]]
+    unmarked = [source.replace("article>", "div>") for source in sources]
+    assert extracted(pages(spark, unmarked), weights) == list(map(article_of, sources))

@@ -1,11 +1,13 @@
-"""Reading a web page, however broken, as a sequence of tags and runs of text in linear time."""
+"""Reading a web page, however broken, as a tree and a sequence of tokens in linear time."""
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
 
+TEXT = "#text"
+
 # The HTML elements that break a line, that have no end tag, and whose content is not shown as text.
 BLOCKS = frozenset(
     """address article aside blockquote body br caption center dd details dialog div dl dt fieldset
@@ -27,24 +29,6 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# The elements, and the words in a class, id or role, that mark something other than the article.
-_CLUTTER_ELEMENTS = _EMBEDDED | frozenset("aside dialog footer label menu nav".split())
-_CLUTTER_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies share sidebar social sponsor
-    sponsored subscribe widget""".split()
-)
-_ARTICLE_WORDS = frozenset("article entry post story".split())
-# A class that tells what an element comes with or is about, and not what it is.
-_INCIDENTAL_LABEL = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
-
-# The elements that can hold an article, the share of its density that each passes to the next one
-# around it, and how much likelier one with the headline is to be the core.
-_CONTAINERS = frozenset("article body div form html main section td".split())
-_SHARE_PASSED_UP = 0.4
-_HEADLINE_BONUS = 8
-
 _MARKUP = re.compile(
     rf"""<!--(?:-?>|.*?(?:-->|\Z))
     | <(?P<unshown>{_UNSHOWN})(?=[\s/>])
@@ -58,157 +42,89 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 # Eight digits already name no character, and Python refuses to read thousands.
 _DECIMAL_ENTITY = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden", re.IGNORECASE)
-_NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element of the page, with what it gathers from those inside and around it."""
+    """An element of the page, or under the name `TEXT` a run of its decoded text."""
 
     name: str
     parent: "Element | None" = None
-    role: str = ""
+    attributes: dict[str, str] = field(default_factory=dict)
+    text: str = ""
     block: str = "body"
-    in_link: bool = False
-    in_clutter: bool = False
-    is_clutter: bool = False
-    has_headline: bool = False
-    words: int = 0
-    """All words inside that are not in links."""
-    density: float = 0.0
-    """Those words, each counting less the more containers lie between it and this element."""
-    in_landmark: bool = False
-    """Whether this is, or is within, an element that the markup declares to be the article."""
-    in_core: bool = False
-    """Whether this is, or is within, the container in which the prose is densest."""
+    is_shown: bool = True
 
 
 class Token(NamedTuple):
-    """A tag (`tag` is its name, after a slash for an end tag) or else a run of decoded text."""
+    """A run of text, or a start or end tag of an element, and its offset in the page."""
 
     start: int
     element: Element
-    tag: str
-    text: str = ""
-    words: int = 0
 
-    @property
-    def holder(self) -> Element:
-        """The element that the token stands in, which for a tag is the one around its own."""
-        return (self.element.parent or self.element) if self.tag else self.element
 
+class Page:
+    """The `tokens` that a reader is shown, and their `elements` in page order, the root first.
 
-def tokenize(html: str) -> list[Token]:
-    """Split a page into tokens, leaving out comments, scripts, styles and stray end tags.
-
-    Clutter keeps only its outermost tags, so that an elaborate advert weighs like a plain one.
+    Comments, scripts, styles, hidden elements, embedded objects and stray end tags are left out.
     """
-    page = _Page()
-    position = 0
-    for markup in _MARKUP.finditer(html):
-        if markup.start() > position:
-            page.add_text(position, html[position : markup.start()])
-        position = markup.end()
-        if markup["end"]:
-            page.close(markup.start(), markup["name"].lower())
-        elif markup["name"]:
-            page.open(markup.start(), markup["name"].lower(), markup["attributes"])
-    page.add_text(position, html[position:])
-    page.find_clutter()
-    page.find_zones()
-    return [token for token in page.tokens if not (token.tag and token.element.in_clutter)]
-
-
-class _Page:
-    def __init__(self):
-        self.root = self.current = Element("")
-        self.elements: list[Element] = []
-        self.tokens: list[Token] = []
-        self.open_names = Counter()
 
-    def add_text(self, start: int, source: str) -> None:
-        text = unescape(_DECIMAL_ENTITY.sub(r"&#\1", source))
-        self.tokens.append(token := Token(start, self.current, "", text, len(text.split())))
-        if not self.current.in_link:
-            self.current.words += token.words
-            self.current.density += token.words
+    def __init__(self, html: str):
+        self._current = Element("")
+        self._open_names = Counter()
+        self.elements = [self._current]
+        self.tokens: list[Token] = []
+        position = 0
+        for markup in _MARKUP.finditer(html):
+            self._add_text(position, html[position : markup.start()])
+            position = markup.end()
+            if markup["end"]:
+                self._close(markup.start(), markup["name"].lower())
+            elif markup["name"]:
+                self._open(markup.start(), markup["name"].lower(), markup["attributes"])
+        self._add_text(position, html[position:])
+
+    def _add_text(self, start: int, source: str) -> None:
+        if source and self._current.is_shown:
+            text = unescape(_DECIMAL_ENTITY.sub(r"&#\1", source)) if "&" in source else source
+            self._add(start, Element(TEXT, self._current, text=text))
+
+    def _add(self, start: int, element: Element) -> None:
+        self.elements.append(element)
+        self.tokens.append(Token(start, element))
 
-    def open(self, start: int, name: str, attributes: str) -> None:
+    def _open(self, start: int, name: str, source: str) -> None:
         if name in BLOCKS and name != "br":
-            while self.current.block == "p" or self.current.block in _IMPLIED_ENDS.get(name, ()):
-                self._leave(self.current.block)
-        parent = self.current
+            while self._current.block == "p" or self._current.block in _IMPLIED_ENDS.get(name, ()):
+                self._leave(self._current.block)
+        attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(source)}
         element = Element(
             name,
-            parent,
-            _role(name, attributes),
-            block=name if name in BLOCKS or name in _EMBEDDED else parent.block,
-            in_link=parent.in_link or name == "a",
-            has_headline=name in ("h1", "main"),
+            self._current,
+            attributes,
+            block=name if name in BLOCKS or name in _EMBEDDED else self._current.block,
+            is_shown=self._current.is_shown and _is_shown(name, attributes),
         )
-        self.elements.append(element)
-        self.tokens.append(Token(start, element, name))
-        if name not in _VOID and (name in BLOCKS or not _closes_itself(attributes)):
-            self.current = element
-            self.open_names[name] += 1
-
-    def close(self, start: int, name: str) -> None:
-        if self.open_names[name]:
-            self.tokens.append(Token(start, self._leave(name), f"/{name}"))
+        if element.is_shown:
+            self._add(start, element)
+        if name not in _VOID and (name in BLOCKS or not _closes_itself(source)):
+            self._current = element
+            self._open_names[name] += 1
+
+    def _close(self, start: int, name: str) -> None:
+        if self._open_names[name]:
+            if (element := self._leave(name)).is_shown:
+                self.tokens.append(Token(start, element))
         elif name in ("p", "br"):
-            self.open(start, "br", "")
+            self._open(start, "br", "")
 
     def _leave(self, name: str) -> Element:
         while True:
-            element, self.current = self.current, self.current.parent
-            self.open_names[element.name] -= 1
+            element, self._current = self._current, self._current.parent
+            self._open_names[element.name] -= 1
             if element.name == name:
                 return element
 
-    def find_clutter(self) -> None:
-        """Pass the mark down, sparing a wrapper that holds the headline and most of the words."""
-        for element in reversed(self.elements):
-            element.parent.words += element.words
-            element.parent.has_headline |= element.has_headline
-        in_main = set()
-        for element in self.elements:
-            parent, role = element.parent, element.role
-            if role == "main" or parent in in_main:
-                in_main.add(element)
-            is_suspect = role == "suspect" or (role == "header" and element not in in_main)
-            is_wrapper = element.has_headline and self._holds_most(element)
-            element.in_clutter = parent.is_clutter
-            element.is_clutter = (
-                element.in_clutter
-                or role == "clutter"
-                or (is_suspect and (element.name == "header" or not is_wrapper))
-            )
-
-    def find_zones(self) -> None:
-        """Mark the landmark, the narrowest that can be trusted, and the core."""
-        sound = [element for element in self.elements if not element.is_clutter]
-        for element in reversed(sound):
-            share = _SHARE_PASSED_UP if element.name in _CONTAINERS else 1
-            element.parent.density += share * element.density
-        containers = [self.root, *(element for element in sound if element.name in _CONTAINERS)]
-        max(containers, key=_appeal).in_core = True
-
-        declared = [element for element in sound if element.role == "main" and element.words]
-        articles = [element for element in declared if element.name == "article"]
-        headed = [element for element in articles if element.has_headline]
-        for element in headed or list(filter(self._holds_most, articles)) or declared:
-            element.in_landmark = True
-        for element in self.elements:
-            element.in_landmark |= element.parent.in_landmark
-            element.in_core |= element.parent.in_core
-
-    def _holds_most(self, element: Element) -> bool:
-        return 2 * element.words > self.root.words
-
-
-def _appeal(container: Element) -> float:
-    return container.density * (_HEADLINE_BONUS if container.has_headline else 1)
-
 
 def _closes_itself(attributes: str) -> bool:
     """Tell whether a tag ends in a slash that does not belong to an unquoted value."""
@@ -217,20 +133,7 @@ def _closes_itself(attributes: str) -> bool:
     return not any(value.endswith("/") for _, value in _ATTRIBUTE.findall(attributes)[-1:])
 
 
-def _role(name: str, attributes: str) -> str:
-    """Class an element as `main`, `clutter`, `header`, `suspect` (clutter by its name) or none."""
-    values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-    hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
-    if name in ("html", "body"):
-        return ""
-    if hidden or name in _CLUTTER_ELEMENTS:
-        return "clutter"
-    if "main" in (name, values.get("role")):
-        return "main"
-    labels = " ".join(values[key] for key in ("class", "id", "role") if key in values)
-    words = {word.lower() for word in _NAME_PART.findall(_INCIDENTAL_LABEL.sub("", labels))}
-    if name == "form" or words & _CLUTTER_WORDS:
-        return "suspect"
-    if name == "header" or ("header" in words and not words & _ARTICLE_WORDS):
-        return "header"
-    return "main" if name == "article" else ""
+def _is_shown(name: str, attributes: dict[str, str]) -> bool:
+    """A whole page that is hidden is taken to be revealed by its scripts."""
+    is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
+    return name in ("html", "body") or not (is_hidden or name in _EMBEDDED)

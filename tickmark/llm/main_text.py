@@ -1,70 +1,68 @@
 """Extracting the article of a web page as its maximum-scoring run of tokens.
 
-Every word scores above zero and every tag below. How much is learned from labelled pages, by how
-often a token of its kind lies in the content. One linear scan then finds the best contiguous region
-(Pasternack and Roth, "Extracting article text from the web with maximum subsequence segmentation",
-2009). Clutter that sits inside the region, such as an advert between paragraphs, is left out of the
-text. Training shuffles a few thousand counts, and extraction nothing.
+Every word scores above zero and every tag below, and one linear scan finds the best contiguous
+region (Pasternack and Roth, "Extracting article text from the web with maximum subsequence
+segmentation", 2009). The scores come from two regressions on the `page_features` of each element,
+fitted on labelled pages: whether it holds content, given that its parent does, and whether one that
+holds none still stands amid the content, as an advert between two paragraphs does.
+
+A word scores by how surprising it would be outside the content, and a tag by how surprising it
+would be inside the region. An element in the region that probably holds no content is left out of
+the text. Extraction shuffles nothing.
 """
 
 import math
-from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickmark.llm.html_tokens import BLOCKS, Token, tokenize
+from tickmark.llm.html_tokens import BLOCKS, TEXT, Element, Page, Token
+from tickmark.llm.logistic import Regression, fit_regression
+from tickmark.llm.page_features import Outline
 from tickmark.llm.rows import text_of
 from tickmark.llm.tasks import map_rows, per_value
 
-# How much of each zone is taken to be content until labelled pages say otherwise.
-_PRIOR_SHARES = {"inside": 1.0, "outside": 0.0, "core": 0.95, "rim": 0.05}
+MAX_EXAMPLES = 200_000
 
-# A prior counts as this many labelled tokens, and no share is taken to be nearer to 0 or 1.
-_PRIOR_TOKENS = 10
-_LEAST_SHARE = 0.001
+# What a word and a tag score if nothing was learned, as in the paper.
+_PLAIN_WORD, _PLAIN_TAG = 1.0, -3.25
+# No chance is taken to be nearer than this to 0 or 1.
+_LEAST_CHANCE = 1e-6
 
 
-class Kind(NamedTuple):
-    """What a token's weight depends on. There are fewer than 3,000 kinds."""
+class Weights(NamedTuple):
+    """The regressions for whether an element `holds` content, and else stands `amid` it."""
 
-    is_word: bool
-    name: str
-    """A word's block, or a block's tag; all inline tags go by the empty name."""
-    setting: str
-    """`clutter`, `link` or `plain`."""
-    zone: str
-    """`inside` or `outside` the declared article; on a page without one, `core` or `rim`."""
+    holds: Regression = Regression()
+    amid: Regression = Regression()
 
 
-class Weights(dict[Kind, float]):
-    """The score of each kind of token. A kind that no labelled page had scores by a prior."""
+def fit_weights(pages: DataFrame, max_examples: int = MAX_EXAMPLES) -> Weights:
+    """Learn weights from pages whose `content` lists the spans of `html` that are the article.
 
-    def __init__(self, counts: Mapping[Kind, tuple[int, int]] | None = None):
-        super().__init__({kind: _weight(kind, *seen) for kind, seen in (counts or {}).items()})
-
-    def __missing__(self, kind: Kind) -> float:
-        return self.setdefault(kind, _weight(kind, 0, 0))
-
-
-def fit_weights(pages: DataFrame, region: tuple[str, str] | None = None) -> Weights:
-    """Learn token weights from all labelled pages.
-
-    `region` names two columns with the offsets in `html` at which the content starts and stops;
-    a page with a null in either is not labelled. Without it, pages label themselves by their
-    article or main elements. Each page is also counted as if those elements were plain divisions,
-    which teaches the weights for pages that lack them.
+    Spans are structs of `start` and `stop`, in code points. A page whose list is null is not
+    labelled. `page_layouts.labelled_pages` makes pages of many common layouts, to which a crawl's
+    own may be added. Spark describes and counts the elements of all pages; the regressions are
+    fitted on `max_examples` distinct descriptions at most, drawn by hash.
     """
-    bounds = [F.col(name).alias(alias) for name, alias in zip(region or (), ("start", "stop"))]
-    counts = map_rows(
-        pages.select(F.make_valid_utf8(text_of("html")).alias("html"), *bounds).dropna(),
-        _count_kinds,
-        "is_word boolean, name string, setting string, zone string, content long, total long",
+    labelled = pages.select(F.make_valid_utf8(text_of("html")), "content").dropna()
+    examples = (
+        map_rows(labelled, _examples, "features array<string>, holds boolean, amid boolean")
+        .groupBy("features")
+        .agg(F.count_if("holds"), F.count_if("amid"), F.count("*"))
+        .orderBy(F.xxhash64("features"))
+        .limit(max_examples)
+        .toArrow()
+    )
+    features, (holds, amid, total) = examples[0].combine_chunks(), map(np.array, examples.columns[1:])
+    lacking = holds < total
+    return Weights(
+        fit_regression(features, holds, total),
+        fit_regression(features.filter(lacking), amid[lacking], (total - holds)[lacking]),
     )
-    totals = counts.groupBy(*Kind._fields).sum("content", "total").collect()
-    return Weights({Kind(*kind): (content, total) for *kind, content, total in totals})
 
 
 def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
@@ -72,17 +70,27 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
 
     Character references are decoded, and white space in a block becomes single spaces. Of equally
     good regions the first is taken. A null page, or one without content, gives the empty text.
-    Broken markup is read as far as it goes, and repeated rows each get the same text.
+    Broken markup is read as far as it goes, and a very long or deep page whole. Repeated rows each
+    get the same text, no rows give no rows, and an input column `text` is replaced.
     """
+    shared = pages.sparkSession.sparkContext.broadcast(weights)
+    html = F.make_valid_utf8(text_of("html"))
+    return pages.withColumn("text", per_value(lambda p: main_text(p, shared.value), "string", html))
 
-    def main_text(html: str) -> str:
-        tokens = tokenize(html)
-        marked = _has_landmark(tokens)
-        scores = [weights[_kind(token, marked)] * _size(token) for token in tokens]
-        return _rendered(tokens[best_region(scores)])
 
-    html = F.make_valid_utf8(text_of("html"))
-    return pages.withColumn("text", per_value(main_text, "string", html))
+def main_text(html: str, weights: Weights) -> str:
+    """Extract the article of one page."""
+    page = Page(html)
+    scores, dropped = token_scores(page, weights)
+    tokens = [token for token in page.tokens if token.element in scores]
+    region = tokens[best_region([scores[token.element] for token in tokens])]
+    blocks = [[]]
+    for _, element in region:
+        if element.name in BLOCKS:
+            blocks.append([])
+        elif element not in dropped:
+            blocks[-1].append(element.text)
+    return "\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks)))
 
 
 def best_region(scores: Sequence[float]) -> slice:
@@ -97,61 +105,62 @@ def best_region(scores: Sequence[float]) -> slice:
     return region
 
 
-def _size(token: Token) -> int:
-    return 1 if token.tag else token.words
-
-
-def _has_landmark(tokens: Sequence[Token]) -> bool:
-    return any(token.words and token.element.in_landmark for token in tokens)
-
+def token_scores(page: Page, weights: Weights) -> tuple[dict[Element, float], set[Element]]:
+    """Score the tokens of each element, and name those that probably hold no content.
 
-def _kind(token: Token, marked: bool) -> Kind:
-    element = token.element
-    name = token.tag or element.block
-    if name.lstrip("/") not in BLOCKS:
-        name = ""
-    elif not marked:
-        name = name.replace("article", "div").replace("main", "div")
-    setting = "clutter" if element.is_clutter else "link" if element.in_link else "plain"
-    if marked:
-        zone = "inside" if token.holder.in_landmark else "outside"
-    else:
-        zone = "core" if token.holder.in_core else "rim"
-    return Kind(not token.tag, name, setting, zone)
-
-
-def _count_kinds(pages: Iterator[tuple]) -> Iterator[tuple]:
-    content, total = Counter(), Counter()
-    for html, *region in pages:
-        tokens = tokenize(html)
-        marked = _has_landmark(tokens)
-        for token in tokens if region or marked else ():
-            inside = region[0] <= token.start < region[1] if region else token.holder.in_landmark
-            for kind in {_kind(token, marked), _kind(token, False)}:
-                total[kind] += _size(token)
-                content[kind] += _size(token) * inside
-    return ((*kind, content[kind], count) for kind, count in total.items())
-
-
-def _weight(kind: Kind, content: int, total: int) -> float:
-    """Score a word by how surprising it would be outside the content, and a tag inside it."""
-    share = (content + _PRIOR_TOKENS * _prior_share(kind)) / (total + _PRIOR_TOKENS)
-    share = min(max(share, _LEAST_SHARE), 1 - _LEAST_SHARE)
-    return -math.log(1 - share) if kind.is_word else math.log(share)
-
-
-def _prior_share(kind: Kind) -> float:
-    if kind.is_word and kind.setting == "clutter":
-        return 0.0
-    is_stray_headline = (kind.name.lstrip("/"), kind.setting, kind.zone) == ("h1", "plain", "rim")
-    return _PRIOR_SHARES["core" if is_stray_headline else kind.zone]
-
-
-def _rendered(tokens: Sequence[Token]) -> str:
-    blocks = [[]]
-    for token in tokens:
-        if token.tag.lstrip("/") in BLOCKS:
-            blocks.append([])
-        elif not token.element.is_clutter:
-            blocks[-1].append(token.text)
-    return "\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks)))
+    What lies inside these is not scored, so that an elaborate advert weighs like a plain one.
+    """
+    outline, (root, *elements) = Outline(page), page.elements
+    if not weights.holds:
+        plain = (_PLAIN_WORD * outline.words(e) if e.name == TEXT else _PLAIN_TAG for e in elements)
+        return dict(zip(elements, plain)), set()
+    chances, scores, dropped = {root: 1 - _LEAST_CHANCE}, {}, set()
+    for element in elements:
+        if element.parent not in chances:
+            continue
+        is_content = is_in_region = chances[element.parent]
+        if outline.is_choice(element):
+            features = outline.features(element)
+            holds = _chance(weights.holds.log_odds(features))
+            is_content *= holds
+            is_in_region *= holds + (1 - holds) * _chance(weights.amid.log_odds(features))
+            if holds < 0.5:
+                dropped.add(element)
+        if element not in dropped:
+            chances[element] = max(is_content, _LEAST_CHANCE)
+        if element.name == TEXT:
+            scores[element] = -math.log1p(-is_content) * outline.words(element)
+        else:
+            scores[element] = math.log(max(is_in_region, _LEAST_CHANCE))
+    return scores, dropped
+
+
+def _chance(log_odds: float) -> float:
+    return (1 + math.tanh(log_odds / 2)) / 2
+
+
+def _examples(pages: Iterator[tuple]) -> Iterator[tuple[list[str], bool, bool]]:
+    """Describe each element whose parent holds content, and tell whether it does or stands amid."""
+    for html, spans in pages:
+        page = Page(html)
+        outline, starts = Outline(page), {element: at for at, element in reversed(page.tokens)}
+        content = _content(page.tokens, spans, len(html))
+        holders = {page.elements[0]}
+        for _, element in content:
+            while element not in holders:
+                holders.add(element)
+                element = element.parent
+        region = range(content[0].start, content[-1].start) if content else ()
+        for element in page.elements:
+            if element.parent in holders and outline.is_choice(element):
+                holds = element in holders
+                yield outline.features(element), holds, not holds and starts[element] in region
+
+
+def _content(tokens: list[Token], spans: list[dict], size: int) -> list[Token]:
+    """Pick the runs of text whose first word lies in a span."""
+    is_content = np.zeros(size, bool)
+    for span in filter(None, spans):
+        is_content[span["start"] : span["stop"]] = True
+    texts = ((token, token.element.text) for token in tokens if token.element.text.strip())
+    return [token for token, text in texts if is_content[token.start + len(text) - len(text.lstrip())]]

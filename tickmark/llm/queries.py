@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickmark.llm import decontamination, licences, main_text, pieces, quality, repeats, simhash
 from tickmark.llm.known_licences import known_licences
 from tickmark.llm.minhash import MinHashSettings, similar_classes
+from tickmark.llm.page_layouts import labelled_pages
 from tickmark.llm.repeat_groups import shared_passages
 from tickmark.llm.rows import document_key, text_of
 from tickmark.llm.secret_scan import PATTERN_KINDS, find_secrets, learn_formats
@@ -87,9 +88,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract each page's article, with weights learned from the pages that mark theirs."""
+    """Extract each page's article, with weights learned from labelled pages of many layouts."""
     pages = read_table(spark, data_dir, "pages")
-    return main_text.extract_main_text(pages, main_text.fit_weights(pages)).select(
+    return main_text.extract_main_text(pages, main_text.fit_weights(labelled_pages(spark))).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
     )
 
