@@ -1,10 +1,14 @@
 """Linking, ordering, checking and serialising tool calls. All conversations are made up."""
 
 import json
+import random
+import time
 
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import with_clashing_columns
+from tests.llm.plain_chat import parse, plain_json, plain_parts, plain_violations
+from tickmark.llm.canonical_json import canonical_json
 from tickmark.llm.chat import TOOL_CALLS, format_conversations, link_messages
 from tickmark.llm.json_schema import schema_rules, violations
 
@@ -33,9 +37,9 @@ def result(turn: int, call_id: str | None, conv_id: int | None = 1):
     return conv_id, turn, "tool", f"for {call_id}", None, call_id
 
 
-def inputs(spark, rows: list[tuple]) -> tuple:
+def inputs(spark, rows: list[tuple], **tools: str) -> tuple:
     columns = f"conv_id long, turn long, role string, text string, tool_calls {TOOL_CALLS}"
-    declared = [*[("weather", json.dumps(SCHEMA))] * 2, ("free", None), (None, "{}")]
+    declared = [*[("weather", json.dumps(SCHEMA))] * 2, ("free", None), (None, "{}"), *tools.items()]
     return (
         spark.createDataFrame(rows, f"{columns}, tool_call_id string"),
         spark.createDataFrame(declared, "name string, parameters string"),
@@ -85,6 +89,120 @@ def test_odd_schemas(spark):
     assert checked(spark, list(cases)) == list(cases.values())
 
 
+def test_what_cannot_be_checked_is_reported(spark):
+    cases = {
+        '{"$ref": "https://example.org/other"}': ["unchecked_$ref:$"],
+        '{"$ref": "#"}': ["unchecked_$ref:$"],
+        '{"pattern": "(", "title": "ignored"}': ["unchecked_pattern:$"],
+        '{"if": true, "minimum": [1]}': ["unchecked_if:$", "unchecked_minimum:$"],
+        '{"anyOf": [{"contains": false}]}': ["unchecked_contains:$"],
+        '{"allOf": [7]}': ["unchecked_schema:$"],
+        '{"$ref": "#/$defs/a~1b%20c", "$defs": {"a/b c": false}}': ["not_allowed:$"],
+    }
+    assert checked(spark, [('"text"', schema) for schema in cases]) == list(cases.values())
+
+
+def random_value(chance: random.Random, depth: int = 2):
+    match chance.randrange(4 if depth else 2):
+        case 2:
+            return [random_value(chance, depth - 1) for _ in range(chance.randrange(4))]
+        case 3:
+            return {key: random_value(chance, depth - 1) for key in chance.choices("ab/", k=2)}
+    return chance.choice([None, True, 0, 1, 3, 1.5, "", "a", "ab", "1"])
+
+
+def random_schema(chance: random.Random, depth: int = 3):
+    def inner():
+        return random_schema(chance, depth - 1)
+
+    def several() -> list:
+        return [inner() for _ in range(chance.randint(1, 3))]
+
+    limits = "minimum maximum exclusiveMinimum exclusiveMaximum minLength maxLength minItems"
+    makers = {
+        "type": lambda: chance.sample("object array string integer number null".split(), 3),
+        "enum": lambda: [random_value(chance, 1) for _ in range(5)],
+        "const": lambda: random_value(chance, 0),
+        "pattern": lambda: chance.choice(["^a", "b$", "[0-9]"]),
+        "required": lambda: ["a"],
+        "uniqueItems": lambda: True,
+        "multipleOf": lambda: 1.5,
+        **dict.fromkeys(f"{limits} maxItems minProperties maxProperties".split(), lambda: 1),
+    }
+    if depth and chance.random() < 0.8:
+        makers = {
+            **dict.fromkeys(["allOf", "anyOf", "oneOf", "prefixItems"], several),
+            **dict.fromkeys(["not", "additionalProperties"], inner),
+            "items": lambda: chance.choice([inner(), {"$ref": "#"}]),
+            "properties": lambda: {"a": inner(), "/": inner()},
+            "$ref": lambda: "#/$defs/shared",
+        }
+    schema = {name: makers[name]() for name in chance.sample(sorted(makers), 2)}
+    return schema | {"$defs": {"shared": random_schema(chance, 0)}} if depth == 3 else schema
+
+
+def test_random_schemas_give_the_violations_of_a_recursive_checker(spark):
+    chance = random.Random(0)
+    pairs = [(random_value(chance), random_schema(chance)) for _ in range(2_000)]
+    texts = [tuple(map(json.dumps, pair)) for pair in pairs]
+    expected = [plain_violations(*map(parse, pair)) for pair in texts]
+    assert 200 < expected.count(set()) < 1_800
+    assert list(map(set, checked(spark, texts))) == expected
+
+
+NUMBERS = {
+    **dict.fromkeys(["100", "1e2", "100.0", "1E+2", "0.001e5", "10000e-2"], "100"),
+    **dict.fromkeys(["0", "-0", "-0.0e9"], "0"),
+    **{text: text for text in ["7" * 42, f"-1.{'3' * 60}", "0.000001", "1.5e-7", "1e+400"]},
+    "1e20": "1" + "0" * 20,
+    "1" + "0" * 21: "1e+21",
+    "-12.50e1": "-125",
+    "123e-99999999999": "1.23e-99999999997",
+}
+
+
+def test_numbers_keep_their_value_in_one_form(spark):
+    cases = {f'{{"n": [{n}], "1e2": "n\\" 1.0"}}': n for n in NUMBERS}
+    cases = {text: f'{{"1e2":"n\\" 1.0","n":[{NUMBERS[n]}]}}' for text, n in cases.items()}
+    cases |= dict.fromkeys(["{1.0: 2}", "[01.0]", "1.", '{"a": 1.0, "a": 2}', "", None])
+    cases |= {"{} 1": None, "1 2": None, " [true, 1.0] ": "[true,1]"}
+    frame = spark.createDataFrame([(text,) for text in cases], "text string").coalesce(1)
+    found = frame.select(canonical_json(F.col("text"))).collect()
+    assert [row[0] for row in found] == list(cases.values())
+    assert all(plain_json(parse(number)) == form for number, form in NUMBERS.items())
+
+
+def test_random_conversations_come_out_as_a_plain_formatter_gives_them(spark):
+    chance, ids, rows = random.Random(1), list("abcdefghijkl"), []
+    tools = {f"tool{n}": json.dumps(random_schema(chance)) for n in range(8)} | {"broken": "{"}
+
+    def random_call() -> tuple:
+        arguments = chance.choice([json.dumps(random_value(chance))] * 9 + ["{", *list(NUMBERS)[:4]])
+        needs, name = chance.sample(ids, chance.randrange(3)), chance.choice([*tools, "none"])
+        return call(chance.choice(ids), *needs, name=name, arguments=arguments)
+
+    for conv_id in range(150):
+        for turn in chance.sample(range(99), chance.randint(1, 14)):
+            calls = [random_call() for _ in range(chance.choice([0, 1, 3, 7]))]
+            spoken = says(turn, "assistant", chance.choice([None, "{é}\n"]), *calls, conv_id=conv_id)
+            rows.append(chance.choice([spoken, *[result(turn, chance.choice(ids), conv_id)] * 2]))
+    parts = format_conversations(*inputs(spark, rows + rows[::9], **tools), 3)
+    assert sorted(map(tuple, parts.collect())) == plain_parts(rows, tools, 3)
+
+
+def test_a_chain_of_thousands_of_calls_is_sorted_quickly_and_stays_with_its_results(spark):
+    chain = [call(str(n), *[str(n - 1)][:n]) for n in reversed(range(5_000))]
+    rows = [says(0, "user", ""), says(1, "assistant", "", *chain), says(2, "user", "")]
+    rows += [result(3, str(n)) for n in range(5_000)]
+    parts = format_conversations(*inputs(spark, rows), 2).orderBy("part")
+    began = time.monotonic()
+    first, second = parts.collect()
+    assert time.monotonic() - began < 60
+    assert (first.n_messages, first.problems, second.n_messages) == (5_002, [], 1)
+    answered = [message["tool_call_id"] for message in json.loads(first.json)["messages"][2:]]
+    assert answered == list(map(str, range(5_000)))
+
+
 def test_the_json_is_canonical(spark):
     arguments = '{ "unit" : "C", "stops": [{"z": 1.50, "at": 2}],\n "city": "K\\u00f6ln" }'
     rows = [
@@ -186,7 +304,7 @@ def test_hot_and_ordinary_conversations_come_out_as_they_do_unsplit(spark, stres
         for session in (spark, stressed)
     )
     assert split == whole
-    assert [row.n_messages for row in split] == [7, 7, 7, 7, 2, 1, 1]
+    assert [row.n_messages for row in split] == [14, 14, 2, 1, 1]
     assert [problem for row in split for problem in row.problems] == ["c0: unknown_dependency"]
 
 

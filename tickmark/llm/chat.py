@@ -12,6 +12,7 @@ then shuffled once, by conversation. A conversation that would crowd a task is s
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickmark.llm.canonical_json import canonical_json
 from tickmark.llm.json_schema import schema_rules, violations
 from tickmark.llm.rows import let, text_of
 from tickmark.plans.frames import union_all
@@ -20,7 +21,7 @@ from tickmark.plans.skew import find_hot_keys, lookup
 from tickmark.plans.staging import distil, materialize, shuffles_released
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
-MESSAGES_PER_PART = 256
+TURNS_PER_PART = 256
 
 _CALL = ["conv_id", "id"]
 _MESSAGE = ["conv_id", "digest"]
@@ -32,33 +33,37 @@ def link_messages(messages: DataFrame, tools: DataFrame) -> DataFrame:
 
     Messages go by turn (null last, ties by a digest). A message's calls are sorted so that each
     follows those it depends on, and their results come right after the message, in the same order.
-    Keys are sorted and white space is dropped, in arguments too; a null text is empty, and other
-    null fields are left out. Repeated rows count once, and a null `conv_id` is one conversation.
+    A message and its results share an `exchange`, numbered from 0. The JSON is `canonical_json`, in
+    arguments too; a null text is empty, and other null fields are left out. Repeated rows count
+    once, and a null `conv_id` is one conversation. Texts of any length are kept whole, no messages
+    give no rows, and other input columns are ignored.
 
     No message is dropped. A problem reads `<call id>: <what>`, where what is `unknown_tool`,
-    `malformed_arguments`, a schema violation such as `type:$.limit`, `missing_result`,
-    `duplicate_call` or `duplicate_result` (the first use of an id holds), `orphan_result`,
-    `unknown_dependency` (not called by then) or `cyclic_dependency` (such calls go last).
-    Also returns `conv_id`, `turn`, `role` and `n_calls`.
+    `broken_schema` (a null one allows anything), `malformed_arguments` (kept as a string), one of
+    the schema `violations` such as `type:$.limit`, `missing_result`, `duplicate_call` or
+    `duplicate_result` (the first use of an id holds), `orphan_result`, `unknown_dependency` (not
+    called by then) or `cyclic_dependency` (such calls go last). Also returns `conv_id`, `turn`,
+    `role` and `n_calls`.
     """
     return _assembled(_facts(messages, tools))
 
 
 def format_conversations(
-    messages: DataFrame, tools: DataFrame, messages_per_part: int = MESSAGES_PER_PART
+    messages: DataFrame, tools: DataFrame, turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
     """Serialise the messages of `link_messages` as one `{"messages":[...]}` per conversation.
 
-    A longer conversation than `messages_per_part` continues in further rows, numbered by `part`
-    from 0. Returns `conv_id`, `part`, `n_messages`, `n_calls`, `problems` and `json`.
+    A conversation of more than `turns_per_part` exchanges continues in further rows, numbered by
+    `part` from 0, so a call and its result always stand in the same one. Returns `conv_id`, `part`,
+    `n_messages`, `n_calls`, `problems` and `json`.
     """
-    if messages_per_part < 1:
-        raise ValueError("messages_per_part must be positive")
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be positive")
     facts, hot = _facts(messages, tools), find_hot_keys(messages, ["conv_id"])
     is_hot = hot.test if hot else F.lit(False)
     # One shuffle serves both groupings, but a hot conversation goes by message and then by part.
     routes = facts.where(~is_hot).repartition("conv_id"), facts.where(is_hot)
-    return union_all(_in_parts(_assembled(rows), messages_per_part) for rows in routes)
+    return union_all(_in_parts(_assembled(rows), turns_per_part) for rows in routes)
 
 
 def _facts(messages: DataFrame, tools: DataFrame) -> DataFrame:
@@ -67,24 +72,24 @@ def _facts(messages: DataFrame, tools: DataFrame) -> DataFrame:
     with shuffles_released(messages.sparkSession):
         outline = distil(messages.sparkSession, lambda: _outline(prepared, tools))
     body = F.struct(
-        "turn", "role", F.size("calls").alias("n_calls"), _canonical_json().alias("json")
+        "turn", "role", F.size("calls").alias("n_calls"), _message_json().alias("json")
     )
     return union_all([prepared.select("conv_id", "place.digest", body.alias("body")), outline])
 
 
 def _assembled(facts: DataFrame) -> DataFrame:
     """Merge the rows about a message into one. Any copy's body will do, as they are equal."""
-    known = (F.any_value(name, True).alias(name) for name in ("body", "position", "problems"))
+    known = (F.any_value(name, True).alias(name) for name in ("body", "at", "problems"))
     problems = F.ifnull("problems", F.array()).alias("problems")
-    columns = ("position", "body.turn", "body.role", "body.n_calls", problems, "body.json")
+    columns = ("at.*", "body.turn", "body.role", "body.n_calls", problems, "body.json")
     return facts.groupBy(*_MESSAGE).agg(*known).select("conv_id", *columns)
 
 
-def _in_parts(linked: DataFrame, messages_per_part: int) -> DataFrame:
+def _in_parts(linked: DataFrame, turns_per_part: int) -> DataFrame:
     ordered = F.sort_array(F.collect_list(F.struct("position", "problems", "json")))
     listed = F.array_join("messages.json", ",")
     return (
-        linked.groupBy("conv_id", F.expr(f"position div {messages_per_part:d}").alias("part"))
+        linked.groupBy("conv_id", F.expr(f"exchange div {turns_per_part:d}").alias("part"))
         .agg(
             F.count("*").alias("n_messages"),
             F.sum("n_calls").alias("n_calls"),
@@ -122,7 +127,7 @@ def _prepared(messages: DataFrame) -> DataFrame:
 
 
 def _outline(prepared: DataFrame, tools: DataFrame) -> DataFrame:
-    """Give each message a row with its `position`, and one with any `problems`, moving no text."""
+    """Give each message a row with where it stands, and one with any `problems`, moving no text."""
     bare_calls = F.transform("calls", lambda call: call.dropFields("name", "arguments"))
     skeleton = materialize(
         prepared.select("conv_id", "place", "is_result", "id", bare_calls.alias("calls")).distinct()
@@ -147,40 +152,68 @@ def _outline(prepared: DataFrame, tools: DataFrame) -> DataFrame:
     slots = union_all([results, skeleton.where("NOT is_result")]).select(
         "conv_id", "place.digest", F.when(answers, F.col("owner")).otherwise(own_slot).alias("slot")
     )
-    numbered = in_order(slots, ["conv_id"], ["slot"], serial=running_total(F.lit(1)))
-    positions = numbered.selectExpr(*_MESSAGE, "serial - 1 AS position")
+    counts = {"serial": running_total(F.lit(1)), "own": running_total(F.expr("int(slot.rank < 0)"))}
+    positions = in_order(slots, ["conv_id"], ["slot"], **counts).selectExpr(
+        *_MESSAGE, "struct(serial - 1 AS position, own - 1 AS exchange) AS at"
+    )
     return union_all([positions, problems.groupBy(*_MESSAGE).agg(listed)])
 
 
 def _in_dependency_order(calls: Column) -> Column:
     """Sort one message's calls by Kahn's method, and mark those that never become ready."""
 
-    def peel(state: Column, _: Column) -> Column:
-        waiting = state["waiting"]
+    def needs(ids: Column) -> Column:
+        def places(named: Column) -> Column:
+            found = F.transform(named, lambda one: F.array_position(ids, one).cast("int") - 1)
+            return F.coalesce(F.filter(found, lambda place: place >= 0), F.array())
 
-        def split(ids: Column) -> Column:
-            def blocked(call: Column) -> Column:
-                return F.equal_null(F.arrays_overlap(call["depends_on"], ids), F.lit(True))
+        return F.transform(calls["depends_on"], places)
 
-            done = F.concat(state["done"], F.filter(waiting, lambda call: ~blocked(call)))
-            return progress(done, F.filter(waiting, blocked), F.size(waiting))
+    def marked(order: Column, cyclic: bool) -> Column:
+        return F.transform(order, lambda place: calls[place].withField("cyclic", F.lit(cyclic)))
 
-        is_stuck = F.size(waiting) == state["waited"]
-        return F.when(is_stuck, state).otherwise(let(waiting["id"], split))
+    def all_marked(ready: Column) -> Column:
+        stuck = F.array_except(F.transform(calls, lambda _, place: place), ready)
+        return F.concat(marked(ready, False), marked(stuck, True))
 
-    def progress(done: Column, waiting: Column, waited: Column) -> Column:
-        shape = f"struct<done: {TOOL_CALLS}, waiting: {TOOL_CALLS}, waited: int>"
-        return F.struct(done, waiting, waited).cast(shape)
+    return let(let(let(calls["id"], needs), _ready_order), all_marked)
 
-    def marked(some: Column, cyclic: bool) -> Column:
-        return F.transform(some, lambda call: call.withField("cyclic", F.lit(cyclic)))
 
-    return F.aggregate(
-        calls,
-        progress(F.array(), calls, F.lit(0)),
-        peel,
-        lambda state: F.concat(marked(state["done"], False), marked(state["waiting"], True)),
-    )
+def _ready_order(needs: Column) -> Column:
+    """List places in waves, each of those whose `needs` all lie in earlier ones.
+
+    A wave looks only at the places that wait for the last one, which the sorted edges give.
+    """
+
+    def edges_of(needed: Column, place: Column) -> Column:
+        return F.transform(needed, lambda one: F.struct(one.alias("first"), place.alias("then")))
+
+    def in_waves(edges: Column) -> Column:
+        def waiting_for(place: Column) -> Column:
+            start = F.array_position(edges["first"], place)
+            count = F.size(edges["then"]) + 2 - start - F.array_position(edges["reversed"], place)
+            return F.when(start > 0, F.slice(edges["then"], start, count)).otherwise(F.array())
+
+        def advance(state: Column, _: Column) -> Column:
+            def is_ready(place: Column) -> Column:
+                return F.forall(needs[place], lambda one: F.array_contains(state["done"], one))
+
+            waiting = F.array_distinct(F.flatten(F.transform(state["wave"], waiting_for)))
+            wave = F.sort_array(F.filter(waiting, is_ready))
+            return F.when(F.size(state["wave"]) == 0, state).otherwise(after(state["done"], wave))
+
+        free = F.transform(needs, lambda needed, place: F.when(F.size(needed) == 0, place))
+        return F.aggregate(needs, after(F.array(), F.array_compact(free)), advance)["done"]
+
+    def after(done: Column, wave: Column) -> Column:
+        shape = "struct<done: array<int>, wave: array<int>>"
+        return let(wave, lambda ready: F.struct(F.concat(done, ready), ready).cast(shape))
+
+    def as_columns(edges: Column) -> Column:
+        first, then = (edges[name].alias(name) for name in ("first", "then"))
+        return F.struct(first, then, F.reverse(edges["first"]).alias("reversed"))
+
+    return let(let(F.sort_array(F.flatten(F.transform(needs, edges_of))), as_columns), in_waves)
 
 
 def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
@@ -211,17 +244,19 @@ def _link_problems(calls: DataFrame, links: DataFrame) -> DataFrame:
 
 def _argument_problems(prepared: DataFrame, tools: DataFrame) -> DataFrame:
     """Check each call against its tool. Of a tool's rival schemas the greatest holds."""
-    declared = tools.groupBy("name").agg(F.max(text_of("parameters")).alias("text"))
-    rules = schema_rules(F.try_parse_json("text")).alias("rules")
-    schemas = materialize(declared.select("name", rules))
+    declared = tools.groupBy("name").agg(F.max("parameters").alias("text"))
+    declared = declared.withColumn("schema", F.try_parse_json(canonical_json(F.col("text"))))
+    rules = schema_rules(F.col("schema")).alias("rules")
+    is_broken = F.isnotnull("text") & F.isnull("schema")
+    schemas = materialize(declared.select("name", rules, is_broken.alias("is_broken")))
 
     def faults(arguments: Column) -> Column:
-        unknown = F.when(F.isnull("rules"), "unknown_tool")
+        unknown = F.when(F.isnull("rules"), "unknown_tool").when(F.col("is_broken"), "broken_schema")
         malformed = F.when(arguments.isNull(), "malformed_arguments")
         return F.concat(F.array(unknown, malformed), violations(arguments, F.col("rules")))
 
     calls = prepared.select("conv_id", "place", F.inline("logged_calls"))
-    found = let(F.try_parse_json("arguments"), faults)
+    found = let(F.try_parse_json(canonical_json(F.col("arguments"))), faults)
     return _problems(lookup(calls, schemas, ["name"], spread_by="place"), found)
 
 
@@ -231,24 +266,29 @@ def _problems(rows: DataFrame, found: Column) -> DataFrame:
     return rows.select("conv_id", "place.digest", F.explode(worded).alias("problem"))
 
 
-def _canonical_json() -> Column:
-    def canonical(call: Column) -> Column:
-        as_given = call["arguments"].cast("variant")
-        arguments = F.coalesce(F.try_parse_json(call["arguments"]), as_given)
+def _message_json() -> Column:
+    def members(*fields: Column | str) -> Column:
+        whole = F.to_json(F.struct(*fields), {"ignoreNullFields": "true"})
+        return let(whole, lambda text: F.when(text != "{}", F.btrim(text, F.lit("{}"))))
+
+    def braced(*parts: Column) -> Column:
+        return F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))
+
+    def call_json(call: Column) -> Column:
+        as_given = F.to_json(call["arguments"].cast("variant"))
+        arguments = F.coalesce(canonical_json(call["arguments"]), as_given)
         needs = F.sort_array(F.array_distinct(F.array_compact(call["depends_on"])))
-        return F.struct(
-            arguments.alias("arguments"),
-            F.when(F.size(needs) > 0, needs).alias("depends_on"),
-            call["id"].alias("id"),
-            call["name"].alias("name"),
+        return braced(
+            F.concat(F.lit('"arguments":'), arguments),
+            members(
+                F.when(F.size(needs) > 0, needs).alias("depends_on"),
+                call["id"].alias("id"),
+                call["name"].alias("name"),
+            ),
         )
 
-    return F.to_json(
-        F.struct(
-            F.col("text").alias("content"),
-            "role",
-            F.col("id").alias("tool_call_id"),
-            F.when(F.size("calls") > 0, F.transform("calls", canonical)).alias("tool_calls"),
-        ),
-        {"ignoreNullFields": "true"},
+    calls = F.array_join(F.transform("calls", call_json), ",")
+    return braced(
+        members(F.col("text").alias("content"), "role", F.col("id").alias("tool_call_id")),
+        F.when(F.size("calls") > 0, F.concat(F.lit('"tool_calls":['), calls, F.lit("]"))),
     )

@@ -1,8 +1,13 @@
 """Checking JSON values against JSON Schemas, both held in columns, with built-in expressions.
 
-The keywords are those that tool definitions use: `type`, `enum`, `minimum`, `maximum`, `minLength`,
-`maxLength`, `required`, `properties`, `additionalProperties` and `items`, nested to any depth.
-Others are ignored. A schema is read once, into typed rules, however many values it then judges.
+A schema is read once, into a typed rule for each JSON Pointer within it, however many values it then
+judges. A value is walked level by level, each part with the rules that apply to it. Every branch of
+an `anyOf`, `oneOf` or `not` has a *scope* of its own, in which its violations stay; these choices are
+then settled from the deepest up.
+
+Nothing passes unseen: a keyword that asserts something but is not supported or not well formed, and a
+`$ref` that leads outside the schema or in a circle, is reported as `unchecked_<keyword>`. Limits on
+numbers are compared as doubles, and a `pattern` is a Java regular expression.
 """
 
 from collections.abc import Callable
@@ -12,142 +17,257 @@ from pyspark.sql import functions as F
 
 from tickmark.llm.rows import let
 
-_OBJECT = "map<string, variant>"
-_NODES = "array<struct<address: string, value: variant, path: string>>"
-
-# The address of a schema, and the steps from it to those of its items and its undeclared members.
-_ROOT, _ITEMS, _OTHERS = "#", "/[]", "/*"
+_OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
+_ROOT = "#"
+_WHOLE_SCOPE = 0
+
+# The supported keywords: those with a plain value, and those that hold one, a list or a map of
+# schemas.
+_PLAIN = {
+    "required": "array<string>",
+    "uniqueItems": "boolean",
+    **dict.fromkeys("minimum maximum exclusiveMinimum exclusiveMaximum".split(), "double"),
+    "multipleOf": "decimal(38,15)",
+    **dict.fromkeys("minLength maxLength minItems maxItems".split(), "long"),
+    **dict.fromkeys(("minProperties", "maxProperties"), "long"),
+}
+_SINGLE = ("additionalProperties", "items", "not")
+_LISTED = ("allOf", "anyOf", "oneOf", "prefixItems")
+_NAMED = ("$defs", "definitions", "properties")
+# The other keywords of the standard that can make a value invalid.
+_UNSUPPORTED = """$dynamicRef $recursiveRef additionalItems contains dependencies dependentRequired
+    dependentSchemas if patternProperties propertyNames unevaluatedItems
+    unevaluatedProperties""".split()
 
 # The JSON type of a variant by the start of its Spark type's name; any other is a number.
 _JSON_TYPES = {"OB": "object", "AR": "array", "ST": "string", "BO": "boolean", "VO": "null"}
 
+_SCHEMA = "struct<address: string, value: variant>"
+_VISIT = "struct<address: string, value: variant, path: string, scope: long, trail: array<string>>"
+_FAULTS = "array<struct<scope: long, text: string>>"
+
 
 def schema_rules(schema: Column) -> Column:
     """Turn a variant into a map from the address of each schema within it to what that demands."""
-    # Each level of nesting takes at least one more object.
-    depth = F.zeroifnull(F.regexp_count(F.to_json(schema), F.lit(r"\{")))
-    nodes = _tree(schema, depth + 1, _inner_schemas)
-    return F.map_from_entries(
-        F.transform(nodes, lambda node: F.struct(node["address"], _rule(node["value"])))
-    )
+    schemas = _tree(F.struct(F.lit(_ROOT), schema), _SCHEMA, _depth(schema), _inner_schemas)
+    return F.map_from_entries(F.transform(schemas, lambda s: F.struct(s["address"], _rule(s))))
 
 
 def violations(value: Column, rules: Column) -> Column:
     """List as `<keyword>:<path>` how a variant breaks `schema_rules`; nothing if either is null."""
     checked = F.when(F.map_contains_key(rules, _ROOT), value)
-    depth = F.zeroifnull(F.array_size(F.map_keys(rules)))
-    nodes = _tree(checked, depth, lambda node: _inner_values(node, rules))
+    root = F.struct(F.lit(_ROOT), checked, F.lit("$"), F.lit(_WHOLE_SCOPE), F.array())
+    depth = _depth(value) * F.zeroifnull(F.array_size(F.map_keys(rules)))
+
+    def with_rule(step: Callable[[Column, Column, Column], Column]) -> Callable[[Column], Column]:
+        return lambda visit: let(rules[visit["address"]], lambda rule: step(visit, rule, rules))
+
+    def judged(visits: Column) -> Column:
+        own = F.flatten(F.transform(visits, with_rule(_own_faults))).cast(_FAULTS)
+        choices = F.flatten(F.transform(F.reverse(visits), with_rule(_open_choices)))
+        faults = F.aggregate(choices, own, _settled)
+        return F.filter(faults, lambda fault: fault["scope"] == _WHOLE_SCOPE)["text"]
+
+    return F.array_distinct(let(_tree(root, _VISIT, depth, with_rule(_next_visits)), judged))
+
 
-    def judged(node: Column) -> Column:
-        return let(rules[node["address"]], lambda rule: _own_violations(node, rule))
+def _depth(value: Column) -> Column:
+    """Bound the levels of a variant: each takes at least one more bracket."""
+    return F.zeroifnull(F.regexp_count(F.to_json(value), F.lit(r"[\[{]"))) + 1
 
-    return F.flatten(F.transform(nodes, judged))
 
+def _tree(root: Column, kind: str, depth: Column, children: Callable[[Column], Column]) -> Column:
+    """List a node and those below it that have a `value`, level by level, for `depth` levels."""
 
-def _tree(root: Column, depth: Column, children: Callable[[Column], Column]) -> Column:
-    """List a variant and the nodes below it, level by level, for at most `depth` levels."""
+    def present(nodes: Column) -> Column:
+        return F.filter(nodes.cast(f"array<{kind}>"), lambda node: node["value"].isNotNull())
 
     def descend(state: Column, _: Column) -> Column:
         level = state["level"]
-        lower = F.flatten(F.transform(level, children)).alias("level")
+        lower = present(F.flatten(F.transform(level, children))).alias("level")
         deeper = F.struct(lower, F.concat(state["above"], level).alias("above"))
         return F.when(F.size(level) == 0, state).otherwise(deeper)
 
-    top = _present(F.array(_node(F.lit(_ROOT), root, F.lit("$"))))
-    start = F.struct(top, F.array()).cast(f"struct<level: {_NODES}, above: {_NODES}>")
+    shape = f"struct<level: array<{kind}>, above: array<{kind}>>"
+    start = F.struct(present(F.array(root)), F.array()).cast(shape)
     return F.aggregate(F.array_repeat(F.lit(0), depth), start, descend, lambda end: end["above"])
 
 
-def _node(address: Column, value: Column, path: Column | str = "") -> Column:
-    return F.struct(address.alias("address"), value.alias("value"), F.lit(path).alias("path"))
+def _all(*lists: Column) -> Column:
+    return F.concat(*(F.coalesce(some, F.array()) for some in lists))
 
 
-def _present(*nodes: Column) -> Column:
-    listed = F.concat(*(F.coalesce(some, F.array()) for some in nodes))
-    return F.filter(listed, lambda node: node["value"].isNotNull())
+def _address(node: Column, *steps: Column | str) -> Column:
+    return F.concat_ws("/", node["address"], *map(F.lit, steps))
 
 
-def _step(node: Column, step: str) -> Column:
-    return F.concat(node["address"], F.lit(step))
-
-
-def _member_address(node: Column, key: Column) -> Column:
-    """Address a declared member. The length keeps a key with a slash from passing for two steps."""
-    return F.concat_ws("/", node["address"], F.length(key), key)
+def _escaped(key: Column) -> Column:
+    return F.replace(F.replace(key, F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
 
 
 def _keyword(schema: Column, name: str, kind: str = "variant") -> Column:
-    return F.try_variant_get(schema, f"$.{name}", kind)
-
+    return F.try_variant_get(schema["value"], f"$['{name}']", kind)
 
-def _inner_schemas(node: Column) -> Column:
-    schema = node["value"]
-    declared = F.transform(
-        F.map_entries(_keyword(schema, "properties", _OBJECT)),
-        lambda entry: _node(_member_address(node, entry["key"]), entry["value"]),
-    )
-    others = _node(_step(node, _OTHERS), _keyword(schema, "additionalProperties"))
-    items = _node(_step(node, _ITEMS), _keyword(schema, "items"))
-    return _present(declared, F.array(others, items))
 
+def _inner_schemas(schema: Column) -> Column:
+    def inner(value: Column, *steps: Column | str) -> Column:
+        return F.struct(_address(schema, *steps), value).cast(_SCHEMA)
 
-def _rule(schema: Column) -> Column:
-    one_type = _keyword(schema, "type", "string")
-    types = F.coalesce(
-        _keyword(schema, "type", "array<string>"), F.when(one_type.isNotNull(), F.array(one_type))
-    )
-    choices = F.transform(_keyword(schema, "enum", "array<variant>"), lambda v: F.to_json(v))
-    return F.struct(
-        schema.try_cast("boolean").alias("allowed"),
-        types.alias("types"),
-        choices.alias("enum"),
-        _keyword(schema, "required", "array<string>").alias("required"),
-        *(_keyword(schema, name, "double").alias(name) for name in ("minimum", "maximum")),
-        *(_keyword(schema, name, "long").alias(name) for name in ("minLength", "maxLength")),
-    )
+    def listed(name: str) -> Column:
+        return F.transform(_keyword(schema, name, _ARRAY), lambda each, at: inner(each, name, at))
 
+    def named(name: str) -> Column:
+        entries = F.map_entries(_keyword(schema, name, _OBJECT))
+        return F.transform(entries, lambda each: inner(each["value"], name, _escaped(each["key"])))
 
-def _inner_values(node: Column, rules: Column) -> Column:
-    """List those members or items of a value that have a rule."""
+    single = F.array(*(inner(_keyword(schema, name), name) for name in _SINGLE))
+    return _all(single, *map(listed, _LISTED), *map(named, _NAMED))
 
-    def member(entry: Column) -> Column:
-        own = _member_address(node, entry["key"])
-        address = F.when(F.isnotnull(rules[own]), own).otherwise(_step(node, _OTHERS))
-        return _node(address, entry["value"], F.concat_ws(".", node["path"], entry["key"]))
 
-    def item(value: Column, at: Column) -> Column:
-        return _node(_step(node, _ITEMS), value, F.concat(node["path"], F.lit("["), at, F.lit("]")))
+def _rule(schema: Column) -> Column:
+    def branches(name: str) -> Column:
+        return F.transform(_keyword(schema, name, _ARRAY), lambda _, at: _address(schema, name, at))
+
+    one_type, pattern = _keyword(schema, "type", "string"), _keyword(schema, "pattern", "string")
+    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)
+    reference = F.replace(_keyword(schema, "$ref", "string"), F.lit("+"), F.lit("%2B"))
+    typed = {
+        **{name: _keyword(schema, name, kind) for name, kind in _PLAIN.items()},
+        **{name: branches(name) for name in _LISTED},
+        "type": F.coalesce(
+            _keyword(schema, "type", "array<string>"), F.when(one_type != "", F.array(one_type))
+        ),
+        "enum": F.transform(_keyword(schema, "enum", _ARRAY), lambda each: F.to_json(each)),
+        "const": F.to_json(_keyword(schema, "const")),
+        "pattern": F.when(compiled.isNotNull(), pattern),
+        "properties": F.map_keys(_keyword(schema, "properties", _OBJECT)),
+        "not": F.when(_keyword(schema, "not").isNotNull(), F.array(_address(schema, "not"))),
+        "$ref": F.try_url_decode(reference),
+    }
+
+    def completed(rule: Column) -> Column:
+        unread = F.array(*(F.when(rule[name].isNull(), name) for name in typed))
+        given = F.map_keys(schema["value"].try_cast(_OBJECT))
+        is_boolean = F.schema_of_variant(schema["value"]) == "BOOLEAN"
+        unchecked = F.coalesce(
+            F.array_intersect(given, F.concat(unread, F.lit(_UNSUPPORTED))),
+            F.when(~is_boolean, F.lit(["schema"])),
+        )
+        forbids = F.to_json(schema["value"]) == "false"
+        return rule.withField("unchecked", unchecked).withField("forbids", forbids)
+
+    return let(F.struct(*(value.alias(name) for name, value in typed.items())), completed)
+
+
+def _branch_scope(visit: Column, branch: Column) -> Column:
+    return F.xxhash64(visit["scope"], visit["path"], branch)
+
+
+def _is_followed(visit: Column, target: Column, rules: Column) -> Column:
+    """Tell whether a rule exists and has not been passed on the way to this one, at this value."""
+    is_new = (target != visit["address"]) & ~F.array_contains(visit["trail"], target)
+    return F.isnotnull(rules[target]) & is_new
+
+
+def _next_visits(visit: Column, rule: Column, rules: Column) -> Column:
+    """List the further rules for the same value, and those of its members or items that have one."""
+    value, path, scope = visit["value"], visit["path"], visit["scope"]
+
+    def here(address: Column, own_scope: Column) -> Column:
+        trail = F.array_append(visit["trail"], visit["address"])
+        return F.struct(address, value, path, own_scope, trail).cast(_VISIT)
+
+    def below(part: Column, step: Column, own: Column, otherwise: str) -> Column:
+        address = F.when(F.isnotnull(rules[own]), own).otherwise(_address(visit, otherwise))
+        return F.struct(address, part, F.concat(path, step), scope, F.array()).cast(_VISIT)
 
-    members = F.transform(F.map_entries(node["value"].try_cast(_OBJECT)), member)
-    items = F.transform(node["value"].try_cast("array<variant>"), item)
-    inner = F.coalesce(members, items, F.array())
-    return F.filter(inner, lambda child: F.isnotnull(rules[child["address"]]))
+    def member(entry: Column) -> Column:
+        own, step = _address(visit, "properties", _escaped(entry["key"])), F.lit(".")
+        return below(entry["value"], F.concat(step, entry["key"]), own, "additionalProperties")
+
+    def item(part: Column, at: Column) -> Column:
+        step = F.concat(F.lit("["), at, F.lit("]"))
+        return below(part, step, _address(visit, "prefixItems", at), "items")
+
+    referred = F.when(_is_followed(visit, rule["$ref"], rules), F.array(rule["$ref"]))
+    branches = _all(rule["anyOf"], rule["oneOf"], rule["not"])
+    visits = _all(
+        F.transform(_all(referred, rule["allOf"]), lambda address: here(address, scope)),
+        F.transform(branches, lambda address: here(address, _branch_scope(visit, address))),
+        F.transform(F.map_entries(value.try_cast(_OBJECT)), member),
+        F.transform(value.try_cast(_ARRAY), item),
+    )
+    return F.filter(visits, lambda each: F.isnotnull(rules[each["address"]]))
 
 
-def _own_violations(node: Column, rule: Column) -> Column:
-    value, path = node["value"], node["path"]
+def _own_faults(visit: Column, rule: Column, rules: Column) -> Column:
+    value, path = visit["value"], visit["path"]
+    keys, items = F.map_keys(value.try_cast(_OBJECT)), value.try_cast(_ARRAY)
 
-    def given(kind: Column) -> Column:
+    def broken_keywords(kind: Column) -> Column:
         number = F.when(kind == "number", value.try_cast("double"))
-        length = F.when(kind == "string", F.length(value.try_cast("string")))
+        exact = F.when(kind == "number", value.try_cast(_PLAIN["multipleOf"]))
+        text = F.when(kind == "string", value.try_cast("string"))
         whole = (kind == "number") & F.equal_null(number, F.rint(number))
-        types = rule["types"]
+        types, factor = rule["type"], rule["multipleOf"]
+        n_distinct = F.array_size(F.array_distinct(F.transform(items, lambda v: F.to_json(v))))
+        sizes = {
+            "imum": number,
+            "Length": F.length(text),
+            "Items": F.array_size(items),
+            "Properties": F.array_size(keys),
+        }
         # With the rule on the left, a value is converted only for the keywords that are given.
         failed = {
-            "not_allowed": ~rule["allowed"],
+            "not_allowed": rule["forbids"],
             "type": ~(F.array_contains(types, kind) | F.array_contains(types, "integer") & whole),
             "enum": ~F.array_contains(rule["enum"], F.to_json(value)),
-            "minimum": rule["minimum"] > number,
-            "maximum": rule["maximum"] < number,
-            "minLength": rule["minLength"] > length,
-            "maxLength": rule["maxLength"] < length,
+            "const": rule["const"] != F.to_json(value),
+            **{f"min{name}": rule[f"min{name}"] > size for name, size in sizes.items()},
+            **{f"max{name}": rule[f"max{name}"] < size for name, size in sizes.items()},
+            "exclusiveMinimum": rule["exclusiveMinimum"] >= number,
+            "exclusiveMaximum": rule["exclusiveMaximum"] <= number,
+            "multipleOf": factor.isNotNull() & (F.try_mod(exact, factor) != 0),
+            "unchecked_multipleOf": factor.isNotNull() & number.isNotNull() & exact.isNull(),
+            "pattern": rule["pattern"].isNotNull() & ~F.rlike(text, rule["pattern"]),
+            "uniqueItems": F.when(rule["uniqueItems"], n_distinct < F.array_size(items)),
+            "unchecked_$ref": rule["$ref"].isNotNull() & ~_is_followed(visit, rule["$ref"], rules),
         }
-        found = (F.when(test, F.concat(F.lit(f"{name}:"), path)) for name, test in failed.items())
-        return F.array_compact(F.array(*found))
+        return F.array_compact(F.array(*(F.when(test, name) for name, test in failed.items())))
+
+    texts = _all(
+        F.transform(let(_json_type(value), broken_keywords), lambda k: F.concat_ws(":", k, path)),
+        F.transform(rule["unchecked"], lambda name: F.format_string("unchecked_%s:%s", name, path)),
+        F.transform(
+            F.array_except(rule["required"], keys),
+            lambda key: F.format_string("required:%s.%s", path, key),
+        ),
+    )
+
+    def scoped(text: Column) -> Column:
+        """What was not checked fails no branch, and is reported wherever it stands."""
+        scope = F.when(text.startswith("unchecked_"), _WHOLE_SCOPE).otherwise(visit["scope"])
+        return F.struct(scope, text)
+
+    return F.transform(texts, scoped)
+
+
+def _open_choices(visit: Column, rule: Column, _: Column) -> Column:
+    def choice(keyword: str) -> Column:
+        scopes = F.transform(rule[keyword], lambda branch: _branch_scope(visit, branch))
+        fault = F.array(F.struct(visit["scope"], F.concat(F.lit(f"{keyword}:"), visit["path"])))
+        fields = {"keyword": F.lit(keyword), "scopes": scopes, "fault": fault.cast(_FAULTS)}
+        described = F.struct(*(field.alias(name) for name, field in fields.items()))
+        return F.when(rule[keyword].isNotNull(), described)
+
+    return F.array_compact(F.array(*map(choice, ("anyOf", "oneOf", "not"))))
+
 
-    missing = F.array_except(rule["required"], F.map_keys(value.try_cast(_OBJECT)))
-    required = F.transform(missing, lambda key: F.format_string("required:%s.%s", path, key))
-    return F.concat(let(_json_type(value), given), F.coalesce(required, F.array()))
+def _settled(faults: Column, choice: Column) -> Column:
+    """Add a choice's own fault unless the right number of its branches have none."""
+    passed, keyword = F.size(F.array_except(choice["scopes"], faults["scope"])), choice["keyword"]
+    holds = F.when(keyword == "anyOf", passed > 0).otherwise(passed == (keyword != "not").cast("int"))
+    return F.when(holds, faults).otherwise(F.concat(faults, choice["fault"]))
 
 
 def _json_type(value: Column) -> Column:
