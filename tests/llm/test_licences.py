@@ -1,13 +1,25 @@
 """Licence lookup by canonical digest. The copyright holders are made up."""
 
+import hashlib
+import inspect
+import re
 import textwrap
+from collections import defaultdict
+from itertools import accumulate
+from pathlib import Path
+
+import pytest
+from pyspark import storagelevel
 
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tickmark.llm.known_licences import SCHEMA, TEXTS, known_licences, read_licence_folder
-from tickmark.llm.licences import scan_licences
+from tickmark.llm.licences import EQUIVALENT_SPELLINGS, catalogue_of, scan_licences
 from tickmark.llm.queries import document_licences
 from tickmark.llm.tables import read_table
 
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
+CODE = "\n\nint main(void) {\n    return 0;\n}\n"
+
 
 def scanned(spark, texts: list, known=None) -> list:
     docs = with_clashing_columns(documents(spark, texts), "digest", "licence")
@@ -35,14 +47,78 @@ def test_immaterial_differences_do_not_hide_a_licence(spark):
     assert found == [([licence], True) for licence in cases.values()]
 
 
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="this system keeps no licence texts")
+def test_the_long_licences_are_named_whole_on_one_line_and_inside_other_text(spark):
+    names = "Apache-2.0 CC0-1.0 GFDL-1.3 GPL-2.0 GPL-3.0 LGPL-2.1 LGPL-3.0 MPL-2.0".split()
+    texts, expected = [], []
+    for name in names:
+        text = (SYSTEM_LICENCES / (name.removesuffix(".0") if "GPL" in name else name)).read_text()
+        texts += [text, " ".join(text.split()), f"Bundled with this:\n{text}{CODE}"]
+        texts.append(text.replace(" any ", " some ").replace("may", "must").replace("Form", "Kind"))
+        expected += [([name], True), ([name], True), ([name], False), ([], False)]
+    assert [(row.licences, row.is_licence_text) for row in scanned(spark, texts)] == expected
+
+
+def licensed_files() -> dict[str, list[str]]:
+    notice, gnu = "Copyright (c) 2021 A. Nobody, Inc.", "GNU Lesser General Public License"
+    lesser = f"""This library is free software: you can redistribute it and/or modify it under the
+        terms of the {gnu} as published by the Free Software Foundation,
+        either version 2.1 of the License, or (at your option) any later version."""
+    return {
+        " ".join(f"{notice} {TEXTS['MIT']}".split()): ["MIT"],
+        " ".join(f"MIT License {notice} {TEXTS['MIT']}".split()): ["MIT"],
+        " ".join(f"{notice} All rights reserved. {TEXTS['BSD-3-Clause']}".split()): ["BSD-3-Clause"],
+        textwrap.indent(f"tool.c\n{notice}\n\n{TEXTS['MIT']}", "// ") + CODE: ["MIT"],
+        f"/* {notice}\n{textwrap.indent(lesser, ' * ')} */{CODE}": ["LGPL-2.1"],
+        f"{TEXTS['ISC']}\n\nand for the fonts:\n{TEXTS['BSD-2-Clause']}": ["BSD-2-Clause", "ISC"],
+        inspect.getsource(storagelevel): ["Apache-2.0"],
+    }
+
+
+def test_a_licence_on_one_line_and_headers_above_code_are_named(spark):
+    cases = licensed_files()
+    assert [row.licences for row in scanned(spark, list(cases))] == list(cases.values())
+
+
+def plain_lines(text: str) -> list[str]:
+    """Normalise line by line. A copyright notice ends its line, or ahead of the terms."""
+    lines = []
+    for line in text.lower().split("\n"):
+        for part in re.split(r"copyright \(c\).*?(?=$| permission| redistribution)", line):
+            unmarked = re.sub(r"^\W*(\d\d?|[a-z]|[ivx]{2,4})[.)] +(?=\S)", "", part)
+            lines.append("".join(filter(str.isalnum, unmarked.replace("&", "and"))))
+    for spelling, usual in EQUIVALENT_SPELLINGS.items():
+        lines = [line.replace(spelling, usual) for line in lines]
+    return lines
+
+
+def test_a_plain_search_of_all_runs_of_lines_agrees_on_every_document(spark, sample_dir):
+    texts = [row.text for row in read_table(spark, sample_dir, "documents").collect()]
+    texts += licensed_files()
+    catalogue, names = known_licences(spark).collect(), defaultdict(set)
+    for row in catalogue:
+        names[row.digest].add(row.licence)
+    lengths = {row.length for row in catalogue}
+    for text, row in zip(texts, scanned(spark, texts), strict=True):
+        lines = plain_lines(text)
+        terms = [line.replace("allrightsreserved", "") for line in lines]
+        whole, cuts = "".join(terms), set(accumulate(map(len, terms), initial=0))
+        runs = (whole[at : at + size] for at in cuts for size in lengths if at + size in cuts)
+        digests = [hashlib.sha256(part.encode()).hexdigest() for part in (whole, *lines, *runs)]
+        found = names[digests[0]] or set().union(*(names.get(digest, ()) for digest in digests))
+        assert (row.digest, row.licences) == (digests[0] if whole else None, sorted(found))
+
+
 def test_a_changed_or_added_word_is_another_text(spark):
     texts = [
         TEXTS["MIT"].replace("free of charge", "for a fee"),
-        TEXTS["MIT"] + "\nCopyright holders may revoke this.",
+        TEXTS["MIT"] + " Copyright holders may revoke this.",
         "Not released under the MIT License.",
         "Licensed under the Apache License, Version 1.0.",
+        TEXTS["MIT"] + "\nCopyright holders may revoke this.",
     ]
-    assert [row.licences for row in scanned(spark, texts)] == [[]] * 4
+    found = [(row.licences, row.is_licence_text) for row in scanned(spark, texts)]
+    assert found == [([], False)] * 4 + [(["MIT"], False)]
 
 
 def test_a_copyright_notice_does_not_make_an_unknown_licence_a_restriction(spark):
@@ -62,7 +138,8 @@ def test_notices_are_found_in_lines_and_wrapped_paragraphs(spark):
 
 def test_odd_rows_and_catalogues(stressed):
     listed = [*[("A", None, "Do as you like")] * 2, ("B", "free", "do AS you like!")]
-    known = stressed.createDataFrame([*listed, (None, "x", "other"), ("C", "x", None)], SCHEMA)
+    listed += [(None, "x", "other"), ("C", "x", None)]
+    known = catalogue_of(stressed.createDataFrame(listed, SCHEMA))
     rows = [(None, "other"), (1, None), (2, "..."), *[(3, "Do as\nyou like.")] * 2]
     found = [(row.doc_id, row.digest is None, *row[2:]) for row in scanned(stressed, rows, known)]
     assert found == [

@@ -1,10 +1,13 @@
-"""A starter catalogue of licence texts and of the one-sentence notices that refer to licences."""
+"""A catalogue of the common licences: their texts, their file headers and notices that name them."""
 
 from collections.abc import Iterator
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickmark.llm.licence_digests import LONG_LICENCES
+from tickmark.llm.licences import catalogue_of
 from tickmark.plans.frames import constant_rows
 
 SCHEMA = "licence string, category string, text string"
@@ -67,6 +70,29 @@ TEXTS = {
     "MIT": _MIT,
 }
 
+# The standard openings of file headers, as the licences' stewards recommend them.
+_APACHE_USE = """(the "License"); you may not use this file except in compliance with the License.
+You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"""
+_HEADERS = (
+    ("Apache-2.0", f"Licensed under the Apache License, Version 2.0 {_APACHE_USE}"),
+    (
+        "Apache-2.0",
+        f"""Licensed to the Apache Software Foundation (ASF) under one or more contributor license
+        agreements. See the NOTICE file distributed with this work for additional information
+        regarding copyright ownership. The ASF licenses this file to You under the Apache License,
+        Version 2.0 {_APACHE_USE}""",
+    ),
+    (
+        "MPL-2.0",
+        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
+        copy of the MPL was not distributed with this file, You can obtain one at
+        http://mozilla.org/MPL/2.0/.""",
+    ),
+)
+_GNU_HEADER = """This {work} is free software; you can redistribute it and/or modify it under the
+terms of the {full} License as published by the Free Software Foundation; either version {version} of
+the License, or (at your option) any later version."""
+
 # Families of versioned licences: abbreviation, full name, versions and category.
 _VERSIONED = (
     ("Apache", "Apache", ("2.0",), "permissive"),
@@ -87,16 +113,24 @@ _OPENINGS = ("Distributed under", "Licensed under", "Released under", "This work
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """Return the built-in texts and notices."""
-    return constant_rows(spark, _rows(), SCHEMA)
+    """Return the built-in catalogue."""
+    short = catalogue_of(constant_rows(spark, _rows(), SCHEMA))
+    long = (
+        (licence, category, digest, int(length), opening, ending)
+        for (licence, category), forms in LONG_LICENCES.items()
+        for digest, length, opening, ending in map(str.split, forms.strip().splitlines())
+    )
+    return short.union(constant_rows(spark, long, short.schema))
 
 
 def read_licence_folder(spark: SparkSession, folder: str, category: str | None = None) -> DataFrame:
-    """Read further known texts from files that are named `<licence>` or `<licence>.txt`."""
-    return spark.read.text(folder, wholetext=True).select(
-        F.regexp_replace("_metadata.file_name", r"\.txt$", "").alias("licence"),
-        F.lit(category).cast("string").alias("category"),
-        F.col("value").alias("text"),
+    """Make a catalogue of the files in a folder, which are named `<licence>` or `<licence>.txt`."""
+    return catalogue_of(
+        spark.read.text(folder, wholetext=True).select(
+            F.regexp_replace("_metadata.file_name", r"\.txt$", "").alias("licence"),
+            F.lit(category).cast("string").alias("category"),
+            F.col("value").alias("text"),
+        )
     )
 
 
@@ -105,7 +139,12 @@ def _rows() -> Iterator[tuple[str, str, str]]:
     for licence, text in TEXTS.items():
         for title in _TITLES:
             yield licence, "permissive", f"{title.format(licence)}\n{text}"
+    for short, full, versions, category in (row for row in _VERSIONED if "GNU" in row[1]):
+        for version, work in product(versions, ("file", "library", "program")):
+            header = _GNU_HEADER.format(work=work, full=full, version=version.rstrip(".0"))
+            yield f"{short}-{version}", category, header
     for licence, category, names in _names():
+        yield from ((licence, category, text) for name, text in _HEADERS if name == licence)
         yield licence, category, f"SPDX-License-Identifier: {licence}"
         for opening in _OPENINGS:
             yield from ((licence, category, f"{opening} {name}.") for name in names)

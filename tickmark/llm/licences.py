@@ -1,12 +1,14 @@
 """Recognising licences by the digest of their canonical form.
 
-Texts that differ only in case, punctuation, spacing, list markers, copyright lines or equivalent
+Texts that differ only in case, punctuation, spacing, list markers, copyright notices or equivalent
 spellings have the same canonical form, in the spirit of the SPDX matching guidelines. A document is
-looked up as a whole, as a licence file is, and so are its paragraphs and lines, which is where a
-notice stands. The match is exact: one changed word is another text. Only built-in expressions are
-used, and only digests are shuffled.
+looked up as a whole, as a licence file is. So is every run of its lines that has the length and the
+two ends of a known text, which finds a header above code or a licence among others. The match is
+exact: one changed word is another text. Only built-in expressions are used, and only digests are
+shuffled.
 """
 
+import json
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +18,8 @@ from tickmark.llm.rows import document_key, let, text_of
 from tickmark.plans.skew import lookup
 from tickmark.plans.staging import materialize
 
+MAX_CATALOGUE_SHAPES = 100_000
+
 # Spellings that licence texts use interchangeably, each with the one it is read as.
 EQUIVALENT_SPELLINGS = {
     "acknowledgement": "acknowledgment",
@@ -44,37 +48,56 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
-_MARGIN = r"[^\p{L}\p{N}\n(©]*+"
 _SIGN = r"(?:\(c\)|©)"
 _YEAR = r"(?:\d{4}|[<\[{](?:year|yyyy))"
-# A wrapped line of a licence may also start with the word, but then has no sign or year after it.
-_COPYRIGHT_LINE = rf"(?:copyright[ :]*+(?:{_SIGN}|{_YEAR})|\(c\) *+{_YEAR}|©)[^\n]*+"
-_COPYRIGHT_NOTICE = _COPYRIGHT_LINE + r"(?:[^\p{L}\p{N}(©]*+all rights reserved)?"
-_LIST_MARKER = r"\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?= ++\S)"
-_LINE_OPENING = rf"\n{_MARGIN}(?:{_COPYRIGHT_NOTICE}|{_LIST_MARKER})"
+# The words with which a licence goes on after a copyright notice on the same line.
+_TERMS = "(?:distributed|everyone|licen[cs]ed|permission|redistribution|released|spdx|this|use)"
+# A licence also speaks of copyright, but then has no sign or year after the word.
+_COPYRIGHT_NOTICE = (
+    rf"(?:copyright[ :]*+(?:{_SIGN}|{_YEAR})|\(c\) *+{_YEAR}|©)[^\n]{{0,300}}?(?=\n|\z| {_TERMS}\b)"
+    r"(?:[^\p{L}\p{N}(©]*+all rights reserved)?"
+)
+_LIST_MARKER = r"\n[^\p{L}\p{N}\n(]*+\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?= ++\S)"
 _RESERVATION = "allrightsreserved"
 
+# How many canonical characters at either end of a known text make up its shape, with its length.
+_END_SIZE = 12
+_SHAPE = "struct<length: int, opening: string, ending: string>"
+_ENDS = ("opening", "ending")
+_SLOTS = 4096
+
+
+def catalogue_of(known: DataFrame) -> DataFrame:
+    """Digest known `licence`, `category`, `text` rows, each as it is and as one long line.
 
-def canonical_digest(text: Column) -> Column:
-    """Give the SHA-256 of a text's canonical form, or null if that is empty."""
-    return _digest(_canonical_lines(text))
+    Returns `licence`, `category`, and the `digest`, `length`, `opening` and `ending` of the
+    canonical form. Texts with a null name or no content are left out.
+    """
+    forms = F.array(text_of(), F.regexp_replace(text_of(), r"\s++", " "))
+    return (
+        known.select("licence", "category", F.explode(F.transform(forms, _canonical_lines)))
+        .withColumn("form", _as_one_line(F.col("col")))
+        .where(F.isnotnull("licence") & (F.col("form") != ""))
+        .selectExpr(
+            *("licence", "category", "sha2(form, 256) AS digest", "length(form) AS length"),
+            *(f"left(form, {_END_SIZE}) AS opening", f"right(form, {_END_SIZE}) AS ending"),
+        )
+    )
 
 
-def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
-    """Find the `known` licences (`licence`, `category`, `text`) in each document.
+def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Find the licences of a catalogue, as `catalogue_of` makes one, in each document.
 
     Returns `doc_id`, the `digest` of the whole text, the sorted `licences` and `categories` found,
     and `is_licence_text`, which tells that the whole document is a known text; its parts are then
-    not reported. A null or empty text has a null digest and matches nothing. Repeated rows give one
-    row. Known texts with a null name or no content are ignored, and a text that is known under
-    several names is reported under all.
+    not reported. A null or empty text has a null digest and matches nothing, and a very long one is
+    searched whole. Repeated rows give one row, no rows give none, and other columns are ignored. A
+    text that is known under several names is reported under all. The shapes of the known texts go to
+    every task, so a catalogue with over `MAX_CATALOGUE_SHAPES` is refused.
     """
-    catalogue = materialize(
-        known.select(canonical_digest(text_of()).alias("digest"), "licence", "category")
-        .dropna(subset=["digest", "licence"])
-        .distinct()
-    )
-    digests = let(_canonical_lines(text_of()), _digests_of_whole_and_parts)
+    catalogue = materialize(catalogue.withColumn("digest", F.unhex("digest")).distinct())
+    shapes = _shapes_by_slot(catalogue)
+    digests = let(_canonical_lines(text_of()), lambda lines: _digests(lines, shapes))
     units = docs.select(document_key().alias("key"), digests.alias("digests")).select(
         "key", F.posexplode_outer("digests").alias("place", "digest")
     )
@@ -105,10 +128,30 @@ def _sorted_set(values: Column) -> Column:
     return F.sort_array(F.array_distinct(F.array_compact(values)))
 
 
+def _shapes_by_slot(catalogue: DataFrame) -> Column:
+    """Make a constant hash table of the known texts' shapes, by their openings."""
+    shapes = catalogue.select(_slot(F.col("opening")), F.struct("length", "opening", "ending"))
+    rows, slots = shapes.distinct().take(MAX_CATALOGUE_SHAPES + 1), [[] for _ in range(_SLOTS)]
+    if len(rows) > MAX_CATALOGUE_SHAPES:
+        raise ValueError(f"scan for at most {MAX_CATALOGUE_SHAPES} licence texts at a time")
+    for slot, shape in rows:
+        slots[slot].append(shape.asDict())
+    return F.from_json(F.lit(json.dumps(slots)), f"array<array<{_SHAPE}>>")
+
+
+def _slot(opening: Column) -> Column:
+    return F.pmod(F.hash(opening), _SLOTS)
+
+
 def _canonical_lines(text: Column) -> Column:
-    """Reduce a text to its lower-case letters and digits, keeping its line breaks for now."""
-    lowered = F.concat(F.lit("\n"), F.lower(text))
-    worded = F.replace(F.regexp_replace(lowered, _LINE_OPENING, "\n"), F.lit("&"), F.lit("and"))
+    """Reduce a text to its lower-case letters and digits, each line between two line breaks."""
+
+    def without_notices(lowered: Column) -> Column:
+        has_any = lowered.contains("copyright") | lowered.contains("(c)") | lowered.contains("©")
+        return F.when(has_any, F.regexp_replace(lowered, _COPYRIGHT_NOTICE, "\n")).otherwise(lowered)
+
+    lines = let(F.concat(F.lit("\n"), F.lower(text), F.lit("\n")), without_notices)
+    worded = F.replace(F.regexp_replace(lines, _LIST_MARKER, "\n"), F.lit("&"), F.lit("and"))
     return reduce(
         lambda spelt, pair: F.replace(spelt, *map(F.lit, pair)),
         EQUIVALENT_SPELLINGS.items(),
@@ -116,17 +159,36 @@ def _canonical_lines(text: Column) -> Column:
     )
 
 
-def _digest(lines: Column) -> Column:
-    """Digest lines as one string. A reservation of rights counts only if nothing else is said."""
+def _as_one_line(lines: Column) -> Column:
+    """Join canonical lines. A reservation of rights counts only if nothing else is said."""
+
+    def shortened(text: Column) -> Column:
+        return F.coalesce(F.nullif(F.replace(text, F.lit(_RESERVATION)), F.lit("")), text)
+
+    return let(F.replace(lines, F.lit("\n")), shortened)
+
+
+def _digests(lines: Column, shapes: Column) -> Column:
+    """Digest the whole text, the runs that have a known shape, and lines too short to have any."""
+    short = F.regexp_extract_all(lines, F.lit(rf"\n([^\n]{{1,{_END_SIZE}}}|{_RESERVATION})(?=\n)"))
+    runs = let(F.replace(lines, F.lit(_RESERVATION)), lambda terms: _runs(terms, shapes))
+    parts = F.array_prepend(F.array_union(runs, short), _as_one_line(lines))
+    return F.transform(parts, lambda part: F.when(part != "", F.unhex(F.sha2(part, 256))))
+
 
-    def of_text(text: Column) -> Column:
-        body = F.coalesce(F.nullif(F.replace(text, F.lit(_RESERVATION)), F.lit("")), text)
-        return F.when(text != "", F.unhex(F.sha2(body, 256)))
+def _runs(lines: Column, shapes: Column) -> Column:
+    def joined(some: Column) -> Column:
+        return F.array_distinct(F.transform(some, lambda run: F.replace(run, F.lit("\n"))))
 
-    return let(F.replace(lines, F.lit("\n")), of_text)
+    def shapes_with(opening: Column) -> Column:
+        return F.filter(shapes[_slot(opening)], lambda shape: shape["opening"] == opening)
 
+    def runs_of(shape: Column) -> Column:
+        opening, ending = (F.regexp_replace(shape[end], ".", "\n*+$0") for end in _ENDS)
+        middle = shape["length"] - _END_SIZE
+        pattern = F.format_string(r"\n(?!\n)(?=%s)(?:\n*+.){%d}+%s(?=\n)", opening, middle, ending)
+        return F.regexp_extract_all(lines, pattern, 0)
 
-def _digests_of_whole_and_parts(lines: Column) -> Column:
-    paragraphs = F.array_remove(F.split(lines, "\n\n"), lines)
-    parts = F.array_remove(F.array_union(paragraphs, F.split(lines, "\n")), "")
-    return F.transform(F.array_prepend(parts, lines), _digest)
+    openings = F.regexp_extract_all(lines, F.lit(rf"\n(?!\n)(?=((?:\n*+.){{{_END_SIZE}}}+))"))
+    possible = F.flatten(F.transform(joined(openings), shapes_with))
+    return joined(F.flatten(F.transform(possible, runs_of)))
