@@ -4,6 +4,7 @@ import math
 import random
 import re
 import string
+import uuid
 from hashlib import sha256
 
 import pytest
@@ -11,19 +12,49 @@ import pytest
 from tests.llm.corpus import documents, passes_on_clashing_columns, prose, with_clashing_columns
 from tickmark.llm.automata import infer_automaton
 from tickmark.llm.queries import document_secrets
-from tickmark.llm.secret_scan import find_secrets, learn_formats, redact_secrets
+from tickmark.llm.secret_scan import Formats, find_secrets, learn_formats, redact_secrets
 from tickmark.llm.tables import read_table
 
+ALPHANUMERIC = string.ascii_letters + string.digits
+URL_SAFE = ALPHANUMERIC + "-_"
+
+# Each format's parts: fixed text, or an alphabet with the least and the greatest length.
 FORMATS = {
-    "deploy": ("dpl_", string.ascii_letters + string.digits, 30),
-    "cloud": ("ZQID", string.ascii_uppercase + string.digits, 16),
-    "session": ("", "0123456789abcdef", 20),
+    "deploy": ["dpl_", (ALPHANUMERIC, 30, 30)],
+    "cloud": ["ZQID", (string.ascii_uppercase + string.digits, 16, 16)],
+    "session": [("0123456789abcdef", 20, 20)],
+    "dotted": ["QZ.", (URL_SAFE, 22, 22), ".", (URL_SAFE, 43, 43)],
+    "signed": ["eyJ", (URL_SAFE, 17, 33), ".eyJ", (URL_SAFE, 30, 150), ".", (URL_SAFE, 43, 43)],
+    "padded": [(ALPHANUMERIC + "+/", 22, 22), "=="],
 }
 
 
 def made_up(kind: str, seed: int) -> str:
-    prefix, alphabet, size = FORMATS[kind]
-    return prefix + "".join(random.Random(seed).choices(alphabet, k=size))
+    chance = random.Random(f"{kind} {seed}")
+
+    def drawn(alphabet: str, least: int, most: int) -> str:
+        return "".join(chance.choices(alphabet, k=chance.randint(least, most)))
+
+    return "".join(part if isinstance(part, str) else drawn(*part) for part in FORMATS[kind])
+
+
+def identifiers(count: int) -> list[str]:
+    return [str(uuid.UUID(bytes=random.Random(n).randbytes(16), version=4)) for n in range(count)]
+
+
+def labelled(spark, rows: list[tuple]):
+    return spark.createDataFrame(rows, "kind string, value string").coalesce(1)
+
+
+def scanned(spark, texts: list[str], formats: Formats) -> list[list]:
+    return [row.secrets for row in find_secrets(documents(spark, texts), formats).collect()]
+
+
+@pytest.fixture(scope="module")
+def formats(spark) -> Formats:
+    rows = [(kind, made_up(kind, seed)) for kind in FORMATS for seed in range(200)]
+    rows += [(None, "nameless"), ("cloud", None), ("cloud", "not one token")]
+    return learn_formats(documents(spark, []), labelled(spark, rows))
 
 
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
@@ -35,30 +66,72 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(spans, key=lambda span: span[1])
 
 
-def test_merging_keeps_a_fixed_prefix_and_loops_over_the_random_part():
+def test_merging_keeps_a_prefix_and_a_fixed_length():
     automaton = infer_automaton((made_up("deploy", seed) for seed in range(300)), 0.01)
-    assert 5 <= len(automaton.moves) <= 8
+    assert len(automaton.moves) == 35
     for moves in automaton.moves:
         assert sum(math.exp(weight) for _, weight in moves.values()) == pytest.approx(1)
     unseen = made_up("deploy", 999)
-    assert automaton.log_likelihood(unseen) > automaton.log_likelihood("lpd_" + unseen[4:]) + 10
+    for other in ("lpd_" + unseen[4:], unseen + "a", unseen[:20] + "." + unseen[21:]):
+        assert automaton.log_likelihood(unseen) > automaton.log_likelihood(other) + 8
+    assert automaton.log_likelihood(unseen) > automaton.log_likelihood(unseen[:-1]) + 8
+
+
+def test_merging_loops_over_parts_of_varying_length():
+    examples = [made_up("signed", seed) for seed in range(300)]
+    automaton = infer_automaton(examples, 0.01)
+    assert 43 < len(automaton.moves) < max(map(len, examples))
 
 
-def test_held_out_credentials_are_found_and_long_words_are_not(spark):
-    labelled = [(kind, made_up(kind, seed)) for kind in FORMATS for seed in range(200)]
-    labelled += [(None, "nameless"), ("cloud", None), ("cloud", "not one token")]
-    planted = [(kind, made_up(kind, seed)) for kind in FORMATS for seed in range(1000, 1040)]
+def test_held_out_credentials_are_found_and_harmless_tokens_are_not(spark, formats):
+    for kind in FORMATS:
+        values = [made_up(kind, seed) for seed in range(1000, 1200)]
+        found = scanned(spark, [f"see={value}." for value in values], formats)
+        wanted = [[("learned", 4, 4 + len(value), kind)] for value in values]
+        caught = [[secret[:4] for secret in own] == spans for own, spans in zip(found, wanted)]
+        assert sum(caught) >= 0.95 * len(values), kind
     harmless = [prose(seed, 5).replace(" ", "").capitalize() for seed in range(500)]
     harmless += ["internationalisation", "12345678901234567890", "state-of-the-art-methods"]
-    docs = documents(spark, [f"see {value}." for _, value in planted] + harmless)
-    formats = learn_formats(docs, spark.createDataFrame(labelled, "kind string, value string"))
-    rows = find_secrets(docs, formats).orderBy("doc_id").collect()
-    caught = [
-        [secret[:4] for secret in row.secrets] == [("learned", 4, 4 + len(value), kind)]
-        for row, (kind, value) in zip(rows, planted)
-    ]
-    assert sum(caught) >= 0.95 * len(planted)
-    assert not any(row.secrets for row in rows[len(planted) :])
+    harmless += ["org.apache.spark.sql.SparkSession", "docs.example.org/en/v3.12/index.html"]
+    assert not any(scanned(spark, harmless + identifiers(1_000), formats))
+
+
+def test_formats_learned_from_a_corpus_flag_under_one_identifier_in_a_hundred(spark, sample_dir):
+    formats = learn_formats(read_table(spark, sample_dir, "documents"))
+    assert sum(map(bool, scanned(spark, identifiers(2_000), formats))) < 20
+
+
+def test_negative_examples_raise_the_threshold(spark):
+    sessions = [made_up("session", seed) for seed in range(700)]
+    nothing, known = documents(spark, []), labelled(spark, [("key", s) for s in sessions[:100]])
+    builds = labelled(spark, [("build", each) for each in sessions[100:500]])
+    assert sum(map(bool, scanned(spark, sessions[500:], learn_formats(nothing, known)))) > 190
+    assert sum(map(bool, scanned(spark, sessions[500:], learn_formats(nothing, known, builds)))) < 5
+
+
+def test_a_plain_scorer_reproduces_the_learned_spans(spark, formats):
+    def likelihood(automaton, value: str) -> float:
+        state, weights = 0, []
+        for symbol in value + "$":
+            state, weight = automaton.moves[state][symbol]
+            weights.append(weight)
+        return math.fsum(weights)
+
+    def is_accepted(value: str) -> bool:
+        base = likelihood(formats.harmless, value)
+        fits = (likelihood(each.automaton, value) - base > each.threshold for each in formats.learned)
+        return len(value) >= 16 and any(fits)
+
+    chance, text, expected = random.Random(0), "", []
+    for seed in range(2_000, 2_600):
+        value = made_up(chance.choice(list(FORMATS)), seed)
+        value = chance.choice([value, f"host.{value}", value[1:], value.swapcase(), prose(seed, 1)])
+        text += chance.choice([" ", ". ", " é=", "\n..."])
+        parts = [value] if is_accepted(value) else filter(is_accepted, value.strip("=").split("."))
+        expected += [(at := len(text) + value.index(part), at + len(part)) for part in parts]
+        text += value
+    [found] = scanned(spark, [text], formats)
+    assert len(expected) > 200 and [secret[1:3] for secret in found] == expected
 
 
 def test_the_patterns_at_their_limits(spark):

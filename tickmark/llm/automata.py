@@ -1,21 +1,29 @@
 """Probabilistic automata for credential formats, inferred by merging prefix-tree states.
 
+In the prefix tree, a character has a branch of its own only if it is a separator or is too common
+at its place to be random. All others share one branch, so the examples of a format stay together
+and every place has evidence.
+
 Two states are merged if Hoeffding's bound cannot tell their next characters apart, nor those of
 their successors (Carrasco and Oncina, "Learning stochastic regular grammars by means of a state
-merging method", 1994).
+merging method", 1994). States at different distances from a separator or the end can be told apart,
+so a part of fixed length stays a chain, and one of varying length becomes a loop.
 """
 
 import math
 import string
-from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import NamedTuple
 
 END = "$"
 
-# Characters that formats tend to use together. Seeing one lends probability to the others.
+_SEPARATORS = (".", "=", END)
+# Characters that formats tend to draw from together, and that count as equally likely.
 _FAMILIES = (
+    *_SEPARATORS,
     string.digits,
     string.ascii_lowercase[:6],
     string.ascii_lowercase[6:],
@@ -23,16 +31,16 @@ _FAMILIES = (
     string.ascii_uppercase[6:],
     "+/",
     "_-",
-    END,
 )
 ALPHABET = "".join(_FAMILIES)
 _FAMILY_OF = {symbol: family for family in _FAMILIES for symbol in family}
+_SHARED_BRANCH = ""
 
-# Pseudo-counts that a state gives to the families it has seen, and to the whole alphabet.
-_FAMILY_WEIGHT = 2.0
-_ALPHABET_WEIGHT = 0.1
-# How often ordinary text is taken to break its habits.
-_ODD_SHARE = 0.05
+# A character is fixed at a place if this many examples, and this share of them, have it there.
+_FIXED_EXAMPLES, _FIXED_SHARE = 8, 0.25
+# Pseudo-counts that a state gives to the families of its whole format, and to the whole alphabet.
+_FORMAT_WEIGHT = 4.0
+_ALPHABET_WEIGHT = 0.05
 
 
 class Automaton(NamedTuple):
@@ -40,95 +48,115 @@ class Automaton(NamedTuple):
 
     moves: list[dict[str, tuple[int, float]]]
 
-    def log_likelihood(self, value: str) -> float:
-        """Return the log-probability of a whole string over the alphabet."""
+    def log_likelihood(self, value: str, floor: float = -math.inf) -> float:
+        """Return the log-probability of a whole string, or any value below a `floor` it is under."""
         state, total, moves = 0, 0.0, self.moves
         for symbol in value + END:
             state, weight = moves[state][symbol]
-            total += weight
+            if (total := total + weight) < floor:
+                break
         return total
 
 
 @dataclass(eq=False)
 class _State:
     counts: Counter = field(default_factory=Counter)
+    """How often each fixed character or separator came next, and else each family."""
     following: dict[str, "_State"] = field(default_factory=dict)
 
 
 def infer_automaton(examples: Iterable[str], significance: float) -> Automaton:
     """Learn a format from its examples. A lower `significance` merges more readily."""
-    kept = [_prefix_tree(examples)]
+    kept, apart = {_prefix_tree(sorted(examples)): 0}, set()
+    scale = math.sqrt(math.log(2 / significance) / 2)
     while frontier := [
-        (parent, symbol)
+        (parent, branch, child)
         for parent in kept
-        for symbol, child in parent.following.items()
+        for branch, child in parent.following.items()
         if child not in kept
     ]:
-        parent, symbol = max(frontier, key=lambda edge: edge[0].counts[edge[1]])
-        child = parent.following[symbol]
-        if hosts := [state for state in kept if _compatible(state, child, significance)]:
+        parent, branch, child = max(frontier, key=lambda edge: edge[2].counts.total())
+        if hosts := [state for state in kept if _compatible(state, child, scale, apart)]:
             # Thin evidence is compatible with anything, so the best-fitting host is taken.
-            host = max(hosts, key=lambda state: _fit(state, child))
-            parent.following[symbol] = host
+            parent.following[branch] = host = min(hosts, key=lambda state: _misfit(state, child))
             _fold(child, host)
         else:
-            kept.append(child)
-    return Automaton([_moves(state, kept) for state in kept])
+            kept[child] = len(kept)
+    drawn = Counter()
+    for state in kept:
+        drawn.update({family: n for family, n in state.counts.items() if len(family) > 1})
+    return Automaton([_moves(state, kept, drawn) for state in kept])
 
 
-def markov_chain(pair_counts: Mapping[str, float]) -> Automaton:
-    """Model each symbol given the one before, from counts of pairs; `END` also opens a string."""
-    moves = []
-    for before in END + ALPHABET:
-        counts = [_ordinary_count(before + after, pair_counts) for after in ALPHABET]
-        scale, floor = (1 - _ODD_SHARE) / sum(counts), _ODD_SHARE / len(ALPHABET)
-        weights = (math.log(scale * count + floor) for count in counts)
-        moves.append(dict(zip(ALPHABET, enumerate(weights, start=1))))
-    return Automaton(moves)
+def family_chain(examples: Iterable[str]) -> Automaton:
+    """Model each character's family given that of the one before, which suits any language."""
+    spelt = (map(_FAMILY_OF.get, END + example + END) for example in examples)
+    pairs = Counter(pair for families in spelt for pair in pairwise(families))
+    states = sorted(_FAMILIES, key=END.__ne__)
 
+    def moves(before: str) -> dict[str, tuple[int, float]]:
+        total = sum(pairs[before, after] + 1 for after in states)
+        return {
+            symbol: (state, math.log((pairs[before, after] + 1) / total / len(after)))
+            for state, after in enumerate(states)
+            for symbol in after
+        }
 
-def _ordinary_count(pair: str, pair_counts: Mapping[str, float]) -> float:
-    """Smooth a count: any word may be written in capitals, but words and numbers stay apart."""
-    count = pair_counts.get(pair, 0)
-    if pair.isalpha() and pair.isupper():
-        count += _ODD_SHARE * pair_counts.get(pair.lower(), 0)
-    in_word = pair.isalpha() and (pair.isupper() or pair[1].islower())
-    return count + (in_word or pair.isdigit() or not pair.isalnum())
+    return Automaton(list(map(moves, states)))
 
 
-def _prefix_tree(examples: Iterable[str]) -> _State:
+def _prefix_tree(examples: list[str]) -> _State:
     root = _State()
-    for example in sorted(examples):
-        state = root
-        for symbol in example:
-            state.counts[symbol] += 1
-            if symbol not in state.following:
-                state.following[symbol] = _State()
-            state = state.following[symbol]
-        state.counts[END] += 1
+    pending = [(root, 0, [example + END for example in examples])]
+    while pending:
+        state, place, passing = pending.pop()
+        seen, branches = Counter(example[place] for example in passing), defaultdict(list)
+        least = max(min(_FIXED_EXAMPLES, max(len(examples), 3)), _FIXED_SHARE * len(passing))
+        for example in passing:
+            symbol = example[place]
+            is_fixed = symbol in _SEPARATORS or seen[symbol] >= least
+            state.counts[symbol if is_fixed else _FAMILY_OF[symbol]] += 1
+            if symbol != END:
+                branches[symbol if is_fixed else _SHARED_BRANCH].append(example)
+        for branch, members in branches.items():
+            pending.append((state.following.setdefault(branch, _State()), place + 1, members))
     return root
 
 
-def _compatible(host: _State, guest: _State, significance: float) -> bool:
-    scale, pairs = math.sqrt(math.log(2 / significance) / 2), [(host, guest)]
-    while pairs:
-        one, other = pairs.pop()
-        n, m = one.counts.total(), other.counts.total()
-        tolerance = scale * (n**-0.5 + m**-0.5)
-        if tolerance >= 1:
-            continue
-        for family in _FAMILIES:
-            gaps = [one.counts[symbol] / n - other.counts[symbol] / m for symbol in family]
-            if max(map(abs, [sum(gaps), *gaps])) > tolerance:
-                return False
-        common = one.following.keys() & other.following.keys()
-        pairs += [(one.following[symbol], other.following[symbol]) for symbol in common]
+def _compatible(host: _State, guest: _State, scale: float, apart: set[tuple]) -> bool:
+    """Test two states and their successors. The pairs that lead to a difference are kept `apart`."""
+    pending = [(host, guest, None)]
+    while pending:
+        one, other, _ = trail = pending.pop()
+        tolerance = scale * (one.counts.total() ** -0.5 + other.counts.total() ** -0.5)
+        if (one, other) in apart or _distance(one, other) > tolerance:
+            while trail:
+                apart.add(trail[:2])
+                trail = trail[2]
+            return False
+        if tolerance < 1:
+            pending += [(*pair, trail) for pair in _successors(one, other)]
     return True
 
 
-def _fit(host: _State, guest: _State) -> float:
-    chances = _smoothed(host.counts)
-    return sum(count * math.log(chances[symbol]) for symbol, count in guest.counts.items())
+def _misfit(host: _State, guest: _State) -> float:
+    """Count, roughly, the characters below a guest that the host would not expect there."""
+    total, pending = 0.0, [(host, guest)]
+    while pending:
+        one, other = pending.pop()
+        total += sum(count for label, count in other.counts.items() if label not in one.counts)
+        pending += _successors(one, other)
+    return total + _distance(host, guest)
+
+
+def _distance(one: _State, other: _State) -> float:
+    n, m = one.counts.total(), other.counts.total()
+    return max(abs(one.counts[key] / n - other.counts[key] / m) for key in one.counts | other.counts)
+
+
+def _successors(one: _State, other: _State) -> list[tuple[_State, _State]]:
+    shared = (branch for branch in other.following if branch in one.following)
+    return [(one.following[branch], other.following[branch]) for branch in shared]
 
 
 def _fold(guest: _State, host: _State) -> None:
@@ -136,26 +164,23 @@ def _fold(guest: _State, host: _State) -> None:
     while pairs:
         guest, host = pairs.pop()
         host.counts.update(guest.counts)
-        for symbol, child in guest.following.items():
-            if host.following.setdefault(symbol, child) is not child:
-                pairs.append((child, host.following[symbol]))
-
-
-def _smoothed(counts: Counter) -> dict[str, float]:
-    total, chances = counts.total(), {}
-    for family in _FAMILIES:
-        share = sum(counts[symbol] for symbol in family) / total
-        lent = _FAMILY_WEIGHT * share / len(family) + _ALPHABET_WEIGHT / len(ALPHABET)
-        for symbol in family:
-            chances[symbol] = (counts[symbol] + lent) / (total + _FAMILY_WEIGHT + _ALPHABET_WEIGHT)
-    return chances
-
-
-def _moves(state: _State, states: list[_State]) -> dict[str, tuple[int, float]]:
-    """Complete a state: an unseen symbol leads where its commonest relative does, or stays."""
-    moves = {}
-    for symbol, chance in _smoothed(state.counts).items():
-        relative = max(_FAMILY_OF[symbol], key=state.counts.__getitem__)
-        target = state.following.get(symbol) or state.following.get(relative, state)
-        moves[symbol] = states.index(target), math.log(chance)
-    return moves
+        for branch, child in guest.following.items():
+            if host.following.setdefault(branch, child) is not child:
+                pairs.append((child, host.following[branch]))
+
+
+def _moves(state: _State, numbers: dict[_State, int], drawn: Counter) -> dict[str, tuple[int, float]]:
+    """Complete a state: a symbol without a branch goes the shared or any other way, or stays."""
+    counts, weights = state.counts, {}
+    random_share = sum(counts[family] for family in drawn) / counts.total()
+    for symbol, family in _FAMILY_OF.items():
+        lent = _FORMAT_WEIGHT * random_share * drawn[family] / (drawn.total() or 1)
+        fixed = counts[symbol] if symbol != family else 0
+        weights[symbol] = (counts[family] + lent) / len(family) + fixed
+        weights[symbol] += _ALPHABET_WEIGHT / len(ALPHABET)
+    total = sum(weights.values())
+    otherwise = state.following[min(state.following)] if state.following else state
+    return {
+        symbol: (numbers[state.following.get(symbol, otherwise)], math.log(weight / total))
+        for symbol, weight in weights.items()
+    }

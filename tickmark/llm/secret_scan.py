@@ -2,37 +2,42 @@
 
 The patterns catch assigned passwords and tokens, cloud access keys and long hexadecimal strings.
 Beyond them, every token of `min_length` characters is scored by how much likelier it is under a
-learned format than under a model of the corpus's ordinary tokens. So a credential is found even
-where nothing around it gives it away. Scanning needs no shuffle.
+learned format than under a model of harmless tokens, and is reported if hardly any harmless token
+scores as high. So a credential is found even where nothing around it gives it away. Scanning needs
+no shuffle.
 """
 
+import math
 import re
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-from itertools import pairwise
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmark.llm.arrays import merged, outside
-from tickmark.llm.automata import END, Automaton, infer_automaton, markov_chain
+from tickmark.llm.automata import Automaton, family_chain, infer_automaton
+from tickmark.llm.harmless_tokens import harmless_tokens
 from tickmark.llm.rows import text_of
-from tickmark.llm.tasks import map_rows, per_value
+from tickmark.llm.tasks import per_value
+from tickmark.plans.frames import as_rows
 from tickmark.plans.skew import lookup
 from tickmark.plans.staging import materialize, release
 
 PLACEHOLDER = "[REDACTED]"
 
-_TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
-_ASSIGNMENT = r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
-# Words, camel-case names and numbers. Ordinary text is learned from these alone, or a credential
-# that the corpus is full of would come to look ordinary.
-_PLAINLY_ORDINARY = re.compile("(?:(?:(?:[A-Z]?[a-z]{2,}+)++|[A-Z]++|[0-9]++)(?:[+/_-]++|$))++")
+_CHARACTER = "[A-Za-z0-9+/_.=-]"
+_PART = re.compile("[A-Za-z0-9+/_-]++")
+# A token's dots stand between its parts and its equals signs at its end; others are punctuation.
+_TOKEN = re.compile(rf"{_PART.pattern}(?:\.{_PART.pattern})*+(?:=++(?!{_PART.pattern}))?")
+_ASSIGNMENT = r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
 
 # Each kind's pattern, whose one group is the secret, and the least length of a secret.
 _PATTERNS = {
-    "assign": (re.compile(_ASSIGNMENT, re.ASCII | re.IGNORECASE), 6),
+    "assign": (re.compile(_ASSIGNMENT, re.ASCII), 6),
     "access": (re.compile("(AKIA[A-Z0-9]+)"), 20),
     "hex": (re.compile("([0-9a-f][0-9a-f]{23,})"), 24),
 }
@@ -43,7 +48,7 @@ _SECRETS = "array<struct<kind: string, start: long, stop: long, format: string,
 
 
 class Secret(NamedTuple):
-    """A span in code points, the format that suits it best, and its log-odds under that format."""
+    """A span in code points, with the likeliest format that accepts it, if any, and its log-odds."""
 
     kind: str
     start: int
@@ -52,86 +57,110 @@ class Secret(NamedTuple):
     log_odds: float | None
 
 
+class Format(NamedTuple):
+    """A kind of credential, and the log-odds above which a token is taken to be one."""
+
+    name: str
+    automaton: Automaton
+    threshold: float
+
+
 class Formats(NamedTuple):
-    """An automaton per kind of credential, and one for ordinary tokens of `min_length` or more."""
+    """The learned formats, and the model of harmless tokens that they are measured against."""
 
-    automata: dict[str, Automaton]
-    ordinary: Automaton
+    learned: list[Format]
+    harmless: Automaton
     min_length: int
 
     def best(self, token: str) -> tuple[str | None, float | None]:
-        """Name a token's likeliest format and give its log-odds against ordinary text."""
-        if not (self.automata and re.fullmatch(f"{_TOKEN_CHARACTER}+", token)):
-            return None, None
-        fit, name = max((each.log_likelihood(token), name) for name, each in self.automata.items())
-        return name, fit - self.ordinary.log_likelihood(token)
+        """Name the likeliest of the formats that accept a token, and give its log-odds."""
+        base, best = self.harmless.log_likelihood(token), (-math.inf, None)
+        for name, automaton, threshold in self.learned:
+            if (log_odds := automaton.log_likelihood(token, base + threshold) - base) > threshold:
+                best = max(best, (log_odds, name))
+        return (None, None) if best[1] is None else best[::-1]
 
 
 def learn_formats(
     docs: DataFrame,
     credentials: DataFrame | None = None,
+    harmless: DataFrame | None = None,
     min_length: int = 16,
     max_examples: int = 1000,
     max_example_length: int = 512,
     significance: float = 0.01,
+    false_alarms: float = 0.002,
+    min_log_odds: float = 10.0,
 ) -> Formats:
-    """Infer an automaton for each kind of labelled credential, and model the ordinary tokens.
+    """Infer an automaton for each kind of labelled credential, and set its threshold.
 
     The examples are whatever the fixed patterns find in `docs`, labelled by pattern, and any
-    `credentials` (`kind`, `value`); rows with a null, and values that are not one token, are
-    ignored. The automata are fitted on at most `max_examples` distinct ones of at most
-    `max_example_length` characters, drawn by hash and evenly from the kinds. The model of ordinary
-    tokens counts character pairs in all documents.
+    `credentials`. The negative ones are the `harmless_tokens` and any `harmless` ones. Both tables
+    have a `kind` and a `value`; rows with a null, or with other characters than ASCII letters,
+    digits and `+/_.=-`, are ignored. On either side, `max_examples` distinct values at most, of up to
+    `max_example_length` characters, are drawn by hash and evenly from the kinds.
+
+    A threshold lets through a share of `false_alarms` of each harmless kind at most, and is never
+    under `min_log_odds` (natural logarithm).
     """
-    harvest = materialize(
-        map_rows(
-            docs.select(F.make_valid_utf8(text_of())),
-            lambda rows: _harvest(rows, min_length),
-            "kind string, value string, pair string, times long",
-        )
-    )
-    labelled = harvest.select("kind", "value")
+
+    def drawn(labelled: DataFrame) -> dict[str, list[str]]:
+        usable = F.col("value").rlike(rf"\A{_CHARACTER}{{1,{max_example_length}}}\z")
+        return _drawn_evenly(labelled.select("kind", "value").where(usable).dropna(), max_examples)
+
+    labelled = _pattern_matches(docs)
     if credentials is not None:
         labelled = labelled.union(credentials.select("kind", "value"))
-    usable = F.col("value").rlike(rf"\A{_TOKEN_CHARACTER}{{1,{max_example_length}}}\z")
-    examples = _drawn_evenly(labelled.where(usable & F.isnotnull("kind")), max_examples)
-    # There is at most one row per pair of the alphabet's 67 symbols.
-    pairs = dict(harvest.dropna(subset="pair").groupBy("pair").agg(F.sum("times")).collect())
-    release(harvest)
-    automata = {kind: infer_automaton(values, significance) for kind, values in examples.items()}
-    return Formats(automata, markov_chain(pairs), min_length)
+    negatives = [*harmless_tokens().values(), *({} if harmless is None else drawn(harmless)).values()]
+    background = family_chain(chain.from_iterable(negatives))
+
+    def threshold(automaton: Automaton, tokens: list[str]) -> float:
+        scores = sorted(automaton.log_likelihood(t) - background.log_likelihood(t) for t in tokens)
+        return scores[-1 - int(false_alarms * len(tokens))]
+
+    learned = []
+    for kind, values in sorted(drawn(labelled).items()):
+        automaton = infer_automaton(values, significance)
+        highest = max(threshold(automaton, tokens) for tokens in negatives)
+        learned.append(Format(kind, automaton, max(highest, min_log_odds)))
+    return Formats(learned, background, min_length)
 
 
-def find_secrets(docs: DataFrame, formats: Formats, min_log_odds: float = 12.0) -> DataFrame:
-    """Add `secrets`: structs of `kind`, `start`, `stop`, `format` and `log_odds`.
+def find_secrets(docs: DataFrame, formats: Formats) -> DataFrame:
+    """Add or replace `secrets`: structs of `kind`, `start`, `stop`, `format` and `log_odds`.
 
     They are ordered by start, then by kind: `assign`, `access`, `hex`, `learned`. Spans of
-    different kinds may overlap. Those of the patterns always stay, and a token that they do not
-    cover is added as `learned` from `min_log_odds` (natural logarithm). A null text has none, and
-    repeated rows each get the same.
+    different kinds may overlap. Those of the patterns always stay. A token that they do not cover
+    is added as `learned` if a format accepts it, and otherwise any of its dotted parts that one
+    does. A null or empty text has none, a very long one is scanned whole, repeated rows each get
+    the same, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(formats)
+    secrets = per_value(lambda t: _scan(t, shared.value), _SECRETS, F.make_valid_utf8(text_of()))
+    return docs.withColumn("secrets", secrets)
 
-    def secrets(text: str) -> list[Secret]:
-        return _scan(text, shared.value, min_log_odds)
 
-    return docs.withColumn("secrets", per_value(secrets, _SECRETS, F.make_valid_utf8(text_of())))
-
-
-def redact_secrets(
-    docs: DataFrame, formats: Formats, min_log_odds: float = 12.0, placeholder: str = PLACEHOLDER
-) -> DataFrame:
+def redact_secrets(docs: DataFrame, formats: Formats, placeholder: str = PLACEHOLDER) -> DataFrame:
     """Put the placeholder for each run of `text` that `find_secrets` marks. Null stays null."""
     shared = docs.sparkSession.sparkContext.broadcast(formats)
 
     def redacted(text: str) -> str:
-        spans = merged((each.start, each.stop) for each in _scan(text, shared.value, min_log_odds))
+        spans = merged((each.start, each.stop) for each in _scan(text, shared.value))
         return placeholder.join(outside(text, spans))
 
     clean = per_value(redacted, "string", F.make_valid_utf8(text_of()))
     return docs.withColumn("text", F.when(F.isnotnull("text"), clean))
 
 
+def _pattern_matches(docs: DataFrame) -> DataFrame:
+    by_kind = as_rows(
+        {"kind": kind, "least": least, "found": F.regexp_extract_all("text", F.lit(each.pattern), 1)}
+        for kind, (each, least) in _PATTERNS.items()
+    )
+    matches = docs.select(F.inline(by_kind)).withColumn("value", F.explode("found"))
+    return matches.where(F.length("value") >= F.col("least")).select("kind", "value")
+
+
 def _drawn_evenly(labelled: DataFrame, count: int) -> dict[str, list[str]]:
     """Draw distinct values by hash. Scaled by its kind's size, a hash estimates its rank there."""
     distinct = materialize(labelled.distinct())
@@ -153,33 +182,24 @@ def _pattern_spans(text: str) -> list[tuple[str, int, int]]:
     ]
 
 
-def _other_tokens(text: str, spans: list[tuple[str, int, int]], least: int) -> Iterator[re.Match]:
-    """Yield the tokens of `least` characters or more that the spans do not cover entirely."""
-    covered = merged(span[1:] for span in spans)[::-1]
-    for token in re.finditer(f"(?<!{_TOKEN_CHARACTER}){_TOKEN_CHARACTER}{{{least},}}", text):
-        while covered and covered[-1][1] < token.end():
-            covered.pop()
-        if not covered or covered[-1][0] > token.start():
-            yield token
-
-
-def _harvest(rows: Iterator[tuple[str]], min_length: int) -> Iterator[tuple]:
-    """Yield a partition's pattern matches, then its counts of ordinary character pairs."""
-    pairs = Counter()
-    for (text,) in rows:
-        spans = _pattern_spans(text)
-        yield from ((kind, text[start:stop], None, None) for kind, start, stop in spans)
-        for token in _other_tokens(text, spans, min_length):
-            if _PLAINLY_ORDINARY.fullmatch(token[0]):
-                pairs.update(pairwise(END + token[0] + END))
-    yield from ((None, None, "".join(pair), times) for pair, times in pairs.items())
+def _learned(tokens: Iterable[re.Match], covered: list[tuple], formats: Formats) -> Iterator[Secret]:
+    """Score the long tokens that no span covers entirely, or else their parts."""
+    for token in tokens:
+        start, stop = token.span()
+        around = bisect_right(covered, (start, math.inf)) - 1
+        if stop - start < formats.min_length or (around >= 0 and covered[around][1] >= stop):
+            continue
+        name, log_odds = formats.best(token[0])
+        if name is not None:
+            yield Secret(LEARNED_KIND, start, stop, name, log_odds)
+        elif not _PART.fullmatch(token[0]):
+            yield from _learned(_PART.finditer(token.string, start, stop), covered, formats)
 
 
-def _scan(text: str, formats: Formats, min_log_odds: float) -> list[Secret]:
+def _scan(text: str, formats: Formats) -> list[Secret]:
     spans = _pattern_spans(text)
     found = [Secret(kind, start, end, *formats.best(text[start:end])) for kind, start, end in spans]
-    for token in _other_tokens(text, spans, formats.min_length):
-        name, log_odds = formats.best(token[0])
-        if name is not None and log_odds >= min_log_odds:
-            found.append(Secret(LEARNED_KIND, *token.span(), name, log_odds))
+    runs = re.finditer(f"(?<!{_CHARACTER}){_CHARACTER}{{{formats.min_length},}}", text)
+    tokens = (token for run in runs for token in _TOKEN.finditer(text, *run.span()))
+    found += _learned(tokens, merged(span[1:] for span in spans), formats)
     return sorted(found, key=lambda secret: secret.start)
