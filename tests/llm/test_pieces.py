@@ -1,10 +1,14 @@
 """N-best segmentation against an enumeration of all paths, and exact round trips."""
 
 import os
+import random
 import struct
+import subprocess
+import sys
 from functools import cache
 from pathlib import Path
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
@@ -56,15 +60,61 @@ def spelt_out(segmenter: Segmenter, text: str, n_best: int) -> list[tuple[tuple,
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.text("ab ", min_size=1, max_size=14), st.integers(1, 7), st.booleans())
-def test_the_search_returns_the_best_of_all_paths(text, n_best, pieces_span_words):
+@given(st.text("ab ", min_size=1, max_size=14), st.integers(1, 7), st.booleans(), st.integers(1, 40))
+def test_the_search_returns_the_best_of_all_paths(text, n_best, pieces_span_words, chunk_size):
     scores = SCORES | {"b▁a": -4.25} if pieces_span_words else SCORES
     everything = all_paths(text, scores)
-    found = spelt_out(Segmenter(unigram_model(scores)), text, n_best)
+    found = spelt_out(Segmenter(unigram_model(scores), chunk_size), text, n_best)
     assert [score for _, score in found] == sorted(everything.values(), reverse=True)[:n_best]
     assert len(set(found)) == len(found) and set(found) <= everything.items()
 
 
+def best_scores(text: str, count: int) -> list[float]:
+    """Keep the best scores of every prefix, which needs no search."""
+    text, best = "▁" + text, [[0.0]]
+    for stop in range(1, len(text) + 1):
+        fitting = (name for name in SCORES if text.endswith(name, 0, stop))
+        scores = (score + SCORES[name] for name in fitting for score in best[stop - len(name)])
+        best.append(sorted(scores, reverse=True)[:count])
+    return best[-1]
+
+
+@pytest.mark.parametrize("letters", ["a", "ab"])
+def test_a_long_word_has_the_same_exact_paths_wherever_it_is_cut(letters):
+    text = "".join(random.Random(0).choices(letters, k=3_000))
+    names, model = ["", *SCORES], unigram_model(SCORES)
+    whole, *cut = (spelt_out(Segmenter(model, size), text, 9) for size in (10_000, 7, 100))
+    assert cut == [whole, whole] and len(set(whole)) == 9
+    assert [score for _, score in whole] == best_scores(text, 9)
+    for path, score in whole:
+        assert "".join(names[piece] for piece in path) == "▁" + text
+        assert sum(SCORES[names[piece]] for piece in path) == score
+
+
+TEN_MEGABYTES = """
+import base64, random, resource, sys
+import pyarrow as pa
+from tickmark.llm.segmenter import Segmenter
+segmenter = Segmenter(open(sys.argv[1], "rb").read())
+text = base64.b64encode(random.Random(0).randbytes(7_500_000)).decode()
+[(ids, _, alternatives)] = segmenter.segment([text], 4)
+assert len(alternatives) == 3 and segmenter.spell(pa.array([ids])) == [text]
+print(resource.getrusage(resource.RUSAGE_SELF).ru_maxrss // 1024)
+"""
+
+
+@pytest.mark.skipif(sys.platform != "linux", reason="other systems measure memory in other units")
+def test_ten_megabytes_without_a_space_round_trip_in_under_a_gigabyte():
+    command = [sys.executable, "-c", TEN_MEGABYTES, Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)]
+    assert int(subprocess.check_output(command, cwd=Path(__file__).parents[2])) < 1_000
+
+
+def test_a_missing_model_setting_is_explained(spark, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        encode(documents(spark, []))
+
+
 def test_a_unigram_model_gives_the_segmentations_of_its_own_library():
     scores = {name: score - 0.01 * 1.7**place for place, (name, score) in enumerate(SCORES.items())}
     model, text = unigram_model(scores), "abab"

@@ -4,12 +4,16 @@ A forward Viterbi pass gives the best score of every prefix. Those scores are an
 for an A* search from the end, which therefore meets whole paths in order of score (Nagata, "A
 stochastic Japanese morphological analyzer using a forward-DP backward-A* N-best search
 algorithm", 1994). Scores are integers, so that ties are exact.
+
+The edges exist for one chunk of characters at a time, and the scores are carried across the cuts.
+What stays is about 23 bytes for each character, however long a word is.
 """
 
 import heapq
+from array import array
 from collections.abc import Iterator, Mapping
-from functools import cached_property
-from itertools import count, pairwise
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -17,7 +21,19 @@ import pandas as pd
 NO_PIECE = -1
 NO_RIVAL = np.iinfo(np.int64).max
 
+CHUNK_SIZE = 1 << 15
+
 _CODE_POINT_BITS = 21
+# Words advance side by side, as arrays, for this many characters, and then each by itself.
+_JOINT_STEPS = 40
+
+
+class Edge(NamedTuple):
+    """A piece that spells the characters from `start` up to `stop`."""
+
+    start: int
+    stop: int
+    id: int
 
 
 class Trie:
@@ -28,9 +44,10 @@ class Trie:
         node_of = {prefix: node for node, prefix in enumerate(prefixes)}
         steps = [node_of[text[:-1]] << _CODE_POINT_BITS | ord(text[-1]) for text in prefixes[1:]]
         self._steps = pd.Index(steps)
-        self.ids, self.scores = np.array(
-            [pieces.get(prefix, (NO_PIECE, fallback_score)) for prefix in prefixes]
-        ).T.copy()
+        self.pieces = {tuple(map(ord, piece)): entry for piece, entry in pieces.items()}
+        self.fallback = NO_PIECE, fallback_score
+        self.longest = max(map(len, pieces))
+        self.ids, self.scores = np.array([pieces.get(p, self.fallback) for p in prefixes]).T.copy()
 
     def step(self, nodes: np.ndarray, characters: np.ndarray) -> np.ndarray:
         """Follow one character from each node. Node 0 is the root, and also the dead end."""
@@ -38,72 +55,118 @@ class Trie:
 
 
 class Lattice:
-    """The edges of concatenated words, each with what a path loses by it against the best prefix.
+    """The best edge into every place of concatenated words, and the best paths that they form.
 
-    Every character has an edge of its own, with `NO_PIECE` for an id if the vocabulary lacks it.
+    Every character has an edge of its own, with `NO_PIECE` for an id if the vocabulary lacks it. Of
+    equally good edges the shortest is taken. The arrays are indexed by an edge's last character.
     """
 
-    def __init__(self, characters: np.ndarray, bounds: np.ndarray, trie: Trie):
-        self.bounds = bounds
-        offsets = np.arange(len(characters)) - np.repeat(bounds[:-1], np.diff(bounds))
-        self.lasts, self.lengths, nodes = _edges(characters, offsets, trie)
-        self.ids, scores = trie.ids[nodes], trie.scores[nodes]
-
-        # Viterbi's pass, over the n-th characters of all words at once. The last slot stays 0.
-        stages = offsets[self.lasts]
-        before = np.where(self.lengths > stages, -1, self.lasts - self.lengths)
-        best = np.append(np.full(len(characters), -NO_RIVAL), 0)
-        order = np.argsort(stages.astype(np.min_scalar_type(stages.max(initial=0))), kind="stable")
-        for first, stop in pairwise([0, *np.cumsum(np.bincount(stages)).tolist()]):
-            edges = order[first:stop]
-            np.maximum.at(best, self.lasts[edges], best[before[edges]] + scores[edges])
-        self.losses = best[self.lasts] - best[before] - scores
-        self.word_scores = best[bounds[1:] - 1]
-
-    def best_paths(self) -> tuple[np.ndarray, np.ndarray]:
-        """Return the edges of all words' best paths, and each word's lead over its second best."""
-        size, lossless = self.bounds[-1], np.flatnonzero(self.losses == 0)
-        taken, rivals = np.full(size, NO_RIVAL), np.full(size, NO_RIVAL)
-        np.minimum.at(taken, self.lasts[lossless], lossless)
-        detours = self.losses.copy()
-        detours[taken] = NO_RIVAL
-        np.minimum.at(rivals, self.lasts, detours)
-
-        on_path, firsts, places = np.zeros(size, bool), self.bounds[:-1], self.bounds[1:] - 1
-        while len(places):
-            on_path[places] = True
-            places = places - self.lengths[taken[places]]
-            firsts, places = firsts[places >= firsts], places[places >= firsts]
-        rivals[~on_path] = NO_RIVAL
-        return taken[on_path], np.minimum.reduceat(rivals, self.bounds[:-1])
-
-    def ranked_paths(self, start: int, stop: int) -> Iterator[tuple[int, list[int]]]:
-        """Search backwards between two word borders, and yield each path's loss and edges.
-
-        The loss so far is the exact A* estimate. The first path is the one of `best_paths`.
+    def __init__(
+        self, characters: np.ndarray, bounds: np.ndarray, trie: Trie, chunk_size: int = CHUNK_SIZE
+    ):
+        self.characters, self.bounds, self._trie = characters, bounds, trie
+        size = len(characters)
+        # The best score of each word's prefixes. The last slot stands for the empty one.
+        self._scores = np.full(size + 1, -NO_RIVAL)
+        self._scores[-1] = 0
+        self._lengths = np.zeros(size, np.uint16)
+        self._rivals = np.full(size, NO_RIVAL)
+        self.ids = np.zeros(size, np.int32)
+        for begin in range(0, size, chunk_size):
+            self._forward(begin, min(begin + chunk_size, size))
+        self.on_path = self._backtrack()
+        self.word_scores = self._scores[bounds[1:] - 1]
+
+    def leads(self) -> np.ndarray:
+        """Give the lead of each word's best path over its second best."""
+        lasts = np.flatnonzero(self.on_path)
+        return np.minimum.reduceat(self._rivals[lasts], lasts.searchsorted(self.bounds[:-1]))
+
+    def next_best(self, start: int, stop: int, count: int) -> Iterator[tuple[int, tuple[Edge, ...]]]:
+        """Search backwards between two word borders for so many paths after the best one.
+
+        A hypothesis is its loss so far, which is the exact A* estimate, and its *detours*, the edges
+        it took in place of the best. Best edges lose nothing, so they are followed without queueing.
         """
-        firsts, incoming = self._incoming
-        # Of equally good hypotheses the newest is continued, so ties do not widen the search.
-        agenda, serial = [(0, 0, stop, None)], count()
-        while agenda:
-            loss, _, place, rest = heapq.heappop(agenda)
-            if place > start:
-                choices = incoming[firsts[place - 1] : firsts[place]].tolist()
-                for edge, length, lost in reversed(choices):
-                    hypothesis = loss + lost, -next(serial), place - length, (edge, rest)
-                    heapq.heappush(agenda, hypothesis)
-            else:
-                path = []
-                while rest:
-                    edge, rest = rest
-                    path.append(edge)
-                yield loss, path
-
-    @cached_property
-    def _incoming(self) -> tuple[list[int], np.ndarray]:
-        order = np.argsort(self.lasts, kind="stable")
-        firsts = np.searchsorted(self.lasts[order], np.arange(self.bounds[-1] + 1))
-        return firsts.tolist(), np.column_stack([order, self.lengths[order], self.losses[order]])
+        agenda, rivals = [], self._rivals.data
+        loss, place, detours = 0, stop, ()
+        for wanted in range(count, 0, -1):
+            for last in heapq.nsmallest(wanted, self._walk(start, place), rivals.__getitem__):
+                for lost, edge in self._other_edges(last):
+                    heapq.heappush(agenda, (loss + lost, edge.start, (*detours, edge)))
+            if not agenda:
+                return
+            loss, place, detours = heapq.heappop(agenda)
+            yield loss, detours
+
+    def departures(self, detours: tuple[Edge, ...]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Give each stretch where a path leaves the best: its start, last characters and ids."""
+        taken, lengths = {edge.stop: edge for edge in detours}, self._lengths.data
+        on_path, best_ids = self.on_path.data, self.ids.data
+        while taken:
+            place, lasts, ids = max(taken), array("q"), array("i")
+            while not lasts or (place and not on_path[place - 1]):
+                lasts.append(last := place - 1)
+                place, _, piece = taken.pop(place, (place - lengths[last], place, best_ids[last]))
+                ids.append(piece)
+            yield place, np.array(lasts)[::-1], np.array(ids)[::-1]
+
+    def _forward(self, begin: int, end: int) -> None:
+        """Run Viterbi's pass over the edges whose last characters lie in one chunk."""
+        first, best = max(begin - self._trie.longest + 1, 0), self._scores
+        places = np.arange(first, end)
+        offsets = places - self.bounds[self.bounds.searchsorted(places, "right") - 1]
+        found = _edges(self.characters[first:end], offsets, self._trie)
+        lasts, lengths, nodes = (column[found[0] >= begin - first] for column in found)
+        stages, lasts, scores = offsets[lasts], lasts + first, self._trie.scores[nodes]
+        before = np.where(lengths > stages, -1, lasts - lengths)
+
+        steps = np.minimum(stages, _JOINT_STEPS).astype(np.uint8)
+        order = np.argsort(steps, kind="stable")
+        cuts = steps[order].searchsorted(range(min(steps.max() + 2, _JOINT_STEPS + 1))).tolist()
+        for edges in (order[start:stop] for start, stop in pairwise(cuts)):
+            np.maximum.at(best, lasts[edges], best[before[edges]] + scores[edges])
+        late, plain = order[cuts[-1] :], best.data
+        late = late[np.argsort(lasts[late], kind="stable")]
+        for last, earlier, score in zip(lasts[late].data, before[late].data, scores[late].data):
+            if (reached := plain[earlier] + score) > plain[last]:
+                plain[last] = reached
+
+        losses = best[lasts] - best[before] - scores
+        lossless, taken = np.flatnonzero(losses == 0), np.full(end - begin, NO_RIVAL)
+        np.minimum.at(taken, lasts[lossless] - begin, lossless)
+        self._lengths[begin:end], self.ids[begin:end] = lengths[taken], self._trie.ids[nodes[taken]]
+        losses[taken] = NO_RIVAL
+        np.minimum.at(self._rivals, lasts, losses)
+
+    def _backtrack(self) -> np.ndarray:
+        on_path = np.zeros(len(self.characters), bool)
+        starts, places = self.bounds[:-1], self.bounds[1:]
+        for _ in range(_JOINT_STEPS):
+            on_path[places - 1] = True
+            places = places - self._lengths[places - 1]
+            starts, places = starts[places > starts], places[places > starts]
+        for start, place in zip(starts.tolist(), places.tolist()):
+            on_path[np.fromiter(self._walk(start, place), np.int64)] = True
+        return on_path
+
+    def _walk(self, start: int, place: int) -> Iterator[int]:
+        """Follow the best edges back from a place to a word border; yield their last characters."""
+        lengths = self._lengths.data
+        while place > start:
+            yield place - 1
+            place -= lengths[place - 1]
+
+    def _other_edges(self, last: int) -> Iterator[tuple[int, Edge]]:
+        """Find again the edges that end in a character, all but the best, with what each loses."""
+        stop, best, trie = last + 1, self._scores.data, self._trie
+        word = int(self.bounds[self.bounds.searchsorted(last, "right") - 1])
+        ending = tuple(self.characters[max(word, stop - trie.longest) : stop].tolist())
+        for length in range(1, len(ending) + 1):
+            piece = trie.pieces.get(ending[-length:], trie.fallback if length == 1 else None)
+            if piece and length != self._lengths[last]:
+                earlier = best[last - length] if stop - length > word else 0
+                yield best[last] - earlier - piece[1], Edge(stop - length, stop, piece[0])
 
 
 def _edges(characters: np.ndarray, offsets: np.ndarray, trie: Trie) -> tuple[np.ndarray, ...]:

@@ -1,9 +1,10 @@
 """A SentencePiece vocabulary as a task uses it, to segment texts and to spell ids out again."""
 
 import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby, islice, pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from tickmark.llm.arrays import concatenated, cut_at, slices
-from tickmark.llm.lattice import NO_PIECE, Lattice, Trie
+from tickmark.llm.lattice import CHUNK_SIZE, NO_PIECE, Lattice, Trie
 
 _SPACE_MARK = "▁"
 # Stands for a space mark that the text itself holds. No valid text has a lone surrogate.
@@ -20,7 +21,8 @@ _UNKNOWN_SURFACE = " ⁇ "
 _UNITS_PER_NAT = 1 << 20
 _FALLBACK_PENALTY = 10 * _UNITS_PER_NAT
 _CODE_POINT = np.dtype("<u4")
-_BYTES_PER_LATTICE = 1 << 17
+_IDS = pa.list_(pa.int32())
+_BYTES_PER_LATTICE = 1 << 20
 
 
 class Segmenter:
@@ -29,7 +31,8 @@ class Segmenter:
     A unigram model stores these. A BPE model stores only ranks, to which Zipf's law is applied.
     """
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, chunk_size: int = CHUNK_SIZE):
+        self._chunk_size = chunk_size
         self._model = stored = SentencePieceProcessor(model_proto=model)
         names = stored.id_to_piece(list(range(len(stored))))
         special = (stored.is_control, stored.is_unknown, stored.is_unused, stored.is_byte)
@@ -51,22 +54,23 @@ class Segmenter:
         """Give each text its best path's ids and score, and the next ones as scores with edits."""
         words, text_bounds = _words(list(map(self._normalized, texts)), self._splits_words)
         encoded = words.dictionary_encode()
-        ids, scores, leads = self._best_paths(encoded.dictionary).take(encoded.indices).flatten()
+        words, numbers = encoded.dictionary, encoded.indices
+        ids, scores, leads = self._best_paths(words).take(numbers).flatten()
         offsets, all_ids = ids.offsets.to_numpy(), ids.values.to_numpy()
         scores, leads = scores.to_numpy(), leads.to_numpy()
 
         # A path that strays in any other word is no better than n_best that stray only in these.
         spans = list(pairwise(text_bounds.tolist()))
         close = [first + _least(leads[first:stop], n_best - 1) for first, stop in spans]
-        detours = self._detours(words.take(np.concatenate(close)), list(map(len, close)), n_best)
+        rivals = words.take(numbers.take(np.concatenate(close)))
+        detours = self._detours(rivals, list(map(len, close)), n_best)
         results = []
         for (first, stop), places, others in zip(spans, close, detours):
             total = int(scores[first:stop].sum())
-            old = (offsets[places[:, None] + [0, 1]] - offsets[first]).tolist()
-            alternatives = [
-                ((total - loss) / _UNITS_PER_NAT, [(*old[at], new) for at, new in edits])
-                for loss, edits in others
-            ]
+            origins, alternatives = (offsets[places] - offsets[first]).tolist(), []
+            for loss, edits in others:
+                placed = [(origins[at] + a, origins[at] + b, new) for at, a, b, new in edits]
+                alternatives.append(((total - loss) / _UNITS_PER_NAT, placed))
             best = all_ids[offsets[first] : offsets[stop]]
             results.append((best, total / _UNITS_PER_NAT, alternatives))
         return results
@@ -90,54 +94,57 @@ class Segmenter:
         prefix = self._prefix.replace(" ", _SPACE_MARK)
         return prefix + _LITERAL_MARK.join(part.removeprefix(prefix) for part in (first, *others))
 
-    def _lattice(self, words: pa.Array) -> tuple[Lattice, np.ndarray]:
+    def _lattice(self, words: pa.Array) -> tuple[Lattice, np.ndarray, np.ndarray]:
+        """Return the lattice of some words, with the ids and last characters of the best paths."""
         data, bounds = concatenated(words)
         characters = np.frombuffer(data, _CODE_POINT)
-        return Lattice(characters, bounds // _CODE_POINT.itemsize, self._trie), characters
+        lattice = Lattice(characters, bounds // _CODE_POINT.itemsize, self._trie, self._chunk_size)
+        lasts = np.flatnonzero(lattice.on_path)
+        return lattice, *self._spelt_out(characters, lasts, lattice.ids[lasts])
 
     def _best_paths(self, words: pa.Array) -> pa.StructArray:
         """Give each word the ids and score of its best path, and its lead over the second best."""
         parts = []
         for part in list(slices(words, _BYTES_PER_LATTICE)) or [slice(0)]:
-            lattice, characters = self._lattice(words[part])
-            edges, leads = lattice.best_paths()
-            ids, lasts = self._spelt_out(lattice, characters, edges)
+            lattice, ids, lasts = self._lattice(words[part])
             paths = pa.ListArray.from_arrays(np.searchsorted(lasts, lattice.bounds), ids)
-            columns = [paths, lattice.word_scores, leads]
+            columns = [paths, lattice.word_scores, lattice.leads()]
             parts.append(pa.StructArray.from_arrays(columns, ["ids", "score", "lead"]))
         return pa.concat_arrays(parts)
 
     def _detours(self, words: pa.Array, counts: list[int], n_best: int) -> Iterator[list[tuple]]:
-        """For each run of words, list the next best paths: the loss, and the words' new ids."""
-        lattice, characters = self._lattice(words)
-        word_of = (np.searchsorted(lattice.bounds, lattice.lasts, "right") - 1).item
+        """For each run of words, list the next best paths, each as its loss and its edits.
 
-        def by_word(path: list[int]) -> list[list[int]]:
-            return [list(edges) for _, edges in groupby(path, word_of)]
+        An edit is a word of the run, the start and stop of some of its ids, and the new ones.
+        """
+        lattice, _, best_lasts = self._lattice(words)
+        borders, best_lasts = lattice.bounds.tolist(), best_lasts.data
 
-        def edits(best: list[int], path: list[int]) -> list[tuple[int, list[int]]]:
-            return [
-                (at, self._spelt_out(lattice, characters, new)[0].tolist())
-                for at, (old, new) in enumerate(zip(by_word(best), by_word(path)))
-                if old != new
-            ]
+        def edits(first_word: int, detours: tuple) -> Iterator[tuple]:
+            for start, lasts, ids in lattice.departures(detours):
+                word = bisect_right(borders, start) - 1
+                places = borders[word], start, int(lasts[-1]) + 1
+                origin, start, stop = (bisect_left(best_lasts, place) for place in places)
+                new, _ = self._spelt_out(lattice.characters, lasts, ids)
+                yield word - first_word, start - origin, stop - origin, new
 
-        for start, stop in pairwise(lattice.bounds[np.cumsum([0, *counts])].tolist()):
-            (_, best), *others = islice(lattice.ranked_paths(start, stop), n_best)
-            yield [(loss, edits(best, path)) for loss, path in others]
+        for first, stop in pairwise([0, *accumulate(counts)]):
+            paths = lattice.next_best(borders[first], borders[stop], n_best - 1)
+            yield [(loss, list(edits(first, detours))[::-1]) for loss, detours in paths]
 
     def _spelt_out(
-        self, lattice: Lattice, characters: np.ndarray, edges: np.ndarray | list[int]
+        self, characters: np.ndarray, lasts: np.ndarray, ids: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Turn edges into ids and their last characters; one without a piece gives its bytes."""
-        ids, lasts = lattice.ids[edges].astype(np.int32), lattice.lasts[edges]
+        """Give the ids and last characters of edges, with the bytes of any that has no piece."""
         lacking = ids == NO_PIECE
-        if lacking.any():
-            spellings = list(map(self._fallback_ids, characters[lasts[lacking]].tolist()))
-            sizes = np.ones_like(lasts)
-            sizes[lacking] = list(map(len, spellings))
-            ids, lasts = np.repeat(ids, sizes), np.repeat(lasts, sizes)
-            ids[ids == NO_PIECE] = np.concatenate(spellings)
+        if not lacking.any():
+            return ids, lasts
+        unknown = pa.array(characters[lasts[lacking]]).dictionary_encode()
+        spelt = pa.array(map(self._fallback_ids, unknown.dictionary.to_pylist()), _IDS)
+        spellings, sizes = spelt.take(unknown.indices), np.ones(len(ids), np.uint8)
+        sizes[lacking] = spellings.value_lengths()
+        ids, lasts = np.repeat(ids, sizes), np.repeat(lasts, sizes)
+        ids[ids == NO_PIECE] = spellings.flatten()
         return ids, lasts
 
     def _fallback_ids(self, code_point: int) -> list[int]:
