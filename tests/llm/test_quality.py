@@ -3,6 +3,7 @@
 import random
 from fractions import Fraction
 from math import comb
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tests.llm.corpus import documents, passes_on_clashing_columns, prose, with_
 from tickmark.llm import quality, sql
 from tickmark.llm.queries import quality_verdicts
 from tickmark.llm.tables import read_table
+from tickmark.plans.staging import materialize
 
 
 def holdout(spark, rows: list[tuple]):
@@ -77,6 +79,50 @@ def test_the_guarantee_holds_where_good_and_bad_overlap(spark):
     assert len(cutoffs) == 20 and all(3.6 <= row.cutoff <= 4 for row in cutoffs)
 
 
+def plain_cutoff(labelled: list[tuple[float, int]], n_strata: int) -> float | None:
+    """Test every grid point with exact fractions, and take the middle one of the best."""
+    good, bad = ([severity for severity, mark in labelled if mark == wanted] for wanted in (1, 0))
+    rate, size, gains = Fraction(1, 20), len(good), {}
+    for cutoff in quality.CUTOFF_GRID:
+        lost = sum(severity > cutoff for severity in good)
+        tail = sum(comb(size, n) * rate**n * (1 - rate) ** (size - n) for n in range(lost + 1))
+        if tail * n_strata <= Fraction(1, 20):
+            gains[cutoff] = sum(severity > cutoff for severity in bad) - lost
+    best = [cutoff for cutoff, gain in gains.items() if gain == max(gains.values()) > 0]
+    return best[len(best) // 2] if best else None
+
+
+def test_cutoffs_and_verdicts_are_those_of_a_plain_calculation(spark):
+    chance, sizes = random.Random(1), {"a": 40, "b": 150, "c": 400, "d": 400, None: 250}
+    labelled = {
+        lang: [(chance.lognormvariate(1 - 1.5 * mark, 0.6), mark) for mark in [1, 1, 0] * size]
+        for lang, size in sizes.items()
+    }
+    cutoffs = {lang: plain_cutoff(own, len(sizes)) for lang, own in labelled.items()}
+    assert cutoffs["a"] is None and len(set(cutoffs.values())) > 2
+    measured, labels = holdout(spark, [(lang, *row) for lang in sizes for row in labelled[lang]])
+    for row in quality.judge(measured, quality.calibrate(measured, labels)).collect():
+        cutoff = cutoffs[row.lang]
+        assert (row.cutoff, row.kept) == (cutoff, cutoff is None or row.severity <= cutoff)
+
+
+def test_cutoffs_spare_the_good_documents_of_labels_that_they_never_saw(spark, sample_dir):
+    data_dir = str(Path(sample_dir).with_name("sf0.1"))
+    labels = read_table(spark, data_dir, "labels")
+    docs = read_table(spark, data_dir, "documents").join(labels, "doc_id", "semi").repartition(4)
+    measured = materialize(quality.measure(docs).drop("text"))
+    judged = quality.judge(measured, quality.calibrate(measured, labels.where("hash(doc_id) > 0")))
+    unseen = judged.join(labels.where("hash(doc_id) <= 0"), "doc_id")
+    rates = unseen.where("cutoff IS NOT NULL AND NOT base_failed").groupBy("quality")
+    kept = dict(rates.agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert kept[1] >= 0.95 and kept[0] <= 0.1
+
+
+def test_documents_without_their_stratum_are_refused(spark):
+    with pytest.raises(ValueError, match="lacks required columns: lang"):
+        quality.drop_low_quality(documents(spark, []), spark.range(0))
+
+
 def test_odd_rows_and_labels(stressed):
     junk = " | ".join(prose(0, 30).split())
     rows = [(n, prose(n, 30)) for n in range(70)] + [(70, junk), (None, junk), (71, None), (72, "")]

@@ -44,7 +44,9 @@ def benchmark_overlap(
 
     Adds `n_words`, `hit_spans` (maximal runs of marked words, counted from 0) and `item_ids` (the
     quoted items, as sorted distinct strings). An item with a null id marks words but is not listed.
-    A null text has no words, and repeated rows are each marked alike.
+    A null or empty text has no words, a very long one is searched whole, and repeated rows are each
+    marked alike. No documents give no rows, and no items mark nothing. Input columns with the names
+    of the added ones are replaced.
     """
     return unpacked(
         _with_overlap(docs, benchmark, window, broadcast_bytes),

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tickmark.llm.rows import let, packed, text_of, unpacked
 from tickmark.plans.skew import lookup
 from tickmark.plans.staging import materialize, materialize_counted
+from tickmark.sources.layouts import require_columns
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_echo_words")
 
@@ -58,7 +59,9 @@ def measure(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     Words are split at ASCII white space. The counts are `n_words`, `word_chars`, `n_symbols`,
     `n_lines` (those with a word), `n_dup_lines` (equal to an earlier one), `n_repeat_words` (in a
     run of eight words that occurs twice) and `n_echo_words` (equal to the word before). The base
-    rules are fixed: under 20 words, or over 30% of them repeated. A null text has no words.
+    rules are fixed: under 20 words, or over 30% of them repeated. A null or empty text has no words,
+    and a very long one is counted whole. No rows give no rows, and input columns with the names of
+    the added ones are replaced.
     """
     # A generator keeps Spark from copying the counting into every later filter that needs a count.
     counted = packed(docs, counts=F.explode(F.array(_counts(text_of()))))
@@ -127,7 +130,7 @@ def calibrate(
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:
-    """Add the stratum's `cutoff` and `kept`, which is never null.
+    """Add or replace the stratum's `cutoff` and `kept`, which is never null.
 
     A document is kept if it passes the base rules and its severity is at most the cutoff. Without
     a cutoff only the base rules apply. Repeated rows are each judged alike.
@@ -146,6 +149,7 @@ def drop_low_quality(
     docs: DataFrame, labels: DataFrame, stratum: str = "lang", **guarantee: float
 ) -> DataFrame:
     """Calibrate on the labelled documents and keep, unchanged, the rows that `judge` keeps."""
+    require_columns(docs, ("doc_id", "text", stratum), "documents")
     rows = packed(docs, doc_id=F.col("doc_id"), text=F.col("text"), stratum=F.col(stratum))
     # Storing the rows with their measures costs less than shuffling or measuring them again.
     measured = materialize(

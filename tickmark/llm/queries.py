@@ -77,7 +77,7 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each document by quality cutoffs that were certified on the labels of its language."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    docs = read_table(spark, data_dir, "documents", "lang").select("doc_id", "text", "lang")
     measured = materialize(quality.measure(docs).drop("text"))
     cutoffs = quality.calibrate(measured, read_table(spark, data_dir, "labels"))
     return quality.judge(measured, cutoffs).select(

@@ -57,7 +57,8 @@ def near_duplicate_classes(
     """Group documents whose fingerprints are linked by steps of at most `max_distance` bits.
 
     Returns one row per input row: `doc_id`, `fingerprint` (signed) and `component_id`, the least id
-    in the class, which is null only if all its ids are. Texts without words form one class.
+    in the class, which is null only if all its ids are. Texts without words form one class, and a
+    very long one is read whole. No rows give no rows, and other input columns are ignored.
     """
     classes = _classes(docs, shingle_words, max_distance, bucket_limit)
     return classes.select("key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
@@ -71,7 +72,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each class, the one with the least id.
 
-    Null ids come last. Rows with the same id are told apart by a hash of their content.
+    Null ids come last. Rows with the same id are told apart by a hash of their content. The kept
+    rows are unchanged, whatever their columns are named.
     """
     classes = _classes(docs, shingle_words, max_distance, bucket_limit)
     leaders = classes.where(F.col("key") == F.col("leader")).select("key")
@@ -131,15 +133,10 @@ def _leaders(prints: DataFrame, max_distance: int, bucket_limit: int) -> DataFra
 
 def _buckets(fingerprints: DataFrame, max_distance: int, bucket_limit: int) -> DataFrame:
     """Deal fingerprints into buckets whose members agree in the `bits` under a `mask`."""
-    bucket, settled = ["mask", "bits"], []
-    crowd, masks = fingerprints.withColumn("parent", F.lit(0).cast("long")), [0]
+    bucket, settled, blocks = ["mask", "bits"], [], max_distance + 1
+    masked = fingerprints.withColumn("mask", F.explode(F.lit(_wider_masks(0, blocks))))
     while True:
-        # The settings alone bound the number of masks; the usual ones allow 4 ** 7 at most.
-        wider = [(mask, more) for mask in masks for more in _wider_masks(mask, max_distance + 1)]
-        splits = constant_rows(crowd.sparkSession, wider, "parent long, mask long")
-        dealt = crowd.join(splits, "parent").selectExpr(
-            "mask", "fingerprint & mask AS bits", "fingerprint"
-        )
+        dealt = masked.selectExpr("mask", "fingerprint & mask AS bits", "fingerprint")
         sizes = dealt.groupBy(*bucket).count()
         crowded, seen = materialize_measured(
             sizes.where(F.col("count") > bucket_limit), masks=F.collect_set("mask")
@@ -149,6 +146,10 @@ def _buckets(fingerprints: DataFrame, max_distance: int, bucket_limit: int) -> D
         settled.append(lookup(dealt, crowded, bucket, "anti", spread_by="fingerprint"))
         in_crowds = lookup(dealt, crowded, bucket, "semi", spread_by="fingerprint")
         crowd = materialize(in_crowds.selectExpr("mask AS parent", "fingerprint").distinct())
+        # The settings alone bound the number of masks; the usual ones allow 4 ** 7 at most.
+        wider = [(mask, more) for mask in masks for more in _wider_masks(mask, blocks)]
+        splits = constant_rows(crowd.sparkSession, wider, "parent long, mask long")
+        masked = crowd.join(splits, "parent")
 
 
 def _wider_masks(mask: int, blocks: int) -> list[int]:

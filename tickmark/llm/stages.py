@@ -1,8 +1,9 @@
 """The steps from raw documents to token ids, and a runner that stores the result of each.
 
 A stage takes a session, the documents that its predecessor kept and the folder of the other
-tables. All but the last return the columns they were given. Null and odd rows fare as the
-operators state, and no rows in give no rows out.
+tables. All but the last return the columns they were given, under whatever names. Every text is
+read whole, however long. Null and repeated rows fare as the operators state, and no rows in give
+no rows out.
 """
 
 from collections.abc import Callable, Iterable
@@ -44,7 +45,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace each text by its best segmentations into pieces; a null text has no pieces."""
+    """Replace each text by its best segmentations into pieces; a null text has no pieces.
+
+    Input columns named `ids`, `score`, `alternatives` or `n_pieces` are replaced.
+    """
     return encode(docs).withColumn("n_pieces", F.size("ids").cast("long")).drop("text")
 
 

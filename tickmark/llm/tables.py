@@ -13,7 +13,7 @@ REQUIRED_COLUMNS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table, refusing one that lacks required columns."""
+def read_table(spark: SparkSession, data_dir: str, name: str, *more: str) -> DataFrame:
+    """Read a table, refusing one that lacks its required columns or any `more` that are named."""
     stored = spark.read.parquet(f"{data_dir}/{name}.parquet")
-    return require_columns(stored, REQUIRED_COLUMNS[name], name)
+    return require_columns(stored, (*REQUIRED_COLUMNS[name], *more), name)
