@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -136,3 +137,21 @@ def test_expired_folders_are_not_needed_for_the_kept_versions(spark, table):
     assert [tuples(table.read(before=version)) for version in (6, 7)] == states
     table.commit(constant_rows(spark, [("z", 1)], SCHEMA))
     assert tuples(table.read()) == states[-1] | {("z", 1)}
+
+
+def test_merging_ten_rows_reads_only_their_part_of_the_stored_table(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    table = KeyedTable(session, str(tmp_path), "key bigint, turn int", ["key"])
+    table.commit(session.range(8_000).selectExpr("id AS key", "1 AS turn"))
+    stored = set(tmp_path.glob("**/*.parquet"))
+    needed = {
+        file
+        for file in tmp_path.glob("snapshots/**/*.parquet")
+        if min(pq.ParquetFile(file).read()["key"].to_pylist()) < 10
+    }
+    assert len(needed) <= 10 < len(stored) / 3
+    for file in stored - needed:
+        file.write_text("Spoilt on purpose, so that reading it would fail.")
+    later = session.range(10).selectExpr("id AS key", "int(id % 3) AS turn")
+    assert tuples(table.merge(later, ["turn"])) == {(2, 2), (5, 2), (8, 2)}

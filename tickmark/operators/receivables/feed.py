@@ -61,8 +61,8 @@ class LedgerTable:
             spark, f"{location}/quarantine", table_schema("receivable_updates"), ["update_id"]
         )
 
-    def open(self, raw: DataFrame, keep: Column | None = None) -> None:
-        """Write the opening ledger, or its cleaned rows that meet `keep`, unless that was done."""
+    def open(self, raw: DataFrame) -> None:
+        """Write the opening ledger, unless that was done."""
         if self._rows.next_version():
             return
         rows = clean_with_key(raw).withColumns(
@@ -73,9 +73,9 @@ class LedgerTable:
                 "origin_id": F.col("row_id"),
             }
         )
-        self._rows.commit(rows if keep is None else rows.where(keep))
+        self._rows.commit(rows)
 
-    def merge(self, updates: DataFrame, version: int | None = None) -> DataFrame:
+    def merge(self, updates: DataFrame) -> DataFrame:
         """Insert, replace or delete each invoice whose latest update is newer than its stored row.
 
         Updates without an invoice number go to the quarantine. Returns the changes that took
@@ -88,15 +88,15 @@ class LedgerTable:
         applied, _ = run_together(
             self.spark,
             [
-                lambda: self._rows.merge(changes, ["changed_at", "origin_id"], version),
+                lambda: self._rows.merge(changes, ["changed_at", "origin_id"]),
                 lambda: self.quarantine.merge(unnumbered),
             ],
         )
         return applied
 
-    def read(self, *, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
-        """Read the ledger, as it stood `before` a version and for certain invoices if given."""
-        rows = self._rows.read(before=before, keys_of=keys_of)
+    def read(self) -> DataFrame:
+        """Read the ledger as it stands."""
+        rows = self._rows.read()
         return rows.where(~F.col("is_deleted")).select("origin", "origin_id", *LEDGER.columns)
 
 

@@ -53,9 +53,9 @@ class KeyedTable:
         last = int(storage.last_match(self.spark, f"{self.location}/commits", "[0-9]*") or 0)
         return last + 1 if storage.is_complete(self.spark, self._commit_folder(last)) else last
 
-    def read(self, *, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
-        """Read the table, as it stood `before` a version and for the keys of a frame if given."""
-        return self._combined(self._layers(before, keys_of))
+    def read(self, *, before: int | None = None) -> DataFrame:
+        """Read the table, as it stood `before` a version if one is given."""
+        return self._combined(self._layers(before, None))
 
     def unseen(
         self, rows: DataFrame, order: Sequence[str] = (), *, before: int | None = None
