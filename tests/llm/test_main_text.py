@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import passes_on_clashing_columns, prose, with_clashing_columns
+from tests.llm.written_pages import WRITTEN
 from tickmark.llm.arrays import SPANS
 from tickmark.llm.html_tokens import TEXT, Page
 from tickmark.llm.main_text import (
@@ -119,6 +120,10 @@ def test_a_name_is_weighed_against_what_the_element_holds(spark, weights):
     assert extracted(pages(spark, MISLEADING), weights) == list(map("\n".join, MISLEADING.values()))
 
 
+def test_pages_in_the_manner_of_common_site_builders(spark, weights):
+    assert extracted(pages(spark, WRITTEN), weights) == list(WRITTEN.values())
+
+
 def test_clutter_ends_where_a_browser_would_end_it(spark, weights):
     cases = {
         '<p class="notice">We use<br>cookies</p>': [],

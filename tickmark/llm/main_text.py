@@ -12,7 +12,9 @@ the text. Extraction shuffles nothing.
 """
 
 import math
+import re
 from collections.abc import Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +33,8 @@ MAX_EXAMPLES = 200_000
 _PLAIN_WORD, _PLAIN_TAG = 1.0, -3.25
 # No chance is taken to be nearer than this to 0 or 1.
 _LEAST_CHANCE = 1e-6
+# How much credit is left to the verdict that there is no content where some was expected.
+_EMPTY_CHANCE = 0.1
 
 
 class Weights(NamedTuple):
@@ -57,7 +61,8 @@ def fit_weights(pages: DataFrame, max_examples: int = MAX_EXAMPLES) -> Weights:
         .limit(max_examples)
         .toArrow()
     )
-    features, (holds, amid, total) = examples[0].combine_chunks(), map(np.array, examples.columns[1:])
+    features = examples["features"].combine_chunks()
+    holds, amid, total = map(np.array, examples.columns[1:])
     lacking = holds < total
     return Weights(
         fit_regression(features, holds, total),
@@ -115,26 +120,43 @@ def token_scores(page: Page, weights: Weights) -> tuple[dict[Element, float], se
         plain = (_PLAIN_WORD * outline.words(e) if e.name == TEXT else _PLAIN_TAG for e in elements)
         return dict(zip(elements, plain)), set()
     chances, scores, dropped = {root: 1 - _LEAST_CHANCE}, {}, set()
+    judged = _judged_children(outline, root, weights)
     for element in elements:
         if element.parent not in chances:
             continue
-        is_content = is_in_region = chances[element.parent]
-        if outline.is_choice(element):
-            features = outline.features(element)
-            holds = _chance(weights.holds.log_odds(features))
-            is_content *= holds
-            is_in_region *= holds + (1 - holds) * _chance(weights.amid.log_odds(features))
-            if holds < 0.5:
-                dropped.add(element)
-        if element not in dropped:
-            chances[element] = max(is_content, _LEAST_CHANCE)
+        holds, amid = judged.get(element, (1, 0))
+        is_content = chances[element.parent] * holds
         if element.name == TEXT:
             scores[element] = -math.log1p(-is_content) * outline.words(element)
         else:
+            is_in_region = is_content + chances[element.parent] * (1 - holds) * amid
             scores[element] = math.log(max(is_in_region, _LEAST_CHANCE))
+        if holds < 0.5:
+            dropped.add(element)
+        elif element.name != TEXT:
+            chances[element] = max(is_content, _LEAST_CHANCE)
+            judged |= _judged_children(outline, element, weights)
     return scores, dropped
 
 
+def _judged_children(
+    outline: Outline, parent: Element, weights: Weights
+) -> dict[Element, tuple[float, float]]:
+    """Give the chance that each choice holds content, and that it else stands amid it.
+
+    If they have all of the parent's words, it is unlikely that none of them holds its content.
+    """
+    described = {child: outline.features(child) for child in outline.choices(parent)}
+    holds = [_chance(weights.holds.log_odds(features)) for features in described.values()]
+    ruled_out = 0.0
+    if sum(map(outline.words, described)) == outline.words(parent):
+        ruled_out = math.prod(1 - chance for chance in holds) * (1 - _EMPTY_CHANCE)
+    return {
+        child: (min(chance / (1 - ruled_out), 1), _chance(weights.amid.log_odds(features)))
+        for (child, features), chance in zip(described.items(), holds)
+    }
+
+
 def _chance(log_odds: float) -> float:
     return (1 + math.tanh(log_odds / 2)) / 2
 
@@ -151,10 +173,9 @@ def _examples(pages: Iterator[tuple]) -> Iterator[tuple[list[str], bool, bool]]:
                 holders.add(element)
                 element = element.parent
         region = range(content[0].start, content[-1].start) if content else ()
-        for element in page.elements:
-            if element.parent in holders and outline.is_choice(element):
-                holds = element in holders
-                yield outline.features(element), holds, not holds and starts[element] in region
+        for element in chain.from_iterable(map(outline.choices, holders)):
+            holds = element in holders
+            yield outline.features(element), holds, not holds and starts[element] in region
 
 
 def _content(tokens: list[Token], spans: list[dict], size: int) -> list[Token]:
@@ -162,5 +183,5 @@ def _content(tokens: list[Token], spans: list[dict], size: int) -> list[Token]:
     is_content = np.zeros(size, bool)
     for span in filter(None, spans):
         is_content[span["start"] : span["stop"]] = True
-    texts = ((token, token.element.text) for token in tokens if token.element.text.strip())
-    return [token for token, text in texts if is_content[token.start + len(text) - len(text.lstrip())]]
+    words = ((token, re.search(r"\S", token.element.text)) for token in tokens)
+    return [token for token, first in words if first and is_content[token.start + first.start()]]

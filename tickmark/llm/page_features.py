@@ -1,7 +1,7 @@
 """Describing each element of a page by its tag, its names, its words and its place.
 
-A feature is a text, `family=value`. Nothing here says which of them speak for or against an element;
-that is learned.
+A feature is a text, `family=value`. Nothing here says which of them speak for or against an
+element; that is learned.
 """
 
 import re
@@ -30,7 +30,7 @@ _NOTED_AROUND = frozenset("a article code main pre".split())
 # The share of its density that a box passes to the one around it.
 _SHARE_PASSED_UP = 0.4
 # A feature that is given several times is held back less by the penalty on weights.
-_TAG_EMPHASIS = 3
+_TAG_EMPHASIS, _NAME_EMPHASIS = 3, 2
 _OPENING_WORDS = 4
 _MOST_NAMES = 8
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -74,13 +74,14 @@ class Outline:
         """Count the words in an element."""
         return self._facts[element].words
 
-    def is_choice(self, element: Element) -> bool:
-        """Tell whether an element is judged apart from its parent, as text in a paragraph is not."""
-        is_apart = element.name != TEXT or self._facts[element.parent].has_blocks
-        return is_apart and self.words(element) > 0 and element.name not in ("html", "body")
+    def choices(self, parent: Element) -> list[Element]:
+        """List the children that are judged apart from a parent; text in a paragraph is not."""
+        own = self._facts[parent]
+        given = ("html", "body") if own.has_blocks else ("html", "body", TEXT)
+        return [child for child in own.children if child.name not in given]
 
     def features(self, element: Element) -> list[str]:
-        """Describe an element that `is_choice`."""
+        """Describe one of the `choices`."""
         own, parent, name = self._facts[element], self._facts[element.parent], element.name
         kind = _KINDS.get(name, "inline")
         if kind == "inline":
@@ -105,12 +106,13 @@ class Outline:
             traits.append(f"first={_KINDS.get(own.children[0].name, 'inline')}")
             traits += sorted({self._as_child(child) for child in own.children})
         words = [word.strip(_PUNCTUATION).lower() for word in own.opening]
+        names = list(self._names(element, "heading" if kind == "heading" else own.place))
         return [
             f"{setting}=",
             *[f"tag={name}"] * _TAG_EMPHASIS,
             *(f"{setting} {trait}" for trait in traits),
             *(f"says={word}" for word in (words if kind == "box" and own.place != "above" else ())),
-            *self._names(element, "heading" if kind == "heading" else own.place),
+            *names * _NAME_EMPHASIS,
         ]
 
     def _missed(self, own: _Facts) -> frozenset[str]:
@@ -122,7 +124,7 @@ class Outline:
         return f"child={kind} {min(self._facts[child].twins, 2)}"
 
     def _names(self, element: Element, setting: str) -> Iterator[str]:
-        """Give the words of the class, id and role. A name's last word says what it is a kind of."""
+        """Give the words of the class, id and role. A name's last word tells its kind."""
         shared = "part" if setting in ("in", "beside") else setting
         for attribute in ("class", "id", "role"):
             for name in element.attributes.get(attribute, "").split()[:_MOST_NAMES]:
@@ -141,7 +143,8 @@ class Outline:
         for element in reversed(elements):
             own, parent = facts[element], facts[element.parent]
             if words := element.text.split():
-                own.words, own.opening, own.ending = len(words), words[:_OPENING_WORDS], words[-1][-1]
+                own.words = len(words)
+                own.opening, own.ending = words[:_OPENING_WORDS], words[-1][-1]
                 own.density = own.prose = 0 if "a" in own.around else own.words
             if element.name in _NOTED_INSIDE:
                 own.inside |= {element.name}

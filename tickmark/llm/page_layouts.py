@@ -42,7 +42,7 @@ _VAGUE_NAMES = "area bar block box buttons container item links list section slo
 _OPEN, _CLOSE = "\x02", "\x03"
 
 
-def labelled_pages(spark: SparkSession, count: int = 1500, styles: tuple = STYLES) -> DataFrame:
+def labelled_pages(spark: SparkSession, count: int = 2000, styles: tuple = STYLES) -> DataFrame:
     """Make so many pages, the same on every call: `html`, and the spans that are its `content`."""
 
     def made(seeds: Iterator[tuple[int]]) -> Iterator[tuple]:
@@ -70,19 +70,21 @@ class _Site(random.Random):
 
     def page(self) -> str:
         headline = self.tag("h1", self.content(8))
-        spot = self.choice(["inside"] * 5 + ["above", "site", "nowhere"])
+        spot = self.choice(["inside"] * 4 + ["above", "site", "nowhere", "nowhere"])
         middle = headline * (spot == "above") + self.article(headline * (spot == "inside"))
-        if self.maybe(0.03) and self.style != "nothing":
-            middle = ""
+        if self.maybe(0.05) and self.style == "elements":
+            return self.furniture("menu") + self.some("footer")
         middle = self.wrapped(self.some("advert") + middle + self.some("share related comments"))
         if self.style == "elements" and self.maybe(0.3):
             middle = f"<main>{middle}</main>"
         columns = self.sample([middle, self.some("sidebar advert form")], 2)
-        if self.maybe(0.1):
-            columns = [f"<table><tr>{''.join(f'<td>{cell}</td>' for cell in columns)}</table>"]
         top = self.furniture("header", True) if spot == "site" else self.some("header")
         top += self.some("menu notice advert")
-        body = self.wrapped(top + self.wrapped("".join(columns)) + self.some("footer notice"))
+        bottom = self.some("footer notice")
+        body = self.wrapped(top + self.wrapped("".join(columns)) + bottom)
+        if self.maybe(0.1):
+            rows = top or self.text(4), "<td>".join(columns), bottom or f"© {self.text(6)}"
+            body = f"<table><tr><td>{'<tr><td>'.join(rows)}</table>"
         body = f"<form>{'<input>' * self.maybe(0.5)}{body}</form>" if self.maybe(0.06) else body
         return f"<html><body>{body}</body></html>" if self.maybe(0.8) else body
 
@@ -92,15 +94,21 @@ class _Site(random.Random):
             title = headline or self.tag("h2", self.content(8))
             headline = self.tag(name, title, f"{self.choice(_ARTICLE_NAMES)}-header")
         body = self.blocks(self.randint(1, 8), nests=True)
-        if self.maybe(0.3):
-            body = self.tag("div", body, "-".join(self.sample(_ARTICLE_NAMES, 2)))
+        if self.maybe(0.4):
+            look = self.tag("div", "{}", "-".join(self.sample(_ARTICLE_NAMES, self.randint(1, 2))))
+            if self.style != "nothing" and self.maybe(0.3):
+                outer, inner = self.sample(_WRAPPER_NAMES, 2)
+                look = self.tag("div", self.tag("div", "{}", inner), outer)
+            body = look.format(body)
+            while self.style != "nothing" and self.maybe(0.4):
+                body += self.some("advert") + look.format(self.blocks(self.randint(1, 4)))
         if self.style != "nothing" and self.maybe(0.4):
             body += self.some("share related form comments")
         names = "-".join(self.sample(_ARTICLE_NAMES, self.randint(1, 2)))
         name = self.choice(["article", "article", "main"] if self.style == "elements" else ["div"])
         name = "article" if self.style == "names" and self.maybe(0.3) else name
         whole = self.tag(name, headline + body, f"{names} {self.incidental()}" * self.maybe(0.6))
-        return whole if self.maybe(0.93) else headline + body
+        return whole if self.maybe(0.85 if self.style != "nothing" else 0.95) else headline + body
 
     def blocks(self, count: int, nests: bool = False) -> str:
         blocks = [self.paragraph(), *(self.block(nests) for _ in range(count - 1))]
@@ -181,6 +189,8 @@ class _Site(random.Random):
                 inner = f"<a>{'<img>' * self.maybe(0.5)}{self.text(8)}</a>"
             case "advert" | "notice":
                 inner = blurb
+            case "sidebar" | "footer" if self.style != "nothing" and self.maybe(0.3):
+                inner = "".join(self.several("<p>{}</p>", self.text, 40) for _ in range(2))
             case _:
                 inner = title * (kind == "sidebar") + blurb + self.links(4) * self.maybe(0.5)
         if self.style == "elements" and self.maybe(0.5 if kind in ("advert", "notice") else 0.85):
