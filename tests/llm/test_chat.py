@@ -39,10 +39,10 @@ def result(turn: int, call_id: str | None, conv_id: int | None = 1):
 
 def inputs(spark, rows: list[tuple], **tools: str) -> tuple:
     columns = f"conv_id long, turn long, role string, text string, tool_calls {TOOL_CALLS}"
-    declared = [*[("weather", json.dumps(SCHEMA))] * 2, ("free", None), (None, "{}"), *tools.items()]
+    declared = [*[("weather", json.dumps(SCHEMA))] * 2, ("free", None), (None, "{}")]
     return (
         spark.createDataFrame(rows, f"{columns}, tool_call_id string"),
-        spark.createDataFrame(declared, "name string, parameters string"),
+        spark.createDataFrame([*declared, *tools.items()], "name string, parameters string"),
     )
 
 
@@ -177,14 +177,16 @@ def test_random_conversations_come_out_as_a_plain_formatter_gives_them(spark):
     tools = {f"tool{n}": json.dumps(random_schema(chance)) for n in range(8)} | {"broken": "{"}
 
     def random_call() -> tuple:
-        arguments = chance.choice([json.dumps(random_value(chance))] * 9 + ["{", *list(NUMBERS)[:4]])
+        odd = ["{", *list(NUMBERS)[:4]]
+        arguments = chance.choice([json.dumps(random_value(chance))] * 9 + odd)
         needs, name = chance.sample(ids, chance.randrange(3)), chance.choice([*tools, "none"])
         return call(chance.choice(ids), *needs, name=name, arguments=arguments)
 
     for conv_id in range(150):
         for turn in chance.sample(range(99), chance.randint(1, 14)):
             calls = [random_call() for _ in range(chance.choice([0, 1, 3, 7]))]
-            spoken = says(turn, "assistant", chance.choice([None, "{é}\n"]), *calls, conv_id=conv_id)
+            text = chance.choice([None, "{é}\n"])
+            spoken = says(turn, "assistant", text, *calls, conv_id=conv_id)
             rows.append(chance.choice([spoken, *[result(turn, chance.choice(ids), conv_id)] * 2]))
     parts = format_conversations(*inputs(spark, rows + rows[::9], **tools), 3)
     assert sorted(map(tuple, parts.collect())) == plain_parts(rows, tools, 3)

@@ -64,10 +64,11 @@ def licensed_files() -> dict[str, list[str]]:
     lesser = f"""This library is free software: you can redistribute it and/or modify it under the
         terms of the {gnu} as published by the Free Software Foundation,
         either version 2.1 of the License, or (at your option) any later version."""
+    bsd = TEXTS["BSD-3-Clause"]
     return {
         " ".join(f"{notice} {TEXTS['MIT']}".split()): ["MIT"],
         " ".join(f"MIT License {notice} {TEXTS['MIT']}".split()): ["MIT"],
-        " ".join(f"{notice} All rights reserved. {TEXTS['BSD-3-Clause']}".split()): ["BSD-3-Clause"],
+        " ".join(f"{notice} All rights reserved. {bsd}".split()): ["BSD-3-Clause"],
         textwrap.indent(f"tool.c\n{notice}\n\n{TEXTS['MIT']}", "// ") + CODE: ["MIT"],
         f"/* {notice}\n{textwrap.indent(lesser, ' * ')} */{CODE}": ["LGPL-2.1"],
         f"{TEXTS['ISC']}\n\nand for the fonts:\n{TEXTS['BSD-2-Clause']}": ["BSD-2-Clause", "ISC"],

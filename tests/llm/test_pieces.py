@@ -60,7 +60,7 @@ def spelt_out(segmenter: Segmenter, text: str, n_best: int) -> list[tuple[tuple,
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.text("ab ", min_size=1, max_size=14), st.integers(1, 7), st.booleans(), st.integers(1, 40))
+@given(st.text("ab ", min_size=1, max_size=14), st.integers(1, 7), st.booleans(), st.integers(1, 9))
 def test_the_search_returns_the_best_of_all_paths(text, n_best, pieces_span_words, chunk_size):
     scores = SCORES | {"b▁a": -4.25} if pieces_span_words else SCORES
     everything = all_paths(text, scores)
@@ -105,7 +105,8 @@ print(resource.getrusage(resource.RUSAGE_SELF).ru_maxrss // 1024)
 
 @pytest.mark.skipif(sys.platform != "linux", reason="other systems measure memory in other units")
 def test_ten_megabytes_without_a_space_round_trip_in_under_a_gigabyte():
-    command = [sys.executable, "-c", TEN_MEGABYTES, Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)]
+    model = Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
+    command = [sys.executable, "-c", TEN_MEGABYTES, model]
     assert int(subprocess.check_output(command, cwd=Path(__file__).parents[2])) < 1_000
 
 

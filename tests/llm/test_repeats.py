@@ -164,7 +164,7 @@ def passages_by_brute_force(texts: dict[int, str | None], size: int) -> set[tupl
     passages = set()
     for layout, spans in groups.items():
         for a, b in spans:
-            at = [(key, found[key][a + d].start(), found[key][b + d - 1].end()) for key, d in layout]
+            at = [(k, found[k][a + d].start(), found[k][b + d - 1].end()) for k, d in layout]
             passages |= {(*place, b - a, len(dict(layout)), min(at)) for place in at}
     return passages
 

@@ -119,7 +119,7 @@ def test_a_plain_scorer_reproduces_the_learned_spans(spark, formats):
 
     def is_accepted(value: str) -> bool:
         base = likelihood(formats.harmless, value)
-        fits = (likelihood(each.automaton, value) - base > each.threshold for each in formats.learned)
+        fits = (likelihood(model, value) - base > least for _, model, least in formats.learned)
         return len(value) >= 16 and any(fits)
 
     chance, text, expected = random.Random(0), "", []

@@ -49,7 +49,7 @@ class Automaton(NamedTuple):
     moves: list[dict[str, tuple[int, float]]]
 
     def log_likelihood(self, value: str, floor: float = -math.inf) -> float:
-        """Return the log-probability of a whole string, or any value below a `floor` it is under."""
+        """Return the log-probability of a whole string, giving up once it is below a `floor`."""
         state, total, moves = 0, 0.0, self.moves
         for symbol in value + END:
             state, weight = moves[state][symbol]
@@ -124,7 +124,7 @@ def _prefix_tree(examples: list[str]) -> _State:
 
 
 def _compatible(host: _State, guest: _State, scale: float, apart: set[tuple]) -> bool:
-    """Test two states and their successors. The pairs that lead to a difference are kept `apart`."""
+    """Test two states and their successors. Pairs that lead to a difference are kept `apart`."""
     pending = [(host, guest, None)]
     while pending:
         one, other, _ = trail = pending.pop()
@@ -151,7 +151,8 @@ def _misfit(host: _State, guest: _State) -> float:
 
 def _distance(one: _State, other: _State) -> float:
     n, m = one.counts.total(), other.counts.total()
-    return max(abs(one.counts[key] / n - other.counts[key] / m) for key in one.counts | other.counts)
+    labels = one.counts.keys() | other.counts.keys()
+    return max(abs(one.counts[label] / n - other.counts[label] / m) for label in labels)
 
 
 def _successors(one: _State, other: _State) -> list[tuple[_State, _State]]:
@@ -169,7 +170,9 @@ def _fold(guest: _State, host: _State) -> None:
                 pairs.append((child, host.following[branch]))
 
 
-def _moves(state: _State, numbers: dict[_State, int], drawn: Counter) -> dict[str, tuple[int, float]]:
+def _moves(
+    state: _State, numbers: dict[_State, int], drawn: Counter
+) -> dict[str, tuple[int, float]]:
     """Complete a state: a symbol without a branch goes the shared or any other way, or stays."""
     counts, weights = state.counts, {}
     random_share = sum(counts[family] for family in drawn) / counts.total()

@@ -251,9 +251,10 @@ def _argument_problems(prepared: DataFrame, tools: DataFrame) -> DataFrame:
     schemas = materialize(declared.select("name", rules, is_broken.alias("is_broken")))
 
     def faults(arguments: Column) -> Column:
-        unknown = F.when(F.isnull("rules"), "unknown_tool").when(F.col("is_broken"), "broken_schema")
+        unknown = F.when(F.isnull("rules"), "unknown_tool")
+        unusable = unknown.when(F.col("is_broken"), "broken_schema")
         malformed = F.when(arguments.isNull(), "malformed_arguments")
-        return F.concat(F.array(unknown, malformed), violations(arguments, F.col("rules")))
+        return F.concat(F.array(unusable, malformed), violations(arguments, F.col("rules")))
 
     calls = prepared.select("conv_id", "place", F.inline("logged_calls"))
     found = let(F.try_parse_json(canonical_json(F.col("arguments"))), faults)

@@ -43,7 +43,8 @@ def count_collisions(one: Column, other: Column) -> Column:
 
     def added(count: Column, word: Column) -> Column:
         places = (word + plane * width for plane in range(_SKETCH_BITS))
-        differing = reduce(lambda a, b: a.bitwiseOR(b), (one[i].bitwiseXOR(other[i]) for i in places))
+        planes = (one[place].bitwiseXOR(other[place]) for place in places)
+        differing = reduce(lambda bits, more: bits.bitwiseOR(more), planes)
         return count + F.bit_count(F.bitwise_not(differing))
 
     return F.aggregate(F.sequence(F.lit(0), width - 1), F.lit(0), added)
@@ -88,7 +89,7 @@ def _candidates(match: Match, rows: pa.Table) -> Iterator[tuple[np.ndarray, np.n
 def _merged_with_skips(
     similarity: Fraction, rows: pa.Table
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Merge each tile's probes and targets by set size, skipping all that are too small or large."""
+    """Merge each tile's probes and targets by set size, skipping the too small and too large."""
     _, tiles = np.unique(rows["tile"].to_numpy(), return_inverse=True)
     run_width = 1 << 32
     keys = (2 * tiles + rows["is_target"].to_numpy()) * run_width + rows["size"].to_numpy()

@@ -24,13 +24,17 @@ def harmless_tokens(per_kind: int = 300) -> dict[str, list[str]]:
 
     def stamp() -> str:
         moment = datetime(2000, 1, 1) + timedelta(seconds=chance.randrange(10**9))
-        return moment.strftime(chance.choice(["%Y-%m-%dT%H.%M.%SZ", "%Y%m%dT%H%M%SZ", "%Y/%m/%d/%H"]))
+        layouts = ["%Y-%m-%dT%H.%M.%SZ", "%Y%m%dT%H%M%SZ", "%Y/%m/%d/%H"]
+        return moment.strftime(chance.choice(layouts))
+
+    def camel_case() -> str:
+        return "".join(map(str.capitalize, words())) + number(3) * chance.randint(0, 1)
 
     makers = {
         "word": lambda: "".join(words()),
         "capitalised": lambda: "".join(words()).capitalize(),
         "capitals": lambda: chance.choice(["", "_"]).join(words()).upper(),
-        "camel case": lambda: "".join(map(str.capitalize, words())) + number(3) * chance.randint(0, 1),
+        "camel case": camel_case,
         "compound": lambda: chance.choice("-_./").join(words()),
         "path": lambda: f"{'.'.join(words(3))}/{number(4)}/{'-'.join(words())}-{number(8)}.html",
         "release": lambda: f"{'-'.join(words(3))}-{number(2)}.{number(2)}.{number(3)}-x86_64",

@@ -1,13 +1,13 @@
 """Checking JSON values against JSON Schemas, both held in columns, with built-in expressions.
 
-A schema is read once, into a typed rule for each JSON Pointer within it, however many values it then
-judges. A value is walked level by level, each part with the rules that apply to it. Every branch of
-an `anyOf`, `oneOf` or `not` has a *scope* of its own, in which its violations stay; these choices are
-then settled from the deepest up.
-
-Nothing passes unseen: a keyword that asserts something but is not supported or not well formed, and a
-`$ref` that leads outside the schema or in a circle, is reported as `unchecked_<keyword>`. Limits on
-numbers are compared as doubles, and a `pattern` is a Java regular expression.
+A schema is read once, into a typed rule for each JSON Pointer within it, however many values it
+then judges. A value is walked level by level, each part with the rules that apply to it. Every
+branch of an `anyOf`, `oneOf` or `not` has a *scope* of its own, in which its violations stay; these
+choices are then settled from the deepest up.
+
+Nothing passes unseen: a keyword that asserts something but is not supported or not well formed, and
+a `$ref` that leads outside the schema or in a circle, is reported as `unchecked_<keyword>`. Limits
+on numbers are compared as doubles, and a `pattern` is a Java regular expression.
 """
 
 from collections.abc import Callable
@@ -170,7 +170,7 @@ def _is_followed(visit: Column, target: Column, rules: Column) -> Column:
 
 
 def _next_visits(visit: Column, rule: Column, rules: Column) -> Column:
-    """List the further rules for the same value, and those of its members or items that have one."""
+    """List the further rules for the same value, and those for its members or items."""
     value, path, scope = visit["value"], visit["path"], visit["scope"]
 
     def here(address: Column, own_scope: Column) -> Column:
@@ -266,7 +266,8 @@ def _open_choices(visit: Column, rule: Column, _: Column) -> Column:
 def _settled(faults: Column, choice: Column) -> Column:
     """Add a choice's own fault unless the right number of its branches have none."""
     passed, keyword = F.size(F.array_except(choice["scopes"], faults["scope"])), choice["keyword"]
-    holds = F.when(keyword == "anyOf", passed > 0).otherwise(passed == (keyword != "not").cast("int"))
+    holds = F.when(keyword == "anyOf", passed > 0).when(keyword == "oneOf", passed == 1)
+    holds = holds.otherwise(passed == 0)
     return F.when(holds, faults).otherwise(F.concat(faults, choice["fault"]))
 
 

@@ -1,4 +1,4 @@
-"""A catalogue of the common licences: their texts, their file headers and notices that name them."""
+"""A catalogue of the common licences: their texts, file headers and one-sentence notices."""
 
 from collections.abc import Iterator
 from itertools import product
@@ -90,8 +90,8 @@ _HEADERS = (
     ),
 )
 _GNU_HEADER = """This {work} is free software; you can redistribute it and/or modify it under the
-terms of the {full} License as published by the Free Software Foundation; either version {version} of
-the License, or (at your option) any later version."""
+terms of the {full} License as published by the Free Software Foundation; either version {version}
+of the License, or (at your option) any later version."""
 
 # Families of versioned licences: abbreviation, full name, versions and category.
 _VERSIONED = (

@@ -36,6 +36,9 @@ class Edge(NamedTuple):
     id: int
 
 
+type Detours = tuple[Edge, ...]
+
+
 class Trie:
     """The pieces of a vocabulary, with their ids and scores, arranged for walking many at once."""
 
@@ -82,11 +85,12 @@ class Lattice:
         lasts = np.flatnonzero(self.on_path)
         return np.minimum.reduceat(self._rivals[lasts], lasts.searchsorted(self.bounds[:-1]))
 
-    def next_best(self, start: int, stop: int, count: int) -> Iterator[tuple[int, tuple[Edge, ...]]]:
+    def next_best(self, start: int, stop: int, count: int) -> Iterator[tuple[int, Detours]]:
         """Search backwards between two word borders for so many paths after the best one.
 
-        A hypothesis is its loss so far, which is the exact A* estimate, and its *detours*, the edges
-        it took in place of the best. Best edges lose nothing, so they are followed without queueing.
+        A hypothesis is its loss so far, which is the exact A* estimate, and its *detours*, the
+        edges it took in place of the best. Best edges lose nothing, so they are followed without
+        queueing.
         """
         agenda, rivals = [], self._rivals.data
         loss, place, detours = 0, stop, ()
@@ -99,7 +103,7 @@ class Lattice:
             loss, place, detours = heapq.heappop(agenda)
             yield loss, detours
 
-    def departures(self, detours: tuple[Edge, ...]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def departures(self, detours: Detours) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Give each stretch where a path leaves the best: its start, last characters and ids."""
         taken, lengths = {edge.stop: edge for edge in detours}, self._lengths.data
         on_path, best_ids = self.on_path.data, self.ids.data

@@ -92,8 +92,8 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     and `is_licence_text`, which tells that the whole document is a known text; its parts are then
     not reported. A null or empty text has a null digest and matches nothing, and a very long one is
     searched whole. Repeated rows give one row, no rows give none, and other columns are ignored. A
-    text that is known under several names is reported under all. The shapes of the known texts go to
-    every task, so a catalogue with over `MAX_CATALOGUE_SHAPES` is refused.
+    text that is known under several names is reported under all. The shapes of the known texts go
+    to every task, so a catalogue with over `MAX_CATALOGUE_SHAPES` is refused.
     """
     catalogue = materialize(catalogue.withColumn("digest", F.unhex("digest")).distinct())
     shapes = _shapes_by_slot(catalogue)
@@ -148,7 +148,8 @@ def _canonical_lines(text: Column) -> Column:
 
     def without_notices(lowered: Column) -> Column:
         has_any = lowered.contains("copyright") | lowered.contains("(c)") | lowered.contains("©")
-        return F.when(has_any, F.regexp_replace(lowered, _COPYRIGHT_NOTICE, "\n")).otherwise(lowered)
+        cleared = F.regexp_replace(lowered, _COPYRIGHT_NOTICE, "\n")
+        return F.when(has_any, cleared).otherwise(lowered)
 
     lines = let(F.concat(F.lit("\n"), F.lower(text), F.lit("\n")), without_notices)
     worded = F.replace(F.regexp_replace(lines, _LIST_MARKER, "\n"), F.lit("&"), F.lit("and"))

@@ -9,9 +9,9 @@
    *clan*. The merge skips all pairs within a clan, which would turn up in list after list, and the
    sets whose size rules them out. A long list is cut into bounded tiles.
 4. Pairs that reach the threshold, across clans or within one, are confirmed on their full sets.
-   These travel in *blocks*, not pair by pair, and only a spanning forest of the links leaves a task.
-   In a large clan, the sets that are confirmed with the centre need not meet each other, so a crowd
-   of near copies takes linear time. Only those that fall short of it meet all the rest.
+   These travel in *blocks*, not pair by pair, and only a spanning forest of the links leaves a
+   task. In a large clan, the sets that are confirmed with the centre need not meet each other, so a
+   crowd of near copies takes linear time. Only those that fall short of it meet all the rest.
 """
 
 from dataclasses import dataclass
@@ -111,7 +111,7 @@ def _classes(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
 
 
 def _distinct_sets(texts: DataFrame, settings: MinHashSettings) -> tuple[DataFrame, DataFrame]:
-    """Return each row's set `digest`, and the distinct sets that are not empty, each with an `id`."""
+    """Return each row's set `digest`, and the distinct sets that are not empty, with an `id`."""
     schema = "digest binary, size long, signature array<long>, sketch array<long>"
     summary = per_slice(partial(_summaries, settings), schema, F.col("data"))
     summaries = materialize(texts.select("key", summary.alias("set")).select("key", "set.*"))
@@ -168,7 +168,8 @@ def _prefix_postings(sets: DataFrame, settings: MinHashSettings) -> DataFrame:
         .agg(F.max(F.struct("typicality", "id"))["id"].alias("centre"), F.count("*").alias("size"))
         .where(F.col("size") > 1)
     )
-    return lookup(prefixes, centres, ["list"], "inner", spread_by="id").select("id", "list", "centre")
+    shared = lookup(prefixes, centres, ["list"], "inner", spread_by="id")
+    return shared.select("id", "list", "centre")
 
 
 def _in_clans_and_blocks(
@@ -192,7 +193,7 @@ def _in_clans_and_blocks(
 
 
 def _wanted_blocks(postings: DataFrame, placed: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Merge the lists, and name for each `id` the other clans' blocks that it has to be `met` by."""
+    """Merge the lists, and name for each `id` the other clans' blocks that it must be `met` by."""
     entries = postings.join(placed.select("id", "clan"), "id")
     lists = entries.selectExpr("id", "list AS group", "clan != centre AS is_stray")
     tiles = _tiled(lists.withColumn("load", F.lit(1 / settings.tile_rows))).join(
@@ -240,8 +241,8 @@ def _confirmed_links(full: DataFrame, wanted: DataFrame, settings: MinHashSettin
     )
     described = full.selectExpr("id", "id AS clan", "size", "sketch", "shingles")
     tiles = within.unionByName(across).join(described, "id")
-    links = map_groups(tiles, "tile", partial(confirmed_links, settings.match), "src long, dst long")
-    return links.union(settled)
+    confirm = partial(confirmed_links, settings.match)
+    return map_groups(tiles, "tile", confirm, "src long, dst long").union(settled)
 
 
 def _tiled(members: DataFrame) -> DataFrame:
@@ -262,11 +263,11 @@ def _tiled(members: DataFrame) -> DataFrame:
     chunk = F.when(F.col("is_stray"), _share_out(F.col("stray"))).otherwise(
         F.col("stray") + _share_out(F.col("settled"))
     )
-    last_met = F.expr("if(is_stray, greatest(stray + settled - 1, chunk + 1), stray - 1)")
+    reach = F.expr("sequence(0, if(is_stray, greatest(stray + settled - 1, chunk + 1), stray - 1))")
     return (
         lookup(members, chunks, ["group"], "inner", spread_by="id")
         .withColumn("chunk", chunk)
-        .withColumn("met", F.explode(F.array_remove(F.sequence(F.lit(0), last_met), F.col("chunk"))))
+        .withColumn("met", F.explode(F.array_remove(reach, F.col("chunk"))))
         .selectExpr(
             "id",
             "xxhash64(group, least(chunk, met), greatest(chunk, met)) AS tile",

@@ -34,9 +34,9 @@ def encode(docs: DataFrame, model_path: str | None = None, n_best: int = N_BEST)
     Those are the next best, up to `n_best` in all, each a `score` with `edits` that replace the ids
     from `start` up to `stop`. Equal scores come in a fixed order, so repeated rows get the same
     result. A null or empty text has no ids. The model's normalisation applies, and characters
-    without a piece are spelt in bytes if it has pieces for those. A very long text, even one without
-    spaces, gets its exact best paths in memory proportional to its length. No rows give no rows,
-    and input columns with the names of the added ones are replaced.
+    without a piece are spelt in bytes if it has pieces for those. A very long text, even one
+    without spaces, gets its exact best paths in memory proportional to its length. No rows give no
+    rows, and input columns with the names of the added ones are replaced.
 
     `model_path` is a file on the submitting machine, by default in the folder `TOKENIZER_DIR`.
     """
@@ -52,7 +52,7 @@ def encode(docs: DataFrame, model_path: str | None = None, n_best: int = N_BEST)
 
 
 def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Add or replace `decoded`, the text that `ids` spell; null if they are, or hold a foreign id."""
+    """Add or replace `decoded`, the text of `ids`; null if they are, or hold a foreign id."""
     model = _shared_model(encoded, model_path)
     spelt = per_slice(lambda ids: segmenter_of(model.value).spell(ids), "string", F.col("ids"))
     return encoded.withColumn("decoded", spelt)
@@ -81,7 +81,7 @@ def _edited(ids: Column, edits: Column) -> Column:
 
 def _shared_model(frame: DataFrame, model_path: str | None) -> Broadcast:
     if not (model_path or os.environ.get("TOKENIZER_DIR")):
-        raise ValueError(f"give a model_path, or set TOKENIZER_DIR to the folder of {DEFAULT_MODEL}")
+        raise ValueError(f"give a model_path, or a TOKENIZER_DIR that holds {DEFAULT_MODEL}")
     path = Path(model_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
     if path.stat().st_size > MAX_MODEL_BYTES:
         raise ValueError(f"{path} is too large to be a SentencePiece model")

@@ -84,7 +84,8 @@ def end_digests(trie: Trie) -> DataFrame:
     The hash is sequential by its nature. The ids are therefore sorted and written out in even
     slices, and only those pieces of text are streamed through it.
     """
-    ordered = trie.ends.repartitionByRange("node", "conv_id").sortWithinPartitions("node", "conv_id")
+    order = ["node", "conv_id"]
+    ordered = trie.ends.repartitionByRange(*order).sortWithinPartitions(*order)
     pieces = map_rows(ordered, _pieces, "node binary, first long, ids binary")
     streams = pieces.repartition("node").sortWithinPartitions("node", "first")
     return map_rows(streams, _digests, "node binary, sha256 string")

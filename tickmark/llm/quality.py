@@ -59,9 +59,9 @@ def measure(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     Words are split at ASCII white space. The counts are `n_words`, `word_chars`, `n_symbols`,
     `n_lines` (those with a word), `n_dup_lines` (equal to an earlier one), `n_repeat_words` (in a
     run of eight words that occurs twice) and `n_echo_words` (equal to the word before). The base
-    rules are fixed: under 20 words, or over 30% of them repeated. A null or empty text has no words,
-    and a very long one is counted whole. No rows give no rows, and input columns with the names of
-    the added ones are replaced.
+    rules are fixed: under 20 words, or over 30% of them repeated. A null or empty text has no
+    words, and a very long one is counted whole. No rows give no rows, and input columns with the
+    names of the added ones are replaced.
     """
     # A generator keeps Spark from copying the counting into every later filter that needs a count.
     counted = packed(docs, counts=F.explode(F.array(_counts(text_of()))))

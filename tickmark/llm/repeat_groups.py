@@ -40,8 +40,8 @@ def repeat_groups(
     The unit is the UTF-8 byte, or with `WORDS` the word between ASCII white space. Returns
     `repeat_id`, `doc_id`, and `start` and `stop` in units. For every repeated window of
     `min_length` units, the longest repeat around it with the same occurrences is listed, so the
-    groups cover just what `remove_repeats` cuts out. A maximal repeat is left out exactly if each of
-    its windows also stands somewhere without it; it is then made of overlapping listed ones.
+    groups cover just what `remove_repeats` cuts out. A maximal repeat is left out exactly if each
+    of its windows also stands somewhere without it; it is then made of overlapping listed ones.
 
     A row that is given twice repeats itself, and its places are listed once. Null, empty and short
     texts have no rows, very long ones are searched whole, and other columns are ignored.

@@ -33,7 +33,8 @@ _CHARACTER = "[A-Za-z0-9+/_.=-]"
 _PART = re.compile("[A-Za-z0-9+/_-]++")
 # A token's dots stand between its parts and its equals signs at its end; others are punctuation.
 _TOKEN = re.compile(rf"{_PART.pattern}(?:\.{_PART.pattern})*+(?:=++(?!{_PART.pattern}))?")
-_ASSIGNMENT = r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
+_SECRET_NAME = "(?:password|passwd|secret|token|api_?key)"
+_ASSIGNMENT = rf"""(?i){_SECRET_NAME}["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
 
 # Each kind's pattern, whose one group is the secret, and the least length of a secret.
 _PATTERNS = {
@@ -48,7 +49,7 @@ _SECRETS = "array<struct<kind: string, start: long, stop: long, format: string,
 
 
 class Secret(NamedTuple):
-    """A span in code points, with the likeliest format that accepts it, if any, and its log-odds."""
+    """A span in code points, the likeliest format that accepts it, if any, and its log-odds."""
 
     kind: str
     start: int
@@ -97,8 +98,8 @@ def learn_formats(
     The examples are whatever the fixed patterns find in `docs`, labelled by pattern, and any
     `credentials`. The negative ones are the `harmless_tokens` and any `harmless` ones. Both tables
     have a `kind` and a `value`; rows with a null, or with other characters than ASCII letters,
-    digits and `+/_.=-`, are ignored. On either side, `max_examples` distinct values at most, of up to
-    `max_example_length` characters, are drawn by hash and evenly from the kinds.
+    digits and `+/_.=-`, are ignored. On either side, `max_examples` distinct values at most, of up
+    to `max_example_length` characters, are drawn by hash and evenly from the kinds.
 
     A threshold lets through a share of `false_alarms` of each harmless kind at most, and is never
     under `min_log_odds` (natural logarithm).
@@ -111,7 +112,9 @@ def learn_formats(
     labelled = _pattern_matches(docs)
     if credentials is not None:
         labelled = labelled.union(credentials.select("kind", "value"))
-    negatives = [*harmless_tokens().values(), *({} if harmless is None else drawn(harmless)).values()]
+    negatives = list(harmless_tokens().values())
+    if harmless is not None:
+        negatives += drawn(harmless).values()
     background = family_chain(chain.from_iterable(negatives))
 
     def threshold(automaton: Automaton, tokens: list[str]) -> float:
@@ -154,7 +157,7 @@ def redact_secrets(docs: DataFrame, formats: Formats, placeholder: str = PLACEHO
 
 def _pattern_matches(docs: DataFrame) -> DataFrame:
     by_kind = as_rows(
-        {"kind": kind, "least": least, "found": F.regexp_extract_all("text", F.lit(each.pattern), 1)}
+        {"kind": kind, "least": least, "found": F.regexp_extract_all("text", F.lit(each.pattern))}
         for kind, (each, least) in _PATTERNS.items()
     )
     matches = docs.select(F.inline(by_kind)).withColumn("value", F.explode("found"))
@@ -182,7 +185,9 @@ def _pattern_spans(text: str) -> list[tuple[str, int, int]]:
     ]
 
 
-def _learned(tokens: Iterable[re.Match], covered: list[tuple], formats: Formats) -> Iterator[Secret]:
+def _learned(
+    tokens: Iterable[re.Match], covered: list[tuple[int, int]], formats: Formats
+) -> Iterator[Secret]:
     """Score the long tokens that no span covers entirely, or else their parts."""
     for token in tokens:
         start, stop = token.span()

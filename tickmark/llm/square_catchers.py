@@ -29,7 +29,7 @@ class Run(NamedTuple):
 
 
 def catch_runs(stream: Iterable[Hashable], min_length: int, min_periods: int) -> Iterator[Run]:
-    """Yield each run of `min_length` words and `min_periods` (3 or more) as soon as it has ended."""
+    """Yield each run of `min_length` words and `min_periods` (3 or more) as soon as it ends."""
     least_block = 1 << ((min_length // 3 + 1).bit_length() - 1)
     text = _Text()
     words, catchers, growing = text.words, {}, []

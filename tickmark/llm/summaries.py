@@ -19,7 +19,9 @@ def prefix_savings(turns: DataFrame, conversations: DataFrame | None = None) ->
 
 def run_summaries(docs: DataFrame) -> DataFrame:
     """Count each document's periodic runs, and describe the one that repeats most often."""
-    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r.start, r.length, r.period))
+    lines = F.transform(
+        "runs", lambda run: F.format_string("%d,%d,%d\n", run.start, run.length, run.period)
+    )
     found = collapse_runs(docs.select("doc_id", "text"))
     return found.withColumn("top", most_repeated(F.col("runs"))).select(
         "doc_id",

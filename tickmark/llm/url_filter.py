@@ -69,9 +69,9 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     Of the entries in force, that with the longest domain decides, then the longest path, then a
     `block`, then the last list name. It is given as `list_name`, `pattern`, `action`, `valid_from`
     and `valid_to`, all null if there is none. A capture with a null time, or a URL without a host,
-    matches nothing and is not blocked. A URL of any length is read whole, and repeated rows are each
-    judged alike. No captures give no rows, and no entries block nothing. Input columns with the
-    names of the added ones are replaced.
+    matches nothing and is not blocked. A URL of any length is read whole, and repeated rows are
+    each judged alike. No captures give no rows, and no entries block nothing. Input columns with
+    the names of the added ones are replaced.
     """
     digest = F.unhex(F.sha2(F.col("url").cast("string"), 256))
     rows = packed(captures, capture=F.struct(digest.alias("url"), "fetched_at"))
