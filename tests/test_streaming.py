@@ -120,7 +120,7 @@ KEYED = {
 
 
 @pytest.mark.parametrize("name", KEYED)
-def test_a_batch_reads_no_more_when_ten_times_the_keys_are_stored(spark, tmp_path, monkeypatch, name):
+def test_a_batch_reads_no_more_among_ten_times_the_keys(spark, tmp_path, monkeypatch, name):
     table, started, start = STREAMED_TABLES[name], [], Monitor.start
     write_file(tmp_path / "receivables.parquet", "receivables", [])
 
@@ -129,7 +129,7 @@ def test_a_batch_reads_no_more_when_ten_times_the_keys_are_stored(spark, tmp_pat
         return started[-1]
 
     def bytes_read(run: int, first: int, stop: int) -> int:
-        ids = spark.range(first, stop).selectExpr("id", f"{run} AS run", f"4 * id + {run} AS serial")
+        ids = spark.range(first, stop).selectExpr("id", f"{run} AS run", "4 * id + run AS serial")
         rows = ids.crossJoin(frame(spark, table, [{}]))
         keyed = rows.withColumns({column: F.expr(value) for column, value in KEYED[name].items()})
         keyed.drop(*ids.columns).write.mode("append").parquet(f"{tmp_path}/{table}.parquet")

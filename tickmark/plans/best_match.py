@@ -65,7 +65,7 @@ def best_labels(terms: DataFrame, gains: DataFrame, head_size: int = HEAD_SIZE)
 
 
 def _plans(terms: DataFrame, heads: DataFrame, tails: DataFrame, best_prior: Decimal) -> DataFrame:
-    """Give each term with a tail its key's `bar`, the tail's `bound` and whether it `is_skipped`."""
+    """List each key's `bar`, and for each tail its `bound` and whether it `is_skipped`."""
     sizes = materialize(
         tails.groupBy("term").agg(F.count("*").alias("length"), F.max("gain").alias("bound"))
     )

@@ -17,7 +17,8 @@ from tickmark.functions.csv_text import BYTE_ORDER_MARK
 
 SUMMARY = """file string, block long, n_lines long, is_decodable boolean,
     ends_inside array<boolean>, n_records array<long>"""
-RECORDS = "file string, block long, number long, is_header boolean, piece string, cells array<string>"
+RECORDS = """file string, block long, number long, is_header boolean, piece string,
+    cells array<string>"""
 
 _INSIDE = '(?:[^"]|"")*'
 _CELL = f'(?:"{_INSIDE}"|[^",][^,]*|)'

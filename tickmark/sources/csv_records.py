@@ -120,7 +120,9 @@ def _lines(spark: SparkSession, path: str, line_end: bytes) -> DataFrame:
     # Latin-1 has one character for each byte, and so passes any line end on as it is.
     reader = spark.read.option("encoding", "ISO-8859-1")
     return reader.text(path, lineSep=line_end.decode("latin-1")).selectExpr(
-        "_metadata.file_path AS file", "_metadata.file_block_start AS block", "binary(value) AS line"
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS block",
+        "binary(value) AS line",
     )
 
 

@@ -113,8 +113,8 @@ def signed_changes(changed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each row of a streaming aggregate a `sign` of 1, and the row that it replaces one of -1.
 
     Totals over the signed rows then follow the aggregate without reading anything stored. A key's
-    other columns, taken in order, must never decrease. An aggregate tells only its new value, so the
-    state keeps the last two in slots that take turns.
+    other columns, taken in order, must never decrease. An aggregate tells only its new value, so
+    the state keeps the last two in slots that take turns.
     """
     row = F.struct(*changed.drop(*keys).columns)
     numbered = changed.groupBy(*keys).agg(F.count("*").alias("turn"), F.max(row).alias("row"))

@@ -71,12 +71,13 @@ class ExposureMonitor(UpsertingMonitor):
         self._exposure.commit(changed.where("unnumbered IS NULL"), number)
 
     def _opening_pages(self) -> tuple[DataFrame, DataFrame]:
-        """Store the opening ledger once. Give its pages as a stream, and any invoice's last page."""
+        """Store the opening ledger once. Stream its pages, and list those that end a series."""
         pages, last_pages = f"{self.location}/opening", f"{self.location}/last_pages"
         if not is_complete(self.spark, last_pages):
             with staging_scope(self.spark):
                 further = write_table(self._paged(), pages).read().where(F.col("page") > 0)
-            write_table(further.groupBy("invoice_key").agg(F.expr("max(page) last_page")), last_pages)
+            last = further.groupBy("invoice_key").agg(F.max("page").alias("last_page"))
+            write_table(last, last_pages)
         schema = self.spark.read.parquet(glob_escaped(pages)).schema
         stream = self.spark.readStream.schema(schema).parquet(glob_escaped(pages))
         return stream, self.spark.read.parquet(glob_escaped(last_pages))
