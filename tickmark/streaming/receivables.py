@@ -47,7 +47,7 @@ class ExposureMonitor(UpsertingMonitor):
     def _changes(self, stream: DataFrame) -> DataFrame:
         """Give the changed balances, and beside them a row for each `unnumbered` update."""
         opening, last_pages = self._opening_pages()
-        items = F.when(is_open() & (F.col("page") == 0), F.array(self._item()))
+        items = F.when(is_open() & F.expr("NOT is_deleted AND page = 0"), F.array(self._item()))
         updates = (
             self._measured(numbered_updates(stream))
             .join(last_pages, "invoice_key", "left")
