@@ -165,7 +165,7 @@ def passages_by_brute_force(texts: dict[int, str | None], size: int) -> set[tupl
     for layout, spans in groups.items():
         for a, b in spans:
             at = [(k, found[k][a + d].start(), found[k][b + d - 1].end()) for k, d in layout]
-            passages |= {(*place, b - a, len(dict(layout)), min(at)) for place in at}
+            passages |= {(*place, b - a, len(layout), min(at)) for place in at}
     return passages
 
 
@@ -182,9 +182,11 @@ def test_shared_passages_of_odd_and_crowded_documents(stressed):
     texts = [None, "", f"{own} and {own}", "  é\t" + "\n".join(base), "la " * 40, "la " * 15]
     texts += [" ".join([*base[:at], "x", *base[at + 1 :]]) for at in chance.sample(range(40), 25)]
     texts += [" ".join(chance.choices(["a", "b"], [3, 1], k=40)) for _ in range(15)]
-    docs = documents(stressed, [*enumerate(texts), (2, texts[2]), (3, texts[3])])
+    texts += [prose(2, 12), texts[3]]
+    docs = documents(stressed, [*enumerate(texts), (len(texts) - 2, texts[-2])])
     found = shared_passages(with_clashing_columns(docs), 10, bucket_limit=8).collect()
-    expected = passages_by_brute_force(dict(enumerate(texts)), 10)
+    with_copy = passages_by_brute_force(dict(enumerate([*texts, texts[-2]])), 10)
+    expected = {passage for passage in with_copy if passage[0] < len(texts)}
     assert described({row.key.doc_id: row.passages for row in found}) == expected
 
 

@@ -82,6 +82,11 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
 
 
+def powers(base: int, exponents: np.ndarray) -> np.ndarray:
+    """Raise a number to exponents of 0 or more, as signed 64-bit numbers that wrap around."""
+    return np.power(np.uint64(base), exponents.astype(np.uint64)).view(np.int64)
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """Sort numbers and drop the repeats."""
     values = np.sort(values)

@@ -1,31 +1,45 @@
 """Whole maximal repeats with all their occurrences, for seeing what a corpus repeats and where.
 
 The suffix arrays of `repeats` see a long repeat as overlapping stretches, one per bucket. Here
-stretches whose occurrences lie alike are chained, and each chain is lengthened at both ends for as
-long as all its occurrences agree, which carries it across any commoner repeat inside it.
+stretches whose occurrences lie alike are chained, within each document. Most chains end where their
+occurrences are seen to differ. The others are lengthened for as long as all occurrences agree,
+which carries them across any commoner repeat inside them.
 """
 
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickmark.llm.arrays import SPANS
-from tickmark.llm.repeats import BUCKET_LIMIT, BYTES, MIN_LENGTH, WORDS, Unit, repeated_stretches
-from tickmark.llm.rows import document_key, one_per_key, text_of
+from tickmark.llm.arrays import powers
+from tickmark.llm.repeats import (
+    BUCKET_LIMIT,
+    BYTES,
+    MIN_LENGTH,
+    SHIFT,
+    WORDS,
+    Search,
+    Unit,
+    repeated_stretches,
+    shifted,
+    texts_with_repeats,
+)
 from tickmark.llm.suffix_array import common_prefix
-from tickmark.llm.tasks import map_rows, per_value
+from tickmark.llm.tasks import map_groups, map_rows, per_slice, per_value
 from tickmark.plans.frames import union_all
-from tickmark.plans.ordering import in_order, previous_row, running_total
 from tickmark.plans.skew import lookup
 from tickmark.plans.staging import distil, materialize, materialize_measured, shuffles_released
 
 PASSAGE_WORDS = 50
 
-_FIRST_REACH = 16
-_REACH_GROWTH = 64
+_FIRST_REACH = 64
+_REACH_GROWTH = 32
+_GAIN = "back long, on long, repeat_id long"
+_PASSAGE = ("start", "stop", "n_words", "repeat_id", "n_places")
 _WHITE_SPACE = list(b" \t\n\v\f\r")
 
 
@@ -38,18 +52,21 @@ def repeat_groups(
     """List maximal repeats of `min_length` units or more, each with all its occurrences.
 
     The unit is the UTF-8 byte, or with `WORDS` the word between ASCII white space. Returns
-    `repeat_id`, `doc_id`, and `start` and `stop` in units. For every repeated window of
-    `min_length` units, the longest repeat around it with the same occurrences is listed, so the
-    groups cover just what `remove_repeats` cuts out. A maximal repeat is left out exactly if each
-    of its windows also stands somewhere without it; it is then made of overlapping listed ones.
+    `repeat_id` (a 64-bit hash), `doc_id`, and `start` and `stop` in units. For every repeated
+    window of `min_length` units, the longest repeat around it with the same occurrences is listed,
+    so the groups cover just what `remove_repeats` cuts out. A maximal repeat is left out exactly if
+    each of its windows also stands somewhere without it; it is then made of overlapping listed
+    ones.
 
     A row that is given twice repeats itself, and its places are listed once. Null, empty and short
     texts have no rows, very long ones are searched whole, and other columns are ignored.
     """
 
     def groups() -> DataFrame:
-        places, _ = _groups(docs, min_length, bucket_limit, unit)
-        return places.select("repeat_id", "id.doc_id", "start", "stop")
+        search = Search(min_length, bucket_limit, unit, names_repeats=True)
+        found = _groups_by_document(docs, search)
+        ends = (f"{end} div {unit.step} AS {end}" for end in ("start", "stop"))
+        return found.select("key", F.inline("places")).selectExpr("repeat_id", "key.doc_id", *ends)
 
     with shuffles_released(docs.sparkSession):
         return distil(docs.sparkSession, groups)
@@ -61,118 +78,103 @@ def shared_passages(
     """List, for each document that has any, the word `repeat_groups` it shares with other ones.
 
     Returns `key`, the `document_key`, and `passages` in text order: the UTF-8 byte offsets `start`
-    and `stop`, `n_words`, `repeat_id` and `n_docs`, the documents that hold the passage. Repeated
-    rows are one document here, and so share nothing with each other.
+    and `stop`, `n_words`, `repeat_id` and `n_places`, the number of the passage's occurrences. A
+    row that is given twice is listed once, and shares its text with its copy.
     """
 
     def passages() -> DataFrame:
-        places, texts = _groups(docs, min_words, bucket_limit, WORDS)
-        holders = places.groupBy("repeat_id").agg(F.count_distinct("id").alias("n_docs"))
-        shared = materialize(holders.where(F.col("n_docs") > 1))
-        listed = F.sort_array(F.collect_list(F.struct("start", "stop", "repeat_id", "n_docs")))
-        in_words = F.col("in_words")
-        in_bytes = per_value(_byte_spans, SPANS, F.col("data"), in_words["start"], in_words["stop"])
-        return (
-            lookup(places, shared, ["repeat_id"], "inner", spread_by="id")
-            .groupBy("id")
-            .agg(listed.alias("in_words"))
-            .join(texts, "id")
-            .withColumn("in_bytes", in_bytes)
-            .selectExpr(
-                "id AS key",
-                """zip_with(in_bytes, in_words, (b, w) -> struct(
-                    b.start AS start, b.stop AS stop, w.stop - w.start AS n_words,
-                    w.repeat_id AS repeat_id, w.n_docs AS n_docs)) AS passages""",
-            )
-        )
+        search = Search(min_words, bucket_limit, WORDS, names_repeats=True)
+        fields = ", ".join(f"{name}: long" for name in _PASSAGE)
+        in_bytes = per_slice(_in_bytes, f"array<struct<{fields}>>", F.col("data"), F.col("places"))
+        found = _groups_by_document(docs, search, only_shared=True)
+        return found.select("key", in_bytes.alias("passages"))
 
     with shuffles_released(docs.sparkSession):
         return distil(docs.sparkSession, passages)
 
 
-def _groups(
-    docs: DataFrame, min_length: int, bucket_limit: int, unit: Unit
-) -> tuple[DataFrame, DataFrame]:
-    """Return the places of all groups, and the texts of the documents in which they lie."""
-
-    def chains() -> DataFrame:
-        stretches = partial(repeated_stretches, docs, min_length, bucket_limit, unit)
-        return _chained(distil(docs.sparkSession, lambda: stretches().distinct()))
-
-    chained = distil(docs.sparkSession, chains)
-    texts = docs.select(document_key().alias("id"), text_of().cast("binary").alias("data"))
-    holders = chained.select("id").distinct()
-    touched = materialize(one_per_key(texts, "id", F.lit(0)).join(holders, "id", "semi"))
+def _groups_by_document(docs: DataFrame, search: Search, only_shared: bool = False) -> DataFrame:
+    """Give each document with repeats its `key`, its `data` and their `places` in order."""
 
-    def whole() -> DataFrame:
-        return _lengthened(chained, touched, unit).selectExpr(
-            "md5(to_json(struct(origin, start - shift, stop - start))) AS repeat_id",
-            "id",
-            *(f"{end} div {unit.step} AS {end}" for end in ("start", "stop")),
-        )
+    def numbered() -> DataFrame:
+        return texts_with_repeats(docs, search).withColumn("id", F.monotonically_increasing_id())
 
-    return distil(docs.sparkSession, lambda: whole().distinct()), touched
+    def chained() -> DataFrame:
+        schema = "id long, start long, stop long, repeat_id long, n_places long, is_open boolean"
+        stretches = repeated_stretches(texts, search)
+        return map_groups(stretches, "id", partial(_chains, only_shared), schema)
 
+    texts = distil(docs.sparkSession, numbered)
+    places = _lengthened(distil(docs.sparkSession, chained), texts, search.unit)
+    listed = F.sort_array(F.collect_set(F.struct("start", "stop", "repeat_id", "n_places")))
+    return places.groupBy("id").agg(listed.alias("places")).join(texts, "id")
 
-def _byte_spans(text: bytes, starts: list[int], stops: list[int]) -> list[tuple[int, int]]:
-    in_word = np.isin(np.frombuffer(text, np.uint8), _WHITE_SPACE, invert=True)
-    words = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2)
-    return list(zip(words[starts, 0].tolist(), words[np.array(stops) - 1, 1].tolist()))
 
+def _chains(only_shared: bool, stretches: pa.Table) -> Iterator[np.ndarray]:
+    """Merge the touching stretches of a text whose layouts, taken from its start, are the same."""
+    columns = [column.to_numpy() for column in stretches.columns]
+    ids, starts, _, layouts, *_ = columns
+    alike = layouts * powers(pow(SHIFT, -1, 2**64), starts)
+    order = np.lexsort((starts, alike, ids))
+    ids, starts, stops, layouts, n_places, before, after = (column[order] for column in columns)
+    is_apart = (np.diff(ids) != 0) | (np.diff(alike[order]) != 0) | (starts[1:] > stops[:-1])
+    first, last = np.append(True, is_apart), np.append(is_apart, True)
+    ids, layouts, n_places = ids[first], layouts[first], n_places[first]
 
-def _chained(stretches: DataFrame) -> DataFrame:
-    """Give the places of each chain, with the `origin` of its first and their `shift` from that."""
-    firsts = stretches.groupBy("repeat").agg(F.min(F.struct("id", "start", "stop")).alias("first"))
-    places = materialize(
-        lookup(stretches, materialize(firsts), ["repeat"], spread_by="id").withColumns(
-            {"origin": F.col("first.id"), "shift": F.expr("start - first.start")}
-        )
-    )
-    alike, order = ["origin", "layout"], ["start", "stop"]
-    layouts = places.groupBy("repeat", "origin", "first.start", "first.stop").agg(
-        F.bit_xor(F.xxhash64("id", "shift")).alias("layout")
-    )
-    neighbours = in_order(materialize(layouts), alike, order, before=previous_row("stop"))
-    is_new = F.expr("int(before IS NULL OR before.stop < start)")
-    length = F.max("stop") - F.min("start")
-    chains = (
-        in_order(neighbours, alike, order, chain=running_total(is_new))
-        .groupBy(*alike, "chain")
-        .agg(F.min_by("repeat", "start").alias("repeat"), length.alias("length"))
-        .select("repeat", "length")
-    )
-    return lookup(places, materialize(chains), ["repeat"], "inner", spread_by="id").selectExpr(
-        "repeat", "origin", "shift", "id", "start", "start + length AS stop"
-    )
+    _, group, n_here = np.unique(layouts + ids, return_inverse=True, return_counts=True)
+    wanted = n_here[group] < n_places if only_shared else slice(None)
+    chains = ids, starts[first], stops[last], layouts, n_places, before[first] | after[last]
+    return (column[wanted] for column in chains)
 
 
 def _lengthened(places: DataFrame, texts: DataFrame, unit: Unit) -> DataFrame:
-    """Extend repeats by what all their places agree on, which the least and greatest flank show."""
-    finished, reach, growing = [], _FIRST_REACH, True
-    agreed, schema = partial(common_prefix, unit.step), "repeat binary, back binary, on binary"
-    while growing:
-        wanted = places.groupBy("id").agg(F.collect_list(F.struct("repeat", "start", "stop")))
-        sources = texts.join(wanted, "id").drop("id")
+    """Extend open repeats by what all their places agree on, as the least and greatest flank do."""
+    finished, reach, any_open = [], _FIRST_REACH, True
+    extremes = [pick(side) for side in ("back", "on") for pick in (F.min, F.max)]
+    while any_open:
+        finished.append(places.where("NOT is_open"))
+        places = places.where("is_open")
+        wanted = places.groupBy("id").agg(F.collect_list(F.array("repeat_id", "start", "stop")))
+        sources = texts.select("id", "data").join(wanted, "id").drop("id")
+        schema = "repeat_id long, back binary, on binary"
         flanks = map_rows(sources, partial(_flanks, reach, unit), schema)
-        gains = flanks.groupBy("repeat").agg(
-            per_value(agreed, "long", F.min("back"), F.max("back")).alias("back"),
-            per_value(agreed, "long", F.min("on"), F.max("on")).alias("on"),
-        )
-        goes_on = F.greatest("back", "on") == reach
-        grown, seen = materialize_measured(
-            lookup(places, materialize(gains), ["repeat"], spread_by="id").withColumns(
-                {"start": F.col("start") - F.col("back"), "stop": F.col("stop") + F.col("on")}
+        gain = per_value(partial(_gain, unit), _GAIN, *extremes, F.col("repeat_id"))
+        gains = materialize(flanks.groupBy("repeat_id").agg(gain.alias("gain")))
+        places, seen = materialize_measured(
+            lookup(places, gains, ["repeat_id"], spread_by="id").selectExpr(
+                *("id", "start - gain.back AS start", "stop + gain.on AS stop", "gain.repeat_id"),
+                *("n_places", f"greatest(gain.back, gain.on) = {reach} AS is_open"),
             ),
-            growing=F.count_if(goes_on),
+            any_open=F.bool_or("is_open"),
         )
-        finished.append(grown.where(~goes_on))
-        places = grown.where(goes_on).drop("back", "on")
-        reach, growing = reach * _REACH_GROWTH, seen["growing"]
-    return union_all(finished)
+        reach, any_open = reach * _REACH_GROWTH, seen["any_open"]
+    return union_all([*finished, places])
 
 
 def _flanks(reach: int, unit: Unit, sources: Iterator[tuple]) -> Iterator[tuple]:
     for text, places in sources:
         data = unit.encode(text)
-        for repeat, start, stop in map(dict.values, places):
-            yield repeat, data[max(start - reach, 0) : start][::-1], data[stop : stop + reach]
+        for repeat_id, start, stop in places:
+            yield repeat_id, data[max(start - reach, 0) : start][::-1], data[stop : stop + reach]
+
+
+def _gain(unit: Unit, *row) -> tuple[int, int, int]:
+    *flanks, repeat_id = row
+    back, on = common_prefix(unit.step, *flanks[:2]), common_prefix(unit.step, *flanks[2:])
+    return back, on, shifted(repeat_id, -back)
+
+
+def _in_bytes(texts: pa.Array, places: pa.ListArray) -> pa.ListArray:
+    """Turn the places of repeats among the encoded words into passages of the texts."""
+    joined = np.frombuffer(b" ".join(texts.to_pylist()), np.uint8)
+    sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
+    in_word = np.isin(joined, _WHITE_SPACE, invert=True)
+    starts, stops = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2).T
+
+    counts, (start, stop, *rest) = places.value_lengths().to_numpy(), places.flatten().flatten()
+    origins = np.repeat(np.cumsum(sizes) - sizes, counts)
+    words_before = starts.searchsorted(origins)
+    first, end = (words_before + at.to_numpy() // WORDS.step for at in (start, stop))
+    fields = starts[first] - origins, stops[end - 1] - origins, end - first, *rest
+    passages = pa.StructArray.from_arrays(fields, _PASSAGE)
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), passages)

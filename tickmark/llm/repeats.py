@@ -14,7 +14,8 @@ A bucket of more than `bucket_limit` distinct fragments is cut again with longer
 end with whole windows, which leaves one fragment per bucket. That changes no removed byte.
 """
 
-from collections.abc import Callable, Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby
 from math import ceil
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest, xxh3_64_intdigest, xxh3_128_digest
 
-from tickmark.llm.arrays import SPANS, anchored_runs, concatenated, merged, outside
+from tickmark.llm.arrays import SPANS, anchored_runs, concatenated, merged, outside, powers
 from tickmark.llm.rows import document_key, one_per_key, packed, text_of, unpacked
 from tickmark.llm.suffix_array import Fragment, defining_repeats, maximal_repeats
 from tickmark.llm.tasks import map_rows, map_slices, per_value
@@ -42,6 +43,7 @@ from tickmark.plans.staging import (
 
 MIN_LENGTH = 400
 BUCKET_LIMIT = 256
+SHIFT = 0x9E3779B97F4A7C15
 
 _MOST_WINDOWS_PER_FRAGMENT = 256
 _NARROWING = 16
@@ -62,7 +64,9 @@ BYTES = Unit(bytes, 1)
 WORDS = Unit(_word_hashes, 8)
 
 
-class _Search(NamedTuple):
+class Search(NamedTuple):
+    """What is looked for. Unless it `names_repeats`, only the spans that they cover are told."""
+
     min_length: int
     bucket_limit: int
     unit: Unit
@@ -70,18 +74,57 @@ class _Search(NamedTuple):
 
     @property
     def window_bytes(self) -> int:
+        """The size of `min_length` symbols."""
         return self.min_length * self.unit.step
 
+    @property
+    def width(self) -> int:
+        """The number of places in a window at which its anchor may start."""
+        if self.min_length < 1 or self.bucket_limit < 1:
+            raise ValueError("min_length and bucket_limit must be positive")
+        return min(_MOST_WINDOWS_PER_FRAGMENT, ceil(self.min_length * 2 / 3))
+
 
-def repeated_stretches(
-    docs: DataFrame, min_length: int, bucket_limit: int, unit: Unit
-) -> DataFrame:
-    """List every place of the `defining_repeats` of all buckets.
+class _Stretch(NamedTuple):
+    """A repeat as one bucket sees it. It is open at an end if it may go on beyond the bucket."""
+
+    layout: int
+    n_places: int
+    is_open_before: bool
+    is_open_after: bool
+
+
+def shifted(layout: int, distance: int) -> int:
+    """Give the layout of the places so many bytes further on.
+
+    A *layout* sums up a set of places as its texts' hashes, each times `SHIFT` to the power of the
+    offset, in 64 bits. The layouts of sets can therefore be added without knowing their places.
+    """
+    return (layout * pow(SHIFT, distance, 2**64) + 2**63) % 2**64 - 2**63
+
+
+def texts_with_repeats(docs: DataFrame, search: Search) -> DataFrame:
+    """Give the distinct documents that have a recurring anchor: `key`, `data` and its `copies`."""
+    texts = _texts(docs)
+    holders = (
+        _recurring_places(texts, search.width, search)
+        .groupBy("id", "offset")
+        .count()
+        .groupBy("id")
+        .agg(F.max("count").alias("copies"))
+    )
+    distinct = one_per_key(texts.select("id", "data"), "id", F.lit(0))
+    return distinct.join(holders, "id").withColumnRenamed("id", "key")
+
+
+def repeated_stretches(texts: DataFrame, search: Search) -> DataFrame:
+    """List every place, in `texts_with_repeats` that have an `id`, of each `defining_repeats`.
 
-    Returns the document's key as `id`, a digest of the symbols as `repeat`, and `start` and `stop`
-    in the encoded text.
+    Returns the `id`, `start` and `stop` in the encoded text, the `layout` and number (`n_places`)
+    of all the repeat's places, and whether it `is_open_before` and `is_open_after`.
     """
-    return _search(docs, _Search(min_length, bucket_limit, unit, names_repeats=True))
+    placed = texts.selectExpr("data", "id", "copies", "xxhash64(key) | 1 AS layout")
+    return _occurrences(placed, search.width, search).select("id", "start", "stop", "repeat.*")
 
 
 def remove_repeats(
@@ -97,7 +140,8 @@ def remove_repeats(
     """
 
     def spans() -> DataFrame:
-        found = _search(docs, _Search(min_length, bucket_limit, BYTES, names_repeats=False))
+        search = Search(min_length, bucket_limit, BYTES, names_repeats=False)
+        found = _occurrences(_texts(docs), search.width, search)
         return found.groupBy("id").agg(F.collect_set(F.array("start", "stop")).alias("spans"))
 
     with shuffles_released(docs.sparkSession):
@@ -113,20 +157,17 @@ def _cut_out(data: bytes, spans: list[list[int]] | None) -> tuple[list, bytes]:
     return removed, b"".join(outside(data, removed))
 
 
-def _search(docs: DataFrame, search: _Search) -> DataFrame:
-    if search.min_length < 1 or search.bucket_limit < 1:
-        raise ValueError("min_length and bucket_limit must be positive")
-    texts = docs.select(
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(
         text_of().cast("binary").alias("data"),
         document_key().alias("id"),
-        F.lit(1).cast("long").alias("copies"),
+        F.expr("1L AS copies"),
+        F.expr("0L AS layout"),
     )
-    width = min(_MOST_WINDOWS_PER_FRAGMENT, ceil(search.min_length * 2 / 3))
-    return _occurrences(texts, width, search)
 
 
-def _occurrences(texts: DataFrame, width: int, search: _Search) -> DataFrame:
-    """Find repeats in `data`, `id`, `copies` rows. Returns `id`, `repeat`, `start` and `stop`."""
+def _occurrences(texts: DataFrame, width: int, search: Search) -> DataFrame:
+    """Turn `data`, `id`, `copies`, `layout` rows into `id`, `repeat`, `start`, `stop` rows."""
     places = _recurring_places(texts, width, search)
     fragments = _distinct_fragments(texts, places, search.unit)
     sizes = fragments.groupBy("anchor").count()
@@ -136,7 +177,7 @@ def _occurrences(texts: DataFrame, width: int, search: _Search) -> DataFrame:
             lookup(fragments, crowded, ["anchor"], how, spread_by="fragment")
             for how in ("anti", "semi")
         )
-        as_texts = hot.select("data", F.col("fragment").alias("id"), "copies")
+        as_texts = hot.select("data", F.col("fragment").alias("id"), "copies", "layout")
         encoded = search._replace(unit=Unit(bytes, search.unit.step))
         # All windows of a fragment overlap in its anchor, so their union is a single span.
         finer = (
@@ -158,13 +199,13 @@ def _occurrences(texts: DataFrame, width: int, search: _Search) -> DataFrame:
     return placed.select("id", "repeat", F.expr("offset + start AS start"), stop)
 
 
-def _recurring_places(texts: DataFrame, width: int, search: _Search) -> DataFrame:
+def _recurring_places(texts: DataFrame, width: int, search: Search) -> DataFrame:
     """Cut texts into fragments, and keep the places of those whose anchor is found again.
 
     In periodic text a fragment follows itself many `times`, which takes only one row.
     """
     schema = (
-        f"id {texts.schema['id'].dataType.simpleString()}, copies long, times long, "
+        f"id {texts.schema['id'].dataType.simpleString()}, copies long, layout long, times long, "
         "offset long, size long, lead long, anchor long, fragment binary"
     )
     cuts = materialize(map_slices(texts, partial(_cut, width, search), schema))
@@ -175,8 +216,8 @@ def _recurring_places(texts: DataFrame, width: int, search: _Search) -> DataFram
     return places
 
 
-def _cut(width: int, search: _Search, texts: pa.Array, ids: pa.Array, copies: pa.Array) -> tuple:
-    encode, step = search.unit
+def _cut(width: int, search: Search, texts: pa.Array, *columns: pa.Array) -> tuple:
+    (ids, copies, layouts), (encode, step) = columns, search.unit
     data, bounds = concatenated(pa.array(map(encode, texts.to_pylist()), pa.large_binary()))
     anchor_size = (search.min_length - width + 1) * step
     # An anchor is chosen by its first eight bytes, which can be read as one number.
@@ -190,11 +231,13 @@ def _cut(width: int, search: _Search, texts: pa.Array, ids: pa.Array, copies: pa
     is_new = np.ones(len(digests), bool)
     is_new[1:] = (digests[1:] != digests[:-1]) | (owners[1:] != owners[:-1])
     times = np.diff(np.flatnonzero(is_new), append=len(digests))
+    layouts = layouts.to_numpy()[owners] * powers(SHIFT, starts - bounds[owners])
     owners, starts, stops, anchors = (each[is_new] for each in (owners, starts, stops, anchors))
     keys = (xxh3_64_intdigest(data[at : at + anchor_size]) for at in anchors.data)
     return (
         ids.take(owners),
         copies.to_numpy()[owners] * times,
+        np.add.reduceat(layouts, np.flatnonzero(is_new)),
         times,
         starts - bounds[owners],
         stops - starts,
@@ -206,18 +249,23 @@ def _cut(width: int, search: _Search, texts: pa.Array, ids: pa.Array, copies: pa
 
 def _distinct_fragments(texts: DataFrame, places: DataFrame, unit: Unit) -> DataFrame:
     """Fetch the bytes of each distinct fragment from the first text that holds it."""
+    exact_sum = "sum(CAST(layout AS decimal(27)))"
     wanted = (
         places.groupBy("anchor", "fragment", "lead", "size")
-        .agg(F.sum("copies").alias("copies"), F.min(F.struct("id", "offset")).alias("first"))
+        .agg(
+            F.sum("copies").alias("copies"),
+            F.expr(f"bigint(pmod({exact_sum} + {2**63}, {2**64}) - {2**63}) AS layout"),
+            F.min(F.struct("id", "offset")).alias("first"),
+        )
         .groupBy(F.col("first.id").alias("id"))
         .agg(
             F.collect_list(
-                F.struct("first.offset", "size", "anchor", "fragment", "copies", "lead")
+                F.struct("first.offset", "size", "anchor", "fragment", "copies", "layout", "lead")
             ).alias("wanted")
         )
     )
     sources = one_per_key(texts, "id", F.col("copies")).join(wanted, "id").select("data", "wanted")
-    schema = "anchor long, fragment binary, copies long, lead long, data binary"
+    schema = "anchor long, fragment binary, copies long, layout long, lead long, data binary"
     return materialize(map_rows(sources, partial(_fetch, unit), schema))
 
 
@@ -228,29 +276,39 @@ def _fetch(unit: Unit, sources: Iterator[tuple]) -> Iterator[tuple]:
             yield *description, data[offset : offset + size]
 
 
-def _scanned(fragments: DataFrame, search: _Search) -> DataFrame:
+def _scanned(fragments: DataFrame, search: Search) -> DataFrame:
     buckets = fragments.repartition("anchor").sortWithinPartitions("anchor")
+    stretch = "layout: long, n_places: long, is_open_before: boolean, is_open_after: boolean"
     return map_rows(
-        buckets.select("anchor", "fragment", "copies", "data", "lead"),
+        buckets.select("anchor", "fragment", "copies", "layout", "data", "lead"),
         partial(_scan, search),
-        "fragment binary, repeat binary, start long, stop long",
+        f"fragment binary, repeat struct<{stretch}>, start long, stop long",
     )
 
 
-def _scan(search: _Search, rows: Iterator[tuple]) -> Iterator[tuple]:
-    """Yield each fragment's repeats by name, or else the one span that they cover together."""
-    find = defining_repeats if search.names_repeats else maximal_repeats
+def _scan(search: Search, rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Yield each fragment's repeats as stretches, or else the one span that they cover together."""
+    find, step = defining_repeats if search.names_repeats else maximal_repeats, search.unit.step
     for _, bucket in groupby(rows, itemgetter(0)):
-        digests, fragments = [], []
-        for _, digest, copies, data, lead in bucket:
-            # Two copies of a fragment stand for any number of them.
-            digests += [digest] * min(copies, 2)
-            fragments += [Fragment(data, lead)] * min(copies, 2)
-        spans = {}
-        for text, places in find(fragments, search.window_bytes, search.unit.step):
-            name = xxh3_128_digest(text) if search.names_repeats else None
-            for index, start in places:
-                key, stop = (digests[index], name), start + len(text)
+        # Two copies of a fragment stand for any number of them.
+        members = [row for row in bucket for _ in range(min(row[2], 2))]
+        fragments, spans = [Fragment(*row[4:]) for row in members], {}
+        for text, places in find(fragments, search.window_bytes, step):
+            found = {members[index][1]: (start, members[index]) for index, start in places}
+            stretch = _stretch(found.values(), len(text), step) if search.names_repeats else None
+            for digest, (start, _) in found.items():
+                key, stop = (digest, stretch), start + len(text)
                 earliest, latest = spans.get(key, (start, stop))
                 spans[key] = min(earliest, start), max(latest, stop)
         yield from (key + span for key, span in spans.items())
+
+
+def _stretch(places: Iterable[tuple[int, tuple]], size: int, step: int) -> _Stretch:
+    layouts, n_places, before, after = Counter(), 0, set(), set()
+    for start, (_, _, copies, layout, data, _) in places:
+        layouts[start] += layout
+        n_places += copies
+        before.add(data[start - step : start])
+        after.add(data[start + size : start + size + step])
+    layout = shifted(sum(shifted(total, start) for start, total in layouts.items()), 0)
+    return _Stretch(layout, n_places, len(before - {b""}) < 2, len(after - {b""}) < 2)
