@@ -55,6 +55,16 @@ def test_random_texts_over_two_words(spark, limit):
     assert_marks_like_brute_force(spark, [text(0, 50) for _ in range(300)], items, limit)
 
 
+def test_a_stock_phrase_of_all_items_and_documents_pairs_none_of_them(spark):
+    def texts(name: str):
+        words = f"'which of the following is the best answer to {name}' || id || ' and why not'"
+        return spark.range(30_000).selectExpr(f"id AS {name}_id", f"{words} AS text")
+
+    docs = texts("doc").union(texts("item").where("item_id = 7"))
+    marked = benchmark_overlap(docs, texts("item"), broadcast_bytes=1 << 20)
+    assert [row.item_ids for row in marked.where("size(hit_spans) > 0").collect()] == [["7"]]
+
+
 @either_way
 def test_odd_rows(spark, limit):
     words = prose(1, 30).split()

@@ -5,7 +5,7 @@ hit is extended word by word. No shared run of `window` words can be missed.
 
 A benchmark that is measured to be within `broadcast_bytes` is sent to every task, and the corpus is
 read once and not shuffled. A larger one is joined on its fingerprints by a shuffle, which brings
-each document together with just the items it might quote. Both ways give the same result.
+each document together with just the items that it quotes. Both ways give the same result.
 """
 
 from collections.abc import Sequence
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tickmark.llm.arrays import SPANS, merged
 from tickmark.llm.rows import document_key, one_per_key, packed, text_of, unpacked
 from tickmark.llm.tasks import map_slices, per_slice, per_value
-from tickmark.llm.winnowing import Fingerprints, ItemIndex, winnow, words_of
+from tickmark.llm.winnowing import ItemIndex, Words, winnowed_windows, words_of
 from tickmark.plans.skew import lookup
 from tickmark.plans.staging import materialize
 
@@ -128,31 +128,40 @@ def _by_shuffle(docs: DataFrame, items: DataFrame, window: int, shares: int) ->
 
 
 def _candidate_pairs(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """Return the `key` and `item` of the documents and items that share a fingerprint."""
+    """Return the `key` and `item` of those that share a fingerprint and a whole window around it.
 
-    def of_items(data: pa.Array, keys: pa.Array) -> tuple:
-        return _as_columns(ItemIndex(data, window).fingerprints, keys)
+    Documents first meet only the distinct fingerprints, so a stock phrase of many items pairs none.
+    """
 
-    def of_texts(data: pa.Array, keys: pa.Array) -> tuple:
+    def of_items(data: pa.Array, keys: pa.Array) -> list:
         words = words_of(data)
-        return _as_columns({size: winnow(words, size) for size in sizes}, keys)
+        own = np.minimum(np.diff(words.bounds), window)
+        return _as_columns(words, keys, {size: own == size for size in set(own.tolist()) - {0}})
 
-    schema = "size long, fingerprint long"
-    theirs = materialize(
-        map_slices(items.select("data", "item"), of_items, f"{schema}, item long").distinct()
-    )
-    sizes = [row.size for row in theirs.select("size").distinct().take(window)]
+    def of_texts(data: pa.Array, keys: pa.Array) -> list:
+        return _as_columns(words_of(data), keys, dict.fromkeys(sizes, np.ones(len(keys), bool)))
+
+    def by_window(rows: DataFrame, owner: str) -> DataFrame:
+        return materialize(rows.selectExpr("size", "explode(windows) AS hash", owner).distinct())
+
+    schema = "size long, fingerprint long, windows array<long>"
+    theirs = materialize(map_slices(items.select("data", "item"), of_items, f"{schema}, item long"))
+    known = materialize(theirs.select("size", "fingerprint").distinct())
+    sizes = [row.size for row in known.select("size").distinct().take(window)]
     ours = map_slices(texts, of_texts, f"{schema}, key {dict(texts.dtypes)['key']}")
-    pairs = lookup(ours, theirs, ["size", "fingerprint"], "inner", spread_by="key")
+    hits = by_window(lookup(ours, known, known.columns, "semi", spread_by="key"), "key")
+    pairs = lookup(hits, by_window(theirs, "item"), ["size", "hash"], "inner", spread_by="key")
     return materialize(pairs.select("key", "item").distinct())
 
 
-def _as_columns(by_window: dict[int, Fingerprints], keys: pa.Array) -> tuple:
-    rows = [np.empty((0, 3), np.int64)]
-    for size, (values, owners, _) in by_window.items():
-        rows.append(np.column_stack([np.full_like(owners, size), values.view(np.int64), owners]))
-    sizes, values, owners = np.unique(np.concatenate(rows), axis=0).T
-    return sizes, values, keys.take(owners)
+def _as_columns(words: Words, keys: pa.Array, texts_by_size: dict[int, np.ndarray]) -> list:
+    """List the fingerprints, with their windows, of the texts that are marked for each size."""
+    parts = []
+    for size, is_marked in (texts_by_size or {1: np.zeros(len(keys), bool)}).items():
+        (values, owners, _), windows = winnowed_windows(words, size)
+        columns = np.full_like(owners, size), values.view(np.int64), windows, keys.take(owners)
+        parts.append([pa.array(column).filter(is_marked[owners]) for column in columns])
+    return [pa.concat_arrays(column) for column in zip(*parts)]
 
 
 def _overlap_with(window: int, data: bytes, items: list[dict]) -> tuple:

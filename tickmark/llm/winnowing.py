@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from tickmark.llm.arrays import MIXER, anchored_runs, concatenated, cut_at
+from tickmark.llm.arrays import MIXER, anchored_runs, concatenated, cut_at, ranges
 
 # Maps A-Z to a-z, and every other ASCII character but the digits and a-z to zero.
 _FOLDING = bytes(code if code > 127 or chr(code).isalnum() else 0 for code in range(256)).lower()
@@ -55,12 +55,28 @@ def words_of(texts: pa.Array) -> Words:
 
 def winnow(words: Words, window: int) -> Fingerprints:
     """Keep the least k-gram hash of every `window` consecutive words of a text."""
+    return _winnowed(words, window)[0]
+
+
+def winnowed_windows(words: Words, window: int) -> tuple[Fingerprints, pa.ListArray]:
+    """Give the fingerprints of `winnow`, and for each the hashes of the windows that chose it."""
+    found, starts, counts = _winnowed(words, window)
+    hashes = _grams(words, window)[ranges(starts, counts)].view(np.int64)
+    return found, pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), hashes)
+
+
+def _winnowed(words: Words, window: int) -> tuple[Fingerprints, np.ndarray, np.ndarray]:
     size = _gram_size(window)
+    grams = _grams(words, size)
+    owners, starts, stops, places = anchored_runs(grams, words.bounds, window, window - size + 1)
+    return Fingerprints(grams[places], owners, places), starts, stops - starts - window + 1
+
+
+def _grams(words: Words, size: int) -> np.ndarray:
     grams = words.hashes
     for shift in range(1, size):
         grams = grams[:-1] * MIXER + words.hashes[shift:]
-    owners, _, _, places = anchored_runs(grams, words.bounds, window, window - size + 1)
-    return Fingerprints(grams[places], owners, places)
+    return grams
 
 
 def _gram_size(window: int) -> int:
