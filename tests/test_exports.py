@@ -152,6 +152,26 @@ def test_only_records_that_cross_a_block_are_moved(spark, files):
     assert split == {(39, 0), (39, 4_000), (77, 4_000), (77, 8_000)}
 
 
+def test_both_passes_see_the_same_blocks_if_the_cluster_changes(spark, files, monkeypatch):
+    session, first_pass = spark.newSession(), CsvFiles.records
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+
+    def then_fewer_cores(self):
+        found = first_pass(self)
+        session.conf.set("spark.sql.leafNodeDefaultParallelism", "3")
+        return found
+
+    monkeypatch.setattr(CsvFiles, "records", then_fewer_cores)
+    rows = CsvExport(session, files("id,note\n" + '1,"a\nb"\n' * 99), PAIR).rows()
+    assert tuples(rows) == {(number, "1", "a\nb") for number in range(1, 100)}
+    assert "spark.sql.files.minPartitionNum" not in session.conf.getAll
+
+
+def test_a_header_that_never_ends_is_refused(spark, files):
+    with pytest.raises(DamagedFileError, match="no whole header"):
+        CsvExport(spark, files('"id,note\n' + "1,a\n" * 20_000), PAIR)
+
+
 def test_a_header_and_a_record_with_its_own_id_may_cross_blocks(spark, files):
     [path] = files('\n\r\nrow_id,"a\nb",id,note\n7,,1,"' + "x\n" * 40 + '"\n9,,2,y\n')
     for size in (20, 2**20):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickmark.functions import csv_text
 from tickmark.plans.frames import union_all
 from tickmark.plans.staging import materialize, run_together
-from tickmark.sources.csv_records import CsvFiles, Records, rejoined
+from tickmark.sources.csv_records import CsvFiles, Records, rejoined, steady_blocks
 from tickmark.sources.layouts import ROW_ID, Layout
 from tickmark.storage import fingerprint
 
@@ -86,7 +86,8 @@ class CsvExport:
 
         The uses run on the stored rows, side by side with each other and with the check of the ids.
         """
-        rows = self._stored()
+        with steady_blocks(self.spark):
+            rows = self._stored()
         checks = [self._require_unique_ids] if self._has_own_ids else []
         results = run_together(self.spark, [partial(use, rows) for use in (*uses, *checks)])
         return [rows, *results[: len(uses)]]

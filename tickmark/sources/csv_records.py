@@ -12,8 +12,12 @@ quoted value a quote is doubled, and everything else, line ends too, stays as it
 """
 
 import codecs
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import groupby
 from operator import attrgetter
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +27,11 @@ from tickmark.plans.workers import prepare_workers
 from tickmark.sources import csv_blocks
 from tickmark.sources.csv_blocks import Dialect, Start, UndecodableLine
 
-_HEADER_LINES_GROWTH = 8
+_HEADER_LINES = (1, 100, 10_000)
+
+_LEAST_BLOCKS_SETTING = "spark.sql.files.minPartitionNum"
+_readers: Counter[SparkSession] = Counter()
+_counting_readers = Lock()
 
 
 class DamagedFileError(ValueError):
@@ -56,23 +64,22 @@ class CsvFiles:
 
     def header(self) -> list[str]:
         """Return the cells of one file's first record, or none if that is missing or broken."""
-        opening, wanted = self._lines.where(F.col("block") == 0), 1
-        while True:
-            rows = opening.take(wanted)
+        for wanted in _HEADER_LINES:
+            rows = self._lines.where(F.col("block") == 0).take(wanted)
             try:
                 record = csv_blocks.first_record(self.dialect, [row.line for row in rows])
             except UndecodableLine:
                 raise self._undecodable(rows[0].file, "its header") from None
             if record is not None or len(rows) < wanted:
                 return record or []
-            wanted *= _HEADER_LINES_GROWTH
+        raise DamagedFileError(f"{rows[0].file} has no whole header in its first {wanted} lines")
 
     def records(self) -> Records:
         """Number the records from 1, by file name and position. Empty lines are no records.
 
         This reads the files once, and refuses any that is not text in the encoding or that ends
         inside a quoted value. One row per block is fetched and broadcast, which is less than Spark
-        itself holds in order to schedule the scan.
+        itself holds in order to schedule the scan. Call it, and use the rows, in `steady_blocks`.
         """
         prepare_workers(self.spark)
         dialect, starts, count = self.dialect, {}, 0
@@ -104,6 +111,26 @@ class CsvFiles:
         )
 
 
+@contextmanager
+def steady_blocks(spark: SparkSession) -> Iterator[None]:
+    """Have Spark cut files at the same places throughout, though executors may come and go."""
+    with _counting_readers:
+        if spark.conf.get(_LEAST_BLOCKS_SETTING, None) is None:
+            spark.conf.set(_LEAST_BLOCKS_SETTING, spark.sparkContext.defaultParallelism)
+            _readers[spark] = 0
+        if is_ours := spark in _readers:
+            _readers[spark] += 1
+    try:
+        yield
+    finally:
+        with _counting_readers:
+            if is_ours:
+                _readers[spark] -= 1
+                if not _readers[spark]:
+                    del _readers[spark]
+                    spark.conf.unset(_LEAST_BLOCKS_SETTING)
+
+
 def rejoined(pieces: DataFrame, line_end: str) -> DataFrame:
     """Put the pieces of records together, and give them their cells."""
     parts = F.sort_array(F.collect_list(F.struct("block", "piece")))["piece"]
