@@ -44,15 +44,30 @@ def best_labels(terms: DataFrame, gains: DataFrame, head_size: int = HEAD_SIZE)
         best_prior=F.max("log_prior"),
     )
     heads, tails = (ranked.where(f"place {sign} {head_size:d}") for sign in ("<=", ">"))
-    scores = _summed(_gained(terms, heads))
     if (seen["longest"] or 0) <= head_size:
-        return _winners(scores.withColumn("slack", F.lit(0)))
+        return _winners(_summed(_gained(terms, heads)).withColumn("slack", F.lit(0)))
 
-    plans = _plans(terms, heads, tails, seen["best_prior"])
+    # Keys that differ only in unknown terms are searched as one.
+    known = _gained(terms, heads.where(F.col("place") == 1)).groupBy(F.col("key").alias("asked"))
+    sets = materialize(
+        known.agg(F.sort_array(F.collect_list("term")).alias("terms")).withColumn(
+            "key", F.unhex(F.md5(F.to_json("terms")))
+        )
+    )
+    distinct = sets.drop("asked").distinct().select("key", F.explode("terms").alias("term"))
+    best = materialize(_pruned_search(materialize(distinct), heads, tails, seen["best_prior"]))
+    found = lookup(sets.drop("terms"), best, ["key"], spread_by="asked")
+    return found.select(F.col("asked").alias("key"), "label", "confidence")
+
+
+def _pruned_search(
+    terms: DataFrame, heads: DataFrame, tails: DataFrame, best_prior: Decimal
+) -> DataFrame:
+    plans = _plans(terms, heads, tails, best_prior)
     skipped = plans.where("is_skipped").select("key", "term")
     limits = plans.groupBy("key", "bar").agg(F.expr("sum(if(is_skipped, bound, 0)) AS slack"))
     read = materialize(
-        _summed(scores, _gained(plans.where("NOT is_skipped"), tails))
+        _summed(_gained(terms, heads), _gained(plans.where("NOT is_skipped"), tails))
         .join(limits, "key", "left")
         .withColumn("slack", F.zeroifnull("slack"))
     )
