@@ -11,11 +11,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickmark.llm.arrays import powers
+from tickmark.llm.arrays import concatenated, powers
 from tickmark.llm.repeats import (
     BUCKET_LIMIT,
     BYTES,
@@ -26,13 +25,14 @@ from tickmark.llm.repeats import (
     Unit,
     repeated_stretches,
     shifted,
-    texts_with_repeats,
 )
+from tickmark.llm.shingles import word_edges
 from tickmark.llm.suffix_array import common_prefix
-from tickmark.llm.tasks import map_groups, map_rows, per_slice, per_value
+from tickmark.llm.tasks import flat_map_slices, map_groups, per_slice, per_value
 from tickmark.plans.frames import union_all
 from tickmark.plans.skew import lookup
 from tickmark.plans.staging import distil, materialize, materialize_measured, shuffles_released
+from tickmark.plans.workers import BATCH_BYTES
 
 PASSAGE_WORDS = 50
 
@@ -40,7 +40,6 @@ _FIRST_REACH = 64
 _REACH_GROWTH = 32
 _GAIN = "back long, on long, repeat_id long"
 _PASSAGE = ("start", "stop", "n_words", "repeat_id", "n_places")
-_WHITE_SPACE = list(b" \t\n\v\f\r")
 
 
 def repeat_groups(
@@ -95,17 +94,10 @@ def shared_passages(
 
 def _groups_by_document(docs: DataFrame, search: Search, only_shared: bool = False) -> DataFrame:
     """Give each document with repeats its `key`, its `data` and their `places` in order."""
-
-    def numbered() -> DataFrame:
-        return texts_with_repeats(docs, search).withColumn("id", F.monotonically_increasing_id())
-
-    def chained() -> DataFrame:
-        schema = "id long, start long, stop long, repeat_id long, n_places long, is_open boolean"
-        stretches = repeated_stretches(texts, search)
-        return map_groups(stretches, "id", partial(_chains, only_shared), schema)
-
-    texts = distil(docs.sparkSession, numbered)
-    places = _lengthened(distil(docs.sparkSession, chained), texts, search.unit)
+    stretches, texts = repeated_stretches(docs, search)
+    schema = "id long, start long, stop long, repeat_id long, n_places long, is_open boolean"
+    chains = materialize(map_groups(stretches, "id", partial(_chains, only_shared), schema))
+    places = _lengthened(chains, texts, search.unit)
     listed = F.sort_array(F.collect_set(F.struct("start", "stop", "repeat_id", "n_places")))
     return places.groupBy("id").agg(listed.alias("places")).join(texts, "id")
 
@@ -134,10 +126,10 @@ def _lengthened(places: DataFrame, texts: DataFrame, unit: Unit) -> DataFrame:
     while any_open:
         finished.append(places.where("NOT is_open"))
         places = places.where("is_open")
-        wanted = places.groupBy("id").agg(F.collect_list(F.array("repeat_id", "start", "stop")))
+        wanted = places.groupBy("id").agg(F.collect_list(F.struct("repeat_id", "start", "stop")))
         sources = texts.select("id", "data").join(wanted, "id").drop("id")
         schema = "repeat_id long, back binary, on binary"
-        flanks = map_rows(sources, partial(_flanks, reach, unit), schema)
+        flanks = flat_map_slices(sources, partial(_flanks, reach, unit), schema)
         gain = per_value(partial(_gain, unit), _GAIN, *extremes, F.col("repeat_id"))
         gains = materialize(flanks.groupBy("repeat_id").agg(gain.alias("gain")))
         places, seen = materialize_measured(
@@ -151,11 +143,18 @@ def _lengthened(places: DataFrame, texts: DataFrame, unit: Unit) -> DataFrame:
     return union_all([*finished, places])
 
 
-def _flanks(reach: int, unit: Unit, sources: Iterator[tuple]) -> Iterator[tuple]:
-    for text, places in sources:
-        data = unit.encode(text)
-        for repeat_id, start, stop in places:
-            yield repeat_id, data[max(start - reach, 0) : start][::-1], data[stop : stop + reach]
+def _flanks(reach: int, unit: Unit, texts: pa.Array, places: pa.ListArray) -> Iterator[tuple]:
+    """Give what lies before each place, read backwards, and after it, up to `reach` bytes each."""
+    data, bounds = unit.encode(texts)
+    first, last = (np.repeat(ends, places.value_lengths()) for ends in (bounds[:-1], bounds[1:]))
+    repeat_ids, starts, stops = places.flatten().flatten()
+    starts, stops = first + starts, first + stops
+    earliest, latest = np.maximum(starts - reach, first), np.minimum(stops + reach, last)
+    count = BATCH_BYTES // reach + 1
+    for part in (slice(begin, begin + count) for begin in range(0, len(starts), count)):
+        befores = [data[a:b][::-1] for a, b in zip(earliest[part].data, starts[part].data)]
+        afters = [data[a:b] for a, b in zip(stops[part].data, latest[part].data)]
+        yield repeat_ids[part], befores, afters
 
 
 def _gain(unit: Unit, *row) -> tuple[int, int, int]:
@@ -166,13 +165,10 @@ def _gain(unit: Unit, *row) -> tuple[int, int, int]:
 
 def _in_bytes(texts: pa.Array, places: pa.ListArray) -> pa.ListArray:
     """Turn the places of repeats among the encoded words into passages of the texts."""
-    joined = np.frombuffer(b" ".join(texts.to_pylist()), np.uint8)
-    sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
-    in_word = np.isin(joined, _WHITE_SPACE, invert=True)
-    starts, stops = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2).T
-
+    data, bounds = concatenated(texts)
+    starts, stops = word_edges(data, bounds)
     counts, (start, stop, *rest) = places.value_lengths().to_numpy(), places.flatten().flatten()
-    origins = np.repeat(np.cumsum(sizes) - sizes, counts)
+    origins = np.repeat(bounds[:-1], counts)
     words_before = starts.searchsorted(origins)
     first, end = (words_before + at.to_numpy() // WORDS.step for at in (start, stop))
     fields = starts[first] - origins, stops[end - 1] - origins, end - first, *rest

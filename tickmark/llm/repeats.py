@@ -26,10 +26,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_digest, xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from tickmark.llm.arrays import SPANS, anchored_runs, concatenated, merged, outside, powers
+from tickmark.llm.arrays import SPANS, anchored_runs, concatenated, cut_at, merged, outside, powers
 from tickmark.llm.rows import document_key, one_per_key, packed, text_of, unpacked
+from tickmark.llm.shingles import word_hashes
 from tickmark.llm.suffix_array import Fragment, defining_repeats, maximal_repeats
 from tickmark.llm.tasks import map_rows, map_slices, per_value
 from tickmark.plans.skew import lookup
@@ -50,18 +51,22 @@ _NARROWING = 16
 
 
 class Unit(NamedTuple):
-    """What repeats are made of: how a text is written as symbols, and the bytes that each takes."""
+    """What repeats are made of: symbols of `step` bytes.
 
-    encode: Callable[[bytes], bytes]
+    `encode` writes binary texts in them, one after the other, and tells where each starts and ends.
+    """
+
+    encode: Callable[[pa.Array], tuple[bytes, np.ndarray]]
     step: int
 
 
-def _word_hashes(text: bytes) -> bytes:
-    return b"".join(map(xxh3_64_digest, text.split()))
+def _as_word_hashes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    hashes, bounds = word_hashes(*concatenated(texts))
+    return hashes.tobytes(), bounds * hashes.itemsize
 
 
-BYTES = Unit(bytes, 1)
-WORDS = Unit(_word_hashes, 8)
+BYTES = Unit(concatenated, 1)
+WORDS = Unit(_as_word_hashes, 8)
 
 
 class Search(NamedTuple):
@@ -103,28 +108,24 @@ def shifted(layout: int, distance: int) -> int:
     return (layout * pow(SHIFT, distance, 2**64) + 2**63) % 2**64 - 2**63
 
 
-def texts_with_repeats(docs: DataFrame, search: Search) -> DataFrame:
-    """Give the distinct documents that have a recurring anchor: `key`, `data` and its `copies`."""
-    texts = _texts(docs)
-    holders = (
-        _recurring_places(texts, search.width, search)
-        .groupBy("id", "offset")
-        .count()
-        .groupBy("id")
-        .agg(F.max("count").alias("copies"))
-    )
-    distinct = one_per_key(texts.select("id", "data"), "id", F.lit(0))
-    return distinct.join(holders, "id").withColumnRenamed("id", "key")
-
+def repeated_stretches(docs: DataFrame, search: Search) -> tuple[DataFrame, DataFrame]:
+    """List every place of the `defining_repeats` of all buckets, and the texts that may hold any.
 
-def repeated_stretches(texts: DataFrame, search: Search) -> DataFrame:
-    """List every place, in `texts_with_repeats` that have an `id`, of each `defining_repeats`.
-
-    Returns the `id`, `start` and `stop` in the encoded text, the `layout` and number (`n_places`)
-    of all the repeat's places, and whether it `is_open_before` and `is_open_after`.
+    The first has a text's `id`, `start` and `stop` in its encoding, the `layout` and number
+    (`n_places`) of all the repeat's places, and whether it `is_open_before` and `is_open_after`.
+    The second has each `id` once, with the document's `key` and `data`.
     """
-    placed = texts.selectExpr("data", "id", "copies", "xxhash64(key) | 1 AS layout")
-    return _occurrences(placed, search.width, search).select("id", "start", "stop", "repeat.*")
+    texts = _texts(docs).withColumn("layout", F.expr("xxhash64(id) | 1"))
+    places = _recurring_places(texts, search.width, search)
+    holders = places.selectExpr("id.*").distinct().selectExpr("struct(*) AS key")
+    numbers = materialize(holders.withColumn("id", F.monotonically_increasing_id()))
+    distinct = one_per_key(texts.selectExpr("id AS key", "data"), "key", F.lit(0))
+    touched = materialize(distinct.join(numbers, "key"))
+    keyed = places.withColumnRenamed("id", "key")
+    numbered = materialize(lookup(keyed, numbers, ["key"], spread_by="offset").drop("key"))
+    release(places, numbers)
+    found = _found_at(numbered, touched, search.width, search)
+    return found.select("id", "start", "stop", "repeat.*"), touched
 
 
 def remove_repeats(
@@ -168,7 +169,12 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 def _occurrences(texts: DataFrame, width: int, search: Search) -> DataFrame:
     """Turn `data`, `id`, `copies`, `layout` rows into `id`, `repeat`, `start`, `stop` rows."""
-    places = _recurring_places(texts, width, search)
+    distinct = one_per_key(texts.select("id", "data"), "id", F.lit(0))
+    return _found_at(_recurring_places(texts, width, search), distinct, width, search)
+
+
+def _found_at(places: DataFrame, texts: DataFrame, width: int, search: Search) -> DataFrame:
+    """Scan the fragments at some places of distinct texts, and hand their repeats back."""
     fragments = _distinct_fragments(texts, places, search.unit)
     sizes = fragments.groupBy("anchor").count()
     crowded, n_crowded = materialize_counted(sizes.where(F.col("count") > search.bucket_limit))
@@ -178,7 +184,7 @@ def _occurrences(texts: DataFrame, width: int, search: Search) -> DataFrame:
             for how in ("anti", "semi")
         )
         as_texts = hot.select("data", F.col("fragment").alias("id"), "copies", "layout")
-        encoded = search._replace(unit=Unit(bytes, search.unit.step))
+        encoded = search._replace(unit=Unit(concatenated, search.unit.step))
         # All windows of a fragment overlap in its anchor, so their union is a single span.
         finer = (
             _occurrences(as_texts, ceil(width / _NARROWING), encoded)
@@ -218,7 +224,7 @@ def _recurring_places(texts: DataFrame, width: int, search: Search) -> DataFrame
 
 def _cut(width: int, search: Search, texts: pa.Array, *columns: pa.Array) -> tuple:
     (ids, copies, layouts), (encode, step) = columns, search.unit
-    data, bounds = concatenated(pa.array(map(encode, texts.to_pylist()), pa.large_binary()))
+    data, bounds = encode(texts)
     anchor_size = (search.min_length - width + 1) * step
     # An anchor is chosen by its first eight bytes, which can be read as one number.
     heads = np.ndarray(len(data) // step, "<u8", data + bytes(8), strides=step)
@@ -243,7 +249,7 @@ def _cut(width: int, search: Search, texts: pa.Array, *columns: pa.Array) -> tup
         stops - starts,
         anchors - starts,
         np.fromiter(keys, np.uint64).view(np.int64),
-        digests[is_new].tolist(),
+        cut_at(digests[is_new].tobytes(), np.arange(len(owners) + 1) * digests.itemsize),
     )
 
 
@@ -264,16 +270,16 @@ def _distinct_fragments(texts: DataFrame, places: DataFrame, unit: Unit) -> Data
             ).alias("wanted")
         )
     )
-    sources = one_per_key(texts, "id", F.col("copies")).join(wanted, "id").select("data", "wanted")
+    sources = texts.select("id", "data").join(wanted, "id").select("data", "wanted")
     schema = "anchor long, fragment binary, copies long, layout long, lead long, data binary"
-    return materialize(map_rows(sources, partial(_fetch, unit), schema))
+    return materialize(map_slices(sources, partial(_fetch, unit), schema))
 
 
-def _fetch(unit: Unit, sources: Iterator[tuple]) -> Iterator[tuple]:
-    for text, wanted in sources:
-        data = unit.encode(text)
-        for offset, size, *description in map(dict.values, wanted):
-            yield *description, data[offset : offset + size]
+def _fetch(unit: Unit, texts: pa.Array, wanted: pa.ListArray) -> tuple:
+    data, bounds = unit.encode(texts)
+    offsets, sizes, *description = wanted.flatten().flatten()
+    starts = np.repeat(bounds[:-1], wanted.value_lengths()) + offsets
+    return *description, list(map(data.__getitem__, map(slice, starts.data, (starts + sizes).data)))
 
 
 def _scanned(fragments: DataFrame, search: Search) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A text's set of word shingles, and the MinHash signature of such a set."""
+"""A text's words, its set of word shingles, and the MinHash signature of such a set."""
 
 from collections.abc import Iterator
 from functools import cache
@@ -6,11 +6,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from tickmark.llm.arrays import MIXER, distinct
+from tickmark.llm.arrays import MIXER, concatenated, distinct
 
+_IS_IN_WORD = bytes(not bytes([value]).isspace() for value in range(256))
+_BYTE_MASKS = np.array([256**count - 1 for count in range(9)], np.uint64)
+_ORDINARY_WORD_BYTES = 32
 _SHINGLES_PER_BLOCK = 2048
 _HALF = np.uint64(32)
 
@@ -20,7 +22,8 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
 
     Words are split at ASCII white space, with A-Z lower-cased. Too few words make one shingle.
     """
-    hashes, bounds = word_hashes(pc.ascii_lower(as_strings(texts)))
+    data, bounds = concatenated(texts)
+    hashes, bounds = word_hashes(data.lower(), bounds)
     for start, stop in pairwise(bounds.tolist()):
         width = min(shingle_words, max(stop - start, 1))
         shingles = hashes[start : stop - width + 1]
@@ -29,21 +32,33 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
         yield distinct(shingles)
 
 
-def as_strings(texts: pa.Array) -> pa.Array:
-    """View binary texts as strings, valid UTF-8 or not, for Arrow's ASCII functions."""
-    return texts.cast(pa.large_binary()).view(pa.large_string())
+def word_edges(data: bytes, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Tell where the words of concatenated texts, split at ASCII white space, start and stop."""
+    in_word = np.frombuffer(b"\0%b\0" % data.translate(_IS_IN_WORD), bool)
+    is_border = in_word[1:] != in_word[:-1]
+    is_border[bounds] = True
+    return np.flatnonzero(is_border & in_word[1:]), np.flatnonzero(is_border & in_word[:-1])
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hash the words of all texts, and tell where those of each text start and end."""
-    pieces = pc.ascii_split_whitespace(texts)
-    words = pieces.flatten().dictionary_encode()
-    spellings = words.dictionary.view(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-    # White space at either end of a text leaves an empty piece.
-    empty = np.flatnonzero(pc.binary_length(pieces.flatten()).to_numpy() == 0)
-    bounds = pieces.offsets.to_numpy()
-    return hashes[np.delete(words.indices.to_numpy(), empty)], bounds - empty.searchsorted(bounds)
+def word_hashes(data: bytes, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash the words of concatenated texts, and tell where those of each text start and end.
+
+    Words of ordinary length are read eight bytes at a time, all at once.
+    """
+    starts, stops = word_edges(data, bounds)
+    eights, sizes = np.ndarray(len(data), "<u8", data + bytes(8), strides=1), stops - starts
+
+    def absorbed(state: np.ndarray, places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return _mixed(_mixed(state + (eights[places] & _BYTE_MASKS[np.minimum(left, 8)])))
+
+    hashes = absorbed(sizes.view(np.uint64) * MIXER, starts, sizes)
+    longer = np.flatnonzero(sizes > 8)
+    for done in range(8, _ORDINARY_WORD_BYTES, 8):
+        hashes[longer] = absorbed(hashes[longer], starts[longer] + done, sizes[longer] - done)
+        longer = longer[sizes[longer] > done + 8]
+    rest = map(data.__getitem__, map(slice, starts[longer].data, stops[longer].data))
+    hashes[longer] = np.fromiter(map(xxh3_64_intdigest, rest), np.uint64)
+    return hashes ^ (hashes >> _HALF), starts.searchsorted(bounds)
 
 
 def signature(shingles: np.ndarray, coordinates: int) -> np.ndarray:

@@ -42,13 +42,21 @@ def per_value(function: Callable, returns: str, *columns: Column) -> Column:
 
 def map_slices(frame: DataFrame, function: Callable[..., Iterable], schema: str) -> DataFrame:
     """Turn a frame's columns, sliced by the size of the first, into columns of any length."""
+    return flat_map_slices(frame, lambda *columns: [function(*columns)], schema)
+
+
+def flat_map_slices(
+    frame: DataFrame, function: Callable[..., Iterable[Iterable]], schema: str
+) -> DataFrame:
+    """Do as `map_slices`, with a function that gives its columns in any number of parts."""
     prepare_workers(frame.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(0), BATCH_BYTES):
-                yield pa.record_batch(list(function(*batch[part].columns)), arrow_schema)
+                for columns in function(*batch[part].columns):
+                    yield pa.record_batch(list(columns), arrow_schema)
 
     return frame.mapInArrow(apply, schema)
 
