@@ -7,8 +7,9 @@ fitted on labelled pages: whether it holds content, given that its parent does,
 holds none still stands amid the content, as an advert between two paragraphs does.
 
 A word scores by how surprising it would be outside the content, and a tag by how surprising it
-would be inside the region. An element in the region that probably holds no content is left out of
-the text. Extraction shuffles nothing.
+would be inside the region. The scan decides where the article starts and stops. Within it, an
+*insert*, an element that is likelier to stand amid the content than to hold any, is left out of the
+text. Extraction shuffles nothing.
 """
 
 import math
@@ -33,6 +34,10 @@ MAX_EXAMPLES = 200_000
 _PLAIN_WORD, _PLAIN_TAG = 1.0, -3.25
 # No chance is taken to be nearer than this to 0 or 1.
 _LEAST_CHANCE = 1e-6
+# The parts of an element that is less likely than this to be content all share its chance.
+_LEAST_JUDGED_CHANCE = 0.01
+# A region must score as much as one word that is as likely to be content as not.
+_LEAST_REGION_SCORE = math.log(2)
 # How much credit is left to the verdict that there is no content where some was expected.
 _EMPTY_CHANCE = 0.1
 
@@ -86,14 +91,16 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
 def main_text(html: str, weights: Weights) -> str:
     """Extract the article of one page."""
     page = Page(html)
-    scores, dropped = token_scores(page, weights)
+    scores, inserts = token_scores(page, weights)
     tokens = [token for token in page.tokens if token.element in scores]
     region = tokens[best_region([scores[token.element] for token in tokens])]
+    if sum(scores[token.element] for token in region) < _LEAST_REGION_SCORE:
+        return ""
     blocks = [[]]
     for _, element in region:
         if element.name in BLOCKS:
             blocks.append([])
-        elif element not in dropped:
+        elif element not in inserts:
             blocks[-1].append(element.text)
     return "\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks)))
 
@@ -111,7 +118,7 @@ def best_region(scores: Sequence[float]) -> slice:
 
 
 def token_scores(page: Page, weights: Weights) -> tuple[dict[Element, float], set[Element]]:
-    """Score the tokens of each element, and name those that probably hold no content.
+    """Score the tokens of each element, and name the inserts.
 
     What lies inside these is not scored, so that an elaborate advert weighs like a plain one.
     """
@@ -119,7 +126,7 @@ def token_scores(page: Page, weights: Weights) -> tuple[dict[Element, float], se
     if not weights.holds:
         plain = (_PLAIN_WORD * outline.words(e) if e.name == TEXT else _PLAIN_TAG for e in elements)
         return dict(zip(elements, plain)), set()
-    chances, scores, dropped = {root: 1 - _LEAST_CHANCE}, {}, set()
+    chances, scores, inserts = {root: 1 - _LEAST_CHANCE}, {}, set()
     judged = _judged_children(outline, root, weights)
     for element in elements:
         if element.parent not in chances:
@@ -131,12 +138,13 @@ def token_scores(page: Page, weights: Weights) -> tuple[dict[Element, float], se
         else:
             is_in_region = is_content + chances[element.parent] * (1 - holds) * amid
             scores[element] = math.log(max(is_in_region, _LEAST_CHANCE))
-        if holds < 0.5:
-            dropped.add(element)
+        if holds < (1 - holds) * amid:
+            inserts.add(element)
         elif element.name != TEXT:
             chances[element] = max(is_content, _LEAST_CHANCE)
-            judged |= _judged_children(outline, element, weights)
-    return scores, dropped
+            if is_content > _LEAST_JUDGED_CHANCE:
+                judged |= _judged_children(outline, element, weights)
+    return scores, inserts
 
 
 def _judged_children(
