@@ -36,8 +36,8 @@ from tickmark.plans.workers import BATCH_BYTES
 
 PASSAGE_WORDS = 50
 
-_FIRST_REACH = 64
-_REACH_GROWTH = 32
+_FIRST_REACH = 128
+_REACH_GROWTH = 64
 _GAIN = "back long, on long, repeat_id long"
 _PASSAGE = ("start", "stop", "n_words", "repeat_id", "n_places")
 

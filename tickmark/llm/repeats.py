@@ -261,12 +261,13 @@ def _distinct_fragments(texts: DataFrame, places: DataFrame, unit: Unit) -> Data
         .agg(
             F.sum("copies").alias("copies"),
             F.expr(f"bigint(pmod({exact_sum} + {2**63}, {2**64}) - {2**63}) AS layout"),
-            F.min(F.struct("id", "offset")).alias("first"),
+            F.min("id").alias("id"),
+            F.min_by("offset", "id").alias("offset"),
         )
-        .groupBy(F.col("first.id").alias("id"))
+        .groupBy("id")
         .agg(
             F.collect_list(
-                F.struct("first.offset", "size", "anchor", "fragment", "copies", "layout", "lead")
+                F.struct("offset", "size", "anchor", "fragment", "copies", "layout", "lead")
             ).alias("wanted")
         )
     )
