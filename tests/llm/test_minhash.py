@@ -10,9 +10,10 @@ import pytest
 
 from tests.builders import tuples
 from tests.llm.corpus import documents, prose, with_clashing_columns
+from tickmark.llm.arrays import concatenated
 from tickmark.llm.minhash import MinHashSettings, similar_classes
 from tickmark.llm.queries import similar_documents
-from tickmark.llm.shingles import shingle_sets, signature
+from tickmark.llm.shingles import shingle_sets, signature, word_hashes
 from tickmark.llm.tables import read_table
 
 
@@ -87,6 +88,15 @@ def test_every_pair_on_the_threshold_is_linked_and_none_below(spark):
     assert tuples(dropped, "doc_id", "component_id") == {(n + 1, n) for n in range(0, 1200, 4)}
 
 
+def test_words_have_equal_hashes_exactly_if_they_are_equal():
+    chance = random.Random(0)
+    texts = [bytes(chance.choices(b"ab\0\xff \n", [60, 3, 3, 1, 1, 1], k=n)) for n in range(300)]
+    hashes, bounds = word_hashes(*concatenated(pa.array(texts)))
+    words = b" ".join(texts).split()
+    assert np.diff(bounds).tolist() == [len(text.split()) for text in texts]
+    assert len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))
+
+
 def test_collisions_follow_the_binomial_law_that_sets_the_threshold():
     words = [[f"{number}.{at}" for at in range(50)] for number in range(4_000)]
     texts = [" ".join(part).encode() for some in words for part in (some[:45], some[5:])]

@@ -1,7 +1,7 @@
 """Finding and removing long repeated passages with a suffix array that is built in buckets.
 
 One suffix array of a corpus fits no machine, and is not needed: only suffixes that agree in their
-first `min_length` bytes, their *window*, have to meet.
+first `min_length` symbols, their *window*, have to meet. The symbols are bytes, or hashed words.
 
 1. Every window picks an *anchor*, a long substring chosen by content alone, so equal windows pick
    equal anchors. Neighbouring windows with the same anchor form a *fragment*.
