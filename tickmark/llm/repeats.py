@@ -24,7 +24,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -48,6 +48,7 @@ SHIFT = 0x9E3779B97F4A7C15
 
 _MOST_WINDOWS_PER_FRAGMENT = 256
 _NARROWING = 16
+_STRETCH = "struct<layout: long, n_places: long, is_open_before: boolean, is_open_after: boolean>"
 
 
 class Unit(NamedTuple):
@@ -113,18 +114,15 @@ def repeated_stretches(docs: DataFrame, search: Search) -> tuple[DataFrame, Data
 
     The first has a text's `id`, `start` and `stop` in its encoding, the `layout` and number
     (`n_places`) of all the repeat's places, and whether it `is_open_before` and `is_open_after`.
-    The second has each `id` once, with the document's `key` and `data`.
+    The second has each `id`, a hash of the document's `key`, once, with that key and its `data`.
     """
-    texts = _texts(docs).withColumn("layout", F.expr("xxhash64(id) | 1"))
-    places = _recurring_places(texts, search.width, search)
-    holders = places.selectExpr("id.*").distinct().selectExpr("struct(*) AS key")
-    numbers = materialize(holders.withColumn("id", F.monotonically_increasing_id()))
-    distinct = one_per_key(texts.selectExpr("id AS key", "data"), "key", F.lit(0))
-    touched = materialize(distinct.join(numbers, "key"))
-    keyed = places.withColumnRenamed("id", "key")
-    numbered = materialize(lookup(keyed, numbers, ["key"], spread_by="offset").drop("key"))
-    release(places, numbers)
-    found = _found_at(numbered, touched, search.width, search)
+    texts = _texts(docs).selectExpr(
+        "data", "xxhash64(id) AS id", "copies", "xxhash64(id) | 1 AS layout", "id AS key"
+    )
+    places = _recurring_places(texts.drop("key"), search.width, search)
+    distinct = one_per_key(texts.select("id", "key", "data"), "id", F.lit(0))
+    touched = materialize(distinct.join(places.select("id").distinct(), "id", "semi"))
+    found = _found_at(places, touched, search.width, search)
     return found.select("id", "start", "stop", "repeat.*"), touched
 
 
@@ -142,7 +140,9 @@ def remove_repeats(
 
     def spans() -> DataFrame:
         search = Search(min_length, bucket_limit, BYTES, names_repeats=False)
-        found = _occurrences(_texts(docs), search.width, search)
+        texts, width = _texts(docs), search.width
+        distinct = one_per_key(texts.select("id", "data"), "id", F.lit(0))
+        found = _found_at(_recurring_places(texts, width, search), distinct, width, search)
         return found.groupBy("id").agg(F.collect_set(F.array("start", "stop")).alias("spans"))
 
     with shuffles_released(docs.sparkSession):
@@ -167,46 +167,73 @@ def _texts(docs: DataFrame) -> DataFrame:
     )
 
 
-def _occurrences(texts: DataFrame, width: int, search: Search) -> DataFrame:
-    """Turn `data`, `id`, `copies`, `layout` rows into `id`, `repeat`, `start`, `stop` rows."""
-    distinct = one_per_key(texts.select("id", "data"), "id", F.lit(0))
-    return _found_at(_recurring_places(texts, width, search), distinct, width, search)
+def _found_at(places: DataFrame, texts: DataFrame, width: int, search: Search) -> DataFrame:
+    """Find the repeats at some places of distinct texts: `id`, `repeat`, `start` and `stop`."""
+    found = _scanned_buckets(places, texts, width, search) if width > 1 else _copied(places, search)
+    placed = lookup(places, found, ["fragment"], "inner", spread_by="id")
+    period = F.col("size") - search.window_bytes + search.unit.step
+    last = F.col("offset") + (F.col("times") - 1) * period
+    if search.names_repeats:
+        placed = placed.withColumn("offset", F.explode(F.sequence("offset", last, period)))
+        last = F.col("offset")
+    stop = (last + F.col("stop")).alias("stop")
+    return placed.select("id", "repeat", F.expr("offset + start AS start"), stop)
 
 
-def _found_at(places: DataFrame, texts: DataFrame, width: int, search: Search) -> DataFrame:
-    """Scan the fragments at some places of distinct texts, and hand their repeats back."""
+def _scanned_buckets(places: DataFrame, texts: DataFrame, width: int, search: Search) -> DataFrame:
     fragments = _distinct_fragments(texts, places, search.unit)
     sizes = fragments.groupBy("anchor").count()
     crowded, n_crowded = materialize_counted(sizes.where(F.col("count") > search.bucket_limit))
-    if n_crowded and width > 1:
+    if n_crowded:
         calm, hot = (
             lookup(fragments, crowded, ["anchor"], how, spread_by="fragment")
             for how in ("anti", "semi")
         )
         as_texts = hot.select("data", F.col("fragment").alias("id"), "copies", "layout")
+        finer = ceil(width / _NARROWING / search.unit.step)
         encoded = search._replace(unit=Unit(concatenated, search.unit.step))
         # All windows of a fragment overlap in its anchor, so their union is a single span.
-        finer = (
-            _occurrences(as_texts, ceil(width / _NARROWING), encoded)
+        within = (
+            _found_at(_places(as_texts, finer, encoded), as_texts, finer, encoded)
             .groupBy("id", "repeat")
             .agg(F.min("start"), F.max("stop"))
         )
-        found = materialize(_scanned(calm, search).union(finer))
+        found = materialize(_scanned(calm, search).union(within))
     else:
         found = materialize(_scanned(fragments, search))
     release(fragments, crowded)
-    placed = lookup(places, found, ["fragment"], "inner", spread_by="id")
-    period = F.col("size") - search.window_bytes + search.unit.step
-    last = F.col("offset") + (F.col("times") - 1) * period
-    if search.names_repeats:
-        placed = placed.withColumn("offset", F.explode(F.sequence("offset", last, period)))
-        last = F.col("offset")
-    stop = (last + F.col("stop")).alias("stop")
-    return placed.select("id", "repeat", F.expr("offset + start AS start"), stop)
+    return found
+
+
+def _copied(places: DataFrame, search: Search) -> DataFrame:
+    """Treat the buckets that hold a single window, which is their repeat if it has copies."""
+    stretch = F.struct("layout", "copies", F.lit(True), F.lit(True)).cast(_STRETCH)
+    repeat = F.when(F.lit(search.names_repeats), stretch).alias("repeat")
+    return (
+        places.groupBy("fragment", "size")
+        .agg(*_totals())
+        .where(F.col("copies") > 1)
+        .select("fragment", repeat, F.expr("0L AS start"), F.col("size").alias("stop"))
+    )
+
+
+def _totals() -> tuple[Column, Column]:
+    wrapped = f"pmod(sum(CAST(layout AS decimal(27))) + {2**63}, {2**64}) - {2**63}"
+    return F.sum("copies").alias("copies"), F.expr(f"bigint({wrapped}) AS layout")
 
 
 def _recurring_places(texts: DataFrame, width: int, search: Search) -> DataFrame:
-    """Cut texts into fragments, and keep the places of those whose anchor is found again.
+    """Give the places of the fragments whose anchor is found again."""
+    cuts = _places(texts, width, search)
+    totals = cuts.groupBy("anchor").agg(F.sum("copies").alias("copies"))
+    recurring = totals.where(F.col("copies") > 1).select("anchor")
+    places = materialize(lookup(cuts, recurring, ["anchor"], "semi", spread_by="id"))
+    release(cuts)
+    return places
+
+
+def _places(texts: DataFrame, width: int, search: Search) -> DataFrame:
+    """Cut `data`, `id`, `copies`, `layout` rows into fragments.
 
     In periodic text a fragment follows itself many `times`, which takes only one row.
     """
@@ -214,12 +241,7 @@ def _recurring_places(texts: DataFrame, width: int, search: Search) -> DataFrame
         f"id {texts.schema['id'].dataType.simpleString()}, copies long, layout long, times long, "
         "offset long, size long, lead long, anchor long, fragment binary"
     )
-    cuts = materialize(map_slices(texts, partial(_cut, width, search), schema))
-    totals = cuts.groupBy("anchor").agg(F.sum("copies").alias("copies"))
-    recurring = materialize(totals.where(F.col("copies") > 1).select("anchor"))
-    places = materialize(lookup(cuts, recurring, ["anchor"], "semi", spread_by="id"))
-    release(cuts, recurring)
-    return places
+    return materialize(map_slices(texts, partial(_cut, width, search), schema))
 
 
 def _cut(width: int, search: Search, texts: pa.Array, *columns: pa.Array) -> tuple:
@@ -255,15 +277,9 @@ def _cut(width: int, search: Search, texts: pa.Array, *columns: pa.Array) -> tup
 
 def _distinct_fragments(texts: DataFrame, places: DataFrame, unit: Unit) -> DataFrame:
     """Fetch the bytes of each distinct fragment from the first text that holds it."""
-    exact_sum = "sum(CAST(layout AS decimal(27)))"
     wanted = (
         places.groupBy("anchor", "fragment", "lead", "size")
-        .agg(
-            F.sum("copies").alias("copies"),
-            F.expr(f"bigint(pmod({exact_sum} + {2**63}, {2**64}) - {2**63}) AS layout"),
-            F.min("id").alias("id"),
-            F.min_by("offset", "id").alias("offset"),
-        )
+        .agg(*_totals(), F.min("id").alias("id"), F.min_by("offset", "id").alias("offset"))
         .groupBy("id")
         .agg(
             F.collect_list(
@@ -285,11 +301,10 @@ def _fetch(unit: Unit, texts: pa.Array, wanted: pa.ListArray) -> tuple:
 
 def _scanned(fragments: DataFrame, search: Search) -> DataFrame:
     buckets = fragments.repartition("anchor").sortWithinPartitions("anchor")
-    stretch = "layout: long, n_places: long, is_open_before: boolean, is_open_after: boolean"
     return map_rows(
         buckets.select("anchor", "fragment", "copies", "layout", "data", "lead"),
         partial(_scan, search),
-        f"fragment binary, repeat struct<{stretch}>, start long, stop long",
+        f"fragment binary, repeat {_STRETCH}, start long, stop long",
     )
 
 
