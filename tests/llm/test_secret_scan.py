@@ -60,7 +60,7 @@ def formats(spark) -> Formats:
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
     names = "(password|passwd|secret|token|api_?key)"
     assign = re.compile(rf"""{names}["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
-    spans = [("assign", *m.span(2)) for m in assign.finditer(text) if len(m[2]) > 5]
+    spans = [("assign", *m.span()) for m in assign.finditer(text) if len(m[2]) > 5]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) > 19]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) > 23]
     return sorted(spans, key=lambda span: span[1])
@@ -173,3 +173,19 @@ def test_the_query_keeps_every_span_of_the_plain_patterns(spark, sample_dir):
         assert row[1:4] == tuple(map(kinds.count, ("assign", "access", "hex")))
         assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
+
+
+def test_the_query_lists_whole_matches_in_the_order_of_their_starts(spark, tmp_path):
+    cases = {
+        "😀 PassWord = 'abcdef' token: abcde": (1, 0, 0, "assign:2:20"),
+        f'"api_key": "{"0f" * 12}"': (1, 0, 1, "assign:1:36,hex:12:36"),
+        f"secret=AKIA{'7' * 24}": (1, 1, 1, "assign:0:35,access:7:35,hex:11:35"),
+        f"{'0' * 23}apikey=hunter": (1, 0, 1, "hex:0:24,assign:23:36"),
+        "token=token :abcdefgh": (0, 0, 0, ""),
+        None: (0, 0, 0, ""),
+    }
+    documents(spark, list(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = document_secrets(spark, str(tmp_path)).orderBy("doc_id").collect()
+    for row, (*counts, listed) in zip(rows, cases.values(), strict=True):
+        assert row[1:5] == (*counts, sha256(listed.encode()).hexdigest())
+        assert [span for span in row.spans.split(",") if "learned" not in span] == listed.split(",")

@@ -13,7 +13,7 @@ from tickmark.llm.minhash import MinHashSettings, similar_classes
 from tickmark.llm.page_layouts import labelled_pages
 from tickmark.llm.repeat_groups import shared_passages
 from tickmark.llm.rows import document_key, text_of
-from tickmark.llm.secret_scan import PATTERN_KINDS, find_secrets, learn_formats
+from tickmark.llm.secret_scan import LEARNED_KIND, PATTERN_KINDS, find_secrets, learn_formats
 from tickmark.llm.tables import read_table
 from tickmark.plans.staging import materialize
 
@@ -96,15 +96,25 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Locate the secrets in each document; the base columns cover the fixed patterns alone."""
+    """Locate the secrets in each document; the base columns cover the fixed patterns alone.
+
+    A span is a whole match, so that of an assignment begins at its name.
+    """
     docs = read_table(spark, data_dir, "documents")
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
+    def entry(secret: Column) -> Column:
+        kind, start = secret["kind"], secret["match_start"]
+        return F.struct(
+            start.alias("start"),
+            F.array_position(F.lit([*PATTERN_KINDS, LEARNED_KIND]), kind).alias("rank"),
+            F.concat_ws(":", kind, start, secret["stop"]).alias("span"),
+        )
+
     def listed(secrets: Column) -> Column:
-        each = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"]))
-        return F.array_join(each, ",")
+        return F.array_join(F.sort_array(F.transform(secrets, entry))["span"], ",")
 
     return find_secrets(docs, learn_formats(docs)).select(
         "doc_id",

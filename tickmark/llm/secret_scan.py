@@ -45,17 +45,22 @@ _PATTERNS = {
 PATTERN_KINDS = tuple(_PATTERNS)
 LEARNED_KIND = "learned"
 
-_SECRETS = "array<struct<kind: string, start: long, stop: long, format: string, log_odds: double>>"
+_SECRETS = """array<struct<kind: string, start: long, stop: long, format: string, log_odds: double,
+    match_start: long>>"""
 
 
 class Secret(NamedTuple):
-    """A span in code points, the likeliest format that accepts it, if any, and its log-odds."""
+    """A span in code points, the likeliest format that accepts it, if any, and its log-odds.
+
+    The whole match begins at `match_start`: at the name of an assigned value, and else at `start`.
+    """
 
     kind: str
     start: int
     stop: int
     format: str | None
     log_odds: float | None
+    match_start: int
 
 
 class Format(NamedTuple):
@@ -130,7 +135,7 @@ def learn_formats(
 
 
 def find_secrets(docs: DataFrame, formats: Formats) -> DataFrame:
-    """Add or replace `secrets`: structs of `kind`, `start`, `stop`, `format` and `log_odds`.
+    """Add or replace `secrets`: structs with the fields of a `Secret`.
 
     They are ordered by start, then by kind: `assign`, `access`, `hex`, `learned`. Spans of
     different kinds may overlap. Those of the patterns always stay. A token that they do not cover
@@ -176,9 +181,9 @@ def _drawn_evenly(labelled: DataFrame, count: int) -> dict[str, list[str]]:
     return examples
 
 
-def _pattern_spans(text: str) -> list[tuple[str, int, int]]:
+def _matched(text: str, formats: Formats) -> list[Secret]:
     return [
-        (kind, *match.span(1))
+        Secret(kind, *match.span(1), *formats.best(match[1]), match.start())
         for kind, (pattern, least) in _PATTERNS.items()
         for match in pattern.finditer(text)
         if len(match[1]) >= least
@@ -196,15 +201,14 @@ def _learned(
             continue
         name, log_odds = formats.best(token[0])
         if name is not None:
-            yield Secret(LEARNED_KIND, start, stop, name, log_odds)
+            yield Secret(LEARNED_KIND, start, stop, name, log_odds, start)
         elif not _PART.fullmatch(token[0]):
             yield from _learned(_PART.finditer(token.string, start, stop), covered, formats)
 
 
 def _scan(text: str, formats: Formats) -> list[Secret]:
-    spans = _pattern_spans(text)
-    found = [Secret(kind, start, end, *formats.best(text[start:end])) for kind, start, end in spans]
+    found = _matched(text, formats)
     runs = re.finditer(f"(?<!{_CHARACTER}){_CHARACTER}{{{formats.min_length},}}", text)
     tokens = (token for run in runs for token in _TOKEN.finditer(text, *run.span()))
-    found += _learned(tokens, merged(span[1:] for span in spans), formats)
+    found += _learned(tokens, merged((each.start, each.stop) for each in found), formats)
     return sorted(found, key=lambda secret: secret.start)
