@@ -215,3 +215,11 @@ def test_late_and_repeated_updates_never_undo_newer_ones(stressed, raw, tmp_path
         ("ledger", 4, "Unknown Invoice", "Alder"),
     }
     assert tuples(table.quarantine.read(), "update_id") == {(9,)}
+
+
+def test_a_large_opening_ledger_is_written_once(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    opening = frame(session, "receivables", [{"invoice_number": f"AR-{n}"} for n in range(500)])
+    LedgerTable(session, str(tmp_path)).open(opening)
+    assert spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path)).count() == 500

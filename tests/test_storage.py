@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import tuples
 from tickmark import storage
 from tickmark.plans.frames import constant_rows
+from tickmark.plans.sieve import sieve
 from tickmark.plans.staging import distil, materialize, release, run_together, staging_scope
 from tickmark.sources.keyed_table import KeyedTable
 from tickmark.sources.sinks import FORMATS, write_dated, write_table
@@ -155,3 +156,27 @@ def test_merging_ten_rows_reads_only_their_part_of_the_stored_table(spark, tmp_p
         file.write_text("Spoilt on purpose, so that reading it would fail.")
     later = session.range(10).selectExpr("id AS key", "int(id % 3) AS turn")
     assert tuples(table.merge(later, ["turn"])) == {(2, 2), (5, 2), (8, 2)}
+
+
+def test_a_sieve_passes_every_match_and_few_other_rows(stressed):
+    rows = stressed.range(20_000).selectExpr("nullif(string(id), '0') AS key", "id AS serial")
+    passed, rest = map(tuples, sieve(rows, rows.where("serial % 10 = 0"), ["key"]))
+    assert len(passed) + len(rest) == 20_000 and passed | rest == tuples(rows)
+    assert all(serial % 10 for _, serial in rest) and len(passed) < 2_500
+
+
+def test_reading_does_not_shuffle_the_rows_of_unchanged_keys(spark, tmp_path):
+    def shuffled(plan) -> int:
+        own = plan.metrics().get("shuffleRecordsWritten")
+        children = (plan.children().apply(at) for at in range(plan.children().size()))
+        return (own.get().value() if own.isDefined() else 0) + sum(map(shuffled, children))
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    table = KeyedTable(session, str(tmp_path), "key bigint, turn int", ["key"])
+    table.commit(session.range(20_000).selectExpr("id AS key", "1 AS turn"))
+    table.commit(session.range(0, 20_000, 40).selectExpr("id AS key", "2 AS turn"))
+    rows = table.read()
+    assert sorted(rows.collect()) == [(key, 1 if key % 40 else 2) for key in range(20_000)]
+    assert 0 < shuffled(rows._jdf.queryExecution().executedPlan()) < 4_000

@@ -105,5 +105,6 @@ class RemediationTracker:
                 F.coalesce("first_seen", today).alias("first_seen"),
                 F.when(is_found, today).otherwise(F.col("last_seen")).alias("last_seen"),
                 F.when(~is_found, today).alias("resolved_on"),
-            )
+            ),
+            split=False,
         )

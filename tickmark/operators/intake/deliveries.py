@@ -131,7 +131,7 @@ class Quarantine:
 
         by_dataset = translated("dataset", {layout.dataset: advice(layout) for layout in LAYOUTS})
         refused = judged.where(~is_accepted()).withColumn("advice", by_dataset)
-        self._table.commit(refused, version)
+        self._table.commit(refused, version, split=False)
 
     def read(self) -> DataFrame:
         """Return all deliveries refused so far."""

@@ -73,7 +73,8 @@ class LedgerTable:
                 "origin_id": F.col("row_id"),
             }
         )
-        self._rows.commit(rows)
+        # Any update is newer than these rows, so no merge has to find them by key.
+        self._rows.commit(rows, split=False)
 
     def merge(self, updates: DataFrame) -> DataFrame:
         """Insert, replace or delete each invoice whose latest update is newer than its stored row.

@@ -36,7 +36,8 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _is_broadcast_size(frame: DataFrame) -> bool:
+def is_broadcast_size(frame: DataFrame) -> bool:
+    """Tell whether Spark would plan to broadcast a frame in a join."""
     return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
@@ -53,7 +54,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     There can be at most two of those per partition, which bounds what is fetched. They are found
     in a small probe, which decides only how work is spread and never what is computed.
     """
-    if _is_broadcast_size(rows):
+    if is_broadcast_size(rows):
         return None
     threshold = hot_key_rows(rows.sparkSession)
     most_keys = 2 * _shuffle_partitions(rows.sparkSession)
@@ -84,7 +85,7 @@ def lookup(
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join would return the copies that salting makes")
-    ways = None if _is_broadcast_size(table) else _salts_per_key(rows, keys)
+    ways = None if is_broadcast_size(table) else _salts_per_key(rows, keys)
     if ways is None:
         return _join(rows, table, keys, how, match_nulls)
     # The salt is a hash, not a random number, so a retried task sends each row to the same place.

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tickmark import storage
 from tickmark.plans.frames import constant_rows, union_all
+from tickmark.plans.sieve import sieve
 from tickmark.plans.skew import estimated_bytes, lookup
 
 _VERSION = "_version"
@@ -73,18 +74,21 @@ class KeyedTable:
             outdated.append(F.struct(*order) <= F.struct(*(f"_held.{name}" for name in order)))
         return rows.join(held, outdated, "anti")
 
-    def commit(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+    def commit(
+        self, rows: DataFrame, version: int | None = None, *, split: bool = True
+    ) -> DataFrame:
         """Replace the rows of the given keys, and return the committed rows as stored.
 
         A stream passes its batch number as the version, so a replayed batch rewrites its own
-        commit instead of adding one.
+        commit instead of adding one. To `split` a large commit into slots takes a shuffle and a
+        second copy, which pays only for rows that `unseen` will have to read.
         """
         version = self.next_version() if version is None else version
         typed = rows.select(*(F.col(each.name).cast(each.dataType) for each in self.schema))
         self._write(typed, self._commit_folder(version))
         committed = self._layer(self._commit_folder(version))
         span = self._span_before(version + 1)
-        if len(span) > 1 or self._slots_for([committed]) > 1:
+        if len(span) > 1 or (split and self._slots_for([committed]) > 1):
             earlier = self._folders(range(span.start, version))
             self._write_snapshot([*map(self._layer, earlier), committed], span)
         return committed
@@ -150,12 +154,14 @@ class KeyedTable:
         *older, newest = [rows.withColumn(_VERSION, F.lit(at)) for at, rows in enumerate(layers)]
         if not older:
             return layers[0]
-        # Only keys that changed after the first layer are aggregated, and those are usually few.
-        changed = union_all([*older[1:], newest]).groupBy(*self.keys)
-        standing = self._lookup(
-            union_all(older), changed.agg(F.max(_VERSION).alias("_last")), "left"
-        ).where(F.isnull("_last") | (F.col(_VERSION) == F.col("_last")))
-        return standing.select(*self.schema.names).unionByName(layers[-1])
+        # Few keys usually change after the first layer, and the rows of the rest need no shuffle.
+        changed = union_all([*older[1:], newest])
+        contested, untouched = sieve(older[0], changed, self.keys)
+        last = changed.groupBy(*self.keys).agg(F.max(_VERSION).alias("_last"))
+        standing = self._lookup(union_all([contested, *older[1:]]), last, "left").where(
+            F.isnull("_last") | (F.col(_VERSION) == F.col("_last"))
+        )
+        return union_all(rows.select(*self.schema.names) for rows in (untouched, standing, newest))
 
     def _lookup(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
         return lookup(rows, table, self.keys, how, spread_by=self._spread_by, match_nulls=True)
