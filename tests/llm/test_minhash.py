@@ -10,11 +10,13 @@ import pytest
 
 from tests.builders import tuples
 from tests.llm.corpus import documents, prose, with_clashing_columns
+from tickmark.llm import minhash
 from tickmark.llm.arrays import concatenated
 from tickmark.llm.minhash import MinHashSettings, similar_classes
 from tickmark.llm.queries import similar_documents
 from tickmark.llm.shingles import shingle_sets, signature, word_hashes
 from tickmark.llm.tables import read_table
+from tickmark.llm.tasks import map_groups
 
 
 def plain_set(text: str | None, width: int) -> set:
@@ -88,6 +90,23 @@ def test_every_pair_on_the_threshold_is_linked_and_none_below(spark):
     assert tuples(dropped, "doc_id", "component_id") == {(n + 1, n) for n in range(0, 1200, 4)}
 
 
+def test_a_crowd_around_one_passage_leaves_the_merge_in_few_rows(spark, monkeypatch):
+    chance, passage = random.Random(0), [f"shared{at}" for at in range(60)]
+    vocabulary = [f"word{at}" for at in range(300)]
+    texts = [" ".join(passage + chance.sample(vocabulary, 3 + n % 40)) for n in range(800)]
+    made = []
+
+    def counted(*arguments):
+        rows = map_groups(*arguments)
+        made.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(minhash, "map_groups", counted)
+    classes = similar_classes(documents(spark, texts), MinHashSettings(1))
+    assert tuples(classes) == plain_classes(dict(enumerate(texts)), 1)
+    assert max(made) < 5 * len(texts)
+
+
 def test_words_have_equal_hashes_exactly_if_they_are_equal():
     chance = random.Random(0)
     texts = [bytes(chance.choices(b"ab\0\xff \n", [60, 3, 3, 1, 1, 1], k=n)) for n in range(300)]

@@ -5,9 +5,10 @@
    least a threshold number of these lists, and so in one of the shortest few of either, its
    *prefix*. Only prefix postings are merged; the long lists are skipped, and the count is completed
    from the signatures (Sarawagi and Kirpal, "Efficient set joins on similarity predicates", 2004).
-3. Sets that reach the threshold with the same centre, the most typical set of their lists, form a
-   *clan*. The merge skips all pairs within a clan, which would turn up in list after list, and the
-   sets whose size rules them out. A long list is cut into bounded tiles.
+3. Sets that reach the threshold with the same centre, the most typical set of a list, form a
+   *clan*, the largest that is open to them. The merge skips all pairs within a clan, which would
+   turn up in list after list, and the sets whose size rules them out. A long list is cut into
+   bounded tiles.
 4. Pairs that reach the threshold, across clans or within one, are confirmed on their full sets.
    These travel in *blocks*, not pair by pair, and only a spanning forest of the links leaves a
    task. In a large clan, the sets that are confirmed with the centre need not meet each other, so a
@@ -175,16 +176,31 @@ def _prefix_postings(sets: DataFrame, settings: MinHashSettings) -> DataFrame:
 def _in_clans_and_blocks(
     sets: DataFrame, postings: DataFrame, settings: MinHashSettings
 ) -> DataFrame:
-    """Give each posted set a `clan`, its commonest centre or else itself, and a `block` of that."""
-    centres = postings.groupBy("id").agg(F.mode("centre", deterministic=True).alias("centre"))
+    """Give each posted set a `clan` and a `block` of that.
+
+    Of the centres of its lists that a set reaches the threshold with, it joins the one that most
+    sets reach it with, and goes where that one goes. So a crowd and its fringe are not divided
+    between rivals, whose members would all want each other. Without such a centre, a set is alone.
+    """
+    centres = postings.groupBy("id").agg(F.collect_set("centre").alias("centres"))
     posted = materialize(sets.select("id", "key", "size", "sketch").join(centres, "id"))
+    offers = posted.withColumn("centre", F.explode("centres")).drop("centres")
     theirs = posted.selectExpr("id AS centre", "sketch AS theirs")
     is_kin = count_collisions(F.col("sketch"), F.col("theirs")) >= settings.match.collisions
-    members = materialize(
-        lookup(posted, theirs, ["centre"], "inner", spread_by="id")
-        .withColumn("clan", F.when(is_kin, F.col("centre")).otherwise(F.col("id")))
-        .drop("centre", "theirs")
+    judged = materialize(
+        lookup(offers, theirs, ["centre"], "inner", spread_by="id")
+        .withColumn("is_kin", is_kin)
+        .drop("theirs")
     )
+    votes = materialize(judged.groupBy("centre").agg(F.count_if("is_kin").alias("votes")))
+    best = F.max(F.when(F.col("is_kin"), F.struct("votes", "centre")))["centre"]
+    chosen = materialize(
+        lookup(judged, votes, ["centre"], "inner", spread_by="id")
+        .groupBy("id", "key", "size", "sketch")
+        .agg(F.coalesce(best, "id").alias("centre"))
+    )
+    onward = chosen.selectExpr("id AS centre", "centre AS clan")
+    members = lookup(chosen, onward, ["centre"], "inner", spread_by="id").drop("centre")
     sizes = F.count("*").alias("members"), F.ceil(F.sum(_load(settings))).alias("blocks")
     clans = materialize(members.groupBy("clan").agg(*sizes))
     return lookup(members, clans, ["clan"], "inner", spread_by="id").withColumn(
@@ -193,9 +209,21 @@ def _in_clans_and_blocks(
 
 
 def _wanted_blocks(postings: DataFrame, placed: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Merge the lists, and name for each `id` the other clans' blocks that it must be `met` by."""
-    entries = postings.join(placed.select("id", "clan"), "id")
-    lists = entries.selectExpr("id", "list AS group", "clan != centre AS is_stray")
+    """Merge the lists, and name for each `id` the other clans' blocks that it must be `met` by.
+
+    Only the sets outside a list's largest clan probe it, so a list of one clan needs no merge.
+    """
+    entries = materialize(postings.select("id", "list").join(placed.select("id", "clan"), "id"))
+    hosts = materialize(
+        entries.groupBy("list", "clan")
+        .count()
+        .groupBy("list")
+        .agg(F.max(F.struct("count", "clan"))["clan"].alias("host"), F.count("*").alias("clans"))
+        .where(F.col("clans") > 1)
+    )
+    lists = lookup(entries, hosts, ["list"], "inner", spread_by="id").selectExpr(
+        "id", "list AS group", "clan != host AS is_stray"
+    )
     tiles = _tiled(lists.withColumn("load", F.lit(1 / settings.tile_rows))).join(
         placed.select("id", "size", "sketch", "clan", "block"), "id"
     )
