@@ -10,9 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, passes_on_clashing_columns, prose, with_clashing_columns
+from tests.recording import recorded_plans
 from tickmark.llm.queries import repeated_passages
 from tickmark.llm.repeat_groups import repeat_groups, shared_passages
-from tickmark.llm.repeats import remove_repeats
+from tickmark.llm.repeats import _distinct_fragments, remove_repeats
 from tickmark.llm.suffix_array import Fragment, maximal_repeats
 from tickmark.llm.tables import read_table
 
@@ -197,6 +198,61 @@ def test_no_documents_and_clashing_columns(spark):
     assert passes_on_clashing_columns(remove_repeats(docs))
 
 
+@pytest.mark.parametrize("operator", [remove_repeats, shared_passages])
+def test_the_texts_are_shuffled_once(stressed, operator):
+    docs = documents(stressed, [f"{prose(n, 20)} {prose(0, 300)}" for n in (1, 2)])
+    with recorded_plans() as plans:
+        assert len(operator(docs).collect()) == 2
+    shuffled = re.findall(r"\) Exchange\nInput .*", "".join(plans))
+    whole_texts = [row for row in shuffled if re.search("(data|row)#", row) and "anchor" not in row]
+    assert len(whole_texts) == 1
+
+
+def test_a_fragment_that_is_alone_in_its_bucket_is_not_fetched(spark, monkeypatch):
+    fetched = []
+
+    def counted(*arguments):
+        fragments = _distinct_fragments(*arguments)
+        fetched.append(fragments.count())
+        return fragments
+
+    monkeypatch.setattr("tickmark.llm.repeats._distinct_fragments", counted)
+    assert_removes_like_brute_force(spark, list(enumerate([prose(0, 300)] * 3)), 400)
+    assert fetched == [0]
+
+
+def test_a_row_that_is_given_very_often_is_not_stored_in_one_bucket(stressed):
+    rows = [*[(None, prose(0, 100))] * 9, (1, f"<{prose(0, 100)}>"), (1, None), (2, "")]
+    with recorded_plans() as plans:
+        assert_removes_like_brute_force(stressed, rows, 400)
+    assert "Bucketed: true" not in "".join(plans)
+
+
+def test_dealing_out_hot_anchors_changes_nothing(stressed, monkeypatch):
+    monkeypatch.setattr("tickmark.llm.repeats._PROBED_SHARE", 1.0)
+    texts = {n: f"{prose(n, 5)} {prose(0, 80)} {prose(10 + n % 3, 20)}" for n in range(1, 7)}
+    with recorded_plans() as plans:
+        assert_removes_like_brute_force(stressed, list(texts.items()), 400)
+    assert "hashpartitioning(dealt" in "".join(plans)
+    found = shared_passages(documents(stressed, list(texts.items()))).collect()
+    expected = passages_by_brute_force(texts, 50)
+    assert described({row.key.doc_id: row.passages for row in found}) == expected
+
+
+def test_a_passage_is_lengthened_at_one_end_after_the_other_is_found(spark):
+    common, before, after = prose(0, 1_500), prose(1, 60), prose(2, 60)
+    texts = [common, *(f"{n} {before} {common} {n}" for n in (1, 2))]
+    texts += [f"{n} {common} {after} {n}" for n in (3, 4)]
+    found = shared_passages(documents(spark, texts)).collect()
+    expected = passages_by_brute_force(dict(enumerate(texts)), 50)
+    assert described({row.key.doc_id: row.passages for row in found}) == expected
+
+
+def test_columns_without_a_type_are_passed_on(spark):
+    docs = spark.range(2).selectExpr("NULL AS doc_id", "NULL AS text", "id AS `a.b, c`")
+    assert sorted(row[2:] for row in remove_repeats(docs).collect()) == [(0, [], b""), (1, [], b"")]
+
+
 def test_the_query_agrees_with_brute_force(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents").collect()
     expected = [

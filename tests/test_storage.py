@@ -10,10 +10,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import tuples
+from tests.recording import recorded_plans
 from tickmark import storage
 from tickmark.plans.frames import constant_rows
 from tickmark.plans.sieve import sieve
-from tickmark.plans.staging import distil, materialize, release, run_together, staging_scope
+from tickmark.plans.staging import (
+    distil,
+    materialize,
+    materialize_by,
+    release,
+    run_together,
+    staging_scope,
+)
 from tickmark.sources.keyed_table import KeyedTable
 from tickmark.sources.sinks import FORMATS, write_dated, write_table
 
@@ -180,3 +188,21 @@ def test_reading_does_not_shuffle_the_rows_of_unchanged_keys(spark, tmp_path):
     rows = table.read()
     assert sorted(rows.collect()) == [(key, 1 if key % 40 else 2) for key in range(20_000)]
     assert 0 < shuffled(rows._jdf.queryExecution().executedPlan()) < 4_000
+
+
+@pytest.mark.parametrize("keys", [[], [None, None, 1, 1, *range(2, 20)]])
+def test_a_table_stored_by_key_is_joined_where_it_lies(spark, tmp_path, keys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path / "audit [2026] 100%"))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = constant_rows(session, enumerate(keys), "number long, key long")
+    with staging_scope(session):
+        stored = materialize_by(rows, "key")
+        with recorded_plans() as plans:
+            joined = tuples(stored.join(session.range(9).toDF("key"), "key", "left"))
+        assert joined == {(key, number) for number, key in enumerate(keys)}
+        assert plans[0].count(") Exchange") == 1
+        assert not session.catalog.listTables(pattern="tickmark_*")
+        release(stored)
+        assert not list(tmp_path.rglob("*.parquet"))

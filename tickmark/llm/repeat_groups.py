repeated_passages: stop sending text through repeated shuffles

Symptom: The search for repeats shuffled almost twelve times as much as it read.
Evidence: On 0.51 GB, about 2,830 of 5,993 shuffled MB were whole texts, sent again for each of eight joins; fragments and flanks, many of which needed no comparison, added 1,190 MB.
Fix: Each search stores its texts once in buckets by document and sends requests to them. Lone fragments and finished ends of a repeat fetch no text, and recurring anchors are found in one shuffle without staging all places.
Effect: at 0.6 GB of input CPU 1050 -> 1199 s, shuffle 5.33 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 6.71 -> 7.27 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 237 -> 170 MB; at 6 GB of input CPU 5884 -> 4924 s, shuffle 63.78 -> 42.01 GB, spill 0.00 -> 0.00 GB, read 69.34 -> 74.94 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 472 -> 403 MB; with hot keys, at 0.6 GB of input CPU 692 -> 848 s, shuffle 1.92 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 2.62 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 269 -> 109 MB.

@@ -120,13 +120,18 @@ def _chains(only_shared: bool, stretches: pa.Table) -> Iterator[np.ndarray]:
 
 
 def _lengthened(places: DataFrame, texts: DataFrame, unit: Unit) -> DataFrame:
-    """Extend open repeats by what all their places agree on, as the least and greatest flank do."""
+    """Extend open repeats by what all their places agree on, as the least and greatest flank do.
+
+    An end at which they were seen to differ is final, and its flanks are not fetched again.
+    """
     finished, reach, any_open = [], _FIRST_REACH, True
     extremes = [pick(side) for side in ("back", "on") for pick in (F.min, F.max)]
+    places = places.withColumns({"goes_back": F.lit(True), "goes_on": F.lit(True)})
+    ends = F.expr("if(goes_back, start, NULL) AS start"), F.expr("if(goes_on, stop, NULL) AS stop")
     while any_open:
         finished.append(places.where("NOT is_open"))
         places = places.where("is_open")
-        wanted = places.groupBy("id").agg(F.collect_list(F.struct("repeat_id", "start", "stop")))
+        wanted = places.groupBy("id").agg(F.collect_list(F.struct("repeat_id", *ends)))
         sources = texts.select("id", "data").join(wanted, "id").drop("id")
         schema = "repeat_id long, back binary, on binary"
         flanks = flat_map_slices(sources, partial(_flanks, reach, unit), schema)
@@ -136,6 +141,7 @@ def _lengthened(places: DataFrame, texts: DataFrame, unit: Unit) -> DataFrame:
             lookup(places, gains, ["repeat_id"], spread_by="id").selectExpr(
                 *("id", "start - gain.back AS start", "stop + gain.on AS stop", "gain.repeat_id"),
                 *("n_places", f"greatest(gain.back, gain.on) = {reach} AS is_open"),
+                *(f"gain.{side} = {reach} AS goes_{side}" for side in ("back", "on")),
             ),
             any_open=F.bool_or("is_open"),
         )
@@ -144,11 +150,14 @@ def _lengthened(places: DataFrame, texts: DataFrame, unit: Unit) -> DataFrame:
 
 
 def _flanks(reach: int, unit: Unit, texts: pa.Array, places: pa.ListArray) -> Iterator[tuple]:
-    """Give what lies before each place, read backwards, and after it, up to `reach` bytes each."""
+    """Give what lies before each place, read backwards, and after it, up to `reach` bytes each.
+
+    An end that is null has an empty flank.
+    """
     data, bounds = unit.encode(texts)
     first, last = (np.repeat(ends, places.value_lengths()) for ends in (bounds[:-1], bounds[1:]))
     repeat_ids, starts, stops = places.flatten().flatten()
-    starts, stops = first + starts, first + stops
+    starts, stops = first + starts.fill_null(0), first + stops.fill_null(len(data))
     earliest, latest = np.maximum(starts - reach, first), np.minimum(stops + reach, last)
     count = BATCH_BYTES // reach + 1
     for part in (slice(begin, begin + count) for begin in range(0, len(starts), count)):

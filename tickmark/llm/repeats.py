@@ -8,7 +8,10 @@ first `min_length` symbols, their *window*, have to meet. The symbols are bytes,
 2. Only hashes are shuffled to find the anchors that recur. The text of each distinct fragment with
    such an anchor is then fetched once, however many copies it has.
 3. The fragments of an anchor form a bucket, whose enhanced suffix array is scanned for maximal
-   repeats. These are handed back to every place where the fragment stands.
+   repeats. These are handed back to every place where the fragment stands. A fragment that has its
+   bucket to itself is compared with nothing, so its text is not fetched.
+
+The texts are shuffled once and stored by id. Each step that needs them sends its requests there.
 
 A bucket of more than `bucket_limit` distinct fragments is cut again with longer anchors, and in the
 end with whole windows, which leaves one fragment per bucket. That changes no removed byte.
@@ -24,7 +27,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -33,10 +36,12 @@ from tickmark.llm.rows import document_key, one_per_key, packed, text_of, unpack
 from tickmark.llm.shingles import word_hashes
 from tickmark.llm.suffix_array import Fragment, defining_repeats, maximal_repeats
 from tickmark.llm.tasks import map_rows, map_slices, per_value
-from tickmark.plans.skew import lookup
+from tickmark.plans.frames import union_all
+from tickmark.plans.skew import find_hot_keys, hot_key_rows, lookup
 from tickmark.plans.staging import (
     distil,
     materialize,
+    materialize_by,
     materialize_counted,
     release,
     shuffles_released,
@@ -48,6 +53,7 @@ SHIFT = 0x9E3779B97F4A7C15
 
 _MOST_WINDOWS_PER_FRAGMENT = 256
 _NARROWING = 16
+_PROBED_SHARE = 0.01
 _STRETCH = "struct<layout: long, n_places: long, is_open_before: boolean, is_open_after: boolean>"
 
 
@@ -121,9 +127,8 @@ def repeated_stretches(docs: DataFrame, search: Search) -> tuple[DataFrame, Data
     )
     places = _recurring_places(texts.drop("key"), search.width, search)
     distinct = one_per_key(texts.select("id", "key", "data"), "id", F.lit(0))
-    touched = materialize(distinct.join(places.select("id").distinct(), "id", "semi"))
-    found = _found_at(places, touched, search.width, search)
-    return found.select("id", "start", "stop", "repeat.*"), touched
+    touched = materialize_by(distinct.join(places.select("id").distinct(), "id", "semi"), "id")
+    return _found(places, touched, search).select("id", "start", "stop", "repeat.*"), touched
 
 
 def remove_repeats(
@@ -137,20 +142,24 @@ def remove_repeats(
     A null or empty text keeps no bytes and loses none, a very long one is searched whole, and no
     rows give no rows.
     """
+    search = Search(min_length, bucket_limit, BYTES, names_repeats=False)
+    width, data = search.width, text_of("row.text").cast("binary")
+    rows = packed(docs, id=document_key())
 
     def spans() -> DataFrame:
-        search = Search(min_length, bucket_limit, BYTES, names_repeats=False)
-        texts, width = _texts(docs), search.width
-        distinct = one_per_key(texts.select("id", "data"), "id", F.lit(0))
-        found = _found_at(_recurring_places(texts, width, search), distinct, width, search)
+        distinct = one_per_key(rows.select("id", data.alias("data")), "id", F.lit(0))
+        found = _found(_recurring_places(_texts(docs), width, search), distinct, search)
         return found.groupBy("id").agg(F.collect_set(F.array("start", "stop")).alias("spans"))
 
     with shuffles_released(docs.sparkSession):
+        # The copies of a row would share a stored bucket, which unlike a shuffle cannot be split.
+        if find_hot_keys(docs, ["doc_id"]) is None:
+            rows = materialize_by(rows, "id")
         repeated = distil(docs.sparkSession, spans)
-    marked = packed(docs, id=document_key()).join(repeated, "id", "left")
-    data = text_of("row.text").cast("binary")
-    cut = per_value(_cut_out, f"removed {SPANS}, kept binary", data, F.col("spans"))
-    return unpacked(marked, removed=cut["removed"], kept=cut["kept"])
+    marked = rows.join(repeated, "id", "left")
+    to_cut = F.nvl2("spans", data, F.lit(b""))
+    cut = per_value(_cut_out, f"removed {SPANS}, kept binary", to_cut, F.col("spans"))
+    return unpacked(marked, removed=cut["removed"], kept=F.nvl2("spans", cut["kept"], data))
 
 
 def _cut_out(data: bytes, spans: list[list[int]] | None) -> tuple[list, bytes]:
@@ -167,10 +176,21 @@ def _texts(docs: DataFrame) -> DataFrame:
     )
 
 
+def _found(recurring: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
+    """Find the repeats at all `_recurring_places`."""
+    whole = recurring.where("is_whole").selectExpr("*", "0L AS start", "size AS stop")
+    others = recurring.where("NOT is_whole").drop("repeat")
+    return _found_at(others, texts, search.width, search).union(_in_texts(whole, search))
+
+
 def _found_at(places: DataFrame, texts: DataFrame, width: int, search: Search) -> DataFrame:
     """Find the repeats at some places of distinct texts: `id`, `repeat`, `start` and `stop`."""
     found = _scanned_buckets(places, texts, width, search) if width > 1 else _copied(places, search)
-    placed = lookup(places, found, ["fragment"], "inner", spread_by="id")
+    return _in_texts(lookup(places, found, ["fragment"], "inner", spread_by="id"), search)
+
+
+def _in_texts(placed: DataFrame, search: Search) -> DataFrame:
+    """Count `start` and `stop` from the beginning of the text, not of the fragment."""
     period = F.col("size") - search.window_bytes + search.unit.step
     last = F.col("offset") + (F.col("times") - 1) * period
     if search.names_repeats:
@@ -194,7 +214,7 @@ def _scanned_buckets(places: DataFrame, texts: DataFrame, width: int, search: Se
         encoded = search._replace(unit=Unit(concatenated, search.unit.step))
         # All windows of a fragment overlap in its anchor, so their union is a single span.
         within = (
-            _found_at(_places(as_texts, finer, encoded), as_texts, finer, encoded)
+            _found_at(materialize(_places(as_texts, finer, encoded)), as_texts, finer, encoded)
             .groupBy("id", "repeat")
             .agg(F.min("start"), F.max("stop"))
         )
@@ -207,8 +227,7 @@ def _scanned_buckets(places: DataFrame, texts: DataFrame, width: int, search: Se
 
 def _copied(places: DataFrame, search: Search) -> DataFrame:
     """Treat the buckets that hold a single window, which is their repeat if it has copies."""
-    stretch = F.struct("layout", "copies", F.lit(True), F.lit(True)).cast(_STRETCH)
-    repeat = F.when(F.lit(search.names_repeats), stretch).alias("repeat")
+    repeat = _whole_fragment(F.col("copies"), F.col("layout"), search)
     return (
         places.groupBy("fragment", "size")
         .agg(*_totals())
@@ -217,19 +236,44 @@ def _copied(places: DataFrame, search: Search) -> DataFrame:
     )
 
 
-def _totals() -> tuple[Column, Column]:
-    wrapped = f"pmod(sum(CAST(layout AS decimal(27))) + {2**63}, {2**64}) - {2**63}"
-    return F.sum("copies").alias("copies"), F.expr(f"bigint({wrapped}) AS layout")
+def _whole_fragment(copies: Column, layout: Column, search: Search) -> Column:
+    stretch = F.struct(layout, copies, F.lit(True), F.lit(True)).cast(_STRETCH)
+    return F.when(F.lit(search.names_repeats), stretch).alias("repeat")
+
+
+def _totals(over: str = "") -> tuple[Column, Column]:
+    wrapped = f"pmod(sum(CAST(layout AS decimal(27))) {over} + {2**63}, {2**64}) - {2**63}"
+    return F.expr(f"sum(copies) {over} AS copies"), F.expr(f"bigint({wrapped}) AS layout")
 
 
 def _recurring_places(texts: DataFrame, width: int, search: Search) -> DataFrame:
-    """Give the places of the fragments whose anchor is found again."""
-    cuts = _places(texts, width, search)
-    totals = cuts.groupBy("anchor").agg(F.sum("copies").alias("copies"))
-    recurring = totals.where(F.col("copies") > 1).select("anchor")
-    places = materialize(lookup(cuts, recurring, ["anchor"], "semi", spread_by="id"))
-    release(cuts)
-    return places
+    """Give the places of the fragments whose anchor is found again.
+
+    If all of an anchor's places hold the same fragment, it `is_whole` and is their one `repeat`.
+    The places of a hot anchor are all kept, and so can be dealt out instead of brought together.
+    """
+    cuts, hot = _places(texts, width, search), _hot_anchors(texts, width, search)
+    is_hot, key = F.col("anchor").isin(hot), "dealt" if hot else "anchor"
+    dealt = F.when(is_hot, F.xxhash64("id", "offset")).otherwise(F.col("anchor"))
+    bucket = Window.partitionBy(key)
+    is_whole = ~is_hot & (F.min("fragment").over(bucket) == F.max("fragment").over(bucket))
+    repeat = _whole_fragment(*_totals(f"OVER (PARTITION BY {key})"), search)
+    return materialize(
+        cuts.withColumn("dealt", dealt)
+        .withColumn("recurs", is_hot | (F.sum("copies").over(bucket) > 1))
+        .where("recurs")
+        .select(*cuts.columns, is_whole.alias("is_whole"), repeat)
+    )
+
+
+def _hot_anchors(texts: DataFrame, width: int, search: Search) -> list[int]:
+    """Probe some of the texts for hot anchors. That decides how work is spread, not its result."""
+    spark = texts.sparkSession
+    counts = _places(texts.sample(_PROBED_SHARE, seed=0), width, search).groupBy("anchor").count()
+    large = counts.where(F.col("count") > hot_key_rows(spark) * _PROBED_SHARE)
+    # No more than this many can each fill half a shuffle partition.
+    most = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return [row.anchor for row in large.orderBy(F.desc("count")).take(most)]
 
 
 def _places(texts: DataFrame, width: int, search: Search) -> DataFrame:
@@ -241,7 +285,7 @@ def _places(texts: DataFrame, width: int, search: Search) -> DataFrame:
         f"id {texts.schema['id'].dataType.simpleString()}, copies long, layout long, times long, "
         "offset long, size long, lead long, anchor long, fragment binary"
     )
-    return materialize(map_slices(texts, partial(_cut, width, search), schema))
+    return map_slices(texts, partial(_cut, width, search), schema)
 
 
 def _cut(width: int, search: Search, texts: pa.Array, *columns: pa.Array) -> tuple:

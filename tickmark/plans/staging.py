@@ -7,7 +7,7 @@ columns, and because Spark then plans later joins from its true size.
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
 from weakref import WeakKeyDictionary
@@ -23,6 +23,7 @@ _lasting_scratch: dict[str, ScratchFolder] = {}
 _staged: WeakKeyDictionary[DataFrame, tuple[ScratchFolder, str]] = WeakKeyDictionary()
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def _scratch(spark: SparkSession) -> ScratchFolder:
@@ -60,6 +61,26 @@ def materialize(frame: DataFrame) -> DataFrame:
     return _store(frame, _scratch(frame.sparkSession))
 
 
+def materialize_by(frame: DataFrame, key: str) -> DataFrame:
+    """Materialize a frame in buckets of `key`, so that a join on it shuffles only the other side.
+
+    There is one bucket per shuffle partition. Spark reads buckets only from a named table, so the
+    files are entered in the catalog for as long as it takes to open them.
+    """
+    spark, name = frame.sparkSession, f"tickmark_{uuid.uuid4().hex}"
+    scratch, buckets = _scratch(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = frame.repartition(buckets, key).write.bucketBy(buckets, key)
+    # Unless a second file may be open, Spark sorts even the rows of a task that has one bucket.
+    with _setting(spark, _OPEN_WRITERS, "2"):
+        writer.saveAsTable(name, "parquet", path=scratch.full_path(name), __globPaths__=False)
+    try:
+        stored = spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+    _staged[stored] = scratch, name
+    return stored
+
+
 def distil(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what `build` returns, and discard everything that it staged on the way."""
     outer = _scratch(spark)
@@ -86,18 +107,22 @@ def release(*frames: DataFrame) -> None:
             scratch.discard(name)
 
 
-@contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark delete the shuffle files of each action in the block as soon as it has ended.
 
     Otherwise they fill the executors' disks until the next garbage collection happens to run.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    return _setting(spark, _SHUFFLE_CLEANUP, "true")
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(name, before)
 
 
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -85,6 +85,10 @@ class ScratchFolder:
         self._files.mkdirs(self._location)
         self._files.deleteOnExit(self._location)
 
+    def full_path(self, name: str) -> str:
+        """Give the absolute path of an entry, with its file system."""
+        return self._files.makeQualified(self._location.suffix(f"/{name}")).toString()
+
     def write(self, name: str, content: bytes) -> str:
         """Store a small file in the folder and return its full address."""
         location = self._files.makeQualified(self._location.suffix(f"/{name}"))
