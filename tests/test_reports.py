@@ -1,11 +1,13 @@
 """The reports and the command line, from CSV files to written tables."""
 
 import csv
+import re
 from pathlib import Path
 
 import pytest
 
 from tests.builders import AS_OF, arrow_table, days_ago, tuples, write_file
+from tests.recording import recorded_plans
 from tickmark import cli, reports
 from tickmark.reports import engagement
 from tickmark.sources.csv_export import CsvExport, CsvOptions
@@ -172,6 +174,20 @@ def test_an_engagement_redoes_a_report_whose_tables_or_settings_changed(spark, s
     assert set(output.glob("receivables/*/*.csv")) == aging
 
 
+def test_an_engagement_tests_each_export_once_and_reads_no_table_back(spark, sources, output):
+    # Made-up records without a user, entered twice, whose names span lines.
+    odd = [{"user_id": None, "name": 'a\r\n"b"\n', "mfa_enabled": None}] * 2
+    write_export(Path(sources["access"]), "access_records", odd)
+    with recorded_plans() as plans:
+        manifest = reports.run_engagement(spark, **sources, output=str(output), as_of=AS_OF)
+    assert "Scan csv" not in "".join(plans)
+    assert sum("explode(array(CASE" in plan for plan in plans) == len(sources)
+    assert sum(bool(re.search(r"\) AS residual_score#", plan)) for plan in plans) == 1
+    counts = {row[:2]: row[2] for row in tuples(manifest, "report", "table_name", "row_count")}
+    assert (counts["access", "all_users"], counts["access", "findings"]) == (2, 3)
+    assert counts == {key: len(read_csv_table(output.joinpath(*key))) for key in counts}
+
+
 def test_a_repeated_row_id_is_refused_before_any_table_is_written(spark, tmp_path, output):
     ledger = tmp_path / "ledger.csv"
     ledger.write_text("row_id,client,invoice,due,amount,status\n1,a,b,,5,Open\n1,a,c,,5,Paid\n")

@@ -33,9 +33,11 @@ def place_risks(scored: DataFrame) -> DataFrame:
         [*AXES, *priority_order()],
         "serial",
     )
-    occupancy = placed.groupBy(*AXES).agg(
+    counts = placed.groupBy(*AXES).agg(
         F.count("*").alias("cell_risks"), (F.min("serial") - 1).alias("earlier")
     )
+    # There is one row per cell at most, and it is used twice.
+    occupancy = constant_rows(scored.sparkSession, counts.collect(), counts.schema)
     score = F.col("likelihood") * F.col("impact")
     cells = zero_filled(all_cells(scored.sparkSession), occupancy).withColumns(
         {"inherent_score": score, "inherent_rating": rating(score)}

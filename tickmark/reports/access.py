@@ -14,9 +14,8 @@ from tickmark.sources.sinks import Tables, require_format, write_tables
 from tickmark.storage import require_writable
 
 
-def access_tables(records: DataFrame, as_of: Moment, policy: AccessPolicy) -> Tables:
+def access_tables(records: DataFrame, findings: DataFrame) -> Tables:
     """Define `all_users`, `findings` and `summary`."""
-    findings = all_findings(records, as_of, policy)
     return {
         "all_users": lambda: listing(records).toDF(*map(heading, records.columns)),
         "findings": lambda: findings,
@@ -42,6 +41,9 @@ def run_access_review(
     export = open_export(spark, source, ACCESS)
     require_writable(spark, output)
     with staging_scope(spark):
-        records, problems = load_checked(export, null_problems(ACCESS_KEY_COLUMNS))
-        tables = access_tables(records, as_of, policy)
+        checks = null_problems(ACCESS_KEY_COLUMNS)
+        records, findings, problems = load_checked(
+            export, checks, lambda rows: all_findings(rows, as_of, policy)
+        )
+        tables = access_tables(records, findings)
         return Report(write_tables(spark, tables, output, file_format), problems)

@@ -19,10 +19,9 @@ RATE_COLUMNS = ("tolerable_rate", "expected_rate", "sampling_risk")
 
 
 def change_tables(
-    log: DataFrame, plan: sample.SamplePlan, run_date: Moment, null_is_untested: bool = True
+    log: DataFrame, plan: sample.SamplePlan, exceptions: DataFrame, run_date: Moment
 ) -> Tables:
     """Define `full_change_log`, `exceptions`, `selected_sample`, `sample_evidence`, `summary`."""
-    exceptions = find_exceptions(log, null_is_untested=null_is_untested)
     return {
         "full_change_log": lambda: listing(log),
         "exceptions": lambda: exceptions,
@@ -64,9 +63,11 @@ def run_change_audit(
     require_writable(spark, output)
     with staging_scope(spark):
         checks = null_problems(CHANGE_KEY_COLUMNS) | date_problems(DATE_COLUMNS)
-        log, problems = load_checked(export, checks)
+        log, exceptions, problems = load_checked(
+            export, checks, lambda rows: find_exceptions(rows, null_is_untested=null_is_untested)
+        )
         plan = sample.plan_sample(log, sample_size, seed)
-        tables = change_tables(log, plan, run_date, null_is_untested)
+        tables = change_tables(log, plan, exceptions, run_date)
         report = Report(write_tables(spark, tables, output, file_format), problems)
     return report.with_sign_off("summary") if sign_off else report
 

@@ -93,7 +93,7 @@ def _deliver(
 
     def entry(table_name: str, table: WrittenTable) -> tuple:
         files = _files_of(spark, table.location)
-        return name, table_name, table.read().count(), table.location, made_from, files
+        return name, table_name, table.row_count, table.location, made_from, files
 
     _withdraw(spark, location, _RECEIPT)
     report = run(spark, export, f"{output}/{name}", as_of, file_format=file_format, **settings)

@@ -3,6 +3,8 @@
 from dataclasses import asdict
 from functools import partial
 
+from tickmark.operators.access.findings import all_findings
+from tickmark.operators.changes.exceptions import find_exceptions
 from tickmark.operators.changes.sample import SampleSize, plan_sample, require_size
 from tickmark.operators.engagement.exports import Exports
 from tickmark.operators.engagement.management import appendix, numbered_findings
@@ -52,10 +54,11 @@ def run_final_report(
                 partial(_management_tables, exports),
             ],
         )
+        records, log = exports.access_records, exports.change_log
         areas = {
-            "access": access_tables(exports.access_records, as_of, exports.policy),
-            "change": change_tables(exports.change_log, plan, as_of),
-            "risk": risk_tables(exports.risk_register, as_of),
+            "access": access_tables(records, all_findings(records, as_of, exports.policy)),
+            "change": change_tables(log, plan, find_exceptions(log), as_of),
+            "risk": risk_tables(exports.risk_register, exports.scored_risks, as_of),
             "receivables": aging_tables(items, as_of),
         }
         settings = {"as_of": as_of, **asdict(exports.policy)}

@@ -48,7 +48,7 @@ def run_aging_report(
     export = open_export(spark, source, LEDGER)
     with staging_scope(spark):
         checks = date_problems(["due_date"], parse_ledger_date) | balance_problems()
-        items, problems = load_checked(
+        _, items, problems = load_checked(
             export, checks, lambda rows: aged_open_items(clean(rows), as_of)
         )
         tables = aging_tables(items, as_of, concentration_pct)

@@ -12,7 +12,7 @@ from tickmark.operators.intake.profiles import Problems
 from tickmark.plans.staging import materialize, run_together
 from tickmark.sources.csv_export import CsvExport, Paths
 from tickmark.sources.layouts import Layout
-from tickmark.sources.sinks import WrittenTable, write_table
+from tickmark.sources.sinks import WrittenTable, write_counted
 
 logger = logging.getLogger(__name__)
 
@@ -38,7 +38,7 @@ class Report:
 
         def write(summary: WrittenTable) -> WrittenTable:
             sheet = sign_off_sheet(summary.read())
-            return write_table(sheet, f"{summary.location}_sign_off", summary.file_format)
+            return write_counted(sheet, f"{summary.location}_sign_off", summary.file_format)
 
         originals = [self.tables[name] for name in summaries]
         written = run_together(originals[0].spark, [partial(write, table) for table in originals])
@@ -52,24 +52,25 @@ def open_export(spark: SparkSession, source: Source, layout: Layout) -> CsvExpor
 
 
 def load_checked(
-    export: CsvExport, problems: Problems, prepare: Callable[[DataFrame], DataFrame] | None = None
-) -> tuple[DataFrame, dict[tuple[str, str], int]]:
-    """Load an export, or what `prepare` makes of its rows, and warn of their problems."""
+    export: CsvExport, problems: Problems, prepare: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame, dict[tuple[str, str], int]]:
+    """Return an export's rows, what `prepare` makes of them, and their problems, with a warning.
+
+    The prepared frame is stored for the tables to share, by the pass that counts the problems.
+    """
     tallies = {f"_{index}": F.count_if(test) for index, test in enumerate(problems.values())}
 
     def counted(rows: DataFrame) -> tuple[DataFrame, Iterable[int]]:
-        if prepare is None:
-            return rows, rows.agg(*tallies.values()).first()
         seen = Observation()
         watched = rows.observe(seen, *(tally.alias(name) for name, tally in tallies.items()))
         return materialize(prepare(watched)), map(seen.get.get, tallies)
 
-    _, (loaded, totals) = export.load(counted)
+    loaded, (prepared, totals) = export.load(counted)
     counts = dict(zip(problems, totals, strict=True))
     for (column, problem), count in counts.items():
         if count:
             logger.warning("%s is %s in %d rows", column, problem, count)
-    return loaded, counts
+    return loaded, prepared, counts
 
 
 def heading(column: str) -> str:

@@ -15,9 +15,8 @@ from tickmark.sources.sinks import Tables, require_format, write_tables
 from tickmark.storage import require_writable
 
 
-def risk_tables(register: DataFrame, as_of: Moment) -> Tables:
+def risk_tables(register: DataFrame, scored: DataFrame, as_of: Moment) -> Tables:
     """Define `scored_register`, `heat_map`, `exceptions` and `summary`."""
-    scored = score_risks(register)
     return {
         "scored_register": lambda: register_listing(rank_risks(scored)),
         "heat_map": lambda: place_risks(scored),
@@ -42,7 +41,7 @@ def run_risk_assessment(
     require_writable(spark, output)
     with staging_scope(spark):
         checks = score_problems() | date_problems(["mitigation_due_date"])
-        register, problems = load_checked(export, checks)
-        tables = risk_tables(register, as_of)
+        register, scored, problems = load_checked(export, checks, score_risks)
+        tables = risk_tables(register, scored, as_of)
         report = Report(write_tables(spark, tables, output, file_format), problems)
     return report.with_sign_off("summary") if sign_off else report

@@ -1,10 +1,10 @@
 """Tables that a run writes whole: report tables and dated evidence."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -40,6 +40,7 @@ class WrittenTable:
     location: str
     file_format: str
     schema: StructType
+    row_count: int | None = None
 
     def read(self) -> DataFrame:
         """Read the table back from storage."""
@@ -62,13 +63,20 @@ def write_table(frame: DataFrame, location: str, file_format: str = "parquet") -
     return WrittenTable(frame.sparkSession, location, file_format, frame.schema)
 
 
+def write_counted(frame: DataFrame, location: str, file_format: str = "parquet") -> WrittenTable:
+    """Write a table and take its `row_count` in the same pass."""
+    seen = Observation()
+    table = write_table(frame.observe(seen, F.count("*").alias("rows")), location, file_format)
+    return replace(table, row_count=seen.get["rows"])
+
+
 def write_tables(
     spark: SparkSession, tables: Tables, output: str, file_format: str = "parquet"
 ) -> dict[str, WrittenTable]:
     """Build and write named tables side by side, each in place of any earlier one."""
 
     def write(name: str) -> WrittenTable:
-        return write_table(tables[name](), f"{output}/{name}", file_format)
+        return write_counted(tables[name](), f"{output}/{name}", file_format)
 
     written = run_together(spark, [partial(write, name) for name in tables])
     return dict(zip(tables, written, strict=True))
