@@ -6,6 +6,7 @@ from math import ceil, comb
 import pytest
 
 from tests.builders import days_ago, tuples, write_folder
+from tests.recording import recorded_plans
 from tickmark.catalog import QUERIES
 from tickmark.operators.changes.attributes import AttributeTest
 from tickmark.reports.queries import audit_final_report, change_attribute_test
@@ -93,3 +94,24 @@ def test_the_management_report_and_its_workpapers_share_one_policy(spark, tmp_pa
     sheets = [path.relative_to(tmp_path / "out") for path in tmp_path.glob("out/**/*sign_off")]
     assert len(sheets) == 4 and all(BLANK_LINES <= tuples(written(sheet)) for sheet in sheets)
     assert len(list(tmp_path.glob("out/*/*/_SUCCESS"))) == 16 + 3
+
+
+def test_the_report_ages_the_ledger_and_finds_each_areas_exceptions_once(spark, tmp_path):
+    data = write_folder(
+        tmp_path,
+        access_records=[{"row_id": 1, "user_id": None, "mfa_enabled": None}] * 2,
+        change_log=[{"row_id": 1, "change_id": None, "approved_by": None}] * 2,
+        receivables=[{"row_id": 1, "customer": None, "due_date": None}] * 2,
+    )
+    with recorded_plans() as plans:
+        findings = audit_final_report(spark, data, output=f"{data}/out")
+    assert "".join(plans).count("balance:string") == 1
+    assert sum("explode(array(CASE" in plan for plan in plans) == 4
+    assert tuples(findings, "finding_type", "exceptions", "example_subject") == {
+        ("MFA Not Enabled", 2, None),
+        ("Duplicate Access — Same User, Same System", 1, None),
+        ("Missing Approval", 2, None),
+        ("Missing Due Date", 2, "Unknown Customer"),
+    }
+    sizes = {"appendix": 7, "risk/exceptions": 0, "receivables/invoice_aging": 2}
+    assert {name: spark.read.parquet(f"{data}/out/{name}").count() for name in sizes} == sizes

audit_final_report: find each area's exceptions once and reuse them

Symptom: The management report read about seven rows for every row of its four exports.
Fix: Open items, risk scores and each area's exceptions are computed once, and the other tables read them from storage. A Parquet workpaper serves as that stored copy.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2030 -> 1292 s, shuffle 1.76 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 2.62 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 7208 -> 3795 s, shuffle 10.56 -> 9.41 GB, spill 0.00 -> 0.00 GB, read 23.46 -> 15.78 GB, longest task 35 -> 26 s, peak JVM execution memory of a task 604 -> 403 MB; with hot keys, at 1 GB of input CPU 1846 -> 1207 s, shuffle 1.65 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 2.50 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -1,12 +1,17 @@
 """The four exports that an engagement tests."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickmark.operators.access.findings import all_findings
 from tickmark.operators.access.policy import STANDARD_POLICY, AccessPolicy
+from tickmark.operators.changes import exceptions as changes
+from tickmark.operators.receivables.exceptions import all_exceptions
 from tickmark.operators.receivables.ledger import aged_open_items, normalize
+from tickmark.operators.risk import exceptions as risks
 from tickmark.operators.risk.scoring import score_risks
 from tickmark.period import Moment
 from tickmark.sources.tables import read_table
@@ -16,7 +21,11 @@ AREAS = ("access", "change", "risk", "receivables")
 
 @dataclass(frozen=True)
 class Exports:
-    """The raw exports of one as-of date, the access policy, and the populations to test."""
+    """The raw exports of one as-of date, the access policy, the populations and their exceptions.
+
+    Each derived frame passes once through `keep`, with its name. A job that reads them several
+    times can store them there.
+    """
 
     access_records: DataFrame
     change_log: DataFrame
@@ -24,16 +33,38 @@ class Exports:
     receivables: DataFrame
     as_of: Moment
     policy: AccessPolicy = STANDARD_POLICY
+    keep: Callable[[str, DataFrame], DataFrame] = lambda name, frame: frame
 
     @cached_property
     def scored_risks(self) -> DataFrame:
         """The valid rows of the register, scored."""
-        return score_risks(self.risk_register)
+        return self.keep("scored_risks", score_risks(self.risk_register))
 
     @cached_property
     def open_items(self) -> DataFrame:
         """The open items of the ledger, aged."""
-        return aged_open_items(normalize(self.receivables), self.as_of)
+        return self.keep("open_items", aged_open_items(normalize(self.receivables), self.as_of))
+
+    @cached_property
+    def access_findings(self) -> DataFrame:
+        """The findings of the access controls."""
+        found = all_findings(self.access_records, self.as_of, self.policy)
+        return self.keep("access_findings", found)
+
+    @cached_property
+    def change_exceptions(self) -> DataFrame:
+        """The exceptions of the change controls."""
+        return self.keep("change_exceptions", changes.find_exceptions(self.change_log))
+
+    @cached_property
+    def risk_exceptions(self) -> DataFrame:
+        """The exceptions of the governance controls."""
+        return self.keep("risk_exceptions", risks.find_exceptions(self.scored_risks, self.as_of))
+
+    @cached_property
+    def ledger_exceptions(self) -> DataFrame:
+        """The exceptions of the receivables controls."""
+        return self.keep("ledger_exceptions", all_exceptions(self.open_items))
 
 
 def read_exports(

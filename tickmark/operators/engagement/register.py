@@ -20,10 +20,10 @@ def findings_register(exports: Exports, *wording: str) -> DataFrame:
     `wording` may name `detail` and `recommendation`.
     """
     by_subject = {
-        "user_id": access.all_findings(exports.access_records, exports.as_of, exports.policy),
-        "change_id": changes.find_exceptions(exports.change_log),
-        "risk_id": risks.find_exceptions(exports.scored_risks, exports.as_of),
-        "customer": receivables.all_exceptions(exports.open_items),
+        "user_id": exports.access_findings,
+        "change_id": exports.change_exceptions,
+        "risk_id": exports.risk_exceptions,
+        "customer": exports.ledger_exceptions,
     }
     return union_all(
         found.select(

@@ -1,10 +1,10 @@
 """The management report of an engagement, with the workpapers that support it."""
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from functools import partial
 
-from tickmark.operators.access.findings import all_findings
-from tickmark.operators.changes.exceptions import find_exceptions
+from pyspark.sql import DataFrame
+
 from tickmark.operators.changes.sample import SampleSize, plan_sample, require_size
 from tickmark.operators.engagement.exports import Exports
 from tickmark.operators.engagement.management import appendix, numbered_findings
@@ -21,11 +21,20 @@ from tickmark.reports.changes import change_tables
 from tickmark.reports.receivables import aging_tables
 from tickmark.reports.report import SIGNATORIES, Report
 from tickmark.reports.risk import risk_tables
-from tickmark.sources.sinks import Tables, require_format, write_tables
+from tickmark.sources.sinks import Tables, require_format, write_counted, write_tables
 from tickmark.storage import require_writable
 
 _LINES = "item string, value string"
 
+# The frames of the exports that are workpapers as they stand.
+_FILED_AS = {
+    "access_findings": "access/findings",
+    "change_exceptions": "change/exceptions",
+    "risk_exceptions": "risk/exceptions",
+    "open_items": "receivables/invoice_aging",
+    "ledger_exceptions": "receivables/exceptions",
+}
+
 
 def run_final_report(
     exports: Exports,
@@ -45,36 +54,50 @@ def run_final_report(
     require_size(sample_size)
     require_format(file_format)
     require_writable(spark, output)
+    written = {}
+
+    def keep(name: str, frame: DataFrame) -> DataFrame:
+        """Store a frame that several tables read. A Parquet workpaper needs no second copy."""
+        if file_format != "parquet" or name not in _FILED_AS:
+            return materialize(frame)
+        table = _FILED_AS[name]
+        written[table] = write_counted(frame, f"{output}/{table}")
+        return written[table].read()
+
+    kept = replace(exports, keep=keep)
     with staging_scope(spark):
-        plan, items, management = run_together(
+        plan, access, change, risk, ledger = run_together(
             spark,
             [
-                partial(plan_sample, exports.change_log, sample_size, seed),
-                partial(materialize, exports.open_items),
-                partial(_management_tables, exports),
+                partial(plan_sample, kept.change_log, sample_size, seed),
+                lambda: kept.access_findings,
+                lambda: kept.change_exceptions,
+                lambda: kept.risk_exceptions,
+                lambda: kept.ledger_exceptions,
             ],
         )
-        records, log = exports.access_records, exports.change_log
         areas = {
-            "access": access_tables(records, all_findings(records, as_of, exports.policy)),
-            "change": change_tables(log, plan, find_exceptions(log), as_of),
-            "risk": risk_tables(exports.risk_register, exports.scored_risks, as_of),
-            "receivables": aging_tables(items, as_of),
+            "access": access_tables(kept.access_records, access),
+            "change": change_tables(kept.change_log, plan, change, as_of),
+            "risk": risk_tables(kept.risk_register, kept.scored_risks, risk, as_of),
+            "receivables": aging_tables(kept.open_items, ledger, as_of),
         }
         settings = {"as_of": as_of, **asdict(exports.policy)}
         settings |= {"seed": seed, "sample_size": plan.planned_size}
         tables = {
             **{f"{area}/{name}": own[name] for area, own in areas.items() for name in own},
-            **management,
+            **_management_tables(kept),
             "settings": partial(constant_rows, spark, settings.items(), _LINES),
             "sign_off": partial(constant_rows, spark, [(who, "") for who in SIGNATORIES], _LINES),
         }
-        report = Report(write_tables(spark, tables, output, file_format))
+        remaining = {name: build for name, build in tables.items() if name not in written}
+        written.update(write_tables(spark, remaining, output, file_format))
+    report = Report({name: written[name] for name in tables})
     return report.with_sign_off("change/summary", "risk/summary", "receivables/executive_summary")
 
 
 def _management_tables(exports: Exports) -> Tables:
-    register = materialize(findings_register(exports, "detail", "recommendation"))
+    register = findings_register(exports, "detail", "recommendation")
     findings = materialize(numbered_findings(register))
     return {
         "findings": lambda: findings,

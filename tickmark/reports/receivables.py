@@ -17,13 +17,16 @@ from tickmark.storage import require_writable
 
 
 def aging_tables(
-    items: DataFrame, as_of: Moment, concentration_pct: float = CONCENTRATION_PCT
+    items: DataFrame,
+    exceptions: DataFrame,
+    as_of: Moment,
+    concentration_pct: float = CONCENTRATION_PCT,
 ) -> Tables:
     """Define `invoice_aging`, `customer_summary`, `exceptions` and `executive_summary`."""
     return {
         "invoice_aging": lambda: items,
         "customer_summary": lambda: customer_summary(items),
-        "exceptions": lambda: all_exceptions(items, concentration_pct),
+        "exceptions": lambda: exceptions,
         "executive_summary": lambda: executive_summary(items, as_of, concentration_pct),
     }
 
@@ -51,6 +54,7 @@ def run_aging_report(
         _, items, problems = load_checked(
             export, checks, lambda rows: aged_open_items(clean(rows), as_of)
         )
-        tables = aging_tables(items, as_of, concentration_pct)
+        exceptions = all_exceptions(items, concentration_pct)
+        tables = aging_tables(items, exceptions, as_of, concentration_pct)
         report = Report(write_tables(spark, tables, output, file_format), problems)
     return report.with_sign_off("executive_summary") if sign_off else report

@@ -15,12 +15,14 @@ from tickmark.sources.sinks import Tables, require_format, write_tables
 from tickmark.storage import require_writable
 
 
-def risk_tables(register: DataFrame, scored: DataFrame, as_of: Moment) -> Tables:
+def risk_tables(
+    register: DataFrame, scored: DataFrame, exceptions: DataFrame, as_of: Moment
+) -> Tables:
     """Define `scored_register`, `heat_map`, `exceptions` and `summary`."""
     return {
         "scored_register": lambda: register_listing(rank_risks(scored)),
         "heat_map": lambda: place_risks(scored),
-        "exceptions": lambda: find_exceptions(scored, as_of),
+        "exceptions": lambda: exceptions,
         "summary": lambda: assessment_summary(register, scored, as_of),
     }
 
@@ -42,6 +44,6 @@ def run_risk_assessment(
     with staging_scope(spark):
         checks = score_problems() | date_problems(["mitigation_due_date"])
         register, scored, problems = load_checked(export, checks, score_risks)
-        tables = risk_tables(register, scored, as_of)
+        tables = risk_tables(register, scored, find_exceptions(scored, as_of), as_of)
         report = Report(write_tables(spark, tables, output, file_format), problems)
     return report.with_sign_off("summary") if sign_off else report
